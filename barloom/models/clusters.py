@@ -56,7 +56,7 @@ def cluster_readings(stored: DataFrame, count: int, folder: str) -> DataFrame:
         F.struct(F.lit(ranked.index(cluster)).alias("cluster_id"), F.sqrt(_squared_distance(cluster.mean)).alias("distance"))
         for cluster in clusters
     ]
-    outcome = F.array(*outcomes).cast("array<struct<cluster_id: int, distance: double>>")[_nearest(centres)]
+    outcome = F.get(F.array(*outcomes).cast("array<struct<cluster_id: int, distance: double>>"), _nearest(centres))
     return points.withColumn("_outcome", outcome).select(*BAR_KEY, "_outcome.*")
 
 

@@ -25,6 +25,8 @@ Reached = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PIECE = ["symbol", SEGMENT]
 _TICK_ORDER = [("ts", "ascending"), ("seq", "ascending")]
+# Times reach a task labelled with the session's zone, but must be handed back labelled as UTC.
+_INSTANT = pa.timestamp("us", "UTC")
 
 
 def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
@@ -209,8 +211,8 @@ def _cut_piece(piece: pa.Table, reached: Reached) -> pa.Table:
         {
             **{name: first[name] for name in _PIECE},
             "bar_number": closed + 1 + np.arange(len(starts)),
-            "first_ts": first["ts"],
-            "last_ts": last["ts"],
+            "first_ts": first["ts"].cast(_INSTANT),
+            "last_ts": last["ts"].cast(_INSTANT),
             "open": first["price"],
             "high": np.maximum.reduceat(prices, starts),
             "low": np.minimum.reduceat(prices, starts),
@@ -231,10 +233,11 @@ def _find_touches(questions: pa.Table, piece: pa.Table, up: float, down: float)
     entered, touched = (piece.take(pa.array(at, mask=at == len(prices))) for at in (first, touch))
     return pa.table(
         {
-            **{name: questions[name] for name in [*_PIECE, "start"]},
+            **{name: questions[name] for name in _PIECE},
+            "start": questions["start"].cast(_INSTANT),
             "entry_price": entry,
-            "entry_ts": entered["ts"],
-            "touch_ts": touched["ts"],
+            "entry_ts": entered["ts"].cast(_INSTANT),
+            "touch_ts": touched["ts"].cast(_INSTANT),
             "touch_price": touched["price"],
         }
     )

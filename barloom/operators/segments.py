@@ -149,7 +149,8 @@ class Segments:
             .withColumn(OWNED, F.col(BLOCK) == floor_divide(position, length))
             .drop("_position")
         )
-        return rows.join(self.cuts, keys, "left_anti").withColumns(in_one_block).unionByName(dealt)
+        short = rows.join(self.cuts, keys, "left_anti").select(*rows.columns)
+        return short.withColumns(in_one_block).unionByName(dealt)
 
 
 def owned(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from barloom.operators.bars import clean_bars
 from barloom.operators.history import heal_tail, in_lookback, lookback_from, near_newest, newest_rows
 from barloom.operators.indicators import add_indicators, add_stochastic, indicator_rows
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY, STANDARD, Periods
+from barloom.sources.database import Database, publish_indicators, read_listed_bars
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.storage import stage
@@ -41,6 +42,13 @@ def run_refresh(data: MarketData, store: KeyedTable, as_of: datetime | None = No
     store.upsert(refresh_rows(data.bars().join(data.catalog(), SERIES_KEY, "left_semi"), as_of, periods))
 
 
+def refresh_database(
+    database: Database, catalog: DataFrame, table: str, as_of: datetime | None = None, periods: Periods = STANDARD
+) -> None:
+    """The same refresh from the catalog's bar tables in a database into its indicator ``table``, as one transaction."""
+    publish_indicators(database, table, refresh_rows(read_listed_bars(database, catalog), as_of, periods))
+
+
 def run_catch_up(
     data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> DataFrame:

@@ -102,7 +102,7 @@ def refresh_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WARMUP = "CASE WHEN d_period > 1 THEN ceil(ln(0.001) / ln(1 - 2 / (d_period + 1)))::BIGINT ELSE 0 END"
-_LOOKBACK = f"(greatest(k_period + d_period - 1 + {_WARMUP}, cci_long) + 10) * {sql.WIDTH}"
+_LOOKBACK = f"(greatest(k_period::BIGINT + d_period - 1 + {_WARMUP}, cci_long) + 10)::HUGEINT * {sql.WIDTH}"
 _READ_BY_PROFILE = f"heal_buckets >= 0 AND epoch_us(date_time) + {_LOOKBACK} >= epoch_us({sql.bucket(sql.NOW, sql.WIDTH)})"
 REFRESH_BY_PROFILE_SQL = f"""
 SELECT profile, symbol, date_time, slowd, cci3, cci9

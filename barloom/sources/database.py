@@ -3,31 +3,39 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
+from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import utc_date
+from barloom.operators.bars import union_series
 from barloom.operators.indicators import finite_indicators
-from barloom.settings import INDICATORS, SERIES_KEY
-from barloom.sources.schemas import INDICATOR_ROWS, conform
+from barloom.settings import INDICATORS, SERIES_KEY, TIMEFRAMES
+from barloom.sources.schemas import INDICATOR_ROWS, SchemaError, conform, normalize_bars
 from barloom.storage import runs_locally
 
 SETTINGS_PREFIX = "spark.barloom.jdbc."
 
+# No log file in the working directory, and a page cache of 80 MB.
+_EMBEDDED_PROPERTIES = {"derby.stream.error.method": "java.io.Writer.nullWriter", "derby.storage.pageCacheSize": "20000"}
+# Each source table is a branch of the plan. A larger market belongs in tables with a symbol column.
+_MAX_SOURCE_TABLES = 1_000
 # Many databases ignore case or trailing spaces in text, so a digest of the series stands in the key.
 _KEY = ["date_time", "series_digest"]
-_TEXT_TYPES = {"series_digest": "CHAR(40)", "symbol": "VARCHAR(4000)", "timeframe": "VARCHAR(255)"}
 _COLUMN_TYPES = {
-    **{name: f"{kind} NOT NULL" for name, kind in _TEXT_TYPES.items()},
+    "series_digest": "CHAR(40) NOT NULL",
+    "symbol": "VARCHAR(4000) NOT NULL",
+    "timeframe": "VARCHAR(255) NOT NULL",
     "date_time": "TIMESTAMP NOT NULL",
     **dict.fromkeys(INDICATORS, "DOUBLE PRECISION"),
     "updated_at": "TIMESTAMP NOT NULL",
 }
+_COLUMNS = ", ".join(f'"{name}" {kind}' for name, kind in _COLUMN_TYPES.items())
 
 
 @dataclass(frozen=True)
@@ -61,25 +69,37 @@ class Database:
         bounds = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self.connections}
         return reader.load(dbtable=table, partitionColumn=column, **bounds)
 
-    def execute(self, statement: str) -> int:
-        """Run one statement as its own transaction, and return the first number it selects, if any."""
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        properties.putAll({name: value for name, value in self.options.items() if name != "url"})
-        connection = jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
-        try:
-            running = connection.createStatement()
-            selected = running.getResultSet() if running.execute(statement) else None
-            return selected.getLong(1) if selected is not None and selected.next() else 0
-        finally:
-            connection.close()
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._transaction() as running:
+            for statement in statements:
+                running.execute(statement)
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        with self._transaction() as running:
+            selected = running.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {condition}")
+            selected.next()
+            return selected.getLong(1)
 
     def has_table(self, table: str) -> bool:
         with suppress(Py4JJavaError):
-            self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            return True
+            return self.count(table, "1 = 0") == 0
         return False
 
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.putAll({name: value for name, value in self.options.items() if name != "url"})
+        with closing(jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
 
 def session_options(spark: SparkSession) -> dict[str, str]:
     """The JDBC options set on the session as ``spark.barloom.jdbc.<option>``."""
@@ -94,7 +114,8 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
     if options or not runs_locally(spark):
         yield Database(spark, options)
         return
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for name, value in _EMBEDDED_PROPERTIES.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     url = f"jdbc:derby:memory:barloom{uuid.uuid4().hex}"
     try:
         yield Database(spark, {"url": f"{url};create=true"})
@@ -104,37 +125,58 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def read_listed_bars(database: Database, catalog: DataFrame) -> DataFrame:
+    """The bars of the catalog's series, from the database tables that it names.
+
+    A table with a ``symbol`` column may serve any number of series; one without must serve just one.
+    """
+    place = ["schema_name", "source_table", "bucket_column", "timeframe"]
+    sources = catalog.groupBy(*place).agg(F.min("symbol"), F.max("symbol")).take(_MAX_SOURCE_TABLES + 1)
+    if not 0 < len(sources) <= _MAX_SOURCE_TABLES:
+        raise ValueError(f"the catalog must name between 1 and {_MAX_SOURCE_TABLES} source tables")
+    frames = {frame.label: frame for frame in TIMEFRAMES}
+    tables = []
+    for schema, table, bucket_column, timeframe, first_symbol, last_symbol in sources:
+        frame = replace(frames[timeframe], table=f"{schema}.{table}", bucket_column=bucket_column.lower())
+        source = database.read(frame.table, bucket_column)
+        shared = "symbol" in map(str.lower, source.columns)
+        if not shared and first_symbol != last_symbol:
+            raise SchemaError(f"{frame.table} is listed for several symbols but has no symbol column")
+        tables.append(normalize_bars(source, frame, None if shared else first_symbol))
+    return union_series(tables).join(catalog, SERIES_KEY, "left_semi")
+
+
 def publish_indicators(database: Database, table: str, rows: DataFrame) -> None:
     """Upsert indicator rows, one per bar, into ``table``, which is created if need be.
 
-    Executors load a staging table in parallel, and one ``MERGE`` then applies it, so readers see all
+    Executors load a staging table in parallel, and one transaction then applies it, so readers see all
     of the rows or none. NaN and infinities are stored as null.
     """
     digest = F.sha1(F.to_json(F.array(*SERIES_KEY)))
     sent = Observation()
-    outgoing = finite_indicators(rows).withColumn("series_digest", digest).select(*_COLUMN_TYPES)
-    outgoing = outgoing.repartition(database.connections, *_KEY).observe(sent, F.count("*").alias("rows"))
-    columns = ", ".join(f'"{name}" {kind}' for name, kind in _COLUMN_TYPES.items())
+    outgoing = (
+        finite_indicators(rows)
+        .withColumn("series_digest", digest)
+        .select(*_COLUMN_TYPES)
+        .repartition(database.connections, *_KEY)
+        .sortWithinPartitions(*_KEY)
+        .observe(sent, F.count("*").alias("rows"))
+    )
+    same_key = " AND ".join(f't."{name}" = s."{name}"' for name in _KEY)
+    overwrite = ", ".join(f'"{name}" = s."{name}"' for name in [*INDICATORS, "updated_at"])
 
     with _staging_table(database, table) as loaded, _staging_table(database, table) as deduplicated:
-        outgoing.sortWithinPartitions(*_KEY).write.format("jdbc").options(**database.options).save(
-            dbtable=loaded, createTableColumnTypes=", ".join(map(" ".join, _TEXT_TYPES.items()))
-        )
+        outgoing.write.format("jdbc").options(**database.options).save(dbtable=loaded, mode="append")
         source = loaded
-        if database.execute(f"SELECT COUNT(*) FROM {loaded}") != sent.get["rows"]:
+        if database.count(loaded) != sent.get["rows"]:
             # A task was lost after its commit and ran again.
-            database.execute(f"CREATE TABLE {deduplicated} ({columns})")
             database.execute(f"INSERT INTO {deduplicated} SELECT DISTINCT * FROM {loaded}")
             source = deduplicated
-        if not database.has_table(table):
-            database.execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({_listed('{0}', _KEY)}))")
-        database.execute(
-            f"""
-            MERGE INTO {table} t USING {source} s ON {_listed("t.{0} = s.{0}", _KEY, " AND ")}
-            WHEN MATCHED THEN UPDATE SET {_listed("{0} = s.{0}", [*INDICATORS, "updated_at"])}
-            WHEN NOT MATCHED THEN INSERT ({_listed("{0}", _COLUMN_TYPES)}) VALUES ({_listed("s.{0}", _COLUMN_TYPES)})
-            """
-        )
+        create = f"CREATE TABLE {table} ({_COLUMNS}, PRIMARY KEY ({_quoted(_KEY)}))"
+        update = f"MERGE INTO {table} t USING {source} s ON {same_key} WHEN MATCHED THEN UPDATE SET {overwrite}"
+        insert = f"""INSERT INTO {table} ({_quoted(_COLUMN_TYPES)})
+            SELECT * FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"""
+        database.execute(update if database.has_table(table) else create, insert)
 
 
 def read_indicators(database: Database, table: str) -> DataFrame:
@@ -144,12 +186,12 @@ def read_indicators(database: Database, table: str) -> DataFrame:
 @contextmanager
 def _staging_table(database: Database, beside: str) -> Iterator[str]:
     name = f"{beside}_{uuid.uuid4().hex[:12]}"
+    database.execute(f"CREATE TABLE {name} ({_COLUMNS})")
     try:
         yield name
     finally:
-        if database.has_table(name):
-            database.execute(f"DROP TABLE {name}")
+        database.execute(f"DROP TABLE {name}")
 
 
-def _listed(template: str, columns, separator: str = ", ") -> str:
-    return separator.join(template.format(f'"{name}"') for name in columns)
+def _quoted(columns: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)

@@ -69,8 +69,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not runs_locally(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="barloom-")
-        spark.sparkContext.setCheckpointDir(shared)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
+        shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/barloom/{purpose}-{uuid.uuid4().hex}"
 
 
