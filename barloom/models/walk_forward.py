@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import utc_month
@@ -14,8 +14,8 @@ from barloom.operators.indicators import add_fast_ks
 from barloom.operators.series import SYMBOL_BARS, Series
 
 _COMPARED_DECIMALS = 9
-# A variance this small is zero but for rounding.
-_NO_VARIANCE = 1e-24
+# A variance that is this small a share of the mean square is zero but for rounding.
+_NO_VARIANCE = 1e-13
 
 
 def walk_forward(bars: DataFrame, k_periods: Sequence[int], min_examples: int) -> DataFrame:
@@ -25,51 +25,51 @@ def walk_forward(bars: DataFrame, k_periods: Sequence[int], min_examples: int) -
     monthly sums, and each month's training set is a running total of those.
     """
     readings = [f"fastk{n}" for n in k_periods]
-    examples = add_next_bar(add_fast_ks(positive_bars(bars), k_periods, SYMBOL_BARS)).dropna(subset=[*readings, "gain"])
-    examples = examples.withColumn("month_start", utc_month("date_time"))
-    tests = examples.groupBy("symbol", "month_start").agg(
-        *[_correlation(F.covar_pop(x, "gain"), F.var_pop(x), F.var_pop("gain")).alias(f"test_{x}") for x in readings]
-    )
-
-    # Measured from the symbol's first example, a constant stays exactly zero in every training sum.
-    shifted = examples.withColumns({x: F.col(x) - F.first(x).over(SYMBOL_BARS.so_far) for x in [*readings, "gain"]})
-    terms = {"train_count": F.lit(1)}
+    terms = {"train_count": "1"}
     for x in [*readings, "gain"]:
-        terms |= {f"sum_{x}": F.col(x), f"sum_{x}_{x}": F.col(x) * F.col(x), f"sum_{x}_gain": F.col(x) * F.col("gain")}
-    learned = shifted.groupBy("symbol", F.add_months(utc_month("next_time"), 1).alias("month_start")).agg(
-        *[F.sum(term).alias(name) for name, term in terms.items()]
+        terms |= {f"sum_{x}": x, f"sum_{x}_{x}": f"{x} * {x}", f"sum_{x}_gain": f"{x} * gain"}
+
+    def sums(condition: str) -> str:
+        return ", ".join(f"sum(if({condition}, {term}, 0)) AS {name}" for name, term in terms.items())
+
+    # Only a month's last example can have its next bar in a later month, so a month makes two lessons.
+    lessons = ", ".join(
+        f"struct(add_months({learned}, 1) AS month_start, {sums(f'next_month {relation} month_start')})"
+        for learned, relation in [("month_start", "="), ("max(next_month)", ">")]
+    )
+    tests = [f"try_divide(covar_pop({x}, gain), sqrt(var_pop({x}) * var_pop(gain))) AS {x}" for x in readings]
+    months = (
+        add_next_bar(add_fast_ks(SYMBOL_BARS.spread(positive_bars(bars)), k_periods, SYMBOL_BARS))
+        .dropna(subset=[*readings, "gain"])
+        .withColumns({"month_start": utc_month("date_time"), "next_month": utc_month("next_time")})
+        .groupBy("symbol", "month_start")
+        .agg(F.expr(f"struct({', '.join(tests)})").alias("test"), F.expr(f"array(NULL, {lessons})").alias("_lessons"))
+        # The row without a lesson stands for the month's test.
+        .select("symbol", "month_start", "test", F.explode("_lessons").alias("lesson"))
+        .withColumn("month_start", F.coalesce("lesson.month_start", "month_start"))
     )
 
     up_to_month = Series(["symbol"], ["month_start"]).ordered
     choices = [
-        F.when(
-            F.isnotnull(f"train_{x}"),
-            F.struct(
-                (-F.round(f"train_{x}", _COMPARED_DECIMALS)).alias("rank"),
-                F.lit(n).alias("k_period"),
-                F.col(f"train_{x}").alias("train_score"),
-                F.col(f"test_{x}").alias("test_score"),
-            ),
-        )
+        f"""if(train_{x} IS NULL, NULL, struct(-round(train_{x}, {_COMPARED_DECIMALS}) AS rank,
+            {n} AS k_period, train_{x} AS train_score, test.{x} AS test_score))"""
         for n, x in zip(k_periods, readings)
     ]
-    scores = {f"train_{x}": _correlation(_covariance(x, "gain"), _covariance(x, x), _covariance("gain", "gain")) for x in readings}
     return (
-        tests.withColumn("_tested", F.lit(True))
-        .unionByName(learned, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(up_to_month) for name in terms})
-        .where(F.col("_tested") & (F.col("train_count") >= min_examples))
-        .withColumns(scores)
-        .withColumn("_best", F.array_min(F.array(*choices)))
-        .where(F.isnotnull("_best"))
-        .select("symbol", "month_start", "train_count", "_best.k_period", "_best.train_score", "_best.test_score")
+        months.withColumns({name: F.sum(f"lesson.{name}").over(up_to_month) for name in terms})
+        .where(f"lesson IS NULL AND train_count >= {max(min_examples, 1)}")
+        .withColumns({f"train_{x}": F.expr(_correlation(x, "gain")) for x in readings})
+        .withColumn("best", F.expr(f"array_min(array({', '.join(choices)}))"))
+        .where("best IS NOT NULL")
+        .select("symbol", "month_start", "train_count", "best.k_period", "best.train_score", "best.test_score")
     )
 
 
-def _covariance(one: str, other: str) -> Column:
-    count = F.col("train_count")
-    return (F.col(f"sum_{one}_{other}") - F.col(f"sum_{one}") * F.col(f"sum_{other}") / count) / count
+def _correlation(one: str, other: str) -> str:
+    """SQL for Pearson's correlation from the training sums, null if either side is constant."""
 
+    def moment(x: str, y: str) -> str:
+        return f"(sum_{x}_{y} - try_divide(sum_{x} * sum_{y}, train_count))"
 
-def _correlation(covariance: Column, one_variance: Column, other_variance: Column) -> Column:
-    return F.when(F.least(one_variance, other_variance) > _NO_VARIANCE, covariance / F.sqrt(one_variance * other_variance))
+    varies = " AND ".join(f"{moment(x, x)} > {_NO_VARIANCE} * sum_{x}_{x}" for x in (one, other))
+    return f"if({varies}, {moment(one, other)} / sqrt({moment(one, one)} * {moment(other, other)}), NULL)"

@@ -10,18 +10,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import as_utc, shift, time_bucket, timeframe_width
+from barloom.functions.times import EPOCH, as_utc, shift, timeframe_width
 from barloom.operators.series import BAR_SERIES, Series
 from barloom.settings import STANDARD, TIMEFRAMES, Periods, Timeframe
 
-# Longer than any calendar, yet short enough for timestamp arithmetic.
-_ALL_HISTORY = timedelta(days=20_000 * 365)
+# In seconds: before any calendar begins, yet within the range of a timestamp.
+_DAWN_OF_TIME = -(10**11)
 
 
 def lookback_start(as_of: datetime, timeframe: Timeframe, periods: Periods = STANDARD) -> Column:
-    """The oldest bucket that a refresh at ``as_of`` reads. It folds to a constant, which reaches the scan."""
-    buckets = min(periods.lookback_buckets, _ALL_HISTORY // timeframe.width)
-    return shift(time_bucket(F.lit(as_utc(as_of)), timeframe.width), -buckets * timeframe.width)
+    """The oldest bucket that a refresh at ``as_of`` reads, as a constant that reaches the scan."""
+    number = (as_utc(as_of) - EPOCH) // timeframe.width - periods.lookback_buckets
+    return F.timestamp_seconds(F.lit(max(number * (timeframe.width // timedelta(seconds=1)), _DAWN_OF_TIME)))
 
 
 def in_lookback(as_of: datetime, periods: Periods = STANDARD) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barloom.functions.formulas import channel_index, fast_k, typical_price
 from barloom.functions.numbers import finite
 from barloom.functions.times import as_utc
-from barloom.operators.rolling import add_deviation, add_rolling_deviation, rolling_max, rolling_min
-from barloom.operators.series import BAR_SERIES, Series
+from barloom.operators.rolling import add_deviation, add_rolling_deviation, gather_windows, rolling_max, rolling_min
+from barloom.operators.series import BAR_SERIES, POSITION, Series
 from barloom.operators.smoothing import add_ema
 from barloom.settings import BAR_KEY, INDICATORS, STANDARD, Periods
 
@@ -40,33 +40,37 @@ def add_stochastic(bars: DataFrame, periods: Periods = STANDARD, series: Series
     Unlike the textbook's two simple averages, Fast %D equals Fast %K here, and Slow %D is one
     exponential average of it.
     """
-    fast = add_fast_k(bars, periods.k_period, series).withColumn("fastd", F.col("fastk"))
-    return add_ema(fast, "fastd", {"slowd": periods.d_period}, series)
+    fast = add_fast_k(series.with_position(bars), periods.k_period, series).withColumn("fastd", F.col("fastk"))
+    return add_ema(fast, "fastd", {"slowd": periods.d_period}, series).drop(POSITION)
 
 
 def add_cci(bars: DataFrame, lengths: Collection[int], series: Series = BAR_SERIES) -> DataFrame:
     """Add ``typical_price``, and ``sma<n>``, ``mad<n>`` and ``cci<n>`` for each window length."""
     priced = bars.withColumn("typical_price", typical_price())
-    return _add_channel_indexes(add_rolling_deviation(priced, "typical_price", lengths, series), lengths)
+    indexes = {f"cci{n}": channel_index("typical_price", f"sma{n}", f"mad{n}") for n in lengths}
+    return add_rolling_deviation(priced, "typical_price", lengths, series).withColumns(indexes)
 
 
 def add_stored_cci(bars: DataFrame, periods: Periods = STANDARD, series: Series = BAR_SERIES) -> DataFrame:
     """Add the short and the long index as ``cci3`` and ``cci9``, whatever their periods."""
-    return add_cci(bars, {periods.cci_short, periods.cci_long}, series).withColumns(_stored_indexes(periods))
+    measured = add_rolling_deviation(bars, typical_price(), [periods.cci_short, periods.cci_long], series)
+    return measured.withColumns(_stored_indexes(typical_price(), periods)).select(*bars.columns, "cci3", "cci9")
 
 
-def add_cci_of_window(rows: DataFrame, typical_prices: Sequence[Column], periods: Periods = STANDARD) -> DataFrame:
-    """Add the two stored indexes to rows that already hold their window of typical prices, newest first."""
+def add_cci_of_window(rows: DataFrame, typical_prices: Sequence[str], periods: Periods = STANDARD) -> DataFrame:
+    """Add the two stored indexes to rows that hold their window of typical prices in columns, newest first."""
     windows = {n: typical_prices[:n] for n in (periods.cci_short, periods.cci_long)}
-    measured = add_deviation(rows.withColumn("typical_price", typical_prices[0]), F.col("typical_price"), windows)
-    return _add_channel_indexes(measured, windows).withColumns(_stored_indexes(periods))
+    return add_deviation(rows, windows).withColumns(_stored_indexes(typical_prices[0], periods))
 
 
 def add_indicators(bars: DataFrame, periods: Periods = STANDARD, series: Series = BAR_SERIES) -> DataFrame:
     """Add Slow %D and the short and long index under their stored names, with one shuffle by series."""
-    indexed = add_stored_cci(bars, periods, series)
-    kept = [name for name in bars.columns if name not in INDICATORS]
-    return add_stochastic(indexed, periods, series).select(*kept, *INDICATORS)
+    # All trailing windows come first and back to back, so that Spark folds them into one pass.
+    gathered, windows = gather_windows(bars, typical_price(), [periods.cci_short, periods.cci_long], series)
+    fast = add_fast_k(series.with_position(gathered), periods.k_period, series)
+    indexed = add_deviation(fast, windows).withColumns(_stored_indexes(typical_price(), periods))
+    slim = indexed.select(*bars.columns, POSITION, "fastk", "cci3", "cci9")
+    return add_ema(slim, "fastk", {"slowd": periods.d_period}, series).select(*bars.columns, *INDICATORS)
 
 
 def indicator_rows(rows: DataFrame, updated_at: datetime | None = None) -> DataFrame:
@@ -84,9 +88,6 @@ def attach_indicators(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return bars.join(finite_indicators(stored), BAR_KEY, "left")
 
 
-def _add_channel_indexes(rows: DataFrame, lengths: Collection[int]) -> DataFrame:
-    return rows.withColumns({f"cci{n}": channel_index("typical_price", f"sma{n}", f"mad{n}") for n in lengths})
-
-
-def _stored_indexes(periods: Periods) -> Mapping[str, Column]:
-    return {"cci3": F.col(f"cci{periods.cci_short}"), "cci9": F.col(f"cci{periods.cci_long}")}
+def _stored_indexes(price: Column | str, periods: Periods) -> dict[str, Column]:
+    lengths = {"cci3": periods.cci_short, "cci9": periods.cci_long}
+    return {name: channel_index(price, f"sma{n}", f"mad{n}") for name, n in lengths.items()}

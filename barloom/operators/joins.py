@@ -67,9 +67,9 @@ def asof_join(
     merged = asking.unionByName(offered, allowMissingColumns=True)
     segments = Segments.of(merged, Series(keys, ["_time", "_side", "_id"]))
     if forward:
-        matched = segments.running(merged, to_come={"match": Total.min("_event")})
+        matched = segments.running(merged, to_come={"match": Total.min("_event")}, contributing=offered)
     else:
-        matched = segments.running(merged, so_far={"match": Total.max("_event")})
+        matched = segments.running(merged, so_far={"match": Total.max("_event")}, contributing=offered)
     return matched.where(F.col("_side") == 0).select(*rows.columns, "match")
 
 

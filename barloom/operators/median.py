@@ -21,7 +21,7 @@ def median_by(rows: DataFrame, keys: Sequence[str], value: str, totals: Mapping[
     ``rows`` is read several times; stage it first if it is costly to compute.
     """
     segments = Segments.of(rows, Series(keys, [value]))
-    if segments.cuts is None:
+    if not segments.is_cut:
         aggregates = [total.aggregate.alias(name) for name, total in totals.items()]
         return rows.groupBy(*keys).agg(*aggregates, F.median(value).alias("median"))
 

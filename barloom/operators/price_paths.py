@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import bucket_number, shift
-from barloom.operators.segments import SEGMENT, UNCUT, Segments
+from barloom.operators.segments import SEGMENT, Segments
 from barloom.operators.series import TICK_SERIES
 from barloom.storage import stage
 
@@ -43,21 +43,21 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
     segments = Segments.of(ticks, TICK_SERIES)
     placed = segments.assign(ticks)
     fresh = {"closed": F.lit(0).cast("long"), "open_high": F.lit(-math.inf), "open_low": F.lit(math.inf)}
-    if segments.cuts is None:
+    if not segments.is_cut:
         entered = placed.withColumns(fresh)
     else:
         states = (
-            placed.where(F.col(SEGMENT) != UNCUT)
+            segments.assign(segments.long_series(ticks))
             .groupBy(*_PIECE)
             .applyInArrow(
                 lambda piece: _list_outcomes(piece, reached),
-                f"symbol string, {SEGMENT} int, outcomes array<array<double>>",
+                f"symbol string, {SEGMENT} long, outcomes array<array<double>>",
             )
             .repartition("symbol")
             .sortWithinPartitions(*_PIECE)
             .mapInArrow(
                 lambda batches: _chain_outcomes(batches, reached),
-                f"symbol string, {SEGMENT} int, closed long, open_high double, open_low double",
+                f"symbol string, {SEGMENT} long, closed long, open_high double, open_low double",
             )
         )
         entered = placed.join(states, _PIECE, "left").withColumns(
@@ -66,7 +66,7 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
 
     parts = entered.groupBy(*_PIECE).applyInArrow(
         lambda piece: _cut_piece(piece, reached),
-        f"""symbol string, {SEGMENT} int, bar_number long, first_ts timestamp, last_ts timestamp,
+        f"""symbol string, {SEGMENT} long, bar_number long, first_ts timestamp, last_ts timestamp,
         open double, high double, low double, close double, tick_count long""",
     )
     bars = parts.groupBy("symbol", "bar_number").agg(
@@ -96,7 +96,7 @@ def first_touches(starts: DataFrame, ticks: DataFrame, up: float, down: float, h
         grouped = asked.select(*_PIECE, "start", "entry_price").groupBy(*_PIECE).cogroup(among.groupBy(*_PIECE))
         found = grouped.applyInArrow(
             lambda questions, piece: _find_touches(questions, piece, up, down),
-            f"""symbol string, {SEGMENT} int, start timestamp,
+            f"""symbol string, {SEGMENT} long, start timestamp,
             entry_price double, entry_ts timestamp, touch_ts timestamp, touch_price double""",
         )
         return found.where(F.col("entry_ts") < deadline)
@@ -104,9 +104,9 @@ def first_touches(starts: DataFrame, ticks: DataFrame, up: float, down: float, h
     # A segment ends with a tick, so the first tick from a start on lies in the start's own segment.
     ahead_of_ties = {"ts": F.col("start"), "seq": F.lit(-(2**63)), "entry_price": F.lit(math.nan)}
     paths = search(segments.assign(starts.withColumns(ahead_of_ties)), placed)
-    if segments.cuts is not None:
-        paths = stage(paths)
-        spans = placed.where(F.col(SEGMENT) != UNCUT).groupBy("symbol", F.col(SEGMENT).alias("_later"))
+    if segments.is_cut:
+        paths, long = stage(paths), segments.assign(segments.long_series(ticks))
+        spans = long.groupBy("symbol", F.col(SEGMENT).alias("_later"))
         spans = spans.agg(F.min("ts").alias("_from"), F.max("price").alias("_high"), F.min("price").alias("_low"))
         period = bucket_number("start", horizon)
         gets_there = (F.col("_high") >= entry * up) | (F.col("_low") <= entry * down)
@@ -118,7 +118,7 @@ def first_touches(starts: DataFrame, ticks: DataFrame, up: float, down: float, h
             .groupBy("symbol", "start", "entry_price")
             .agg(F.min("_later").alias(SEGMENT))
         )
-        paths = paths.unionByName(search(onward, placed.where(F.col(SEGMENT) != UNCUT)))
+        paths = paths.unionByName(search(onward, long))
 
     touch = F.when(F.col("touch_ts") < deadline, F.struct("touch_ts", "touch_price"))
     touched = paths.groupBy("symbol", "start", "entry_price").agg(F.min(touch).alias("touch"))

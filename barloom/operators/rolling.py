@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +10,8 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import finite
 from barloom.operators.series import BAR_SERIES, Series
 
-# The values of one window: a column for each, or one array column.
-WindowValues = Sequence[Column] | Column
+# The columns that hold a window's values, by its length: one for each value, or a single array.
+Windows = Mapping[int, Sequence[str] | str]
 
 # Up to this length a window is spread over lag columns, which is several times faster than an array.
 _MAX_LAGGED_WINDOW = 24
@@ -47,41 +45,45 @@ def rolling_apply(
     """
     window = F.col("_window")
     return (
-        _add_window_array(rows, "_window", finite(value), length, series)
+        rows.withColumn("_window", _over_full_window(F.collect_list, value, length, series))
         .withColumns({name: F.when(window.isNotNull(), reducer(window)) for name, reducer in reducers.items()})
         .drop("_window")
     )
 
 
 def add_rolling_deviation(
-    rows: DataFrame, value: str, lengths: Collection[int], series: Series = BAR_SERIES
+    rows: DataFrame, value: Column | str, lengths: Collection[int], series: Series = BAR_SERIES
 ) -> DataFrame:
     """Add ``sma<n>`` and ``mad<n>`` for each length: the mean, and the mean distance from that same mean."""
-    lengths = sorted(set(lengths))
-    if not lengths or lengths[0] < 1:
+    measures = [f"{measure}{n}" for n in sorted(set(lengths)) for measure in ("sma", "mad")]
+    return add_deviation(*gather_windows(rows, value, lengths, series)).select(*rows.columns, *measures)
+
+
+def gather_windows(
+    rows: DataFrame, value: Column | str, lengths: Collection[int], series: Series = BAR_SERIES
+) -> tuple[DataFrame, Windows]:
+    """Bring the values of each row's windows into the row, and say in which columns they are."""
+    if min(lengths, default=0) < 1:
         raise ValueError(f"window lengths must be positive, not {lengths}")
-    lagged = [n for n in lengths if n <= _MAX_LAGGED_WINDOW]
+    longest_lagged = max((n for n in lengths if n <= _MAX_LAGGED_WINDOW), default=1)
+    lags = [f"_back{i}" for i in range(longest_lagged)]
+    windows = {n: lags[:n] if n <= longest_lagged else f"_window{n}" for n in lengths}
+
     ordered = series.ordered
-    lags = {f"_back{i}": F.lag("_back0", i).over(ordered) for i in range(1, max(lagged, default=1))}
-    spread = rows.withColumn("_back0", finite(value)).withColumns(lags)
-
-    values = [F.col(name) for name in ["_back0", *lags]]
-    windows: dict[int, WindowValues] = {n: values[:n] for n in lagged}
-    for n in lengths[len(lagged) :]:
-        spread = _add_window_array(spread, f"_window{n}", values[0], n, series)
-        windows[n] = F.col(f"_window{n}")
-    return add_deviation(spread, values[0], windows).drop("_back0", *lags, *[f"_window{n}" for n in lengths])
-
-
-def add_deviation(rows: DataFrame, newest: Column, windows: Mapping[int, WindowValues]) -> DataFrame:
-    """Add ``sma<n>`` and ``mad<n>`` for windows whose values, ``newest`` among them, are already in the row."""
-    # Summing distances from the newest value keeps the mean of equal values exact.
-    means = {f"sma{n}": newest + _sum(window, lambda x: x - newest) / n for n, window in windows.items()}
-    deviations = {f"mad{n}": _total_distance(window, F.col(f"sma{n}")) / n for n, window in windows.items()}
-    flattened = {
-        f"mad{n}": F.when(F.col(f"mad{n}") <= _ROUNDING_NOISE * F.abs(f"sma{n}"), 0.0).otherwise(F.col(f"mad{n}"))
-        for n in windows
-    }
+    columns = {name: F.lag(lags[0], i).over(ordered) for i, name in enumerate(lags) if i}
+    columns |= {windows[n]: _over_full_window(F.collect_list, value, n, series) for n in lengths if n > longest_lagged}
+    return rows.withColumn(lags[0], finite(value)).withColumns(columns), windows
+
+
+def add_deviation(rows: DataFrame, windows: Windows) -> DataFrame:
+    """Add ``sma<n>`` and ``mad<n>`` for windows whose values are already in the row."""
+    means, deviations, flattened = {}, {}, {}
+    for n, window in windows.items():
+        # Summing distances from one of the values keeps the mean of equal values exact.
+        anchor = f"{window}[0]" if isinstance(window, str) else window[0]
+        means[f"sma{n}"] = F.expr(f"{anchor} + {_sum(window, f'({{}} - {anchor})')} / {n}")
+        deviations[f"mad{n}"] = F.expr(f"{_sum(window, f'abs({{}} - sma{n})')} / {n}")
+        flattened[f"mad{n}"] = F.expr(f"if(mad{n} <= {_ROUNDING_NOISE} * abs(sma{n}), 0, mad{n})")
     return rows.withColumns(means).withColumns(deviations).withColumns(flattened)
 
 
@@ -92,17 +94,8 @@ def _over_full_window(
     return F.when(F.count(present).over(frame) == length, aggregate(present).over(frame))
 
 
-def _add_window_array(rows: DataFrame, name: str, value: Column, length: int, series: Series) -> DataFrame:
-    # collect_list skips nulls, so a window with a missing value comes out short.
-    collected = rows.withColumn(name, F.collect_list(value).over(series.trailing(length)))
-    return collected.withColumn(name, F.when(F.size(name) == length, F.col(name)))
-
-
-def _total_distance(window: WindowValues, centre: Column) -> Column:
-    return _sum(window, lambda x: F.abs(x - centre))
-
-
-def _sum(window: WindowValues, term: Callable[[Column], Column]) -> Column:
-    if isinstance(window, Column):
-        return F.aggregate(window, F.lit(0.0), lambda total, x: total + term(x))
-    return reduce(add, map(term, window))
+def _sum(window: Sequence[str] | str, term: str) -> str:
+    """SQL for the sum of ``term`` over a window, with ``{}`` standing for each value."""
+    if isinstance(window, str):
+        return f"aggregate({window}, 0D, (total, x) -> total + {term.format('x')})"
+    return f"({' + '.join(map(term.format, window))})"

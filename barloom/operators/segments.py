@@ -1,32 +1,31 @@
 """Ordered work on series that are too long for one task.
 
 One instrument can hold a third of all ticks, and a window over it would run on a single core. Here a
-sample finds the long series and picks cut points in their order. Windows then run per segment, and
-what a row needs from other segments reaches it as a carried total or as overlapping rows. The sample
-only balances the work: any set of cut points gives the same result.
+sample of rows, the *marks*, shows which series are long, and each long series is cut after every so many
+marks. Windows then run per segment, and what a row needs from other segments reaches it as a carried
+total or as overlapping rows. The sample only balances the work: any marks give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import floor_divide
 from barloom.operators.series import Series
 from barloom.operators.totals import Total, add_earlier, total_by
+from barloom.storage import stage
 
 SEGMENT_ROWS_SETTING = "spark.barloom.segmentRows"
-SEGMENT, BLOCK, OWNED = "_segment", "_block", "_owned"
-# The segment number of a series that was short enough to stay in one piece.
-UNCUT = -1
+SEGMENT, OWNED = "_segment", "_owned"
 
 _DEFAULT_SEGMENT_ROWS = 65_536
-_SAMPLES_PER_SEGMENT = 16
-# Bounds the broadcast to a few megabytes. Beyond it, segments grow longer instead of more numerous.
-_MAX_CUTS = 100_000
+_MARKS_PER_SEGMENT = 32
+# Bounds the broadcast to about 20 MB. Beyond it, segments grow longer instead of more numerous.
+_MAX_MARKS = 500_000
 
 
 def segment_rows(spark: SparkSession) -> int:
@@ -36,74 +35,75 @@ def segment_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Segments:
-    """Cut points for the long series of a table. They fit any table with the same keys and order."""
+    """Where the long series of a table are cut. The cuts fit any table with the same keys and order.
 
+    Attributes:
+        marked: the keys and order in which the marks were taken.
+        series: the keys and order for windows. They start with those of ``marked``.
+        marks: the sorted marks of each long series, or ``None`` if no series is long.
+    """
+
+    marked: Series
     series: Series
     size: int
-    cuts: DataFrame | None = None
-    cut_count: int = 0
+    marks: DataFrame | None = None
+    most_marks: int = 0
+    key_hashes: Sequence[int] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, series: Series) -> Segments:
-        """Sample ``rows`` now and fix the cut points, so that a retried task sees the same ones."""
-        spark = rows.sparkSession
-        size = segment_rows(spark)
-        stride = min(size, _SAMPLES_PER_SEGMENT)
-        sampled = _sample_places(rows, series, stride / size).groupBy(*series.keys).count()
-        wanted = sampled.agg(F.sum(floor_divide(F.col("count"), stride))).first()[0]
-        if not wanted:
-            return cls(series, size)
-
-        cuts = (
-            _sample_places(rows, series, stride / size * min(1, _MAX_CUTS / 2 / wanted))
-            .withColumn("_rank", F.row_number().over(series.ordered))
-            .where(F.col("_rank") % stride == 0)
-            .drop("_rank")
-        )
-        fixed = cuts.limit(_MAX_CUTS).toArrow()
-        by_series = spark.createDataFrame(fixed, cuts.schema).groupBy(*series.keys)
-        listed = by_series.agg(F.sort_array(F.collect_list(F.struct(*series.order))).alias("_cuts"))
-        return cls(series, size, F.broadcast(listed), fixed.num_rows)
+        """Sample ``rows`` now and fix the marks, so that a retried task sees the same ones."""
+        uncut = cls(series, series, segment_rows(rows.sparkSession))
+        stride, keys = uncut._stride, list(series.keys)
+        sample = _sample(rows, series, stride / uncut.size)
+        sampled, found = _list_marks(sample, series, stride)
+        if sampled == _MAX_MARKS:
+            # The sample did not fit. Find the long series first, and sample only those, more thinly.
+            long = stage(sample.distinct().groupBy(*keys).count().where(f"count >= {stride}"))
+            total = long.agg(F.sum("count")).first()[0] or 1
+            thinned = _sample(rows, series, stride / uncut.size * min(1, _MAX_MARKS / 2 / total))
+            _, found = _list_marks(thinned.distinct().join(long, keys, "left_semi"), series, stride)
+        if not found.num_rows:
+            return uncut
+        marks = F.broadcast(rows.sparkSession.createDataFrame(found.drop_columns("_hash")))
+        return replace(uncut, marks=marks, most_marks=max(map(len, found["_marks"])), key_hashes=found["_hash"].to_pylist())
 
     @property
-    def pieces(self) -> Series:
-        """The series to use on the result of :meth:`assign`."""
-        return self.series if self.cuts is None else self.series.within(SEGMENT)
+    def is_cut(self) -> bool:
+        return self.marks is not None
 
     @property
-    def blocks(self) -> Series:
-        """The series to use on the result of :meth:`overlapping`."""
-        return self.series if self.cuts is None else self.series.within(BLOCK)
+    def pieces(self) -> Series:
+        """The series for windows over rows that have been given a ``SEGMENT``."""
+        return self.series.within(SEGMENT) if self.is_cut else self.series
+
+    def within(self, *keys: str) -> Segments:
+        """The same cuts, for work that starts afresh in each group of some more keys."""
+        return replace(self, series=self.series.within(*keys))
+
+    def long_series(self, rows: DataFrame) -> DataFrame:
+        """The rows of the series that are cut. Unlike a join, this filter moves all the way down to the scan."""
+        return rows.where(self._is_long)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SEGMENT``, which rises along a series. Rows that tie in the order share a segment."""
-        if self.cuts is None:
-            return rows.withColumn(SEGMENT, F.lit(UNCUT))
-        placed = rows.join(self.cuts, list(self.series.keys), "left").withColumns(
-            {"_place": F.struct(*self.series.order), "_passed": F.lit(0)}
-        )
-        # A binary search, unrolled so that it stays in generated code and never copies the array.
-        passed, cuts, place = F.col("_passed"), F.col("_cuts"), F.col("_place")
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = passed + 2**bit
-            placed = placed.withColumn("_passed", F.when(F.get(cuts, further - 1) < place, further).otherwise(passed))
-        # The one-element explode keeps later filters from being inlined through every step above.
-        segment = F.explode(F.array(F.when(cuts.isNull(), UNCUT).otherwise(passed)))
-        return placed.select(*rows.columns, segment.alias(SEGMENT))
+        """Add ``SEGMENT``, which rises from 0 along a series. A segment but the last ends with a mark."""
+        if not self.is_cut:
+            return rows.withColumn(SEGMENT, F.lit(0).cast("long"))
+        return self._deal(self._count_marks(rows, self._stride), self._stride, 0, 0).select(*rows.columns, SEGMENT)
 
     def running(
         self,
         rows: DataFrame,
         so_far: Mapping[str, Total] | None = None,
         to_come: Mapping[str, Total] | None = None,
-        within: Sequence[str] = (),
+        contributing: DataFrame | None = None,
     ) -> DataFrame:
         """Add running totals, each of which covers the row itself and its ties.
 
         Args:
             so_far: totals over the series up to the row, by output column.
             to_come: totals over the series from the row on.
-            within: more key columns, for totals that start afresh in each of their groups.
+            contributing: the part of ``rows`` that adds to the totals, if the rest need not be read twice.
         """
         so_far, to_come = so_far or {}, to_come or {}
         totals = {**so_far, **to_come}
@@ -111,54 +111,92 @@ class Segments:
         def facing(series: Series, name: str) -> Series:
             return series.backwards if name in to_come else series
 
-        pieces = self.pieces.within(*within)
-        placed = self.assign(rows)
-        local = placed.withColumns(
-            {name: total.aggregate.over(facing(pieces, name).ordered) for name, total in totals.items()}
+        local = self.assign(rows).withColumns(
+            {name: total.aggregate.over(facing(self.pieces, name).ordered) for name, total in totals.items()}
         )
-        if self.cuts is None:
+        if not self.is_cut:
             return local.drop(SEGMENT)
 
-        across = Series([*self.series.keys, *within], [SEGMENT])
-        carried = total_by(placed.where(F.col(SEGMENT) != UNCUT), pieces.keys, totals).withColumns(
+        piece = self.pieces.keys
+        summaries = total_by(self.assign(self.long_series(contributing or rows)), piece, totals)
+        if contributing:
+            numbers = F.expr(f"explode(sequence(0, size(_marks) div {self._stride}))").alias(SEGMENT)
+            summaries = self.marks.select(*self.series.keys, numbers).join(summaries, piece, "left")
+        across = Series(self.series.keys, [SEGMENT])
+        carried = summaries.withColumns(
             {name: total.merge(name).over(facing(across, name).before) for name, total in totals.items()}
         )
-        return add_earlier(local, carried, pieces.keys, totals).drop(SEGMENT)
+        return add_earlier(local, carried, piece, totals).drop(SEGMENT)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its series, from 1. The order must have no ties."""
         return self.running(rows, {name: Total.count()})
 
-    def overlapping(self, rows: DataFrame, before: int, after: int = 0, counted: Column | None = None) -> DataFrame:
-        """Deal the rows into blocks, each padded with copies of the rows around it.
+    def overlapping(self, rows: DataFrame, before: int, after: int = 0) -> DataFrame:
+        """Add ``SEGMENT``, and pad each segment with copies of a few rows on either side of it.
+
+        Run windows that reach no further than ``before`` and ``after`` over :attr:`pieces`, then keep
+        the rows that are :func:`owned`. ``rows`` must be the rows that were sampled: the padding spans
+        that many marks, and so at least that many rows.
+        """
+        if not self.is_cut:
+            return rows.withColumn(OWNED, F.lit(True))
+        return self._deal(self._count_marks(rows), self._stride, before, after).select(*rows.columns, SEGMENT, OWNED)
+
+    def led_in(self, rows: DataFrame, before: int, counted: Column) -> DataFrame:
+        """Like :meth:`overlapping`, for a long reach back over ``before`` rows that meet ``counted``.
 
-        Run windows that reach no further than ``before`` and ``after`` over :attr:`blocks`, then keep
-        the rows marked ``OWNED``. With ``counted``, only rows that meet it count toward the reach.
+        Marks are too coarse a measure for that, so the long series are numbered in a pass of their own.
         """
-        in_one_block = {BLOCK: F.lit(0).cast("long"), OWNED: F.lit(True)}
-        if self.cuts is None:
-            return rows.withColumns(in_one_block)
-
-        keys = list(self.series.keys)
-        length = max(self.size, 4 * (before + after))
-        position = F.col("_position")
-        reached = F.sequence(floor_divide(position - after, length), floor_divide(position + before, length))
-        dealt = (
-            self.running(rows.join(self.cuts, keys, "left_semi"), {"_position": Total.count(counted)})
-            .withColumn(BLOCK, F.explode(reached))
-            .withColumn(OWNED, F.col(BLOCK) == floor_divide(position, length))
-            .drop("_position")
+        if not self.is_cut:
+            return rows.withColumn(OWNED, F.lit(True))
+        long = self.running(self.long_series(rows), {"_passed": Total.count(counted)})
+        short = rows.where(~self._is_long).withColumn("_passed", F.lit(0))
+        dealt = self._deal(short.unionByName(long), max(self.size, 3 * before), before, 0)
+        return dealt.select(*rows.columns, SEGMENT, OWNED)
+
+    @property
+    def _stride(self) -> int:
+        return min(self.size, _MARKS_PER_SEGMENT)
+
+    @property
+    def _is_long(self) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.marked.keys)}) IN ({', '.join(map(str, self.key_hashes))})")
+
+    def _count_marks(self, rows: DataFrame, unit: int = 1) -> DataFrame:
+        """Add the number of marks that each row has ``_passed``, rounded down to a multiple of ``unit``."""
+        searched = rows.join(self.marks, list(self.marked.keys), "left").withColumns(
+            {"_place": F.struct(*self.marked.order), "_passed": F.lit(0)}
         )
-        short = rows.join(self.cuts, keys, "left_anti").select(*rows.columns)
-        return short.withColumns(in_one_block).unionByName(dealt)
+        # A binary search, unrolled so that it stays in generated code and never copies the array.
+        for bit in reversed(range((self.most_marks // unit).bit_length())):
+            step = f"if(get(_marks, _passed + {(unit << bit) - 1}) < _place, _passed + {unit << bit}, _passed)"
+            searched = searched.withColumn("_passed", F.expr(step))
+        return searched
+
+    @staticmethod
+    def _deal(rows: DataFrame, length: int, before: int, after: int) -> DataFrame:
+        # Even without padding, the explode keeps later filters from being inlined into the search.
+        reached = f"sequence(greatest(_passed - {after}, 0) div {length}, (_passed + {before}) div {length})"
+        dealt = rows.withColumn(SEGMENT, F.expr(f"explode({reached})"))
+        return dealt.withColumn(OWNED, F.expr(f"{SEGMENT} = _passed div {length}"))
 
 
 def owned(rows: DataFrame) -> DataFrame:
-    """Drop the padding that :meth:`Segments.overlapping` added."""
-    return rows.where(OWNED).drop(BLOCK, OWNED)
+    """Drop the copies with which segments were padded."""
+    return rows.where(OWNED).drop(SEGMENT, OWNED)
 
 
-def _sample_places(rows: DataFrame, series: Series, share: float) -> DataFrame:
-    """Distinct places in the order, drawn by hash so that the filter can move down to the scan."""
+def _sample(rows: DataFrame, series: Series, share: float) -> DataFrame:
+    """Places in the order, drawn by hash so that the filter can move down to the scan."""
     draw = F.shiftrightunsigned(F.xxhash64(*series.order), 2)
-    return rows.where(draw < int(share * 2**62)).select(*series.keys, *series.order).distinct()
+    return rows.where(draw < int(share * 2**62)).select(*series.keys, *series.order)
+
+
+def _list_marks(sample: DataFrame, series: Series, at_least: int) -> tuple[int, pa.Table]:
+    """How much of the sample was taken, and the sorted marks of each series that has enough of them."""
+    marks = F.sort_array(F.collect_set(F.struct(*series.order))).alias("_marks")
+    listed = sample.limit(_MAX_MARKS).groupBy(*series.keys).agg(marks, F.count("*").alias("_taken"))
+    long = F.when(F.size("_marks") >= at_least, F.struct(*series.keys, "_marks", F.xxhash64(*series.keys).alias("_hash")))
+    taken, found = listed.agg(F.sum("_taken"), F.collect_list(long)).toArrow().columns
+    return taken[0].as_py(), pa.Table.from_struct_array(found[0].values)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.settings import SERIES_KEY
 
+POSITION = "_position"
+
 
 @dataclass(frozen=True)
 class Series:
@@ -61,6 +63,16 @@ class Series:
             raise ValueError(f"a window needs at least one row, not {length}")
         return self.ordered.rowsBetween(1 - length, 0)
 
+    def with_position(self, rows: DataFrame) -> DataFrame:
+        """Number the rows from 1 in ``POSITION``, unless an earlier window has done so in passing."""
+        return rows if POSITION in rows.columns else rows.withColumn(POSITION, F.row_number().over(self.ordered))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by series into all partitions. Spark sizes tasks by bytes, too few for heavy work per row."""
+        conf = rows.sparkSession.conf
+        partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        return rows.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), *self.keys)
+
     def previous(self, value: Column | str, distance: int = 1) -> Column:
         return F.lag(value, distance).over(self.ordered)
 

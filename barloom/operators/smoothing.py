@@ -1,5 +1,8 @@
 """The recursive exponential average, as running sums.
 
+With ``a = 2 / (span + 1)``, a value that comes ``g`` rows after the previous one updates the average to
+``kept * average + (1 - kept) * value``, where ``kept = w / (w + a)`` and ``w = (1 - a) ** g``.
+
 A window function cannot read its own previous result, but the recursion has a closed form. Let a row's
 *fade* be minus the logarithm of all kept shares up to it. A value's weight in a later average is then
 its own share times ``exp(its fade - the later fade)``, so the average is a ratio of two running sums
@@ -20,53 +23,59 @@ from pyspark.sql import functions as F
 from barloom.functions.formulas import kept_share
 from barloom.functions.numbers import finite, is_finite
 from barloom.operators.segments import Segments, owned
-from barloom.operators.series import BAR_SERIES, Series
+from barloom.operators.series import BAR_SERIES, POSITION, Series
 
 # After this much fade a value weighs 1e-26, ten orders of magnitude below a float's precision.
-_FORGOTTEN = 60.0
-_STRETCH = 360.0
+_FORGOTTEN = 60
+_STRETCH = 360
 
 
-def add_ema(rows: DataFrame, value: str, spans: Mapping[str, int | Column], series: Series = BAR_SERIES) -> DataFrame:
+def add_ema(
+    rows: DataFrame, value: str, spans: Mapping[str, int | Column], series: Series = BAR_SERIES, *, gaps: bool = True
+) -> DataFrame:
     """Add an exponential average of ``value`` for each output column and span in ``spans``.
 
     An average is null before the series' first value, starts as that value, and repeats over rows
     whose value is missing. A span given as a column must be the same throughout a series.
+
+    Args:
+        gaps: whether values can be missing. Saying that they cannot saves two passes.
     """
     for span in spans.values():
         if not isinstance(span, Column) and span < 1:
             raise ValueError(f"a span must be at least 1, not {span}")
-    present, position = F.col("_value").isNotNull(), F.col("_position")
-    kept = {name: f"_kept_{name}" for name in spans}
-    fade = {name: f"_fade_{name}" for name in spans}
-    step = {name: F.when(present, -F.log(F.greatest(kept[name], F.lit(math.exp(-_FORGOTTEN))))) for name in spans}
-    smoothed = (
-        rows.withColumns({"_value": finite(value), "_position": F.row_number().over(series.ordered)})
-        .withColumn("_gap", position - F.max(F.when(present, position)).over(series.before))
-        .withColumns({kept[name]: F.coalesce(kept_share(spans[name], F.col("_gap")), F.lit(0.0)) for name in spans})
-        .withColumns({fade[name]: F.sum(step[name].otherwise(0.0)).over(series.so_far) for name in spans})
-    )
-    for name in spans:
-        smoothed = _add_faded_mean(smoothed, name, F.when(present, 1 - F.col(kept[name])), F.col(fade[name]), series)
-    return smoothed.drop("_value", "_position", "_gap", *kept.values(), *fade.values())
-
-
-def add_long_ema(rows: DataFrame, value: str, spans: Mapping[str, int], segments: Segments) -> DataFrame:
-    """:func:`add_ema` for series of any length, spread over tasks and equal to it up to rounding."""
-    # Every value present adds a fade of at least 2 / span.
-    memory = math.ceil(_FORGOTTEN * max(spans.values()) / 2)
-    padded = segments.overlapping(rows, before=memory, counted=is_finite(value))
-    return owned(add_ema(padded, value, spans, segments.blocks))
+    smoothed = series.with_position(rows).withColumn("_value", finite(value))
+    if gaps:
+        gap = F.col(POSITION) - F.max(F.expr(f"if(_value IS NULL, NULL, {POSITION})")).over(series.before)
+    else:
+        gap = F.expr(f"if({POSITION} = 1, NULL, 1)")
+    smoothed = smoothed.withColumn("_gap", gap)
+    smoothed = smoothed.withColumns({f"_kept{i}": kept_share(span, F.col("_gap")) for i, span in enumerate(spans.values())})
 
+    fades = {}
+    for i in range(len(spans)):
+        step = F.expr(f"if(_value IS NULL OR _gap IS NULL, 0, -ln(greatest(_kept{i}, exp(-{_FORGOTTEN}))))")
+        fades[f"_fade{i}"] = F.sum(step).over(series.so_far) if gaps else step * (F.col(POSITION) - 1)
+    smoothed = smoothed.withColumns(fades)
 
-def _add_faded_mean(rows: DataFrame, name: str, share: Column, fade: Column, series: Series) -> DataFrame:
-    stretch, weight = F.col("_stretch"), F.col("_weight")
-    home = F.floor(fade / _STRETCH)
     so_far = series.within("_stretch").so_far
-    return (
-        rows.withColumn("_stretch", F.explode(F.sequence(home, F.floor((fade + _FORGOTTEN) / _STRETCH))))
-        .withColumn("_weight", share * F.exp(fade - (stretch + 1) * _STRETCH))
-        .withColumn(name, F.sum(weight * F.col("_value")).over(so_far) / F.sum(weight).over(so_far))
-        .where(stretch == home)
-        .drop("_stretch", "_weight")
-    )
+    for i, name in enumerate(spans):
+        stretches = f"sequence(floor(_fade{i} / {_STRETCH}), floor((_fade{i} + {_FORGOTTEN}) / {_STRETCH}))"
+        weight = f"(1 - coalesce(_kept{i}, 0)) * exp(_fade{i} - (_stretch + 1) * {_STRETCH})"
+        smoothed = (
+            smoothed.withColumn("_stretch", F.expr(f"explode({stretches})"))
+            .withColumn("_weight", F.expr(f"if(_value IS NULL, NULL, {weight})"))
+            .withColumn(name, F.expr("sum(_weight * _value)").over(so_far) / F.sum("_weight").over(so_far))
+            .where(f"_stretch = floor(_fade{i} / {_STRETCH})")
+        )
+    return smoothed.select(*dict.fromkeys([*rows.columns, *spans]))
+
+
+def add_long_ema(
+    rows: DataFrame, value: str, spans: Mapping[str, int], segments: Segments, *, gaps: bool = True
+) -> DataFrame:
+    """:func:`add_ema` for series of any length, spread over tasks and equal to it up to rounding."""
+    # Every value present adds a fade of at least 2 / span.
+    memory = math.ceil(_FORGOTTEN * max(spans.values()) / 2)
+    padded = segments.led_in(rows, memory, counted=is_finite(value))
+    return owned(add_ema(padded, value, spans, segments.pieces, gaps=gaps))

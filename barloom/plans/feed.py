@@ -62,7 +62,7 @@ def find_spikes(ticks: DataFrame, reach: int, limit: float) -> DataFrame:
     """Quotes that stray by more than ``limit`` from the median of themselves and ``reach`` quotes each side."""
     distinct = quotes(ticks)
     segments = Segments.of(distinct, TICK_SERIES)
-    around = F.array(*[segments.blocks.next("price", offset) for offset in range(-reach, reach + 1)])
+    around = F.array(*[segments.pieces.next("price", offset) for offset in range(-reach, reach + 1)])
     ranked = F.col("_ranked")
     return (
         owned(segments.overlapping(distinct, reach, reach).withColumn("_ranked", F.sort_array(around)))

@@ -31,7 +31,7 @@ def tick_moves(ticks: DataFrame) -> DataFrame:
     """The logarithmic ``move`` from each quote's predecessor."""
     distinct = quotes(ticks)
     segments = Segments.of(distinct, TICK_SERIES)
-    move = F.log(F.col("price") / segments.blocks.previous("price"))
+    move = F.log(F.col("price") / segments.pieces.previous("price"))
     return owned(segments.overlapping(distinct, before=1).withColumn("move", move)).select("symbol", "move").dropna()
 
 

@@ -70,7 +70,7 @@ def _row_per_profile(bars: DataFrame, profiles: Mapping[str, Periods], reads: Ca
     if not profiles:
         return _row_per_profile(bars, {"": STANDARD}, reads).where(F.lit(False))
     lengths = {n for periods in profiles.values() for n in (periods.cci_short, periods.cci_long)}
-    measured = add_fast_ks(add_cci(bars, lengths), {periods.k_period for periods in profiles.values()})
+    measured = add_fast_ks(add_cci(BAR_SERIES.spread(bars), lengths), {periods.k_period for periods in profiles.values()})
     numbers = ["k_period", "d_period", "cci_short", "cci_long", "heal_buckets"]
     variants = [
         F.struct(

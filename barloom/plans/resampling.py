@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from zoneinfo import available_timezones
@@ -10,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import floor_divide
-from barloom.functions.times import elapsed_micros, micros, timeframe_width, utc_date
-from barloom.operators.bars import clean_bars, union_series
+from barloom.functions.times import bucket_number, elapsed_micros, micros, timeframe_width, utc_date
+from barloom.operators.bars import clean_bars
 from barloom.operators.calendar import gap_days
 from barloom.operators.joins import asof_join, lookup
 from barloom.operators.rollup import BAR_VALUES, bars_by, quotes, time_bars, widen_bars
@@ -21,14 +22,14 @@ from barloom.settings import PRICES
 
 
 def minute_bars(ticks: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Bars at each of several widths in minutes. A width is built from a narrower one where it can be."""
-    built: dict[int, DataFrame] = {}
-    for minutes in sorted(set(widths)):
-        width = timedelta(minutes=minutes)
-        part = max((narrower for narrower in built if minutes % narrower == 0), default=None)
-        built[minutes] = widen_bars(built[part], width, summed=["tick_count"]) if part else time_bars(quotes(ticks), width)
-    stacked = union_series(bars.withColumn("width_minutes", F.lit(minutes)) for minutes, bars in built.items())
-    return stacked.select("symbol", "width_minutes", "date_time", *BAR_VALUES)
+    """Bars at each of several widths in minutes, all built from one roll-up of the ticks."""
+    minute = timedelta(minutes=1)
+    # Once the narrow bars of a common period lie together, no width needs a shuffle of its own.
+    narrow = time_bars(quotes(ticks), math.gcd(*widths) * minute)
+    gathered = narrow.withColumn("_period", bucket_number("date_time", math.lcm(*widths) * minute)).repartition("symbol", "_period")
+    labelled = gathered.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+    keys = ["symbol", "_period", "width_minutes"]
+    return widen_bars(labelled, F.col("width_minutes") * micros(minute), keys, ["tick_count"]).drop("_period")
 
 
 def bars_by_local_day(ticks: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -16,17 +16,20 @@ from barloom.operators.segments import Segments, owned
 from barloom.operators.series import BAR_SERIES, Series
 from barloom.operators.totals import Total
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY, STANDARD, Periods
+from barloom.storage import stage
 
 # Stands in as the revision number of the bars that were in the bar tables from the start.
 _FROM_THE_START = -(2**63)
 _NEWEST_FIRST = BAR_SERIES.backwards
+_BY_REVISION = Series(SERIES_KEY, ["revision"])
+_USED_PRICES = ["high", "low", "close"]
 
 
 def version_history(revisions: DataFrame) -> DataFrame:
     """Every distinct state of every bar, with the time it was valid. Unchanged resends extend a version."""
     distinct = revisions.distinct()
     segments = Segments.of(distinct, Series(BAR_KEY, ["revision"]))
-    marks = {"_starts": segments.blocks.changes(*PRICES), "_next_published": segments.blocks.next("published_at")}
+    marks = {"_starts": segments.pieces.changes(*PRICES), "_next_published": segments.pieces.next("published_at")}
     marked = owned(segments.overlapping(distinct, before=1, after=1).withColumns(marks))
     numbered = segments.running(marked, {"version_number": Total.count(F.col("_starts"))})
     versions = numbered.groupBy(*BAR_KEY, "version_number").agg(
@@ -42,19 +45,24 @@ def version_history(revisions: DataFrame) -> DataFrame:
 def indicator_trail(bars: DataFrame, revisions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Fast %K and both indexes of each revised bar, from the bars as they stood right after that revision."""
     length = max(periods.k_period, periods.cci_short, periods.cci_long)
-    prices = [F.col(name).cast("double") for name in PRICES]
-    changes = revisions.select("revision", *BAR_KEY, *prices).distinct()
-    states = changes.unionByName(bars.withColumn("revision", F.lit(_FROM_THE_START)))
+    changes = revisions.select("revision", *BAR_KEY, *[F.col(name).cast("double") for name in _USED_PRICES]).distinct()
+    in_reach = stage(_window_candidates(bars, revisions, length))
+    originals = in_reach.where(F.col("born") == _FROM_THE_START).select(F.col("born").alias("revision"), *BAR_KEY, *_USED_PRICES)
+    states = changes.union(originals).select("revision", *BAR_KEY, F.struct("revision", *_USED_PRICES).alias("_state"))
 
     known = F.filter("_candidates", lambda bar: bar["born"] <= F.col("revision"))
-    members = changes.join(_window_candidates(bars, revisions, length), BAR_KEY).select(
+    members = changes.join(in_reach.where("revised"), BAR_KEY).select(
         "revision",
         *SERIES_KEY,
         F.col("date_time").alias("_revised"),
         F.posexplode(F.slice(known["date_time"], 1, length)).alias("_back", "date_time"),
     )
-    state = F.struct("revision", "high", "low", "close")
-    priced = asof_join(members, states, BAR_KEY, row_time="revision", row_id="revision", event_time="revision", best=state)
+    priced = (
+        Segments.of(revisions, _BY_REVISION)
+        .within("date_time")
+        .running(members.unionByName(states, allowMissingColumns=True), {"match": Total.max("_state")})
+        .where(F.isnotnull("_back"))
+    )
 
     back = F.col("_back")
     typical = typical_price("match.high", "match.low", "match.close")
@@ -67,7 +75,7 @@ def indicator_trail(bars: DataFrame, revisions: DataFrame, periods: Periods = ST
         ).alias("fastk"),
         *[F.max(F.when(back == i, typical)).alias(f"_typical{i}") for i in range(length)],
     )
-    indexed = add_cci_of_window(windows, [F.col(f"_typical{i}") for i in range(length)], periods)
+    indexed = add_cci_of_window(windows, [f"_typical{i}" for i in range(length)], periods)
     return indexed.select("revision", *BAR_KEY, "fastk", "cci3", "cci9")
 
 
@@ -80,26 +88,24 @@ def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods =
     number, and within a block a running count in revision order gives the answer.
     """
     added = F.col("born") != _FROM_THE_START
-    ranked = _births(bars, revisions).withColumns(
-        {
-            "_later_original": F.count_if(~added).over(_NEWEST_FIRST.before),
-            "_later_added": F.count_if(added).over(_NEWEST_FIRST.before),
-            "_all_added": F.count_if(added).over(_NEWEST_FIRST.whole),
-            "_overtaken": F.min("born").over(_NEWEST_FIRST.before),
-        }
-    )
+    ranks = {
+        "_later_original": F.count_if(~added).over(_NEWEST_FIRST.before),
+        "_later_added": F.count_if(added).over(_NEWEST_FIRST.before),
+        "_all_added": F.count_if(added).over(_NEWEST_FIRST.whole),
+        "_overtaken": F.min("born").over(_NEWEST_FIRST.before),
+    }
+    ranked = stage(_births(bars, revisions).withColumns(ranks).where("revised").select(*BAR_KEY, "born", *ranks))
     asking = (
         revisions.select("revision", *BAR_KEY, "published_at")
         .distinct()
-        .join(ranked.where("revised"), BAR_KEY)
+        .join(ranked, BAR_KEY)
         .where(F.col("_overtaken") < F.col("revision"))
         .select("revision", *BAR_KEY, "published_at", "_later_original", F.explode_outer(_blocks(bit=1)).alias("_pair"))
     )
     arrivals = ranked.where(added).select(*SERIES_KEY, F.col("born").alias("revision"), F.explode(_blocks(bit=0)).alias("_pair"))
     is_arrival = F.isnull("date_time")
-    counted = Segments.of(revisions, Series(SERIES_KEY, ["revision"])).running(
-        asking.unionByName(arrivals, allowMissingColumns=True), {"_arrived": Total.count(is_arrival)}, within=["_pair"]
-    )
+    segments = Segments.of(revisions, _BY_REVISION).within("_pair")
+    counted = segments.running(asking.unionByName(arrivals, allowMissingColumns=True), {"_arrived": Total.count(is_arrival)})
     return (
         counted.where(~is_arrival)
         .groupBy("revision", *BAR_KEY, "published_at")
@@ -110,10 +116,12 @@ def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods =
 
 def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length: int) -> DataFrame:
     """The stored rows with a bar among their newest ``length`` that was revised after they were written."""
+    last_published = revisions.groupBy(*BAR_KEY).agg(F.max("published_at").alias("published_at"))
     timeline = (
         bars.select(*BAR_KEY)
-        .unionByName(revisions.select(*BAR_KEY, "published_at"), allowMissingColumns=True)
+        .unionByName(last_published, allowMissingColumns=True)
         .unionByName(stored.select(*BAR_KEY, "updated_at"), allowMissingColumns=True)
+        .repartition(*SERIES_KEY)
         .groupBy(*BAR_KEY)
         .agg(
             F.bool_or(F.isnull("updated_at")).alias("_is_bar"),
@@ -135,7 +143,7 @@ def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length:
     )
     # The forward join finds a least value; flipping all bits makes that the highest revision.
     matched = asof_join(
-        suspects,
+        stage(suspects),
         revisions.select(*BAR_KEY, "revision", F.unix_micros("published_at").alias("_published")).distinct(),
         BAR_KEY,
         row_time="_after_write",
@@ -153,14 +161,18 @@ def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length:
 
 
 def _births(bars: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One row per bar: the revision with which it was ``born``, and whether it was ever ``revised``."""
-    sightings = revisions.select(*BAR_KEY, "revision").union(bars.select(*BAR_KEY, F.lit(_FROM_THE_START)))
-    revised = F.max("revision") != _FROM_THE_START
-    return sightings.groupBy(*BAR_KEY).agg(F.min("revision").alias("born"), revised.alias("revised"))
+    """One row per bar: the revision that it was ``born`` with, whether it was ``revised``, and its first prices."""
+    revised = revisions.groupBy(*BAR_KEY).agg(F.min("revision").alias("born"))
+    sightings = bars.withColumn("born", F.lit(_FROM_THE_START)).unionByName(revised, allowMissingColumns=True)
+    return sightings.repartition(*SERIES_KEY).groupBy(*BAR_KEY).agg(
+        F.min("born").alias("born"),
+        (F.max("born") != _FROM_THE_START).alias("revised"),
+        *[F.max(name).alias(name) for name in _USED_PRICES],
+    )
 
 
 def _window_candidates(bars: DataFrame, revisions: DataFrame, length: int) -> DataFrame:
-    """For each revised bar, all bars that were ever in its window, newest first.
+    """The bars within reach of a revised one. A revised bar lists all that were ever in its window, newest first.
 
     A *punctual* bar was born before all later ones, so it was there whenever one of those was revised.
     A window therefore never reaches back past ``length - 1`` punctual bars.
@@ -177,8 +189,8 @@ def _window_candidates(bars: DataFrame, revisions: DataFrame, length: int) -> Da
         .where("_in_reach")
         .withColumn("_punctual_since", F.count_if("_punctual").over(_NEWEST_FIRST.so_far))
         .withColumn("_nearby", F.collect_list(F.struct("date_time", "born")).over(reach))
-        .where("revised")
-        .select(*BAR_KEY, F.sort_array(up_to_this, asc=False).alias("_candidates"))
+        .withColumn("_candidates", F.when(F.col("revised"), F.sort_array(up_to_this, asc=False)))
+        .select(*BAR_KEY, "born", "revised", *_USED_PRICES, "_candidates")
     )
 
 

@@ -24,7 +24,8 @@ from barloom.storage import stage
 def smooth_quotes(ticks: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Every quote with ``ema<span>`` over its symbol's whole history."""
     distinct = quotes(ticks)
-    return add_long_ema(distinct, "price", {f"ema{span}": span for span in spans}, Segments.of(distinct, TICK_SERIES))
+    averages = {f"ema{span}": span for span in spans}
+    return add_long_ema(distinct, "price", averages, Segments.of(distinct, TICK_SERIES), gaps=False)
 
 
 def trailing_range(ticks: DataFrame, duration: timedelta) -> DataFrame:
@@ -45,8 +46,8 @@ def trailing_range(ticks: DataFrame, duration: timedelta) -> DataFrame:
         value = F.when(belongs, price)
         return {f"{side}_ticks": Total.count(belongs), f"{side}_high": Total.max(value), f"{side}_low": Total.min(value)}
 
-    segments = Segments.of(with_echoes(usable_ticks(ticks)), Series(["symbol"], ["ts"]))
-    halves = segments.running(with_echoes(quotes(ticks)), extent("new", ~echo), extent("old", echo), within=["_period"])
+    segments = Segments.of(with_echoes(usable_ticks(ticks)), Series(["symbol"], ["ts"])).within("_period")
+    halves = segments.running(with_echoes(quotes(ticks)), extent("new", ~echo), extent("old", echo))
     highest, lowest = F.greatest("new_high", "old_high"), F.least("new_low", "old_low")
     return halves.where(~echo).select(
         *["seq", "symbol", "ts"],
@@ -65,17 +66,16 @@ def forming_bars(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD
     """
     length = max(periods.cci_short, periods.cci_long)
     distinct = quotes(ticks)
-    forming = Segments.of(distinct, TICK_SERIES).running(
+    forming = Segments.of(distinct, TICK_SERIES).within("date_time").running(
         distinct.withColumn("date_time", time_bucket("ts", width)).withColumnRenamed("price", "close"),
         {"high": Total.max("close"), "low": Total.min("close")},
-        within=["date_time"],
     )
     joined = forming.join(_earlier_bars(time_bars(usable_ticks(ticks), width), periods, length), ["symbol", "date_time"])
 
     fastk = fast_k("close", F.greatest("high", "_earlier_high"), F.least("low", "_earlier_low"))
     slowd = ema_step(F.col("_slowd"), F.when(F.col("_place") >= periods.k_period, fastk), periods.d_period, F.col("_gap"))
-    window = [typical_price(), *[F.col(f"_typical{i}") for i in range(1, length)]]
-    computed = add_cci_of_window(joined.withColumn("slowd", slowd), window, periods)
+    window = [f"_typical{i}" for i in range(length)]
+    computed = add_cci_of_window(joined.withColumns({"slowd": slowd, window[0]: typical_price()}), window, periods)
     return computed.select("seq", "symbol", "date_time", "high", "low", "close", *INDICATORS)
 
 
@@ -84,8 +84,8 @@ def fine_stochastic(ticks: DataFrame, width: timedelta, periods: Periods = STAND
     bars = time_bars(usable_ticks(ticks), width)
     segments = Segments.of(bars, SYMBOL_BARS)
     padded = segments.overlapping(bars, before=periods.k_period - 1)
-    fast = owned(add_fast_k(padded, periods.k_period, segments.blocks)).select("symbol", "date_time", "fastk")
-    return add_long_ema(fast if segments.cuts is None else stage(fast), "fastk", {"slowd": periods.d_period}, segments)
+    fast = owned(add_fast_k(padded, periods.k_period, segments.pieces)).select("symbol", "date_time", "fastk")
+    return add_long_ema(stage(fast) if segments.is_cut else fast, "fastk", {"slowd": periods.d_period}, segments)
 
 
 def quotes_with_readings(ticks: DataFrame, writes: DataFrame, timeframe: Timeframe) -> DataFrame:

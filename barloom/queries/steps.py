@@ -171,7 +171,7 @@ FROM (SELECT *, list(close) OVER ({sql.IN_TIME} ROWS 8 PRECEDING) AS closes FROM
 def cci(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical price with the short and the long commodity channel index, side by side."""
     indexed = indicators.add_stored_cci(MarketData(spark, data_dir).bars())
-    return indexed.select(*BAR_KEY, "typical_price", "cci3", "cci9")
+    return indexed.select(*BAR_KEY, formulas.typical_price().alias("typical_price"), "cci3", "cci9")
 
 
 CCI_SQL = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -64,8 +64,8 @@ def conform(source: DataFrame, schema: StructType, name: str = "the source") ->
         found = [field for field in source.schema if field.name.lower() == declared.name]
         if len(found) != 1:
             raise SchemaError(f"{name} must have one column {declared.name!r}, but has {source.columns}")
-        columns.append(_convert(found[0], declared.dataType).alias(declared.name))
-    return source.select(*columns)
+        columns.append(f"{_convert(found[0], declared.dataType)} AS `{declared.name}`")
+    return source.selectExpr(*columns)
 
 
 def normalize_bars(
@@ -96,11 +96,8 @@ def normalize_bars(
     return bars.withColumns(changed).select(*BAR_KEY, *values)
 
 
-def _convert(field: StructField, kind: DataType) -> Column:
-    column = F.col(field.name)
-    if field.dataType == kind:
-        return column
+def _convert(field: StructField, kind: DataType) -> str:
     if isinstance(field.dataType, TimestampNTZType) and kind == _TIME:
         # A time without a zone is UTC; a plain cast would read it in the session's zone.
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(field.dataType), column))
-    return column.cast(kind)
+        return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{field.name}`))"
+    return f"CAST(`{field.name}` AS {kind.simpleString()})"

@@ -41,4 +41,4 @@ def test_the_refresh_cutoff_reaches_both_scans_and_unused_prices_are_not_read(pl
 def test_no_window_over_ticks_takes_a_whole_hot_symbol(plan_of, awkward, query):
     partitions = re.findall(r"windowspecdefinition\(([^()]*?), ts#\d+ (?:ASC|DESC)", plan_of(query, awkward))
     assert partitions
-    assert all("_segment" in columns or "_block" in columns for columns in partitions)
+    assert all("_segment" in columns for columns in partitions)

@@ -17,7 +17,7 @@ from barloom.operators.correlation import correlate_within_sectors
 from barloom.operators.graph import connected_components
 from barloom.operators.median import median_by
 from barloom.operators.price_paths import cut_range_bars, first_reaching
-from barloom.operators.segments import SEGMENT, UNCUT, Segments
+from barloom.operators.segments import SEGMENT, Segments
 from barloom.operators.series import TICK_SERIES
 from barloom.operators.totals import Total
 from barloom.plans.move_bands import clip_moves, tick_moves
@@ -36,16 +36,16 @@ def one_instant_crowd(spark):
 
 def test_a_hot_key_is_cut_evenly_and_in_order_and_other_keys_are_not(one_instant_crowd):
     segments = Segments.of(one_instant_crowd, TICK_SERIES)
-    pieces = segments.assign(one_instant_crowd).where(F.col(SEGMENT) != UNCUT).groupBy(SEGMENT, "symbol")
+    pieces = segments.assign(segments.long_series(one_instant_crowd)).groupBy(SEGMENT, "symbol")
     _, symbols, sizes, firsts, lasts = zip(*tuples(pieces.agg(F.count("*"), F.min("seq"), F.max("seq"))))
     assert set(symbols) == {"HOT"} and sum(sizes) == 1_000_000
     assert max(sizes) < 2.5 * segments.size
     assert all(last < first for last, first in zip(lasts, firsts[1:]))
 
 
-def test_the_list_of_cuts_is_bounded(one_instant_crowd, monkeypatch):
-    monkeypatch.setattr(segments_module, "_MAX_CUTS", 8)
-    assert 0 < Segments.of(one_instant_crowd, TICK_SERIES).cut_count <= 8
+def test_the_broadcast_of_marks_is_bounded(one_instant_crowd, monkeypatch):
+    monkeypatch.setattr(segments_module, "_MAX_MARKS", 100)
+    assert 0 < Segments.of(one_instant_crowd, TICK_SERIES).most_marks <= 100
 
 
 def test_medians_are_exact_for_odd_even_and_tied_groups(strained):
