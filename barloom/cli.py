@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans import backfill, bar_tables, feed, refresh, store
 from barloom.queries import all_queries
@@ -18,6 +18,7 @@ from barloom.sources.database import Database, session_options
 from barloom.sources.market_data import MarketData
 from barloom.storage import write_table
 from barloom.streaming.monitors import PublishLagService, ZoneAlertService
+from barloom.streaming.polling import poll_database
 from barloom.streaming.refresh import LoggedRefreshService, RefreshService, RepairService, TickIndicatorService
 from barloom.streaming.service import DEFAULT_PAUSE, Service, keep_running
 from barloom.streaming.ticks import SessionService, SlidingRangeService, TickBarService
@@ -32,10 +33,18 @@ class Run(argparse.Namespace):
     def market(self) -> MarketData:
         return MarketData(self.spark, self.data)
 
+    @property
+    def history(self) -> DataFrame | None:
+        return self.market.bars() if self.data else None
+
     @property
     def periods(self) -> Periods:
         return Periods(**{field.name: getattr(self, field.name) for field in fields(Periods)})
 
+    @property
+    def interval(self) -> timedelta:
+        return timedelta(seconds=self.pause)
+
     @property
     def database(self) -> Database:
         return Database(self.spark, session_options(self.spark))
@@ -67,10 +76,15 @@ def run_catch_up(run: Run) -> None:
 
 
 def run_refresh_database(run: Run) -> None:
-    """Refresh a database's indicator table from the bar tables that the catalog names in it."""
+    """Refresh a database's indicator tables from the bar tables that the catalog names in it."""
     refresh.refresh_database(run.database, run.market.catalog(), run.table, run.as_of, run.periods)
 
 
+def run_poll_database(run: Run) -> None:
+    """Refresh a database's indicator tables again and again, until stopped."""
+    poll_database(run.database, run.market.catalog(), run.table, run.periods, run.interval).awaitTermination()
+
+
 def run_upsert(run: Run) -> None:
     """Apply the pending indicator writes to the indicator table."""
     store.apply_writes(store.open_store(run.market, run.output), run.market.indicator_writes())
@@ -114,7 +128,7 @@ def run_archive(run: Run) -> None:
 
 def run_serve(run: Run) -> None:
     """Run a live job on the files that arrive in an inbox."""
-    keep_running(lambda: _SERVICES[run.service](run), run.inbox, None if run.once else timedelta(seconds=run.pause))
+    keep_running(lambda: _SERVICES[run.service](run), run.inbox, None if run.once else run.interval)
 
 
 def run_query(run: Run) -> None:
@@ -127,8 +141,8 @@ def run_query(run: Run) -> None:
 
 
 _SERVICES: dict[str, Callable[[Run], Service]] = {
-    "refresh": lambda run: RefreshService(run.spark, run.output, run.data and run.market.bars(), run.periods),
-    "logged-refresh": lambda run: LoggedRefreshService(run.spark, run.output, run.data and run.market.bars(), run.periods),
+    "refresh": lambda run: RefreshService(run.spark, run.output, run.history, run.periods),
+    "logged-refresh": lambda run: LoggedRefreshService(run.spark, run.output, run.history, run.periods),
     "repair": lambda run: RepairService(run.spark, run.output, run.periods),
     "tick-indicators": lambda run: TickIndicatorService(run.spark, run.output, run.periods),
     "tick-bars": lambda run: TickBarService(run.spark, run.output, run.periods),
@@ -140,11 +154,13 @@ _SERVICES: dict[str, Callable[[Run], Service]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    data, output, table, clock, periods = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    """A parser with a command for each job. The commands share their groups of options."""
+    data, output, table, clock, pause, periods = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of input tables")
     output.add_argument("--output", required=True, help="folder in which the job keeps its tables")
-    table.add_argument("--table", default="indicators", help="table in the database set as spark.barloom.jdbc.url")
-    clock.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run, in UTC unless stated (default: now)")
+    table.add_argument("--table", help="one table for all series (default: the catalog's target tables)")
+    pause.add_argument("--pause", type=float, default=DEFAULT_PAUSE.total_seconds(), help="seconds from cycle to cycle")
+    clock.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run, UTC if no zone (default: now)")
     for field in fields(Periods):
         option = f"--{field.name.replace('_', '-')}"
         periods.add_argument(option, type=type(field.default), default=field.default, help="(default: %(default)s)")
@@ -165,8 +181,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh", run_refresh, data, output, clock, periods)
     command("catch-up", run_catch_up, data, output, clock, periods)
     command("refresh-database", run_refresh_database, data, table, clock, periods)
+    command("poll-database", run_poll_database, data, table, pause, periods)
     command("upsert", run_upsert, data, output)
-    command("publish", run_publish, data, table)
+    publish = command("publish", run_publish, data)
+    publish.add_argument("--table", default="indicators", help="(default: %(default)s)")
     command("compact", run_compact, output)
     command("roll-up", run_roll_up, data, output)
     load = command("load-ticks", run_load_ticks, data, output)
@@ -175,11 +193,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", run_ingest, data, output)
     command("archive", run_archive, data, output)
 
-    serve = command("serve", run_serve, output, periods)
+    serve = command("serve", run_serve, output, pause, periods)
     serve.add_argument("service", choices=_SERVICES)
     serve.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files for each feed")
     serve.add_argument("--data", help="folder with the bar history from which a refresh service starts")
-    serve.add_argument("--pause", type=float, default=DEFAULT_PAUSE.total_seconds(), help="seconds from cycle to cycle")
     serve.add_argument("--once", action="store_true", help="stop as soon as the inbox is worked off")
 
     query = command("query", run_query, data)
@@ -189,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in ``spark`` or else in a new session."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     run = build_parser().parse_args(arguments, Run())
     run.spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in run.conf))

@@ -15,6 +15,7 @@ CCI_EXTREME = 100
 
 
 def typical_price(high: Column | str = "high", low: Column | str = "low", close: Column | str = "close") -> Column:
+    """The mean of a bar's high, low and close. No indicator uses the open."""
     return (as_column(high) + as_column(low) + as_column(close)) / 3
 
 

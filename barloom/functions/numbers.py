@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """A column, given as such or by its name."""
     return F.col(value) if isinstance(value, str) else value
 
 

@@ -27,7 +27,13 @@ def shift(moment: Column | str, duration: timedelta | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(moment) + micros(duration))
 
 
+def from_micros(instant: int | None) -> Column:
+    """A constant time, given in microseconds since 1970."""
+    return F.timestamp_micros(F.lit(instant).cast("long"))
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """The microseconds from ``start`` to ``end``, negative if ``end`` is earlier."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -43,6 +49,7 @@ def time_bucket(moment: Column | str, width: timedelta | Column, origin: datetim
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The calendar day in UTC."""
     return F.date_from_unix_date(bucket_number(moment, DAY).cast("int"))
 
 

@@ -53,7 +53,10 @@ def cluster_readings(stored: DataFrame, count: int, folder: str) -> DataFrame:
     write_table(stored.sparkSession.createDataFrame(described, schema), f"{folder}/state_centres.parquet")
 
     outcomes = [
-        F.struct(F.lit(ranked.index(cluster)).alias("cluster_id"), F.sqrt(_squared_distance(cluster.mean)).alias("distance"))
+        F.struct(
+            F.lit(ranked.index(cluster)).alias("cluster_id"),
+            F.sqrt(_squared_distance(cluster.mean)).alias("distance"),
+        )
         for cluster in clusters
     ]
     outcome = F.get(F.array(*outcomes).cast("array<struct<cluster_id: int, distance: double>>"), _nearest(centres))

@@ -37,7 +37,7 @@ def score_direction(examples: DataFrame, path: str) -> DataFrame:
 
 
 def train_and_score(bars: DataFrame, split: datetime, folder: str) -> DataFrame:
-    """Train on the outcomes known before ``split``, keep the model under ``folder``, and score the bars from then on."""
+    """Train on the outcomes known before ``split``, keep the model under ``folder``, and score the later bars."""
     examples = stage(indicator_examples(bars).select("symbol", "date_time", "next_time", *INDICATORS, "rose"))
     path, moment = f"{folder}/direction_model", F.lit(as_utc(split))
     train_direction(examples.where(F.col("next_time") < moment), path)

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import floor_divide
 from barloom.operators.indicators import add_indicators
-from barloom.operators.series import BAR_SERIES
+from barloom.operators.series import BAR_SERIES, POSITION, spread
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY
 from barloom.storage import stage, write_table
 
@@ -32,6 +34,9 @@ _MIN_VARIANCE = 1e-3
 # Both indicators share most of their window with the bar before, so a bar brings only part of an
 # observation of them. Counted in full, they would make the model follow every swing of the oscillator.
 _EVIDENCE = np.array([0.2, 0.2, 1.0])
+# A series is worked on in parts of bounded length. Bars further away than the context hardly affect a label.
+_PART_BARS = 512
+_CONTEXT_BARS = 48
 
 
 @dataclass(frozen=True)
@@ -51,30 +56,43 @@ _FIRST_GUESS = RegimeModel(
 
 
 def observe_series(bars: DataFrame) -> DataFrame:
-    """One row per series, with its bars' times and features in order. A bar with bad prices observes nothing."""
+    """One row per part of a series, with its ``bars`` in order. A bar with bad prices observes nothing.
+
+    A part also holds some bars on either side as context. Only those marked ``own`` belong to it.
+    """
     sound = F.forall(F.array(*PRICES), lambda price: price > 0) & (F.col("high") >= F.col("low"))
-    measured = add_indicators(bars.where(sound).withColumn("_range", F.log(F.log(F.col("high") / F.col("low")))))
-    features = {
-        "stretch": (F.abs(F.col("slowd") - 50) / 50, 0.0, 1.0),
-        "thrust": (F.abs("cci9") / 100, 0.0, 3.0),
-        "swing": (F.col("_range") - F.median("_range").over(BAR_SERIES.unordered), -1.5, 1.5),
-    }
+    # Unsound bars form a series of their own, which keeps them out of the others' windows.
+    alike = BAR_SERIES.within("_sound")
+    measured = (
+        spread(bars, "symbol")
+        .withColumn("_sound", sound)
+        .withColumn("_range", F.when(F.col("_sound"), F.log(F.log(F.col("high") / F.col("low")))))
+        .withColumn("_usual_range", F.percentile("_range", 0.5).over(alike.whole))
+        .transform(add_indicators, series=alike)
+    )
     # Clipping keeps single bad quotes from claiming a regime of their own.
-    clipped = {
-        name: F.when(value < low, low).when(value > high, high).otherwise(value)
-        for name, (value, low, high) in features.items()
+    features = {
+        "stretch": _clipped(F.abs(F.col("slowd") - 50) / 50, 0.0, 1.0),
+        "thrust": _clipped(F.abs("cci9") / 100, 0.0, 3.0),
+        "swing": _clipped(F.col("_range") - F.col("_usual_range"), -1.5, 1.5),
     }
-    unsound = bars.where(~F.coalesce(sound, F.lit(False))).select(*BAR_KEY)
-    observed = measured.withColumns(clipped).select(*BAR_KEY, *FEATURES).unionByName(unsound, allowMissingColumns=True)
-    return observed.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list(F.struct("date_time", *FEATURES))).alias("bars"))
+    first, own, last = (floor_divide(F.col(POSITION) + side * _CONTEXT_BARS, _PART_BARS) for side in (-1, 0, 1))
+    observed = [F.when(F.col("_sound"), value).alias(name) for name, value in features.items()]
+    bar = F.struct("date_time", (F.col("_part") == own).alias("own"), *FEATURES)
+    return (
+        BAR_SERIES.with_position(measured.select(*BAR_KEY, *observed))
+        .withColumn("_part", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
+        .groupBy(*SERIES_KEY, "_part")
+        .agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+    )
 
 
 def fit_regimes(series: DataFrame, max_steps: int = 20, tolerance: float = 1e-3) -> RegimeModel:
     """Improve the model until the log-likelihood per bar gains less than ``tolerance``."""
     model, best = _FIRST_GUESS, -np.inf
     for _ in range(max_steps):
-        parts = series.select("bars").mapInArrow(lambda batches: _expected_counts(batches, model), "place long, value double")
-        counts = np.array([value for _, value in sorted(parts.groupBy("place").sum("value").collect())])
+        shares = series.select("bars").mapInArrow(partial(_expected_counts, model=model), "place long, value double")
+        counts = np.array([value for _, value in sorted(shares.groupBy("place").sum("value").collect())])
         if not len(counts):
             break
         (likelihood, bar_count), tables = counts[:2], counts[2:].reshape(4, 3, 3)
@@ -86,9 +104,9 @@ def fit_regimes(series: DataFrame, max_steps: int = 20, tolerance: float = 1e-3)
 
 
 def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
-    """Each bar's most probable ``regime`` given its whole series, with that ``probability``."""
+    """Each bar's most probable ``regime`` given the bars before and after it, with that ``probability``."""
     return series.mapInArrow(
-        lambda batches: _label(batches, model),
+        partial(_label, model=model),
         "symbol string, timeframe string, date_time timestamp, regime string, probability double",
     )
 
@@ -106,7 +124,13 @@ def find_regimes(bars: DataFrame, folder: str) -> DataFrame:
     return label_regimes(series, model)
 
 
-def _improve(model: RegimeModel, weights: np.ndarray, sums: np.ndarray, squares: np.ndarray, moves: np.ndarray) -> RegimeModel:
+def _clipped(value: Column, low: float, high: float) -> Column:
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def _improve(
+    model: RegimeModel, weights: np.ndarray, sums: np.ndarray, squares: np.ndarray, moves: np.ndarray
+) -> RegimeModel:
     """The most likely model given the expected counts. The old one counts as one bar, so no regime dies out."""
     means = (sums + model.means) / (weights + 1)
     variances = (squares + model.variances + model.means**2) / (weights + 1) - means**2
@@ -136,11 +160,12 @@ def _expected_counts(batches: Iterator[pa.RecordBatch], model: RegimeModel) -> I
 def _label(batches: Iterator[pa.RecordBatch], model: RegimeModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         posterior = _forward_backward(batch["bars"], model)[1]
-        owner = batch["bars"].value_parent_indices()
+        bars = batch["bars"].flatten()
+        owner = batch["bars"].value_parent_indices().filter(bars.field("own"))
         yield pa.record_batch(
             {
                 **{name: batch[name].take(owner) for name in SERIES_KEY},
-                "date_time": batch["bars"].flatten().field("date_time"),
+                "date_time": bars.field("date_time").filter(bars.field("own")),
                 "regime": pa.array(REGIMES).take(posterior.argmax(axis=1)),
                 "probability": posterior.max(axis=1),
             }
@@ -148,14 +173,14 @@ def _label(batches: Iterator[pa.RecordBatch], model: RegimeModel) -> Iterator[pa
 
 
 def _forward_backward(series: pa.ListArray, model: RegimeModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """Features and regime probabilities of all bars, expected transitions, and the log-likelihood."""
+    """Features and regime probabilities of the parts' own bars, their expected transitions and log-likelihood."""
     bars = series.flatten()
     observed = np.column_stack([bars.field(name).to_numpy(zero_copy_only=False) for name in FEATURES])
     misfit = (observed[:, None] - model.means) ** 2 / model.variances + np.log(2 * np.pi * model.variances)
     log_fit = -0.5 * np.nan_to_num(misfit) @ _EVIDENCE
     fit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
 
-    # All series advance together: step t holds the t-th bar of every series that is long enough.
+    # All parts advance together: step t holds the t-th bar of every part that is long enough.
     lengths = series.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
     steps = [starts[lengths > t] + t for t in range(lengths.max())]
@@ -168,8 +193,9 @@ def _forward_backward(series: pa.ListArray, model: RegimeModel) -> tuple[np.ndar
     for rows in steps[:0:-1]:
         backward[rows - 1] = (surprise[rows] * backward[rows]) @ model.transitions.T
 
-    later = np.delete(np.arange(len(fit)), starts)
+    own = bars.field("own").to_numpy(zero_copy_only=False)
+    later = np.setdiff1d(np.flatnonzero(own), starts, assume_unique=True)
     moves = model.transitions * (forward[later - 1].T @ (surprise * backward)[later])
-    posterior = forward * backward
-    likelihood = np.log(scale).sum() + log_fit.max(axis=1).sum()
-    return observed, posterior / posterior.sum(axis=1, keepdims=True), moves, likelihood
+    posterior = (forward * backward)[own]
+    likelihood = np.log(scale[own]).sum() + log_fit[own].max(axis=1).sum()
+    return observed[own], posterior / posterior.sum(axis=1, keepdims=True), moves, likelihood

@@ -37,15 +37,15 @@ def fit_return_models(examples: DataFrame, min_examples: int) -> DataFrame:
     variances = [_covariance(name, name) for name in variables]
     unique = _determinant(INDICATORS) > _SINGULAR * variances[0] * variances[1] * variances[2]
     determinant = F.when(unique & (F.least(*variances) > _NO_VARIANCE), _determinant(INDICATORS))
-    weights = {
-        f"{name}_weight": _determinant([_TARGET if other == name else other for other in INDICATORS]) / F.col("_determinant")
-        for name in INDICATORS
-    }
+    weights = {}
+    for name in INDICATORS:
+        with_target = [_TARGET if other == name else other for other in INDICATORS]
+        weights[f"{name}_weight"] = _determinant(with_target) / F.col("_determinant")
     intercept = F.col(f"mean_{_TARGET}") - sum(F.col(f"{name}_weight") * F.col(f"mean_{name}") for name in INDICATORS)
     explained = sum(F.col(f"{name}_weight") * _covariance(name, _TARGET) for name in INDICATORS)
-    r_squared = F.try_divide(explained, variances[-1])
+    r_squared = F.try_divide(explained, variances[-1]).alias("r_squared")
     fitted = moments.withColumn("_determinant", determinant).withColumns(weights)
-    return fitted.select("symbol", "example_count", intercept.alias("intercept"), *weights, r_squared.alias("r_squared"))
+    return fitted.select("symbol", "example_count", intercept.alias("intercept"), *weights, r_squared)
 
 
 def _covariance(one: str, other: str) -> Column:

@@ -14,7 +14,8 @@ def fit_range_spans(bars: DataFrame, longest_span: int, min_bars: int) -> DataFr
     All spans advance together as one vector, so the bars are shuffled once and not once per span.
     """
     high, low = F.col("high"), F.col("low")
-    ranges = bars.where((low > 0) & (low <= high)).select("symbol", "date_time", ((high - low) / (high + low)).alias("range"))
+    relative_range = ((high - low) / (high + low)).alias("range")
+    ranges = bars.where((low > 0) & (low <= high)).select("symbol", "date_time", relative_range)
     fits = ranges.groupBy("symbol").applyInArrow(
         lambda series: _best_span(series, longest_span),
         "symbol string, bar_count long, best_span int, mean_error double, forecast double",

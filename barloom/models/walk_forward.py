@@ -4,72 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.times import utc_month
+from barloom.functions.times import utc_date, utc_month
 from barloom.models.examples import add_next_bar
 from barloom.operators.bars import positive_bars
 from barloom.operators.indicators import add_fast_ks
-from barloom.operators.series import SYMBOL_BARS, Series
+from barloom.operators.series import SYMBOL_BARS, spread
 
 _COMPARED_DECIMALS = 9
-# A variance that is this small a share of the mean square is zero but for rounding.
-_NO_VARIANCE = 1e-13
+# Values with a standard deviation this small differ only by rounding.
+_NO_SPREAD = 1e-11
 
 
 def walk_forward(bars: DataFrame, k_periods: Sequence[int], min_examples: int) -> DataFrame:
     """For each symbol and month, the period whose Fast %K had tracked the next gain best, and how it then did.
 
-    An example can be learned from once its next bar lies before the month. Examples are reduced to
-    monthly sums, and each month's training set is a running total of those.
+    An example can be learned from once its next bar lies before the month. Each month's training set is
+    therefore the start of the series, and one running correlation scores all of them.
     """
-    readings = [f"fastk{n}" for n in k_periods]
-    terms = {"train_count": "1"}
-    for x in [*readings, "gain"]:
-        terms |= {f"sum_{x}": x, f"sum_{x}_{x}": f"{x} * {x}", f"sum_{x}_gain": f"{x} * gain"}
-
-    def sums(condition: str) -> str:
-        return ", ".join(f"sum(if({condition}, {term}, 0)) AS {name}" for name, term in terms.items())
-
-    # Only a month's last example can have its next bar in a later month, so a month makes two lessons.
-    lessons = ", ".join(
-        f"struct(add_months({learned}, 1) AS month_start, {sums(f'next_month {relation} month_start')})"
-        for learned, relation in [("month_start", "="), ("max(next_month)", ">")]
+    examples = (
+        add_next_bar(add_fast_ks(spread(positive_bars(bars), "symbol"), k_periods, SYMBOL_BARS))
+        .dropna(subset=["gain", *[f"fastk{n}" for n in k_periods]])
+        .withColumn("month_start", utc_month("date_time"))
     )
-    tests = [f"try_divide(covar_pop({x}, gain), sqrt(var_pop({x}) * var_pop(gain))) AS {x}" for x in readings]
+    learned = {f"train{n}": _score(f"fastk{n}", SYMBOL_BARS.so_far) for n in k_periods}
+    learned["train_count"] = F.count("*").over(SYMBOL_BARS.so_far)
+    # Of the examples before a month's first one, only the last can have its next bar inside that month.
+    last_is_known = utc_date(SYMBOL_BARS.previous("next_time")) < F.col("month_start")
+    known = {
+        name: F.when(last_is_known, SYMBOL_BARS.previous(name)).otherwise(SYMBOL_BARS.previous(name, 2))
+        for name in learned
+    }
     months = (
-        add_next_bar(add_fast_ks(SYMBOL_BARS.spread(positive_bars(bars)), k_periods, SYMBOL_BARS))
-        .dropna(subset=[*readings, "gain"])
-        .withColumns({"month_start": utc_month("date_time"), "next_month": utc_month("next_time")})
+        examples.withColumns(learned)
+        .withColumns(known)
         .groupBy("symbol", "month_start")
-        .agg(F.expr(f"struct({', '.join(tests)})").alias("test"), F.expr(f"array(NULL, {lessons})").alias("_lessons"))
-        # The row without a lesson stands for the month's test.
-        .select("symbol", "month_start", "test", F.explode("_lessons").alias("lesson"))
-        .withColumn("month_start", F.coalesce("lesson.month_start", "month_start"))
+        .agg(
+            *[F.min_by(name, "date_time").alias(name) for name in known],
+            *[_score(f"fastk{n}").alias(f"test{n}") for n in k_periods],
+        )
     )
-
-    up_to_month = Series(["symbol"], ["month_start"]).ordered
-    choices = [
-        f"""if(train_{x} IS NULL, NULL, struct(-round(train_{x}, {_COMPARED_DECIMALS}) AS rank,
-            {n} AS k_period, train_{x} AS train_score, test.{x} AS test_score))"""
-        for n, x in zip(k_periods, readings)
-    ]
     return (
-        months.withColumns({name: F.sum(f"lesson.{name}").over(up_to_month) for name in terms})
-        .where(f"lesson IS NULL AND train_count >= {max(min_examples, 1)}")
-        .withColumns({f"train_{x}": F.expr(_correlation(x, "gain")) for x in readings})
-        .withColumn("best", F.expr(f"array_min(array({', '.join(choices)}))"))
-        .where("best IS NOT NULL")
+        months.withColumn("best", F.array_min(F.array(*map(_choice, k_periods))))
+        .where((F.col("train_count") >= min_examples) & F.isnotnull("best"))
         .select("symbol", "month_start", "train_count", "best.k_period", "best.train_score", "best.test_score")
     )
 
 
-def _correlation(one: str, other: str) -> str:
-    """SQL for Pearson's correlation from the training sums, null if either side is constant."""
+def _score(reading: str, window: WindowSpec | None = None) -> Column:
+    """Pearson's correlation of a reading with the gain, over a group or a window. Null if either is constant."""
+    moments = [F.covar_pop(reading, "gain"), F.stddev_pop(reading), F.stddev_pop("gain")]
+    covariance, spread, gain_spread = (moment.over(window) if window else moment for moment in moments)
+    return F.when(F.least(spread, gain_spread) > _NO_SPREAD, covariance / (spread * gain_spread))
 
-    def moment(x: str, y: str) -> str:
-        return f"(sum_{x}_{y} - try_divide(sum_{x} * sum_{y}, train_count))"
 
-    varies = " AND ".join(f"{moment(x, x)} > {_NO_VARIANCE} * sum_{x}_{x}" for x in (one, other))
-    return f"if({varies}, {moment(one, other)} / sqrt({moment(one, one)} * {moment(other, other)}), NULL)"
+def _choice(k_period: int) -> Column:
+    """A period with its scores, ordered so that the best, and among equals the shortest, comes first."""
+    train_score = F.col(f"train{k_period}")
+    choice = F.struct(
+        (-F.round(train_score, _COMPARED_DECIMALS)).alias("rank"),
+        F.lit(k_period).alias("k_period"),
+        train_score.alias("train_score"),
+        F.col(f"test{k_period}").alias("test_score"),
+    )
+    return F.when(train_score.isNotNull(), choice)

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import EPOCH, as_utc, shift, timeframe_width
+from barloom.functions.times import EPOCH, as_utc, micros, shift, timeframe_width
 from barloom.operators.series import BAR_SERIES, Series
 from barloom.settings import STANDARD, TIMEFRAMES, Periods, Timeframe
 
@@ -33,9 +33,10 @@ def in_lookback(as_of: datetime, periods: Periods = STANDARD) -> Column:
     return reduce(or_, per_timeframe)
 
 
-def lookback_from(anchor: Column | str, periods: Periods = STANDARD) -> Column:
-    """The start of the lookback for a series that is measured from one of its own bars."""
-    return shift(anchor, -periods.lookback_buckets * timeframe_width())
+def lookback_from(anchor: Column | str, periods: Periods = STANDARD, timeframe: Timeframe | None = None) -> Column:
+    """The start of a lookback that is measured from the bar ``anchor``, by default in each row's own timeframe."""
+    width = micros(timeframe.width) if timeframe else timeframe_width()
+    return shift(anchor, -periods.lookback_buckets * width)
 
 
 def near_newest(rows: DataFrame, periods: Periods = STANDARD) -> DataFrame:
@@ -57,7 +58,8 @@ def heal_tail(rows: DataFrame, periods: Periods = STANDARD, series: Series = BAR
 def head_and_tail(rows: DataFrame, count: int, series: Series = BAR_SERIES) -> DataFrame:
     """Each series' first and last ``count`` rows, numbered from both ends."""
     from_start = F.row_number().over(series.ordered).cast("long")
-    numbered = rows.withColumns({"from_start": from_start, "from_end": F.count("*").over(series.whole) - from_start + 1})
+    from_end = F.count("*").over(series.whole) - from_start + 1
+    numbered = rows.withColumns({"from_start": from_start, "from_end": from_end})
     return numbered.where(F.least("from_start", "from_end") <= count)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.segments import Segments, segment_rows
+from barloom.operators.segments import SEQUENCE, Segments, segment_rows
 from barloom.operators.series import Series
 from barloom.operators.totals import Total
 
@@ -42,35 +42,38 @@ def asof_join(
     events: DataFrame,
     keys: Sequence[str],
     *,
-    row_time: str,
-    row_id: str,
-    event_time: str,
+    row_order: tuple[str, str],
+    event_order: tuple[str, str],
     best: Column,
     forward: bool = False,
 ) -> DataFrame:
     """Add ``match``: the greatest ``best`` among the key's events at or before each row's time, or null.
 
-    With ``forward`` it is the least ``best`` among the events at or after that time. ``best`` is usually
-    a struct that starts with the columns to rank by. No pairs are formed: both sides are sorted into
-    one sequence and the best event is carried along it. ``row_id`` is a whole number that lets a
-    crowd of rows with one time be split between tasks.
+    No pairs are formed: both sides are sorted into one sequence, and the best event is carried along it.
+    Either side may hold copies. The result has each row once, with its ``SEQUENCE`` within the key.
+
+    Args:
+        row_order: the column with a row's time, and one with a whole number that tells such rows apart.
+        event_order: the same for the events.
+        best: what to match, usually a struct that starts with the columns to rank by.
+        forward: take the least ``best`` among the events at or after the row's time instead.
     """
-    event_side = 1 if forward else -1
-    asking = rows.withColumns({"_time": F.col(row_time), "_side": F.lit(0), "_id": F.col(row_id)})
-    offered = events.select(
-        *keys,
-        F.col(event_time).alias("_time"),
-        F.lit(event_side).alias("_side"),
-        F.xxhash64(best).alias("_id"),
-        best.alias("_event"),
-    )
-    merged = asking.unionByName(offered, allowMissingColumns=True)
-    segments = Segments.of(merged, Series(keys, ["_time", "_side", "_id"]))
+
+    def in_sequence(order: tuple[str, str], side: int) -> dict[str, Column]:
+        return {"_time": F.col(order[0]), "_side": F.lit(side), "_id": F.col(order[1])}
+
+    asking = in_sequence(row_order, 0)
+    offering = {**in_sequence(event_order, 1 if forward else -1), "_event": best}
+    offered = events.withColumns(offering).select(*keys, *offering)
+    # The order columns travel through the shuffle once, under their new names.
+    merged = rows.withColumns(asking).drop(*row_order).unionByName(offered, allowMissingColumns=True)
+    segments = Segments.of(merged, Series(keys, list(asking)), copies=True)
     if forward:
         matched = segments.running(merged, to_come={"match": Total.min("_event")}, contributing=offered)
     else:
         matched = segments.running(merged, so_far={"match": Total.max("_event")}, contributing=offered)
-    return matched.where(F.col("_side") == 0).select(*rows.columns, "match")
+    answered = matched.where(F.col("_side") == 0).withColumnsRenamed(dict(zip(["_time", "_id"], row_order)))
+    return answered.select(*rows.columns, SEQUENCE, "match")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -28,8 +28,7 @@ def median_by(rows: DataFrame, keys: Sequence[str], value: str, totals: Mapping[
     count, through, size = F.col("_count"), F.col("_through"), F.col("_size")
     in_the_middle = (through >= floor_divide(size + 1, 2)) & (through - count <= floor_divide(size, 2))
     placed = segments.assign(rows)
-    piece = [*keys, SEGMENT]
-    across = Series(keys, [SEGMENT])
+    piece, across = [*keys, SEGMENT], segments.across
     middle_segments = (
         total_by(placed, piece, {**totals, "_count": Total.count()})
         .withColumns({name: total.merge(name).over(across.whole) for name, total in totals.items()})

@@ -48,7 +48,8 @@ def nearest_neighbours(shapes: DataFrame, count: int, probes: int = 24, min_cell
     by_distance = ["distance", "neighbour"]
     nearest = _first(found, Series(["shape_id"], by_distance), wanted, "place")
     others = labelled.join(nearest, "shape_id").where(F.col("neighbour") != F.col("symbol"))
-    return _first(others, Series(["symbol"], by_distance), count, "place").select("symbol", "place", "neighbour", "distance")
+    placed = _first(others, Series(["symbol"], by_distance), count, "place")
+    return placed.select("symbol", "place", "neighbour", "distance")
 
 
 def _first(rows: DataFrame, series: Series, count: int, place: str) -> DataFrame:

@@ -1,12 +1,11 @@
-"""Questions about the path of a price, whose answers depend on everything since some starting tick.
+"""When a price first leaves a band around its starting point.
 
-No window function can say when a price first leaves a band, so each segment of ticks is searched with
-NumPy. Spark splits the long series, and passes the little that one segment must know of another.
+No window function can say that, so each segment of ticks is searched with NumPy. Spark splits the long
+series, and sends a question that one segment leaves open on to the segment that answers it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from datetime import timedelta
 
@@ -15,70 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import bucket_number, shift
-from barloom.operators.segments import SEGMENT, Segments
-from barloom.operators.series import TICK_SERIES
+from barloom.functions.times import bucket_number
+from barloom.operators.quotes import split_quotes
+from barloom.operators.segments import SEGMENT
+from barloom.operators.walks import walk_series
 from barloom.storage import stage
 
 # Whether a stretch of prices with this high and low has gone far enough. Once true, it must stay true.
 Reached = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-_PIECE = ["symbol", SEGMENT]
-_TICK_ORDER = [("ts", "ascending"), ("seq", "ascending")]
-# Times reach a task labelled with the session's zone, but must be handed back labelled as UTC.
-_INSTANT = pa.timestamp("us", "UTC")
-
-
-def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
-    """Cut each symbol's ticks into bars that end with the tick that brings ``high >= low * ratio``.
-
-    Where a bar ends depends on where the one before ended. To split a long series all the same, each
-    segment first works out its outcome for every way in which a bar could be open when it begins.
-    Chaining these short lists gives each segment its true opening state, and it then cuts its own bars.
-    """
-
-    def reached(high, low):
-        return high >= low * ratio
-
-    segments = Segments.of(ticks, TICK_SERIES)
-    placed = segments.assign(ticks)
-    fresh = {"closed": F.lit(0).cast("long"), "open_high": F.lit(-math.inf), "open_low": F.lit(math.inf)}
-    if not segments.is_cut:
-        entered = placed.withColumns(fresh)
-    else:
-        states = (
-            segments.assign(segments.long_series(ticks))
-            .groupBy(*_PIECE)
-            .applyInArrow(
-                lambda piece: _list_outcomes(piece, reached),
-                f"symbol string, {SEGMENT} long, outcomes array<array<double>>",
-            )
-            .repartition("symbol")
-            .sortWithinPartitions(*_PIECE)
-            .mapInArrow(
-                lambda batches: _chain_outcomes(batches, reached),
-                f"symbol string, {SEGMENT} long, closed long, open_high double, open_low double",
-            )
-        )
-        entered = placed.join(states, _PIECE, "left").withColumns(
-            {name: F.coalesce(name, default) for name, default in fresh.items()}
-        )
-
-    parts = entered.groupBy(*_PIECE).applyInArrow(
-        lambda piece: _cut_piece(piece, reached),
-        f"""symbol string, {SEGMENT} long, bar_number long, first_ts timestamp, last_ts timestamp,
-        open double, high double, low double, close double, tick_count long""",
-    )
-    bars = parts.groupBy("symbol", "bar_number").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.min_by("open", SEGMENT).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", SEGMENT).alias("close"),
-        F.sum("tick_count").alias("tick_count"),
-    )
-    return bars.withColumn("finished", reached(F.col("high"), F.col("low")))
+# Sorts a question ahead of the ticks that share its time.
+_BEFORE_ANY_TICK = -(2**63)
+_PATHS = f"symbol string, {SEGMENT} long, start timestamp, entry_price double, touch_ts timestamp, touch_price double"
 
 
 def first_touches(starts: DataFrame, ticks: DataFrame, up: float, down: float, horizon: timedelta) -> DataFrame:
@@ -88,41 +35,25 @@ def first_touches(starts: DataFrame, ticks: DataFrame, up: float, down: float, h
     ``touch_ts`` and ``touch_price`` if a level is touched in time. Paths may overlap freely: a start is
     looked up in its own segment and at most one more, and is never paired with single ticks.
     """
-    segments = Segments.of(ticks, TICK_SERIES)
-    placed = segments.assign(ticks)
-    deadline, entry = shift("start", horizon), F.col("entry_price")
-
-    def search(asked: DataFrame, among: DataFrame) -> DataFrame:
-        grouped = asked.select(*_PIECE, "start", "entry_price").groupBy(*_PIECE).cogroup(among.groupBy(*_PIECE))
-        found = grouped.applyInArrow(
-            lambda questions, piece: _find_touches(questions, piece, up, down),
-            f"""symbol string, {SEGMENT} long, start timestamp,
-            entry_price double, entry_ts timestamp, touch_ts timestamp, touch_price double""",
-        )
-        return found.where(F.col("entry_ts") < deadline)
+    usable, segments = split_quotes(ticks)
+    placed = segments.assign(usable, copies_matter=False)
+    as_question = {"ts": F.col("start"), "seq": F.lit(_BEFORE_ANY_TICK)}
+
+    def search(questions: DataFrame, among: DataFrame) -> DataFrame:
+        merged = among.unionByName(questions.drop("start"), allowMissingColumns=True)
+        return walk_series(merged, segments.pieces, lambda piece: _find_touches(piece, up, down, horizon), _PATHS)
 
     # A segment ends with a tick, so the first tick from a start on lies in the start's own segment.
-    ahead_of_ties = {"ts": F.col("start"), "seq": F.lit(-(2**63)), "entry_price": F.lit(math.nan)}
-    paths = search(segments.assign(starts.withColumns(ahead_of_ties)), placed)
-    if segments.is_cut:
-        paths, long = stage(paths), segments.assign(segments.long_series(ticks))
-        spans = long.groupBy("symbol", F.col(SEGMENT).alias("_later"))
-        spans = spans.agg(F.min("ts").alias("_from"), F.max("price").alias("_high"), F.min("price").alias("_low"))
-        period = bucket_number("start", horizon)
-        gets_there = (F.col("_high") >= entry * up) | (F.col("_low") <= entry * down)
-        onward = (
-            paths.where(F.col("touch_ts").isNull())
-            .withColumn("_period", F.explode(F.array(period, period + 1)))
-            .join(spans.withColumn("_period", bucket_number("_from", horizon)), ["symbol", "_period"])
-            .where((F.col("_later") > F.col(SEGMENT)) & gets_there)
-            .groupBy("symbol", "start", "entry_price")
-            .agg(F.min("_later").alias(SEGMENT))
-        )
-        paths = paths.unionByName(search(onward, long))
-
-    touch = F.when(F.col("touch_ts") < deadline, F.struct("touch_ts", "touch_price"))
-    touched = paths.groupBy("symbol", "start", "entry_price").agg(F.min(touch).alias("touch"))
-    return touched.select("symbol", "start", "entry_price", "touch.*")
+    asked = starts.withColumns({**as_question, "entry_price": F.lit(None).cast("double")})
+    paths = search(segments.assign(asked, copies_matter=False), placed)
+    if not segments.is_cut:
+        return paths.drop(SEGMENT)
+
+    paths, long = stage(paths), segments.long_series(placed)
+    onward = _next_segment_to_touch(paths.where(F.isnull("touch_ts")), long, up, down, horizon)
+    both = paths.unionByName(search(onward.withColumns(as_question), long))
+    touch = [F.max(name).alias(name) for name in ("touch_ts", "touch_price")]
+    return both.groupBy("symbol", "start", "entry_price").agg(*touch)
 
 
 def first_reaching(prices: np.ndarray, starts: np.ndarray, reached: Reached) -> np.ndarray:
@@ -150,94 +81,55 @@ def first_reaching(prices: np.ndarray, starts: np.ndarray, reached: Reached) ->
     return at
 
 
-def _list_outcomes(piece: pa.Table, reached: Reached) -> pa.Table:
-    """For each tick that could close the bar left open before the segment: the high and low up to that
-    tick, the bars then closed in the segment, and the high and low of the bar left open after it."""
-    prices = piece.sort_by(_TICK_ORDER)["price"].to_numpy()
-    count = len(prices)
-    ends = first_reaching(prices, np.arange(count + 1), reached)
-    high, low = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
-    # Only a new extreme can close a bar, and an open bar closes no later than a fresh one would.
-    extreme = np.r_[True, (high[1:] > high[:-1]) | (low[1:] < low[:-1])]
-    closers = np.flatnonzero(extreme[: ends[0] + 1])
-
-    closed, last_start = np.zeros(count + 1), np.arange(count + 1)
-    closed[ends < count], last_start[ends < count] = 1, ends[ends < count] + 1
-    for _ in range(count.bit_length()):
-        closed, last_start = closed + closed[last_start], last_start[last_start]
-
-    rest_high = np.r_[np.maximum.accumulate(prices[::-1])[::-1], -np.inf][last_start]
-    rest_low = np.r_[np.minimum.accumulate(prices[::-1])[::-1], np.inf][last_start]
-    after = closers + 1
-    outcomes = [high[closers], low[closers], closed[after] + 1, rest_high[after], rest_low[after]]
-    return piece.select(_PIECE).slice(0, 1).append_column("outcomes", pa.array([outcomes]))
-
-
-def _chain_outcomes(batches: Iterator[pa.RecordBatch], reached: Reached) -> Iterator[pa.RecordBatch]:
-    """Walk through the segments in order, noting the bars closed and the bar open as each one begins."""
-    current = None
-    for batch in batches:
-        states = []
-        for symbol, outcomes in zip(batch["symbol"].to_pylist(), batch["outcomes"]):
-            if symbol != current:
-                current, closed, high, low = symbol, 0, -math.inf, math.inf
-            states.append((closed, high, low))
-            highs, lows, closes, rest_highs, rest_lows = (part.values.to_numpy() for part in outcomes.values)
-            highs, lows = np.maximum(highs, high), np.minimum(lows, low)
-            hits = np.flatnonzero(reached(highs, lows))
-            if len(hits):
-                closed, high, low = closed + int(closes[hits[0]]), rest_highs[hits[0]], rest_lows[hits[0]]
-            else:
-                high, low = highs[-1], lows[-1]
-        columns = [*batch.select(_PIECE).columns, *map(pa.array, zip(*states))]
-        yield pa.record_batch(columns, [*_PIECE, "closed", "open_high", "open_low"])
-
-
-def _cut_piece(piece: pa.Table, reached: Reached) -> pa.Table:
-    """The segment's bars. Its first and last may be parts of bars that reach into other segments."""
-    piece = piece.sort_by(_TICK_ORDER)
-    prices = piece["price"].to_numpy()
-    closed, high, low = (piece[name][0].as_py() for name in ("closed", "open_high", "open_low"))
-    starts = [0]
-    for following, price in enumerate(prices[:-1].tolist(), 1):
-        if not low <= price <= high:
-            high, low = max(high, price), min(low, price)
-            if reached(high, low):
-                starts.append(following)
-                high, low = -math.inf, math.inf
-    stops = np.array([*starts[1:], len(prices)])
-    first, last = piece.take(starts), piece.take(stops - 1)
-    return pa.table(
-        {
-            **{name: first[name] for name in _PIECE},
-            "bar_number": closed + 1 + np.arange(len(starts)),
-            "first_ts": first["ts"].cast(_INSTANT),
-            "last_ts": last["ts"].cast(_INSTANT),
-            "open": first["price"],
-            "high": np.maximum.reduceat(prices, starts),
-            "low": np.minimum.reduceat(prices, starts),
-            "close": last["price"],
-            "tick_count": stops - starts,
-        }
+def _next_segment_to_touch(paths: DataFrame, ticks: DataFrame, up: float, down: float, horizon: timedelta) -> DataFrame:
+    """Move each path to the first later segment whose range takes in one of its levels, if that can be in time."""
+    spans = ticks.groupBy("symbol", F.col(SEGMENT).alias("_later")).agg(
+        bucket_number(F.min("ts"), horizon).alias("_period"),
+        F.max("price").alias("_high"),
+        F.min("price").alias("_low"),
+    )
+    period, entry = bucket_number("start", horizon), F.col("entry_price")
+    gets_there = (F.col("_high") >= entry * up) | (F.col("_low") <= entry * down)
+    return (
+        paths.withColumn("_period", F.explode(F.array(period, period + 1)))
+        .join(spans, ["symbol", "_period"])
+        .where((F.col("_later") > F.col(SEGMENT)) & gets_there)
+        .groupBy("symbol", "start", "entry_price")
+        .agg(F.min("_later").alias(SEGMENT))
     )
 
 
-def _find_touches(questions: pa.Table, piece: pa.Table, up: float, down: float) -> pa.Table:
-    """Each question's first tick and first touch in the segment. A NaN entry price is not known yet."""
-    piece = piece.sort_by(_TICK_ORDER) if len(questions) else piece.slice(0, 0)
-    prices = piece["price"].to_numpy()
-    first = np.searchsorted(piece["ts"].to_numpy(), questions["start"].to_numpy())
-    known = questions["entry_price"].to_numpy()
-    entry = np.where(np.isnan(known), np.r_[prices, np.nan][first], known)
+def _find_touches(
+    piece: Iterator[pa.RecordBatch], up: float, down: float, horizon: timedelta
+) -> Iterator[pa.RecordBatch]:
+    """Answer the questions among a segment's rows, which are those without a price."""
+    waiting = []
+    for stretch in piece:
+        ticks = stretch.filter(stretch["price"].is_valid())
+        questions = pa.concat_batches([*waiting, stretch.filter(stretch["price"].is_null())])
+        if len(questions):
+            questions, touch, undecided = _follow(questions, ticks, up, down, horizon)
+            yield _paths(questions, ticks.take(touch), ~undecided)
+            waiting = [questions.filter(undecided)]
+    for questions in waiting:
+        yield _paths(questions, questions.take(pa.nulls(len(questions), pa.int64())), True)
+
+
+def _follow(
+    questions: pa.RecordBatch, ticks: pa.RecordBatch, up: float, down: float, horizon: timedelta
+) -> tuple[pa.RecordBatch, pa.Array, np.ndarray]:
+    """The questions with their entry price, the index of each one's touch, and whether later ticks can matter."""
+    prices, times, starts = ticks["price"].to_numpy(), ticks["ts"].to_numpy(), questions["ts"].to_numpy()
+    first, stop = np.searchsorted(times, starts), np.searchsorted(times, starts + np.timedelta64(horizon))
+    entry = questions["entry_price"].to_numpy(zero_copy_only=False)
+    entry = np.where(np.isnan(entry) & (first < stop), np.append(prices, np.nan)[first], entry)
     touch = first_reaching(prices, first, lambda high, low: (high >= entry * up) | (low <= entry * down))
-    entered, touched = (piece.take(pa.array(at, mask=at == len(prices))) for at in (first, touch))
-    return pa.table(
-        {
-            **{name: questions[name] for name in _PIECE},
-            "start": questions["start"].cast(_INSTANT),
-            "entry_price": entry,
-            "entry_ts": entered["ts"].cast(_INSTANT),
-            "touch_ts": touched["ts"].cast(_INSTANT),
-            "touch_price": touched["price"],
-        }
-    )
+    entered = questions.drop_columns("entry_price").append_column("entry_price", pa.array(entry, from_pandas=True))
+    return entered, pa.array(touch, mask=touch >= stop), np.minimum(touch, stop) == len(prices)
+
+
+def _paths(questions: pa.RecordBatch, touches: pa.RecordBatch, decided: np.ndarray | bool) -> pa.RecordBatch:
+    """The ``decided`` questions that found an entry, each beside its touch."""
+    columns = [*questions.select(["symbol", SEGMENT, "ts", "entry_price"]).columns, touches["ts"], touches["price"]]
+    paths = pa.record_batch(columns, ["symbol", SEGMENT, "start", "entry_price", "touch_ts", "touch_price"])
+    return paths.filter(questions["entry_price"].is_valid().to_numpy(zero_copy_only=False) & decided)

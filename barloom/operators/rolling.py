@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import finite
+from barloom.functions.numbers import as_column, finite
 from barloom.operators.series import BAR_SERIES, Series
 
 # The columns that hold a window's values, by its length: one for each value, or a single array.
 Windows = Mapping[int, Sequence[str] | str]
 
-# Up to this length a window is spread over lag columns, which is several times faster than an array.
+# Up to this length a window is spread over lag columns, which is several times faster than a sliding frame.
 _MAX_LAGGED_WINDOW = 24
 # A deviation this small beside the mean is left over from rounding: the window is flat.
 _ROUNDING_NOISE = 1e-15
 
 
 def rolling_max(value: Column | str, length: int, series: Series = BAR_SERIES) -> Column:
-    return _over_full_window(F.max, value, length, series)
+    """The greatest of the last ``length`` values."""
+    if not 1 < length <= _MAX_LAGGED_WINDOW:
+        return _over_full_window(F.max, value, length, series)
+    # Spark ranks NaN above every number, so a missing value that is read as NaN wins and empties the window.
+    marked, ordered = F.coalesce(finite(value), F.lit(math.nan)), series.ordered
+    earlier = [F.lag(marked, back, math.nan).over(ordered) for back in range(1, length)]
+    return F.nanvl(F.greatest(marked, *earlier), F.lit(None))
 
 
 def rolling_min(value: Column | str, length: int, series: Series = BAR_SERIES) -> Column:
-    return _over_full_window(F.min, value, length, series)
+    """The least of the last ``length`` values."""
+    return -rolling_max(-as_column(value), length, series)
 
 
 def rolling_mean(value: Column | str, length: int, series: Series = BAR_SERIES) -> Column:
+    """The simple moving average of the last ``length`` values."""
     return _over_full_window(F.avg, value, length, series)
 
 

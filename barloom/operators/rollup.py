@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import is_usable_price
 from barloom.functions.times import EPOCH, time_bucket
+from barloom.operators.segments import SEQUENCE
 from barloom.operators.totals import Total, total_by
 from barloom.settings import PRICES
 
@@ -22,40 +22,33 @@ GROWING_BAR_COLUMNS = """
 """
 
 
-def usable_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks with a finite positive price. Copies stay, which is enough for anything but a count."""
-    return ticks.where(is_usable_price("price"))
-
-
-def quotes(ticks: DataFrame) -> DataFrame:
-    """The usable ticks, each message once. Tasks drop their own copies before the shuffle."""
-    return usable_ticks(ticks).select("seq", "symbol", "ts", "price").distinct()
-
-
-def price_totals() -> dict[str, Total]:
-    """A bar's prices as totals over its ticks. Keeping the outer ticks whole lets two parts of a bar be combined."""
-    tick = F.struct("ts", "seq", "price")
-    return {"opening": Total.min(tick), "high": Total.max("price"), "low": Total.min("price"), "closing": Total.max(tick)}
-
-
-def bar_totals() -> dict[str, Total]:
-    return {**price_totals(), "tick_count": Total.count()}
+def bars_by(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One bar for each group of quotes, with the times of its first and last one.
 
+    The quotes must carry a ``SEQUENCE``, as from :func:`barloom.operators.quotes.ordered_quotes`. With the
+    order in one number, Spark aggregates in a hash table and does not sort the quotes again.
+    """
+    return quotes.groupBy(*keys).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        *_prices_in_order(SEQUENCE, ["price"] * 4),
+        F.count("*").alias("tick_count"),
+    )
 
-def add_open_and_close(totals: DataFrame) -> DataFrame:
-    return totals.withColumns({"open": F.col("opening.price"), "close": F.col("closing.price")})
 
+def time_bars(quotes: DataFrame, width: timedelta | Column, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """:func:`bars_by` for each key and UTC bucket that has a quote."""
+    bucketed = quotes.withColumn("date_time", time_bucket("ts", width))
+    return bars_by(bucketed, [*keys, "date_time"]).drop("first_ts", "last_ts")
 
-def bars_by(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One bar for each group of ticks, with the times of its first and last tick."""
-    times = F.col("opening.ts").alias("first_ts"), F.col("closing.ts").alias("last_ts")
-    return add_open_and_close(total_by(ticks, keys, bar_totals())).select(*keys, *times, *BAR_VALUES)
 
+def price_bars(ticks: DataFrame, width: timedelta) -> DataFrame:
+    """Each symbol's bars without a tick count, straight from the usable ticks.
 
-def time_bars(ticks: DataFrame, width: timedelta, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """One bar for each key and UTC bucket that has a tick."""
-    bucketed = ticks.withColumn("date_time", time_bucket("ts", width))
-    return bars_by(bucketed, [*keys, "date_time"]).drop("first_ts", "last_ts")
+    Copies of a tick cannot move a price, so every task reduces its own ticks and only bars are shuffled.
+    """
+    totals = total_by(ticks, ["symbol", time_bucket("ts", width).alias("date_time")], price_totals())
+    return add_open_and_close(totals).select("symbol", "date_time", *PRICES)
 
 
 def widen_bars(
@@ -67,10 +60,32 @@ def widen_bars(
 ) -> DataFrame:
     """Roll bars up into buckets that each hold a whole number of them, adding up the ``summed`` columns."""
     regrouped = bars.withColumns({"_start": F.col("date_time"), "date_time": time_bucket("date_time", width, origin)})
-    return regrouped.groupBy(*keys, "date_time").agg(
-        F.min_by("open", "_start").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "_start").alias("close"),
-        *[F.sum(name).alias(name) for name in summed],
-    )
+    sums = [F.sum(name).alias(name) for name in summed]
+    return regrouped.groupBy(*keys, "date_time").agg(*_prices_in_order("_start", PRICES), *sums)
+
+
+def price_totals() -> dict[str, Total]:
+    """A bar's prices as totals over its ticks. Keeping the outer ticks whole lets two parts of a bar be combined."""
+    tick = F.struct("ts", "seq", "price")
+    return {
+        "opening": Total.min(tick),
+        "high": Total.max("price"),
+        "low": Total.min("price"),
+        "closing": Total.max(tick),
+    }
+
+
+def bar_totals() -> dict[str, Total]:
+    """The totals of :func:`price_totals`, and the number of ticks."""
+    return {**price_totals(), "tick_count": Total.count()}
+
+
+def add_open_and_close(totals: DataFrame) -> DataFrame:
+    """Add the prices of the outer ticks to rows that hold :func:`price_totals`."""
+    return totals.withColumns({"open": F.col("opening.price"), "close": F.col("closing.price")})
+
+
+def _prices_in_order(order: str, sources: Sequence[str]) -> list[Column]:
+    first, highest, lowest, last = sources
+    prices = F.min_by(first, order), F.max(highest), F.min(lowest), F.max_by(last, order)
+    return [price.alias(name) for price, name in zip(prices, PRICES)]

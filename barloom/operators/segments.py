@@ -4,6 +4,8 @@ One instrument can hold a third of all ticks, and a window over it would run on
 sample of rows, the *marks*, shows which series are long, and each long series is cut after every so many
 marks. Windows then run per segment, and what a row needs from other segments reaches it as a carried
 total or as overlapping rows. The sample only balances the work: any marks give the same result.
+
+Cutting by the calendar would need no sample, but a burst of quotes would still land in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.series import Series
@@ -20,12 +22,17 @@ from barloom.operators.totals import Total, add_earlier, total_by
 from barloom.storage import stage
 
 SEGMENT_ROWS_SETTING = "spark.barloom.segmentRows"
-SEGMENT, OWNED = "_segment", "_owned"
+SEGMENT = "_segment"
+SEQUENCE = "_sequence"
 
+_OWNED = "_owned"
 _DEFAULT_SEGMENT_ROWS = 65_536
 _MARKS_PER_SEGMENT = 32
-# Bounds the broadcast to about 20 MB. Beyond it, segments grow longer instead of more numerous.
-_MAX_MARKS = 500_000
+# Bounds the sample that is collected and broadcast, to about 40 MB. Beyond it, segments grow longer
+# instead of more numerous, and each holds about 1/28,000 of the long series' rows.
+_MAX_MARKS = 1_000_000
+# A row that is drawn this often has enough copies to weigh on the task that gets them.
+_CROWD_DRAWS = 4
 
 
 def segment_rows(spark: SparkSession) -> int:
@@ -40,33 +47,45 @@ class Segments:
     Attributes:
         marked: the keys and order in which the marks were taken.
         series: the keys and order for windows. They start with those of ``marked``.
+        size: the number of rows that a segment should hold.
+        copies: whether rows that tie in the order are copies of one row, to be taken once.
+        crowded: whether the sample shows a great many rows at one place in the order.
         marks: the sorted marks of each long series, or ``None`` if no series is long.
     """
 
     marked: Series
     series: Series
     size: int
+    copies: bool = False
+    crowded: bool = False
     marks: DataFrame | None = None
     most_marks: int = 0
     key_hashes: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, series: Series) -> Segments:
-        """Sample ``rows`` now and fix the marks, so that a retried task sees the same ones."""
-        uncut = cls(series, series, segment_rows(rows.sparkSession))
-        stride, keys = uncut._stride, list(series.keys)
-        sample = _sample(rows, series, stride / uncut.size)
-        sampled, found = _list_marks(sample, series, stride)
-        if sampled == _MAX_MARKS:
-            # The sample did not fit. Find the long series first, and sample only those, more thinly.
-            long = stage(sample.distinct().groupBy(*keys).count().where(f"count >= {stride}"))
-            total = long.agg(F.sum("count")).first()[0] or 1
-            thinned = _sample(rows, series, stride / uncut.size * min(1, _MAX_MARKS / 2 / total))
-            _, found = _list_marks(thinned.distinct().join(long, keys, "left_semi"), series, stride)
-        if not found.num_rows:
-            return uncut
-        marks = F.broadcast(rows.sparkSession.createDataFrame(found.drop_columns("_hash")))
-        return replace(uncut, marks=marks, most_marks=max(map(len, found["_marks"])), key_hashes=found["_hash"].to_pylist())
+    def of(cls, rows: DataFrame, series: Series, *, copies: bool = False) -> Segments:
+        """Sample ``rows`` now and fix the marks, so that a retried task sees the same ones.
+
+        With ``copies``, the methods below take each row once, and give it a ``SEQUENCE`` that rises along its
+        series. The window's sort puts copies side by side, so they need no shuffle of their own. Only a
+        crowd of copies, which would swamp one task, is aggregated away beforehand.
+        """
+        size = segment_rows(rows.sparkSession)
+        stride = min(size, _MARKS_PER_SEGMENT)
+        sample = rows.select(*series.keys, *series.order).sample(stride / size, seed=0)
+        drawn, most_draws, long = _list_marks(sample, series, stride)
+        if drawn == _MAX_MARKS:
+            drawn, most_draws, long = _list_marks(_thin_out(stage(sample), series, stride), series, stride)
+
+        segments = cls(series, series, size, copies, crowded=most_draws >= _CROWD_DRAWS)
+        if not long.num_rows:
+            return segments
+        return replace(
+            segments,
+            marks=F.broadcast(rows.sparkSession.createDataFrame(long.drop_columns("_hash"))),
+            most_marks=max(map(len, long["_marks"])),
+            key_hashes=long["_hash"].to_pylist(),
+        )
 
     @property
     def is_cut(self) -> bool:
@@ -77,19 +96,38 @@ class Segments:
         """The series for windows over rows that have been given a ``SEGMENT``."""
         return self.series.within(SEGMENT) if self.is_cut else self.series
 
+    @property
+    def across(self) -> Series:
+        """The series for windows over a table with one row per segment."""
+        return Series(self.series.keys, [SEGMENT])
+
     def within(self, *keys: str) -> Segments:
         """The same cuts, for work that starts afresh in each group of some more keys."""
         return replace(self, series=self.series.within(*keys))
 
     def long_series(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut. Unlike a join, this filter moves all the way down to the scan."""
-        return rows.where(self._is_long)
+        return rows.where(f"xxhash64({', '.join(self.marked.keys)}) IN ({', '.join(map(str, self.key_hashes))})")
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SEGMENT``, which rises from 0 along a series. A segment but the last ends with a mark."""
-        if not self.is_cut:
-            return rows.withColumn(SEGMENT, F.lit(0).cast("long"))
-        return self._deal(self._count_marks(rows, self._stride), self._stride, 0, 0).select(*rows.columns, SEGMENT)
+    def assign(self, rows: DataFrame, *, copies_matter: bool = True) -> DataFrame:
+        """Add ``SEGMENT``, unless the rows have it. It rises from 0, and each segment but the last ends with a mark.
+
+        Args:
+            copies_matter: false for work that copies cannot change, which then need not be sorted out.
+        """
+        if SEGMENT in rows.columns:
+            return rows
+        placed = self._place(rows, 0, 0).drop(_OWNED)
+        return self._once(placed) if copies_matter else placed
+
+    def overlapping(self, rows: DataFrame, before: int, after: int = 0) -> DataFrame:
+        """Add ``SEGMENT``, and pad each segment with a few rows from either side of it.
+
+        Run windows that reach no further than ``before`` and ``after`` over :attr:`pieces`, then keep
+        the rows that are :func:`owned`. Every mark must be among ``rows``: the padding spans that many
+        marks, and so at least that many rows.
+        """
+        return self._once(self._place(rows, before, after))
 
     def running(
         self,
@@ -98,7 +136,7 @@ class Segments:
         to_come: Mapping[str, Total] | None = None,
         contributing: DataFrame | None = None,
     ) -> DataFrame:
-        """Add running totals, each of which covers the row itself and its ties.
+        """Add ``SEGMENT`` and running totals, each of which covers the row itself and its ties.
 
         Args:
             so_far: totals over the series up to the row, by output column.
@@ -115,55 +153,44 @@ class Segments:
             {name: total.aggregate.over(facing(self.pieces, name).ordered) for name, total in totals.items()}
         )
         if not self.is_cut:
-            return local.drop(SEGMENT)
+            return local
 
-        piece = self.pieces.keys
-        summaries = total_by(self.assign(self.long_series(contributing or rows)), piece, totals)
-        if contributing:
+        piece = list(self.pieces.keys)
+        long = self.long_series(rows if contributing is None else contributing)
+        copies_matter = not all(total.ignores_copies for total in totals.values())
+        summaries = total_by(self.assign(long, copies_matter=copies_matter), piece, totals)
+        if contributing is not None:
             numbers = F.expr(f"explode(sequence(0, size(_marks) div {self._stride}))").alias(SEGMENT)
             summaries = self.marks.select(*self.series.keys, numbers).join(summaries, piece, "left")
-        across = Series(self.series.keys, [SEGMENT])
         carried = summaries.withColumns(
-            {name: total.merge(name).over(facing(across, name).before) for name, total in totals.items()}
+            {name: total.merge(name).over(facing(self.across, name).before) for name, total in totals.items()}
         )
-        return add_earlier(local, carried, piece, totals).drop(SEGMENT)
+        return add_earlier(local, carried, piece, totals)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's place in its series, from 1. The order must have no ties."""
+        """Add ``SEGMENT`` and each row's place in its series, from 1. Only copies may tie in the order."""
         return self.running(rows, {name: Total.count()})
 
-    def overlapping(self, rows: DataFrame, before: int, after: int = 0) -> DataFrame:
-        """Add ``SEGMENT``, and pad each segment with copies of a few rows on either side of it.
-
-        Run windows that reach no further than ``before`` and ``after`` over :attr:`pieces`, then keep
-        the rows that are :func:`owned`. ``rows`` must be the rows that were sampled: the padding spans
-        that many marks, and so at least that many rows.
-        """
-        if not self.is_cut:
-            return rows.withColumn(OWNED, F.lit(True))
-        return self._deal(self._count_marks(rows), self._stride, before, after).select(*rows.columns, SEGMENT, OWNED)
-
-    def led_in(self, rows: DataFrame, before: int, counted: Column) -> DataFrame:
-        """Like :meth:`overlapping`, for a long reach back over ``before`` rows that meet ``counted``.
-
-        Marks are too coarse a measure for that, so the long series are numbered in a pass of their own.
-        """
-        if not self.is_cut:
-            return rows.withColumn(OWNED, F.lit(True))
-        long = self.running(self.long_series(rows), {"_passed": Total.count(counted)})
-        short = rows.where(~self._is_long).withColumn("_passed", F.lit(0))
-        dealt = self._deal(short.unionByName(long), max(self.size, 3 * before), before, 0)
-        return dealt.select(*rows.columns, SEGMENT, OWNED)
-
     @property
     def _stride(self) -> int:
         return min(self.size, _MARKS_PER_SEGMENT)
 
-    @property
-    def _is_long(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(self.marked.keys)}) IN ({', '.join(map(str, self.key_hashes))})")
+    def _place(self, rows: DataFrame, before: int, after: int) -> DataFrame:
+        """A row for the ``SEGMENT`` that owns it, and one for each other segment that it pads."""
+        if self.copies and self.crowded:
+            rows = rows.distinct()
+        if not self.is_cut:
+            return rows.withColumns({SEGMENT: F.lit(0).cast("long"), _OWNED: F.lit(True)})
+        stride = self._stride
+        reached = f"sequence(greatest(_passed - {after}, 0) div {stride}, (_passed + {before}) div {stride})"
+        # Even without padding, the explode keeps later filters from being inlined into the search.
+        return (
+            self._count_marks(rows, unit=1 if before or after else stride)
+            .withColumn(SEGMENT, F.expr(f"explode({reached})"))
+            .select(*rows.columns, SEGMENT, F.expr(f"{SEGMENT} = _passed div {stride}").alias(_OWNED))
+        )
 
-    def _count_marks(self, rows: DataFrame, unit: int = 1) -> DataFrame:
+    def _count_marks(self, rows: DataFrame, unit: int) -> DataFrame:
         """Add the number of marks that each row has ``_passed``, rounded down to a multiple of ``unit``."""
         searched = rows.join(self.marks, list(self.marked.keys), "left").withColumns(
             {"_place": F.struct(*self.marked.order), "_passed": F.lit(0)}
@@ -174,29 +201,36 @@ class Segments:
             searched = searched.withColumn("_passed", F.expr(step))
         return searched
 
-    @staticmethod
-    def _deal(rows: DataFrame, length: int, before: int, after: int) -> DataFrame:
-        # Even without padding, the explode keeps later filters from being inlined into the search.
-        reached = f"sequence(greatest(_passed - {after}, 0) div {length}, (_passed + {before}) div {length})"
-        dealt = rows.withColumn(SEGMENT, F.expr(f"explode({reached})"))
-        return dealt.withColumn(OWNED, F.expr(f"{SEGMENT} = _passed div {length}"))
+    def _once(self, placed: DataFrame) -> DataFrame:
+        if not self.copies:
+            return placed
+        sequence = F.shiftleft(SEGMENT, 32) + F.row_number().over(self.pieces.ordered)
+        compared = placed.withColumns({SEQUENCE: sequence, "_first": self.pieces.changes(*self.series.order)})
+        return compared.where("_first").drop("_first")
 
 
 def owned(rows: DataFrame) -> DataFrame:
-    """Drop the copies with which segments were padded."""
-    return rows.where(OWNED).drop(SEGMENT, OWNED)
-
-
-def _sample(rows: DataFrame, series: Series, share: float) -> DataFrame:
-    """Places in the order, drawn by hash so that the filter can move down to the scan."""
-    draw = F.shiftrightunsigned(F.xxhash64(*series.order), 2)
-    return rows.where(draw < int(share * 2**62)).select(*series.keys, *series.order)
-
-
-def _list_marks(sample: DataFrame, series: Series, at_least: int) -> tuple[int, pa.Table]:
-    """How much of the sample was taken, and the sorted marks of each series that has enough of them."""
-    marks = F.sort_array(F.collect_set(F.struct(*series.order))).alias("_marks")
-    listed = sample.limit(_MAX_MARKS).groupBy(*series.keys).agg(marks, F.count("*").alias("_taken"))
-    long = F.when(F.size("_marks") >= at_least, F.struct(*series.keys, "_marks", F.xxhash64(*series.keys).alias("_hash")))
-    taken, found = listed.agg(F.sum("_taken"), F.collect_list(long)).toArrow().columns
-    return taken[0].as_py(), pa.Table.from_struct_array(found[0].values)
+    """Drop the rows with which segments were padded."""
+    return rows.where(_OWNED).drop(_OWNED)
+
+
+def _thin_out(sample: DataFrame, series: Series, at_least: int) -> DataFrame:
+    """As much of a sample's long series as fits within the bound."""
+    long = sample.groupBy(*series.keys).count().where(F.col("count") >= at_least)
+    total = long.agg(F.sum("count")).first()[0] or 1
+    return sample.sample(min(1.0, 0.9 * _MAX_MARKS / total), seed=1).join(long, list(series.keys), "left_semi")
+
+
+def _list_marks(sample: DataFrame, series: Series, at_least: int) -> tuple[int, int, pa.Table]:
+    """The sample's size, the most draws of any one place, and the sorted marks of each series that has enough."""
+    places = sample.limit(_MAX_MARKS).groupBy(*sample.columns).count()
+    listed = places.groupBy(*series.keys).agg(
+        F.sort_array(F.collect_list(F.struct(*series.order))).alias("_marks"),
+        F.sum("count").alias("_drawn"),
+        F.max("count").alias("_most_draws"),
+    )
+    entry = F.struct(*series.keys, "_marks", F.xxhash64(*series.keys).alias("_hash"))
+    entries = F.collect_list(F.when(F.size("_marks") >= at_least, entry))
+    overall = listed.agg(F.sum("_drawn"), F.max("_most_draws"), entries)
+    drawn, most_draws, long = (column[0] for column in overall.toArrow().columns)
+    return drawn.as_py() or 0, most_draws.as_py() or 0, pa.Table.from_struct_array(long.values)

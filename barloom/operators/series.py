@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,17 +34,14 @@ class Series:
 
     @property
     def backwards(self) -> Series:
+        """The same rows in the opposite order."""
         return replace(self, descending=not self.descending)
 
-    @property
-    def unordered(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys)
-
     @property
     def ordered(self) -> WindowSpec:
         """For ranks and lags. An aggregate over it covers the row, its ties and all rows before."""
         order = [F.desc(name) for name in self.order] if self.descending else self.order
-        return self.unordered.orderBy(*order)
+        return Window.partitionBy(*self.keys).orderBy(*order)
 
     @property
     def whole(self) -> WindowSpec:
@@ -67,22 +66,25 @@ class Series:
         """Number the rows from 1 in ``POSITION``, unless an earlier window has done so in passing."""
         return rows if POSITION in rows.columns else rows.withColumn(POSITION, F.row_number().over(self.ordered))
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by series into all partitions. Spark sizes tasks by bytes, too few for heavy work per row."""
-        conf = rows.sparkSession.conf
-        partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        return rows.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), *self.keys)
-
     def previous(self, value: Column | str, distance: int = 1) -> Column:
+        """The value ``distance`` rows back, or null before the series' start."""
         return F.lag(value, distance).over(self.ordered)
 
     def next(self, value: Column | str, distance: int = 1) -> Column:
+        """The value ``distance`` rows on, or null past the series' end."""
         return F.lead(value, distance).over(self.ordered)
 
     def changes(self, *values: str) -> Column:
         """Whether a row is the series' first or differs from the one before. Null equals null."""
-        state = F.struct(*values)
-        return ~state.eqNullSafe(self.previous(state))
+        differences = [~F.col(name).eqNullSafe(self.previous(name)) for name in values]
+        return reduce(or_, differences, F.row_number().over(self.ordered) == 1)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into all partitions. Spark sizes tasks by bytes, which is too few for heavy work per row."""
+    conf = rows.sparkSession.conf
+    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 BAR_SERIES = Series(SERIES_KEY, ["date_time"])

@@ -14,20 +14,20 @@ on its own scale and led in by the rows before it that can still affect a 64-bit
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import kept_share
-from barloom.functions.numbers import finite, is_finite
-from barloom.operators.segments import Segments, owned
+from barloom.functions.numbers import finite
+from barloom.operators.segments import Segments
 from barloom.operators.series import BAR_SERIES, POSITION, Series
 
 # After this much fade a value weighs 1e-26, ten orders of magnitude below a float's precision.
 _FORGOTTEN = 60
 _STRETCH = 360
+_POSITION_OF_VALUE = f"if(_value IS NULL, NULL, {POSITION})"
 
 
 def add_ema(
@@ -41,41 +41,92 @@ def add_ema(
     Args:
         gaps: whether values can be missing. Saying that they cannot saves two passes.
     """
+    return _smooth(rows, value, spans, series, gaps).select(*dict.fromkeys([*rows.columns, *spans]))
+
+
+def add_long_ema(
+    rows: DataFrame, value: str, spans: Mapping[str, int], segments: Segments, *, gaps: bool = True
+) -> DataFrame:
+    """:func:`add_ema` for series of any length, spread over tasks and equal to it up to rounding.
+
+    Each segment is smoothed as if the series began there. The average is linear in its starting point,
+    so each row is then put right by what is left of the average that its segment really inherits.
+    """
+    local = _smooth(segments.assign(rows), value, spans, segments.pieces, gaps)
+    if segments.is_cut:
+        openings = _segment_openings(segments.long_series(local), spans, segments)
+        corrected = {name: _continue(F.col(f"_inherited_{name}"), _fresh_start(name)) for name in spans}
+        local = local.join(openings, list(segments.pieces.keys), "left").withColumns(corrected)
+    return local.select(*dict.fromkeys([*rows.columns, *spans]))
+
+
+def _smooth(rows: DataFrame, value: str, spans: Mapping[str, int | Column], series: Series, gaps: bool) -> DataFrame:
+    """Add the averages, and leave ``_value``, ``POSITION`` and each ``_fade_<name>`` beside them."""
     for span in spans.values():
         if not isinstance(span, Column) and span < 1:
             raise ValueError(f"a span must be at least 1, not {span}")
-    smoothed = series.with_position(rows).withColumn("_value", finite(value))
     if gaps:
-        gap = F.col(POSITION) - F.max(F.expr(f"if(_value IS NULL, NULL, {POSITION})")).over(series.before)
+        gap = F.col(POSITION) - F.max(F.expr(_POSITION_OF_VALUE)).over(series.before)
     else:
         gap = F.expr(f"if({POSITION} = 1, NULL, 1)")
-    smoothed = smoothed.withColumn("_gap", gap)
-    smoothed = smoothed.withColumns({f"_kept{i}": kept_share(span, F.col("_gap")) for i, span in enumerate(spans.values())})
-
     fades = {}
-    for i in range(len(spans)):
-        step = F.expr(f"if(_value IS NULL OR _gap IS NULL, 0, -ln(greatest(_kept{i}, exp(-{_FORGOTTEN}))))")
-        fades[f"_fade{i}"] = F.sum(step).over(series.so_far) if gaps else step * (F.col(POSITION) - 1)
-    smoothed = smoothed.withColumns(fades)
+    for name in spans:
+        step = F.expr(f"if(_value IS NULL OR _gap IS NULL, 0, -ln(greatest(_kept_{name}, exp(-{_FORGOTTEN}))))")
+        fades[f"_fade_{name}"] = F.sum(step).over(series.so_far) if gaps else step * (F.col(POSITION) - 1)
+    smoothed = (
+        series.with_position(rows)
+        .withColumn("_value", finite(value))
+        .withColumn("_gap", gap)
+        .withColumns({f"_kept_{name}": kept_share(span, F.col("_gap")) for name, span in spans.items()})
+        .withColumns(fades)
+    )
 
     so_far = series.within("_stretch").so_far
-    for i, name in enumerate(spans):
-        stretches = f"sequence(floor(_fade{i} / {_STRETCH}), floor((_fade{i} + {_FORGOTTEN}) / {_STRETCH}))"
-        weight = f"(1 - coalesce(_kept{i}, 0)) * exp(_fade{i} - (_stretch + 1) * {_STRETCH})"
+    for name in spans:
+        own_stretch = f"floor(_fade_{name} / {_STRETCH})"
+        stretches = f"sequence({own_stretch}, floor((_fade_{name} + {_FORGOTTEN}) / {_STRETCH}))"
+        weight = f"(1 - coalesce(_kept_{name}, 0)) * exp(_fade_{name} - (_stretch + 1) * {_STRETCH})"
         smoothed = (
             smoothed.withColumn("_stretch", F.expr(f"explode({stretches})"))
             .withColumn("_weight", F.expr(f"if(_value IS NULL, NULL, {weight})"))
             .withColumn(name, F.expr("sum(_weight * _value)").over(so_far) / F.sum("_weight").over(so_far))
-            .where(f"_stretch = floor(_fade{i} / {_STRETCH})")
+            .where(f"_stretch = {own_stretch}")
         )
-    return smoothed.select(*dict.fromkeys([*rows.columns, *spans]))
-
-
-def add_long_ema(
-    rows: DataFrame, value: str, spans: Mapping[str, int], segments: Segments, *, gaps: bool = True
-) -> DataFrame:
-    """:func:`add_ema` for series of any length, spread over tasks and equal to it up to rounding."""
-    # Every value present adds a fade of at least 2 / span.
-    memory = math.ceil(_FORGOTTEN * max(spans.values()) / 2)
-    padded = segments.led_in(rows, memory, counted=is_finite(value))
-    return owned(add_ema(padded, value, spans, segments.pieces, gaps=gaps))
+    return smoothed
+
+
+def _segment_openings(smoothed: DataFrame, spans: Mapping[str, int], segments: Segments) -> DataFrame:
+    """For each segment: its first value, the averages that it inherits, and their shares that survive that value."""
+    across, at_value = segments.across, F.expr(_POSITION_OF_VALUE)
+    endings = smoothed.groupBy(*segments.pieces.keys).agg(
+        F.count("*").alias("_rows"),
+        F.min(at_value).alias("_first"),
+        F.max(at_value).alias("_last"),
+        F.min_by("_value", at_value).alias("_seed"),
+        *[F.max_by(column, POSITION).alias(column) for name in spans for column in (name, f"_fade_{name}")],
+    )
+    offset, nothing = F.col("_offset"), F.lit(None).cast("double")
+    gap = offset + F.col("_first") - F.max(offset + F.col("_last")).over(across.before)
+    surviving = {f"_surviving_{name}": kept_share(span, F.col("_gap")) for name, span in spans.items()}
+    inherited = {
+        f"_inherited_{name}": F.aggregate(F.collect_list(_fresh_start(name)).over(across.before), nothing, _continue)
+        for name in spans
+    }
+    return (
+        endings.withColumn("_offset", F.sum("_rows").over(across.so_far) - F.col("_rows"))
+        .withColumn("_gap", gap)
+        .withColumns(surviving)
+        .withColumns(inherited)
+        .select(*segments.pieces.keys, "_seed", *surviving, *inherited)
+    )
+
+
+def _fresh_start(name: str) -> Column:
+    """An ``average`` that began with its segment's ``seed``, and the ``share`` that an earlier one would have in it."""
+    share = F.col(f"_surviving_{name}") * F.exp(-F.col(f"_fade_{name}"))
+    return F.struct(F.col(name).alias("average"), F.col("_seed").alias("seed"), share.alias("share"))
+
+
+def _continue(inherited: Column, fresh: Column) -> Column:
+    """What a fresh start would have given had it begun with the ``inherited`` average. Either may be null."""
+    return F.coalesce(fresh["average"] + fresh["share"] * (inherited - fresh["seed"]), fresh["average"], inherited)

@@ -17,11 +17,13 @@ class Total:
         aggregate: the aggregate over raw rows.
         merge: the aggregate over a column of partial results.
         combine: two partial results of one row, put together.
+        ignores_copies: whether seeing a row twice leaves the result as it is.
     """
 
     aggregate: Column
     merge: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
+    ignores_copies: bool = False
 
     @classmethod
     def count(cls, condition: Column | None = None) -> Total:
@@ -33,14 +35,15 @@ class Total:
 
     @classmethod
     def min(cls, value: Column | str) -> Total:
-        return cls(F.min(value), F.min, F.least)
+        return cls(F.min(value), F.min, F.least, ignores_copies=True)
 
     @classmethod
     def max(cls, value: Column | str) -> Total:
-        return cls(F.max(value), F.max, F.greatest)
+        return cls(F.max(value), F.max, F.greatest, ignores_copies=True)
 
 
 def total_by(rows: DataFrame, keys: Sequence[Column | str], totals: Mapping[str, Total]) -> DataFrame:
+    """One row per group, with a column for each total."""
     return rows.groupBy(*keys).agg(*[total.aggregate.alias(name) for name, total in totals.items()])
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from barloom.functions.times import DAY, time_bucket, utc_date, utc_month
 from barloom.operators.bars import add_asset_class, clean_bars, is_complete
 from barloom.operators.calendar import gap_days
-from barloom.operators.rollup import quotes, widen_bars
+from barloom.operators.quotes import split_quotes
+from barloom.operators.rollup import widen_bars
 from barloom.operators.series import BAR_SERIES
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY, Timeframe
 
@@ -24,13 +25,13 @@ def store_coverage(catalog: DataFrame, bars: DataFrame, stored: DataFrame) -> Da
     """
     has_bar, has_row, date_time = F.col("_has_bar"), F.col("_has_row"), F.col("date_time")
     oldest, newest = F.col("_oldest"), F.col("_newest")
-    stored_time = F.when(has_row, date_time)
+    stored_time, whole = F.when(has_row, date_time), BAR_SERIES.whole
     sightings = bars.select(*BAR_KEY, F.lit(True).alias("_bar")).union(stored.select(*BAR_KEY, F.lit(False)))
     series = (
         sightings.repartition(*SERIES_KEY)
         .groupBy(*BAR_KEY)
         .agg(F.bool_or("_bar").alias("_has_bar"), F.bool_or(~F.col("_bar")).alias("_has_row"))
-        .withColumns({"_oldest": F.min(stored_time).over(BAR_SERIES.whole), "_newest": F.max(stored_time).over(BAR_SERIES.whole)})
+        .withColumns({"_oldest": F.min(stored_time).over(whole), "_newest": F.max(stored_time).over(whole)})
         .groupBy(*SERIES_KEY)
         .agg(
             F.count_if(has_bar).alias("bar_count"),
@@ -107,18 +108,26 @@ def reconcile_timeframes(six_hour_bars: DataFrame, daily_bars: DataFrame) -> Dat
 
 
 def reconcile_ticks(ticks: DataFrame, bars: DataFrame, timeframe: Timeframe) -> DataFrame:
-    """Cleaned bars whose range fails to cover one of their quotes."""
-    key = ["symbol", "date_time"]
-    price, count = F.col("price"), F.col("count")
-    # A busy bar has many quotes but few price levels, so counting per level first evens out the join.
-    levels = quotes(ticks).groupBy("symbol", time_bucket("ts", timeframe.width).alias("date_time"), price).count()
+    """Cleaned bars whose range fails to cover one of their quotes.
+
+    A bar is sent to each segment that holds some of its quotes, so the quotes are shuffled only once and
+    a busy bar is shared between tasks.
+    """
+    usable, segments = split_quotes(ticks)
+    segments, key, price = segments.within("date_time"), ["symbol", "date_time"], F.col("price")
+    piece = list(segments.pieces.keys)
+    bucketed = usable.withColumn("date_time", time_bucket("ts", timeframe.width))
+    ranges = clean_bars(bars).select(*key, "high", "low")
+    if segments.is_cut:
+        ranges = segments.assign(bucketed, copies_matter=False).select(*piece).distinct().join(ranges, key)
     return (
-        levels.join(clean_bars(bars), key)
+        segments.assign(bucketed)
+        .join(ranges, piece)
         .groupBy(*key)
         .agg(
-            F.sum(count).alias("tick_count"),
-            F.sum(F.when(price > F.col("high"), count).otherwise(0)).alias("ticks_above"),
-            F.sum(F.when(price < F.col("low"), count).otherwise(0)).alias("ticks_below"),
+            F.count("*").alias("tick_count"),
+            F.count_if(price > F.col("high")).alias("ticks_above"),
+            F.count_if(price < F.col("low")).alias("ticks_below"),
             F.max(price).alias("tick_high"),
             F.min(price).alias("tick_low"),
         )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from barloom.functions.times import FIRST_MONDAY, timeframe_width
 from barloom.operators.bars import clean_bars
 from barloom.operators.indicators import add_indicators, indicator_rows
-from barloom.operators.rollup import time_bars, usable_ticks, widen_bars
+from barloom.operators.quotes import usable_ticks
+from barloom.operators.rollup import price_bars, widen_bars
 from barloom.operators.series import SYMBOL_BARS
 from barloom.settings import SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
 from barloom.sources.csv_export import read_export, write_export
@@ -49,8 +50,7 @@ def backfill_from_ticks(
     data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> None:
     """Go from raw quotes to the indicators of both timeframes, reading the quotes once."""
-    # Copies of a tick cannot move a high, low or close, so they need no shuffle of their own.
-    narrow = time_bars(usable_ticks(data.ticks()), SIX_HOURS.width)
+    narrow = price_bars(usable_ticks(data.ticks()), SIX_HOURS.width)
     labelled = narrow.withColumn("timeframe", F.explode(F.lit([frame.label for frame in TIMEFRAMES])))
     bars = widen_bars(labelled.repartition(*SERIES_KEY), timeframe_width(), SERIES_KEY)
     store.upsert(backfill_rows(bars, run_time, periods, clean=False))

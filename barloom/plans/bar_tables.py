@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import time_bucket
 from barloom.operators.bars import listed_bars, union_series
 from barloom.operators.history import latest_per_key, newest_rows
+from barloom.operators.quotes import distinct_quotes, ordered_quotes
 from barloom.operators.rollup import (
     BAR_VALUES,
     GROWING_BAR_COLUMNS,
     add_open_and_close,
     bar_totals,
-    quotes,
     time_bars,
     widen_bars,
 )
-from barloom.operators.series import Series
+from barloom.operators.series import Series, spread
 from barloom.operators.totals import add_earlier, total_by
 from barloom.settings import BAR_KEY, DAILY, PRICES, SIX_HOURS, Timeframe
 from barloom.sources.bar_files import parse_bar_files
@@ -26,6 +26,10 @@ from barloom.sources.market_data import MarketData
 from barloom.sources.schemas import CURRENT_BARS
 from barloom.storage import stage, write_table
 
+_LOADED_BARS = f"""
+    symbol string, date_time timestamp, {GROWING_BAR_COLUMNS}, tick_count long, last_load long, added_ticks long
+"""
+
 
 def write_long_table(data: MarketData, folder: str) -> DataFrame:
     """Write the bars of all listed series as one table with common names and types, and read it back."""
@@ -44,15 +48,14 @@ def roll_up_feed(data: MarketData, folder: str) -> DataFrame:
         written = write_table(bars.withColumnRenamed("date_time", frame.bucket_column), output.path(frame.table))
         return written.withColumnRenamed(frame.bucket_column, "date_time").withColumn("timeframe", F.lit(frame.label))
 
-    narrow = write(time_bars(quotes(data.ticks()), SIX_HOURS.width), SIX_HOURS)
+    narrow = write(time_bars(ordered_quotes(data.ticks()), SIX_HOURS.width), SIX_HOURS)
     wide = write(widen_bars(narrow, DAILY.width, summed=["tick_count"]), DAILY)
     return union_series([narrow, wide]).select(*BAR_KEY, *BAR_VALUES)
 
 
 def loaded_bar_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The 6-hour bar table that :func:`load_ticks` keeps under ``folder``."""
-    schema = f"symbol string, date_time timestamp, {GROWING_BAR_COLUMNS}, tick_count long, last_load long, added_ticks long"
-    return KeyedTable(spark, f"{folder}/bars_6h", schema, ["symbol", "date_time"])
+    return KeyedTable(spark, f"{folder}/bars_6h", _LOADED_BARS, ["symbol", "date_time"])
 
 
 def load_ticks(table: KeyedTable, ticks: DataFrame, load: int) -> DataFrame:
@@ -62,8 +65,9 @@ def load_ticks(table: KeyedTable, ticks: DataFrame, load: int) -> DataFrame:
     tick together, and numbered in rising order. Repeating a load changes nothing.
     """
     totals = bar_totals()
-    bucketed = quotes(ticks).withColumn("date_time", time_bucket("ts", SIX_HOURS.width))
-    added = total_by(bucketed, table.key, totals).withColumns({"added_ticks": F.col("tick_count"), "last_load": F.lit(load)})
+    bucketed = distinct_quotes(ticks).withColumn("date_time", time_bucket("ts", SIX_HOURS.width))
+    provenance = {"added_ticks": F.col("tick_count"), "last_load": F.lit(load)}
+    added = total_by(bucketed, table.key, totals).withColumns(provenance)
     table.upsert(add_open_and_close(add_earlier(added, table.read(), table.key, totals)), batch=load)
 
     kind = F.when(F.col("tick_count") > F.col("added_ticks"), "update").otherwise("insert")
@@ -73,22 +77,15 @@ def load_ticks(table: KeyedTable, ticks: DataFrame, load: int) -> DataFrame:
 
 def current_bar_table(spark: SparkSession, folder: str, history: DataFrame | None = None) -> KeyedTable:
     """The table of each bar's newest state under ``folder``. On first use it starts from ``history``."""
-    table = KeyedTable(spark, f"{folder}/bars", CURRENT_BARS, BAR_KEY)
-    if history is not None and not table.exists:
-        table.upsert(history.withColumn("revision", F.lit(None)))
+    table = KeyedTable(spark, f"{folder}/bars", CURRENT_BARS, BAR_KEY, ranked_by="revision")
+    if history is not None:
+        table.start_from(history.withColumn("revision", F.lit(None)))
     return table
 
 
-def merge_revisions(table: KeyedTable, revisions: DataFrame, since: Column | None = None) -> None:
-    """Give each revised bar its highest revision. Revisions that the table has overtaken change nothing.
-
-    Args:
-        since: the oldest revised bar's time, if known, which spares reading older bars.
-    """
-    current = table.read() if since is None else table.read().where(F.col("date_time") >= since)
-    applied = current.where(F.col("revision").isNotNull()).select(*BAR_KEY, F.col("revision").alias("_applied"))
-    newest = latest_per_key(revisions, BAR_KEY, "revision").join(applied, BAR_KEY, "left")
-    table.upsert(newest.where(F.isnull("_applied") | (F.col("revision") > F.col("_applied"))))
+def merge_revisions(table: KeyedTable, revisions: DataFrame, batch: int | None = None) -> None:
+    """Give each revised bar its highest revision. Revisions that the table has overtaken change nothing."""
+    table.upsert(latest_per_key(revisions, BAR_KEY, "revision"), batch)
 
 
 def ingest_bar_files(data: MarketData, folder: str) -> DataFrame:
@@ -98,7 +95,8 @@ def ingest_bar_files(data: MarketData, folder: str) -> DataFrame:
     Where deliveries overlap, the later file wins, and within a file the later line.
     """
     rejected = F.col("reason").isNotNull()
-    lines = stage(parse_bar_files(data.bar_files()).withColumn("line", F.when(rejected, F.col("line"))))
+    parsed = parse_bar_files(spread(data.bar_files(), "file_id"))
+    lines = stage(parsed.withColumn("line", F.when(rejected, F.col("line"))))
     write_table(lines.where(rejected).drop("date_time", *PRICES), f"{folder}/quarantined_lines.parquet")
     winners = newest_rows(lines.where(~rejected), 1, Series(BAR_KEY, ["file_id", "line_number"]))
     return write_table(winners.select(*BAR_KEY, *PRICES, "file_id"), f"{folder}/delivered_bars.parquet")

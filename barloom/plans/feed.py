@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import is_usable_price
 from barloom.functions.times import bucket_number, elapsed_micros, micros, utc_date
 from barloom.operators.joins import lookup
-from barloom.operators.rollup import quotes, usable_ticks
-from barloom.operators.segments import Segments, owned
+from barloom.operators.quotes import QUOTE_COLUMNS, split_quotes, usable_ticks
+from barloom.operators.segments import owned
 from barloom.operators.series import TICK_SERIES
 from barloom.sources.market_data import MarketData
 from barloom.storage import Folder
@@ -47,7 +47,11 @@ def archive_ticks(data: MarketData, folder: str) -> DataFrame:
         read_archive(data.spark, folder)
         .where(loaded_days)
         .groupBy("tick_date", "status")
-        .agg(F.count("*").alias("tick_count"), F.count_distinct("symbol").alias("symbol_count"), F.sum("copies").alias("copies"))
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.count_distinct("symbol").alias("symbol_count"),
+            F.sum("copies").alias("copies"),
+        )
     )
 
 
@@ -60,17 +64,16 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_spikes(ticks: DataFrame, reach: int, limit: float) -> DataFrame:
     """Quotes that stray by more than ``limit`` from the median of themselves and ``reach`` quotes each side."""
-    distinct = quotes(ticks)
-    segments = Segments.of(distinct, TICK_SERIES)
+    usable, segments = split_quotes(ticks)
     around = F.array(*[segments.pieces.next("price", offset) for offset in range(-reach, reach + 1)])
     ranked = F.col("_ranked")
     return (
-        owned(segments.overlapping(distinct, reach, reach).withColumn("_ranked", F.sort_array(around)))
+        owned(segments.overlapping(usable, reach, reach).withColumn("_ranked", F.sort_array(around)))
         # Nulls sort first, and mark a quote too near an end of its series.
         .withColumn("local_median", F.when(ranked[0].isNotNull(), ranked[reach]))
         .withColumn("deviation", F.col("price") / F.col("local_median") - 1)
         .where(F.abs("deviation") > limit)
-        .select(*distinct.columns, "local_median", "deviation")
+        .select(*QUOTE_COLUMNS, "local_median", "deviation")
     )
 
 
@@ -80,16 +83,19 @@ def find_frozen_runs(ticks: DataFrame, min_ticks: int, min_duration: timedelta)
     Each segment finds its own runs. It passes on only those that qualify or touch one of its ends,
     and these few are then joined up across segments.
     """
-    distinct = quotes(ticks)
-    segments = Segments.of(distinct, TICK_SERIES)
+    usable, segments = split_quotes(ticks)
     pieces = segments.pieces
     place, count = F.col("_place"), F.col("tick_count")
     qualifies = (count >= min_ticks) & (elapsed_micros("first.ts", "ts") >= micros(min_duration))
     opens_segment, closes_segment = F.col("first._place") == 1, F.isnull("_next")
-    marks = {"_place": F.row_number().over(pieces.ordered), "_moved": pieces.changes("price"), "_next": pieces.next("price")}
+    neighbours = {
+        "_place": F.row_number().over(pieces.ordered),
+        "_moved": pieces.changes("price"),
+        "_next": pieces.next("price"),
+    }
     parts = (
-        segments.assign(distinct)
-        .withColumns(marks)
+        segments.assign(usable)
+        .withColumns(neighbours)
         .withColumn("first", F.last(F.when(F.col("_moved"), F.struct("ts", "seq", place)), True).over(pieces.so_far))
         .where(closes_segment | (F.col("_next") != F.col("price")))
         .withColumn("tick_count", place - F.col("first._place") + 1)

@@ -42,7 +42,11 @@ def breadth(stored: DataFrame, instruments: DataFrame, smoothing: int) -> DataFr
     """For each asset class and bar: how many members are overbought or oversold, and their median Slow %D."""
     slowd = F.col("slowd")
     classes = Series(["asset_class", "timeframe"], ["date_time"])
-    counts = {"members": Total.count(), "overbought": Total.count(slowd > OVERBOUGHT), "oversold": Total.count(slowd < OVERSOLD)}
+    counts = {
+        "members": Total.count(),
+        "overbought": Total.count(slowd > OVERBOUGHT),
+        "oversold": Total.count(slowd < OVERSOLD),
+    }
     readings = add_asset_class(stored.where(is_finite(slowd)), instruments)
     return (
         median_by(readings, [*classes.keys, "date_time"], "slowd", counts)

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.joins import lookup
-from barloom.operators.rollup import quotes
-from barloom.operators.segments import Segments, owned
-from barloom.operators.series import TICK_SERIES
+from barloom.operators.quotes import split_quotes
+from barloom.operators.segments import owned
 from barloom.storage import stage
 
 _BANDS = """
@@ -29,10 +28,9 @@ _BANDS = """
 
 def tick_moves(ticks: DataFrame) -> DataFrame:
     """The logarithmic ``move`` from each quote's predecessor."""
-    distinct = quotes(ticks)
-    segments = Segments.of(distinct, TICK_SERIES)
+    usable, segments = split_quotes(ticks)
     move = F.log(F.col("price") / segments.pieces.previous("price"))
-    return owned(segments.overlapping(distinct, before=1).withColumn("move", move)).select("symbol", "move").dropna()
+    return owned(segments.overlapping(usable, before=1).withColumn("move", move)).select("symbol", "move").dropna()
 
 
 def clip_moves(moves: DataFrame, sigmas: float, min_moves: int, resolution: int = 4_096) -> DataFrame:

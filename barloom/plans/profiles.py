@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barloom.operators.bars import clean_bars
 from barloom.operators.history import in_lookback
 from barloom.operators.indicators import add_cci, add_fast_ks
-from barloom.operators.series import BAR_SERIES
+from barloom.operators.series import BAR_SERIES, spread
 from barloom.operators.smoothing import add_ema
 from barloom.settings import BAR_KEY, STANDARD, Periods
 
@@ -70,7 +70,8 @@ def _row_per_profile(bars: DataFrame, profiles: Mapping[str, Periods], reads: Ca
     if not profiles:
         return _row_per_profile(bars, {"": STANDARD}, reads).where(F.lit(False))
     lengths = {n for periods in profiles.values() for n in (periods.cci_short, periods.cci_long)}
-    measured = add_fast_ks(add_cci(BAR_SERIES.spread(bars), lengths), {periods.k_period for periods in profiles.values()})
+    k_periods = {periods.k_period for periods in profiles.values()}
+    measured = add_fast_ks(add_cci(spread(bars, "symbol"), lengths), k_periods)
     numbers = ["k_period", "d_period", "cci_short", "cci_long", "heal_buckets"]
     variants = [
         F.struct(

@@ -16,7 +16,8 @@ from barloom.operators.bars import clean_bars
 from barloom.operators.history import heal_tail, in_lookback, lookback_from, near_newest, newest_rows
 from barloom.operators.indicators import add_indicators, add_stochastic, indicator_rows
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY, STANDARD, Periods
-from barloom.sources.database import Database, publish_indicators, read_listed_bars
+from barloom.sources.database import Database
+from barloom.sources.database_tables import publish_indicators, publish_to_listed_tables, read_listed_bars
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.storage import stage
@@ -37,16 +38,39 @@ def refresh_rows_from_newest(bars: DataFrame, periods: Periods = STANDARD) -> Da
     return indicator_rows(heal_tail(add_indicators(near_newest(bars, periods), periods), periods))
 
 
-def run_refresh(data: MarketData, store: KeyedTable, as_of: datetime | None = None, periods: Periods = STANDARD) -> None:
+def refresh_rows_by_count(bars: DataFrame, run_time: datetime | None = None, periods: Periods = STANDARD) -> DataFrame:
+    """Like :func:`refresh_rows`, but the lookback counts bars, so weekends and thin trading cannot starve a series.
+
+    The price is that no cutoff by time reaches the scan.
+    """
+    recent = newest_rows(bars, periods.lookback_buckets + 1)
+    return indicator_rows(add_indicators(recent, periods).where(F.col("recency") <= periods.healed_bars), run_time)
+
+
+def run_refresh(
+    data: MarketData, store: KeyedTable, as_of: datetime | None = None, periods: Periods = STANDARD
+) -> None:
     """Refresh every series in the catalog. All of them take effect together or not at all."""
     store.upsert(refresh_rows(data.bars().join(data.catalog(), SERIES_KEY, "left_semi"), as_of, periods))
 
 
 def refresh_database(
-    database: Database, catalog: DataFrame, table: str, as_of: datetime | None = None, periods: Periods = STANDARD
+    database: Database,
+    catalog: DataFrame,
+    table: str | None = None,
+    as_of: datetime | None = None,
+    periods: Periods = STANDARD,
 ) -> None:
-    """The same refresh from the catalog's bar tables in a database into its indicator ``table``, as one transaction."""
-    publish_indicators(database, table, refresh_rows(read_listed_bars(database, catalog), as_of, periods))
+    """The same refresh inside a database, from the bar tables that the catalog names, as one transaction.
+
+    Args:
+        table: one indicator table for all series. By default each goes to its target table in the catalog.
+    """
+    rows = refresh_rows(read_listed_bars(database, catalog), as_of, periods)
+    if table is None:
+        publish_to_listed_tables(database, catalog, rows)
+    else:
+        publish_indicators(database, table, rows)
 
 
 def run_catch_up(

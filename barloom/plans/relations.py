@@ -71,7 +71,8 @@ def final_currency_prices(bars: DataFrame, instruments: DataFrame) -> DataFrame:
             break
         chains, was_open = _extend_chains(chains), still_open
 
-    results = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in ("end_symbol", "hops", "final_price")]
+    has_end = F.col("status") == "ok"
+    results = [F.when(has_end, F.col(name)).alias(name) for name in ("end_symbol", "hops", "final_price")]
     return chains.select("symbol", F.coalesce("status", F.lit("loop")).alias("status"), *results)
 
 

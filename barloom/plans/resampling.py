@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 from zoneinfo import available_timezones
@@ -11,31 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import floor_divide
-from barloom.functions.times import bucket_number, elapsed_micros, micros, timeframe_width, utc_date
+from barloom.functions.times import elapsed_micros, micros, timeframe_width, utc_date
 from barloom.operators.bars import clean_bars
 from barloom.operators.calendar import gap_days
 from barloom.operators.joins import asof_join, lookup
-from barloom.operators.rollup import BAR_VALUES, bars_by, quotes, time_bars, widen_bars
-from barloom.operators.segments import Segments
-from barloom.operators.series import TICK_SERIES
+from barloom.operators.quotes import QUOTE_COLUMNS, ordered_quotes, split_quotes, usable_ticks
+from barloom.operators.rollup import BAR_VALUES, bars_by, time_bars
 from barloom.settings import PRICES
 
 
 def minute_bars(ticks: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Bars at each of several widths in minutes, all built from one roll-up of the ticks."""
-    minute = timedelta(minutes=1)
-    # Once the narrow bars of a common period lie together, no width needs a shuffle of its own.
-    narrow = time_bars(quotes(ticks), math.gcd(*widths) * minute)
-    gathered = narrow.withColumn("_period", bucket_number("date_time", math.lcm(*widths) * minute)).repartition("symbol", "_period")
-    labelled = gathered.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
-    keys = ["symbol", "_period", "width_minutes"]
-    return widen_bars(labelled, F.col("width_minutes") * micros(minute), keys, ["tick_count"]).drop("_period")
+    """Bars at each of several widths in minutes, all from one shuffle of the ticks."""
+    labelled = ordered_quotes(ticks).withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+    return time_bars(labelled, F.col("width_minutes") * micros(timedelta(minutes=1)), ["symbol", "width_minutes"])
 
 
 def bars_by_local_day(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Daily bars by the instrument's own calendar day, or the UTC day if it has no valid time zone."""
     zones = instruments.where(_is_zone_name(F.col("time_zone"))).select("symbol", "time_zone")
-    zoned = lookup(quotes(ticks), zones, "symbol", spread_by="seq").fillna("UTC", ["time_zone"])
+    zoned = lookup(ordered_quotes(ticks), zones, "symbol", spread_by="seq").fillna("UTC", ["time_zone"])
     dated = zoned.withColumn("local_date", utc_date(F.from_utc_timestamp("ts", F.col("time_zone"))))
     keys = ["symbol", "local_date", "time_zone"]
     return bars_by(dated, keys).select(*keys, *BAR_VALUES, "first_ts", "last_ts")
@@ -43,8 +36,8 @@ def bars_by_local_day(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def bars_by_tick_count(ticks: DataFrame, size: int) -> DataFrame:
     """Bars of ``size`` ticks each, across days and pauses. A symbol's last bar may be shorter."""
-    distinct = quotes(ticks)
-    numbered = Segments.of(distinct, TICK_SERIES).numbered(distinct, "_place")
+    usable, segments = split_quotes(ticks)
+    numbered = segments.numbered(usable, "_place")
     assigned = numbered.withColumn("bar_number", floor_divide(F.col("_place") - 1, size) + 1)
     return bars_by(assigned, ["symbol", "bar_number"])
 
@@ -54,17 +47,16 @@ def converted_bars(ticks: DataFrame, instruments: DataFrame, width: timedelta, m
 
     Ticks without a pair, or without a rate that is fresh enough, are left out.
     """
-    distinct = quotes(ticks)
+    usable = usable_ticks(ticks).select(*QUOTE_COLUMNS)
     pairs = instruments.where(F.col("fx_symbol").isNotNull()).select("symbol", "fx_symbol")
     in_use = pairs.select(F.col("fx_symbol").alias("symbol")).distinct()
-    rates = lookup(distinct, in_use, "symbol", spread_by="seq", how="left_semi")
+    rates = lookup(usable, in_use, "symbol", spread_by="seq", how="left_semi")
     matched = asof_join(
-        lookup(distinct, pairs, "symbol", spread_by="seq", how="inner"),
+        lookup(usable, pairs, "symbol", spread_by="seq", how="inner"),
         rates.withColumnRenamed("symbol", "fx_symbol"),
         ["fx_symbol"],
-        row_time="ts",
-        row_id="seq",
-        event_time="ts",
+        row_order=("ts", "seq"),
+        event_order=("ts", "seq"),
         best=F.struct("ts", "seq", "price"),
     )
     fresh = matched.where(elapsed_micros("match.ts", "ts") <= micros(max_rate_age))

@@ -27,10 +27,9 @@ _USED_PRICES = ["high", "low", "close"]
 
 def version_history(revisions: DataFrame) -> DataFrame:
     """Every distinct state of every bar, with the time it was valid. Unchanged resends extend a version."""
-    distinct = revisions.distinct()
-    segments = Segments.of(distinct, Series(BAR_KEY, ["revision"]))
+    segments = Segments.of(revisions, Series(BAR_KEY, ["revision"]), copies=True)
     marks = {"_starts": segments.pieces.changes(*PRICES), "_next_published": segments.pieces.next("published_at")}
-    marked = owned(segments.overlapping(distinct, before=1, after=1).withColumns(marks))
+    marked = owned(segments.overlapping(revisions, before=1, after=1).withColumns(marks))
     numbered = segments.running(marked, {"version_number": Total.count(F.col("_starts"))})
     versions = numbered.groupBy(*BAR_KEY, "version_number").agg(
         F.min("revision").alias("revision"),
@@ -47,7 +46,7 @@ def indicator_trail(bars: DataFrame, revisions: DataFrame, periods: Periods = ST
     length = max(periods.k_period, periods.cci_short, periods.cci_long)
     changes = revisions.select("revision", *BAR_KEY, *[F.col(name).cast("double") for name in _USED_PRICES]).distinct()
     in_reach = stage(_window_candidates(bars, revisions, length))
-    originals = in_reach.where(F.col("born") == _FROM_THE_START).select(F.col("born").alias("revision"), *BAR_KEY, *_USED_PRICES)
+    originals = in_reach.where(F.col("born") == _FROM_THE_START).select("born", *BAR_KEY, *_USED_PRICES)
     states = changes.union(originals).select("revision", *BAR_KEY, F.struct("revision", *_USED_PRICES).alias("_state"))
 
     known = F.filter("_candidates", lambda bar: bar["born"] <= F.col("revision"))
@@ -102,10 +101,11 @@ def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods =
         .where(F.col("_overtaken") < F.col("revision"))
         .select("revision", *BAR_KEY, "published_at", "_later_original", F.explode_outer(_blocks(bit=1)).alias("_pair"))
     )
-    arrivals = ranked.where(added).select(*SERIES_KEY, F.col("born").alias("revision"), F.explode(_blocks(bit=0)).alias("_pair"))
+    arrival = F.col("born").alias("revision"), F.explode(_blocks(bit=0)).alias("_pair")
+    merged = asking.unionByName(ranked.where(added).select(*SERIES_KEY, *arrival), allowMissingColumns=True)
     is_arrival = F.isnull("date_time")
     segments = Segments.of(revisions, _BY_REVISION).within("_pair")
-    counted = segments.running(asking.unionByName(arrivals, allowMissingColumns=True), {"_arrived": Total.count(is_arrival)})
+    counted = segments.running(merged, {"_arrived": Total.count(is_arrival)})
     return (
         counted.where(~is_arrival)
         .groupBy("revision", *BAR_KEY, "published_at")
@@ -136,28 +136,25 @@ def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length:
     changed_since = F.filter("_revised", lambda bar: bar["published_at"] > F.col("updated_at"))
     suspects = timeline.withColumn("_revised", F.collect_list(revised_bar).over(window)).select(
         *SERIES_KEY,
-        F.col("date_time").alias("_row"),
-        "_bar_number",
+        F.unix_micros("date_time").alias("_row"),
         (F.unix_micros("updated_at") + 1).alias("_after_write"),
         F.explode(changed_since["date_time"]).alias("date_time"),
     )
     # The forward join finds a least value; flipping all bits makes that the highest revision.
     matched = asof_join(
         stage(suspects),
-        revisions.select(*BAR_KEY, "revision", F.unix_micros("published_at").alias("_published")).distinct(),
+        revisions.select(*BAR_KEY, "revision", F.unix_micros("published_at").alias("_published")),
         BAR_KEY,
-        row_time="_after_write",
-        row_id="_bar_number",
-        event_time="_published",
+        row_order=("_after_write", "_row"),
+        event_order=("_published", "revision"),
         best=F.bitwise_not("revision"),
         forward=True,
     )
-    stale = matched.groupBy(*SERIES_KEY, "_row").agg(
+    return matched.groupBy(*SERIES_KEY, F.timestamp_micros("_row").alias("date_time")).agg(
         F.count("*").cast("int").alias("revised_bars"),
         F.max(F.bitwise_not("match")).alias("newest_revision"),
-        F.bool_or(F.col("date_time") == F.col("_row")).alias("own_bar_revised"),
+        F.bool_or(F.unix_micros("date_time") == F.col("_row")).alias("own_bar_revised"),
     )
-    return stale.withColumnRenamed("_row", "date_time")
 
 
 def _births(bars: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from barloom.operators.bars import clean_bars, positive_bars
 from barloom.operators.indicators import add_stochastic, add_stored_cci
 from barloom.operators.median import median_by
 from barloom.operators.price_paths import first_touches
-from barloom.operators.rollup import quotes
 from barloom.operators.series import BAR_SERIES
 from barloom.operators.totals import Total
 from barloom.settings import BAR_KEY, SERIES_KEY, STANDARD, Periods
@@ -105,7 +104,8 @@ def divergences(bars: DataFrame, reach: int, periods: Periods = STANDARD) -> Dat
         neighbours = [sign * BAR_SERIES.next(price, offset) for offset in range(-reach, reach + 1) if offset]
         height = sign * F.col(price)
         stands_out = neighbours[0].isNotNull() & neighbours[-1].isNotNull() & (height > F.greatest(*neighbours))
-        return F.when(stands_out, F.struct(F.lit(kind).alias("kind"), F.lit(sign).alias("_sign"), height.alias("_height")))
+        turn = F.struct(F.lit(kind).alias("kind"), F.lit(sign).alias("_sign"), height.alias("_height"))
+        return F.when(stands_out, turn)
 
     turns = BAR_SERIES.within("kind")
     earlier = {"previous_time": "date_time", "previous_cci9": "cci9", "_previous_height": "_height"}
@@ -142,9 +142,9 @@ def forward_returns(bars: DataFrame, horizons: Sequence[int], periods: Periods =
 
 
 def touch_outcomes(stored: DataFrame, ticks: DataFrame, up: float, down: float, horizon: timedelta) -> DataFrame:
-    """For each extreme reading, whether the quotes after its write first reached ``up`` or ``down`` times the entry."""
+    """For each extreme reading, whether the quotes since its write first got to ``up`` or ``down`` times the entry."""
     signals = stored.select(*BAR_KEY, zone("slowd").alias("zone_name"), F.col("updated_at").alias("start")).dropna()
-    paths = first_touches(signals.select("symbol", "start").distinct(), quotes(ticks), up, down, horizon)
+    paths = first_touches(signals.select("symbol", "start").distinct(), ticks, up, down, horizon)
     rose = F.col("touch_price") >= F.col("entry_price") * up
     outcome = F.when(rose, "up").when(~rose, "down").otherwise("none").alias("outcome")
     followed = signals.join(paths, ["symbol", "start"])

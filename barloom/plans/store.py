@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barloom.operators.history import latest_per_key
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY
-from barloom.sources.database import Database, publish_indicators, read_indicators
+from barloom.sources.database import Database
+from barloom.sources.database_tables import publish_indicators, read_indicators
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.sources.schemas import INDICATOR_ROWS
@@ -22,7 +23,7 @@ def open_store(data: MarketData, folder: str) -> KeyedTable:
     """The indicator table under ``folder``. On first use it takes over the data's stored indicators, if any."""
     store = indicator_table(data.spark, folder)
     if not store.exists and data.has("stored_indicators"):
-        store.upsert(data.stored_indicators())
+        store.start_from(data.stored_indicators())
     return store
 
 

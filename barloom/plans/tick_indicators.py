@@ -5,27 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import ema_step, fast_k, typical_price
 from barloom.functions.times import bucket_number, shift, time_bucket
 from barloom.operators.indicators import add_cci_of_window, add_fast_k, add_stochastic, finite_indicators
 from barloom.operators.joins import asof_join
-from barloom.operators.rollup import quotes, time_bars, usable_ticks
-from barloom.operators.segments import Segments, owned
-from barloom.operators.series import SYMBOL_BARS, TICK_SERIES, Series
+from barloom.operators.quotes import QUOTE_COLUMNS, distinct_quotes, split_quotes, usable_ticks
+from barloom.operators.rollup import add_open_and_close, price_bars, price_totals
+from barloom.operators.segments import SEGMENT, Segments, owned
+from barloom.operators.series import SYMBOL_BARS, Series
 from barloom.operators.smoothing import add_long_ema
-from barloom.operators.totals import Total
+from barloom.operators.totals import Total, total_by
 from barloom.settings import INDICATORS, STANDARD, Periods, Timeframe
-from barloom.storage import stage
 
 
 def smooth_quotes(ticks: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Every quote with ``ema<span>`` over its symbol's whole history."""
-    distinct = quotes(ticks)
-    averages = {f"ema{span}": span for span in spans}
-    return add_long_ema(distinct, "price", averages, Segments.of(distinct, TICK_SERIES), gaps=False)
+    usable, segments = split_quotes(ticks)
+    return add_long_ema(usable, "price", {f"ema{span}": span for span in spans}, segments, gaps=False)
 
 
 def trailing_range(ticks: DataFrame, duration: timedelta) -> DataFrame:
@@ -42,12 +41,15 @@ def trailing_range(ticks: DataFrame, duration: timedelta) -> DataFrame:
         moved = doubled.withColumn("ts", F.when(echo, shift("ts", duration)).otherwise(F.col("ts")))
         return moved.withColumn("_period", bucket_number("ts", duration))
 
-    def extent(side: str, belongs) -> dict[str, Total]:
-        value = F.when(belongs, price)
-        return {f"{side}_ticks": Total.count(belongs), f"{side}_high": Total.max(value), f"{side}_low": Total.min(value)}
+    def extent(side: str, belongs: Column) -> dict[str, Total]:
+        return {
+            f"{side}_ticks": Total.count(belongs),
+            f"{side}_high": Total.max(F.when(belongs, price)),
+            f"{side}_low": Total.min(F.when(belongs, price)),
+        }
 
     segments = Segments.of(with_echoes(usable_ticks(ticks)), Series(["symbol"], ["ts"])).within("_period")
-    halves = segments.running(with_echoes(quotes(ticks)), extent("new", ~echo), extent("old", echo))
+    halves = segments.running(with_echoes(distinct_quotes(ticks)), extent("new", ~echo), extent("old", echo))
     highest, lowest = F.greatest("new_high", "old_high"), F.least("new_low", "old_low")
     return halves.where(~echo).select(
         *["seq", "symbol", "ts"],
@@ -65,15 +67,20 @@ def forming_bars(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD
     out once per bar, which leaves a running high and low and a little arithmetic for each quote.
     """
     length = max(periods.cci_short, periods.cci_long)
-    distinct = quotes(ticks)
-    forming = Segments.of(distinct, TICK_SERIES).within("date_time").running(
-        distinct.withColumn("date_time", time_bucket("ts", width)).withColumnRenamed("price", "close"),
-        {"high": Total.max("close"), "low": Total.min("close")},
-    )
-    joined = forming.join(_earlier_bars(time_bars(usable_ticks(ticks), width), periods, length), ["symbol", "date_time"])
-
-    fastk = fast_k("close", F.greatest("high", "_earlier_high"), F.least("low", "_earlier_low"))
-    slowd = ema_step(F.col("_slowd"), F.when(F.col("_place") >= periods.k_period, fastk), periods.d_period, F.col("_gap"))
+    usable, segments = split_quotes(ticks)
+    bucketed, segments = usable.withColumn("date_time", time_bucket("ts", width)), segments.within("date_time")
+    forming = segments.running(bucketed, {"high": Total.max("price"), "low": Total.min("price")})
+
+    # Joined segment by segment, the quotes stay where the window left them, and a busy bar stays split.
+    totals = {**price_totals(), "_first_segment": Total.min(SEGMENT), "_last_segment": Total.max(SEGMENT)}
+    bars = total_by(segments.assign(bucketed, copies_matter=False), ["symbol", "date_time"], totals)
+    earlier = _earlier_bars(add_open_and_close(bars), periods, length)
+    per_segment = earlier.withColumn(SEGMENT, F.explode(F.sequence("_first_segment", "_last_segment")))
+    joined = forming.withColumnRenamed("price", "close").join(per_segment, list(segments.pieces.keys))
+
+    in_range = fast_k("close", F.greatest("high", "_earlier_high"), F.least("low", "_earlier_low"))
+    fastk = F.when(F.col("_place") >= periods.k_period, in_range)
+    slowd = ema_step(F.col("_slowd"), fastk, periods.d_period, F.col("_gap"))
     window = [f"_typical{i}" for i in range(length)]
     computed = add_cci_of_window(joined.withColumns({"slowd": slowd, window[0]: typical_price()}), window, periods)
     return computed.select("seq", "symbol", "date_time", "high", "low", "close", *INDICATORS)
@@ -81,11 +88,13 @@ def forming_bars(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD
 
 def fine_stochastic(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD) -> DataFrame:
     """Fast %K and Slow %D on bars so narrow that a series may be too long for one task."""
-    bars = time_bars(usable_ticks(ticks), width)
-    segments = Segments.of(bars, SYMBOL_BARS)
-    padded = segments.overlapping(bars, before=periods.k_period - 1)
-    fast = owned(add_fast_k(padded, periods.k_period, segments.pieces)).select("symbol", "date_time", "fastk")
-    return add_long_ema(stage(fast) if segments.is_cut else fast, "fastk", {"slowd": periods.d_period}, segments)
+    usable = usable_ticks(ticks)
+    # The bars of sampled quotes serve as marks, so that the bars need not be built just to be sampled.
+    segments = Segments.of(usable.withColumn("date_time", time_bucket("ts", width)), SYMBOL_BARS)
+    padded = segments.overlapping(price_bars(usable, width), before=periods.k_period - 1)
+    fast = owned(add_fast_k(padded, periods.k_period, segments.pieces))
+    smoothed = add_long_ema(fast, "fastk", {"slowd": periods.d_period}, segments)
+    return smoothed.select("symbol", "date_time", "fastk", "slowd")
 
 
 def quotes_with_readings(ticks: DataFrame, writes: DataFrame, timeframe: Timeframe) -> DataFrame:
@@ -94,16 +103,15 @@ def quotes_with_readings(ticks: DataFrame, writes: DataFrame, timeframe: Timefra
     A later write to an older bar does not displace a newer bar.
     """
     matched = asof_join(
-        quotes(ticks),
-        writes.where(F.col("timeframe") == timeframe.label).distinct(),
+        usable_ticks(ticks).select(*QUOTE_COLUMNS),
+        writes.where(F.col("timeframe") == timeframe.label),
         ["symbol"],
-        row_time="ts",
-        row_id="seq",
-        event_time="updated_at",
+        row_order=("ts", "seq"),
+        event_order=("updated_at", "write_id"),
         best=F.struct("date_time", "write_id", *INDICATORS),
     )
     reading = [f"match.{name}" for name in ["write_id", "date_time", *INDICATORS]]
-    return finite_indicators(matched.select("seq", "symbol", "ts", "price", *reading))
+    return finite_indicators(matched.select(*QUOTE_COLUMNS, *reading))
 
 
 def _earlier_bars(bars: DataFrame, periods: Periods, length: int) -> DataFrame:
@@ -118,7 +126,7 @@ def _earlier_bars(bars: DataFrame, periods: Periods, length: int) -> DataFrame:
     else:
         high = low = F.lit(None).cast("double")
     return finished.select(
-        *["symbol", "date_time", place],
+        *["symbol", "date_time", "_first_segment", "_last_segment", place],
         high.alias("_earlier_high"),
         low.alias("_earlier_low"),
         SYMBOL_BARS.previous("slowd").alias("_slowd"),

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import bars
 from barloom.operators.history import head_and_tail
-from barloom.operators.price_paths import cut_range_bars
-from barloom.operators.rollup import quotes
+from barloom.operators.range_bars import cut_range_bars
 from barloom.plans import bar_tables, resampling
 from barloom.queries import sql_parts as sql
 from barloom.queries.snapshot import SNAPSHOT_TIME
@@ -155,7 +154,7 @@ FROM (SELECT *, (row_number() OVER ({sql.BY_TICK}) + 99) // 100 AS bar_number FR
 
 def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that end once the price has covered a range of 1%."""
-    return cut_range_bars(quotes(MarketData(spark, data_dir).ticks()), 1.01)
+    return cut_range_bars(MarketData(spark, data_dir).ticks(), 1.01)
 
 
 RANGE_BARS_SQL = f"""

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans.backfill import backfill_from_ticks, backfill_rows, export_backfill, repair_store
 from barloom.plans.profiles import load_profiles, refresh_profiles
-from barloom.plans.refresh import compare_with_backfill, refresh_rows, run_catch_up, run_refresh, warmup_bars
+from barloom.plans.refresh import (
+    compare_with_backfill,
+    refresh_rows,
+    refresh_rows_by_count,
+    run_catch_up,
+    run_refresh,
+    warmup_bars,
+)
 from barloom.plans.store import apply_writes, indicator_table, open_store, publish_writes
 from barloom.queries import sql_parts as sql
 from barloom.queries.snapshot import SNAPSHOT_TIME
@@ -94,6 +101,20 @@ WITH written AS MATERIALIZED (FROM {sql.REFRESH} SEMI JOIN series_catalog USING
 """
 
 
+def refresh_by_bar_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a refresh that looks back 32 bars instead of 32 buckets.
+
+    A cutoff by time leaves a thinly traded series too few bars for its indicators, and a series that has
+    paused none at all. Counting bars gives every series its newest three rows from a full warm-up.
+    """
+    return refresh_rows_by_count(MarketData(spark, data_dir).bars(), SNAPSHOT_TIME)
+
+
+REFRESH_BY_BAR_COUNT_SQL = f"""
+SELECT {sql.READINGS}, {sql.NOW} AS updated_at FROM {sql.newest(sql.with_indicators(sql.newest(sql.BARS, 32)), 3)}
+"""
+
+
 def refresh_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 6-hour refresh under each valid set of periods. Rejected profiles are logged with the reason."""
     data = MarketData(spark, data_dir)
@@ -103,7 +124,8 @@ def refresh_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _WARMUP = "CASE WHEN d_period > 1 THEN ceil(ln(0.001) / ln(1 - 2 / (d_period + 1)))::BIGINT ELSE 0 END"
 _LOOKBACK = f"(greatest(k_period::BIGINT + d_period - 1 + {_WARMUP}, cci_long) + 10)::HUGEINT * {sql.WIDTH}"
-_READ_BY_PROFILE = f"heal_buckets >= 0 AND epoch_us(date_time) + {_LOOKBACK} >= epoch_us({sql.bucket(sql.NOW, sql.WIDTH)})"
+_CURRENT_BUCKET = f"epoch_us({sql.bucket(sql.NOW, sql.WIDTH)})"
+_READ_BY_PROFILE = f"heal_buckets >= 0 AND epoch_us(date_time) + {_LOOKBACK} >= {_CURRENT_BUCKET}"
 REFRESH_BY_PROFILE_SQL = f"""
 SELECT profile, symbol, date_time, slowd, cci3, cci9
 FROM {sql.with_profile_indicators(sql.BARS_6H, _READ_BY_PROFILE)}

@@ -18,7 +18,8 @@ def market_screener(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MARKET_SCREENER_SQL = f"""
 SELECT timeframe, asset_class, side,
-    row_number() OVER (PARTITION BY timeframe, asset_class, side ORDER BY if(side = 'high', -slowd, slowd), symbol)::INT AS place,
+    row_number() OVER (
+        PARTITION BY timeframe, asset_class, side ORDER BY if(side = 'high', -slowd, slowd), symbol)::INT AS place,
     symbol, date_time, slowd, {sql.finite("cci9")} AS cci9
 FROM (SELECT *, unnest(['high', 'low']) AS side FROM {sql.with_asset_class(sql.newest("stored_indicators", 1))})
 WHERE isfinite(slowd) QUALIFY place <= 10
@@ -35,7 +36,8 @@ MARKET_BREADTH_SQL = f"""
 SELECT *, CASE WHEN count(*) OVER w = 9 THEN avg(breadth) OVER w END AS breadth_sma9
 FROM (
     SELECT asset_class, timeframe, date_time, count(*) AS members, count(*) FILTER (slowd > 80) AS overbought,
-        count(*) FILTER (slowd < 20) AS oversold, median(slowd) AS median_slowd, (overbought - oversold) / members AS breadth
+        count(*) FILTER (slowd < 20) AS oversold, median(slowd) AS median_slowd,
+        (overbought - oversold) / members AS breadth
     FROM {sql.with_asset_class("stored_indicators")} WHERE isfinite(slowd) GROUP BY 1, 2, 3)
 WINDOW w AS (PARTITION BY asset_class, timeframe ORDER BY date_time ROWS 8 PRECEDING)
 """
@@ -100,7 +102,8 @@ reach AS (
     SELECT symbol, symbol AS member FROM instruments
     UNION
     SELECT symbol, other FROM reach JOIN edges ON one = member)
-SELECT symbol, min(member) AS group_symbol, count(*) AS group_size, (SELECT count(*) FROM edges WHERE one = symbol) AS links
+SELECT symbol, min(member) AS group_symbol, count(*) AS group_size,
+    (SELECT count(*) FROM edges WHERE one = symbol) AS links
 FROM reach GROUP BY symbol
 """
 
@@ -121,7 +124,8 @@ walk AS (
     UNION ALL
     SELECT w.symbol, p.fx_symbol, w.price * p.price, list_append(path, p.symbol)
     FROM walk w JOIN priced p ON p.symbol = w.fx_symbol WHERE NOT list_contains(path, p.symbol))
-SELECT symbol, CASE WHEN fx_symbol IS NULL THEN 'ok' WHEN list_contains(path, fx_symbol) THEN 'loop' ELSE 'broken' END AS status,
+SELECT symbol,
+    CASE WHEN fx_symbol IS NULL THEN 'ok' WHEN list_contains(path, fx_symbol) THEN 'loop' ELSE 'broken' END AS status,
     if(status = 'ok', path[-1], NULL) AS end_symbol, if(status = 'ok', len(path) - 1, NULL)::INT AS hops,
     if(status = 'ok', price, NULL) AS final_price
 FROM walk QUALIFY len(path) = max(len(path)) OVER (PARTITION BY symbol)

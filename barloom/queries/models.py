@@ -19,7 +19,7 @@ from barloom.storage import scratch_folder
 
 
 def next_bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that the next 6-hour bar closes higher, for the snapshot's month, by a saved model of the time before."""
+    """The chance that the next 6-hour bar closes higher, by a saved model of the time before the snapshot's month."""
     month = SNAPSHOT_TIME.replace(day=1, hour=0, minute=0)
     return train_and_score(MarketData(spark, data_dir).bars(SIX_HOURS), month, scratch_folder(spark, "model"))
 

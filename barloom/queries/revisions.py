@@ -20,7 +20,8 @@ def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 _BY_REVISION = f"PARTITION BY {sql.KEY} ORDER BY revision"
 BAR_VERSION_HISTORY_SQL = f"""
 SELECT {sql.KEY}, row_number() OVER w::INT AS version_number, revision, {sql.DOUBLES},
-    lead(n, 1, total + 1) OVER w - n AS revision_count, published_at AS valid_from, lead(published_at) OVER w AS valid_to
+    lead(n, 1, total + 1) OVER w - n AS revision_count,
+    published_at AS valid_from, lead(published_at) OVER w AS valid_to
 FROM (
     SELECT *, row_number() OVER ({_BY_REVISION}) AS n, count(*) OVER (PARTITION BY {sql.KEY}) AS total
     FROM {sql.REVISIONS}
@@ -44,7 +45,8 @@ _WINDOWS_THEN = f"""(
     QUALIFY row_number() OVER (PARTITION BY revision ORDER BY date_time DESC) <= 9)"""
 _INDEXES_THEN = sql.with_cci(sql.with_cci(_WINDOWS_THEN, "cci3", 3, "revision"), "cci9", 9, "revision")
 REVISION_INDICATOR_TRAIL_SQL = f"""
-SELECT revision, {sql.KEY}, fastk, cci3, cci9 FROM {sql.with_fast_k(_INDEXES_THEN, "revision")} WHERE date_time = revised
+SELECT revision, {sql.KEY}, fastk, cci3, cci9
+FROM {sql.with_fast_k(_INDEXES_THEN, "revision")} WHERE date_time = revised
 """
 
 

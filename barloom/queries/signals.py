@@ -18,7 +18,8 @@ def indicator_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INDICATOR_CROSSINGS_SQL = f"""
-SELECT {sql.KEY}, indicator_name, crossed_level, if(old_value < new_value, 'up', 'down') AS direction, old_value, new_value
+SELECT {sql.KEY}, indicator_name, crossed_level,
+    if(old_value < new_value, 'up', 'down') AS direction, old_value, new_value
 FROM (
     SELECT *, lag(new_value) OVER (PARTITION BY symbol, timeframe, indicator_name ORDER BY date_time) AS old_value
     FROM (UNPIVOT stored_indicators ON slowd, cci3, cci9 INTO NAME indicator_name VALUE new_value)
@@ -54,11 +55,13 @@ def channel_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANNEL_BREAKOUTS_SQL = f"""
 WITH breakouts AS (
-    SELECT {sql.KEY}, CASE WHEN close > max(high) OVER w THEN 'up' WHEN close < min(low) OVER w THEN 'down' END AS direction,
+    SELECT {sql.KEY},
+        CASE WHEN close > max(high) OVER w THEN 'up' WHEN close < min(low) OVER w THEN 'down' END AS direction,
         close::DOUBLE AS close, max(high) OVER w::DOUBLE AS channel_high, min(low) OVER w::DOUBLE AS channel_low
     FROM {sql.CLEAN_BARS} WINDOW w AS ({sql.IN_TIME} ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER w = 9 AND direction IS NOT NULL)
-SELECT * EXCLUDE (run), row_number() OVER (PARTITION BY symbol, timeframe, direction, run ORDER BY date_time)::INT AS streak
+SELECT * EXCLUDE (run),
+    row_number() OVER (PARTITION BY symbol, timeframe, direction, run ORDER BY date_time)::INT AS streak
 FROM (
     SELECT *, row_number() OVER ({sql.IN_TIME})
         - row_number() OVER (PARTITION BY symbol, timeframe, direction ORDER BY date_time) AS run
@@ -112,7 +115,8 @@ SIGNAL_FIRST_TOUCH_SQL = f"""
 WITH paths AS (
     SELECT {sql.KEY}, {sql.zone("slowd")} AS zone_name, ts, seq, price,
         first(price) OVER (PARTITION BY {sql.KEY} ORDER BY ts, seq) AS entry_price,
-        CASE WHEN price >= entry_price * 1.01::DOUBLE THEN 'up' WHEN price <= entry_price * 0.99::DOUBLE THEN 'down' END AS touch
+        CASE WHEN price >= entry_price * 1.01::DOUBLE THEN 'up'
+            WHEN price <= entry_price * 0.99::DOUBLE THEN 'down' END AS touch
     FROM stored_indicators JOIN {sql.QUOTES} USING (symbol)
     WHERE zone_name IS NOT NULL AND ts >= updated_at AND ts < {sql.shifted("updated_at", 48 * sql.HOUR)})
 SELECT {sql.KEY}, zone_name, entry_price, coalesce(touch, 'none') AS outcome,

@@ -30,39 +30,48 @@ BAR_STATES = f"(FROM {BARS} UNION ALL BY NAME SELECT * EXCLUDE (published_at) FR
 
 
 def bucket(moment: str, width: int | str) -> str:
+    """The start of the UTC bucket that holds ``moment``. Widths are in microseconds."""
     return f"make_timestamptz(epoch_us({moment}) - (epoch_us({moment}) % {width} + {width}) % {width})"
 
 
 def shifted(moment: str, micros: int | str) -> str:
+    """``moment`` plus an exact duration."""
     return f"make_timestamptz(epoch_us({moment}) + ({micros}))"
 
 
 def utc_date(moment: str) -> str:
+    """The calendar day in UTC."""
     return f"make_timestamp(epoch_us({moment}))::DATE"
 
 
 def finite(value: str) -> str:
+    """The value, or null if it is NaN or infinite."""
     return f"(CASE WHEN isfinite({value}) THEN {value} END)"
 
 
 def zone(slowd: str) -> str:
+    """'overbought', 'oversold' or null."""
     return f"(CASE WHEN {finite(slowd)} > 80 THEN 'overbought' WHEN {finite(slowd)} < 20 THEN 'oversold' END)"
 
 
 def with_asset_class(rows: str) -> str:
+    """Adds the symbol's ``asset_class``, or 'unknown'."""
     return f"""(SELECT r.*, coalesce(i.asset_class, 'unknown') AS asset_class
         FROM {rows} r LEFT JOIN instruments i USING (symbol))"""
 
 
 def latest(rows: str, version: str) -> str:
+    """Each bar's row with the highest ``version``."""
     return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {version} DESC NULLS LAST) = 1)"
 
 
 def newest(rows: str, count: int) -> str:
+    """Each series' last ``count`` rows."""
     return f"(FROM {rows} QUALIFY row_number() OVER ({IN_TIME} DESC) <= {count})"
 
 
 def bars_of(ticks: str) -> str:
+    """Bars from ticks that are labelled with a timeframe."""
     return f"(SELECT symbol, timeframe, {bucket('ts', WIDTH)} AS date_time, {OHLC} FROM {ticks} GROUP BY ALL)"
 
 
@@ -79,6 +88,7 @@ def missing_buckets(bars: str) -> str:
 
 
 def with_fast_k(bars: str, keys: str = "symbol, timeframe", length: int | str = 9) -> str:
+    """Adds ``highest_high``, ``lowest_low`` and ``fastk``."""
     return f"""(
         SELECT *, 100 * (close::DOUBLE - lowest_low) / nullif(highest_high - lowest_low, 0) AS fastk
         FROM (
@@ -98,12 +108,15 @@ def with_cci(bars: str, name: str, length: int | str, keys: str = "symbol, timef
                 ELSE list_avg([abs(x::DOUBLE - list_avg(sums::DOUBLE[])) FOR x IN sums]) / 3 END AS {name}_mad,
             ((high + low + close)::DOUBLE / 3 - {name}_sma) / nullif(0.015 * {name}_mad, 0) AS {name}
         FROM (
-            SELECT *, CASE WHEN count(high + low + close) OVER w = {length} THEN list(high + low + close) OVER w END AS sums
+            SELECT *,
+                CASE WHEN count(high + low + close) OVER w = {length} THEN list(high + low + close) OVER w END AS sums
             FROM {bars}
             WINDOW w AS (PARTITION BY {keys} ORDER BY date_time ROWS {length} - 1 PRECEDING)))"""
 
 
-def with_ema(rows: str, name: str, value: str, span: int | str, keys: str = "symbol, timeframe", order: str = "date_time") -> str:
+def with_ema(
+    rows: str, name: str, value: str, span: int | str, keys: str = "symbol, timeframe", order: str = "date_time"
+) -> str:
     """The recursion itself, one row of each series at a time."""
     return f"""(
         WITH RECURSIVE numbered AS MATERIALIZED (
@@ -121,10 +134,12 @@ def with_ema(rows: str, name: str, value: str, span: int | str, keys: str = "sym
 
 
 def with_slowd(bars: str, keys: str = "symbol, timeframe", length: int | str = 9, span: int | str = 3) -> str:
+    """Adds the columns of :func:`with_fast_k` and ``slowd``."""
     return with_ema(with_fast_k(bars, keys, length), "slowd", "fastk", span, keys)
 
 
 def with_indicators(bars: str, keys: str = "symbol, timeframe", periods: tuple = (9, 3, 3, 9)) -> str:
+    """Adds ``slowd``, ``cci3`` and ``cci9``, with their ingredients."""
     length, span, short, long = periods
     return with_slowd(with_cci(with_cci(bars, "cci3", short, keys), "cci9", long, keys), keys, length, span)
 
@@ -133,7 +148,8 @@ def with_profile_indicators(bars: str, condition: str) -> str:
     """The indicators under each profile with positive periods, over the bars that meet ``condition`` for it."""
     periods = ("k_period", "d_period", "cci_short", "cci_long")
     valid = " AND ".join(f"{name} > 0" for name in periods)
-    return with_indicators(f"(FROM {bars} JOIN indicator_settings ON {valid} AND {condition})", "profile, symbol", periods)
+    per_profile = f"(FROM {bars} JOIN indicator_settings ON {valid} AND {condition})"
+    return with_indicators(per_profile, "profile, symbol", periods)
 
 
 READINGS = f"{KEY}, slowd, cci3, cci9"
@@ -141,4 +157,5 @@ FINITE_READINGS = f"{finite('slowd')} AS slowd, {finite('cci3')} AS cci3, {finit
 IN_LOOKBACK = f"date_time >= {shifted(bucket(NOW, WIDTH), f'-31 * {WIDTH}')}"
 TICK_BARS = bars_of(QUOTES_BY_TIMEFRAME)
 BACKFILL = f"(SELECT {READINGS}, {NOW} AS updated_at FROM {with_indicators(CLEAN_BARS)})"
-REFRESH = f"(SELECT {READINGS}, {NOW} AS updated_at FROM {newest(with_indicators(f'(FROM {BARS} WHERE {IN_LOOKBACK})'), 3)})"
+RECENT_BARS = f"(FROM {BARS} WHERE {IN_LOOKBACK})"
+REFRESH = f"(SELECT {READINGS}, {NOW} AS updated_at FROM {newest(with_indicators(RECENT_BARS), 3)})"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions import formulas, times
 from barloom.operators import history, indicators, rolling
-from barloom.operators.rollup import quotes, time_bars
+from barloom.operators.quotes import distinct_quotes, ordered_quotes
+from barloom.operators.rollup import time_bars
 from barloom.operators.smoothing import add_ema
 from barloom.queries import sql_parts as sql
 from barloom.queries.snapshot import SNAPSHOT_TIME
@@ -66,7 +67,7 @@ HEAL_TAIL_SQL = f"SELECT {sql.KEY}, {sql.DOUBLES} FROM {sql.newest(sql.BARS, 3)}
 def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 6-hour and the daily bucket into which each quote falls."""
     buckets = {frame.bucket_column: times.time_bucket("ts", frame.width) for frame in TIMEFRAMES}
-    return quotes(MarketData(spark, data_dir).ticks()).drop("price").withColumns(buckets)
+    return distinct_quotes(MarketData(spark, data_dir).ticks()).drop("price").withColumns(buckets)
 
 
 TIME_BUCKET_SQL = f"""
@@ -77,7 +78,7 @@ FROM {sql.QUOTES}
 
 def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes rolled up into 6-hour bars."""
-    return time_bars(quotes(MarketData(spark, data_dir).ticks()), SIX_HOURS.width)
+    return time_bars(ordered_quotes(MarketData(spark, data_dir).ticks()), SIX_HOURS.width)
 
 
 OHLC_BARS_SQL = f"SELECT * EXCLUDE (timeframe) FROM {sql.TICK_BARS} WHERE timeframe = '6h'"

@@ -25,7 +25,11 @@ def _rehearse(data: MarketData, service: type[Service], arguments: Sequence = ()
         "bar_revisions": (data.revisions, "revision"),
         "indicator_writes": (data.indicator_writes, "write_id"),
     }
-    parts = {name: cut_deliveries(read(), number, deliveries) for name, (read, number) in recorded.items() if name in service.feeds}
+    parts = {
+        feed: cut_deliveries(read(), number, deliveries)
+        for feed, (read, number) in recorded.items()
+        if feed in service.feeds
+    }
     folder = scratch_folder(data.spark, "service")
     return replay(lambda: service(data.spark, folder, *arguments), parts).result()
 
@@ -65,7 +69,8 @@ def stream_full_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rehearse(MarketData(spark, data_dir), RepairService)
 
 
-STREAM_FULL_REPAIR_SQL = f"SELECT {sql.READINGS} FROM {sql.with_indicators(f'(FROM {_REVISED_BARS} WHERE {sql.COMPLETE})')}"
+_COMPLETE_BARS = f"(FROM {_REVISED_BARS} WHERE {sql.COMPLETE})"
+STREAM_FULL_REPAIR_SQL = f"SELECT {sql.READINGS} FROM {sql.with_indicators(_COMPLETE_BARS)}"
 
 
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +129,8 @@ def stream_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ZONE_ALERTS_SQL = f"""
 SELECT {sql.KEY}, {sql.zone("slowd")} AS zone_name, min(write_id) AS first_write_id,
-    arg_min(updated_at, write_id) AS raised_at, count(DISTINCT write_id) AS hits, max(write_id) = max(newest) AS still_holds
+    arg_min(updated_at, write_id) AS raised_at, count(DISTINCT write_id) AS hits,
+    max(write_id) = max(newest) AS still_holds
 FROM (SELECT *, max(write_id) OVER (PARTITION BY {sql.KEY}) AS newest FROM indicator_writes)
 WHERE isfinite(slowd) AND isfinite(cci9) AND (slowd > 80 AND cci9 > 100 OR slowd < 20 AND cci9 < -100)
 GROUP BY ALL

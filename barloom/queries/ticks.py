@@ -72,11 +72,15 @@ QUALIFY row_number() OVER (PARTITION BY seq ORDER BY date_time DESC, write_id DE
 
 def warmup_bounded_slowd(spark: SparkSession, data_dir: str) -> DataFrame:
     """A slowly smoothed Slow %D on one-minute bars. Long series are split, with a warm-up that loses nothing."""
-    return tick_indicators.fine_stochastic(MarketData(spark, data_dir).ticks(), timedelta(minutes=1), Periods(d_period=10))
+    ticks = MarketData(spark, data_dir).ticks()
+    return tick_indicators.fine_stochastic(ticks, timedelta(minutes=1), Periods(d_period=10))
 
 
-_MINUTE_BARS = f"(SELECT symbol, {sql.bucket('ts', sql.MINUTE)} AS date_time, {sql.OHLC} FROM {sql.QUOTES} GROUP BY ALL)"
-WARMUP_BOUNDED_SLOWD_SQL = f"SELECT symbol, date_time, fastk, slowd FROM {sql.with_slowd(_MINUTE_BARS, 'symbol', span=10)}"
+_MINUTE_BARS = f"""(
+    SELECT symbol, {sql.bucket("ts", sql.MINUTE)} AS date_time, {sql.OHLC} FROM {sql.QUOTES} GROUP BY ALL)"""
+WARMUP_BOUNDED_SLOWD_SQL = f"""
+SELECT symbol, date_time, fastk, slowd FROM {sql.with_slowd(_MINUTE_BARS, "symbol", span=10)}
+"""
 
 
 def tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,11 @@ def parse_bar_files(files: DataFrame) -> DataFrame:
     bucket = F.when(F.col("timeframe") == SIX_HOURS.label, SIX_HOURS.bucket_column).otherwise(DAILY.bucket_column)
     required = F.array(bucket, *map(F.lit, PRICES))
     names, lines = F.col("_names"), F.col("_lines")
+    recognized = F.filter(names, lambda name: F.array_contains(required, name))
     file_reason = (
         F.when(F.col("content").isNull(), "no_content")
         .when(F.size(F.array_except(required, names)) > 0, "missing_column")
-        .when(F.size(F.filter(names, lambda name: F.array_contains(required, name))) > F.size(required), "repeated_column")
+        .when(F.size(recognized) > F.size(required), "repeated_column")
     )
     rejected = F.col("reason").isNotNull()
     numbered = (

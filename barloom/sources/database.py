@@ -1,41 +1,29 @@
-"""Bars from a relational database, and indicators into one, over JDBC."""
+"""A relational database over JDBC: parallel reads and loads on the executors, and transactions to tie them together."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import utc_date
-from barloom.operators.bars import union_series
-from barloom.operators.indicators import finite_indicators
-from barloom.settings import INDICATORS, SERIES_KEY, TIMEFRAMES
-from barloom.sources.schemas import INDICATOR_ROWS, SchemaError, conform, normalize_bars
 from barloom.storage import runs_locally
 
 SETTINGS_PREFIX = "spark.barloom.jdbc."
 
 # No log file in the working directory, and a page cache of 80 MB.
-_EMBEDDED_PROPERTIES = {"derby.stream.error.method": "java.io.Writer.nullWriter", "derby.storage.pageCacheSize": "20000"}
-# Each source table is a branch of the plan. A larger market belongs in tables with a symbol column.
-_MAX_SOURCE_TABLES = 1_000
-# Many databases ignore case or trailing spaces in text, so a digest of the series stands in the key.
-_KEY = ["date_time", "series_digest"]
-_COLUMN_TYPES = {
-    "series_digest": "CHAR(40) NOT NULL",
-    "symbol": "VARCHAR(4000) NOT NULL",
-    "timeframe": "VARCHAR(255) NOT NULL",
-    "date_time": "TIMESTAMP NOT NULL",
-    **dict.fromkeys(INDICATORS, "DOUBLE PRECISION"),
-    "updated_at": "TIMESTAMP NOT NULL",
+_EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageCacheSize": "20000",
 }
-_COLUMNS = ", ".join(f'"{name}" {kind}' for name, kind in _COLUMN_TYPES.items())
+_TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -53,15 +41,17 @@ class Database:
 
     def __post_init__(self) -> None:
         if not (self.options.get("url") or "").startswith("jdbc:"):
-            raise ValueError("incomplete database settings: 'url' must be a JDBC address")
+            raise ValueError(f"incomplete database settings: 'url' ({SETTINGS_PREFIX}url) must be a JDBC address")
         if bool(self.options.get("user")) != bool(self.options.get("password")):
             raise ValueError("incomplete database settings: give both 'user' and 'password', or neither")
 
     def read(self, table: str, time_column: str) -> DataFrame:
         """Read a table in parallel, split by ranges of ``time_column``. Filters are sent to the database."""
         reader = self.spark.read.format("jdbc").options(**self.options)
-        found = {name.lower(): name for name in reader.load(dbtable=table).columns}
-        column = f'"{found.get(time_column.lower(), time_column)}"'
+        found = {name.lower(): name for name in reader.load(dbtable=checked_name(table)).columns}
+        if time_column.lower() not in found:
+            raise ValueError(f"{table} has no column {time_column!r}")
+        column = f'"{found[time_column.lower()]}"'
         span = reader.load(dbtable=f"(SELECT MIN({column}) AS oldest, MAX({column}) AS newest FROM {table}) span")
         first, last = span.select(utc_date("oldest"), F.date_add(utc_date("newest"), 1)).first()
         if first is None:
@@ -69,6 +59,10 @@ class Database:
         bounds = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self.connections}
         return reader.load(dbtable=table, partitionColumn=column, **bounds)
 
+    def load(self, rows: DataFrame, table: str) -> None:
+        """Append rows to an existing table. Each task commits its own, so load a staging table this way."""
+        rows.write.format("jdbc").options(**self.options).save(dbtable=checked_name(table), mode="append")
+
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
         with self._transaction() as running:
@@ -76,15 +70,21 @@ class Database:
                 running.execute(statement)
 
     def count(self, table: str, condition: str = "1 = 1") -> int:
+        """The number of rows that meet a condition, as counted by the database."""
         with self._transaction() as running:
-            selected = running.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {condition}")
+            selected = running.executeQuery(f"SELECT COUNT(*) FROM {checked_name(table)} WHERE {condition}")
             selected.next()
             return selected.getLong(1)
 
     def has_table(self, table: str) -> bool:
-        with suppress(Py4JJavaError):
-            return self.count(table, "1 = 0") == 0
-        return False
+        """Whether a table can be read. A database that cannot be reached is an error, not a missing table."""
+        with self._transaction() as running:
+            try:
+                running.executeQuery(f"SELECT 1 FROM {checked_name(table)} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                running.getConnection().rollback()
+                return False
+        return True
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -101,6 +101,13 @@ class Database:
             connection.commit()
 
 
+def checked_name(table: str) -> str:
+    """The name, if it is safe to put into SQL. Table names may come from a hand-kept catalog."""
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"{table!r} is not a plain table name")
+    return table
+
+
 def session_options(spark: SparkSession) -> dict[str, str]:
     """The JDBC options set on the session as ``spark.barloom.jdbc.<option>``."""
     settings = spark.conf.getAll.items()
@@ -109,7 +116,10 @@ def session_options(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
-    """The session's database or, for a local trial without one, an in-memory Derby that ends with the block."""
+    """The session's database or, for a local trial without one, an in-memory Derby that ends with the block.
+
+    The embedded database opens no port and only this process sees it, so it cannot serve a cluster.
+    """
     options = session_options(spark)
     if options or not runs_locally(spark):
         yield Database(spark, options)
@@ -123,75 +133,3 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
-
-
-def read_listed_bars(database: Database, catalog: DataFrame) -> DataFrame:
-    """The bars of the catalog's series, from the database tables that it names.
-
-    A table with a ``symbol`` column may serve any number of series; one without must serve just one.
-    """
-    place = ["schema_name", "source_table", "bucket_column", "timeframe"]
-    sources = catalog.groupBy(*place).agg(F.min("symbol"), F.max("symbol")).take(_MAX_SOURCE_TABLES + 1)
-    if not 0 < len(sources) <= _MAX_SOURCE_TABLES:
-        raise ValueError(f"the catalog must name between 1 and {_MAX_SOURCE_TABLES} source tables")
-    frames = {frame.label: frame for frame in TIMEFRAMES}
-    tables = []
-    for schema, table, bucket_column, timeframe, first_symbol, last_symbol in sources:
-        frame = replace(frames[timeframe], table=f"{schema}.{table}", bucket_column=bucket_column.lower())
-        source = database.read(frame.table, bucket_column)
-        shared = "symbol" in map(str.lower, source.columns)
-        if not shared and first_symbol != last_symbol:
-            raise SchemaError(f"{frame.table} is listed for several symbols but has no symbol column")
-        tables.append(normalize_bars(source, frame, None if shared else first_symbol))
-    return union_series(tables).join(catalog, SERIES_KEY, "left_semi")
-
-
-def publish_indicators(database: Database, table: str, rows: DataFrame) -> None:
-    """Upsert indicator rows, one per bar, into ``table``, which is created if need be.
-
-    Executors load a staging table in parallel, and one transaction then applies it, so readers see all
-    of the rows or none. NaN and infinities are stored as null.
-    """
-    digest = F.sha1(F.to_json(F.array(*SERIES_KEY)))
-    sent = Observation()
-    outgoing = (
-        finite_indicators(rows)
-        .withColumn("series_digest", digest)
-        .select(*_COLUMN_TYPES)
-        .repartition(database.connections, *_KEY)
-        .sortWithinPartitions(*_KEY)
-        .observe(sent, F.count("*").alias("rows"))
-    )
-    same_key = " AND ".join(f't."{name}" = s."{name}"' for name in _KEY)
-    overwrite = ", ".join(f'"{name}" = s."{name}"' for name in [*INDICATORS, "updated_at"])
-
-    with _staging_table(database, table) as loaded, _staging_table(database, table) as deduplicated:
-        outgoing.write.format("jdbc").options(**database.options).save(dbtable=loaded, mode="append")
-        source = loaded
-        if database.count(loaded) != sent.get["rows"]:
-            # A task was lost after its commit and ran again.
-            database.execute(f"INSERT INTO {deduplicated} SELECT DISTINCT * FROM {loaded}")
-            source = deduplicated
-        create = f"CREATE TABLE {table} ({_COLUMNS}, PRIMARY KEY ({_quoted(_KEY)}))"
-        update = f"MERGE INTO {table} t USING {source} s ON {same_key} WHEN MATCHED THEN UPDATE SET {overwrite}"
-        insert = f"""INSERT INTO {table} ({_quoted(_COLUMN_TYPES)})
-            SELECT * FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"""
-        database.execute(update if database.has_table(table) else create, insert)
-
-
-def read_indicators(database: Database, table: str) -> DataFrame:
-    return conform(database.read(table, "date_time"), INDICATOR_ROWS, table)
-
-
-@contextmanager
-def _staging_table(database: Database, beside: str) -> Iterator[str]:
-    name = f"{beside}_{uuid.uuid4().hex[:12]}"
-    database.execute(f"CREATE TABLE {name} ({_COLUMNS})")
-    try:
-        yield name
-    finally:
-        database.execute(f"DROP TABLE {name}")
-
-
-def _quoted(columns: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in columns)

@@ -1,157 +1,94 @@
-"""Atomic upserts on plain Parquet.
+"""Upserts that do not rewrite the history.
 
-A refresh changes three rows per series, so it must not rewrite the history, and all its rows must take
-effect together. An upsert therefore writes only its own rows, to a new folder, and then publishes a
-small numbered file that lists the folders now making up the table::
-
-    <table>/data/<id>/                 a full set of rows, or a set of changes
-    <table>/versions/0000000007.json
-
-Readers lay the changes over the full set. A job that stops half-way has published nothing.
+A refresh changes three rows per series. An upsert therefore writes only its own rows, and readers lay
+these changes over the last full set of rows.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import deque
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators.history import latest_per_key
-from barloom.storage import Folder
+from barloom.sources.versioned_table import VersionedTable
 
 # An upserted row that is true in this optional column takes its key out of the table.
 REMOVED = "_removed"
 
-_VERSION = "_version"
-_MAX_CHANGE_FOLDERS = 16
-_KEPT_VERSIONS = 64
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer has changed or claimed the table since this one opened it."""
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    base: str | None = None
-    changes: Sequence[str] = ()
-    last_batch: int = -1
+_RANK = "_rank"
 
-    @property
-    def folders(self) -> set[str]:
-        return {self.base, *self.changes} - {None}
 
-    @property
-    def file_name(self) -> str:
-        return f"{self.number:010d}.json"
+class KeyedTable(VersionedTable):
+    """A table with one row per key. Its files are sorted by the last key column.
 
-
-class KeyedTable:
-    """A table with one row per key, as of the version that this object opened or last wrote.
-
-    Files are sorted by the last key column. Make that the time, so that filters on it skip most pages.
+    Args:
+        ranked_by: a column that numbers a key's states, such as a revision. The highest number then wins,
+            whenever it was written, so an upsert need not look at the table. By default the last write wins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        ranked_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, sorted_by=key[-1])
         self.key = list(key)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._spark = spark
-        self._data = Folder(spark, f"{path}/data")
-        self._versions = Folder(spark, f"{path}/versions")
-        newest = self._newest_file()
-        self._current = _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
-        self._own_versions: deque[_Version] = deque()
-        self._own_folders: set[str] = set()
-
-    @property
-    def exists(self) -> bool:
-        """Whether rows, even none, have ever been written."""
-        return self._current.base is not None
-
-    def has_applied(self, batch: int) -> bool:
-        return batch <= self._current.last_batch
+        self._ranked_by = ranked_by
 
     def read(self) -> DataFrame:
+        base, changes = self._current.base, self._current.changes
+        if not changes:
+            return self._scan([base] if base else [], self.schema)
+        changed = self._present(self._combine(changes))
+        if not base:
+            return changed
+        unchanged = self._scan([base], self.schema).join(self._scan(changes, self.schema), self.key, "left_anti")
+        return changed.unionByName(unchanged)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest upsert, read back, so that a job need not compute them twice."""
+        newest = list(self._current.changes)[-1:]
+        return self._present(self._combine(newest)) if newest else self.read()
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill a table that does not exist yet with rows that any upsert overrides. Otherwise do nothing."""
         if not self.exists:
-            return self._spark.createDataFrame([], self.schema).where(F.lit(False))
-        base = self._spark.read.schema(self.schema).parquet(self._data.child(self._current.base))
-        if not self._current.changes:
-            return base
-        changes = self._read_changes()
-        unchanged = base.join(changes, self.key, "left_anti")
-        changed = self._latest(changes).where(~F.col(REMOVED))
-        return unchanged.select(*self.schema.names).unionByName(changed.select(*self.schema.names))
+            self._publish(base=self._write(self._typed(rows)))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert new keys and overwrite known ones unconditionally. ``rows`` must hold each key once.
+        """Insert new keys and overwrite known ones. ``rows`` must hold each key once.
 
         Args:
             batch: a rising number for work that may be repeated. A batch already applied is skipped.
         """
-        if batch is not None and self.has_applied(batch):
+        if self.has_applied(batch):
             return
-        if len(self._current.changes) >= _MAX_CHANGE_FOLDERS:
-            self._publish(changes=[self._write(self._latest(self._read_changes()))])
-
-        last_batch = self._current.last_batch if batch is None else batch
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        if self.exists:
-            version = F.lit(self._current.number + 1).cast("long")
-            folder = self._write(rows.select(*typed, removed.alias(REMOVED), version.alias(_VERSION)))
-            self._publish(changes=[*self._current.changes, folder], last_batch=last_batch)
+        removed = REMOVED if REMOVED in rows.columns else "false"
+        if self.exists or self._ranked_by:
+            rank = self._ranked_by or self._current.number
+            self._add_changes(self._typed(rows, f"{removed} AS {REMOVED}", f"bigint({rank}) AS {_RANK}"), batch)
         else:
-            self._publish(base=self._write(rows.where(~removed).select(*typed)), last_batch=last_batch)
-
-    def claim(self) -> None:
-        """Become the only writer: the next write of whoever opened the table earlier will fail."""
-        self._publish()
+            self._publish(batch, base=self._write(self._typed(rows.where(f"NOT {removed}"))))
 
     def compact(self) -> None:
-        """Fold the changes into a new full set, laid out by time. Run it now and then to keep reads cheap."""
-        self._publish(base=self._write(self.read().repartitionByRange(*reversed(self.key))), changes=[])
-
-    def _read_changes(self) -> DataFrame:
-        schema = StructType(list(self.schema)).add(REMOVED, "boolean").add(_VERSION, "long")
-        return self._spark.read.schema(schema).parquet(*map(self._data.child, self._current.changes))
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.key, _VERSION) if len(self._current.changes) > 1 else changes
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.sortWithinPartitions(self.key[-1]).write.parquet(self._data.child(folder))
-        self._own_folders.add(folder)
-        return folder
-
-    def _newest_file(self) -> str | None:
-        return max((name for name in self._versions.names() if name.endswith(".json")), default=None)
-
-    def _publish(self, **changed) -> None:
-        version = replace(self._current, number=self._current.number + 1, **changed)
-        overtaken = ConcurrentWriteError(f"another writer has taken over {self._versions.path}")
-        if self._newest_file() not in (None, self._current.file_name):
-            raise overtaken
-        try:
-            self._versions.create_text(version.file_name, json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise overtaken from error
-        self._current = version
-        self._own_versions.append(version)
-        self._expire()
-
-    def _expire(self) -> None:
-        """Keep a long-running writer from piling up files, by removing those of its own that are long out of use."""
-        if len(self._own_versions) > _KEPT_VERSIONS:
-            expired = self._own_versions.popleft()
-            self._versions.remove(expired.file_name)
-            for folder in (expired.folders - self._own_versions[0].folders) & self._own_folders:
-                self._data.remove(folder)
-                self._own_folders.remove(folder)
+        """Fold all changes into one set of files, laid out by time. Run it now and then to keep reads cheap."""
+        changes, layout = self._current.changes, self.key[::-1]
+        if self._ranked_by:
+            # The ranks must outlive the compaction, or an old state that came again would win.
+            folded = self._write(self._combine(changes).repartitionByRange(*layout))
+            self._publish(changes={folded: sum(changes.values())})
+        else:
+            self._publish(base=self._write(self.read().repartitionByRange(*layout)), changes={})
+
+    def _combine(self, folders: Collection[str]) -> DataFrame:
+        changes = self._scan(folders, StructType(list(self.schema)).add(REMOVED, "boolean").add(_RANK, "long"))
+        return latest_per_key(changes, self.key, _RANK) if len(folders) > 1 else changes
+
+    def _present(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(REMOVED)).select(*self.schema.names)

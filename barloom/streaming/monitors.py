@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import CCI_EXTREME, zone
@@ -29,27 +29,29 @@ class ZoneAlertService(OnceOnlyService):
 
     feeds = {"indicator_writes": schemas.INDICATOR_WRITES}
     message_number = "write_id"
+    event_time = "date_time"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         per_zone = ", ".join(f"first_{z} struct<write_id: long, updated_at: timestamp>, hits_{z} long" for z in _ZONES)
         watch = f"{schemas.BAR_KEY_COLUMNS}, newest struct<write_id: long, zone_name: string>, {per_zone}"
         alert = "zone_name string, first_write_id long, raised_at timestamp, hits long, still_holds boolean"
-        self.watched = self.table("watched_bars", watch, BAR_KEY)
-        self.alerts = self.table("alerts", f"{schemas.BAR_KEY_COLUMNS}, {alert}", ["zone_name", *BAR_KEY])
+        self.watched = self.keyed_table("watched_bars", watch, BAR_KEY)
+        self.alerts = self.keyed_table("alerts", f"{schemas.BAR_KEY_COLUMNS}, {alert}", ["zone_name", *BAR_KEY])
 
     def stream(self, writes: DataFrame) -> DataFrame:
         by_slowd, index = zone("slowd"), finite("cci9")
         by_index = F.when(index > CCI_EXTREME, "overbought").when(index < -CCI_EXTREME, "oversold")
-        return writes.select("write_id", *BAR_KEY, "updated_at", F.when(by_slowd == by_index, by_slowd).alias("zone_name"))
+        by_both = F.when(by_slowd == by_index, by_slowd)
+        return writes.select("write_id", *BAR_KEY, "updated_at", by_both.alias("zone_name"))
 
-    def take(self, fresh: DataFrame, rows: DataFrame, batch: int) -> None:
+    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
         totals = {"newest": Total.max(F.struct("write_id", "zone_name"))}
         for name in _ZONES:
             hit = F.col("zone_name") == name
             totals[f"first_{name}"] = Total.min(F.when(hit, F.struct("write_id", "updated_at")))
             totals[f"hits_{name}"] = Total.count(hit)
-        stored = self.watched.read().where(F.col("date_time") >= earliest(rows, "date_time"))
+        stored = self.watched.read().where(F.col("date_time") >= since)
         bars = add_earlier(total_by(fresh, BAR_KEY, totals), stored, BAR_KEY, totals)
 
         alerts = [
@@ -84,8 +86,8 @@ class PublishLagService(Service):
         self.max_lag = max_lag
         event = "symbol string, date_time timestamp, is_quote boolean, number long, at timestamp"
         match = "seq long, symbol string, date_time timestamp, revision long, lag_micros long"
-        self.events = self.table("events", event, ["is_quote", "number", "at"])
-        self.matches = self.table("matches", match, ["seq"])
+        self.events = self.log_table("events", event, sorted_by="at")
+        self.matches = self.keyed_table("matches", match, ["seq"])
 
     def stream(self, ticks: DataFrame, revisions: DataFrame) -> DataFrame:
         receipts = ticks.select("symbol", time_bucket("ts", SIX_HOURS.width), F.lit(True), "seq", "received_at")
@@ -98,21 +100,22 @@ class PublishLagService(Service):
         bar, is_quote, at = ["symbol", "date_time"], F.col("is_quote"), F.col("at")
         earlier = self.events.read().where(at >= shift(earliest(rows, at), -self.max_lag))
         republished = rows.where(~is_quote).groupBy(*bar).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
-        reopened = earlier.where(is_quote).join(republished, bar).where(at.between(shift("_first", -self.max_lag), F.col("_last")))
+        could_match = at.between(shift("_first", -self.max_lag), F.col("_last"))
+        reopened = earlier.where(is_quote).join(republished, bar).where(could_match)
 
         matched = asof_join(
-            rows.where(is_quote).unionByName(reopened.select(*rows.columns)).distinct(),
-            rows.unionByName(earlier).where(~is_quote).distinct(),
+            rows.where(is_quote).unionByName(reopened.select(*rows.columns)),
+            rows.unionByName(earlier).where(~is_quote),
             bar,
-            row_time="at",
-            row_id="number",
-            event_time="at",
+            row_order=("at", "number"),
+            event_order=("at", "number"),
             best=F.struct(at, "number"),
             forward=True,
         )
-        lags = {"seq": F.col("number"), "revision": F.col("match.number"), "lag_micros": elapsed_micros(at, "match.at")}
-        self.matches.upsert(matched.withColumns(lags).where(F.col("lag_micros") <= micros(self.max_lag)), batch)
-        self.events.upsert(rows.distinct(), batch)
+        lag = elapsed_micros(at, "match.at")
+        found = {"seq": F.col("number"), "revision": F.col("match.number"), "lag_micros": lag}
+        self.matches.upsert(matched.where(lag <= micros(self.max_lag)).withColumns(found), batch)
+        self.events.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import time_bucket
-from barloom.operators.bars import clean_bars, is_complete
-from barloom.operators.history import heal_tail, lookback_from, near_newest
+from barloom.operators.bars import is_complete
+from barloom.operators.history import heal_tail, latest_per_key, lookback_from, near_newest
 from barloom.operators.indicators import add_indicators, indicator_rows
-from barloom.operators.rollup import GROWING_BAR_COLUMNS, add_open_and_close, price_totals, usable_ticks
+from barloom.operators.quotes import usable_ticks
+from barloom.operators.rollup import GROWING_BAR_COLUMNS, add_open_and_close, price_totals
 from barloom.operators.series import BAR_SERIES, Series
 from barloom.operators.totals import add_earlier, total_by
 from barloom.plans.bar_tables import current_bar_table, merge_revisions
@@ -20,46 +21,75 @@ from barloom.sources import schemas
 from barloom.sources.keyed_table import REMOVED
 from barloom.streaming.service import Service, earliest
 
+_LOOKBACK_BAR = ["date_time", "high", "low", "close", "revision"]
+_LOOKBACKS = """
+    symbol string, timeframe string,
+    bars array<struct<date_time: timestamp, high: double, low: double, close: double, revision: long>>
+"""
+# Two computations of an index from the same bars differ by no more than this.
+_INDEX_NOISE = 1e-6
+
 
 class RefreshService(Service):
     """Merges bar revisions into a table of current bars, and refreshes the series that they touch.
 
     As in the batch refresh, only the forming bar and the heal window are rewritten. A series looks back
-    from its own newest bar, so the outcome does not depend on when a cycle runs.
+    from its own newest bar, so the outcome does not depend on when a cycle runs. The few dozen bars in
+    that lookback are the job's state, one row per series, so a cycle never reads the bar history.
+
+    Args:
+        history: the bars from which to start. They are read on the job's first run only.
     """
 
     feeds = {"bar_revisions": schemas.REVISIONS}
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None, periods: Periods = STANDARD) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, history: DataFrame | None = None, periods: Periods = STANDARD
+    ) -> None:
         super().__init__(spark, folder)
         self.periods = periods
         self.bars = self.keep(current_bar_table(spark, folder, history))
+        self.lookbacks = self.keyed_table("lookbacks", _LOOKBACKS, SERIES_KEY)
         self.indicators = self.keep(indicator_table(spark, folder))
+        if self.bars.exists and not self.lookbacks.exists:
+            self.lookbacks.start_from(self._pack(self.bars.read()))
 
     def stream(self, revisions: DataFrame) -> DataFrame:
         return revisions.where(F.col("timeframe").isin([frame.label for frame in TIMEFRAMES]))
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
-        merge_revisions(self.bars, rows, since=earliest(rows, "date_time"))
-        recent = _recent_bars(self.bars.read(), rows, self.periods)
-        self.publish(refresh_rows_from_newest(recent, self.periods), batch)
+        merge_revisions(self.bars, rows, batch)
+        revised = self.bars.last_written().select(*SERIES_KEY, *_LOOKBACK_BAR)
+        known = _unpack(self.lookbacks.read().join(revised, SERIES_KEY, "left_semi"))
+        merged = latest_per_key(revised.unionByName(known).repartition(*SERIES_KEY), BAR_KEY, "revision")
+        self.lookbacks.upsert(self._pack(merged), batch)
+
+        computed = add_indicators(_unpack(self.lookbacks.last_written()), self.periods)
+        self.publish(indicator_rows(heal_tail(computed, self.periods)), batch)
 
     def publish(self, refreshed: DataFrame, batch: int) -> None:
+        """Write a cycle's indicator rows. Override it to send them elsewhere too, such as to a database."""
         self.indicators.upsert(refreshed, batch)
 
     def result(self) -> DataFrame:
         return _live_rows(self.indicators.read(), self.periods).select(*BAR_KEY, *INDICATORS)
 
+    def _pack(self, bars: DataFrame) -> DataFrame:
+        in_lookback = near_newest(bars, self.periods)
+        return in_lookback.groupBy(*SERIES_KEY).agg(F.collect_list(F.struct(*_LOOKBACK_BAR)).alias("bars"))
+
 
 class LoggedRefreshService(RefreshService):
     """The refresh service, with a log of every value that it publishes."""
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None, periods: Periods = STANDARD) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, history: DataFrame | None = None, periods: Periods = STANDARD
+    ) -> None:
         super().__init__(spark, folder, history, periods)
-        self.log = self.table("log", f"cycle long, {schemas.INDICATOR_ROWS.toDDL()}", ["cycle", *BAR_KEY])
+        self.log = self.log_table("log", f"cycle long, {schemas.INDICATOR_ROWS.toDDL()}", sorted_by="cycle")
 
     def publish(self, refreshed: DataFrame, batch: int) -> None:
-        self.log.upsert(refreshed.withColumn("cycle", F.lit(batch)), batch)
+        self.log.append(refreshed.withColumn("cycle", F.lit(batch)), batch)
         super().publish(self.log.read().where(F.col("cycle") == batch), batch)
 
     def result(self) -> DataFrame:
@@ -72,7 +102,7 @@ class LoggedRefreshService(RefreshService):
         present = add_indicators(self.bars.read().join(self.log.read(), SERIES_KEY, "left_semi"), self.periods)
         healed = BAR_SERIES.next("date_time", self.periods.healed_bars).isNull()
         present = present.select(*BAR_KEY, healed.alias("_healed"), F.struct(*INDICATORS).alias("_now"))
-        allowed = {"slowd": 100 * self.periods.tolerance, "cci3": 1e-6, "cci9": 1e-6}
+        allowed = {"slowd": 100 * self.periods.tolerance, "cci3": _INDEX_NOISE, "cci9": _INDEX_NOISE}
         status = F.when(F.isnotnull("replaced_in_cycle"), "overwritten").when(F.col("_healed"), "current")
         for name, margin in allowed.items():
             then, now = F.col(name), F.col(f"_now.{name}")
@@ -101,14 +131,15 @@ class RepairService(Service):
         self.indicators = self.keep(indicator_table(spark, folder))
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
-        merge_revisions(self.bars, rows, since=earliest(rows, "date_time"))
-        touched = rows.groupBy(*SERIES_KEY).agg(F.min("date_time").alias("_oldest_revised"))
-        bars = self.bars.read().join(touched, SERIES_KEY)
-        affected = F.col("date_time") >= F.col("_oldest_revised")
-        rewritten = indicator_rows(add_indicators(clean_bars(bars), self.periods).where(affected))
-        removed = bars.where(affected & ~is_complete()).select(*BAR_KEY, F.lit(True).alias(REMOVED))
-        changes = rewritten.withColumn(REMOVED, F.lit(False)).unionByName(removed, allowMissingColumns=True)
-        self.indicators.upsert(changes, batch)
+        merge_revisions(self.bars, rows, batch)
+        revised = self.bars.last_written()
+        oldest = revised.groupBy(*SERIES_KEY).agg(F.min("date_time").alias("_oldest_revised"))
+        # A semi join moves down to the scan, so the other series are dropped before any shuffle.
+        bars = self.bars.read().join(revised, SERIES_KEY, "left_semi").withColumn(REMOVED, ~is_complete())
+        # Incomplete bars form a series of their own, which keeps them out of the others' windows.
+        computed = add_indicators(bars, self.periods, BAR_SERIES.within(REMOVED))
+        affected = computed.join(oldest, SERIES_KEY).where(F.col("date_time") >= F.col("_oldest_revised"))
+        self.indicators.upsert(affected.withColumn("updated_at", F.current_timestamp()), batch)
 
     def result(self) -> DataFrame:
         return self.indicators.read().select(*BAR_KEY, *INDICATORS)
@@ -125,7 +156,7 @@ class TickIndicatorService(Service):
     def __init__(self, spark: SparkSession, folder: str, periods: Periods = STANDARD) -> None:
         super().__init__(spark, folder)
         self.periods = periods
-        self.bars = self.table("bars", f"{schemas.BAR_KEY_COLUMNS}, {GROWING_BAR_COLUMNS}", BAR_KEY)
+        self.bars = self.keyed_table("bars", f"{schemas.BAR_KEY_COLUMNS}, {GROWING_BAR_COLUMNS}", BAR_KEY)
         self.indicators = self.keep(indicator_table(spark, folder))
 
     def stream(self, ticks: DataFrame) -> DataFrame:
@@ -133,23 +164,24 @@ class TickIndicatorService(Service):
         return usable_ticks(ticks).withColumns(bar)
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
-        totals = price_totals()
-        stored = self.bars.read().where(F.col("date_time") >= earliest(rows, "date_time"))
-        self.bars.upsert(add_open_and_close(add_earlier(total_by(rows, BAR_KEY, totals), stored, BAR_KEY, totals)), batch)
-        recent = _recent_bars(self.bars.read(), rows, self.periods)
-        self.indicators.upsert(refresh_rows_from_newest(recent, self.periods), batch)
+        totals, since = price_totals(), earliest(rows, "date_time")
+        stored = self.bars.read().where(F.col("date_time") >= since)
+        grown = add_earlier(total_by(rows, BAR_KEY, totals), stored, BAR_KEY, totals)
+        self.bars.upsert(add_open_and_close(grown), batch)
+
+        # No touched symbol's newest bar is older than the batch, so no lookback starts before this.
+        recent = self.bars.read().where(F.col("date_time") >= lookback_from(since, self.periods, SIX_HOURS))
+        touched = recent.join(self.bars.last_written(), "symbol", "left_semi")
+        self.indicators.upsert(refresh_rows_from_newest(touched, self.periods), batch)
 
     def result(self) -> DataFrame:
         return _live_rows(self.indicators.read(), self.periods).select("symbol", "date_time", *INDICATORS)
 
 
+def _unpack(lookbacks: DataFrame) -> DataFrame:
+    return lookbacks.select(*SERIES_KEY, F.inline("bars"))
+
+
 def _live_rows(published: DataFrame, periods: Periods) -> DataFrame:
     """The rows that a refresh keeps right. Older ones stay as they were when they left the heal window."""
     return heal_tail(near_newest(published, periods), periods)
-
-
-def _recent_bars(bars: DataFrame, changed: DataFrame, periods: Periods) -> DataFrame:
-    """Enough bars to refresh the changed series, whose newest bar is no older than their newest changed one."""
-    touched = changed.groupBy(*SERIES_KEY).agg(lookback_from(F.max("date_time"), periods).alias("_needed_from"))
-    scanned = bars.where(F.col("date_time") >= earliest(touched, "_needed_from"))
-    return scanned.join(touched, SERIES_KEY).where(F.col("date_time") >= F.col("_needed_from"))

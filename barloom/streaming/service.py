@@ -11,10 +11,12 @@ from datetime import timedelta
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from barloom.sources.keyed_table import ConcurrentWriteError, KeyedTable
+from barloom.functions.times import from_micros
+from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.versioned_table import ConcurrentWriteError, LogTable, VersionedTable
 
 DEFAULT_PAUSE = timedelta(seconds=5)
 
@@ -23,12 +25,20 @@ _LOG = logging.getLogger(__name__)
 
 def read_feed(spark: SparkSession, inbox: str, schema: StructType, files_per_cycle: int = 10_000) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under ``inbox``. A backlog is taken in several cycles."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_cycle, recursiveFileLookup=True).parquet(inbox)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_cycle, recursiveFileLookup=True)
+    return reader.parquet(inbox)
+
+
+def triggered(writer: DataStreamWriter, pause: timedelta | None) -> DataStreamWriter:
+    """Start a cycle every ``pause``. Without a pause, work off what has arrived and then stop."""
+    if pause is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{pause // timedelta(milliseconds=1)} milliseconds")
 
 
 def earliest(rows: DataFrame, moment: Column | str) -> Column:
     """The least ``moment`` as a constant, so that a filter on it reaches the scan of a stored table."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min(moment))).first()[0]).cast("long"))
+    return from_micros(rows.agg(F.unix_micros(F.min(moment))).first()[0])
 
 
 class Service(ABC):
@@ -46,7 +56,7 @@ class Service(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._tables: list[KeyedTable] = []
+        self._tables: list[VersionedTable] = []
 
     @abstractmethod
     def cycle(self, rows: DataFrame, batch: int) -> None:
@@ -70,20 +80,21 @@ class Service(ABC):
             table.claim()
         feeds = [read_feed(self.spark, f"{inbox}/{name}", schema) for name, schema in self.feeds.items()]
         writer = self.stream(*feeds).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        if pause is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{pause // timedelta(milliseconds=1)} milliseconds")
-        return writer.foreachBatch(self.cycle).start()
+        return triggered(writer, pause).foreachBatch(self.cycle).start()
 
-    def keep(self, table: KeyedTable) -> KeyedTable:
+    def keep[Table: VersionedTable](self, table: Table) -> Table:
         """Count a table among those that this job alone may write."""
         self._tables.append(table)
         return table
 
-    def table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
+        """Open a table in the job's folder that holds one row per key."""
         return self.keep(KeyedTable(self.spark, f"{self.folder}/{name}", schema, key))
 
+    def log_table(self, name: str, schema: StructType | str, sorted_by: str) -> LogTable:
+        """Open a table in the job's folder that only grows."""
+        return self.keep(LogTable(self.spark, f"{self.folder}/{name}", schema, sorted_by))
+
 
 def keep_running(
     make_service: Callable[[], Service], inbox: str, pause: timedelta | None = DEFAULT_PAUSE, max_failures: int = 10

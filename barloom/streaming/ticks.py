@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import fast_k
 from barloom.functions.numbers import is_usable_price
 from barloom.functions.times import bucket_number, elapsed_micros, micros, shift, time_bucket, timeframe_width
-from barloom.operators.rollup import BAR_VALUES, GROWING_BAR_COLUMNS, add_open_and_close, bar_totals, usable_ticks
+from barloom.operators.quotes import usable_ticks
+from barloom.operators.rollup import BAR_VALUES, GROWING_BAR_COLUMNS, add_open_and_close, bar_totals
 from barloom.operators.series import Series
 from barloom.operators.totals import add_earlier, merge_by, total_by
 from barloom.settings import BAR_KEY, STANDARD, TIMEFRAMES, Periods
 from barloom.sources import schemas
 from barloom.sources.keyed_table import REMOVED
 from barloom.streaming.ledger import OnceOnlyService
-from barloom.streaming.service import earliest
 
 
 class TickBarService(OnceOnlyService):
@@ -29,55 +29,73 @@ class TickBarService(OnceOnlyService):
 
     feeds = {"price_ticks": schemas.TICKS}
     message_number = "seq"
+    event_time = "received_at"
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods = STANDARD) -> None:
         super().__init__(spark, folder)
         self.periods = periods
-        self.bars = self.table("bars", f"{schemas.BAR_KEY_COLUMNS}, {GROWING_BAR_COLUMNS}, tick_count long", BAR_KEY)
-        self.late_ticks = self.table("late_ticks", f"timeframe string, {schemas.TICKS.toDDL()}", ["timeframe", "seq"])
+        bar = f"{schemas.BAR_KEY_COLUMNS}, {GROWING_BAR_COLUMNS}, tick_count long"
+        late_tick = f"timeframe string, {schemas.TICKS.toDDL()}"
+        self.bars = self.keyed_table("bars", bar, BAR_KEY)
+        self.late_ticks = self.keyed_table("late_ticks", late_tick, ["timeframe", "seq"])
 
     def stream(self, ticks: DataFrame) -> DataFrame:
         return usable_ticks(ticks)
 
-    def take(self, fresh: DataFrame, rows: DataFrame, batch: int) -> None:
-        late = elapsed_micros("date_time", "received_at") >= self.periods.healed_bars * timeframe_width()
-        self.late_ticks.upsert(_in_every_timeframe(rows).where(late).distinct(), batch)
+    def cycle(self, rows: DataFrame, batch: int) -> None:
+        self.late_ticks.upsert(self._in_every_timeframe(rows).where("late").distinct(), batch)
+        super().cycle(rows, batch)
 
+    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
         totals = bar_totals()
-        stored = self.bars.read().where(F.col("date_time") >= earliest(_in_every_timeframe(rows).where(~late), "date_time"))
-        added = total_by(_in_every_timeframe(fresh).where(~late), BAR_KEY, totals)
-        self.bars.upsert(add_open_and_close(add_earlier(added, stored, BAR_KEY, totals)), batch)
+        longest_wait = self.periods.healed_bars * max(frame.width for frame in TIMEFRAMES)
+        still_open = self.bars.read().where(F.col("date_time") > shift(since, -longest_wait))
+        added = total_by(self._in_every_timeframe(fresh).where(~F.col("late")), BAR_KEY, totals)
+        self.bars.upsert(add_open_and_close(add_earlier(added, still_open, BAR_KEY, totals)), batch)
 
     def result(self) -> DataFrame:
         return self.bars.read().select(*BAR_KEY, *BAR_VALUES)
 
+    def _in_every_timeframe(self, ticks: DataFrame) -> DataFrame:
+        wait = self.periods.healed_bars * timeframe_width()
+        return (
+            ticks.withColumn("timeframe", F.explode(F.lit([frame.label for frame in TIMEFRAMES])))
+            .withColumn("date_time", time_bucket("ts", timeframe_width()))
+            .withColumn("late", elapsed_micros("date_time", "received_at") >= wait)
+        )
+
 
 class SlidingRangeService(OnceOnlyService):
     """Keeps each symbol's high, low and last price over windows of ``length`` that start every ``slide``."""
 
     feeds = {"price_ticks": schemas.TICKS}
     message_number = "seq"
+    event_time = "ts"
 
     def __init__(
-        self, spark: SparkSession, folder: str, length: timedelta = timedelta(hours=24), slide: timedelta = timedelta(hours=6)
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: timedelta = timedelta(hours=24),
+        slide: timedelta = timedelta(hours=6),
     ) -> None:
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
         super().__init__(spark, folder)
         self.length, self.slide = length, slide
         schema = f"symbol string, window_start timestamp, {GROWING_BAR_COLUMNS}, tick_count long, fastk double"
-        self.windows = self.table("windows", schema, ["symbol", "window_start"])
+        self.windows = self.keyed_table("windows", schema, ["symbol", "window_start"])
 
     def stream(self, ticks: DataFrame) -> DataFrame:
         return usable_ticks(ticks).drop("received_at")
 
-    def take(self, fresh: DataFrame, rows: DataFrame, batch: int) -> None:
+    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
         totals, key = bar_totals(), self.windows.key
         # Ticks are totalled per slide first, so that the totals and not the ticks are copied to each window.
         panes = total_by(fresh, ["symbol", time_bucket("ts", self.slide).alias("_pane")], totals)
         starts = [shift("_pane", -back * self.slide) for back in range(self.length // self.slide)]
         added = merge_by(panes.withColumn("window_start", F.explode(F.array(*starts))), key, totals)
-        stored = self.windows.read().where(F.col("window_start") > shift(earliest(rows, "ts"), -self.length))
+        stored = self.windows.read().where(F.col("window_start") > shift(since, -self.length))
         grown = add_open_and_close(add_earlier(added, stored, key, totals))
         self.windows.upsert(grown.withColumn("fastk", fast_k("close", "high", "low")), batch)
 
@@ -93,17 +111,18 @@ class SessionService(OnceOnlyService):
 
     feeds = {"price_ticks": schemas.TICKS}
     message_number = "seq"
+    event_time = "ts"
 
     def __init__(self, spark: SparkSession, folder: str, max_silence: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
         self.max_silence = max_silence
         schema = "symbol string, first_ts timestamp, last_ts timestamp, tick_count long, bad_ticks long"
-        self.sessions = self.table("sessions", schema, ["symbol", "last_ts"])
+        self.sessions = self.keyed_table("sessions", schema, ["symbol", "last_ts"])
 
     def stream(self, ticks: DataFrame) -> DataFrame:
         return ticks.select("seq", "symbol", "ts", (~is_usable_price("price")).alias("bad"))
 
-    def take(self, fresh: DataFrame, rows: DataFrame, batch: int) -> None:
+    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
         # Ticks within one bucket of that length always share a session, so the window below sees at most
         # one new row per bucket however busy the symbol is.
         spells = fresh.groupBy("symbol", bucket_number("ts", self.max_silence)).agg(
@@ -112,7 +131,7 @@ class SessionService(OnceOnlyService):
             F.count("*").alias("tick_count"),
             F.count_if("bad").alias("bad_ticks"),
         )
-        stored = self.sessions.read().where(F.col("last_ts") >= shift(earliest(rows, "ts"), -self.max_silence))
+        stored = self.sessions.read().where(F.col("last_ts") >= shift(since, -self.max_silence))
         parts = stored.withColumn("_stored_key", F.col("last_ts")).unionByName(
             spells.select(*stored.columns), allowMissingColumns=True
         )
@@ -138,8 +157,3 @@ class SessionService(OnceOnlyService):
 
     def result(self) -> DataFrame:
         return self.sessions.read()
-
-
-def _in_every_timeframe(ticks: DataFrame) -> DataFrame:
-    labelled = ticks.withColumn("timeframe", F.explode(F.lit([frame.label for frame in TIMEFRAMES])))
-    return labelled.withColumn("date_time", time_bucket("ts", timeframe_width()))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -58,7 +59,8 @@ def write_market(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
-def awkward_market(seed: int = 0) -> dict[str, list[tuple]]:
+def awkward_market(seed: int = 0, crowds: bool = True) -> dict[str, list[tuple]]:
+    """The rows of each table. Without ``crowds``, no row occurs more than twice."""
     draw = random.Random(seed)
     tables = {
         "price_ticks": _numbered_with_copies(draw, list(_ticks(draw))),
@@ -92,6 +94,8 @@ def awkward_market(seed: int = 0) -> dict[str, list[tuple]]:
         ],
     }
     for rows in tables.values():
+        if not crowds:
+            rows[:] = [row for row, copies in Counter(rows).items() for _ in range(min(copies, 2))]
         draw.shuffle(rows)
     return tables
 
@@ -109,7 +113,8 @@ def _ticks(draw: random.Random) -> Iterator[tuple]:
         busy = symbol in ("HOT", "FX")
         moment, price = BEFORE_1970 if symbol == "OLD" else MIDNIGHT - 5 * DAY, 100.0
         for step in range({"HOT": 900, "FX": 200, "THIN": 4}.get(symbol, 70)):
-            moment += 9 * DAY if symbol == "THIN" else draw.choices(pauses, [60, 3, 60, 25, 2, 8, 1, 0.4] if busy else None)[0]
+            odds = [60, 3, 60, 25, 2, 8, 1, 0.4] if busy else None
+            moment += 9 * DAY if symbol == "THIN" else draw.choices(pauses, odds)[0]
             if draw.random() < 0.1:
                 moment = moment.replace(minute=0, second=0, microsecond=0)
             if symbol != "FLAT" and not 300 < step < 450:
@@ -136,7 +141,8 @@ def _bars(draw: random.Random, width: timedelta, count: int) -> Iterator[tuple]:
             if draw.random() < 0.12 or (symbol == "hot" and 3 < back < 45):
                 continue
             follows = symbol in ("HOT", "TWIN", "TWIN2", "ß𝔸", "ß￥")
-            start, level = level, level + (shared_moves[back] + draw.randint(-9, 9) if follows else draw.randint(-90, 90))
+            move = shared_moves[back] + draw.randint(-9, 9) if follows else draw.randint(-90, 90)
+            start, level = level, level + move
             prices = _prices(draw, start, level)
             if symbol == "FLAT" or (symbol == "FX" and 20 < back < 50):
                 prices = (Decimal("0.1"),) * 4
@@ -168,7 +174,8 @@ def _readings(draw: random.Random, count: int, first_bar: int, last_bar: int) ->
         timeframe = draw.choices(["6h", "1d", "6h "], [12, 6, 1])[0]
         bar = MIDNIGHT + draw.randint(first_bar, last_bar) * WIDTHS.get(timeframe, HOUR)
         values = value(-10, 110, [20.0, 50.0, 80.0, 95.0]), value(-150, 150, [0.0]), value(-250, 250, [-100.0, 100.0])
-        yield draw.choice([*SYMBOLS[:5], *SYMBOLS[-4:], "HOT", "NO_BARS"]), timeframe, bar, *values, bar + draw.randint(0, 20) * HOUR
+        symbol = draw.choice([*SYMBOLS[:5], *SYMBOLS[-4:], "HOT", "NO_BARS"])
+        yield symbol, timeframe, bar, *values, bar + draw.randint(0, 20) * HOUR
 
 
 _INSTRUMENTS = [
@@ -188,6 +195,9 @@ _INSTRUMENTS = [
 ]
 
 _HEADER = "bucket_6h,open,high,low,close"
+# These damaged files and fields are made up for the tests.
+_BAD_TIMES = ["2023-02-29 00:00:00+00:00", "2023-01-01 00:00:00", "2023-1-1 0:0:0+00:00"]
+_BAD_PRICES = ["NaN", "n/a", "1e3", "+1", ".5", "5.", "٣", "1\t", "1\r\r"]
 _FILES = [
     ("HOT", "6h", None),
     ("HOT", "6h", ""),
@@ -209,8 +219,8 @@ _FILES = [
                 " ",
                 "2023-01-01 00:00:00+00:00,1,2,3",
                 "2023-01-01 00:00:00+00:00,1,2,3,4,5",
-                *[f"{time},1,2,3,4" for time in ["2023-02-29 00:00:00+00:00", "2023-01-01 00:00:00", "2023-1-1 0:0:0+00:00"]],
-                *[f"2023-01-03 00:00:00+00:00,1,2,3,{price}" for price in ["NaN", "n/a", "1e3", "+1", ".5", "5.", "٣", "1\t", "1\r\r"]],
+                *[f"{time},1,2,3,4" for time in _BAD_TIMES],
+                *[f"2023-01-03 00:00:00+00:00,1,2,3,{price}" for price in _BAD_PRICES],
                 "2024-02-29 23:59:59-00:30,,,,",
             ]
         ),

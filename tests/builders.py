@@ -35,7 +35,9 @@ def bucket(number: float) -> datetime:
     return START + number * timedelta(hours=6)
 
 
-def make_bars(spark: SparkSession, prices: Sequence[tuple], symbol: str = "A", buckets: Sequence[int] = ()) -> DataFrame:
+def make_bars(
+    spark: SparkSession, prices: Sequence[tuple], symbol: str = "A", buckets: Sequence[int] = ()
+) -> DataFrame:
     rows = [
         (symbol, "6h", bucket(number), *[None if price is None else float(price) for price in bar])
         for number, bar in zip(buckets or range(len(prices)), prices, strict=True)
@@ -47,7 +49,9 @@ def make_closes(spark: SparkSession, closes: Sequence[float | None]) -> DataFram
     return make_bars(spark, [(close,) * 4 for close in closes])
 
 
-def make_ticks(spark: SparkSession, ticks: Sequence[tuple[int, timedelta, float | None]], symbol: str = "A") -> DataFrame:
+def make_ticks(
+    spark: SparkSession, ticks: Sequence[tuple[int, timedelta, float | None]], symbol: str = "A"
+) -> DataFrame:
     """Ticks from their number, their time since ``START`` and their price."""
     rows = [(seq, symbol, START + offset, price, START + offset) for seq, offset, price in ticks]
     return spark.createDataFrame(rows, schemas.TICKS)

@@ -49,6 +49,12 @@ def awkward(strained: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return MarketData(strained, write_market(tmp_path_factory.mktemp("awkward"), awkward_market()))
 
 
+@pytest.fixture(scope="session")
+def split(strained: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> MarketData:
+    """Another awkward market, whose copies are too few to be aggregated away before its series are cut."""
+    return MarketData(strained, write_market(tmp_path_factory.mktemp("split"), awkward_market(seed=1, crowds=False)))
+
+
 @pytest.fixture(scope="session")
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> MarketData:
     return MarketData(spark, write_market(tmp_path_factory.mktemp("empty"), {}))

@@ -27,7 +27,8 @@ def test_refresh_takes_the_heal_count_and_survives_compaction(sample, tmp_path):
     main(["refresh", "--data", sample.folder, "--output", str(tmp_path), *AS_OF, "--heal-buckets", "0"], sample.spark)
     main(["compact", "--output", str(tmp_path)], sample.spark)
     stored = indicator_table(sample.spark, tmp_path).read()
-    assert set(tuples(stored.where(stored.updated_at == SNAPSHOT_TIME).groupBy("symbol", "timeframe").count(), "count")) == {(1,)}
+    written = stored.where(stored.updated_at == SNAPSHOT_TIME)
+    assert set(tuples(written.groupBy("symbol", "timeframe").count(), "count")) == {(1,)}
 
 
 def test_a_service_works_off_its_inbox(sample, tmp_path):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import time
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +13,9 @@ from pyspark.sql import DataFrameWriter
 from barloom.operators.history import in_lookback
 from barloom.plans.refresh import refresh_database
 from barloom.sources import schemas
-from barloom.sources.database import Database, configured_or_embedded, publish_indicators, read_indicators, read_listed_bars
+from barloom.sources.database import Database, configured_or_embedded
+from barloom.sources.database_tables import publish_indicators, read_indicators, read_listed_bars
+from barloom.streaming.polling import poll_database
 from tests.builders import START, WORKED_PRICES, WORKED_SLOWD, bucket, column, make_bars, tuples
 
 
@@ -30,6 +34,23 @@ def contents(database, table):
     return dict(tuples(read_indicators(database, table), "symbol", "slowd"))
 
 
+def list_instruments(database, schema, prices_by_symbol, buckets=()):
+    """Give each instrument a bar table of its own, and return a catalog that lists each of them twice."""
+    for symbol, prices in prices_by_symbol.items():
+        bars = make_bars(database.spark, prices, buckets=buckets).drop("symbol", "timeframe")
+        writer = bars.withColumnRenamed("date_time", "BUCKET_6H").write.format("jdbc")
+        writer.options(**database.options).save(dbtable=f"{schema}.bars_{symbol}")
+    listed = [(name, "6h", schema, f"bars_{name}", f"ind_{name}", "6 hours", "bucket_6h") for name in prices_by_symbol]
+    return database.spark.createDataFrame(listed * 2, schemas.CATALOG).coalesce(1)
+
+
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def test_publishing_twice_upserts_by_exact_text(database):
     publish(database, "twice", {"A": 1.0, "A ": 2.0, "a": 3.0})
     for _ in range(2):
@@ -59,13 +80,8 @@ def test_rows_loaded_twice_by_a_retried_task_are_merged_once(database, monkeypat
     assert contents(database, "retried") == {"A": 2.0, "B": 3.0}
 
 
-def test_refresh_from_one_table_per_instrument(spark, database):
-    for symbol, prices in {"up": WORKED_PRICES, "down": WORKED_PRICES[::-1]}.items():
-        table = make_bars(spark, prices).drop("symbol", "timeframe").withColumnRenamed("date_time", "BUCKET_6H")
-        table.write.format("jdbc").options(**database.options).save(dbtable=f"desk.bars_{symbol}")
-    listed = [(symbol, "6h", "desk", f"bars_{symbol}", "unused", "6 hours", "bucket_6h") for symbol in ("up", "down", "up")]
-    catalog = spark.createDataFrame(listed, schemas.CATALOG)
-
+def test_refresh_from_one_table_per_instrument(database):
+    catalog = list_instruments(database, "desk", {"up": WORKED_PRICES, "down": WORKED_PRICES[::-1]})
     refresh_database(database, catalog, "refreshed", bucket(11))
     published = read_indicators(database, "refreshed")
     assert published.count() == 6
@@ -73,8 +89,43 @@ def test_refresh_from_one_table_per_instrument(spark, database):
     assert read_listed_bars(database, catalog).where(in_lookback(bucket(40))).count() == 2 * 3
 
 
+def test_the_listed_target_tables_change_together_or_not_at_all(database):
+    catalog = list_instruments(database, "metals", {"a": WORKED_PRICES, "b": WORKED_PRICES[::-1]})
+    refresh_database(database, catalog, as_of=bucket(11))
+    refresh_database(database, catalog, as_of=bucket(12))
+    database.execute("""ALTER TABLE metals.ind_b ADD CHECK ("updated_at" < '2024-01-05 00:00:00')""")
+    with pytest.raises(Py4JJavaError):
+        refresh_database(database, catalog, as_of=bucket(30))
+
+    published = database.read("metals.ind_a", "date_time")
+    assert published.columns == ["date_time", "slowd", "cci3", "cci9", "updated_at"]
+    assert column(published, "slowd") == pytest.approx(WORKED_SLOWD[-3:], abs=1e-6)
+    assert column(published, "updated_at") == [bucket(12)] * 3
+
+
+def test_polling_goes_on_after_a_failed_cycle(database, caplog):
+    now = (datetime.now(timezone.utc) - START) // timedelta(hours=6)
+    catalog = list_instruments(database, "live", {"a": WORKED_PRICES}, buckets=range(now - 11, now + 1))
+    database.execute("RENAME TABLE live.bars_a TO bars_away")
+    polling = poll_database(database, catalog, "polled", pause=timedelta(seconds=1))
+    try:
+        wait_until(lambda: "failed and changed nothing" in caplog.text)
+        database.execute("RENAME TABLE live.bars_away TO bars_a")
+        wait_until(lambda: database.has_table("polled"))
+    finally:
+        polling.stop()
+    assert column(read_indicators(database, "polled"), "slowd") == pytest.approx(WORKED_SLOWD[-3:], abs=1e-6)
+
+
+def test_a_table_name_cannot_carry_sql(database):
+    with pytest.raises(ValueError, match="not a plain table name"):
+        publish(database, "twice; DROP TABLE twice", {"A": 1.0})
+
+
 # The address and the user name are made up for the test.
-@pytest.mark.parametrize("options", [{}, {"url": "localhost"}, {"url": "jdbc:postgresql://db.example/prices", "user": "me"}])
+@pytest.mark.parametrize(
+    "options", [{}, {"url": "localhost"}, {"url": "jdbc:postgresql://db.example/prices", "user": "me"}]
+)
 def test_incomplete_settings_are_refused(spark, options):
     with pytest.raises(ValueError, match="incomplete database settings"):
         Database(spark, options)

@@ -53,7 +53,8 @@ def test_delay_quantiles_keep_their_rank_error(data):
 
 def test_indicator_quantiles_keep_their_rank_error(data):
     statement = f"""
-        FROM (UNPIVOT {sql.with_asset_class("stored_indicators")} ON slowd, cci3, cci9 INTO NAME indicator VALUE reading)
+        FROM (UNPIVOT {sql.with_asset_class("stored_indicators")}
+            ON slowd, cci3, cci9 INTO NAME indicator VALUE reading)
         WHERE isfinite(reading)"""
     groups = run_sql(statement, data.folder).to_pandas().groupby(["asset_class", "timeframe", "indicator"]).reading
     result = market.indicator_quantile_bands(data.spark, data.folder).collect()
@@ -65,7 +66,8 @@ def test_indicator_quantiles_keep_their_rank_error(data):
 
 
 def test_symbol_counts_are_within_five_percent(data):
-    statement = f"SELECT symbol, {sql.utc_date('ts')} AS day, {sql.bucket('ts', sql.MINUTE)} AS minute FROM {sql.QUOTES}"
+    statement = f"""
+        SELECT symbol, {sql.utc_date("ts")} AS day, {sql.bucket("ts", sql.MINUTE)} AS minute FROM {sql.QUOTES}"""
     quoted = run_sql(statement, data.folder).to_pandas().drop_duplicates()
     result = ticks.active_symbol_counts(data.spark, data.folder).collect()
     assert sorted(row.tick_date for row in result) == sorted(set(quoted.day))
@@ -86,5 +88,6 @@ def test_a_large_market_with_a_crowd_of_equal_shapes_keeps_its_recall(spark):
     matrix = np.random.default_rng(5).uniform(0, 100, size=(9_000, 16))
     matrix[:3_000] = matrix[0]
     shapes = {f"S{number:04}": shape for number, shape in enumerate(matrix)}
-    rows = spark.createDataFrame([(name, shape.tolist()) for name, shape in shapes.items()], "symbol string, shape array<double>")
+    listed = [(name, shape.tolist()) for name, shape in shapes.items()]
+    rows = spark.createDataFrame(listed, "symbol string, shape array<double>")
     assert share_among_true_nearest(nearest_neighbours(rows, 5).toPandas(), shapes, 5) > 0.9

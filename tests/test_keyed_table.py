@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.sources import keyed_table
-from barloom.sources.keyed_table import REMOVED, ConcurrentWriteError, KeyedTable
+from barloom.sources import versioned_table
+from barloom.sources.keyed_table import REMOVED, KeyedTable
+from barloom.sources.versioned_table import ConcurrentWriteError, LogTable
 from tests.builders import tuples
 
 
@@ -67,9 +68,31 @@ def test_a_claim_shuts_out_the_earlier_writer(open_table, rows):
     assert tuples(open_table().read()) == [(2, 2.0)]
 
 
+def test_the_highest_rank_wins_whenever_it_is_written(spark, tmp_path):
+    def states(*listed):
+        return spark.createDataFrame(list(listed), "id long, revision long").coalesce(1)
+
+    table = KeyedTable(spark, tmp_path, "id long, revision long", ["id"], ranked_by="revision")
+    table.start_from(states((1, None), (2, None)))
+    table.upsert(states((1, 7), (3, 5)))
+    table.compact()
+    table.upsert(states((1, 6), (3, 8)))
+    assert tuples(table.read()) == [(1, 7), (2, None), (3, 8)]
+    assert tuples(table.last_written()) == [(1, 6), (3, 8)]
+
+
+def test_a_log_folds_only_folders_of_equal_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "_FOLD_WIDTH", 2)
+    log = LogTable(spark, tmp_path, "id long", sorted_by="id")
+    for batch in [0, 1, 2, 2, 3, 4, 5, 6]:
+        log.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert tuples(log.read()) == [(batch,) for batch in range(7)]
+    assert tuples(log.read().groupBy(F.input_file_name()).count(), "count") == [(1,), (2,), (4,)]
+
+
 def test_a_long_run_folds_and_clears_only_its_own_files(open_table, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MAX_CHANGE_FOLDERS", 3)
-    monkeypatch.setattr(keyed_table, "_KEPT_VERSIONS", 2)
+    monkeypatch.setattr(versioned_table, "_FOLD_WIDTH", 3)
+    monkeypatch.setattr(versioned_table, "_KEPT_VERSIONS", 2)
     open_table().upsert(rows({0: 0.0, 99: 0.0}))
     open_table().upsert(rows({}, removed=[99]))
     inherited = set(tmp_path.glob("*/*"))

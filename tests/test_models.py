@@ -60,7 +60,8 @@ def test_regressions_equal_least_squares(data):
         target = 10_000 * rows.gain
         weights, (residual,), *_ = np.linalg.lstsq(design_matrix(rows), target)
         expected[symbol] = pytest.approx([len(rows), *weights, 1 - residual / target.var() / (len(rows) - 1)], abs=1e-7)
-    assert {symbol: fit for symbol, *fit in models.indicator_return_regression(data.spark, data.folder).collect()} == expected
+    fits = models.indicator_return_regression(data.spark, data.folder).collect()
+    assert {symbol: fit for symbol, *fit in fits} == expected
 
 
 def test_a_steady_ramp_has_no_unique_regression(spark):
@@ -80,7 +81,8 @@ def test_fitted_spans_equal_a_search_with_pandas(data):
         averages = np.array([x.ewm(span=span, adjust=False).mean() for span in range(1, 101)])
         errors = np.abs(x.to_numpy()[1:] - averages[:, :-1]).mean(axis=1)
         assert errors[fit.best_span - 1] == pytest.approx(errors.min())
-        assert (fit.bar_count, fit.mean_error, fit.forecast) == pytest.approx((len(x), errors.min(), averages[fit.best_span - 1, -1]))
+        expected = len(x), errors.min(), averages[fit.best_span - 1, -1]
+        assert (fit.bar_count, fit.mean_error, fit.forecast) == pytest.approx(expected)
 
 
 def test_clusters_are_settled_and_tighter_than_equal_slices(data, tmp_path):
@@ -102,11 +104,13 @@ def test_clusters_are_settled_and_tighter_than_equal_slices(data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("levels", "clusters"), [([10] * 9, 1), ([10, 20, 30], 3), ([0.1] * 50 + [20, 30], 3), ([10] * 90 + [*range(11, 18)], 6)]
+    ("levels", "clusters"),
+    [([10] * 9, 1), ([10, 20, 30], 3), ([0.1] * 50 + [20, 30], 3), ([10] * 90 + [*range(11, 18)], 6)],
 )
 def test_few_distinct_readings_still_fill_as_many_clusters_as_they_can(spark, tmp_path, levels, clusters):
     rows = [("A", "6h", bucket(number), float(level), 0.0, 0.0, START) for number, level in enumerate(levels)]
-    labels = tuples(cluster_readings(spark.createDataFrame(rows, schemas.INDICATOR_ROWS), 6, str(tmp_path)), "date_time", "cluster_id")
+    clustered = cluster_readings(spark.createDataFrame(rows, schemas.INDICATOR_ROWS), 6, str(tmp_path))
+    labels = tuples(clustered, "date_time", "cluster_id")
     assert {label for _, label in labels} == set(range(clusters))
     assert len({(level, label) for level, (_, label) in zip(levels, labels)}) == len(set(levels))
 

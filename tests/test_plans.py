@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from barloom.queries import indicators, jobs, ticks
+from barloom.queries import bars, indicators, jobs, steps, ticks
 
 
 @pytest.fixture
@@ -31,6 +31,13 @@ def test_indicators_take_one_shuffle_and_no_python(plan_of, query):
     assert not re.search("Python|InArrow|InPandas|Join", plan)
 
 
+@pytest.mark.parametrize("query", [steps.ohlc_bars, bars.intraday_bars, ticks.tick_ema, ticks.tick_spike_report])
+def test_one_shuffle_both_orders_the_ticks_and_drops_their_copies(plan_of, query):
+    plan = plan_of(query)
+    assert operators(plan, "Exchange") == 1
+    assert "GreaterThan(price,0.0)" in plan and "SortAggregate" not in plan
+
+
 def test_the_refresh_cutoff_reaches_both_scans_and_unused_prices_are_not_read(plan_of):
     plan = plan_of(jobs.refresh)
     assert "GreaterThanOrEqual(bucket_6h," in plan and "GreaterThanOrEqual(bucket_daily," in plan

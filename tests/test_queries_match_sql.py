@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,6 +17,11 @@ CASES = [
     for name, query in QUERIES.items()
     if sql_of(query) or market == "empty"
 ]
+CASES += [
+    ("split", name)
+    for name, query in QUERIES.items()
+    if re.search("price_ticks|bar_revisions", sql_of(query) or "") and "stream" not in name
+]
 
 
 @pytest.fixture(scope="module")

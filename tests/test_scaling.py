@@ -13,15 +13,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.operators import segments as segments_module
+from barloom.operators import walks
 from barloom.operators.correlation import correlate_within_sectors
 from barloom.operators.graph import connected_components
 from barloom.operators.median import median_by
-from barloom.operators.price_paths import cut_range_bars, first_reaching
-from barloom.operators.segments import SEGMENT, Segments
+from barloom.operators.price_paths import first_reaching
+from barloom.operators.range_bars import cut_range_bars
+from barloom.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
 from barloom.operators.series import TICK_SERIES
 from barloom.operators.totals import Total
 from barloom.plans.move_bands import clip_moves, tick_moves
 from barloom.plans.relations import final_currency_prices
+from barloom.queries import sql_of
+from barloom.queries.bars import range_bars
+from barloom.queries.signals import signal_first_touch
 from barloom.queries.ticks import CLIPPED_MOVE_BANDS_SQL
 from tests.builders import START, bucket, column, make_ticks, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -48,11 +53,28 @@ def test_the_broadcast_of_marks_is_bounded(one_instant_crowd, monkeypatch):
     assert 0 < Segments.of(one_instant_crowd, TICK_SERIES).most_marks <= 100
 
 
+def test_only_a_crowd_of_copies_is_aggregated_before_the_sort(one_instant_crowd):
+    copied = one_instant_crowd.withColumn("seq", F.when(F.col("symbol") == "HOT", 0).otherwise(F.col("seq")))
+    segments = Segments.of(copied, TICK_SERIES, copies=True)
+    assert segments.crowded and not Segments.of(one_instant_crowd, TICK_SERIES, copies=True).crowded
+    assert segments.assign(copied, copies_matter=False).where("symbol = 'HOT'").count() == 1
+
+
+@pytest.mark.parametrize("query", [range_bars, signal_first_touch])
+def test_a_segment_too_long_for_memory_is_walked_in_stretches(spark, split, monkeypatch, query):
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, 150)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(walks, "_BATCHES_PER_STRETCH", 2)
+    assert_same_rows(query(session, split.folder).toArrow(), run_sql(sql_of(query), split.folder))
+
+
 def test_medians_are_exact_for_odd_even_and_tied_groups(strained):
     draw = np.random.default_rng(0)
-    groups = {"odd": draw.normal(size=501), "even": draw.normal(size=500), "tied": np.r_[draw.normal(size=300), [0] * 400]}
-    groups |= {"one": [4.0], "two": [1.0, 2.0]}
-    rows = strained.createDataFrame([(name, float(x)) for name, xs in groups.items() for x in xs], "name string, x double")
+    groups = {"odd": draw.normal(size=501), "even": draw.normal(size=500)}
+    groups |= {"tied": np.r_[draw.normal(size=300), [0] * 400], "one": [4.0], "two": [1.0, 2.0]}
+    listed = [(name, float(x)) for name, xs in groups.items() for x in xs]
+    rows = strained.createDataFrame(listed, "name string, x double")
     result = tuples(median_by(rows, ["name"], "x", {"count": Total.count()}))
     assert result == sorted((name, len(xs), np.median(xs)) for name, xs in groups.items())
 
@@ -106,6 +128,7 @@ def test_components_of_long_paths_scattered_over_partitions(spark):
 def test_a_long_chain_of_currency_pairs_is_followed_to_its_end(spark):
     names = [f"C{number:03}" for number in range(130)]
     instruments = spark.createDataFrame(list(zip(names, [None, *names])), "symbol string, fx_symbol string")
-    bars = spark.createDataFrame([(name, START, 2.0) for name in names], "symbol string, date_time timestamp, close double")
+    closes = [(name, START, 2.0) for name in names]
+    bars = spark.createDataFrame(closes, "symbol string, date_time timestamp, close double")
     expected = [(name, "ok", "C000", hops, 2.0 ** (hops + 1)) for hops, name in enumerate(names)]
     assert tuples(final_currency_prices(bars, instruments)) == expected

@@ -26,7 +26,8 @@ MINUTE = timedelta(minutes=1)
 
 def test_a_single_instruments_table_is_normalized(strained):
     rows = [(datetime(2024, 1, 1), "1.5", 2, 1.0, 1.5, 0), (datetime(2024, 1, 2), "1.5", 2, math.nan, 1.5, 3)]
-    source = strained.createDataFrame(rows, "Bucket_Daily timestamp_ntz, OPEN string, High int, low float, close double, Vol int")
+    columns = "Bucket_Daily timestamp_ntz, OPEN string, High int, low float, close double, Vol int"
+    source = strained.createDataFrame(rows, columns)
     bars = normalize_bars(source, DAILY, "A", keep_other_columns=True)
     assert tuples(bars) == [("A", "1d", START, 1.5, 2, 1, 1.5, 0), ("A", "1d", bucket(4), 1.5, 2, None, 1.5, 3)]
     assert clean_bars(bars).count() == 1
@@ -71,7 +72,8 @@ def test_a_late_tick_changes_the_open_once(spark, tmp_path):
     for _ in range(2):
         assert tuples(load(2, [(3, MINUTE, 4.0)] * 2), "open", "added_ticks", "write_kind") == [(4.0, 1, "update")]
     stored = bar_tables.loaded_bar_table(spark, tmp_path).read()
-    assert tuples(stored, "date_time", "open", "close", "tick_count") == [(START, 4.0, 5.0, 2), (bucket(1), 6.0, 6.0, 1)]
+    expected = [(START, 4.0, 5.0, 2), (bucket(1), 6.0, 6.0, 1)]
+    assert tuples(stored, "date_time", "open", "close", "tick_count") == expected
 
 
 def test_older_revisions_do_not_undo_newer_ones(awkward, tmp_path):

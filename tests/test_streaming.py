@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from barloom.queries import streams
 from barloom.sources import schemas
 from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.versioned_table import VersionedTable
 from barloom.streaming.monitors import PublishLagService, ZoneAlertService
 from barloom.streaming.refresh import LoggedRefreshService, RefreshService, RepairService, TickIndicatorService
 from barloom.streaming.replay import replay
 from barloom.streaming.service import keep_running
 from barloom.streaming.ticks import SessionService, SlidingRangeService, TickBarService
-from tests.builders import START, WORKED_PRICES, bucket, make_bars, make_ticks, tuples
+from tests.builders import START, WORKED_PRICES, WORKED_SLOWD, bucket, column, make_bars, make_ticks, tuples
 from tests.compare import assert_same_rows, run_sql
 
 MINUTE = timedelta(minutes=1)
@@ -42,15 +44,16 @@ def make_revisions(spark, revisions):
 def crash_after_each_write(service, in_batch, crashed):
     """Make the service fail once right after each of its writes in a batch."""
     for name, table in vars(service).items():
-        if isinstance(table, KeyedTable):
+        if isinstance(table, VersionedTable):
+            method = "upsert" if isinstance(table, KeyedTable) else "append"
 
-            def upsert(rows, batch=None, name=name, table=table):
-                KeyedTable.upsert(table, rows, batch)
+            def write_and_crash(rows, batch=None, name=name, write=getattr(table, method)):
+                write(rows, batch)
                 if in_batch and name not in crashed:
                     crashed.add(name)
                     raise RuntimeError("power cut")
 
-            table.upsert = upsert
+            setattr(table, method, write_and_crash)
     return service
 
 
@@ -58,10 +61,14 @@ def run_roughly(data, kind, folder):
     """Deliver rows at random, so that copies straddle batches, and crash all through the second batch."""
     shuffled = {name: data.scan(name).withColumn("_turn", F.floor(F.rand(len(name)) * 3)) for name in kind.feeds}
     crashed = set()
+
+    def make_service(crashes):
+        return crash_after_each_write(kind(data.spark, folder), crashes, crashed)
+
     for turn in range(3):
         for name, rows in shuffled.items():
             rows.where(F.col("_turn") == turn).write.parquet(f"{folder}/inbox/{name}", mode="append")
-        keep_running(lambda: crash_after_each_write(kind(data.spark, folder), turn == 1, crashed), f"{folder}/inbox", None)
+        keep_running(partial(make_service, crashes=turn == 1), f"{folder}/inbox", None)
     assert len(crashed) >= 2
     return kind(data.spark, folder).result().toArrow()
 
@@ -69,7 +76,8 @@ def run_roughly(data, kind, folder):
 @pytest.fixture(scope="module")
 def rough_runs(awkward, tmp_path_factory):
     with ThreadPoolExecutor(len(FINAL_TABLES)) as pool:
-        yield {kind: pool.submit(run_roughly, awkward, kind, str(tmp_path_factory.mktemp("live"))) for kind in FINAL_TABLES}
+        folders = {kind: str(tmp_path_factory.mktemp("live")) for kind in FINAL_TABLES}
+        yield {kind: pool.submit(run_roughly, awkward, kind, folder) for kind, folder in folders.items()}
 
 
 @pytest.mark.parametrize("kind", FINAL_TABLES)
@@ -99,6 +107,13 @@ def test_a_running_service_follows_its_inbox_until_a_rival_takes_over(spark, tmp
     assert RefreshService(spark, str(tmp_path)).indicators.read().count() == 4
 
 
+def test_a_refresh_cycle_does_not_read_the_bar_history(spark, tmp_path, monkeypatch):
+    service = RefreshService(spark, str(tmp_path), make_bars(spark, WORKED_PRICES[:11]))
+    monkeypatch.setattr(service.bars, "read", lambda: pytest.fail("the history was read"))
+    service.cycle(make_revisions(spark, [(1, 11, WORKED_PRICES[11])]), 0)
+    assert column(service.result(), "slowd") == pytest.approx(WORKED_SLOWD[-3:], abs=1e-6)
+
+
 def test_a_cycle_that_keeps_failing_ends_the_service(spark, tmp_path):
     attempts = []
 
