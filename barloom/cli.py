@@ -208,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, in ``spark`` or else in a new session."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("barloom").setLevel(logging.INFO)
     run = build_parser().parse_args(arguments, Run())
     run.spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in run.conf))
     run.job(run)

@@ -7,16 +7,17 @@ and since no step of k-means makes a clustering worse, the result is at least as
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import floor_divide
-from barloom.operators.indicators import finite_indicators
+from barloom.functions.numbers import floor_divide, is_finite
 from barloom.operators.segments import Segments
 from barloom.operators.series import Series
 from barloom.settings import BAR_KEY, INDICATORS
-from barloom.storage import write_table
+from barloom.storage import write_small_table
 
 Point = tuple[float, ...]
 
@@ -25,6 +26,7 @@ _SCALES = {"slowd": (50, 25), "cci3": (0, 100), "cci9": (0, 100)}
 _AXES = [f"{name}_axis" for name in INDICATORS]
 # The search ends when no more than this share of the readings would change clusters.
 _SETTLED = 0.02
+_NO_CLUSTER = -1
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ def cluster_readings(stored: DataFrame, count: int, folder: str) -> DataFrame:
     to ``state_centres.parquet`` under ``folder``.
     """
     axes = {f"{name}_axis": (F.col(name) - neutral) / swing for name, (neutral, swing) in _SCALES.items()}
-    points = finite_indicators(stored).dropna(subset=INDICATORS).withColumns(axes)
+    points = stored.where(reduce(and_, map(is_finite, INDICATORS))).withColumns(axes)
     centres, clusters = _search(points, count)
 
     ranked = sorted(clusters, key=lambda cluster: cluster.mean)
@@ -50,17 +52,11 @@ def cluster_readings(stored: DataFrame, count: int, folder: str) -> DataFrame:
         for place, cluster in enumerate(ranked)
     ]
     schema = "cluster_id int, readings long, slowd double, cci3 double, cci9 double"
-    write_table(stored.sparkSession.createDataFrame(described, schema), f"{folder}/state_centres.parquet")
-
-    outcomes = [
-        F.struct(
-            F.lit(ranked.index(cluster)).alias("cluster_id"),
-            F.sqrt(_squared_distance(cluster.mean)).alias("distance"),
-        )
-        for cluster in clusters
-    ]
-    outcome = F.get(F.array(*outcomes).cast("array<struct<cluster_id: int, distance: double>>"), _nearest(centres))
-    return points.withColumn("_outcome", outcome).select(*BAR_KEY, "_outcome.*")
+    write_small_table(stored.sparkSession, described, schema, f"{folder}/state_centres.parquet")
+
+    cluster_id = F.get(F.lit([ranked.index(cluster) for cluster in clusters]), "_cluster").cast("int")
+    distance = F.sqrt(F.get(_squared_distances([cluster.mean for cluster in clusters]), "_cluster"))
+    return _add_nearest(points, centres).select(*BAR_KEY, cluster_id.alias("cluster_id"), distance.alias("distance"))
 
 
 def _search(points: DataFrame, count: int) -> tuple[list[Point], list[_Cluster]]:
@@ -70,7 +66,7 @@ def _search(points: DataFrame, count: int) -> tuple[list[Point], list[_Cluster]]
     previous: list[Point] = []
     clusters: dict[int, _Cluster] = {}
     while centres:
-        found = _summarize(points, _nearest(centres), was=_nearest(previous))
+        found = _summarize(_add_nearest(_add_nearest(points, previous, "_was"), centres))
         if sum(cluster.newcomers for cluster in found.values()) <= _SETTLED * total:
             break
         previous, clusters = [centres[place] for place in found], found
@@ -86,32 +82,34 @@ def _equal_slices(points: DataFrame, total: int, count: int) -> dict[int, _Clust
     size, larger = divmod(total, count)
     place = F.col("_place") - 1
     slice_number = F.greatest(floor_divide(place, size + 1), floor_divide(place - larger, max(size, 1)))
-    return _summarize(numbered, slice_number, was=F.lit(-1))
+    return _summarize(numbered.withColumns({"_cluster": slice_number, "_was": F.lit(_NO_CLUSTER)}))
 
 
-def _summarize(points: DataFrame, cluster: Column, was: Column) -> dict[int, _Cluster]:
-    grouped = points.withColumn("_cluster", cluster).groupBy("_cluster")
-    rows = grouped.agg(F.array(*map(F.avg, _AXES)), F.count("*"), F.count_if(F.col("_cluster") != was)).collect()
+def _summarize(assigned: DataFrame) -> dict[int, _Cluster]:
+    """The mean and size of each ``_cluster``, and how many of its points ``_was`` puts elsewhere."""
+    totals = F.array(*map(F.avg, _AXES)), F.count("*"), F.count_if(F.col("_cluster") != F.col("_was"))
+    rows = assigned.groupBy("_cluster").agg(*totals).collect()
     return {place: _Cluster(tuple(mean), size, newcomers) for place, mean, size, newcomers in sorted(rows)}
 
 
 def _farthest_mixed(points: DataFrame, centres: list[Point], means: list[Point]) -> Point | None:
     """A seed for one more cluster: the point farthest from its mean, in a cluster whose points are not all equal."""
     point = F.array(*_AXES)
-    distance = F.array(*map(_squared_distance, means))[F.col("_cluster")]
-    grouped = points.withColumn("_cluster", _nearest(centres)).groupBy("_cluster")
+    distance = F.get(_squared_distances(means), "_cluster")
+    grouped = _add_nearest(points, centres).groupBy("_cluster")
     extremes = grouped.agg(F.when(F.min(point) != F.max(point), F.max(F.struct(distance, point))).alias("far"))
     farthest = extremes.agg(F.max("far")).first()[0]
     return tuple(farthest[1]) if farthest else None
 
 
-def _nearest(centres: list[Point]) -> Column:
-    """The place of a point's nearest centre in the list, or -1 if there is none."""
+def _add_nearest(points: DataFrame, centres: list[Point], name: str = "_cluster") -> DataFrame:
+    """Add the place of each point's nearest centre in the list."""
     if not centres:
-        return F.lit(-1)
-    distances = F.array(*map(_squared_distance, centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        return points.withColumn(name, F.lit(_NO_CLUSTER))
+    place = F.expr("int(array_position(_distances, array_min(_distances))) - 1")
+    return points.withColumn("_distances", _squared_distances(centres)).withColumn(name, place)
 
 
-def _squared_distance(centre: Point) -> Column:
-    return F.expr(" + ".join(f"pow({axis} - {x!r}D, 2)" for axis, x in zip(_AXES, centre)))
+def _squared_distances(centres: list[Point]) -> Column:
+    sums = [" + ".join(f"pow({axis} - {x!r}D, 2)" for axis, x in zip(_AXES, centre)) for centre in centres]
+    return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")

@@ -14,34 +14,35 @@ from barloom.models.examples import indicator_examples
 from barloom.settings import INDICATORS
 from barloom.storage import stage
 
+_MODEL = "direction_model"
 # One rise and one fall at neutral readings, each with this weight, keep the fit defined on a history
 # that is empty or only ever moves one way. They are too light to move any other fit.
 _PRIOR_WEIGHT = 1e-6
 _NEUTRAL = {"slowd": 50.0, "cci3": 0.0, "cci9": 0.0}
 
 
-def train_direction(examples: DataFrame, path: str) -> None:
-    """Fit an unpenalized logistic regression on the three indicators and save it at ``path``."""
+def train_direction(examples: DataFrame, folder: str) -> None:
+    """Fit an unpenalized logistic regression on the three indicators and save it under ``folder``."""
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         *[F.lit(_NEUTRAL[name]) for name in INDICATORS], F.col("id") == 1, F.lit(_PRIOR_WEIGHT)
     )
     weighted = examples.select(*INDICATORS, "rose", F.lit(1.0).alias("weight")).union(prior)
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.0, tol=1e-8)
-    learner.fit(_add_features(weighted)).write().overwrite().save(path)
+    learner.fit(_add_features(weighted)).write().overwrite().save(f"{folder}/{_MODEL}")
 
 
-def score_direction(examples: DataFrame, path: str) -> DataFrame:
+def score_direction(examples: DataFrame, folder: str) -> DataFrame:
     """Each example's true ``label`` and the saved model's ``prob_up``."""
-    scored = LogisticRegressionModel.load(path).transform(_add_features(examples))
+    scored = LogisticRegressionModel.load(f"{folder}/{_MODEL}").transform(_add_features(examples))
     return scored.select("symbol", "date_time", "label", vector_to_array("probability")[1].alias("prob_up"))
 
 
 def train_and_score(bars: DataFrame, split: datetime, folder: str) -> DataFrame:
     """Train on the outcomes known before ``split``, keep the model under ``folder``, and score the later bars."""
     examples = stage(indicator_examples(bars).select("symbol", "date_time", "next_time", *INDICATORS, "rose"))
-    path, moment = f"{folder}/direction_model", F.lit(as_utc(split))
-    train_direction(examples.where(F.col("next_time") < moment), path)
-    return score_direction(examples.where(F.col("date_time") >= moment), path)
+    moment = F.lit(as_utc(split))
+    train_direction(examples.where(F.col("next_time") < moment), folder)
+    return score_direction(examples.where(F.col("date_time") >= moment), folder)
 
 
 def _add_features(examples: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from barloom.functions.numbers import floor_divide
 from barloom.operators.indicators import add_indicators
 from barloom.operators.series import BAR_SERIES, POSITION, spread
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY
-from barloom.storage import stage, write_table
+from barloom.storage import stage, write_small_table
 
 REGIMES = ("calm", "trending", "wild")
 # How far Slow %D is from its middle, how far the long index is from zero, and the logarithm of the
@@ -120,7 +120,7 @@ def find_regimes(bars: DataFrame, folder: str) -> DataFrame:
     model = fit_regimes(series)
     described = zip(REGIMES, model.means.tolist(), model.variances.tolist(), model.transitions.tolist())
     schema = "regime string, means array<double>, variances array<double>, transitions array<double>"
-    write_table(bars.sparkSession.createDataFrame(list(described), schema), f"{folder}/regime_model.parquet")
+    write_small_table(bars.sparkSession, described, schema, f"{folder}/regime_model.parquet")
     return label_regimes(series, model)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,30 +16,45 @@ def fit_range_spans(bars: DataFrame, longest_span: int, min_bars: int) -> DataFr
     All spans advance together as one vector, so the bars are shuffled once and not once per span.
     """
     high, low = F.col("high"), F.col("low")
-    relative_range = ((high - low) / (high + low)).alias("range")
-    ranges = bars.where((low > 0) & (low <= high)).select("symbol", "date_time", relative_range)
-    fits = ranges.groupBy("symbol").applyInArrow(
-        lambda series: _best_span(series, longest_span),
-        "symbol string, bar_count long, best_span int, mean_error double, forecast double",
+    reading = F.struct("date_time", ((high - low) / (high + low)).alias("range"))
+    return (
+        bars.where((low > 0) & (low <= high))
+        .groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(reading))["range"].alias("ranges"))
+        .where(F.size("ranges") >= min_bars)
+        .mapInArrow(
+            lambda batches: _best_spans(batches, longest_span),
+            "symbol string, bar_count long, best_span int, mean_error double, forecast double",
+        )
     )
-    return fits.where(F.col("bar_count") >= min_bars)
 
 
-def _best_span(series: pa.Table, longest_span: int) -> pa.Table:
-    first, *later = series.sort_by("date_time")["range"].to_numpy().tolist()
+def _best_spans(batches: Iterator[pa.RecordBatch], longest_span: int) -> Iterator[pa.RecordBatch]:
     spans = np.arange(1, longest_span + 1, dtype=np.int32)
-    alphas, averages, errors = 2 / (spans + 1), np.full(len(spans), first), np.zeros(len(spans))
-    for value in later:
-        misses = value - averages
-        errors += np.abs(misses)
-        averages += alphas * misses
-    best = [errors.argmin()]
-    return pa.table(
-        {
-            "symbol": series["symbol"][:1],
-            "bar_count": [len(series)],
-            "best_span": spans[best],
-            "mean_error": errors[best] / max(len(later), 1),
-            "forecast": averages[best],
-        }
-    )
+    for batch in batches:
+        longest_first = batch.take(np.argsort(-batch["ranges"].value_lengths().to_numpy()))
+        lengths = longest_first["ranges"].value_lengths().to_numpy().astype(np.int64)
+        averages, errors = _run_averages(longest_first["ranges"].flatten().to_numpy(), lengths, 2 / (spans + 1))
+        best = np.arange(len(batch)), errors.argmin(axis=1)
+        yield pa.record_batch(
+            {
+                "symbol": longest_first["symbol"],
+                "bar_count": lengths,
+                "best_span": spans[best[1]],
+                "mean_error": errors[best] / np.maximum(lengths - 1, 1),
+                "forecast": averages[best],
+            }
+        )
+
+
+def _run_averages(values: np.ndarray, lengths: np.ndarray, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last average and the summed error, by series and span, of series that lie end to end, longest first."""
+    starts = np.cumsum(lengths) - lengths
+    averages = np.repeat(values[starts, None], len(alphas), axis=1)
+    errors = np.zeros_like(averages)
+    for step in range(1, lengths[0]):
+        running = np.count_nonzero(lengths > step)
+        misses = values[starts[:running] + step, None] - averages[:running]
+        errors[:running] += np.abs(misses)
+        averages[:running] += alphas * misses
+    return averages, errors

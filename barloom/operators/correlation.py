@@ -1,12 +1,20 @@
-"""Correlations between the instruments of a sector."""
+"""Correlations between the instruments of a sector.
+
+Readings are never joined to each other. Each instrument becomes one vector, a sector is dealt into tiles
+of instruments, and a task multiplies the matrices of two tiles. So a task's work is bounded however large
+the sector is.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+# About how many instruments make a tile.
+TILE_SIZE = 128
+
 # Below this share of the sum of squares, a variance has lost too many digits and is computed again.
 _CANCELLED = 1e-5
 # Values whose spread is this small beside their size differ only by rounding.
@@ -14,18 +22,43 @@ _CONSTANT = 1e-13
 
 
 def correlate_within_sectors(
-    readings: DataFrame, value: str, instruments: DataFrame, min_shared: int, tile_size: int = 128
+    readings: DataFrame, value: str, instruments: DataFrame, min_shared: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Pearson's correlation of ``value`` for the pairs in a sector that share ``min_shared`` buckets.
 
-    Readings are never joined to each other. Each instrument becomes one vector, a sector is dealt into
-    tiles of about ``tile_size`` instruments, and a task multiplies the matrices of two tiles. So a task's
-    work is bounded however large the sector is. The correlation is null if either side is constant.
+    The correlation is null if either side is constant over those buckets.
     """
+    pairs = _tile_pairs(readings, value, instruments, min_shared, tile_size).applyInArrow(
+        lambda vectors: _list_pairs(vectors, min_shared),
+        "one string, other string, sector string, shared_bars long, correlation double",
+    )
+    ordered = F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b")
+    return pairs.select(*ordered, "sector", "shared_bars", "correlation")
+
+
+def link_within_sectors(
+    readings: DataFrame,
+    value: str,
+    instruments: DataFrame,
+    min_shared: int,
+    min_correlation: float,
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
+    """The graph of the pairs that correlate by ``min_correlation`` or more, without listing those pairs.
+
+    A task gives one row for each ``symbol`` that has ``links`` there, with their number and a ``peer`` that
+    stands for all that it is connected to there. Edges from symbol to peer have the same components as the links.
+    """
+    return _tile_pairs(readings, value, instruments, min_shared, tile_size).applyInArrow(
+        lambda vectors: _summarize_links(vectors, min_shared, min_correlation), "symbol string, links long, peer string"
+    )
+
+
+def _tile_pairs(readings: DataFrame, value: str, instruments: DataFrame, min_shared: int, size: int) -> GroupedData:
     members = instruments.where(F.col("sector").isNotNull()).select("symbol", "sector")
-    tiles = members.groupBy("sector").agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
+    tiles = members.groupBy("sector").agg(F.ceil(F.count("*") / size).alias("_tiles"))
     reading = F.struct(F.unix_micros("date_time").alias("time"), F.col(value).alias("value"))
-    vectors = (
+    return (
         readings.where(F.col(value).isNotNull())
         .groupBy("symbol")
         .agg(F.collect_list(reading).alias("readings"))
@@ -34,20 +67,42 @@ def correlate_within_sectors(
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.col("_tiles")))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
         .withColumns({"left_tile": F.least("tile", "_partner"), "right_tile": F.greatest("tile", "_partner")})
+        .groupBy("sector", "left_tile", "right_tile")
     )
-    pairs = vectors.groupBy("sector", "left_tile", "right_tile").applyInArrow(
-        lambda tile_pair: _correlate_tiles(tile_pair, min_shared),
-        "one string, other string, sector string, shared_bars long, correlation double",
+
+
+def _list_pairs(vectors: pa.Table, min_shared: int) -> pa.Table:
+    i, j, shared, correlation = _correlate(vectors, min_shared)
+    return pa.table(
+        {
+            "one": vectors["symbol"].take(i),
+            "other": vectors["symbol"].take(j),
+            "sector": vectors["sector"].take(i),
+            "shared_bars": shared.astype(np.int64),
+            "correlation": pa.array(correlation, from_pandas=True),
+        }
     )
-    ordered = F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b")
-    return pairs.select(*ordered, "sector", "shared_bars", "correlation")
 
 
-def _correlate_tiles(vectors: pa.Table, min_shared: int) -> pa.Table:
+def _summarize_links(vectors: pa.Table, min_shared: int, min_correlation: float) -> pa.Table:
+    i, j, _, correlation = _correlate(vectors, min_shared)
+    linked = correlation >= min_correlation
+    ends, other_ends = np.r_[i[linked], j[linked]], np.r_[j[linked], i[linked]]
+    # The lowest row number spreads along the links until each component agrees on it.
+    peers = np.arange(len(vectors))
+    while (peers[ends] != peers[other_ends]).any():
+        np.minimum.at(peers, ends, peers[other_ends])
+    members, links = np.unique(ends, return_counts=True)
+    symbols = vectors["symbol"]
+    return pa.table({"symbol": symbols.take(members), "links": links, "peer": symbols.take(peers[members])})
+
+
+def _correlate(vectors: pa.Table, min_shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For the pairs that fall to these two tiles: both row numbers, the buckets shared, and the correlation or NaN."""
     values = _as_matrix(vectors["readings"].combine_chunks())
     present = ~np.isnan(values)
-    centred = np.where(present, values - np.nanmean(values, axis=1, keepdims=True), 0.0)
-    weights = present.astype(float)
+    means = np.nansum(values, axis=1) / np.maximum(present.sum(axis=1), 1)
+    centred, weights = np.where(present, values - means[:, None], 0.0), present.astype(float)
     # Entry [i, j] sums over the buckets that instruments i and j share.
     shared, sums, squares = weights @ weights.T, centred @ weights.T, centred**2 @ weights.T
 
@@ -60,23 +115,16 @@ def _correlate_tiles(vectors: pa.Table, min_shared: int) -> pa.Table:
     doubtful = spread <= _CANCELLED * squares + _CONSTANT * (np.nan_to_num(values) ** 2 @ weights.T)
     for pair in np.flatnonzero(doubtful[i, j] | doubtful[j, i]):
         correlation[pair] = _careful_correlation(values[[i[pair], j[pair]]])
-    return pa.table(
-        {
-            "one": vectors["symbol"].take(i),
-            "other": vectors["symbol"].take(j),
-            "sector": vectors["sector"].take(i),
-            "shared_bars": shared[i, j].astype(np.int64),
-            "correlation": pa.array(np.clip(correlation, -1, 1), from_pandas=True),
-        }
-    )
+    return i, j, shared[i, j], np.clip(correlation, -1, 1)
 
 
 def _as_matrix(readings: pa.ListArray) -> np.ndarray:
-    """A row for each instrument and a column for each bucket, with NaN where there is no reading."""
+    """A row for each instrument and a column for each bucket that some two share, with NaN for no reading."""
     flat = readings.flatten()
-    times, column = np.unique(flat.field("time").to_numpy(), return_inverse=True)
-    values = np.full((len(readings), len(times)), np.nan)
-    values[readings.value_parent_indices().to_numpy(), column] = flat.field("value").to_numpy()
+    _, bucket, counts = np.unique(flat.field("time").to_numpy(), return_inverse=True, return_counts=True)
+    row, column, shared = readings.value_parent_indices().to_numpy(), np.cumsum(counts > 1) - 1, counts[bucket] > 1
+    values = np.full((len(readings), column[-1] + 1), np.nan)
+    values[row[shared], column[bucket[shared]]] = flat.field("value").to_numpy()[shared]
     return values
 
 

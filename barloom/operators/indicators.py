@@ -11,27 +11,27 @@ from pyspark.sql import functions as F
 from barloom.functions.formulas import channel_index, fast_k, typical_price
 from barloom.functions.numbers import finite
 from barloom.functions.times import as_utc
-from barloom.operators.rolling import add_deviation, add_rolling_deviation, gather_windows, rolling_max, rolling_min
+from barloom.operators.rolling import Trail, add_deviation, add_rolling_deviation, gather
+from barloom.operators.segments import Segments, owned
 from barloom.operators.series import BAR_SERIES, POSITION, Series
-from barloom.operators.smoothing import add_ema
+from barloom.operators.smoothing import add_ema, add_long_ema
 from barloom.settings import BAR_KEY, INDICATORS, STANDARD, Periods
 
 
 def add_fast_k(bars: DataFrame, k_period: int = STANDARD.k_period, series: Series = BAR_SERIES) -> DataFrame:
     """Add ``highest_high`` and ``lowest_low`` of the last ``k_period`` bars, and the close's ``fastk``."""
-    extremes = {
-        "highest_high": rolling_max("high", k_period, series),
-        "lowest_low": rolling_min("low", k_period, series),
-    }
-    return bars.withColumns(extremes).withColumn("fastk", fast_k("close", "highest_high", "lowest_low"))
+    highs, lows = _highs_and_lows([k_period], series)
+    extremes = {"highest_high": highs.max(k_period), "lowest_low": lows.min(k_period)}
+    ranged = gather(bars, [highs, lows]).withColumns(extremes).drop(*highs.lags, *lows.lags)
+    return ranged.withColumn("fastk", fast_k("close", *extremes))
 
 
 def add_fast_ks(bars: DataFrame, k_periods: Collection[int], series: Series = BAR_SERIES) -> DataFrame:
     """Add ``fastk<n>`` for several periods in one pass."""
-    extremes = {f"_high{n}": rolling_max("high", n, series) for n in k_periods}
-    extremes |= {f"_low{n}": rolling_min("low", n, series) for n in k_periods}
-    places = {f"fastk{n}": fast_k("close", f"_high{n}", f"_low{n}") for n in k_periods}
-    return bars.withColumns(extremes).withColumns(places).drop(*extremes)
+    highs, lows = _highs_and_lows(k_periods, series)
+    extremes = {f"_highest{n}": highs.max(n) for n in k_periods} | {f"_lowest{n}": lows.min(n) for n in k_periods}
+    places = [fast_k("close", f"_highest{n}", f"_lowest{n}").alias(f"fastk{n}") for n in k_periods]
+    return gather(bars, [highs, lows]).withColumns(extremes).select(*bars.columns, *places)
 
 
 def add_stochastic(bars: DataFrame, periods: Periods = STANDARD, series: Series = BAR_SERIES) -> DataFrame:
@@ -65,12 +65,19 @@ def add_cci_of_window(rows: DataFrame, typical_prices: Sequence[str], periods: P
 
 def add_indicators(bars: DataFrame, periods: Periods = STANDARD, series: Series = BAR_SERIES) -> DataFrame:
     """Add Slow %D and the short and long index under their stored names, with one shuffle by series."""
-    # All trailing windows come first and back to back, so that Spark folds them into one pass.
-    gathered, windows = gather_windows(bars, typical_price(), [periods.cci_short, periods.cci_long], series)
-    fast = add_fast_k(series.with_position(gathered), periods.k_period, series)
-    indexed = add_deviation(fast, windows).withColumns(_stored_indexes(typical_price(), periods))
-    slim = indexed.select(*bars.columns, POSITION, "fastk", "cci3", "cci9")
-    return add_ema(slim, "fastk", {"slowd": periods.d_period}, series).select(*bars.columns, *INDICATORS)
+    smoothed = add_ema(_unsmoothed(bars, periods, series), "_fastk", {"slowd": periods.d_period}, series)
+    return smoothed.select(*bars.columns, *INDICATORS)
+
+
+def add_long_indicators(bars: DataFrame, periods: Periods = STANDARD, series: Series = BAR_SERIES) -> DataFrame:
+    """:func:`add_indicators` for series that may be too long for one task, such as those of minute bars.
+
+    ``bars`` is read several times; stage it first if it is costly to compute.
+    """
+    segments = Segments.of(bars, series)
+    padded = segments.overlapping(bars, before=periods.longest_window - 1)
+    unsmoothed = owned(_unsmoothed(padded, periods, segments.pieces)).drop(POSITION)
+    return add_long_ema(unsmoothed, "_fastk", {"slowd": periods.d_period}, segments).select(*bars.columns, *INDICATORS)
 
 
 def indicator_rows(rows: DataFrame, updated_at: datetime | None = None) -> DataFrame:
@@ -88,6 +95,22 @@ def attach_indicators(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return bars.join(finite_indicators(stored), BAR_KEY, "left")
 
 
+def _unsmoothed(bars: DataFrame, periods: Periods, series: Series) -> DataFrame:
+    """Add all that one pass of trailing windows gives: ``POSITION``, ``_fastk`` and the two indexes."""
+    highs, lows = _highs_and_lows([periods.k_period], series)
+    typical = Trail("typical", typical_price(), [periods.cci_short, periods.cci_long], series)
+    gathered = series.with_position(gather(bars, [highs, lows, typical]))
+    readings = {
+        "_fastk": fast_k("close", highs.max(periods.k_period), lows.min(periods.k_period)),
+        **_stored_indexes(typical.lags[0], periods),
+    }
+    return typical.add_deviation(gathered).withColumns(readings).select(*bars.columns, POSITION, *readings)
+
+
+def _highs_and_lows(lengths: Collection[int], series: Series) -> tuple[Trail, Trail]:
+    return Trail("high", "high", lengths, series), Trail("low", "low", lengths, series)
+
+
 def _stored_indexes(price: Column | str, periods: Periods) -> dict[str, Column]:
     lengths = {"cci3": periods.cci_short, "cci9": periods.cci_long}
     return {name: channel_index(price, f"sma{n}", f"mad{n}") for name, n in lengths.items()}

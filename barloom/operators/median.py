@@ -11,6 +11,7 @@ from barloom.functions.numbers import floor_divide
 from barloom.operators.segments import SEGMENT, Segments
 from barloom.operators.series import Series
 from barloom.operators.totals import Total, total_by
+from barloom.storage import stage
 
 
 def median_by(rows: DataFrame, keys: Sequence[str], value: str, totals: Mapping[str, Total]) -> DataFrame:
@@ -29,7 +30,8 @@ def median_by(rows: DataFrame, keys: Sequence[str], value: str, totals: Mapping[
     in_the_middle = (through >= floor_divide(size + 1, 2)) & (through - count <= floor_divide(size, 2))
     placed = segments.assign(rows)
     piece, across = [*keys, SEGMENT], segments.across
-    middle_segments = (
+    # Staged, its size is known when the join is planned, and the other segments' values are never shuffled.
+    middle_segments = stage(
         total_by(placed, piece, {**totals, "_count": Total.count()})
         .withColumns({name: total.merge(name).over(across.whole) for name, total in totals.items()})
         .withColumns({"_through": F.sum(count).over(across.so_far), "_size": F.sum(count).over(across.whole)})

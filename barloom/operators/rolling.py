@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import as_column, finite
+from barloom.functions.numbers import finite
 from barloom.operators.series import BAR_SERIES, Series
 
-# The columns that hold a window's values, by its length: one for each value, or a single array.
-Windows = Mapping[int, Sequence[str] | str]
-
-# Up to this length a window is spread over lag columns, which is several times faster than a sliding frame.
+# Spark aggregates a sliding frame anew for every row. Up to this length it is several times faster to
+# fetch the window's values with ``lag`` and reduce them with plain arithmetic.
 _MAX_LAGGED_WINDOW = 24
 # A deviation this small beside the mean is left over from rounding: the window is flat.
 _ROUNDING_NOISE = 1e-15
@@ -22,17 +19,12 @@ _ROUNDING_NOISE = 1e-15
 
 def rolling_max(value: Column | str, length: int, series: Series = BAR_SERIES) -> Column:
     """The greatest of the last ``length`` values."""
-    if not 1 < length <= _MAX_LAGGED_WINDOW:
-        return _over_full_window(F.max, value, length, series)
-    # Spark ranks NaN above every number, so a missing value that is read as NaN wins and empties the window.
-    marked, ordered = F.coalesce(finite(value), F.lit(math.nan)), series.ordered
-    earlier = [F.lag(marked, back, math.nan).over(ordered) for back in range(1, length)]
-    return F.nanvl(F.greatest(marked, *earlier), F.lit(None))
+    return _over_full_window(F.max, value, length, series)
 
 
 def rolling_min(value: Column | str, length: int, series: Series = BAR_SERIES) -> Column:
     """The least of the last ``length`` values."""
-    return -rolling_max(-as_column(value), length, series)
+    return _over_full_window(F.min, value, length, series)
 
 
 def rolling_mean(value: Column | str, length: int, series: Series = BAR_SERIES) -> Column:
@@ -52,11 +44,12 @@ def rolling_apply(
     A reducer gets the window as an array column, oldest value first. It can be an expression made of
     Spark's array functions, or a pandas UDF; the latter also sees a null for each incomplete window.
     """
-    window = F.col("_window")
+    trail, window = Trail("value", value, [length], series), F.col("_window")
     return (
-        rows.withColumn("_window", _over_full_window(F.collect_list, value, length, series))
+        gather(rows, [trail])
+        .withColumn("_window", trail.values(length))
         .withColumns({name: F.when(window.isNotNull(), reducer(window)) for name, reducer in reducers.items()})
-        .drop("_window")
+        .drop("_window", *trail.lags)
     )
 
 
@@ -64,28 +57,66 @@ def add_rolling_deviation(
     rows: DataFrame, value: Column | str, lengths: Collection[int], series: Series = BAR_SERIES
 ) -> DataFrame:
     """Add ``sma<n>`` and ``mad<n>`` for each length: the mean, and the mean distance from that same mean."""
-    measures = [f"{measure}{n}" for n in sorted(set(lengths)) for measure in ("sma", "mad")]
-    return add_deviation(*gather_windows(rows, value, lengths, series)).select(*rows.columns, *measures)
+    trail = Trail("value", value, lengths, series)
+    measures = [f"{measure}{n}" for n in trail.lengths for measure in ("sma", "mad")]
+    return trail.add_deviation(gather(rows, [trail])).select(*rows.columns, *measures)
 
 
-def gather_windows(
-    rows: DataFrame, value: Column | str, lengths: Collection[int], series: Series = BAR_SERIES
-) -> tuple[DataFrame, Windows]:
-    """Bring the values of each row's windows into the row, and say in which columns they are."""
-    if min(lengths, default=0) < 1:
-        raise ValueError(f"window lengths must be positive, not {lengths}")
-    longest_lagged = max((n for n in lengths if n <= _MAX_LAGGED_WINDOW), default=1)
-    lags = [f"_back{i}" for i in range(longest_lagged)]
-    windows = {n: lags[:n] if n <= longest_lagged else f"_window{n}" for n in lengths}
-
-    ordered = series.ordered
-    columns = {name: F.lag(lags[0], i).over(ordered) for i, name in enumerate(lags) if i}
-    columns |= {windows[n]: _over_full_window(F.collect_list, value, n, series) for n in lengths if n > longest_lagged}
-    return rows.withColumn(lags[0], finite(value)).withColumns(columns), windows
-
-
-def add_deviation(rows: DataFrame, windows: Windows) -> DataFrame:
-    """Add ``sma<n>`` and ``mad<n>`` for windows whose values are already in the row."""
+class Trail:
+    """A value's trailing windows of several lengths, which share the work of fetching earlier rows.
+
+    :func:`gather` brings the windows of any number of trails into each row, in one pass over the series.
+    The methods then reduce them.
+
+    Attributes:
+        lags: the columns for the short windows' values, newest first.
+    """
+
+    def __init__(self, name: str, value: Column | str, lengths: Collection[int], series: Series = BAR_SERIES) -> None:
+        if min(lengths, default=0) < 1:
+            raise ValueError(f"window lengths must be positive, not {lengths}")
+        self.value, self.lengths, self.series = value, sorted(set(lengths)), series
+        longest_lagged = max((n for n in lengths if n <= _MAX_LAGGED_WINDOW), default=1)
+        self.lags = [f"_{name}{back}" for back in range(longest_lagged)]
+
+    def values(self, length: int) -> Column:
+        """A window as an array, oldest value first."""
+        if length > len(self.lags):
+            return _over_full_window(F.collect_list, self.lags[0], length, self.series)
+        return _unless_missing("array", self.lags[:length][::-1])
+
+    def max(self, length: int) -> Column:
+        """A window's greatest value."""
+        if not 1 < length <= len(self.lags):
+            return rolling_max(self.lags[0], length, self.series)
+        return _unless_missing("greatest", self.lags[:length])
+
+    def min(self, length: int) -> Column:
+        """A window's least value."""
+        if not 1 < length <= len(self.lags):
+            return rolling_min(self.lags[0], length, self.series)
+        return _unless_missing("least", self.lags[:length])
+
+    def add_deviation(self, rows: DataFrame) -> DataFrame:
+        """Add ``sma<n>`` and ``mad<n>`` for each length."""
+        arrays = {n: f"_window{n}" for n in self.lengths if n > len(self.lags)}
+        if arrays:
+            rows = rows.withColumns({name: self.values(n) for n, name in arrays.items()})
+        return add_deviation(rows, {n: arrays.get(n, self.lags[:n]) for n in self.lengths})
+
+
+def gather(rows: DataFrame, trails: Sequence[Trail]) -> DataFrame:
+    """Add the ``lags`` of all the trails."""
+    earlier = [
+        f"lag({trail.lags[0]}, {back}) OVER ({trail.series.sql}) AS {name}"
+        for trail in trails
+        for back, name in enumerate(trail.lags[1:], 1)
+    ]
+    return rows.withColumns({trail.lags[0]: finite(trail.value) for trail in trails}).selectExpr("*", *earlier)
+
+
+def add_deviation(rows: DataFrame, windows: Mapping[int, Sequence[str] | str]) -> DataFrame:
+    """Add ``sma<n>`` and ``mad<n>`` for windows that are already in the row, as one column per value or as an array."""
     means, deviations, flattened = {}, {}, {}
     for n, window in windows.items():
         # Summing distances from one of the values keeps the mean of equal values exact.
@@ -103,6 +134,11 @@ def _over_full_window(
     return F.when(F.count(present).over(frame) == length, aggregate(present).over(frame))
 
 
+def _unless_missing(function: str, values: Sequence[str]) -> Column:
+    """A function of the values, or null if any of them is."""
+    return F.expr(f"if({' + '.join(values)} IS NULL, NULL, {function}({', '.join(values)}))")
+
+
 def _sum(window: Sequence[str] | str, term: str) -> str:
     """SQL for the sum of ``term`` over a window, with ``{}`` standing for each value."""
     if isinstance(window, str):

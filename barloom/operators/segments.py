@@ -107,7 +107,11 @@ class Segments:
 
     def long_series(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut. Unlike a join, this filter moves all the way down to the scan."""
-        return rows.where(f"xxhash64({', '.join(self.marked.keys)}) IN ({', '.join(map(str, self.key_hashes))})")
+        return rows.where(self._is_long)
+
+    def short_series(self, rows: DataFrame) -> DataFrame:
+        """The other rows. Each of their series is a single segment."""
+        return rows.where(~self._is_long)
 
     def assign(self, rows: DataFrame, *, copies_matter: bool = True) -> DataFrame:
         """Add ``SEGMENT``, unless the rows have it. It rises from 0, and each segment but the last ends with a mark.
@@ -175,6 +179,12 @@ class Segments:
     def _stride(self) -> int:
         return min(self.size, _MARKS_PER_SEGMENT)
 
+    @property
+    def _is_long(self) -> Column:
+        if not self.is_cut:
+            return F.lit(False)
+        return F.expr(f"xxhash64({', '.join(self.marked.keys)}) IN ({', '.join(map(str, self.key_hashes))})")
+
     def _place(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """A row for the ``SEGMENT`` that owns it, and one for each other segment that it pads."""
         if self.copies and self.crowded:

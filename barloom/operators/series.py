@@ -43,6 +43,12 @@ class Series:
         order = [F.desc(name) for name in self.order] if self.descending else self.order
         return Window.partitionBy(*self.keys).orderBy(*order)
 
+    @property
+    def sql(self) -> str:
+        """The window :attr:`ordered`, written in SQL."""
+        order = [f"`{name}` {'DESC' if self.descending else 'ASC'}" for name in self.order]
+        return f"PARTITION BY {', '.join(f'`{name}`' for name in self.keys)} ORDER BY {', '.join(order)}"
+
     @property
     def whole(self) -> WindowSpec:
         """All rows of the series. It keeps the order so that it shares a sort with the other frames."""
@@ -50,10 +56,12 @@ class Series:
 
     @property
     def so_far(self) -> WindowSpec:
+        """The rows from the series' first to the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, 0)
 
     @property
     def before(self) -> WindowSpec:
+        """All rows before the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     def trailing(self, length: int) -> WindowSpec:

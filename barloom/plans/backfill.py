@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import FIRST_MONDAY, timeframe_width
 from barloom.operators.bars import clean_bars
-from barloom.operators.indicators import add_indicators, indicator_rows
+from barloom.operators.indicators import add_indicators, add_long_indicators, indicator_rows
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import price_bars, widen_bars
 from barloom.operators.series import SYMBOL_BARS
+from barloom.plans.resampling import minute_bars
 from barloom.settings import SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
 from barloom.sources.csv_export import read_export, write_export
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
+from barloom.storage import stage
 
 
 def backfill_rows(
@@ -56,6 +59,11 @@ def backfill_from_ticks(
     store.upsert(backfill_rows(bars, run_time, periods, clean=False))
 
 
+def intraday_history(ticks: DataFrame, widths: Sequence[int], periods: Periods = STANDARD) -> DataFrame:
+    """Bars of several widths in minutes, with their indicators. A long series is shared between tasks."""
+    return add_long_indicators(stage(minute_bars(ticks, widths)), periods, SYMBOL_BARS.within("width_minutes"))
+
+
 def weekly_history(daily_bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Bars of the weeks that start on Monday 00:00 UTC, with their indicators."""
     weeks = widen_bars(clean_bars(daily_bars).repartition("symbol"), timedelta(weeks=1), origin=FIRST_MONDAY)

@@ -8,7 +8,8 @@ alone gets another pass, with bins that are finest at its new edges.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.joins import lookup
 from barloom.operators.quotes import split_quotes
-from barloom.operators.segments import owned
+from barloom.operators.segments import Segments, owned
 from barloom.storage import stage
 
 _BANDS = """
@@ -26,47 +27,57 @@ _BANDS = """
 """
 
 
-def tick_moves(ticks: DataFrame) -> DataFrame:
-    """The logarithmic ``move`` from each quote's predecessor."""
-    usable, segments = split_quotes(ticks)
-    move = F.log(F.col("price") / segments.pieces.previous("price"))
-    return owned(segments.overlapping(usable, before=1).withColumn("move", move)).select("symbol", "move").dropna()
-
-
-def clip_moves(moves: DataFrame, sigmas: float, min_moves: int, resolution: int = 4_096) -> DataFrame:
+def clip_moves(ticks: DataFrame, sigmas: float, min_moves: int, resolution: int = 4_096) -> DataFrame:
     """Describe what is left of each symbol's moves once none lies ``sigmas`` deviations from their mean.
 
+    A move is the logarithm of a quote's price over that of the quote before it.
+
     Args:
         resolution: bins for each factor of e in a move's size. It affects the passes, never the result.
     """
-    moves = stage(moves)
+    clip = partial(_clip_pass, sigmas=sigmas, resolution=resolution)
+    usable, segments = split_quotes(ticks)
+    moves = _moves(usable, segments).withColumns({name: F.lit(0) for name in ("_origin", "move_count", "rounds")})
+    # A short series is clipped where the window left it. Only the histograms of long ones are shuffled.
+    bands = stage(clip(segments.short_series(moves), segments.pieces.keys).union(clip(segments.long_series(moves))))
+
     move, lowest, highest = F.col("move"), F.col("lowest_move"), F.col("highest_move")
-    remaining = moves.withColumns({"_origin": F.lit(0.0), "move_count": F.lit(0).cast("long"), "rounds": F.lit(0)})
-    finished = []
-    while True:
-        offset = move - F.col("_origin")
-        bins = remaining.groupBy(
-            "symbol", "move_count", "rounds", F.signum(offset), F.floor(F.log(F.abs(offset)) * resolution)
-        ).agg(
-            F.count("*").alias("count"),
-            F.avg(move).alias("mean"),
-            F.var_pop(move).alias("variance"),
-            F.min(move).alias("low"),
-            F.max(move).alias("high"),
-        )
-        bands = stage(bins.groupBy("symbol").applyInArrow(lambda histogram: _clip(histogram, sigmas), _BANDS))
-        finished.append(bands.where("settled").drop("settled"))
-        unsettled = bands.where(~F.col("settled"))
-        if unsettled.isEmpty():
-            return reduce(DataFrame.union, finished).where(F.col("move_count") >= min_moves)
+    finished, open_moves = bands.where("settled"), None
+    while not (unsettled := bands.where(~F.col("settled"))).isEmpty():
+        if open_moves is None:
+            open_ticks = lookup(usable, unsettled, "symbol", spread_by="seq", how="left_semi")
+            open_moves = stage(_moves(open_ticks, segments).select("symbol", "move", "seq"))
         remaining = (
-            lookup(moves, unsettled, "symbol", spread_by="move", how="inner")
+            lookup(open_moves, unsettled, "symbol", spread_by="seq", how="inner")
             .where(move.between(lowest, highest))
             .withColumn("_origin", F.when(move - lowest < highest - move, lowest).otherwise(highest))
         )
+        bands = stage(clip(remaining))
+        finished = finished.union(bands.where("settled"))
+    return finished.where(F.col("move_count") >= min_moves).drop("settled")
+
+
+def _moves(ticks: DataFrame, segments: Segments) -> DataFrame:
+    move = F.log(F.col("price") / segments.pieces.previous("price"))
+    return owned(segments.overlapping(ticks, before=1).withColumn("move", move)).where(F.isnotnull("move"))
+
+
+def _clip_pass(moves: DataFrame, keys: Sequence[str] = ("symbol",), *, sigmas: float, resolution: int) -> DataFrame:
+    """Each symbol's band, as far as a histogram around the moves' ``_origin`` can take it."""
+    offset = F.col("move") - F.col("_origin")
+    which_bin = F.signum(offset), F.floor(F.log(F.abs(offset)) * resolution)
+    bins = moves.groupBy(*keys, "move_count", "rounds", *which_bin).agg(
+        F.count("*").alias("count"),
+        F.avg("move").alias("mean"),
+        F.var_pop("move").alias("variance"),
+        F.min("move").alias("low"),
+        F.max("move").alias("high"),
+    )
+    return bins.groupBy(*keys).applyInArrow(lambda histogram: _clip(histogram, sigmas), _BANDS)
 
 
 def _clip(histogram: pa.Table, sigmas: float) -> pa.Table:
+    """Discard whole bins until none lies outside the band, which is then ``settled``, or until an edge cuts a bin."""
     bins = np.array([histogram[name].to_numpy() for name in ("count", "mean", "variance", "low", "high")])
     total = histogram["move_count"][0].as_py() or int(bins[0].sum())
     discards = histogram["rounds"][0].as_py()

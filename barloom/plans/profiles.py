@@ -71,7 +71,7 @@ def _row_per_profile(bars: DataFrame, profiles: Mapping[str, Periods], reads: Ca
         return _row_per_profile(bars, {"": STANDARD}, reads).where(F.lit(False))
     lengths = {n for periods in profiles.values() for n in (periods.cci_short, periods.cci_long)}
     k_periods = {periods.k_period for periods in profiles.values()}
-    measured = add_fast_ks(add_cci(spread(bars, "symbol"), lengths), k_periods)
+    measured = add_cci(add_fast_ks(spread(bars, "symbol"), k_periods), lengths)
     numbers = ["k_period", "d_period", "cci_short", "cci_long", "heal_buckets"]
     variants = [
         F.struct(

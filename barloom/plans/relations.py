@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import clean_bars, positive_bars
-from barloom.operators.correlation import correlate_within_sectors
+from barloom.operators.correlation import correlate_within_sectors, link_within_sectors
 from barloom.operators.graph import connected_components
 from barloom.operators.history import newest_rows
 from barloom.operators.indicators import add_fast_k
@@ -24,14 +24,12 @@ def stochastic_correlations(bars: DataFrame, instruments: DataFrame, min_shared:
 def moving_together(bars: DataFrame, instruments: DataFrame, min_shared: int, min_correlation: float) -> DataFrame:
     """Group each instrument with those of its sector whose moves track its own, directly or through others."""
     moves = positive_bars(bars, ["open", "close"]).withColumn("move", F.col("close") / F.col("open") - 1)
-    correlated = correlate_within_sectors(moves, "move", instruments, min_shared)
-    links = stage(correlated.where(F.col("correlation") >= min_correlation).select("symbol_a", "symbol_b"))
+    linked = stage(link_within_sectors(moves, "move", instruments, min_shared, min_correlation))
 
-    followers = connected_components(links).toDF("symbol", "group_symbol")
+    followers = connected_components(linked.select("symbol", "peer")).toDF("symbol", "group_symbol")
     sizes = followers.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
-    ends = links.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
     return (
-        instruments.join(ends.groupBy("symbol").agg(F.count("*").alias("links")), "symbol", "left")
+        instruments.join(linked.groupBy("symbol").agg(F.sum("links").alias("links")), "symbol", "left")
         .join(followers, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
         .join(sizes, "group_symbol", "left")

@@ -1,7 +1,8 @@
 """What the feed of bar changes says about the past: who knew what when, and what needs repair.
 
 A series has a bounded number of bars but any number of revisions. So windows run over bars, and
-whatever is ordered by revision goes through segments.
+whatever is ordered by revision goes through segments. Where revisions are joined to their bar, the other
+side has one row per key, so adaptive execution can split a much-revised bar between tasks.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def version_history(revisions: DataFrame) -> DataFrame:
 
 def indicator_trail(bars: DataFrame, revisions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Fast %K and both indexes of each revised bar, from the bars as they stood right after that revision."""
-    length = max(periods.k_period, periods.cci_short, periods.cci_long)
+    length = periods.longest_window
     changes = revisions.select("revision", *BAR_KEY, *[F.col(name).cast("double") for name in _USED_PRICES]).distinct()
     in_reach = stage(_window_candidates(bars, revisions, length))
     originals = in_reach.where(F.col("born") == _FROM_THE_START).select("born", *BAR_KEY, *_USED_PRICES)
@@ -93,7 +94,8 @@ def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods =
         "_all_added": F.count_if(added).over(_NEWEST_FIRST.whole),
         "_overtaken": F.min("born").over(_NEWEST_FIRST.before),
     }
-    ranked = stage(_births(bars, revisions).withColumns(ranks).where("revised").select(*BAR_KEY, "born", *ranks))
+    births = _births(_from_oldest_revised(bars, revisions), revisions)
+    ranked = stage(births.withColumns(ranks).where("revised").select(*BAR_KEY, "born", *ranks))
     asking = (
         revisions.select("revision", *BAR_KEY, "published_at")
         .distinct()
@@ -117,10 +119,10 @@ def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods =
 def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length: int) -> DataFrame:
     """The stored rows with a bar among their newest ``length`` that was revised after they were written."""
     last_published = revisions.groupBy(*BAR_KEY).agg(F.max("published_at").alias("published_at"))
+    history = bars.select(*BAR_KEY).unionByName(stored.select(*BAR_KEY, "updated_at"), allowMissingColumns=True)
     timeline = (
-        bars.select(*BAR_KEY)
+        _from_oldest_revised(history, revisions)
         .unionByName(last_published, allowMissingColumns=True)
-        .unionByName(stored.select(*BAR_KEY, "updated_at"), allowMissingColumns=True)
         .repartition(*SERIES_KEY)
         .groupBy(*BAR_KEY)
         .agg(
@@ -157,6 +159,12 @@ def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length:
     )
 
 
+def _from_oldest_revised(rows: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows of each revised series from its oldest revised bar on, which leaves out most of the history."""
+    oldest = revisions.groupBy(*SERIES_KEY).agg(F.min("date_time").alias("_oldest"))
+    return rows.join(oldest, SERIES_KEY).where(F.col("date_time") >= F.col("_oldest")).drop("_oldest")
+
+
 def _births(bars: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per bar: the revision that it was ``born`` with, whether it was ``revised``, and its first prices."""
     revised = revisions.groupBy(*BAR_KEY).agg(F.min("revision").alias("born"))

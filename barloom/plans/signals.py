@@ -123,18 +123,15 @@ def divergences(bars: DataFrame, reach: int, periods: Periods = STANDARD) -> Dat
 
 def forward_returns(bars: DataFrame, horizons: Sequence[int], periods: Periods = STANDARD) -> DataFrame:
     """The gains over each horizon, in bars, that followed overbought, oversold and neutral readings."""
-    later = [
-        F.struct(F.lit(n).alias("horizon"), (BAR_SERIES.next("close", n) / F.col("close") - 1).alias("gain"))
-        for n in horizons
-    ]
-    zone_name = F.coalesce(zone(F.round("slowd", _DECIMALS)), F.lit("neutral"))
+    later = {f"gain{n}": BAR_SERIES.next("close", n) / F.col("close") - 1 for n in horizons}
+    zone_name = F.coalesce(zone(F.rint(F.col("slowd") * 10**_DECIMALS) / 10**_DECIMALS), F.lit("neutral"))
     readings = stage(
-        add_stochastic(positive_bars(bars), periods)
-        .withColumn("_later", F.array(*later))
+        add_stochastic(positive_bars(bars).withColumns(later), periods)
         .where(F.isnotnull("slowd"))
-        .select("timeframe", zone_name.alias("zone_name"), "_later")
+        .select("timeframe", zone_name.alias("zone_name"), *later)
     )
-    gains = readings.select("timeframe", "zone_name", F.inline("_later")).where(F.isnotnull("gain"))
+    by_horizon = F.array(*[F.struct(F.lit(n).alias("horizon"), F.col(f"gain{n}").alias("gain")) for n in horizons])
+    gains = readings.select("timeframe", "zone_name", F.inline(by_horizon)).where(F.isnotnull("gain"))
     keys = ["timeframe", "zone_name", "horizon"]
     totals = {"bar_count": Total.count(), "rises": Total.count(F.col("gain") > 0), "_sum": Total.sum("gain")}
     averages = (F.col("_sum") / F.col("bar_count")).alias("mean_gain"), F.col("median").alias("median_gain")

@@ -19,6 +19,7 @@ from barloom.operators.series import SYMBOL_BARS, Series
 from barloom.operators.smoothing import add_long_ema
 from barloom.operators.totals import Total, total_by
 from barloom.settings import INDICATORS, STANDARD, Periods, Timeframe
+from barloom.storage import stage
 
 
 def smooth_quotes(ticks: DataFrame, spans: Sequence[int]) -> DataFrame:
@@ -88,10 +89,9 @@ def forming_bars(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD
 
 def fine_stochastic(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD) -> DataFrame:
     """Fast %K and Slow %D on bars so narrow that a series may be too long for one task."""
-    usable = usable_ticks(ticks)
-    # The bars of sampled quotes serve as marks, so that the bars need not be built just to be sampled.
-    segments = Segments.of(usable.withColumn("date_time", time_bucket("ts", width)), SYMBOL_BARS)
-    padded = segments.overlapping(price_bars(usable, width), before=periods.k_period - 1)
+    bars = stage(price_bars(usable_ticks(ticks), width).drop("open"))
+    segments = Segments.of(bars, SYMBOL_BARS)
+    padded = segments.overlapping(bars, before=periods.k_period - 1)
     fast = owned(add_fast_k(padded, periods.k_period, segments.pieces))
     smoothed = add_long_ema(fast, "fastk", {"slowd": periods.d_period}, segments)
     return smoothed.select("symbol", "date_time", "fastk", "slowd")

@@ -11,7 +11,11 @@ from barloom.sources.market_data import MarketData
 
 
 def store_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the indicator table keeps up with each listed series: holes, pending bars and orphan rows."""
+    """Whether the indicator table keeps up with each listed series: holes, pending bars and orphan rows.
+
+    One row per series in the catalog, with or without data. Holes call for a repair and pending bars for a
+    catch-up; orphans point to bars that were withdrawn upstream.
+    """
     data = MarketData(spark, data_dir)
     return audits.store_coverage(data.catalog(), data.bars(), data.stored_indicators())
 
@@ -34,7 +38,11 @@ GROUP BY ALL
 
 
 def bar_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of missing bars that market closures do not explain."""
+    """Stretches of missing bars that market closures do not explain.
+
+    Indicator windows count bars, so they reach across such a stretch without showing it. One row per pair
+    of successive bars, with the buckets between them split into missing and closed ones.
+    """
     data = MarketData(spark, data_dir)
     return audits.unexplained_gaps(data.bars(), data.instruments(), data.closures())
 
@@ -47,7 +55,11 @@ FROM {sql.missing_buckets(sql.BARS)} GROUP BY ALL HAVING missing_buckets > 0
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and asset class, the bars that cleaning drops and the suspect bars that it lets through."""
+    """Per month and asset class, the bars that cleaning drops and the suspect bars that it lets through.
+
+    Every bar is either null, zero or kept. The negative, inverted, outside and flat counts are among the
+    kept bars and may overlap; they show what the indicators are being fed.
+    """
     data = MarketData(spark, data_dir)
     return audits.bar_quality(data.bars(exact=True), data.instruments())
 
@@ -71,7 +83,11 @@ GROUP BY ALL
 
 
 def timeframe_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which the daily bar disagrees with the 6-hour bars that it should summarize."""
+    """Days on which the daily bar disagrees with the 6-hour bars that it should summarize.
+
+    Both sides are cleaned and compared as exact decimals. A row tells which side is absent, or gives each
+    daily price minus the one rolled up from the 6-hour bars.
+    """
     data = MarketData(spark, data_dir)
     return audits.reconcile_timeframes(data.bars(SIX_HOURS, exact=True), data.bars(DAILY, exact=True))
 
@@ -92,7 +108,11 @@ WHERE d.prices IS DISTINCT FROM h.prices
 
 
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored 6-hour bars whose range fails to cover their quotes."""
+    """Stored 6-hour bars whose range fails to cover their quotes.
+
+    A quote above a bar's high or below its low proves that the bar missed part of the feed. Quotes without
+    a clean bar are not judged.
+    """
     data = MarketData(spark, data_dir)
     return audits.reconcile_ticks(data.ticks(), data.bars(SIX_HOURS), SIX_HOURS)
 

@@ -19,7 +19,11 @@ from barloom.storage import scratch_folder
 
 
 def unify_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed instrument and timeframe, written as one long bar table with common names and types."""
+    """Every listed instrument and timeframe, written as one long bar table with common names and types.
+
+    Prices become doubles but are not cleaned. Each bar appears once and names its series' target table,
+    even if the catalog lists the series twice.
+    """
     return bar_tables.write_long_table(MarketData(spark, data_dir), scratch_folder(spark, "bars"))
 
 
@@ -30,7 +34,11 @@ FROM {sql.BARS} JOIN series_catalog USING (symbol, timeframe) GROUP BY ALL
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar history without the bars that have a null or zero price."""
+    """The bar history without the bars that have a null or zero price.
+
+    Feeds write zero where they have no price, and one such low would distort nine bars of indicators.
+    Negative, inverted and future bars stay.
+    """
     return bars.clean_bars(MarketData(spark, data_dir).bars())
 
 
@@ -38,7 +46,11 @@ CLEAN_BARS_SQL = f"SELECT {sql.KEY}, {sql.DOUBLES} FROM {sql.CLEAN_BARS}"
 
 
 def series_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three and the last three bars of every series."""
+    """The first three and the last three bars of every series.
+
+    A quick look at where each history begins and ends. Bars are numbered from both ends, so a row also
+    tells the series' length.
+    """
     return head_and_tail(MarketData(spark, data_dir).bars(), 3)
 
 
@@ -50,7 +62,11 @@ FROM {sql.BARS} QUALIFY from_start <= 3 OR from_end <= 3
 
 
 def tick_bar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote feed rolled up into the written 6-hour and daily bar tables."""
+    """The quote feed rolled up into the written 6-hour and daily bar tables.
+
+    A quote counts once, and only with a finite positive price. Quotes that share a time are ordered by
+    their message number. The result is both tables as read back.
+    """
     return bar_tables.roll_up_feed(MarketData(spark, data_dir), scratch_folder(spark, "bars"))
 
 
@@ -58,7 +74,11 @@ TICK_BAR_ROLLUP_SQL = f"SELECT * FROM {sql.TICK_BARS}"
 
 
 def late_tick_bar_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 6-hour bars that change when the ticks received since the snapshot are added, late ones included."""
+    """The 6-hour bars that change when the ticks received since the snapshot are added, late ones included.
+
+    The feed is loaded in two parts, cut by time of receipt, and the second is added without reading the
+    first again. A late tick can even change a bar's open. ``write_kind`` tells new bars from updated ones.
+    """
     ticks = MarketData(spark, data_dir).ticks()
     table = bar_tables.loaded_bar_table(spark, scratch_folder(spark, "bars"))
     known = F.col("received_at") < SNAPSHOT_TIME
@@ -75,7 +95,11 @@ FROM {sql.QUOTES} GROUP BY 1, 2 HAVING added_ticks > 0
 
 
 def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar history with the feed of changes merged in, so that each bar shows its newest state."""
+    """The bar history with the feed of changes merged in, so that each bar shows its newest state.
+
+    The highest revision number wins, whatever its prices or its time of arrival. ``revision`` is null for
+    bars that were never revised.
+    """
     data = MarketData(spark, data_dir)
     table = bar_tables.current_bar_table(spark, scratch_folder(spark, "bars"), data.bars())
     bar_tables.merge_revisions(table, data.revisions())
@@ -86,7 +110,11 @@ MERGE_BAR_REVISIONS_SQL = f"SELECT {sql.KEY}, {sql.DOUBLES}, revision FROM {sql.
 
 
 def bar_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered CSV files loaded into one typed bar table, with bad files and lines set aside."""
+    """Delivered CSV files loaded into one typed bar table, with bad files and lines set aside.
+
+    Headers may name their columns in any case and order. Where deliveries overlap, the later file wins, and
+    ``file_id`` tells where each bar came from.
+    """
     return bar_tables.ingest_bar_files(MarketData(spark, data_dir), scratch_folder(spark, "ingest"))
 
 
@@ -113,7 +141,11 @@ QUALIFY row_number() OVER (PARTITION BY symbol, timeframe, date_time ORDER BY fi
 
 
 def intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars of 1, 15 and 60 minutes."""
+    """Bars of 1, 15 and 60 minutes.
+
+    They let the indicators run on timeframes finer than the stored ones. Buckets are aligned to UTC, and
+    one without a quote gives no bar.
+    """
     return resampling.minute_bars(MarketData(spark, data_dir).ticks(), [1, 15, 60])
 
 
@@ -124,7 +156,11 @@ FROM (SELECT *, unnest([1, 15, 60]) AS width_minutes FROM {sql.QUOTES}) GROUP BY
 
 
 def local_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars by each instrument's local calendar day instead of the UTC day."""
+    """Daily bars by each instrument's local calendar day instead of the UTC day.
+
+    A trading day in Tokyo or New York straddles midnight UTC. Days follow daylight saving, and an
+    instrument without a valid time zone falls back to UTC.
+    """
     data = MarketData(spark, data_dir)
     return resampling.bars_by_local_day(data.ticks(), data.instruments())
 
@@ -142,7 +178,11 @@ GROUP BY ALL
 
 
 def tick_count_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars of 100 ticks, so that busy periods get more bars."""
+    """Bars of 100 ticks, so that busy periods get more bars.
+
+    Bars are numbered from 1 along each instrument and run on across days and pauses. The last one may be
+    short.
+    """
     return resampling.bars_by_tick_count(MarketData(spark, data_dir).ticks(), 100)
 
 
@@ -153,7 +193,11 @@ FROM (SELECT *, (row_number() OVER ({sql.BY_TICK}) + 99) // 100 AS bar_number FR
 
 
 def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars that end once the price has covered a range of 1%."""
+    """Bars that end once the price has covered a range of 1%.
+
+    Quiet hours fold into one bar and fast moves make many. The tick that completes the range still belongs
+    to its bar. Only an instrument's last bar can be unfinished.
+    """
     return cut_range_bars(MarketData(spark, data_dir).ticks(), 1.01)
 
 
@@ -172,7 +216,11 @@ FROM ticks JOIN walk USING (symbol, n) GROUP BY symbol, bar_number
 
 
 def local_currency_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """6-hour bars of prices converted, tick by tick, at a rate no more than six hours old."""
+    """6-hour bars of prices converted, tick by tick, at a rate no more than six hours old.
+
+    The rate is the latest quote of the instrument's currency pair at or before the tick. Converting
+    finished bars would be wrong, since price and rate peak at different times.
+    """
     data = MarketData(spark, data_dir)
     return resampling.converted_bars(data.ticks(), data.instruments(), SIX_HOURS.width, timedelta(hours=6))
 
@@ -190,7 +238,11 @@ GROUP BY ALL
 
 
 def gap_filled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 6-hour series on a regular trading grid, with the last close carried into missing buckets."""
+    """Every 6-hour series on a regular trading grid, with the last close carried into missing buckets.
+
+    It suits charts and models that expect even steps. Nothing is filled on days when the instrument's
+    market is closed, and ``is_filled`` marks the bars that were made up.
+    """
     data = MarketData(spark, data_dir)
     return resampling.fill_gaps(data.bars(SIX_HOURS), data.instruments(), data.closures()).drop("timeframe")
 

@@ -33,7 +33,11 @@ def _upserted(rows: str) -> str:
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slow %D and both commodity channel indexes for every cleaned bar of every series."""
+    """Slow %D and both commodity channel indexes for every cleaned bar of every series.
+
+    This is the full-history computation that the exports and repairs write. The first bars of a series have
+    a row too, with nulls until their windows fill.
+    """
     return backfill_rows(MarketData(spark, data_dir).bars(), SNAPSHOT_TIME)
 
 
@@ -41,7 +45,11 @@ BACKFILL_SQL = f"SELECT * FROM {sql.BACKFILL}"
 
 
 def backfill_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backfill, exported as CSV and read back."""
+    """The backfill, exported as CSV and read back.
+
+    It hands the whole indicator history to tools outside Spark. Each series lies in time order in one file,
+    and missing values are empty fields.
+    """
     return export_backfill(MarketData(spark, data_dir), scratch_folder(spark, "backfill"), SNAPSHOT_TIME)
 
 
@@ -59,7 +67,11 @@ EXPORT_CSV_SQL = f"SELECT {sql.KEY}, updated_at, slowd, cci3, cci9 FROM stored_i
 
 
 def backfill_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator table after the whole backfill was upserted into it, to repair holes and stale rows."""
+    """The indicator table after the whole backfill was upserted into it, to repair holes and stale rows.
+
+    Every cleaned bar overwrites its row, even with nulls. Stored rows without such a bar are left as they
+    are.
+    """
     data = MarketData(spark, data_dir)
     store = open_store(data, scratch_folder(spark, "store"))
     repair_store(data, store, SNAPSHOT_TIME)
@@ -70,7 +82,11 @@ BACKFILL_INTO_STORE_SQL = f"WITH written AS MATERIALIZED {sql.BACKFILL} {_upsert
 
 
 def ticks_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator history of every instrument at both timeframes, straight from the raw quotes."""
+    """The indicator history of every instrument at both timeframes, straight from the raw quotes.
+
+    It serves a market that has no bar tables yet. The bars exist only on the way, and the result is the
+    written indicator table.
+    """
     store = indicator_table(spark, scratch_folder(spark, "store"))
     backfill_from_ticks(MarketData(spark, data_dir), store)
     return store.read().drop("updated_at")
@@ -88,7 +104,11 @@ REFRESH_SQL = f"SELECT * FROM {sql.REFRESH}"
 
 
 def refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator table after one refresh of the listed series' forming bar and the two before it."""
+    """The indicator table after one refresh of the listed series' forming bar and the two before it.
+
+    Only the bars of the last 32 buckets are read, uncleaned, so the cost does not grow with the history.
+    All series change together, and every other row stays as it was.
+    """
     data = MarketData(spark, data_dir)
     store = open_store(data, scratch_folder(spark, "store"))
     run_refresh(data, store, SNAPSHOT_TIME)
@@ -116,7 +136,11 @@ SELECT {sql.READINGS}, {sql.NOW} AS updated_at FROM {sql.newest(sql.with_indicat
 
 
 def refresh_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 6-hour refresh under each valid set of periods. Rejected profiles are logged with the reason."""
+    """The 6-hour refresh under each valid set of periods. Rejected profiles are logged with the reason.
+
+    Each profile gets the lookback and the heal window that its own periods call for. The columns keep their
+    stored names ``cci3`` and ``cci9`` whatever the periods are.
+    """
     data = MarketData(spark, data_dir)
     profiles = load_profiles(data.profiles(), for_refresh=True)
     return refresh_profiles(data.bars(SIX_HOURS), profiles, SNAPSHOT_TIME).drop("timeframe")
@@ -134,7 +158,11 @@ QUALIFY row_number() OVER (PARTITION BY profile, symbol ORDER BY date_time DESC)
 
 
 def outage_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows written on resuming after a long stop: every bar from each series' last stored row on."""
+    """The rows written on resuming after a long stop: every bar from each series' last stored row on.
+
+    An ordinary refresh would write the newest three and leave a hole before them. A series that was never
+    stored is written from its first bar.
+    """
     data = MarketData(spark, data_dir)
     return run_catch_up(data, open_store(data, scratch_folder(spark, "store")), SNAPSHOT_TIME)
 
@@ -152,7 +180,11 @@ WHERE resume IS NULL OR date_time >= resume
 
 
 def warmup_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that the periods need, showing where a cutoff by time would starve a sparse series."""
+    """The bars that the periods need, showing where a cutoff by time would starve a sparse series.
+
+    These are each series' newest 26 bars. Any with ``in_lookback`` false is history that a refresh needs
+    but would not read.
+    """
     return warmup_bars(MarketData(spark, data_dir).bars(), SNAPSHOT_TIME)
 
 
@@ -164,7 +196,11 @@ FROM {sql.BARS} QUALIFY recency <= 26
 
 
 def refresh_backfill_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the refresh's Slow %D strays from the backfill's, through its short lookback and uncleaned bars."""
+    """How far the refresh's Slow %D strays from the backfill's, through its short lookback and uncleaned bars.
+
+    One row for each bar that a refresh writes. A large gap marks a series that needs a longer lookback or
+    has bad bars.
+    """
     return compare_with_backfill(MarketData(spark, data_dir).bars(), SNAPSHOT_TIME)
 
 
@@ -175,7 +211,11 @@ FROM {sql.REFRESH} r LEFT JOIN {sql.BACKFILL} b USING ({sql.KEY})
 
 
 def upsert_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator table after a batch of writes: new bars inserted and known ones overwritten."""
+    """The indicator table after a batch of writes: new bars inserted and known ones overwritten.
+
+    Of several writes to one bar, the one with the highest number wins, and its values are stored just as
+    they are. No row is ever deleted.
+    """
     data = MarketData(spark, data_dir)
     store = open_store(data, scratch_folder(spark, "store"))
     apply_writes(store, data.indicator_writes())
@@ -186,7 +226,11 @@ UPSERT_INDICATORS_SQL = _upserted(sql.latest("indicator_writes", "write_id"))
 
 
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same upsert into a relational database, summarized per series as read back from it."""
+    """The same upsert into a relational database, summarized per series as read back from it.
+
+    The database is the one that the session names in ``spark.barloom.jdbc.url``. A local session without
+    one tries the job on an embedded database. All writes take effect in one transaction.
+    """
     with configured_or_embedded(spark) as database:
         return stage(publish_writes(MarketData(spark, data_dir), database, "indicators"))
 

@@ -11,7 +11,11 @@ from barloom.sources.market_data import MarketData
 
 
 def market_screener(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest and the ten lowest instruments of each asset class by their latest Slow %D."""
+    """The ten highest and the ten lowest instruments of each asset class by their latest Slow %D.
+
+    An instrument whose newest row has no usable Slow %D is left out, since an older reading would mislead.
+    Ties go to the smaller symbol.
+    """
     data = MarketData(spark, data_dir)
     return market.screen(data.stored_indicators(), data.instruments(), places=10)
 
@@ -27,7 +31,11 @@ WHERE isfinite(slowd) QUALIFY place <= 10
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many instruments of each asset class are overbought or oversold at each bar."""
+    """How many instruments of each asset class are overbought or oversold at each bar.
+
+    ``breadth`` is the overbought share minus the oversold share, also given as a mean of nine bars. It
+    tells a move of the whole class from that of a few members. The median is exact.
+    """
     data = MarketData(spark, data_dir)
     return market.breadth(data.stored_indicators(), data.instruments(), smoothing=9)
 
@@ -44,7 +52,11 @@ WINDOW w AS (PARTITION BY asset_class, timeframe ORDER BY date_time ROWS 8 PRECE
 
 
 def multi_timeframe_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each 6-hour indicator row beside the last finished daily one, without looking ahead."""
+    """Each 6-hour indicator row beside the last finished daily one, without looking ahead.
+
+    A signal is stronger when both timeframes lean the same way; ``agreement`` says whether their Slow %D
+    lie on the same side of 50.
+    """
     return market.beside_finished_day(MarketData(spark, data_dir).stored_indicators())
 
 
@@ -61,7 +73,11 @@ QUALIFY row_number() OVER (PARTITION BY h.symbol, h.date_time ORDER BY d.date_ti
 
 
 def indicator_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of each indicator, to set overbought and oversold levels from the data."""
+    """Estimated quantiles of each indicator, to set overbought and oversold levels from the data.
+
+    The customary levels suit some asset classes better than others. Each estimate is a stored value whose
+    rank is off by no more than about 0.1% of its group.
+    """
     data = MarketData(spark, data_dir)
     return market.quantile_bands(data.stored_indicators(), data.instruments(), [5, 20, 50, 80, 95])
 
@@ -77,7 +93,11 @@ def _sector_pairs(readings: str) -> str:
 
 
 def sector_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the stochastics of instruments in the same sector move together."""
+    """How closely the stochastics of instruments in the same sector move together.
+
+    One row per pair with a Fast %K in at least 30 common 6-hour buckets. The result grows with the square
+    of a sector's size, so sectors are meant to be peer groups.
+    """
     data = MarketData(spark, data_dir)
     return relations.stochastic_correlations(data.bars(SIX_HOURS), data.instruments(), min_shared=30)
 
@@ -88,7 +108,11 @@ SECTOR_CORRELATIONS_SQL = _sector_pairs(
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of instruments that move together, so that their signals are not counted as independent."""
+    """Groups of instruments that move together, so that their signals are not counted as independent.
+
+    Two instruments of a sector are linked if their moves from open to close correlate by 0.7 or more over
+    at least 30 buckets. A group is all that links connect, named after its smallest symbol.
+    """
     data = MarketData(spark, data_dir)
     return relations.moving_together(data.bars(SIX_HOURS), data.instruments(), min_shared=30, min_correlation=0.7)
 
@@ -109,7 +133,11 @@ FROM reach GROUP BY symbol
 
 
 def conversion_chain_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every instrument's latest price in its final currency, along its chain of currency pairs."""
+    """Every instrument's latest price in its final currency, along its chain of currency pairs.
+
+    The price is the product of the latest positive closes along the chain. A chain that names an unknown
+    pair is 'broken' and one that never ends is a 'loop'; both need a fix in the instrument list.
+    """
     data = MarketData(spark, data_dir)
     return relations.final_currency_prices(data.bars(SIX_HOURS), data.instruments())
 
@@ -133,5 +161,9 @@ FROM walk QUALIFY len(path) = max(len(path)) OVER (PARTITION BY symbol)
 
 
 def similar_series_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every instrument, five others across the market whose recent stochastic looks most alike."""
+    """For every instrument, five others across the market whose recent stochastic looks most alike.
+
+    An instrument's shape is its newest 16 values of Fast %K. The search is approximate in a large market,
+    but every distance that it reports is the true one.
+    """
     return relations.similar_series(MarketData(spark, data_dir).bars(SIX_HOURS), shape_length=16, count=5)

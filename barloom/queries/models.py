@@ -19,33 +19,57 @@ from barloom.storage import scratch_folder
 
 
 def next_bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that the next 6-hour bar closes higher, by a saved model of the time before the snapshot's month."""
+    """The chance that the next 6-hour bar closes higher, by a saved model of the time before the snapshot's month.
+
+    The model is a logistic regression on the three indicators alone. It scores the bars from that month on,
+    which it has not seen, and ``label`` says what really happened.
+    """
     month = SNAPSHOT_TIME.replace(day=1, hour=0, minute=0)
     return train_and_score(MarketData(spark, data_dir).bars(SIX_HOURS), month, scratch_folder(spark, "model"))
 
 
 def indicator_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored readings in six typical market states, whose centres are written out."""
+    """All stored readings in six typical market states, whose centres are written out.
+
+    Only rows with three finite values take part. States are numbered from the lowest Slow %D to the
+    highest, and a large ``distance`` from the centre marks an unusual reading.
+    """
     return cluster_readings(MarketData(spark, data_dir).stored_indicators(), 6, scratch_folder(spark, "model"))
 
 
 def hidden_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar labelled calm, trending or wild, by a hidden Markov model of all series."""
+    """Every bar labelled calm, trending or wild, by a hidden Markov model of all series.
+
+    A reading means different things in a quiet and in a running market, so signals are best studied by
+    regime. ``probability`` is the model's confidence in the label.
+    """
     return find_regimes(MarketData(spark, data_dir).bars(), scratch_folder(spark, "model"))
 
 
 def indicator_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One linear fit per instrument, showing how much each indicator says about the next bar's return."""
+    """One linear fit per instrument, showing how much each indicator says about the next bar's return.
+
+    Returns are in basis points. An instrument needs 30 examples, and gets nulls if they do not determine
+    one best fit.
+    """
     return fit_return_models(indicator_examples(MarketData(spark, data_dir).bars(SIX_HOURS)), min_examples=30)
 
 
 def ema_span_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each instrument, the smoothing span that best forecasts the next bar's range."""
+    """For each instrument, the smoothing span that best forecasts the next bar's range.
+
+    All spans from 1 to 100 are tried on the relative range of the 6-hour bars. A short best span means that
+    the instrument's volatility changes quickly.
+    """
     return fit_range_spans(MarketData(spark, data_dir).bars(SIX_HOURS), longest_span=100, min_bars=30)
 
 
 def walk_forward_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stochastic's period chosen month by month from earlier data only, and how the choice then did."""
+    """The stochastic's period chosen month by month from earlier data only, and how the choice then did.
+
+    Periods of 5, 9, 14 and 21 bars are scored by the correlation of Fast %K with the next bar's gain. A
+    test score far below the training score shows that the choice was luck.
+    """
     return walk_forward(MarketData(spark, data_dir).bars(SIX_HOURS), [5, 9, 14, 21], min_examples=50)
 
 

@@ -12,7 +12,11 @@ from barloom.storage import scratch_folder, write_table
 
 
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written table of every distinct state of every bar, for audits of what was known when."""
+    """The written table of every distinct state of every bar, for audits of what was known when.
+
+    A revision that repeats the prices before it extends their version, while a return to earlier prices
+    starts a new one. A version is valid until the next one is published.
+    """
     versions = revisions.version_history(MarketData(spark, data_dir).revisions())
     return write_table(versions, f"{scratch_folder(spark, 'versions')}/bar_versions.parquet")
 
@@ -31,7 +35,11 @@ WINDOW w AS ({_BY_REVISION})
 
 
 def revision_indicator_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator values that a bar showed right after each revision, from only what was known then."""
+    """The indicator values that a bar showed right after each revision, from only what was known then.
+
+    A backtest on final bars sees corrections that no trader had. Here each row uses the history as it stood
+    at that revision's number, and later revisions never change it.
+    """
     data = MarketData(spark, data_dir)
     return revisions.indicator_trail(data.bars(), data.revisions())
 
@@ -51,7 +59,11 @@ FROM {sql.with_fast_k(_INDEXES_THEN, "revision")} WHERE date_time = revised
 
 
 def revisions_beyond_heal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrections that came too late for the heal window, to decide how wide that window should be."""
+    """Corrections that came too late for the heal window, to decide how wide that window should be.
+
+    A revision is too late if its series already had three newer bars. ``newer_bars`` is the heal count that
+    would have caught it.
+    """
     data = MarketData(spark, data_dir)
     return revisions.beyond_heal_window(data.bars(), data.revisions())
 
@@ -65,7 +77,11 @@ GROUP BY ALL HAVING newer_bars >= 3
 
 
 def stale_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows whose nine-bar window changed after they were written, as a work list for repair."""
+    """Stored rows whose nine-bar window changed after they were written, as a work list for repair.
+
+    A row tells how many bars of its window were revised since, the newest such revision, and whether its
+    own bar is among them.
+    """
     data = MarketData(spark, data_dir)
     return revisions.stale_rows(data.bars(), data.revisions(), data.stored_indicators(), STANDARD.k_period)
 

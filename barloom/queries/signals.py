@@ -13,7 +13,11 @@ from barloom.sources.market_data import MarketData
 
 
 def indicator_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments at which a stored indicator crosses one of its customary levels."""
+    """The moments at which a stored indicator crosses one of its customary levels.
+
+    The levels are 20 and 80 for Slow %D, 0 for the short index and 100 either way for the long one.
+    Unusable values are skipped, and one step can cross two levels.
+    """
     return signals.level_crossings(MarketData(spark, data_dir).stored_indicators())
 
 
@@ -31,7 +35,11 @@ WHERE least(old_value, new_value) < crossed_level AND crossed_level <= greatest(
 
 
 def extreme_zone_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overbought and oversold episodes of the stored Slow %D, with their length and extreme."""
+    """Overbought and oversold episodes of the stored Slow %D, with their length and extreme.
+
+    An episode is an unbroken run of rows above 80 or below 20. It is ``ongoing`` if it includes the series'
+    newest row.
+    """
     return signals.zone_episodes(MarketData(spark, data_dir).stored_indicators())
 
 
@@ -49,7 +57,11 @@ WHERE zone_name IS NOT NULL GROUP BY symbol, timeframe, zone_name, episode
 
 
 def channel_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that close outside the high and low of the nine bars before them."""
+    """The bars that close outside the high and low of the nine bars before them.
+
+    The bars are cleaned first. ``streak`` counts a series' successive breakouts in one direction, however
+    far apart they are.
+    """
     return signals.breakouts(MarketData(spark, data_dir).bars(), STANDARD.k_period)
 
 
@@ -70,7 +82,11 @@ FROM (
 
 
 def price_cci_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turning points where the price makes a new extreme but the long commodity channel index does not."""
+    """Turning points where the price makes a new extreme but the long commodity channel index does not.
+
+    A higher peak with a lower index is 'bearish', and a lower trough with a higher index is 'bullish'. A
+    turning point is only known two bars after it.
+    """
     return signals.divergences(MarketData(spark, data_dir).bars(), reach=2)
 
 
@@ -90,7 +106,11 @@ QUALIFY (kind = 'bearish' AND high > lag(high) OVER t AND previous_cci9 - cci9 >
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What prices did 1, 4 and 20 bars after overbought, oversold and neutral readings."""
+    """What prices did 1, 4 and 20 bars after overbought, oversold and neutral readings.
+
+    It tests whether the zones say anything about the future. Each timeframe, zone and horizon gets the
+    number of rises, the mean gain and the exact median gain.
+    """
     return signals.forward_returns(MarketData(spark, data_dir).bars(), [1, 4, 20])
 
 
@@ -106,7 +126,11 @@ WHERE slowd IS NOT NULL AND gain IS NOT NULL GROUP BY ALL
 
 
 def signal_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored extreme reading, whether the quotes first rose 1% or first fell 1% within 48 hours."""
+    """For each stored extreme reading, whether the quotes first rose 1% or first fell 1% within 48 hours.
+
+    It is what a trade with a stop and a target would have met. The entry is the first quote from the moment
+    when the reading was written.
+    """
     data = MarketData(spark, data_dir)
     return signals.touch_outcomes(data.stored_indicators(), data.ticks(), 1.01, 0.99, timedelta(hours=48))
 

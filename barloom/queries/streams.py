@@ -40,7 +40,11 @@ def _refreshed(bars: str) -> str:
 
 
 def refresh_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refresh service: each revised series' newest indicators, kept current on top of the bar history."""
+    """The refresh service: each revised series' newest indicators, kept current on top of the bar history.
+
+    Each cycle merges the revisions that have arrived and rewrites the newest three rows of the series that
+    they touch. The result is those rows after the last cycle.
+    """
     data = MarketData(spark, data_dir)
     return _rehearse(data, RefreshService, [data.bars()])
 
@@ -59,13 +63,21 @@ STREAM_REFRESH_SQL = f"SELECT {sql.READINGS} FROM {_refreshed(_REVISED_BARS)}"
 
 
 def stream_heal_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that the refresh service published, cycle by cycle, marked current, overwritten or stale."""
+    """Every value that the refresh service published, cycle by cycle, marked current, overwritten or stale.
+
+    The indicator table shows only the last write, so this log answers what a reader could have seen. It
+    depends on how the revisions fall into cycles, here five.
+    """
     data = MarketData(spark, data_dir)
     return _rehearse(data, LoggedRefreshService, [data.bars()], deliveries=5)
 
 
 def stream_full_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A complete indicator history, kept right while corrections to bars of any age stream in."""
+    """A complete indicator history, kept right while corrections to bars of any age stream in.
+
+    It starts without bars and ends equal to a backfill of the bars' final states. It costs more per cycle
+    than the refresh service, but leaves no stale row.
+    """
     return _rehearse(MarketData(spark, data_dir), RepairService)
 
 
@@ -74,7 +86,11 @@ STREAM_FULL_REPAIR_SQL = f"SELECT {sql.READINGS} FROM {sql.with_indicators(_COMP
 
 
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """6-hour and daily bars from the quote stream, with ticks that miss the heal window set aside."""
+    """6-hour and daily bars from the quote stream, with ticks that miss the heal window set aside.
+
+    A tick is too late once three bucket widths have passed between its bar's start and its receipt. That
+    depends on the tick alone, so the order of arrival does not change the bars.
+    """
     return _rehearse(MarketData(spark, data_dir), TickBarService)
 
 
@@ -83,7 +99,11 @@ STREAM_TICK_BARS_SQL = f"SELECT * FROM {sql.bars_of(f'(FROM {sql.QUOTES_BY_TIMEF
 
 
 def stream_ticks_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole live chain, from streamed quotes through forming 6-hour bars to current indicators."""
+    """The whole live chain, from streamed quotes through forming 6-hour bars to current indicators.
+
+    A tick reaches its bar however late it comes. The result is each instrument's newest three indicator
+    rows.
+    """
     return _rehearse(MarketData(spark, data_dir), TickIndicatorService)
 
 
@@ -93,7 +113,11 @@ SELECT symbol, date_time, slowd, cci3, cci9 FROM {_refreshed(sql.TICK_BARS)} WHE
 
 
 def stream_sliding_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instrument's sliding 24-hour high and low, with the last price's place between them."""
+    """Each instrument's sliding 24-hour high and low, with the last price's place between them.
+
+    A window starts every six hours, so each quote lies in four. Windows are written while they are still
+    open, and corrected by late ticks.
+    """
     return _rehearse(MarketData(spark, data_dir), SlidingRangeService)
 
 
@@ -106,7 +130,11 @@ FROM (
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous spells of quoting per instrument, so that silences of over 30 minutes stand out."""
+    """Continuous spells of quoting per instrument, so that silences of over 30 minutes stand out.
+
+    Ticks with bad prices count as signs of life, and are also counted on their own. A late tick can join
+    two spells into one.
+    """
     return _rehearse(MarketData(spark, data_dir), SessionService)
 
 
@@ -123,7 +151,11 @@ GROUP BY symbol, spell
 
 
 def stream_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per bar whose streamed Slow %D and long index are both extreme, and whether it still holds."""
+    """One alert per bar whose streamed Slow %D and long index are both extreme, and whether it still holds.
+
+    A forming bar is written many times. Further extreme writes add to the alert's ``hits`` and do not raise
+    it again.
+    """
     return _rehearse(MarketData(spark, data_dir), ZoneAlertService)
 
 
@@ -138,7 +170,11 @@ GROUP BY ALL
 
 
 def stream_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each quote waits until its bar is published again, from the two streams."""
+    """How long each quote waits until its bar is published again, from the two streams.
+
+    A quote is matched with the first revision of its 6-hour bar that is published within six hours of its
+    receipt. Quotes without one get no row.
+    """
     return _rehearse(MarketData(spark, data_dir), PublishLagService)
 
 

@@ -14,7 +14,11 @@ from barloom.storage import scratch_folder
 
 
 def forming_bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the unfinished 6-hour bar and its indicators looked after every single tick."""
+    """How the unfinished 6-hour bar and its indicators looked after every single tick.
+
+    These are the values that a live display would have shown, so a strategy can be tested inside the bar.
+    Later ticks never affect a row.
+    """
     return tick_indicators.forming_bars(MarketData(spark, data_dir).ticks(), SIX_HOURS.width)
 
 
@@ -34,7 +38,11 @@ FROM {sql.with_indicators(_SERIES_PER_TICK, "seq")} WHERE forming
 
 
 def tick_ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote with a fast and a slow exponential average over its instrument's whole history."""
+    """Every quote with a fast and a slow exponential average over its instrument's whole history.
+
+    The spans are 10 and 1,000 ticks, whatever the time between them. A busy instrument is split between
+    tasks without restarting its averages.
+    """
     return tick_indicators.smooth_quotes(MarketData(spark, data_dir).ticks(), [10, 1000])
 
 
@@ -46,7 +54,11 @@ JOIN {sql.with_ema(sql.QUOTES, "ema1000", "price", 1000, "symbol", "ts, seq")} U
 
 
 def tick_stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote's place within its instrument's high and low of the trailing 24 hours."""
+    """Every quote's place within its instrument's high and low of the trailing 24 hours.
+
+    Unlike the stochastic of bars, this window is measured in time and includes both of its ends. Quotes
+    that share a time share a window.
+    """
     return tick_indicators.trailing_range(MarketData(spark, data_dir).ticks(), timedelta(hours=24))
 
 
@@ -58,7 +70,11 @@ FROM {sql.QUOTES} WINDOW w AS (PARTITION BY symbol ORDER BY epoch_us(ts) RANGE {
 
 
 def ticks_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote with the newest 6-hour indicator values that had been written by then."""
+    """Every quote with the newest 6-hour indicator values that had been written by then.
+
+    It joins prices to signals without looking ahead. A later correction of an older bar does not displace a
+    newer bar, and a quote before any write gets nulls.
+    """
     data = MarketData(spark, data_dir)
     return tick_indicators.quotes_with_readings(data.ticks(), data.indicator_writes(), SIX_HOURS)
 
@@ -71,7 +87,11 @@ QUALIFY row_number() OVER (PARTITION BY seq ORDER BY date_time DESC, write_id DE
 
 
 def warmup_bounded_slowd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A slowly smoothed Slow %D on one-minute bars. Long series are split, with a warm-up that loses nothing."""
+    """Fast %K and a slowly smoothed Slow %D on one-minute bars, whose series can be too long for one task.
+
+    The span is 10 bars. A refresh may lose 0.001 of the old history's weight; here each part of a split
+    series inherits its average, so the result is exact.
+    """
     ticks = MarketData(spark, data_dir).ticks()
     return tick_indicators.fine_stochastic(ticks, timedelta(minutes=1), Periods(d_period=10))
 
@@ -84,7 +104,11 @@ SELECT symbol, date_time, fastk, slowd FROM {sql.with_slowd(_MINUTE_BARS, "symbo
 
 
 def tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote feed archived by day, without copies and with bad quotes set aside, summarized by status."""
+    """The quote feed archived by day, without copies and with bad quotes set aside, summarized by status.
+
+    Symbols are trimmed and put in upper case. A quote is quarantined for an unknown symbol, no price or a
+    bad price, and loading a day again doubles nothing.
+    """
     return feed.archive_ticks(MarketData(spark, data_dir), scratch_folder(spark, "archive"))
 
 
@@ -103,7 +127,11 @@ GROUP BY 1, 2
 
 
 def tick_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wild quotes, more than 5% off the median of nine, that would distort a bar's high or low."""
+    """Wild quotes, more than 5% off the median of nine, that would distort a bar's high or low.
+
+    The nine are the quote and four on each side, so the ends of a series are not judged. One such spike
+    stays in the indicators for nine bars.
+    """
     return feed.find_spikes(MarketData(spark, data_dir).ticks(), reach=4, limit=0.05)
 
 
@@ -115,7 +143,11 @@ QUALIFY count(*) OVER w = 9 AND abs(deviation) > 0.05::DOUBLE
 
 
 def frozen_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of an hour or more in which a feed kept repeating one price."""
+    """Stretches of an hour or more in which a feed kept repeating one price.
+
+    A stuck feed makes flat windows, in which the indicators are undefined. A run needs three ticks, and is
+    ``ongoing`` if it includes the instrument's last one.
+    """
     return feed.find_frozen_runs(MarketData(spark, data_dir).ticks(), min_ticks=3, min_duration=timedelta(hours=1))
 
 
@@ -131,8 +163,12 @@ GROUP BY symbol, price, run HAVING tick_count >= 3 AND epoch_us(last_ts) - epoch
 
 
 def clipped_move_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instrument's normal band of tick-to-tick moves, as a basis for spike limits."""
-    return move_bands.clip_moves(move_bands.tick_moves(MarketData(spark, data_dir).ticks()), sigmas=4, min_moves=30)
+    """Each instrument's normal band of tick-to-tick moves, as a basis for spike limits.
+
+    Moves more than four standard deviations from the mean are discarded, again and again, until none is
+    left. The band is what remains; an instrument needs 30 moves.
+    """
+    return move_bands.clip_moves(MarketData(spark, data_dir).ticks(), sigmas=4, min_moves=30)
 
 
 CLIPPED_MOVE_BANDS_SQL = f"""
@@ -151,11 +187,19 @@ FROM clipping QUALIFY rounds = max(rounds) OVER (PARTITION BY symbol)
 
 
 def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of how late quotes arrive per market, far into the tail, to size the heal window."""
+    """Estimates of how late quotes arrive per market, far into the tail, to size the heal window.
+
+    One row per market and UTC day, with delays in microseconds. The count and the maximum are exact, and
+    the rank of each quantile is off by no more than about 0.01%.
+    """
     data = MarketData(spark, data_dir)
     return feed.delay_quantiles(data.ticks(), data.instruments())
 
 
 def active_symbol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the feed's coverage per day and in the trailing week."""
+    """Estimates of the feed's coverage per day and in the trailing week.
+
+    A drop in the instruments or instrument-minutes quoted shows that part of the feed has gone silent. The
+    counts have a standard error of about 1%.
+    """
     return feed.daily_coverage(MarketData(spark, data_dir).ticks())

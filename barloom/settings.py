@@ -60,6 +60,11 @@ class Periods:
         if not 0 < self.tolerance < 1:
             raise ValueError(f"tolerance must lie between 0 and 1, not {self.tolerance!r}")
 
+    @property
+    def longest_window(self) -> int:
+        """The most bars that Fast %K or either index looks at."""
+        return max(self.k_period, self.cci_short, self.cci_long)
+
     @property
     def smoothing_warmup(self) -> int:
         """Bars after which the seed of Slow %D weighs no more than the tolerance."""

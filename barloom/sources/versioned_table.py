@@ -11,6 +11,7 @@ folders now making up the table. A job that stops half-way has published nothing
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections import deque
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from barloom.storage import Folder
 
+_LOG = logging.getLogger(__name__)
 # This many folders of similar size are folded into one, so a row is rewritten only a few times in its life.
 _FOLD_WIDTH = 8
 # How many versions a reader may fall behind before the files that it reads can be gone.
@@ -63,8 +65,7 @@ class VersionedTable(ABC):
         self._sorted_by = sorted_by
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
-        newest = self._newest_file()
-        self._current = _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
+        self._current = self._newest_version()
         self._own_versions: deque[_Version] = deque()
         self._own_folders: set[str] = set()
 
@@ -83,6 +84,7 @@ class VersionedTable(ABC):
 
     def claim(self) -> None:
         """Become the only writer: the next write of whoever opened the table earlier will fail."""
+        self._current = self._newest_version()
         self._publish()
 
     @abstractmethod
@@ -114,6 +116,10 @@ class VersionedTable(ABC):
         self._own_folders.add(folder)
         return folder
 
+    def _newest_version(self) -> _Version:
+        newest = self._newest_file()
+        return _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
+
     def _newest_file(self) -> str | None:
         return max((name for name in self._versions.names() if name.endswith(".json")), default=None)
 
@@ -127,6 +133,7 @@ class VersionedTable(ABC):
             self._versions.create_text(version.file_name, json.dumps(asdict(version)))
         except FileExistsError as error:
             raise overtaken from error
+        _LOG.info("published %s", self._versions.child(version.file_name))
         self._current = version
         self._own_versions.append(version)
         self._expire()

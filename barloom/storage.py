@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -80,6 +84,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str, path: str) -> None:
+    """Write a handful of rows, such as a model's parameters, as a Parquet table of one file."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    write_table(spark.createDataFrame(table).coalesce(1), path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, which cuts lineage and outlives any executor."""
     parent, _, name = scratch_folder(rows.sparkSession, "stage").rpartition("/")

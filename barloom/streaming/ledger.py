@@ -26,8 +26,8 @@ class OnceOnlyService(Service):
     message_number: str
     event_time: str
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
+        super().__init__(spark, folder, **settings)
         self._ledger = self.log_table("ledger", "word long, bits long", sorted_by="word")
 
     @abstractmethod

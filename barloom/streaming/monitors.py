@@ -82,7 +82,7 @@ class PublishLagService(Service):
     feeds = {"price_ticks": schemas.TICKS, "bar_revisions": schemas.REVISIONS}
 
     def __init__(self, spark: SparkSession, folder: str, max_lag: timedelta = timedelta(hours=6)) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, max_lag=max_lag)
         self.max_lag = max_lag
         event = "symbol string, date_time timestamp, is_quote boolean, number long, at timestamp"
         match = "seq long, symbol string, date_time timestamp, revision long, lag_micros long"

@@ -46,7 +46,7 @@ class RefreshService(Service):
     def __init__(
         self, spark: SparkSession, folder: str, history: DataFrame | None = None, periods: Periods = STANDARD
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, periods=periods)
         self.periods = periods
         self.bars = self.keep(current_bar_table(spark, folder, history))
         self.lookbacks = self.keyed_table("lookbacks", _LOOKBACKS, SERIES_KEY)
@@ -125,7 +125,7 @@ class RepairService(Service):
     feeds = {"bar_revisions": schemas.REVISIONS}
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods = STANDARD) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, periods=periods)
         self.periods = periods
         self.bars = self.keep(current_bar_table(spark, folder))
         self.indicators = self.keep(indicator_table(spark, folder))
@@ -154,7 +154,7 @@ class TickIndicatorService(Service):
     feeds = {"price_ticks": schemas.TICKS}
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods = STANDARD) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, periods=periods)
         self.periods = periods
         self.bars = self.keyed_table("bars", f"{schemas.BAR_KEY_COLUMNS}, {GROWING_BAR_COLUMNS}", BAR_KEY)
         self.indicators = self.keep(indicator_table(spark, folder))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.streaming.service import Service
+from barloom.streaming.service import Service, keep_running
 
 
 def cut_deliveries(feed: DataFrame, number: str, count: int) -> list[DataFrame]:
@@ -30,6 +30,5 @@ def replay(make_service: Callable[[], Service], deliveries: Mapping[str, Sequenc
         for feed, parts in deliveries.items():
             for part in parts[turn : turn + 1]:
                 part.write.parquet(f"{inbox}/{feed}", mode="append")
-        service = make_service()
-        service.start(inbox, pause=None).awaitTermination()
+        service = keep_running(make_service, inbox, pause=None, max_failures=3)
     return service

@@ -17,10 +17,12 @@ from pyspark.sql.types import StructType
 from barloom.functions.times import from_micros
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.versioned_table import ConcurrentWriteError, LogTable, VersionedTable
+from barloom.storage import Folder
 
 DEFAULT_PAUSE = timedelta(seconds=5)
 
 _LOG = logging.getLogger(__name__)
+_SETTINGS_FILE = "settings.txt"
 
 
 def read_feed(spark: SparkSession, inbox: str, schema: StructType, files_per_cycle: int = 10_000) -> DataFrame:
@@ -53,11 +55,18 @@ class Service(ABC):
 
     feeds: dict[str, StructType]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
+        """Open the job's folder. Its tables were built under the first run's ``settings``, so others are refused."""
         self.spark = spark
         self.folder = folder
         self._tables: list[VersionedTable] = []
 
+        files, stated = Folder(spark, folder), repr(settings)
+        if not files.has(_SETTINGS_FILE):
+            files.create_text(_SETTINGS_FILE, stated)
+        elif (original := files.read_text(_SETTINGS_FILE)) != stated:
+            raise ValueError(f"{folder} was built with {original}; use a new folder for {stated}")
+
     @abstractmethod
     def cycle(self, rows: DataFrame, batch: int) -> None:
         """Apply one micro-batch."""
@@ -98,17 +107,18 @@ class Service(ABC):
 
 def keep_running(
     make_service: Callable[[], Service], inbox: str, pause: timedelta | None = DEFAULT_PAUSE, max_failures: int = 10
-) -> None:
-    """Run a service until it is stopped, trying a failed cycle again after the pause.
+) -> Service:
+    """Run a service until it is stopped, trying a failed cycle again after the pause, and return it.
 
     It gives up after ``max_failures`` in a row, or at once if another instance has taken over.
     """
     failures = 0
     while True:
-        query = make_service().start(inbox, pause)
+        service = make_service()
+        query = service.start(inbox, pause)
         try:
             query.awaitTermination()
-            return
+            return service
         except StreamingQueryException as error:
             failures = 1 if query.lastProgress else failures + 1
             if failures >= max_failures or ConcurrentWriteError.__name__ in str(error):

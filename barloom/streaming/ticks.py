@@ -32,7 +32,7 @@ class TickBarService(OnceOnlyService):
     event_time = "received_at"
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods = STANDARD) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, periods=periods)
         self.periods = periods
         bar = f"{schemas.BAR_KEY_COLUMNS}, {GROWING_BAR_COLUMNS}, tick_count long"
         late_tick = f"timeframe string, {schemas.TICKS.toDDL()}"
@@ -81,7 +81,7 @@ class SlidingRangeService(OnceOnlyService):
     ) -> None:
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, length=length, slide=slide)
         self.length, self.slide = length, slide
         schema = f"symbol string, window_start timestamp, {GROWING_BAR_COLUMNS}, tick_count long, fastk double"
         self.windows = self.keyed_table("windows", schema, ["symbol", "window_start"])
@@ -114,7 +114,7 @@ class SessionService(OnceOnlyService):
     event_time = "ts"
 
     def __init__(self, spark: SparkSession, folder: str, max_silence: timedelta = timedelta(minutes=30)) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, max_silence=max_silence)
         self.max_silence = max_silence
         schema = "symbol string, first_ts timestamp, last_ts timestamp, tick_count long, bad_ticks long"
         self.sessions = self.keyed_table("sessions", schema, ["symbol", "last_ts"])

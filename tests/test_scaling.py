@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import segments as segments_module
 from barloom.operators import walks
-from barloom.operators.correlation import correlate_within_sectors
+from barloom.operators.correlation import correlate_within_sectors, link_within_sectors
 from barloom.operators.graph import connected_components
 from barloom.operators.median import median_by
 from barloom.operators.price_paths import first_reaching
@@ -22,7 +22,7 @@ from barloom.operators.range_bars import cut_range_bars
 from barloom.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
 from barloom.operators.series import TICK_SERIES
 from barloom.operators.totals import Total
-from barloom.plans.move_bands import clip_moves, tick_moves
+from barloom.plans.move_bands import clip_moves
 from barloom.plans.relations import final_currency_prices
 from barloom.queries import sql_of
 from barloom.queries.bars import range_bars
@@ -99,7 +99,7 @@ def test_range_bars_of_a_steady_drift_whose_cuts_never_fall_into_step(strained,
 
 
 def test_clipping_is_exact_even_when_every_edge_cuts_a_bin(awkward):
-    coarse = clip_moves(tick_moves(awkward.ticks()), sigmas=4, min_moves=30, resolution=1)
+    coarse = clip_moves(awkward.ticks(), sigmas=4, min_moves=30, resolution=1)
     assert_same_rows(coarse.toArrow(), run_sql(CLIPPED_MOVE_BANDS_SQL, awkward.folder))
 
 
@@ -116,6 +116,18 @@ def test_tiles_cover_each_pair_of_a_large_sector_once(spark):
     assert tuples(pairs, "symbol_a", "symbol_b", "correlation") == expected
 
 
+def test_a_sector_of_twins_is_linked_without_listing_its_pairs(spark):
+    symbols = [f"S{number:02}" for number in range(60)]
+    rows = [(symbol, bucket(time), float(time % 7)) for symbol in symbols for time in range(30)]
+    readings = spark.createDataFrame(rows, "symbol string, date_time timestamp, x double")
+    instruments = spark.createDataFrame([(symbol, "all") for symbol in symbols], "symbol string, sector string")
+
+    linked = link_within_sectors(readings, "x", instruments, min_shared=30, min_correlation=0.7, tile_size=20)
+    assert linked.count() <= 3 * len(symbols)
+    assert tuples(linked.groupBy("symbol").agg(F.sum("links"))) == [(symbol, 59) for symbol in symbols]
+    assert tuples(connected_components(linked.select("symbol", "peer"))) == [(name, "S00") for name in symbols[1:]]
+
+
 def test_components_of_long_paths_scattered_over_partitions(spark):
     labels = [f"{number:03}" for number in range(120)]
     random.Random(0).shuffle(labels)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from barloom import Periods
 from barloom.queries import streams
 from barloom.sources import schemas
 from barloom.sources.keyed_table import KeyedTable
@@ -114,6 +115,12 @@ def test_a_refresh_cycle_does_not_read_the_bar_history(spark, tmp_path, monkeypa
     assert column(service.result(), "slowd") == pytest.approx(WORKED_SLOWD[-3:], abs=1e-6)
 
 
+def test_a_folder_is_not_resumed_under_other_periods(spark, tmp_path):
+    RefreshService(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="use a new folder"):
+        RefreshService(spark, str(tmp_path), periods=Periods(k_period=40))
+
+
 def test_a_cycle_that_keeps_failing_ends_the_service(spark, tmp_path):
     attempts = []
 
