@@ -55,11 +55,23 @@ def run_backfill(run: Run) -> None:
     backfill.export_backfill(run.market, run.output, run.as_of, run.periods, file_per_series=run.file_per_series)
 
 
+def run_backfill_database(run: Run) -> None:
+    """Compute all indicator history from a database's bar tables and export it as CSV."""
+    backfill.export_database_backfill(
+        run.database, run.market.catalog(), run.output, run.as_of, run.periods, file_per_series=run.file_per_series
+    )
+
+
 def run_repair(run: Run) -> None:
     """Compute all indicator history and upsert it into the indicator table."""
     backfill.repair_store(run.market, store.open_store(run.market, run.output), run.as_of, run.periods)
 
 
+def run_repair_revised(run: Run) -> None:
+    """Upsert the indicator history of each revised series, from its oldest revised bar on."""
+    backfill.repair_revised(run.market, store.open_store(run.market, run.output), run.as_of, run.periods)
+
+
 def run_ticks_to_indicators(run: Run) -> None:
     """Compute all indicator history straight from the quotes."""
     backfill.backfill_from_ticks(run.market, store.indicator_table(run.spark, run.output), run.as_of, run.periods)
@@ -174,9 +186,11 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    export = command("backfill", run_backfill, data, output, clock, periods)
-    export.add_argument("--file-per-series", action="store_true", help="give each series a folder and file of its own")
+    for name, job in {"backfill": run_backfill, "backfill-database": run_backfill_database}.items():
+        export = command(name, job, data, output, clock, periods)
+        export.add_argument("--file-per-series", action="store_true", help="give each series a file of its own")
     command("repair", run_repair, data, output, clock, periods)
+    command("repair-revised", run_repair_revised, data, output, clock, periods)
     command("ticks-to-indicators", run_ticks_to_indicators, data, output, clock, periods)
     command("refresh", run_refresh, data, output, clock, periods)
     command("catch-up", run_catch_up, data, output, clock, periods)

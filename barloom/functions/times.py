@@ -58,6 +58,12 @@ def utc_month(moment: Column | str) -> Column:
     return F.trunc(utc_date(moment), "month")
 
 
+def utc_text(moment: Column | str) -> Column:
+    """A time written like ``2024-01-01 06:00:00+00:00``, with a fraction of a second only if it has one."""
+    on_utc_clock = F.timestamp_add("microsecond", F.unix_micros(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(on_utc_clock.cast("string"), F.lit("+00:00"))
+
+
 def timeframe_width(label: Column | str = "timeframe") -> Column:
     """The bucket width of a timeframe in microseconds, or null for an unknown label."""
     return F.coalesce(*[F.when(as_column(label) == frame.label, micros(frame.width)) for frame in TIMEFRAMES])

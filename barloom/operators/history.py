@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import EPOCH, as_utc, micros, shift, timeframe_width
 from barloom.operators.series import BAR_SERIES, Series
-from barloom.settings import STANDARD, TIMEFRAMES, Periods, Timeframe
+from barloom.settings import SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
 
 # In seconds: before any calendar begins, yet within the range of a timestamp.
 _DAWN_OF_TIME = -(10**11)
@@ -45,6 +45,12 @@ def near_newest(rows: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     return anchored.where(F.col("date_time") >= lookback_from("_newest", periods)).drop("_newest")
 
 
+def from_oldest_revised(rows: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows of each revised series from its oldest revised bar on. No revision can affect the others."""
+    oldest = revisions.groupBy(*SERIES_KEY).agg(F.min("date_time").alias("_oldest"))
+    return rows.join(oldest, SERIES_KEY).where(F.col("date_time") >= F.col("_oldest")).drop("_oldest")
+
+
 def newest_rows(rows: DataFrame, count: int, series: Series = BAR_SERIES) -> DataFrame:
     """Each series' last ``count`` rows, however old, with ``recency`` 1 for the newest."""
     return rows.withColumn("recency", F.row_number().over(series.backwards.ordered)).where(F.col("recency") <= count)

@@ -6,6 +6,7 @@ marks. Windows then run per segment, and what a row needs from other segments re
 total or as overlapping rows. The sample only balances the work: any marks give the same result.
 
 Cutting by the calendar would need no sample, but a burst of quotes would still land in one task.
+``repartitionByRange`` draws its bounds anew for each branch of a plan, so totals and rows would not line up.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.formulas import kept_share
 from barloom.functions.numbers import finite
-from barloom.operators.segments import Segments
+from barloom.operators.segments import SEGMENT, Segments
 from barloom.operators.series import BAR_SERIES, POSITION, Series
 
 # After this much fade a value weighs 1e-26, ten orders of magnitude below a float's precision.
@@ -105,19 +105,31 @@ def _segment_openings(smoothed: DataFrame, spans: Mapping[str, int], segments: S
         F.min_by("_value", at_value).alias("_seed"),
         *[F.max_by(column, POSITION).alias(column) for name in spans for column in (name, f"_fade_{name}")],
     )
-    offset, nothing = F.col("_offset"), F.lit(None).cast("double")
+    offset = F.col("_offset")
     gap = offset + F.col("_first") - F.max(offset + F.col("_last")).over(across.before)
     surviving = {f"_surviving_{name}": kept_share(span, F.col("_gap")) for name, span in spans.items()}
-    inherited = {
-        f"_inherited_{name}": F.aggregate(F.collect_list(_fresh_start(name)).over(across.before), nothing, _continue)
-        for name in spans
-    }
+    step = F.struct(SEGMENT, "_seed", *surviving, *[_fresh_start(name).alias(name) for name in spans])
+    inherited = {f"_inherited_{name}": _hand_down(F.col("_step")[name]) for name in spans}
     return (
         endings.withColumn("_offset", F.sum("_rows").over(across.so_far) - F.col("_rows"))
         .withColumn("_gap", gap)
         .withColumns(surviving)
+        # The list has one entry per segment, and the number of segments is bounded.
+        .groupBy(*across.keys)
+        .agg(F.sort_array(F.collect_list(step)).alias("_step"))
         .withColumns(inherited)
-        .select(*segments.pieces.keys, "_seed", *surviving, *inherited)
+        .select(*across.keys, F.inline(F.arrays_zip("_step", *inherited)))
+        .select(*across.keys, "_step.*", *inherited)
+        .drop(*spans)
+    )
+
+
+def _hand_down(fresh_starts: Column) -> Column:
+    """From an array of successive segments' fresh starts, the array of the averages that they inherit."""
+    return F.aggregate(
+        F.slice(fresh_starts, 1, F.size(fresh_starts) - 1),
+        F.array(F.lit(None).cast("double")),
+        lambda earlier, fresh: F.array_append(earlier, _continue(F.element_at(earlier, -1), fresh)),
     )
 
 

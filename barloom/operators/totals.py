@@ -27,8 +27,14 @@ class Total:
 
     @classmethod
     def count(cls, condition: Column | None = None) -> Total:
+        """The number of rows, or of those that meet a condition."""
         return cls(F.count(F.lit(1) if condition is None else F.when(condition, 1)), F.sum, _add)
 
+    @classmethod
+    def count_of(cls, value: Column | str) -> Total:
+        """The number of values that are not null."""
+        return cls(F.count(value), F.sum, _add)
+
     @classmethod
     def sum(cls, value: Column | str) -> Total:
         return cls(F.sum(value), F.sum, _add)

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import FIRST_MONDAY, timeframe_width
 from barloom.operators.bars import clean_bars
+from barloom.operators.history import from_oldest_revised, latest_per_key
 from barloom.operators.indicators import add_indicators, add_long_indicators, indicator_rows
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import price_bars, widen_bars
 from barloom.operators.series import SYMBOL_BARS
 from barloom.plans.resampling import minute_bars
-from barloom.settings import SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
+from barloom.settings import BAR_KEY, SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
 from barloom.sources.csv_export import read_export, write_export
+from barloom.sources.database import Database
+from barloom.sources.database_tables import read_listed_bars
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.storage import stage
@@ -42,6 +45,20 @@ def export_backfill(
     return read_export(data.spark, folder, file_per_series=file_per_series)
 
 
+def export_database_backfill(
+    database: Database,
+    catalog: DataFrame,
+    folder: str,
+    run_time: datetime | None = None,
+    periods: Periods = STANDARD,
+    *,
+    file_per_series: bool = False,
+) -> None:
+    """The same export from the bar tables that the catalog names in a database."""
+    rows = backfill_rows(read_listed_bars(database, catalog, clean=True), run_time, periods)
+    write_export(rows, folder, file_per_series=file_per_series)
+
+
 def repair_store(
     data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> None:
@@ -49,6 +66,16 @@ def repair_store(
     store.upsert(backfill_rows(data.bars(), run_time, periods))
 
 
+def repair_revised(
+    data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
+) -> None:
+    """Upsert only the part of the backfill that the bar revisions affect, with those revisions applied."""
+    history, revisions = data.bars(), data.revisions()
+    newest_states = latest_per_key(revisions, BAR_KEY, "revision").select(*history.columns)
+    unrevised = history.join(newest_states, SERIES_KEY, "left_semi").join(newest_states, BAR_KEY, "left_anti")
+    store.upsert(from_oldest_revised(backfill_rows(unrevised.unionByName(newest_states), run_time, periods), revisions))
+
+
 def backfill_from_ticks(
     data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> None:

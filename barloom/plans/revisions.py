@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import fast_k, typical_price
+from barloom.operators.history import from_oldest_revised
 from barloom.operators.indicators import add_cci_of_window
 from barloom.operators.joins import asof_join
 from barloom.operators.segments import Segments, owned
@@ -43,40 +44,27 @@ def version_history(revisions: DataFrame) -> DataFrame:
 
 
 def indicator_trail(bars: DataFrame, revisions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
-    """Fast %K and both indexes of each revised bar, from the bars as they stood right after that revision."""
-    length = periods.longest_window
-    changes = revisions.select("revision", *BAR_KEY, *[F.col(name).cast("double") for name in _USED_PRICES]).distinct()
-    in_reach = stage(_window_candidates(bars, revisions, length))
+    """Fast %K and both indexes of each revised bar, from the bars as they stood right after that revision.
+
+    Each revision gets one row for each bar in its window. These rows are sorted in among that bar's own
+    states, where they pick up the latest one, and are then gathered by revision again.
+    """
+    prices = [F.col(name).cast("double") for name in _USED_PRICES]
+    changes = revisions.select("revision", *BAR_KEY, *prices).distinct()
+    in_reach = stage(_window_candidates(bars, revisions, periods.longest_window))
     originals = in_reach.where(F.col("born") == _FROM_THE_START).select("born", *BAR_KEY, *_USED_PRICES)
     states = changes.union(originals).select("revision", *BAR_KEY, F.struct("revision", *_USED_PRICES).alias("_state"))
 
-    known = F.filter("_candidates", lambda bar: bar["born"] <= F.col("revision"))
+    existing = F.filter("_candidates", lambda bar: bar["born"] <= F.col("revision"))
     members = changes.join(in_reach.where("revised"), BAR_KEY).select(
         "revision",
         *SERIES_KEY,
         F.col("date_time").alias("_revised"),
-        F.posexplode(F.slice(known["date_time"], 1, length)).alias("_back", "date_time"),
-    )
-    priced = (
-        Segments.of(revisions, _BY_REVISION)
-        .within("date_time")
-        .running(members.unionByName(states, allowMissingColumns=True), {"match": Total.max("_state")})
-        .where(F.isnotnull("_back"))
-    )
-
-    back = F.col("_back")
-    typical = typical_price("match.high", "match.low", "match.close")
-    high, low = (F.when(back < periods.k_period, F.col(f"match.{name}")) for name in ("high", "low"))
-    windows = priced.groupBy("revision", *SERIES_KEY, F.col("_revised").alias("date_time")).agg(
-        fast_k(
-            F.max(F.when(back == 0, F.col("match.close"))),
-            F.when(F.count(high) == periods.k_period, F.max(high)),
-            F.when(F.count(low) == periods.k_period, F.min(low)),
-        ).alias("fastk"),
-        *[F.max(F.when(back == i, typical)).alias(f"_typical{i}") for i in range(length)],
+        F.posexplode(F.slice(existing["date_time"], 1, periods.longest_window)).alias("_back", "date_time"),
     )
-    indexed = add_cci_of_window(windows, [f"_typical{i}" for i in range(length)], periods)
-    return indexed.select("revision", *BAR_KEY, "fastk", "cci3", "cci9")
+    segments = Segments.of(revisions, _BY_REVISION).within("date_time")
+    priced = segments.running(members.unionByName(states, allowMissingColumns=True), {"then": Total.max("_state")})
+    return _reduce_windows(priced.where(F.isnotnull("_back")), periods)
 
 
 def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
@@ -94,7 +82,7 @@ def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods =
         "_all_added": F.count_if(added).over(_NEWEST_FIRST.whole),
         "_overtaken": F.min("born").over(_NEWEST_FIRST.before),
     }
-    births = _births(_from_oldest_revised(bars, revisions), revisions)
+    births = _births(from_oldest_revised(bars, revisions), revisions)
     ranked = stage(births.withColumns(ranks).where("revised").select(*BAR_KEY, "born", *ranks))
     asking = (
         revisions.select("revision", *BAR_KEY, "published_at")
@@ -121,7 +109,7 @@ def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length:
     last_published = revisions.groupBy(*BAR_KEY).agg(F.max("published_at").alias("published_at"))
     history = bars.select(*BAR_KEY).unionByName(stored.select(*BAR_KEY, "updated_at"), allowMissingColumns=True)
     timeline = (
-        _from_oldest_revised(history, revisions)
+        from_oldest_revised(history, revisions)
         .unionByName(last_published, allowMissingColumns=True)
         .repartition(*SERIES_KEY)
         .groupBy(*BAR_KEY)
@@ -159,12 +147,6 @@ def stale_rows(bars: DataFrame, revisions: DataFrame, stored: DataFrame, length:
     )
 
 
-def _from_oldest_revised(rows: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The rows of each revised series from its oldest revised bar on, which leaves out most of the history."""
-    oldest = revisions.groupBy(*SERIES_KEY).agg(F.min("date_time").alias("_oldest"))
-    return rows.join(oldest, SERIES_KEY).where(F.col("date_time") >= F.col("_oldest")).drop("_oldest")
-
-
 def _births(bars: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per bar: the revision that it was ``born`` with, whether it was ``revised``, and its first prices."""
     revised = revisions.groupBy(*BAR_KEY).agg(F.min("revision").alias("born"))
@@ -199,6 +181,23 @@ def _window_candidates(bars: DataFrame, revisions: DataFrame, length: int) -> Da
     )
 
 
+def _reduce_windows(members: DataFrame, periods: Periods) -> DataFrame:
+    """Each revision's indicators, from a row for each bar ``_back`` from the revised one, with its prices ``then``."""
+    back = F.col("_back")
+    high, low = (F.when(back < periods.k_period, F.col(f"then.{name}")) for name in ("high", "low"))
+    typical = typical_price("then.high", "then.low", "then.close")
+    typical_columns = [f"_typical{distance}" for distance in range(periods.longest_window)]
+    windows = members.groupBy("revision", *SERIES_KEY, F.col("_revised").alias("date_time")).agg(
+        fast_k(
+            F.max(F.when(back == 0, F.col("then.close"))),
+            F.when(F.count(high) == periods.k_period, F.max(high)),
+            F.when(F.count(low) == periods.k_period, F.min(low)),
+        ).alias("fastk"),
+        *[F.max(F.when(back == distance, typical)).alias(name) for distance, name in enumerate(typical_columns)],
+    )
+    return add_cci_of_window(windows, typical_columns, periods).select("revision", *BAR_KEY, "fastk", "cci3", "cci9")
+
+
 def _blocks(bit: int) -> Column:
     """The pairs of neighbouring blocks in whose newer (0) or older (1) half a bar's number falls."""
     number = F.col("_later_added")

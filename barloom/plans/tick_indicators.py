@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import ema_step, fast_k, typical_price
@@ -33,31 +33,30 @@ def trailing_range(ticks: DataFrame, duration: timedelta) -> DataFrame:
 
     A sliding frame would revisit the whole window for every quote. With time cut into periods of that
     duration, a window is the quote's own period so far plus the rest of the period before. So each quote
-    is echoed one duration later, and the window becomes two running totals within a single period.
+    is echoed one duration later, and the window becomes two running totals within a single period: the
+    quotes so far, and the echoes still to come.
     """
-    echo, price = F.col("_echo"), F.col("price")
 
     def with_echoes(rows: DataFrame) -> DataFrame:
-        doubled = rows.withColumn("_echo", F.explode(F.lit([False, True])))
-        moved = doubled.withColumn("ts", F.when(echo, shift("ts", duration)).otherwise(F.col("ts")))
-        return moved.withColumn("_period", bucket_number("ts", duration))
+        quote = F.struct("ts", "seq", "price", F.lit(None).alias("echo"))
+        blank = [F.lit(None).alias(name) for name in ("seq", "price")]
+        echo = F.struct(shift("ts", duration).alias("ts"), *blank, F.col("price").alias("echo"))
+        doubled = rows.select("symbol", F.inline(F.array(quote, echo)))
+        return doubled.withColumn("_period", bucket_number("ts", duration))
 
-    def extent(side: str, belongs: Column) -> dict[str, Total]:
-        return {
-            f"{side}_ticks": Total.count(belongs),
-            f"{side}_high": Total.max(F.when(belongs, price)),
-            f"{side}_low": Total.min(F.when(belongs, price)),
-        }
+    def extent(value: str) -> dict[str, Total]:
+        kinds = {"count": Total.count_of, "high": Total.max, "low": Total.min}
+        return {f"{value}_{kind}": total(value) for kind, total in kinds.items()}
 
     segments = Segments.of(with_echoes(usable_ticks(ticks)), Series(["symbol"], ["ts"])).within("_period")
-    halves = segments.running(with_echoes(distinct_quotes(ticks)), extent("new", ~echo), extent("old", echo))
-    highest, lowest = F.greatest("new_high", "old_high"), F.least("new_low", "old_low")
-    return halves.where(~echo).select(
+    halves = segments.running(with_echoes(distinct_quotes(ticks)), so_far=extent("price"), to_come=extent("echo"))
+    highest, lowest = F.greatest("price_high", "echo_high"), F.least("price_low", "echo_low")
+    return halves.where(F.isnotnull("seq")).select(
         *["seq", "symbol", "ts"],
-        (F.col("new_ticks") + F.col("old_ticks")).alias("window_ticks"),
+        (F.col("price_count") + F.col("echo_count")).alias("window_ticks"),
         highest.alias("highest"),
         lowest.alias("lowest"),
-        fast_k(price, highest, lowest).alias("fastk"),
+        fast_k("price", highest, lowest).alias("fastk"),
     )
 
 

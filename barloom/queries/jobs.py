@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans.backfill import backfill_from_ticks, backfill_rows, export_backfill, repair_store
+from barloom.plans.backfill import backfill_from_ticks, backfill_rows, export_backfill, repair_revised, repair_store
 from barloom.plans.profiles import load_profiles, refresh_profiles
 from barloom.plans.refresh import (
     compare_with_backfill,
@@ -81,6 +81,28 @@ def backfill_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILL_INTO_STORE_SQL = f"WITH written AS MATERIALIZED {sql.BACKFILL} {_upserted('written')}"
 
 
+def targeted_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator table after recomputing each revised series from its oldest revised bar on.
+
+    It corrects the rows that late revisions have left stale, and writes far less than a whole backfill.
+    The bars are cleaned, and stored rows without a clean bar are left as they are.
+    """
+    data = MarketData(spark, data_dir)
+    store = open_store(data, scratch_folder(spark, "store"))
+    repair_revised(data, store, SNAPSHOT_TIME)
+    return store.read()
+
+
+_CURRENT_BARS = f"(FROM {sql.latest(sql.BAR_STATES, 'revision')} WHERE {sql.COMPLETE})"
+TARGETED_REPAIR_SQL = f"""
+WITH written AS MATERIALIZED (
+    SELECT {sql.READINGS}, {sql.NOW} AS updated_at FROM {sql.with_indicators(_CURRENT_BARS)} b
+    WHERE EXISTS (
+        FROM bar_revisions r WHERE r.symbol = b.symbol AND r.timeframe = b.timeframe AND r.date_time <= b.date_time))
+{_upserted("written")}
+"""
+
+
 def ticks_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator history of every instrument at both timeframes, straight from the raw quotes.
 

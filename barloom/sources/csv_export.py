@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.functions.times import utc_text
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY
 from barloom.sources.schemas import INDICATOR_ROWS
 
@@ -14,8 +15,6 @@ _FORMAT = {
     "header": True,
     "nullValue": "",
     "escape": '"',
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     # Symbols that differ only by padding are different instruments.
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -32,7 +31,9 @@ def write_export(rows: DataFrame, folder: str, *, file_per_series: bool = False)
     lines = rows.select(*_COLUMNS)
     if file_per_series:
         lines = lines.withColumn("symbol", F.url_encode("symbol"))
-    writer = lines.repartition(*SERIES_KEY).sortWithinPartitions(*BAR_KEY).write.options(**_FORMAT)
+    in_order = lines.repartition(*SERIES_KEY).sortWithinPartitions(*BAR_KEY)
+    times = {name: utc_text(name) for name in ("date_time", "updated_at")}
+    writer = in_order.withColumns(times).write.options(**_FORMAT)
     writer.partitionBy(SERIES_KEY if file_per_series else []).csv(_export_path(folder), mode="overwrite")
 
 

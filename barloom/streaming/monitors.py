@@ -75,8 +75,8 @@ class ZoneAlertService(OnceOnlyService):
 class PublishLagService(Service):
     """Matches each quote with the first publication of its 6-hour bar within ``max_lag`` of its receipt.
 
-    Either stream may run ahead, so both are kept. A join would pair each quote with every revision of
-    its bar; an as-of join finds the first one directly, and can split a busy bar between tasks.
+    Either stream may run ahead, so both are kept in a log. A join would pair each quote with every revision
+    of its bar; an as-of join finds the first one directly, and can split a busy bar between tasks.
     """
 
     feeds = {"price_ticks": schemas.TICKS, "bar_revisions": schemas.REVISIONS}
@@ -84,28 +84,32 @@ class PublishLagService(Service):
     def __init__(self, spark: SparkSession, folder: str, max_lag: timedelta = timedelta(hours=6)) -> None:
         super().__init__(spark, folder, max_lag=max_lag)
         self.max_lag = max_lag
-        event = "symbol string, date_time timestamp, is_quote boolean, number long, at timestamp"
+        event = "symbol string, date_time timestamp, kind string, number long, at timestamp, batch long"
         match = "seq long, symbol string, date_time timestamp, revision long, lag_micros long"
         self.events = self.log_table("events", event, sorted_by="at")
         self.matches = self.keyed_table("matches", match, ["seq"])
 
     def stream(self, ticks: DataFrame, revisions: DataFrame) -> DataFrame:
-        receipts = ticks.select("symbol", time_bucket("ts", SIX_HOURS.width), F.lit(True), "seq", "received_at")
+        receipts = ticks.select("symbol", time_bucket("ts", SIX_HOURS.width), F.lit("quote"), "seq", "received_at")
         publications = revisions.where(F.col("timeframe") == SIX_HOURS.label).select(
-            "symbol", "date_time", F.lit(False), "revision", "published_at"
+            "symbol", "date_time", F.lit("publication"), "revision", "published_at"
         )
-        return receipts.union(publications).toDF(*self.events.schema.names)
+        return receipts.union(publications).toDF("symbol", "date_time", "kind", "number", "at")
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
-        bar, is_quote, at = ["symbol", "date_time"], F.col("is_quote"), F.col("at")
-        earlier = self.events.read().where(at >= shift(earliest(rows, at), -self.max_lag))
-        republished = rows.where(~is_quote).groupBy(*bar).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+        self.events.append(rows.withColumn("batch", F.lit(batch)), batch)
+        bar, at, is_new = ["symbol", "date_time"], F.col("at"), F.col("batch") == batch
+        since = shift(earliest(self.events.read().where(is_new), at), -self.max_lag)
+        recent = self.events.read().where(at >= since)
+        quotes, publications = recent.where("kind = 'quote'"), recent.where("kind = 'publication'")
+
+        # An earlier quote is matched again only if a new publication of its bar could be its first.
+        span = F.min(at).alias("_first"), F.max(at).alias("_last")
+        republished = publications.where(is_new).groupBy(*bar).agg(*span)
         could_match = at.between(shift("_first", -self.max_lag), F.col("_last"))
-        reopened = earlier.where(is_quote).join(republished, bar).where(could_match)
-
         matched = asof_join(
-            rows.where(is_quote).unionByName(reopened.select(*rows.columns)),
-            rows.unionByName(earlier).where(~is_quote),
+            quotes.join(republished, bar, "left").where(is_new | could_match).select(*bar, at, "number"),
+            publications,
             bar,
             row_order=("at", "number"),
             event_order=("at", "number"),
@@ -115,7 +119,6 @@ class PublishLagService(Service):
         lag = elapsed_micros(at, "match.at")
         found = {"seq": F.col("number"), "revision": F.col("match.number"), "lag_micros": lag}
         self.matches.upsert(matched.where(lag <= micros(self.max_lag)).withColumns(found), batch)
-        self.events.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import time_bucket
 from barloom.operators.bars import is_complete
-from barloom.operators.history import heal_tail, latest_per_key, lookback_from, near_newest
+from barloom.operators.history import from_oldest_revised, heal_tail, latest_per_key, lookback_from, near_newest
 from barloom.operators.indicators import add_indicators, indicator_rows
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import GROWING_BAR_COLUMNS, add_open_and_close, price_totals
@@ -133,12 +133,11 @@ class RepairService(Service):
     def cycle(self, rows: DataFrame, batch: int) -> None:
         merge_revisions(self.bars, rows, batch)
         revised = self.bars.last_written()
-        oldest = revised.groupBy(*SERIES_KEY).agg(F.min("date_time").alias("_oldest_revised"))
         # A semi join moves down to the scan, so the other series are dropped before any shuffle.
         bars = self.bars.read().join(revised, SERIES_KEY, "left_semi").withColumn(REMOVED, ~is_complete())
         # Incomplete bars form a series of their own, which keeps them out of the others' windows.
         computed = add_indicators(bars, self.periods, BAR_SERIES.within(REMOVED))
-        affected = computed.join(oldest, SERIES_KEY).where(F.col("date_time") >= F.col("_oldest_revised"))
+        affected = from_oldest_revised(computed, revised)
         self.indicators.upsert(affected.withColumn("updated_at", F.current_timestamp()), batch)
 
     def result(self) -> DataFrame:

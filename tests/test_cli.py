@@ -43,6 +43,7 @@ def test_a_service_works_off_its_inbox(sample, tmp_path):
     ("command", "made"),
     [
         (["repair"], "indicators"),
+        (["repair-revised"], "indicators"),
         (["ticks-to-indicators"], "indicators"),
         (["catch-up"], "indicators"),
         (["upsert"], "indicators"),

@@ -11,8 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from barloom.operators.history import in_lookback
+from barloom.plans.backfill import export_database_backfill
 from barloom.plans.refresh import refresh_database
 from barloom.sources import schemas
+from barloom.sources.csv_export import read_export
 from barloom.sources.database import Database, configured_or_embedded
 from barloom.sources.database_tables import publish_indicators, read_indicators, read_listed_bars
 from barloom.streaming.polling import poll_database
@@ -89,6 +91,18 @@ def test_refresh_from_one_table_per_instrument(database):
     assert read_listed_bars(database, catalog).where(in_lookback(bucket(40))).count() == 2 * 3
 
 
+def test_a_backfill_from_the_database_also_drops_bars_without_volume(database, tmp_path):
+    catalog = list_instruments(database, "history", {"a": [(5, 6, 4, 5), *WORKED_PRICES], "b": WORKED_PRICES})
+    database.execute(
+        "ALTER TABLE history.bars_a ADD COLUMN volume INT DEFAULT 7",
+        'UPDATE history.bars_a SET volume = 0 WHERE "open" = 5',
+    )
+    export_database_backfill(database, catalog, str(tmp_path))
+    for symbol in "ab":
+        exported = read_export(database.spark, tmp_path).where(f"symbol = '{symbol}'")
+        assert column(exported, "slowd") == pytest.approx(WORKED_SLOWD, abs=1e-6)
+
+
 def test_the_listed_target_tables_change_together_or_not_at_all(database):
     catalog = list_instruments(database, "metals", {"a": WORKED_PRICES, "b": WORKED_PRICES[::-1]})
     refresh_database(database, catalog, as_of=bucket(11))

@@ -48,11 +48,11 @@ def test_export_has_a_header_time_order_and_empty_fields(spark, tmp_path):
     header, *lines = csv.reader(file.read_text().splitlines())
     assert header == ["date_time", "updated_at", "slowd", "cci3", "cci9"]
     assert [datetime.fromisoformat(line[0]) for line in lines] == [bucket(number) for number in range(12)]
-    assert lines[0][2:] == ["", "", ""]
+    assert lines[0] == ["2024-01-01 00:00:00+00:00", "2024-01-04 00:00:00+00:00", "", "", ""]
 
 
 def test_awkward_symbols_survive_an_export_with_a_file_per_series(awkward, tmp_path):
-    stored = awkward.stored_indicators()
+    stored = awkward.stored_indicators().withColumn("updated_at", F.lit(START + timedelta(microseconds=120)))
     write_export(stored, tmp_path, file_per_series=True)
     read_back = read_export(awkward.spark, tmp_path, file_per_series=True).select(*stored.columns)
     assert_same_rows(read_back.toArrow(), stored.toArrow(), tolerance=0)
