@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 def fit_range_spans(bars: DataFrame, longest_span: int, min_bars: int) -> DataFrame:
     """Try every span up to ``longest_span`` on each symbol's relative ranges, and keep the least mean error.
 
-    All spans advance together as one vector, so the bars are shuffled once and not once per span.
+    All spans advance together as one vector, so the bars are shuffled once and not once per span. A symbol's
+    ranges travel as one array, whose length the calendar bounds.
     """
     high, low = F.col("high"), F.col("low")
     reading = F.struct("date_time", ((high - low) / (high + low)).alias("range"))

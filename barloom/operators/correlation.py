@@ -1,8 +1,8 @@
 """Correlations between the instruments of a sector.
 
-Readings are never joined to each other. Each instrument becomes one vector, a sector is dealt into tiles
-of instruments, and a task multiplies the matrices of two tiles. So a task's work is bounded however large
-the sector is.
+Readings are never joined to each other. Each instrument becomes one vector, whose length the calendar
+bounds. A sector is dealt into tiles of instruments, and a task multiplies the matrices of two tiles. So a
+task's work is bounded however large the sector is.
 """
 
 from __future__ import annotations
