@@ -2,35 +2,40 @@
 
 A merge can only join two bytes that stand side by side in some token. Wherever a text has a pair of bytes that
 no token contains, a token must end, so the fragments between such cuts can be encoded independently and their
-ids concatenated. Fragments are short and repeat, so nearly all of them are looked up rather than merged.
+ids concatenated. Fragments are short and repeat, so a task merges only the distinct ones, all at once.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-import struct
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Mapping
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Tokenizer
 
 from barloom.llm.batches import binary_array, flat_bytes, per_worker, portions
 from barloom.llm.corpus import doc_id, text_bytes
-from barloom.llm.fragments import ID_BYTES, ID_TYPE, FragmentEncoder
-
-# The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 onward, in order.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNESCAPE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
-
-# The bytes with which a white-space character can start in UTF-8.
-_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
+from barloom.llm.fragments import ID_BYTES, ID_TYPE, FragmentEncoder, token_bytes
+from barloom.llm.words import BareWordSplitter, Words, WordSplitter
+
+# The normalizers and the first pre-tokenizer of a tokenizer file that drops white space and marks word ends.
+_BARE_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_BARE_WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -66,88 +71,76 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.mapInArrow(decode_partition, "doc_id long, ids binary, text string")
 
 
+def can_encode(definition: str) -> bool:
+    """Whether a tokenizer file is of one of the two kinds that ``Vocabulary`` knows."""
+    parsed = json.loads(definition)
+    return _keeps_every_byte(parsed) or _marks_word_ends(parsed)
+
+
 class Vocabulary:
-    """The merges of a byte-level BPE tokenizer, and the byte pairs that none of its tokens contains."""
+    """A byte-level BPE tokenizer, with the byte pairs that none of its tokens contains."""
 
     def __init__(self, definition: str) -> None:
-        parsed = json.loads(definition)
-        ids = parsed["model"]["vocab"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in parsed["model"]["merges"])
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self._byte_ids = {_unescape(token)[0]: number for token, number in ids.items() if len(token) == 1}
-        self._joinable = {pair for token in ids for pair in pairwise(_unescape(token))}
-        self._joins_space = np.array([(byte, ord(" ")) in self._joinable for byte in range(256)])
-        self._special_ids = {added["content"]: added["id"] for added in parsed["added_tokens"]}
+        parsed, library = json.loads(definition), Tokenizer.from_str(definition)
+        self._fragments = FragmentEncoder(parsed["model"], library.model)
+        self._special_ids = {own["content"]: own["id"].to_bytes(ID_BYTES, "little") for own in parsed["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._splitter = ByteLevel(add_prefix_space=False)
-        self._fragments = FragmentEncoder(lambda fragments: map(self._encode_fragment, fragments))
+        if _marks_word_ends(parsed):
+            # Every fragment's last byte gets the mark, so these words must stay whole.
+            self._words, self._is_forced = BareWordSplitter(library.normalizer), np.zeros(256 * 256, bool)
+        else:
+            self._words = WordSplitter()
+            pairs = {pair for token in parsed["model"]["vocab"] for pair in pairwise(token_bytes(token))}
+            self._is_forced = ~np.isin(np.arange(256 * 256), [first << 8 | second for first, second in pairs])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Cut all texts at once at the forced boundaries where the tokenizer's word pattern starts afresh too."""
-        data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
-        certain = ~self._joins_space[data[spaces - 1]] & ~np.isin(data[spaces + 1], _SPACE_LEADS)
-        return self._fragments.encode(data, offsets, spaces[certain])
-
-    def split_at_forced_boundaries(self, word: bytes) -> list[bytes]:
-        cuts = [place for place, pair in enumerate(pairwise(word), start=1) if pair not in self._joinable]
-        return [word[start:stop] for start, stop in pairwise([0, *cuts, len(word)])]
-
-    def _encode_fragment(self, fragment: bytes) -> bytes:
-        ids = []
-        for part in self._specials.split(fragment.decode(errors="replace")):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-                continue
-            for word, _ in self._splitter.pre_tokenize_str(part):
-                for piece in self.split_at_forced_boundaries(_unescape(word)):
-                    ids += self._merge(piece)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _merge(self, piece: bytes) -> list[int]:
-        """Apply the merges by rank, and from the left within a rank. With a heap, a huge piece is not quadratic."""
-        merges = self._merges
-        ids: list[int | None] = [None, *map(self._byte_ids.__getitem__, piece), None]
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        queue = [(merges[pair], left) for left, pair in enumerate(pairwise(ids)) if pair in merges]
-        heapq.heapify(queue)
-        while queue:
-            merge, left = heapq.heappop(queue)
-            right = after[left]
-            if merges.get((ids[left], ids[right])) is not merge:
-                continue
-            ids[left], ids[right] = merge[1], None
-            after[left], before[after[right]] = after[right], left
-            for start in (before[left], left):
-                if found := merges.get((ids[start], ids[after[start]])):
-                    heapq.heappush(queue, (found, start))
-        return [number for number in ids if number is not None]
+        """The packed ids of each binary text. The parts around special tokens are encoded as texts of their own."""
+        parts = [self._specials.split(text.decode(errors="replace")) for text in texts.to_pylist()]
+        ordinary = iter(self._fragments.encode(*self.cut([part for own in parts for part in own[::2]])).to_pylist())
+        for own in parts:
+            own[::2], own[1::2] = islice(ordinary, len(own[::2])), map(self._special_ids.get, own[1::2])
+        return pa.array(map(b"".join, parts), pa.binary())
+
+    def cut(self, texts: list[str]) -> Words:
+        """Fragments start at every forced boundary, and wherever the tokenizer's word pattern forbids a merge."""
+        data, offsets, is_start = self._words.split(texts)
+        is_start[1:] |= self._is_forced.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return Words(data, offsets, is_start)
 
 
 def _read_definition(tokenizer_file: str) -> str:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    parsed = json.loads(definition)
-    model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
-    unsupported = [
-        parsed["normalizer"],
-        splitter.get("add_prefix_space"),
-        not splitter.get("use_regex", True),
-        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(added[name] for added in parsed["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
-    ]
-    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(unsupported):
+    if not _keeps_every_byte(json.loads(definition)):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
     return definition
 
 
-def _unescape(token: str) -> bytes:
-    return token.translate(_UNESCAPE).encode("latin-1")
+def _keeps_every_byte(parsed: Mapping) -> bool:
+    unchanged = not parsed["normalizer"] and not parsed["model"].get("end_of_word_suffix")
+    return unchanged and _is_byte_level(parsed, parsed["pre_tokenizer"] or {}, use_regex=True)
+
+
+def _marks_word_ends(parsed: Mapping) -> bool:
+    *splits, last = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    lowered = (parsed["normalizer"] or {}).get("normalizers") == _BARE_WORD_NORMALIZERS
+    specials_first = not any(added["normalized"] for added in parsed["added_tokens"])
+    return lowered and specials_first and splits == [_BARE_WORD_SPLIT] and _is_byte_level(parsed, last, use_regex=False)
+
+
+def _is_byte_level(parsed: Mapping, splitter: Mapping, use_regex: bool) -> bool:
+    unusual = [
+        splitter.get("add_prefix_space"),
+        splitter.get("use_regex", True) != use_regex,
+        *(parsed["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")),
+        *(added[name] for added in parsed["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
+    ]
+    return parsed["model"]["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(unusual)
 
 
 def _spellings(definition: str) -> dict[int, bytes]:
     parsed = json.loads(definition)
-    ordinary = {number: _unescape(token) for token, number in parsed["model"]["vocab"].items()}
+    ordinary = {number: token_bytes(token) for token, number in parsed["model"]["vocab"].items()}
     return ordinary | {added["id"]: added["content"].encode() for added in parsed["added_tokens"]}
 
 

@@ -1,4 +1,4 @@
-"""Token ids of texts, put together from the ids of fragments that can be encoded on their own.
+"""BPE merges on many short fragments at once.
 
 Ids travel as one binary value per row, holding little-endian unsigned 32-bit integers. That is the layout in which
 trainers map them into memory, and ``numpy.frombuffer(ids, ID_TYPE)`` reads it.
@@ -6,44 +6,96 @@ trainers map them into memory, and ``numpy.frombuffer(ids, ID_TYPE)`` reads it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from tokenizers.models import BPE
 
 from barloom.llm.batches import binary_array, flat_bytes
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 48 * 2**20
-_BYTES_PER_ENTRY = 130
+# The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 onward, in order.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNESCAPE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
+_ESCAPE = {byte: letter for letter, byte in _UNESCAPE.items()}
+
+# Merging in a matrix is quadratic in a fragment's length, so the rare longer ones go to the tokenizers library.
+_WIDEST = 64
+_GONE = -1
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return token.translate(_UNESCAPE).encode("latin-1")
 
 
 class FragmentEncoder:
-    """Encodes each distinct fragment once, and remembers the ids in a bounded amount of memory."""
-
-    def __init__(self, encode_new: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._encode_new = encode_new
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
-        """The ids of the texts between ``offsets``, given further places in ``data`` where fragments start."""
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[cuts] = is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
+    """Encodes texts that are cut into independent fragments, and each distinct fragment among them only once."""
+
+    def __init__(self, settings: Mapping, model: BPE) -> None:
+        """``settings`` is the ``model`` section of a tokenizer file, and ``model`` the library's reading of it."""
+        ids, self._model = settings["vocab"], model
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in settings["merges"]]
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
+        self._results = np.array([ids[left + right] for left, right in pairs], np.int32)
+        letters = bytes(range(256)).decode("latin-1").translate(_ESCAPE)
+        self._byte_ids = np.array([ids[letter] for letter in letters], np.int32)
+        self._last_byte_ids = np.array([ids[letter + (model.end_of_word_suffix or "")] for letter in letters], np.int32)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, is_start: np.ndarray) -> pa.Array:
+        """The ids of the texts between ``offsets``, given which bytes start a fragment. Each text's first one does."""
+        bounds = np.append(np.flatnonzero(is_start), len(data))
         fragments = binary_array(data, bounds).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._look_up(fragments.dictionary).take(fragments.indices))
+        ids, id_offsets = flat_bytes(self._encode_each(fragments.dictionary).take(fragments.indices))
         return binary_array(ids, id_offsets[np.searchsorted(bounds, offsets)])
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        fragments = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, fragments))
-        new = [index for index, found in enumerate(ids) if found is None]
-        for index, encoded in zip(new, self._encode_new(fragments[new].tolist()), strict=True):
-            ids[index] = self._known[fragments[index]] = encoded
-            self._known_bytes += len(fragments[index]) + len(encoded) + _BYTES_PER_ENTRY
-        return pa.array(ids, pa.binary())
+    def _encode_each(self, fragments: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(fragments)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        ids = self._byte_ids[data]
+        ids[offsets[1:] - 1] = self._last_byte_ids[data[offsets[1:] - 1]]
+        short = lengths <= _WIDEST
+        merged = self._merge(ids, starts[short], lengths[short])
+        for start, length in zip(starts[~short], lengths[~short]):
+            tokens = self._model.tokenize(data[start : start + length].tobytes().decode("latin-1").translate(_ESCAPE))
+            merged[start : start + len(tokens)] = [token.id for token in tokens]
+        places = np.flatnonzero(merged != _GONE)
+        return binary_array(merged[places].astype(ID_TYPE), places.searchsorted(offsets) * ID_BYTES)
+
+    def _merge(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each fragment's tokens at its start, with ``_GONE`` in the places that fall free.
+
+        The fragments are rows of a matrix. In each step every row merges its leftmost pair of least rank or leaves
+        finished, so the matrix loses a column, and the fragments of that shorter length join it.
+        """
+        merged, first_ranks = np.full_like(ids, _GONE), self._ranks(ids[:-1], ids[1:])
+        widest = lengths.max(initial=1)
+        homes, tokens, ranks = starts[:0], np.empty((0, widest), np.int32), np.empty((0, widest - 1), np.uint32)
+        for width in range(widest, 1, -1):
+            columns = np.arange(width)
+            joining = starts[lengths == width, None] + columns
+            homes, tokens = np.append(homes, joining[:, 0]), np.vstack([tokens, ids[joining]])
+            ranks = np.vstack([ranks, first_ranks[joining[:, :-1]]])
+            best = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(best)), best]
+            merging = rank < len(self._results)
+            merged[homes[~merging, None] + columns] = tokens[~merging]
+
+            stays = (columns != best[:, None]) & merging[:, None]
+            homes, best = homes[merging], best[merging]
+            tokens = tokens[stays].reshape(len(homes), width - 1)
+            ranks = ranks[stays[:, :-1]].reshape(len(homes), width - 2)
+            tokens[np.arange(len(best)), best] = self._results[rank[merging]]
+            for pair in (best - 1, best):
+                rows = np.flatnonzero((pair >= 0) & (pair < width - 2))
+                ranks[rows, pair[rows]] = self._ranks(tokens[rows, pair[rows]], tokens[rows, pair[rows] + 1])
+        merged[homes], merged[starts[lengths == 1]] = tokens[:, 0], ids[starts[lengths == 1]]
+        return merged
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge. A pair that has none gets the largest number."""
+        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barloom.llm.batches import binary_array, count_up, flat_bytes, per_worker, portions
+from barloom.llm.bpe import Vocabulary, can_encode
 from barloom.llm.corpus import doc_id, materialize, text_bytes
-from barloom.llm.fragments import ID_BYTES, ID_TYPE, FragmentEncoder
+from barloom.llm.fragments import ID_BYTES, ID_TYPE
 from barloom.llm.skew import salt
 
 SEQUENCE_TOKENS = 2048
@@ -38,7 +39,8 @@ def tokenize_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    encoder = per_worker(docs.sparkSession, _TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, Vocabulary if can_encode(definition) else _LibraryEncoder, definition)
 
     def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
@@ -159,33 +161,15 @@ def _seat_table(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SEAT_COLUMNS)).T), names=_SEAT_COLUMNS)
 
 
-class _TextEncoder:
-    """Any tokenizer of the tokenizers library. One that drops white space is run on each distinct word only once."""
+class _LibraryEncoder:
+    """Any other tokenizer of the tokenizers library, at that library's speed."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = FragmentEncoder(self._encode_words) if self._drops_white_space() else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._words is None:
-            ids = (self._ids(text.decode(errors="replace")) for text in texts.to_pylist())
-            return pa.array([np.array(own, ID_TYPE).tobytes() for own in ids], pa.binary())
-        data, offsets = flat_bytes(texts)
-        return self._words.encode(data, offsets, np.flatnonzero((data == ord(" ")) | (data == ord("\n"))))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _drops_white_space(self) -> bool:
-        """Whether the tokenizer marks the ends of words instead of encoding the space between them."""
-        marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        return bool(marks_ends) and not self._ids(" \n ") and all(token.split() == [token] for token in added)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return binary_array(np.array(encoding.ids, ID_TYPE), offsets * ID_BYTES).to_pylist()
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded)
+        return pa.array([np.array(own, ID_TYPE).tobytes() for own in ids], pa.binary())

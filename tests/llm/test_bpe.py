@@ -14,8 +14,11 @@ from barloom.llm import bpe, queries
 from barloom.llm.fragments import ID_TYPE
 from tests.llm.corpora import frame, odd_documents, ordered
 
-# Made-up pieces that meet where the word pattern looks ahead or behind.
-TRICKY = [*" \n\t\r\x1c\x85\xa0 　'!.aé9—", "  ", "'s", "'ll", " the", "<|endoftext|>", "<|endoftext"]
+# Made-up pieces that meet where the word pattern or the normalizer looks ahead or behind.
+TRICKY = [
+    *" \n\t\r\x1c\x85\xa0\u2003\u3000'!.aelrS9\u2014\u0301\u03a3\u0130\u1100\u1161\u212b",
+    *("  ", "'s", "'ll", " the", "<|endoftext|>", "<|endoftext", "<|ENDOFTEXT|>", "a" * 63),
+]
 
 
 @pytest.fixture(scope="module")
@@ -37,16 +40,23 @@ def packed_ids(library, text):
     return np.array(library.encode(text or "", add_special_tokens=False).ids, ID_TYPE).tobytes()
 
 
-@settings(deadline=None, max_examples=500)
+@pytest.fixture(scope="module", params=[queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
+def both_readings(request):
+    definition = Path(queries.tokenizer_file(request.param)).read_text(encoding="utf-8")
+    assert bpe.can_encode(definition)
+    return bpe.Vocabulary(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map("".join), max_size=5))
-def test_any_texts_encode_as_in_the_tokenizers_library(vocabulary, library, texts):
+def test_any_texts_encode_as_in_the_tokenizers_library(both_readings, texts):
+    vocabulary, library = both_readings
     found = vocabulary.encode(pa.array([text.encode() for text in texts], pa.binary()))
     assert found.to_pylist() == [packed_ids(library, text) for text in texts]
 
 
-def test_words_are_cut_only_where_no_token_spans(vocabulary):
-    assert vocabulary.split_at_forced_boundaries(b" the") == [b" the"]
-    assert vocabulary.split_at_forced_boundaries(b"abQzcd") == [b"ab", b"Q", b"z", b"cd"]
+def test_words_are_cut_where_no_token_spans(vocabulary):
+    assert np.flatnonzero(vocabulary.cut(["abQzcd the"]).is_start).tolist() == [0, 2, 3, 4, 6]
 
 
 def test_a_huge_word_without_any_boundary(vocabulary, library):

@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
 
 from barloom.llm import queries
 from barloom.llm.fragments import ID_TYPE
@@ -78,6 +80,15 @@ def test_odd_rows_and_a_hot_length_all_get_seats(spark, tokenizer_name):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
 
 
+def test_any_other_tokenizer_goes_through_the_library(spark, tmp_path):
+    tokenizer = Tokenizer(WordLevel({"?": 1, "to": 2, "be": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = Whitespace()
+    tokenizer.enable_truncation(2)
+    tokenizer.save(str(tmp_path / "words.json"))
+    piece = tokenize_into_pieces(frame(spark, [(1, "to be or")]), str(tmp_path / "words.json")).first()
+    assert np.frombuffer(piece.ids, ID_TYPE).tolist() == [2, 3, 1, 0]
+
+
 def test_no_documents(spark):
     pieces = tokenize_into_pieces(frame(spark, []), queries.tokenizer_file(queries.WORD_TOKENIZER))
     assert assemble_sequences(pack_pieces(pieces)).collect() == []
