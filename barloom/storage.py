@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 class Folder:
@@ -48,9 +55,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(self._locate(draft), self._locate(name)):
+        try:
+            if self._files.getUri().getScheme() == "file":
+                # On a POSIX mount a rename would replace a rival's file, but a link fails if the name is taken.
+                os.link(*(self._files.makeQualified(self._locate(own)).toUri().getPath() for own in (draft, name)))
+            elif self.has(name) or not self._files.rename(self._locate(draft), self._locate(name)):
+                raise FileExistsError(self.child(name))
+        finally:
             self.remove(draft)
-            raise FileExistsError(self.child(name))
 
     def remove(self, name: str) -> None:
         self._files.delete(self._locate(name), True)
@@ -67,15 +79,20 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path inside the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+def shared_folder(spark: SparkSession) -> str:
+    """This library's place inside the folder that the cluster names in ``spark.checkpoint.dir``.
+
+    A local session that names none gets a temporary folder, which goes when the process ends.
+    """
     shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_locally(spark):
-            raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/barloom/{purpose}-{uuid.uuid4().hex}"
+    if not shared and not runs_locally(spark):
+        raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
+    return f"{(shared or _folder_for_local_sessions()).rstrip('/')}/barloom"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -93,8 +110,32 @@ def write_small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, which cuts lineage and outlives any executor."""
-    parent, _, name = scratch_folder(rows.sparkSession, "stage").rpartition("/")
-    scratch = Folder(rows.sparkSession, parent)
-    staged = write_table(rows, scratch.child(name))
-    scratch.remove_at_exit(name)
-    return staged
+    return stage_together(rows.sparkSession, [rows])
+
+
+def stage_together(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """Stage the union of at least one part. They are computed in turn, so their number does not weigh on any plan."""
+    parent, _, name = scratch_folder(spark, "stage").rpartition("/")
+    scratch, scope = Folder(spark, parent), _SCOPE.get()
+    if scope:
+        scope.callback(scratch.remove, name)
+    for part in parts:
+        part.write.parquet(scratch.child(name), mode="append")
+    if not scope:
+        scratch.remove_at_exit(name)
+    return spark.read.schema(part.schema).parquet(scratch.child(name))
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what is staged within the block at its end, where it would otherwise stay until the process ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+@cache
+def _folder_for_local_sessions() -> str:
+    path = tempfile.mkdtemp(prefix="barloom-")
+    atexit.register(shutil.rmtree, path, ignore_errors=True)
+    return f"file:{path}"
