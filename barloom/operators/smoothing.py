@@ -9,12 +9,12 @@ its own share times ``exp(its fade - the later fade)``, so the average is a rati
 of terms scaled by ``exp(fade)``. That costs the same per row for any span, and needs no Python.
 
 ``exp(fade)`` would overflow on a long series. The sums are therefore taken in stretches of fade, each
-on its own scale and led in by the rows before it that can still affect a 64-bit float.
+on its own scale, and every stretch hands its closing average on to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,11 @@ from barloom.functions.numbers import finite
 from barloom.operators.segments import SEGMENT, Segments
 from barloom.operators.series import BAR_SERIES, POSITION, Series
 
-# After this much fade a value weighs 1e-26, ten orders of magnitude below a float's precision.
-_FORGOTTEN = 60
-_STRETCH = 360
+_STRETCH = 500
+# So much fade turns even the largest 64-bit float into exactly zero.
+_VANISHED = 1500
+# Values below 1 are summed with this factor, or their products with small weights could underflow.
+_LIFT = 2.0**800
 _POSITION_OF_VALUE = f"if(_value IS NULL, NULL, {POSITION})"
 
 
@@ -36,12 +38,14 @@ def add_ema(
     """Add an exponential average of ``value`` for each output column and span in ``spans``.
 
     An average is null before the series' first value, starts as that value, and repeats over rows
-    whose value is missing. A span given as a column must be the same throughout a series.
+    whose value is missing. It covers the series' whole history, and never leaves the range of the values
+    so far. A span given as a column must be the same throughout a series.
 
     Args:
         gaps: whether values can be missing. Saying that they cannot saves two passes.
     """
-    return _smooth(rows, value, spans, series, gaps).select(*dict.fromkeys([*rows.columns, *spans]))
+    smoothed = _smooth(rows, value, spans, series, gaps).withColumns(_within_range(spans))
+    return smoothed.select(*dict.fromkeys([*rows.columns, *spans]))
 
 
 def add_long_ema(
@@ -56,12 +60,18 @@ def add_long_ema(
     if segments.is_cut:
         openings = _segment_openings(segments.long_series(local), spans, segments)
         corrected = {name: _continue(F.col(f"_inherited_{name}"), _fresh_start(name)) for name in spans}
+        corrected |= {"_least": F.least("_least", "_least_before"), "_most": F.greatest("_most", "_most_before")}
         local = local.join(openings, list(segments.pieces.keys), "left").withColumns(corrected)
-    return local.select(*dict.fromkeys([*rows.columns, *spans]))
+    return local.withColumns(_within_range(spans)).select(*dict.fromkeys([*rows.columns, *spans]))
+
+
+def _within_range(names: Iterable[str]) -> dict[str, Column]:
+    """Takes back the rounding that would put an average outside its values, so that a constant stays itself."""
+    return {name: F.least(F.greatest(name, "_least"), "_most") for name in names}
 
 
 def _smooth(rows: DataFrame, value: str, spans: Mapping[str, int | Column], series: Series, gaps: bool) -> DataFrame:
-    """Add the averages, and leave ``_value``, ``POSITION`` and each ``_fade_<name>`` beside them."""
+    """Add the averages, with ``_value``, its ``_least`` and ``_most``, ``POSITION`` and each ``_fade_<name>``."""
     for span in spans.values():
         if not isinstance(span, Column) and span < 1:
             raise ValueError(f"a span must be at least 1, not {span}")
@@ -69,32 +79,48 @@ def _smooth(rows: DataFrame, value: str, spans: Mapping[str, int | Column], seri
         gap = F.col(POSITION) - F.max(F.expr(_POSITION_OF_VALUE)).over(series.before)
     else:
         gap = F.expr(f"if({POSITION} = 1, NULL, 1)")
-    fades = {}
+    running = {"_least": F.min("_value").over(series.so_far), "_most": F.max("_value").over(series.so_far)}
+    steps, fades = {}, {}
     for name in spans:
-        step = F.expr(f"if(_value IS NULL OR _gap IS NULL, 0, -ln(greatest(_kept_{name}, exp(-{_FORGOTTEN}))))")
-        fades[f"_fade_{name}"] = F.sum(step).over(series.so_far) if gaps else step * (F.col(POSITION) - 1)
+        step = f"_step_{name}"
+        steps[step] = F.expr(f"if(_value IS NULL OR _gap IS NULL, 0, coalesce(-ln(_kept_{name}), {_VANISHED}))")
+        fades[f"_fade_{name}"] = F.sum(step).over(series.so_far) if gaps else F.col(step) * (F.col(POSITION) - 1)
     smoothed = (
-        series.with_position(rows)
-        .withColumn("_value", finite(value))
-        .withColumn("_gap", gap)
+        series.with_position(rows.withColumn("_value", finite(value)))
+        .withColumns({"_gap": gap, **running})
         .withColumns({f"_kept_{name}": kept_share(span, F.col("_gap")) for name, span in spans.items()})
+        .withColumns(steps)
         .withColumns(fades)
     )
-
-    so_far = series.within("_stretch").so_far
     for name in spans:
-        own_stretch = f"floor(_fade_{name} / {_STRETCH})"
-        stretches = f"sequence({own_stretch}, floor((_fade_{name} + {_FORGOTTEN}) / {_STRETCH}))"
-        weight = f"(1 - coalesce(_kept_{name}, 0)) * exp(_fade_{name} - (_stretch + 1) * {_STRETCH})"
-        smoothed = (
-            smoothed.withColumn("_stretch", F.expr(f"explode({stretches})"))
-            .withColumn("_weight", F.expr(f"if(_value IS NULL, NULL, {weight})"))
-            .withColumn(name, F.expr("sum(_weight * _value)").over(so_far) / F.sum("_weight").over(so_far))
-            .where(f"_stretch = {own_stretch}")
-        )
+        smoothed = _add_average(smoothed, name, series)
     return smoothed
 
 
+def _add_average(rows: DataFrame, name: str, series: Series) -> DataFrame:
+    """Average each stretch by itself, and blend in what the closing rows of the stretches before it hand on."""
+    fade, stretch = f"_fade_{name}", series.within("_stretch").sql
+    so_far = f"OVER ({stretch} ROWS UNBOUNDED PRECEDING)"
+    weight = f"(1 - coalesce(_kept_{name}, 0)) * exp({fade} - (_stretch + 1) * {_STRETCH})"
+    large = f"sum(if(abs(_value) >= 1, _weight * _value, 0)) {so_far} / sum(_weight) {so_far}"
+    small = f"sum(if(abs(_value) < 1, _weight * {_LIFT} * _value, 0)) {so_far} / (sum(_weight) {so_far} * {_LIFT})"
+    own = f"named_struct('average', {large} + {small}, 'fade', {fade} - first({fade} - _step_{name}) {so_far})"
+    unfaded = Series(series.keys, ["_stretch"]).ordered.rangeBetween(-_VANISHED // _STRETCH, -1)
+
+    def blend(earlier: str, part: str) -> str:
+        left = f"{earlier} * exp(-{part}.fade / 2) * exp(-{part}.fade / 2)"
+        return f"coalesce({left} - {part}.average * expm1(-{part}.fade), {part}.average)"
+
+    inherited = f"aggregate(_closings, double(NULL), (earlier, closing) -> {blend('earlier', 'closing')})"
+    return (
+        rows.withColumn("_stretch", F.expr(f"floor({fade} / {_STRETCH})"))
+        .withColumn("_weight", F.expr(f"if(_value IS NULL, NULL, {weight})"))
+        .withColumns({"_own": F.expr(own), "_closes": F.expr(f"lead(_stretch) OVER ({stretch}) IS NULL")})
+        .withColumn("_closings", F.collect_list(F.expr("if(_closes, _own, NULL)")).over(unfaded))
+        .withColumn(name, F.expr(blend(inherited, "_own")))
+    )
+
+
 def _segment_openings(smoothed: DataFrame, spans: Mapping[str, int], segments: Segments) -> DataFrame:
     """For each segment: its first value, the averages that it inherits, and their shares that survive that value."""
     across, at_value = segments.across, F.expr(_POSITION_OF_VALUE)
@@ -103,16 +129,19 @@ def _segment_openings(smoothed: DataFrame, spans: Mapping[str, int], segments: S
         F.min(at_value).alias("_first"),
         F.max(at_value).alias("_last"),
         F.min_by("_value", at_value).alias("_seed"),
+        F.min("_value").alias("_least"),
+        F.max("_value").alias("_most"),
         *[F.max_by(column, POSITION).alias(column) for name in spans for column in (name, f"_fade_{name}")],
     )
     offset = F.col("_offset")
     gap = offset + F.col("_first") - F.max(offset + F.col("_last")).over(across.before)
     surviving = {f"_surviving_{name}": kept_share(span, F.col("_gap")) for name, span in spans.items()}
-    step = F.struct(SEGMENT, "_seed", *surviving, *[_fresh_start(name).alias(name) for name in spans])
+    bounds = {"_least_before": F.min("_least").over(across.before), "_most_before": F.max("_most").over(across.before)}
+    step = F.struct(SEGMENT, "_seed", *surviving, *bounds, *[_fresh_start(name).alias(name) for name in spans])
     inherited = {f"_inherited_{name}": _hand_down(F.col("_step")[name]) for name in spans}
     return (
         endings.withColumn("_offset", F.sum("_rows").over(across.so_far) - F.col("_rows"))
-        .withColumn("_gap", gap)
+        .withColumns({"_gap": gap, **bounds})
         .withColumns(surviving)
         # The list has one entry per segment, and the number of segments is bounded.
         .groupBy(*across.keys)
@@ -134,11 +163,15 @@ def _hand_down(fresh_starts: Column) -> Column:
 
 
 def _fresh_start(name: str) -> Column:
-    """An ``average`` that began with its segment's ``seed``, and the ``share`` that an earlier one would have in it."""
-    share = F.col(f"_surviving_{name}") * F.exp(-F.col(f"_fade_{name}"))
-    return F.struct(F.col(name).alias("average"), F.col("_seed").alias("seed"), share.alias("share"))
+    """An ``average`` that began with its segment's ``seed``, and the ``root`` of an earlier one's share in it.
+
+    The share itself could underflow while a huge earlier average still counts.
+    """
+    root = F.sqrt(f"_surviving_{name}") * F.exp(-F.col(f"_fade_{name}") / 2)
+    return F.struct(F.col(name).alias("average"), F.col("_seed").alias("seed"), root.alias("root"))
 
 
 def _continue(inherited: Column, fresh: Column) -> Column:
     """What a fresh start would have given had it begun with the ``inherited`` average. Either may be null."""
-    return F.coalesce(fresh["average"] + fresh["share"] * (inherited - fresh["seed"]), fresh["average"], inherited)
+    correction = (inherited - fresh["seed"]) * fresh["root"] * fresh["root"]
+    return F.coalesce(fresh["average"] + correction, fresh["average"], inherited)

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from barloom.operators.rolling import rolling_apply, rolling_mean
 from barloom.operators.segments import Segments
 from barloom.operators.series import BAR_SERIES
 from barloom.operators.smoothing import add_ema, add_long_ema
-from tests.builders import WORKED_CCI3, WORKED_CCI9, WORKED_PRICES, WORKED_SLOWD, column, make_bars, make_closes
+from barloom.plans.tick_indicators import smooth_quotes
+from tests.builders import START, WORKED_CCI3, WORKED_CCI9, WORKED_PRICES, WORKED_SLOWD, column, make_bars, make_closes
 
 
 def gappy_walk(length: int) -> pd.Series:
@@ -71,6 +73,23 @@ def test_splitting_a_series_does_not_change_its_average(strained):
     np.testing.assert_allclose(result["ema"].to_numpy(), walk.ewm(span=10, adjust=False).mean(), rtol=0, atol=1e-10)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_tick_averages_keep_their_whole_history_and_range_at_any_magnitude(request, session):
+    prices = {
+        "spike": [1.0] * 1_480 + [1e30] + [1.0] * 1_500,
+        "plunge": [1.7e308] * 2_400 + [1e-300] * 7_200,
+        "tiny": [1e-200] * 300,
+        "flat": [1.1] * 300,
+    }
+    ticks = pd.concat(pd.DataFrame({"symbol": symbol, "price": own}) for symbol, own in prices.items())
+    ticks = ticks.assign(seq=range(len(ticks)), ts=START)
+    result = smooth_quotes(request.getfixturevalue(session).createDataFrame(pa.table(ticks)), [10, 1_000])
+    for _, own in result.toArrow().sort_by("seq").to_pandas().groupby("symbol"):
+        for span in (10, 1_000):
+            np.testing.assert_allclose(own[f"ema{span}"], own.price.ewm(span=span, adjust=False).mean(), rtol=1e-9)
+            assert own[f"ema{span}"].between(own.price.cummin(), own.price.cummax()).all()
+
+
 def test_short_and_long_index_windows_equal_numpy(spark):
     closes = 50 + np.random.default_rng(2).normal(size=300).cumsum()
     closes[100] = np.nan
