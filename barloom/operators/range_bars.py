@@ -5,29 +5,33 @@ series all the same, the work is done in three steps:
 
 1. Each segment lists its *outcomes*: what it would leave behind for every tick that could close the bar
    that it inherits. Only a new high or low can do that, so the list is short.
-2. These lists are chained along the series, which tells each segment how it really begins.
+2. These lists are composed in a tree, a few at a time. Going down the tree tells each segment how it
+   really begins, and no task sees more than a few lists.
 3. Each segment cuts its own bars, and Spark joins the parts of those that reach across segments.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import floor_divide
 from barloom.operators.price_paths import Reached, first_reaching
 from barloom.operators.quotes import split_quotes
-from barloom.operators.segments import SEGMENT, SEQUENCE, Segments
+from barloom.operators.segments import SEGMENT, SEQUENCE
 from barloom.operators.series import Series
 from barloom.operators.walks import walk_series
+from barloom.storage import stage
 
 _PIECE = ["symbol", SEGMENT]
 # How a series begins: the bars closed so far, and the high and low of the bar that is open.
 _NO_BAR_YET = {"closed": 0, "open_high": -math.inf, "open_low": math.inf}
+_LISTS_PER_TASK = 16
 
 _OUTCOMES = f"symbol string, {SEGMENT} long, stretch long, outcomes array<array<double>>"
 _OPENINGS = f"symbol string, {SEGMENT} long, closed long, open_high double, open_low double"
@@ -46,7 +50,9 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
     usable, segments = split_quotes(ticks)
     placed = segments.assign(usable)
     if segments.is_cut:
-        placed = placed.join(_segment_openings(segments.long_series(placed), segments, reached), _PIECE, "left")
+        long = segments.long_series(placed)
+        outcomes = walk_series(long, segments.pieces, lambda piece: _list_outcomes(piece, reached), _OUTCOMES)
+        placed = placed.join(_openings(outcomes, segments.most_segments, reached), _PIECE, "left")
 
     parts = walk_series(placed, segments.pieces, lambda piece: _cut_parts(piece, reached), _PARTS)
     bars = parts.groupBy("symbol", "bar_number").agg(
@@ -61,10 +67,16 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
     return bars.withColumn("finished", reached(F.col("high"), F.col("low")))
 
 
-def _segment_openings(ticks: DataFrame, segments: Segments, reached: Reached) -> DataFrame:
-    outcomes = walk_series(ticks, segments.pieces, lambda piece: _list_outcomes(piece, reached), _OUTCOMES)
-    in_order = Series(["symbol"], [SEGMENT, "stretch"])
-    return walk_series(outcomes, in_order, lambda series: _chain_outcomes(series, reached), _OPENINGS)
+def _openings(outcomes: DataFrame, most_segments: int, reached: Reached) -> DataFrame:
+    """How each segment begins. A group of segments is a segment of the level above, which says how the group begins."""
+    groups = Series(["symbol", "group"], [SEGMENT, "stretch"])
+    grouped = outcomes.withColumn("group", floor_divide(F.col(SEGMENT), _LISTS_PER_TASK))
+    if most_segments > _LISTS_PER_TASK:
+        grouped = stage(grouped)
+        composed = walk_series(grouped, groups, lambda group: _compose_outcomes(group, reached), _OUTCOMES)
+        above = _openings(composed, math.ceil(most_segments / _LISTS_PER_TASK), reached)
+        grouped = grouped.join(above.withColumnRenamed(SEGMENT, "group"), list(groups.keys))
+    return walk_series(grouped, groups, lambda group: _chain_outcomes(group, reached), _OPENINGS)
 
 
 def _list_outcomes(piece: Iterator[pa.RecordBatch], reached: Reached) -> Iterator[pa.RecordBatch]:
@@ -99,37 +111,80 @@ def _outcomes(prices: np.ndarray, reached: Reached) -> list[np.ndarray]:
     return [high[closers], low[closers], closed[after] + 1, rest_high[after], rest_low[after]]
 
 
-def _chain_outcomes(series: Iterator[pa.RecordBatch], reached: Reached) -> Iterator[pa.RecordBatch]:
-    """Go through a symbol's outcomes in order, noting the bars closed and the bar open as each segment begins."""
-    closed, high, low = _NO_BAR_YET.values()
-    for listed in series:
+def _pass_through(states: Sequence[np.ndarray], outcomes: Sequence[np.ndarray], reached: Reached) -> list[np.ndarray]:
+    """From states before some ticks, as bars closed and the open bar's high and low, the states after them."""
+    (closed, high, low), (highs, lows, closes, rest_highs, rest_lows) = states, outcomes
+    first, last = np.zeros(len(closed), np.int64), len(highs) - 1
+    for bit in reversed(range(len(highs).bit_length())):
+        probe = np.minimum(first + (1 << bit) - 1, last)
+        first = np.where(reached(np.maximum(highs[probe], high), np.minimum(lows[probe], low)), first, probe + 1)
+    ends, closer = first <= last, np.minimum(first, last)
+    return [
+        closed + np.where(ends, closes[closer], 0),
+        np.where(ends, rest_highs[closer], np.maximum(high, highs[last])),
+        np.where(ends, rest_lows[closer], np.minimum(low, lows[last])),
+    ]
+
+
+def _compose_outcomes(group: Iterator[pa.RecordBatch], reached: Reached) -> Iterator[pa.RecordBatch]:
+    """The outcomes that a group's ticks have when they are taken as one segment."""
+    joined = None
+    for listed in group:
+        for outcomes in _outcome_lists(listed):
+            joined = outcomes if joined is None else _followed_by(joined, outcomes, reached)
+    keys = {"symbol": listed["symbol"][:1], SEGMENT: listed["group"][:1]}
+    yield pa.record_batch({**keys, "stretch": [0], "outcomes": [joined]})
+
+
+def _followed_by(earlier: list[np.ndarray], later: list[np.ndarray], reached: Reached) -> list[np.ndarray]:
+    highs, lows = np.maximum(later[0], earlier[0][-1]), np.minimum(later[1], earlier[1][-1])
+    high_before, low_before = np.r_[earlier[0][-1], highs[:-1]], np.r_[earlier[1][-1], lows[:-1]]
+    can_close = ((highs > high_before) | (lows < low_before)) & ~reached(high_before, low_before)
+    closing_earlier = [*earlier[:2], *_pass_through(earlier[2:], later, reached)]
+    return [np.r_[first, second[can_close]] for first, second in zip(closing_earlier, [highs, lows, *later[2:]])]
+
+
+def _chain_outcomes(group: Iterator[pa.RecordBatch], reached: Reached) -> Iterator[pa.RecordBatch]:
+    """Go through a group's outcomes in order, noting the bars closed and the bar open as each segment begins."""
+    for turn, listed in enumerate(group):
+        if turn == 0:
+            state = np.array(_opening(listed))[:, None]
         openings = []
-        for outcomes in listed["outcomes"]:
-            openings.append((closed, high, low))
-            highs, lows, closes, rest_highs, rest_lows = (part.values.to_numpy() for part in outcomes.values)
-            highs, lows = np.maximum(highs, high), np.minimum(lows, low)
-            hits = np.flatnonzero(reached(highs, lows))
-            if len(hits):
-                closed, high, low = closed + int(closes[hits[0]]), rest_highs[hits[0]], rest_lows[hits[0]]
-            else:
-                high, low = highs[-1], lows[-1]
-        columns = [*listed.select(_PIECE).columns, *map(pa.array, zip(*openings))]
+        for outcomes in _outcome_lists(listed):
+            openings.append(state)
+            state = _pass_through(state, outcomes, reached)
+        closed, high, low = np.hstack(openings)
+        columns = [*listed.select(_PIECE).columns, closed.astype(np.int64), high, low]
         yield pa.record_batch(columns, [*_PIECE, *_NO_BAR_YET]).filter(listed["stretch"].to_numpy() == 0)
 
 
+def _outcome_lists(listed: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    return ([part.values.to_numpy() for part in outcomes.values] for outcomes in listed["outcomes"])
+
+
 def _cut_parts(piece: Iterator[pa.RecordBatch], reached: Reached) -> Iterator[pa.RecordBatch]:
     """A segment's bars. The first and last of each stretch may be parts of longer bars."""
     for turn, stretch in enumerate(piece):
         if turn == 0:
             closed, high, low = _opening(stretch)
-        first_number, stops = closed + 1, []
-        for stop, price in enumerate(stretch["price"].to_numpy().tolist(), 1):
-            if not low <= price <= high:
-                high, low = max(high, price), min(low, price)
-                if reached(high, low):
-                    stops.append(stop)
-                    closed, high, low = closed + 1, -math.inf, math.inf
-        yield _bars_between(stretch, np.unique([0, *stops, len(stretch)]), first_number)
+        prices = stretch["price"].to_numpy()
+        stops = _stops(prices, high, low, reached)
+        yield _bars_between(stretch, np.unique(np.r_[0, stops, len(prices)]), closed + 1)
+        if len(stops):
+            closed, high, low, prices = closed + len(stops), -math.inf, math.inf, prices[stops[-1] :]
+        high, low = prices.max(initial=high), prices.min(initial=low)
+
+
+def _stops(prices: np.ndarray, high: float, low: float, reached: Reached) -> np.ndarray:
+    """The index after each price that closes a bar, when a bar with this high and low is open before the first."""
+    so_far = np.maximum(np.maximum.accumulate(prices), high), np.minimum(np.minimum.accumulate(prices), low)
+    stops, never = np.flatnonzero(reached(*so_far))[:1] + 1, len(prices) + 1
+    if len(stops):
+        # ``onward`` leads from a stop to the next. Each turn doubles the stops known, and the length of that jump.
+        onward = np.append(first_reaching(prices, np.arange(never), reached) + 1, never)
+        while stops[-1] < never:
+            stops, onward = np.append(stops, onward[stops]), onward[onward]
+    return stops[stops < never]
 
 
 def _opening(stretch: pa.RecordBatch) -> list[float]:

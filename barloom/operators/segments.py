@@ -15,12 +15,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.series import Series
 from barloom.operators.totals import Total, add_earlier, total_by
-from barloom.storage import stage
 
 SEGMENT_ROWS_SETTING = "spark.barloom.segmentRows"
 SEGMENT = "_segment"
@@ -73,12 +72,19 @@ class Segments:
         """
         size = segment_rows(rows.sparkSession)
         stride = min(size, _MARKS_PER_SEGMENT)
-        sample = rows.select(*series.keys, *series.order).sample(stride / size, seed=0)
-        drawn, most_draws, long = _list_marks(sample, series, stride)
-        if drawn == _MAX_MARKS:
-            drawn, most_draws, long = _list_marks(_thin_out(stage(sample), series, stride), series, stride)
-
-        segments = cls(series, series, size, copies, crowded=most_draws >= _CROWD_DRAWS)
+        sample = rows.select(*series.keys, *series.order).sample(stride / size, seed=0).persist()
+        try:
+            places = sample.groupBy(*sample.columns).count()
+            per_series = places.groupBy(*series.keys).agg(F.count("*").alias("_places"), F.max("count").alias("_draws"))
+            is_long = F.col("_places") >= stride
+            drawn, most_draws = per_series.agg(F.sum(F.when(is_long, F.col("_places"))), F.max("_draws")).first()
+            segments = cls(series, series, size, copies, crowded=(most_draws or 0) >= _CROWD_DRAWS)
+            if not drawn:
+                return segments
+            marks = places.join(per_series.where(is_long), list(series.keys), "left_semi")
+            long = _list_marks(marks.sample(min(1.0, 0.9 * _MAX_MARKS / drawn), seed=1), series, stride)
+        finally:
+            sample.unpersist()
         if not long.num_rows:
             return segments
         return replace(
@@ -92,6 +98,11 @@ class Segments:
     def is_cut(self) -> bool:
         return self.marks is not None
 
+    @property
+    def most_segments(self) -> int:
+        """The number of segments of the longest series."""
+        return self.most_marks // self._stride + 1
+
     @property
     def pieces(self) -> Series:
         """The series for windows over rows that have been given a ``SEGMENT``."""
@@ -225,23 +236,7 @@ def owned(rows: DataFrame) -> DataFrame:
     return rows.where(_OWNED).drop(_OWNED)
 
 
-def _thin_out(sample: DataFrame, series: Series, at_least: int) -> DataFrame:
-    """As much of a sample's long series as fits within the bound."""
-    long = sample.groupBy(*series.keys).count().where(F.col("count") >= at_least)
-    total = long.agg(F.sum("count")).first()[0] or 1
-    return sample.sample(min(1.0, 0.9 * _MAX_MARKS / total), seed=1).join(long, list(series.keys), "left_semi")
-
-
-def _list_marks(sample: DataFrame, series: Series, at_least: int) -> tuple[int, int, pa.Table]:
-    """The sample's size, the most draws of any one place, and the sorted marks of each series that has enough."""
-    places = sample.limit(_MAX_MARKS).groupBy(*sample.columns).count()
-    listed = places.groupBy(*series.keys).agg(
-        F.sort_array(F.collect_list(F.struct(*series.order))).alias("_marks"),
-        F.sum("count").alias("_drawn"),
-        F.max("count").alias("_most_draws"),
-    )
-    entry = F.struct(*series.keys, "_marks", F.xxhash64(*series.keys).alias("_hash"))
-    entries = F.collect_list(F.when(F.size("_marks") >= at_least, entry))
-    overall = listed.agg(F.sum("_drawn"), F.max("_most_draws"), entries)
-    drawn, most_draws, long = (column[0] for column in overall.toArrow().columns)
-    return drawn.as_py() or 0, most_draws.as_py() or 0, pa.Table.from_struct_array(long.values)
+def _list_marks(places: DataFrame, series: Series, at_least: int) -> pa.Table:
+    """The sorted marks of each series that has enough of them."""
+    listed = places.groupBy(*series.keys).agg(F.sort_array(F.collect_list(F.struct(*series.order))).alias("_marks"))
+    return listed.where(F.size("_marks") >= at_least).withColumn("_hash", F.xxhash64(*series.keys)).toArrow()

@@ -17,6 +17,7 @@ Walk = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # With Spark's default of 10,000 rows in an Arrow batch, a stretch holds up to a million.
 _BATCHES_PER_STRETCH = 100
+_SERIES_AT_A_TIME = 256
 
 
 def walk_series(rows: DataFrame, series: Series, walk: Walk, schema: str) -> DataFrame:
@@ -31,6 +32,13 @@ def walk_series(rows: DataFrame, series: Series, walk: Walk, schema: str) -> Dat
     return rows.repartition(*keys).sortWithinPartitions(*keys, *series.order).mapInArrow(walk_partition, schema)
 
 
+def few_series_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, for rows that each hold a whole series of bars."""
+    for batch in batches:
+        for start in range(0, len(batch), _SERIES_AT_A_TIME):
+            yield batch.slice(start, _SERIES_AT_A_TIME)
+
+
 def _split_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     differs = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
     for start, stop in pairwise([0, *np.flatnonzero(np.any(differs, axis=0)) + 1, len(batch)]):

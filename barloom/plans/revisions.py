@@ -1,8 +1,8 @@
 """What the feed of bar changes says about the past: who knew what when, and what needs repair.
 
 A series has a bounded number of bars but any number of revisions. So windows run over bars, and
-whatever is ordered by revision goes through segments. Where revisions are joined to their bar, the other
-side has one row per key, so adaptive execution can split a much-revised bar between tasks.
+whatever is ordered by revision goes through segments. Where revisions are joined to their bar, the segment
+salts the key, so a much-revised bar is split between tasks.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import fast_k, typical_price
+from barloom.operators.arrivals import window_versions
 from barloom.operators.history import from_oldest_revised
 from barloom.operators.indicators import add_cci_of_window
 from barloom.operators.joins import asof_join
-from barloom.operators.segments import Segments, owned
+from barloom.operators.segments import SEGMENT, Segments, owned
 from barloom.operators.series import BAR_SERIES, Series
 from barloom.operators.totals import Total
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY, STANDARD, Periods
@@ -46,23 +47,29 @@ def version_history(revisions: DataFrame) -> DataFrame:
 def indicator_trail(bars: DataFrame, revisions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Fast %K and both indexes of each revised bar, from the bars as they stood right after that revision.
 
-    Each revision gets one row for each bar in its window. These rows are sorted in among that bar's own
-    states, where they pick up the latest one, and are then gathered by revision again.
+    Each revision picks up the version of its bar's window that held then, and gets one row for each bar in it.
+    These rows are sorted in among that bar's own states, where they pick up the latest one, and are then
+    gathered by revision again. The work is the number of revisions times the window's length.
     """
     prices = [F.col(name).cast("double") for name in _USED_PRICES]
     changes = revisions.select("revision", *BAR_KEY, *prices).distinct()
-    in_reach = stage(_window_candidates(bars, revisions, periods.longest_window))
+    near_revised = F.max("revised").over(_NEWEST_FIRST.trailing(periods.longest_window))
+    in_reach = stage(_births(bars, revisions).withColumn("_in_reach", near_revised).where("_in_reach"))
     originals = in_reach.where(F.col("born") == _FROM_THE_START).select("born", *BAR_KEY, *_USED_PRICES)
     states = changes.union(originals).select("revision", *BAR_KEY, F.struct("revision", *_USED_PRICES).alias("_state"))
 
-    existing = F.filter("_candidates", lambda bar: bar["born"] <= F.col("revision"))
-    members = changes.join(in_reach.where("revised"), BAR_KEY).select(
+    segments = Segments.of(revisions, _BY_REVISION).within("date_time")
+    versions = window_versions(in_reach, periods.longest_window).select(
+        F.col("since").alias("revision"), *BAR_KEY, F.struct("since", "window").alias("_version")
+    )
+    asking = changes.select("revision", *BAR_KEY).unionByName(versions, allowMissingColumns=True)
+    windowed = segments.running(asking, {"_held": Total.max("_version")}).where(F.isnull("_version"))
+    members = stage(windowed.select("revision", *BAR_KEY, "_held.window")).select(
         "revision",
         *SERIES_KEY,
         F.col("date_time").alias("_revised"),
-        F.posexplode(F.slice(existing["date_time"], 1, periods.longest_window)).alias("_back", "date_time"),
+        F.posexplode("window").alias("_back", "date_time"),
     )
-    segments = Segments.of(revisions, _BY_REVISION).within("date_time")
     priced = segments.running(members.unionByName(states, allowMissingColumns=True), {"then": Total.max("_state")})
     return _reduce_windows(priced.where(F.isnotnull("_back")), periods)
 
@@ -84,18 +91,19 @@ def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods =
     }
     births = _births(from_oldest_revised(bars, revisions), revisions)
     ranked = stage(births.withColumns(ranks).where("revised").select(*BAR_KEY, "born", *ranks))
+    segments = Segments.of(revisions, _BY_REVISION)
+    placed = segments.assign(revisions.select("revision", *BAR_KEY, "published_at"))
+    per_segment = placed.select(*BAR_KEY, SEGMENT).distinct().join(ranked, BAR_KEY)
     asking = (
-        revisions.select("revision", *BAR_KEY, "published_at")
-        .distinct()
-        .join(ranked, BAR_KEY)
+        placed.distinct()
+        .join(per_segment, [*BAR_KEY, SEGMENT])
         .where(F.col("_overtaken") < F.col("revision"))
         .select("revision", *BAR_KEY, "published_at", "_later_original", F.explode_outer(_blocks(bit=1)).alias("_pair"))
     )
     arrival = F.col("born").alias("revision"), F.explode(_blocks(bit=0)).alias("_pair")
     merged = asking.unionByName(ranked.where(added).select(*SERIES_KEY, *arrival), allowMissingColumns=True)
     is_arrival = F.isnull("date_time")
-    segments = Segments.of(revisions, _BY_REVISION).within("_pair")
-    counted = segments.running(merged, {"_arrived": Total.count(is_arrival)})
+    counted = segments.within("_pair").running(merged, {"_arrived": Total.count(is_arrival)})
     return (
         counted.where(~is_arrival)
         .groupBy("revision", *BAR_KEY, "published_at")
@@ -158,29 +166,6 @@ def _births(bars: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def _window_candidates(bars: DataFrame, revisions: DataFrame, length: int) -> DataFrame:
-    """The bars within reach of a revised one. A revised bar lists all that were ever in its window, newest first.
-
-    A *punctual* bar was born before all later ones, so it was there whenever one of those was revised.
-    A window therefore never reaches back past ``length - 1`` punctual bars.
-    """
-    marks = {
-        "_punctual": F.col("born") == F.min("born").over(_NEWEST_FIRST.so_far),
-        "_in_reach": F.max("revised").over(_NEWEST_FIRST.trailing(length)),
-    }
-    reach = Series(SERIES_KEY, ["_punctual_since"]).ordered.rangeBetween(0, length - 1)
-    up_to_this = F.filter("_nearby", lambda bar: bar["date_time"] <= F.col("date_time"))
-    return (
-        _births(bars, revisions)
-        .withColumns(marks)
-        .where("_in_reach")
-        .withColumn("_punctual_since", F.count_if("_punctual").over(_NEWEST_FIRST.so_far))
-        .withColumn("_nearby", F.collect_list(F.struct("date_time", "born")).over(reach))
-        .withColumn("_candidates", F.when(F.col("revised"), F.sort_array(up_to_this, asc=False)))
-        .select(*BAR_KEY, "born", "revised", *_USED_PRICES, "_candidates")
-    )
-
-
 def _reduce_windows(members: DataFrame, periods: Periods) -> DataFrame:
     """Each revision's indicators, from a row for each bar ``_back`` from the revised one, with its prices ``then``."""
     back = F.col("_back")

@@ -12,7 +12,7 @@ from barloom.functions.formulas import ema_step, fast_k, typical_price
 from barloom.functions.times import bucket_number, shift, time_bucket
 from barloom.operators.indicators import add_cci_of_window, add_fast_k, add_stochastic, finite_indicators
 from barloom.operators.joins import asof_join
-from barloom.operators.quotes import QUOTE_COLUMNS, distinct_quotes, split_quotes, usable_ticks
+from barloom.operators.quotes import QUOTE_COLUMNS, split_quotes, usable_ticks
 from barloom.operators.rollup import add_open_and_close, price_bars, price_totals
 from barloom.operators.segments import SEGMENT, Segments, owned
 from barloom.operators.series import SYMBOL_BARS, Series
@@ -31,33 +31,40 @@ def smooth_quotes(ticks: DataFrame, spans: Sequence[int]) -> DataFrame:
 def trailing_range(ticks: DataFrame, duration: timedelta) -> DataFrame:
     """Every quote's place between the high and low of the trailing ``duration``, both ends included.
 
-    A sliding frame would revisit the whole window for every quote. With time cut into periods of that
-    duration, a window is the quote's own period so far plus the rest of the period before. So each quote
+    Quotes of one instant share a window, so they are totalled first, by segment, and get their window by a join
+    in which the segment salts a crowded instant.
+
+    A sliding frame would revisit the whole window for every instant. With time cut into periods of that
+    duration, a window is the instant's own period so far plus the rest of the period before. So each total
     is echoed one duration later, and the window becomes two running totals within a single period: the
-    quotes so far, and the echoes still to come.
+    instants so far, and the echoes still to come.
     """
+    extent = {"count": Total.count(), "high": Total.max("price"), "low": Total.min("price")}
 
     def with_echoes(rows: DataFrame) -> DataFrame:
-        quote = F.struct("ts", "seq", "price", F.lit(None).alias("echo"))
-        blank = [F.lit(None).alias(name) for name in ("seq", "price")]
-        echo = F.struct(shift("ts", duration).alias("ts"), *blank, F.col("price").alias("echo"))
-        doubled = rows.select("symbol", F.inline(F.array(quote, echo)))
-        return doubled.withColumn("_period", bucket_number("ts", duration))
-
-    def extent(value: str) -> dict[str, Total]:
-        kinds = {"count": Total.count_of, "high": Total.max, "low": Total.min}
-        return {f"{value}_{kind}": total(value) for kind, total in kinds.items()}
-
-    segments = Segments.of(with_echoes(usable_ticks(ticks)), Series(["symbol"], ["ts"])).within("_period")
-    halves = segments.running(with_echoes(distinct_quotes(ticks)), so_far=extent("price"), to_come=extent("echo"))
-    highest, lowest = F.greatest("price_high", "echo_high"), F.least("price_low", "echo_low")
-    return halves.where(F.isnotnull("seq")).select(
-        *["seq", "symbol", "ts"],
-        (F.col("price_count") + F.col("echo_count")).alias("window_ticks"),
-        highest.alias("highest"),
-        lowest.alias("lowest"),
-        fast_k("price", highest, lowest).alias("fastk"),
-    )
+        return (
+            rows.withColumn("_echo", F.explode(F.lit([False, True])))
+            .withColumn("ts", F.when(F.col("_echo"), shift("ts", duration)).otherwise(F.col("ts")))
+            .withColumn("_period", bucket_number("ts", duration))
+        )
+
+    def half(name: str, echo: bool) -> dict[str, Total]:
+        kinds = {"count": Total.sum, "high": Total.max, "low": Total.min}
+        return {f"{name}_{kind}": total(F.when(F.col("_echo") == echo, F.col(kind))) for kind, total in kinds.items()}
+
+    usable, by_quote = split_quotes(ticks)
+    quotes = by_quote.assign(usable).withColumnRenamed(SEGMENT, "_salt")
+    instant = ["symbol", "_salt", "ts"]
+    by_time = Segments.of(with_echoes(usable), Series(["symbol"], ["ts"])).within("_period")
+    halves = by_time.running(with_echoes(total_by(quotes, instant, extent)), half("own", False), half("echo", True))
+    window = {
+        "window_ticks": F.col("own_count") + F.coalesce("echo_count", F.lit(0)),
+        "highest": F.greatest("own_high", "echo_high"),
+        "lowest": F.least("own_low", "echo_low"),
+    }
+    windows = halves.where(~F.col("_echo")).withColumns(window).select(*instant, *window)
+    fastk = fast_k("price", "highest", "lowest").alias("fastk")
+    return quotes.join(windows.hint("merge"), instant).select("seq", "symbol", "ts", *window, fastk)
 
 
 def forming_bars(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +59,19 @@ def make_ticks(
     return spark.createDataFrame(rows, schemas.TICKS)
 
 
+def make_revisions(spark: SparkSession, revisions: Sequence[tuple[int, int, tuple]], symbol: str = "A") -> DataFrame:
+    """Revisions of 6-hour bars from their number, their bar's bucket and its prices, published at ``START``."""
+    rows = [(number, symbol, "6h", bucket(bar), *map(Decimal, prices), START) for number, bar, prices in revisions]
+    return spark.createDataFrame(rows, schemas.REVISIONS)
+
+
+def wait_until(condition: Callable[[], object]) -> None:
+    deadline = time.monotonic() + 240
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def column(rows: DataFrame, name: str, order: str = "date_time") -> list:
     return rows.toArrow().sort_by(order)[name].to_pylist()
 

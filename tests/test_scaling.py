@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -12,8 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from barloom.operators import range_bars as range_bars_module
 from barloom.operators import segments as segments_module
 from barloom.operators import walks
+from barloom.operators.arrivals import window_versions
 from barloom.operators.correlation import correlate_within_sectors, link_within_sectors
 from barloom.operators.graph import connected_components
 from barloom.operators.median import median_by
@@ -24,11 +27,14 @@ from barloom.operators.series import TICK_SERIES
 from barloom.operators.totals import Total
 from barloom.plans.move_bands import clip_moves
 from barloom.plans.relations import final_currency_prices
+from barloom.plans.revisions import indicator_trail
+from barloom.plans.tick_indicators import trailing_range
 from barloom.queries import sql_of
 from barloom.queries.bars import range_bars
 from barloom.queries.signals import signal_first_touch
 from barloom.queries.ticks import CLIPPED_MOVE_BANDS_SQL
-from tests.builders import START, bucket, column, make_ticks, tuples
+from barloom.settings import BAR_KEY
+from tests.builders import START, WORKED_PRICES, bucket, column, make_bars, make_revisions, make_ticks, tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -98,6 +104,46 @@ def test_range_bars_of_a_steady_drift_whose_cuts_never_fall_into_step(strained,
     assert column(cut_range_bars(ticks, 1.01), "tick_count", "bar_number") == [bar_length] * full_bars + [rest]
 
 
+@given(st.lists(st.lists(st.integers(1, 12), min_size=1, max_size=9), min_size=1, max_size=5), st.integers(0, 12))
+@settings(deadline=None, database=None)
+def test_composed_outcomes_equal_those_of_the_joined_segments(parts, reach):
+    def reached(high, low):
+        return high - low >= reach
+
+    outcomes = [range_bars_module._outcomes(np.array(part, float), reached) for part in parts]
+    composed = reduce(lambda earlier, later: range_bars_module._followed_by(earlier, later, reached), outcomes)
+    assert np.array_equal(composed, range_bars_module._outcomes(np.concatenate(parts).astype(float), reached))
+
+
+def test_the_quotes_of_one_instant_share_a_window_but_not_a_task(spark):
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, 4_096)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ticks = session.range(200_000).selectExpr("id AS seq", "'HOT' AS symbol", "double(1 + id % 101) AS price")
+    placed = trailing_range(ticks.withColumn("ts", F.lit(START)), timedelta(days=1))
+    is_right = (F.col("window_ticks") == 200_000) & (F.abs(F.col("fastk") - F.col("seq") % 101) < 1e-9)
+    per_task = [rows for _, rows in placed.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 70_000
+
+
+@pytest.mark.parametrize("order", ["newest first", "shuffled"])
+def test_the_indicator_trail_is_linear_and_equals_a_replay(spark, order):
+    draw = random.Random(5)
+    buckets = list(range(600, 0, -1)) if order == "newest first" else draw.choices(range(300), k=600)
+    prices = [(1, draw.randint(60, 99), draw.randint(1, 40), draw.randint(40, 60)) for _ in buckets]
+    known, expected = dict(enumerate(WORKED_PRICES)), []
+    for number, bar in zip(buckets, prices):
+        known[number] = bar
+        _, highs, lows, _ = zip(*[known[other] for other in sorted(known) if other <= number][-9:])
+        expected.append(100 * (bar[3] - min(lows)) / (max(highs) - min(lows)) if len(highs) == 9 else None)
+    revisions = make_revisions(spark, list(zip(range(600), buckets, prices)))
+    trail = indicator_trail(make_bars(spark, WORKED_PRICES), revisions)
+    assert column(trail, "fastk", "revision") == pytest.approx(expected)
+
+    births = revisions.groupBy(*BAR_KEY).agg(F.min("revision").alias("born"), F.lit(True).alias("revised"))
+    assert window_versions(births, 9).count() <= 9 * len(set(buckets))
+
+
 def test_clipping_is_exact_even_when_every_edge_cuts_a_bin(awkward):
     coarse = clip_moves(awkward.ticks(), sigmas=4, min_moves=30, resolution=1)
     assert_same_rows(coarse.toArrow(), run_sql(CLIPPED_MOVE_BANDS_SQL, awkward.folder))
