@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import floor_divide
 from barloom.operators.indicators import add_indicators
-from barloom.operators.series import BAR_SERIES, POSITION, spread
+from barloom.operators.series import BAR_SERIES, spread
+from barloom.operators.walks import few_series_at_a_time
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY
 from barloom.storage import stage, write_small_table
 
@@ -34,9 +34,6 @@ _MIN_VARIANCE = 1e-3
 # Both indicators share most of their window with the bar before, so a bar brings only part of an
 # observation of them. Counted in full, they would make the model follow every swing of the oscillator.
 _EVIDENCE = np.array([0.2, 0.2, 1.0])
-# A series is worked on in parts of bounded length. Bars further away than the context hardly affect a label.
-_PART_BARS = 512
-_CONTEXT_BARS = 48
 
 
 @dataclass(frozen=True)
@@ -56,10 +53,7 @@ _FIRST_GUESS = RegimeModel(
 
 
 def observe_series(bars: DataFrame) -> DataFrame:
-    """One row per part of a series, with its ``bars`` in order. A bar with bad prices observes nothing.
-
-    A part also holds some bars on either side as context. Only those marked ``own`` belong to it.
-    """
+    """One row per series with all its ``bars`` in order, which the calendar bounds. Bad prices observe nothing."""
     sound = F.forall(F.array(*PRICES), lambda price: price > 0) & (F.col("high") >= F.col("low"))
     # Unsound bars form a series of their own, which keeps them out of the others' windows.
     alike = BAR_SERIES.within("_sound")
@@ -76,28 +70,27 @@ def observe_series(bars: DataFrame) -> DataFrame:
         "thrust": _clipped(F.abs("cci9") / 100, 0.0, 3.0),
         "swing": _clipped(F.col("_range") - F.col("_usual_range"), -1.5, 1.5),
     }
-    first, own, last = (floor_divide(F.col(POSITION) + side * _CONTEXT_BARS, _PART_BARS) for side in (-1, 0, 1))
     observed = [F.when(F.col("_sound"), value).alias(name) for name, value in features.items()]
-    bar = F.struct("date_time", (F.col("_part") == own).alias("own"), *FEATURES)
-    return (
-        BAR_SERIES.with_position(measured.select(*BAR_KEY, *observed))
-        .withColumn("_part", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
-        .groupBy(*SERIES_KEY, "_part")
-        .agg(F.sort_array(F.collect_list(bar)).alias("bars"))
-    )
+    in_time = F.sort_array(F.collect_list(F.struct("date_time", *observed)))
+    return measured.groupBy(*SERIES_KEY).agg(in_time.alias("bars"))
 
 
-def fit_regimes(series: DataFrame, max_steps: int = 20, tolerance: float = 1e-3) -> RegimeModel:
-    """Improve the model until the log-likelihood per bar gains less than ``tolerance``."""
+def fit_regimes(series: DataFrame, tolerance: float = 1e-3) -> RegimeModel:
+    """Improve the model until the log-likelihood per bar gains less than ``tolerance``.
+
+    The variances have a floor, so the likelihood has a ceiling and that point always comes.
+    """
+    if not tolerance > 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance!r}")
     model, best = _FIRST_GUESS, -np.inf
-    for _ in range(max_steps):
+    while True:
         shares = series.select("bars").mapInArrow(partial(_expected_counts, model=model), "place long, value double")
         counts = np.array([value for _, value in sorted(shares.groupBy("place").sum("value").collect())])
         if not len(counts):
             break
         (likelihood, bar_count), tables = counts[:2], counts[2:].reshape(4, 3, 3)
         model = _improve(model, *tables)
-        if likelihood / bar_count - best < tolerance:
+        if not likelihood / bar_count - best >= tolerance:
             break
         best = likelihood / bar_count
     return _name_regimes(model)
@@ -149,7 +142,7 @@ def _name_regimes(model: RegimeModel) -> RegimeModel:
 
 
 def _expected_counts(batches: Iterator[pa.RecordBatch], model: RegimeModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_series_at_a_time(batches):
         observed, posterior, moves, likelihood = _forward_backward(batch["bars"], model)
         values = np.nan_to_num(observed)
         tables = [posterior.T @ ~np.isnan(observed), posterior.T @ values, posterior.T @ values**2, moves]
@@ -158,14 +151,14 @@ def _expected_counts(batches: Iterator[pa.RecordBatch], model: RegimeModel) -> I
 
 
 def _label(batches: Iterator[pa.RecordBatch], model: RegimeModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_series_at_a_time(batches):
         posterior = _forward_backward(batch["bars"], model)[1]
         bars = batch["bars"].flatten()
-        owner = batch["bars"].value_parent_indices().filter(bars.field("own"))
+        owner = batch["bars"].value_parent_indices()
         yield pa.record_batch(
             {
                 **{name: batch[name].take(owner) for name in SERIES_KEY},
-                "date_time": bars.field("date_time").filter(bars.field("own")),
+                "date_time": bars.field("date_time"),
                 "regime": pa.array(REGIMES).take(posterior.argmax(axis=1)),
                 "probability": posterior.max(axis=1),
             }
@@ -173,14 +166,14 @@ def _label(batches: Iterator[pa.RecordBatch], model: RegimeModel) -> Iterator[pa
 
 
 def _forward_backward(series: pa.ListArray, model: RegimeModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """Features and regime probabilities of the parts' own bars, their expected transitions and log-likelihood."""
+    """Features and regime probabilities of all bars, their expected transitions and log-likelihood."""
     bars = series.flatten()
     observed = np.column_stack([bars.field(name).to_numpy(zero_copy_only=False) for name in FEATURES])
     misfit = (observed[:, None] - model.means) ** 2 / model.variances + np.log(2 * np.pi * model.variances)
     log_fit = -0.5 * np.nan_to_num(misfit) @ _EVIDENCE
     fit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
 
-    # All parts advance together: step t holds the t-th bar of every part that is long enough.
+    # All series advance together: step t holds the t-th bar of every series that is long enough.
     lengths = series.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
     steps = [starts[lengths > t] + t for t in range(lengths.max())]
@@ -193,9 +186,8 @@ def _forward_backward(series: pa.ListArray, model: RegimeModel) -> tuple[np.ndar
     for rows in steps[:0:-1]:
         backward[rows - 1] = (surprise[rows] * backward[rows]) @ model.transitions.T
 
-    own = bars.field("own").to_numpy(zero_copy_only=False)
-    later = np.setdiff1d(np.flatnonzero(own), starts, assume_unique=True)
+    later = np.delete(np.arange(len(fit)), starts)
     moves = model.transitions * (forward[later - 1].T @ (surprise * backward)[later])
-    posterior = (forward * backward)[own]
-    likelihood = np.log(scale[own]).sum() + log_fit[own].max(axis=1).sum()
-    return observed[own], posterior / posterior.sum(axis=1, keepdims=True), moves, likelihood
+    posterior = forward * backward
+    likelihood = np.log(scale).sum() + log_fit.max(axis=1).sum()
+    return observed, posterior / posterior.sum(axis=1, keepdims=True), moves, likelihood

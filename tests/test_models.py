@@ -12,13 +12,14 @@ from barloom import SIX_HOURS
 from barloom.models.clusters import cluster_readings
 from barloom.models.direction import train_and_score
 from barloom.models.examples import indicator_examples
-from barloom.models.regimes import REGIMES, find_regimes
+from barloom.models.regimes import FEATURES, REGIMES, find_regimes, fit_regimes, label_regimes, observe_series
 from barloom.models.regression import fit_return_models
 from barloom.queries import models
 from barloom.queries import sql_parts as sql
 from barloom.settings import BAR_KEY, INDICATORS
 from barloom.sources import schemas
-from tests.builders import START, bucket, make_bars, tuples
+from barloom.storage import stage
+from tests.builders import START, bucket, column, make_bars, tuples
 from tests.compare import run_sql
 
 EXAMPLES_SQL = f"""
@@ -136,6 +137,22 @@ def test_planted_regimes_are_recovered_and_last(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/regime_model.parquet").count() == len(REGIMES)
 
 
+def test_regime_probabilities_equal_one_pass_over_a_whole_long_series(spark):
+    draw = np.random.default_rng(8)
+    closes, widths = 500 + draw.normal(size=3_000).cumsum(), draw.uniform(0.5, 2, 3_000)
+    series = stage(observe_series(make_bars(spark, list(zip(closes, closes + widths, closes - widths, closes)))))
+    model = fit_regimes(series, tolerance=0.1)
+    observed = np.array([[bar[name] for name in FEATURES] for bar in series.first().bars], float)
+    misfit = (observed[:, None] - model.means) ** 2 / model.variances + np.log(2 * np.pi * model.variances)
+    fits = np.exp(-0.5 * np.nan_to_num(misfit) @ [0.2, 0.2, 1.0])
+    forward, backward = [fits[0]], [np.ones(3)]
+    for later, from_end in zip(fits[1:], fits[:0:-1]):
+        forward.append(forward[-1] / forward[-1].sum() @ model.transitions * later)
+        backward.append(model.transitions @ (from_end * backward[-1]) / backward[-1].sum())
+    joint = np.multiply(forward, backward[::-1])
+    assert column(label_regimes(series, model), "probability") == pytest.approx(joint.max(1) / joint.sum(1), abs=1e-10)
+
+
 def test_every_bar_gets_a_regime_however_bad_its_prices(awkward):
     labelled = models.hidden_market_regimes(awkward.spark, awkward.folder).toArrow().to_pandas()
     assert sorted(labelled[BAR_KEY].itertuples(index=False)) == tuples(awkward.bars(), *BAR_KEY)
