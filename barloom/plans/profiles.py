@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +21,8 @@ from barloom.settings import BAR_KEY, STANDARD, Periods
 
 _LOG = logging.getLogger(__name__)
 _PROFILE_SERIES = BAR_SERIES.within("profile")
-# Periods become window frames in the plan, so the settings are read as configuration, not as data.
-_MAX_PROFILES = 1_000
+# Periods become window frames in a plan, so the profiles are taken in groups that keep each plan small.
+_PROFILES_PER_GROUP = 64
 
 
 def load_profiles(settings: DataFrame, *, for_refresh: bool) -> dict[str, Periods]:
@@ -27,11 +30,8 @@ def load_profiles(settings: DataFrame, *, for_refresh: bool) -> dict[str, Period
 
     ``heal_buckets`` is only checked ``for_refresh``, since nothing else uses it.
     """
-    rows = (settings if for_refresh else settings.drop("heal_buckets")).take(_MAX_PROFILES + 1)
-    if len(rows) > _MAX_PROFILES:
-        raise ValueError(f"one run takes at most {_MAX_PROFILES} profiles; split the settings")
     profiles = {}
-    for row in rows:
+    for row in (settings if for_refresh else settings.drop("heal_buckets")).toLocalIterator():
         numbers = row.asDict()
         name = numbers.pop("profile")
         try:
@@ -43,14 +43,29 @@ def load_profiles(settings: DataFrame, *, for_refresh: bool) -> dict[str, Period
 
 def sweep_periods(bars: DataFrame, profiles: Mapping[str, Periods]) -> DataFrame:
     """The backfill under every profile, as ``slowd``, ``short_cci`` and ``long_cci``."""
+    return _group_by_group(profiles, lambda group: _sweep_group(bars, group))
+
+
+def refresh_profiles(bars: DataFrame, profiles: Mapping[str, Periods], as_of: datetime) -> DataFrame:
+    """The rows that a refresh writes under every profile, each with its own lookback and heal window."""
+    return _group_by_group(profiles, lambda group: _refresh_group(bars, group, as_of))
+
+
+def _group_by_group(profiles: Mapping[str, Periods], run: Callable[[Mapping[str, Periods]], DataFrame]) -> DataFrame:
+    if not profiles:
+        return run({"": STANDARD}).where(F.lit(False))
+    results = (run(dict(group)) for group in batched(profiles.items(), _PROFILES_PER_GROUP))
+    return reduce(lambda earlier, result: earlier.union(result), results)
+
+
+def _sweep_group(bars: DataFrame, profiles: Mapping[str, Periods]) -> DataFrame:
     rows = _row_per_profile(clean_bars(bars), profiles, lambda periods: F.lit(True))
     smoothed = add_ema(rows, "fastk", {"slowd": F.col("d_period")}, _PROFILE_SERIES)
     return smoothed.select("profile", *BAR_KEY, "slowd", "short_cci", "long_cci")
 
 
-def refresh_profiles(bars: DataFrame, profiles: Mapping[str, Periods], as_of: datetime) -> DataFrame:
-    """The rows that a refresh writes under every profile, each with its own lookback and heal window."""
-    longest = max(profiles.values(), key=lambda periods: periods.lookback_buckets, default=STANDARD)
+def _refresh_group(bars: DataFrame, profiles: Mapping[str, Periods], as_of: datetime) -> DataFrame:
+    longest = max(profiles.values(), key=lambda periods: periods.lookback_buckets)
     rows = _row_per_profile(bars.where(in_lookback(as_of, longest)), profiles, lambda p: in_lookback(as_of, p))
     place = F.col("_place")
     # A window that reaches out of the profile's own lookback is incomplete for that profile.
@@ -67,21 +82,23 @@ def refresh_profiles(bars: DataFrame, profiles: Mapping[str, Periods], as_of: da
 
 def _row_per_profile(bars: DataFrame, profiles: Mapping[str, Periods], reads: Callable[[Periods], Column]) -> DataFrame:
     """Compute each distinct window once, then give a bar a row for every profile that ``reads`` it."""
-    if not profiles:
-        return _row_per_profile(bars, {"": STANDARD}, reads).where(F.lit(False))
     lengths = {n for periods in profiles.values() for n in (periods.cci_short, periods.cci_long)}
     k_periods = {periods.k_period for periods in profiles.values()}
     measured = add_cci(add_fast_ks(spread(bars, "symbol"), k_periods), lengths)
     numbers = ["k_period", "d_period", "cci_short", "cci_long", "heal_buckets"]
+    names = defaultdict(list)
+    for name, periods in profiles.items():
+        names[periods].append(name)
     variants = [
         F.struct(
-            F.lit(name).alias("profile"),
-            *[F.lit(getattr(periods, number)).alias(number) for number in numbers],
-            F.col(f"fastk{periods.k_period}").alias("fastk"),
-            F.col(f"cci{periods.cci_short}").alias("short_cci"),
-            F.col(f"cci{periods.cci_long}").alias("long_cci"),
+            F.lit(alike).alias("_names"),
+            *[F.expr(f"{getattr(periods, number)} AS {number}") for number in numbers],
+            F.expr(f"fastk{periods.k_period} AS fastk"),
+            F.expr(f"cci{periods.cci_short} AS short_cci"),
+            F.expr(f"cci{periods.cci_long} AS long_cci"),
             reads(periods).alias("_read"),
         )
-        for name, periods in profiles.items()
+        for periods, alike in names.items()
     ]
-    return measured.select(*BAR_KEY, F.inline(F.array(*variants))).where("_read")
+    rows = measured.select(*BAR_KEY, F.inline(F.array(*variants))).where("_read")
+    return rows.withColumn("profile", F.explode("_names"))

@@ -6,11 +6,12 @@ import pytest
 
 from barloom.operators.history import in_lookback
 from barloom.plans.backfill import backfill_rows, repair_store
-from barloom.plans.profiles import load_profiles
+from barloom.plans.profiles import load_profiles, refresh_profiles, sweep_periods
 from barloom.plans.refresh import refresh_rows, run_catch_up, run_refresh
 from barloom.plans.store import apply_writes, indicator_table, open_store
 from barloom.queries.snapshot import SNAPSHOT_TIME
 from barloom.settings import BAR_KEY
+from barloom.sources import schemas
 from tests.builders import WORKED_PRICES, WORKED_SLOWD, bucket, column, make_bars
 from tests.compare import assert_same_rows
 
@@ -68,3 +69,12 @@ def test_rejected_profiles_are_reported_with_the_reason(awkward, caplog):
     assert "no heal count" in load_profiles(awkward.profiles(), for_refresh=False)
     assert "no heal count" not in load_profiles(awkward.profiles(), for_refresh=True)
     assert "rejected profile 'zero': k_period must be" in caplog.text
+
+
+def test_any_number_of_profiles_is_worked_through(spark):
+    listed = [(f"{number:04}", 9, 3 if number % 2 else 1, 3, 9, 0) for number in range(1_010)]
+    profiles = load_profiles(spark.createDataFrame(listed, schemas.PROFILES), for_refresh=True)
+    bars = make_bars(spark, WORKED_PRICES).coalesce(1).cache()
+    for result in (sweep_periods(bars, profiles), refresh_profiles(bars, profiles, bucket(11))):
+        newest = result.where(result.date_time == bucket(11))
+        assert column(newest, "slowd", "profile") == pytest.approx([25, WORKED_SLOWD[-1]] * 505, abs=1e-6)
