@@ -13,6 +13,8 @@ from barloom.settings import TIMEFRAMES
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 FIRST_MONDAY = datetime(1970, 1, 5, tzinfo=timezone.utc)
+# In seconds: before any calendar begins, yet within the range of a timestamp.
+DAWN_OF_TIME = -(10**11)
 
 
 def micros(duration: timedelta | Column) -> Column:

@@ -10,27 +10,29 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import EPOCH, as_utc, micros, shift, timeframe_width
+from barloom.functions.times import DAWN_OF_TIME, EPOCH, as_utc, micros, shift, timeframe_width
 from barloom.operators.series import BAR_SERIES, Series
 from barloom.settings import SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
 
-# In seconds: before any calendar begins, yet within the range of a timestamp.
-_DAWN_OF_TIME = -(10**11)
-
 
 def lookback_start(as_of: datetime, timeframe: Timeframe, periods: Periods = STANDARD) -> Column:
     """The oldest bucket that a refresh at ``as_of`` reads, as a constant that reaches the scan."""
     number = (as_utc(as_of) - EPOCH) // timeframe.width - periods.lookback_buckets
-    return F.timestamp_seconds(F.lit(max(number * (timeframe.width // timedelta(seconds=1)), _DAWN_OF_TIME)))
+    return F.timestamp_seconds(F.lit(max(number * (timeframe.width // timedelta(seconds=1)), DAWN_OF_TIME)))
+
 
+def in_lookback(as_of: datetime, periods: Periods = STANDARD, timeframes: Sequence[Timeframe] = TIMEFRAMES) -> Column:
+    """Whether a refresh at ``as_of`` reads a bar. There is no upper bound, so future bars count.
 
-def in_lookback(as_of: datetime, periods: Periods = STANDARD) -> Column:
-    """Whether a refresh at ``as_of`` reads a bar. There is no upper bound, so future bars count."""
+    A bar of any other than these ``timeframes`` stops the job, since its width is not known.
+    """
     per_timeframe = [
         (F.col("timeframe") == frame.label) & (F.col("date_time") >= lookback_start(as_of, frame, periods))
-        for frame in TIMEFRAMES
+        for frame in timeframes
     ]
-    return reduce(or_, per_timeframe)
+    unknown = F.raise_error(F.concat(F.lit("no bucket width is known for the timeframe "), "timeframe"))
+    is_known = F.col("timeframe").isin([frame.label for frame in timeframes])
+    return F.when(is_known, reduce(or_, per_timeframe)).otherwise(unknown)
 
 
 def lookback_from(anchor: Column | str, periods: Periods = STANDARD, timeframe: Timeframe | None = None) -> Column:

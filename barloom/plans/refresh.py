@@ -6,6 +6,7 @@ approximates the backfill; :func:`compare_with_backfill` shows by how much.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from barloom.functions.times import as_utc
 from barloom.operators.bars import clean_bars
 from barloom.operators.history import heal_tail, in_lookback, lookback_from, near_newest, newest_rows
 from barloom.operators.indicators import add_indicators, add_stochastic, indicator_rows
-from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY, STANDARD, Periods
+from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
+from barloom.sources.catalog import listed_timeframes
 from barloom.sources.database import Database
 from barloom.sources.database_tables import publish_indicators, publish_to_listed_tables, read_listed_bars
 from barloom.sources.keyed_table import KeyedTable
@@ -24,11 +26,16 @@ from barloom.storage import stage
 
 
 def refresh_rows(
-    bars: DataFrame, as_of: datetime | None = None, periods: Periods = STANDARD, *, clean: bool = False
+    bars: DataFrame,
+    as_of: datetime | None = None,
+    periods: Periods = STANDARD,
+    timeframes: Sequence[Timeframe] = TIMEFRAMES,
+    *,
+    clean: bool = False,
 ) -> DataFrame:
     """The rows that one refresh writes. A series without a bar in the lookback gets none."""
     as_of = as_utc(as_of)
-    recent = bars.where(in_lookback(as_of, periods))
+    recent = bars.where(in_lookback(as_of, periods, timeframes))
     computed = add_indicators(clean_bars(recent) if clean else recent, periods)
     return indicator_rows(heal_tail(computed, periods), as_of)
 
@@ -48,10 +55,15 @@ def refresh_rows_by_count(bars: DataFrame, run_time: datetime | None = None, per
 
 
 def run_refresh(
-    data: MarketData, store: KeyedTable, as_of: datetime | None = None, periods: Periods = STANDARD
+    data: MarketData,
+    store: KeyedTable,
+    as_of: datetime | None = None,
+    periods: Periods = STANDARD,
+    timeframes: Sequence[Timeframe] = TIMEFRAMES,
 ) -> None:
-    """Refresh every series in the catalog. All of them take effect together or not at all."""
-    store.upsert(refresh_rows(data.bars().join(data.catalog(), SERIES_KEY, "left_semi"), as_of, periods))
+    """Refresh every series of these timeframes in the catalog. All of them take effect together or not at all."""
+    listed = data.bars(*timeframes).join(data.catalog(), SERIES_KEY, "left_semi")
+    store.upsert(refresh_rows(listed, as_of, periods, timeframes))
 
 
 def refresh_database(
@@ -63,10 +75,14 @@ def refresh_database(
 ) -> None:
     """The same refresh inside a database, from the bar tables that the catalog names, as one transaction.
 
+    Each series looks back by the bucket width that the catalog gives it.
+
     Args:
         table: one indicator table for all series. By default each goes to its target table in the catalog.
     """
-    rows = refresh_rows(read_listed_bars(database, catalog), as_of, periods)
+    as_of, timeframes = as_utc(as_of), listed_timeframes(catalog)
+    recent = read_listed_bars(database, catalog, in_lookback(as_of, periods, timeframes))
+    rows = refresh_rows(recent, as_of, periods, timeframes)
     if table is None:
         publish_to_listed_tables(database, catalog, rows)
     else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -65,6 +65,10 @@ class Database:
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
+        self.execute_all(statements)
+
+    def execute_all(self, statements: Iterable[str]) -> None:
+        """Run any number of statements as one transaction, taking one at a time."""
         with self._transaction() as running:
             for statement in statements:
                 running.execute(statement)

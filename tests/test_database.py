@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import math
-import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from barloom.operators.history import in_lookback
 from barloom.plans.backfill import export_database_backfill
 from barloom.plans.refresh import refresh_database
-from barloom.sources import schemas
+from barloom.sources import database_tables, schemas
 from barloom.sources.csv_export import read_export
 from barloom.sources.database import Database, configured_or_embedded
 from barloom.sources.database_tables import publish_indicators, read_indicators, read_listed_bars
 from barloom.streaming.polling import poll_database
-from tests.builders import START, WORKED_PRICES, WORKED_SLOWD, bucket, column, make_bars, tuples
+from tests.builders import START, WORKED_PRICES, WORKED_SLOWD, bucket, column, make_bars, tuples, wait_until
 
 
 @pytest.fixture(scope="module")
@@ -46,13 +46,6 @@ def list_instruments(database, schema, prices_by_symbol, buckets=()):
     return database.spark.createDataFrame(listed * 2, schemas.CATALOG).coalesce(1)
 
 
-def wait_until(condition):
-    deadline = time.monotonic() + 120
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.2)
-
-
 def test_publishing_twice_upserts_by_exact_text(database):
     publish(database, "twice", {"A": 1.0, "A ": 2.0, "a": 3.0})
     for _ in range(2):
@@ -117,6 +110,40 @@ def test_the_listed_target_tables_change_together_or_not_at_all(database):
     assert column(published, "updated_at") == [bucket(12)] * 3
 
 
+def test_the_catalog_is_read_in_pages_and_gives_the_bucket_width(database, monkeypatch):
+    monkeypatch.setattr(database_tables, "_TABLES_PER_PAGE", 2)
+    # With bars of one hour, the first of these lies just outside the lookback and the second just inside.
+    prices, hours = [(1, 900, 1, 900), *WORKED_PRICES], [-21, -20, *range(1, 12)]
+    catalog = list_instruments(database, "hourly", dict.fromkeys("abc", prices), [hour / 6 for hour in hours])
+    hourly = catalog.withColumns({"timeframe": F.lit("1h"), "bucket_width": F.lit("1 Hour")})
+    refresh_database(database, hourly, "by_the_hour", bucket(11 / 6))
+    published = column(read_indicators(database, "by_the_hour"), "slowd")
+    assert published == pytest.approx([slowd for slowd in WORKED_SLOWD[-3:] for _ in "abc"], abs=1e-6)
+
+    with pytest.raises(schemas.SchemaError, match="cannot read the bucket width 'hourly'"):
+        refresh_database(database, hourly.withColumn("bucket_width", F.lit("hourly")))
+    with pytest.raises(Exception, match="no bucket width is known for the timeframe 1h"):
+        read_listed_bars(database, hourly, in_lookback(START))
+
+
+def test_any_number_of_target_tables_change_in_one_transaction(database, monkeypatch):
+    transactions, execute_all = [], Database.execute_all
+
+    def record(self, statements):
+        transactions.append(list(statements))
+        if not transactions[-1][0].startswith("MERGE"):
+            execute_all(self, transactions[-1])
+
+    monkeypatch.setattr(Database, "execute_all", record)
+    monkeypatch.setattr(Database, "has_table", lambda self, table: True)
+    listed = [(f"S{number}", "6h", "wide", "bars", f"ind_{number}", "6 hours", "bucket") for number in range(2_500)]
+    catalog = database.spark.createDataFrame(listed, schemas.CATALOG)
+    rows = database.spark.createDataFrame([("S0", "6h", START, 1.0, None, None, START)], schemas.INDICATOR_ROWS)
+    database_tables.publish_to_listed_tables(database, catalog, rows)
+    (merges,) = [statements[::2] for statements in transactions if statements[0].startswith("MERGE")]
+    assert {statement.split()[2] for statement in merges} == {f"wide.{listing[4]}" for listing in listed}
+
+
 def test_polling_goes_on_after_a_failed_cycle(database, caplog):
     now = (datetime.now(timezone.utc) - START) // timedelta(hours=6)
     catalog = list_instruments(database, "live", {"a": WORKED_PRICES}, buckets=range(now - 11, now + 1))
