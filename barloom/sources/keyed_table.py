@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators.history import latest_per_key
-from barloom.sources.versioned_table import VersionedTable
+from barloom.sources.versioned_table import Selection, VersionedTable
 
 # An upserted row that is true in this optional column takes its key out of the table.
 REMOVED = "_removed"
@@ -41,15 +41,15 @@ class KeyedTable(VersionedTable):
         self.key = list(key)
         self._ranked_by = ranked_by
 
-    def read(self) -> DataFrame:
+    def read(self, only: Selection | None = None) -> DataFrame:
         base, changes = self._current.base, self._current.changes
         if not changes:
-            return self._scan([base] if base else [], self.schema)
-        changed = self._present(self._combine(changes))
+            return self._scan([base] if base else [], self.schema, only)
+        changed = self._present(self._combine(changes, only))
         if not base:
             return changed
-        unchanged = self._scan([base], self.schema).join(self._scan(changes, self.schema), self.key, "left_anti")
-        return changed.unionByName(unchanged)
+        overridden = self._scan(changes, self.schema, only)
+        return changed.unionByName(self._scan([base], self.schema, only).join(overridden, self.key, "left_anti"))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest upsert, read back, so that a job need not compute them twice."""
@@ -86,8 +86,8 @@ class KeyedTable(VersionedTable):
         else:
             self._publish(base=self._write(self.read().repartitionByRange(*layout)), changes={})
 
-    def _combine(self, folders: Collection[str]) -> DataFrame:
-        changes = self._scan(folders, StructType(list(self.schema)).add(REMOVED, "boolean").add(_RANK, "long"))
+    def _combine(self, folders: Collection[str], only: Selection | None = None) -> DataFrame:
+        changes = self._scan(folders, StructType(list(self.schema)).add(REMOVED, "boolean").add(_RANK, "long"), only)
         return latest_per_key(changes, self.key, _RANK) if len(folders) > 1 else changes
 
     def _present(self, changes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 
 from barloom.storage import Folder
 
+# Keeps some of a table's rows. It is applied to each scan, before anything is shuffled.
+Selection = Callable[[DataFrame], DataFrame]
+
 _LOG = logging.getLogger(__name__)
 # This many folders of similar size are folded into one, so a row is rewritten only a few times in its life.
 _FOLD_WIDTH = 8
@@ -70,8 +73,8 @@ class VersionedTable(ABC):
         self._own_folders: set[str] = set()
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The table's rows. Later writes do not change the result."""
+    def read(self, only: Selection | None = None) -> DataFrame:
+        """The table's rows, or ``only`` some that are chosen by their key. Later writes do not change the result."""
 
     @property
     def exists(self) -> bool:
@@ -95,10 +98,11 @@ class VersionedTable(ABC):
         casts = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
         return rows.selectExpr(*casts, *others)
 
-    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Collection[str], schema: StructType, only: Selection | None = None) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], schema).where(F.lit(False))
-        return self._spark.read.schema(schema).parquet(*map(self._data.child, folders))
+        rows = self._spark.read.schema(schema).parquet(*map(self._data.child, folders))
+        return only(rows) if only else rows
 
     def _add_changes(self, rows: DataFrame, batch: int | None) -> None:
         while due := self._due_for_folding():
@@ -148,11 +152,30 @@ class VersionedTable(ABC):
                 self._own_folders.remove(folder)
 
 
+def unused_paths(spark: SparkSession, path: str, kept_versions: int = _KEPT_VERSIONS) -> list[str]:
+    """The older versions of the table at ``path``, and the folders that only they use.
+
+    A writer removes only what it wrote itself, so these pile up over restarts. They are safe to delete, even while
+    a job is writing, unless a reader is more than ``kept_versions`` behind.
+    """
+    if kept_versions < 1:
+        raise ValueError("at least one version must be kept")
+    files, data = Folder(spark, f"{path}/versions"), Folder(spark, f"{path}/data")
+    names = sorted(name for name in files.names() if name.endswith(".json"))
+    older, kept = names[:-kept_versions], names[-kept_versions:]
+
+    def folders_of(versions: list[str]) -> set[str]:
+        return {folder for name in versions for folder in _Version(**json.loads(files.read_text(name))).folders}
+
+    unused = folders_of(older).intersection(data.names()) - folders_of(kept)
+    return [*map(data.child, sorted(unused)), *map(files.child, older)]
+
+
 class LogTable(VersionedTable):
     """A table to which rows are only ever added, so that reading it is a plain scan."""
 
-    def read(self) -> DataFrame:
-        return self._scan(self._current.changes, self.schema)
+    def read(self, only: Selection | None = None) -> DataFrame:
+        return self._scan(self._current.changes, self.schema, only)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. ``batch`` is a rising number for work that may be repeated; one already applied is skipped."""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.sources import versioned_table
 from barloom.sources.keyed_table import REMOVED, KeyedTable
-from barloom.sources.versioned_table import ConcurrentWriteError, LogTable
+from barloom.sources.versioned_table import ConcurrentWriteError, LogTable, unused_paths
+from barloom.storage import Folder, stage, staging_scope
 from tests.builders import tuples
 
 
@@ -102,3 +107,29 @@ def test_a_long_run_folds_and_clears_only_its_own_files(open_table, rows, tmp_pa
     assert tuples(open_table().read()) == [(0, 0.0), (1, 8.0), (2, 9.0)]
     assert inherited < set(tmp_path.glob("*/*"))
     assert len(list(tmp_path.glob("data/*"))) <= 7
+
+
+def test_what_earlier_runs_left_behind_is_listed_and_can_go(spark, open_table, rows, tmp_path):
+    for step in range(4):
+        open_table().upsert(rows({step: 1.0}))
+        open_table().compact()
+    for path in map(Path, unused_paths(spark, tmp_path, kept_versions=2)):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert (len(list(tmp_path.glob("versions/*.json"))), len(list(tmp_path.glob("data/*")))) == (2, 3)
+    assert tuples(open_table().read()) == [(step, 1.0) for step in range(4)]
+
+
+def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, tmp_path)
+    monkeypatch.setattr(folder, "has", lambda name: False)
+    with ThreadPoolExecutor(8) as pool:
+        attempts = [pool.submit(folder.create_text, "version", str(writer)) for writer in range(8)]
+    (winner,) = [writer for writer, attempt in enumerate(attempts) if not attempt.exception()]
+    assert folder.read_text("version") == str(winner)
+
+
+def test_a_scope_removes_only_what_was_staged_within_it(spark):
+    outside = stage(spark.range(1))
+    with staging_scope():
+        inside = stage(spark.range(1))
+    assert [Folder(spark, rows.inputFiles()[0]).has("") for rows in (outside, inside)] == [True, False]
