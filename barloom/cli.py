@@ -14,11 +14,13 @@ from barloom.plans import backfill, bar_tables, feed, refresh, store
 from barloom.queries import all_queries
 from barloom.session import build_session
 from barloom.settings import Periods
+from barloom.sources.catalog import listed_timeframes
 from barloom.sources.database import Database, session_options
 from barloom.sources.market_data import MarketData
-from barloom.storage import write_table
+from barloom.sources.versioned_table import unused_paths
+from barloom.storage import Folder, write_table
 from barloom.streaming.monitors import PublishLagService, ZoneAlertService
-from barloom.streaming.polling import poll_database
+from barloom.streaming.polling import keep_polling
 from barloom.streaming.refresh import LoggedRefreshService, RefreshService, RepairService, TickIndicatorService
 from barloom.streaming.service import DEFAULT_PAUSE, Service, keep_running
 from barloom.streaming.ticks import SessionService, SlidingRangeService, TickBarService
@@ -79,7 +81,8 @@ def run_ticks_to_indicators(run: Run) -> None:
 
 def run_refresh(run: Run) -> None:
     """Upsert the forming bar and the heal window of every listed series."""
-    refresh.run_refresh(run.market, store.open_store(run.market, run.output), run.as_of, run.periods)
+    timeframes = listed_timeframes(run.market.catalog())
+    refresh.run_refresh(run.market, store.open_store(run.market, run.output), run.as_of, run.periods, timeframes)
 
 
 def run_catch_up(run: Run) -> None:
@@ -94,7 +97,7 @@ def run_refresh_database(run: Run) -> None:
 
 def run_poll_database(run: Run) -> None:
     """Refresh a database's indicator tables again and again, until stopped."""
-    poll_database(run.database, run.market.catalog(), run.table, run.periods, run.interval).awaitTermination()
+    keep_polling(run.database, run.market.catalog(), run.table, run.periods, run.interval)
 
 
 def run_upsert(run: Run) -> None:
@@ -112,6 +115,14 @@ def run_compact(run: Run) -> None:
     store.indicator_table(run.spark, run.output).compact()
 
 
+def run_list_unused(run: Run) -> None:
+    """Print the files and folders that earlier runs left in a job's tables and that can be deleted."""
+    output = Folder(run.spark, run.output)
+    for table in sorted(output.names()):
+        for path in unused_paths(run.spark, output.child(table), run.keep):
+            print(path)
+
+
 def run_roll_up(run: Run) -> None:
     """Write the 6-hour and daily bar tables from the quotes."""
     bar_tables.roll_up_feed(run.market, run.output)
@@ -140,7 +151,7 @@ def run_archive(run: Run) -> None:
 
 def run_serve(run: Run) -> None:
     """Run a live job on the files that arrive in an inbox."""
-    keep_running(lambda: _SERVICES[run.service](run), run.inbox, None if run.once else run.interval)
+    keep_running(lambda: _SERVICES[run.service](run), run.inbox, None if run.once else run.interval, run.max_failures)
 
 
 def run_query(run: Run) -> None:
@@ -171,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder of input tables")
     output.add_argument("--output", required=True, help="folder in which the job keeps its tables")
     table.add_argument("--table", help="one table for all series (default: the catalog's target tables)")
-    pause.add_argument("--pause", type=float, default=DEFAULT_PAUSE.total_seconds(), help="seconds from cycle to cycle")
+    pause.add_argument("--pause", type=float, default=DEFAULT_PAUSE.total_seconds(), help="seconds between cycles")
     clock.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run, UTC if no zone (default: now)")
     for field in fields(Periods):
         option = f"--{field.name.replace('_', '-')}"
@@ -200,6 +211,8 @@ def build_parser() -> argparse.ArgumentParser:
     publish = command("publish", run_publish, data)
     publish.add_argument("--table", default="indicators", help="(default: %(default)s)")
     command("compact", run_compact, output)
+    unused = command("list-unused", run_list_unused, output)
+    unused.add_argument("--keep", type=int, default=64, help="versions that stay readable (default: %(default)s)")
     command("roll-up", run_roll_up, data, output)
     load = command("load-ticks", run_load_ticks, data, output)
     load.add_argument("--load", type=int, required=True, help="a number above that of every earlier load")
@@ -212,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     serve.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files for each feed")
     serve.add_argument("--data", help="folder with the bar history from which a refresh service starts")
     serve.add_argument("--once", action="store_true", help="stop as soon as the inbox is worked off")
+    serve.add_argument("--max-failures", type=int, help="give up after so many failures in a row (default: never)")
 
     query = command("query", run_query, data)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

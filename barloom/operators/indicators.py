@@ -69,6 +69,23 @@ def add_indicators(bars: DataFrame, periods: Periods = STANDARD, series: Series
     return smoothed.select(*bars.columns, *INDICATORS)
 
 
+def resume_indicators(
+    bars: DataFrame, resume: Column, periods: Periods = STANDARD, series: Series = BAR_SERIES
+) -> DataFrame:
+    """:func:`add_indicators` and ``fastk``, for the bars after one whose Slow %D is already known.
+
+    Args:
+        resume: the ``date_time`` and ``slowd`` of that bar, or null for a series that is given whole. The bar must
+            have a Fast %K, and be among ``bars`` with its whole window. Only later bars get valid indicators.
+    """
+    time = F.col("date_time")
+    seeded = F.when(time == resume["date_time"], resume["slowd"])
+    seeded = seeded.when(resume.isNull() | (time > resume["date_time"]), F.col("_fastk"))
+    unsmoothed = _unsmoothed(bars, periods, series).withColumn("_seeded", seeded)
+    smoothed = add_ema(unsmoothed, "_seeded", {"slowd": periods.d_period}, series)
+    return smoothed.select(*bars.columns, F.col("_fastk").alias("fastk"), *INDICATORS)
+
+
 def add_long_indicators(bars: DataFrame, periods: Periods = STANDARD, series: Series = BAR_SERIES) -> DataFrame:
     """:func:`add_indicators` for series that may be too long for one task, such as those of minute bars.
 

@@ -18,6 +18,9 @@ from barloom.streaming.replay import cut_deliveries, replay
 from barloom.streaming.service import Service
 from barloom.streaming.ticks import SessionService, SlidingRangeService, TickBarService
 
+# After so many failures in a row a rehearsal raises the error. Unless this is set it keeps trying, like the live job.
+MAX_FAILURES_SETTING = "spark.barloom.maxFailures"
+
 
 def _rehearse(data: MarketData, service: type[Service], arguments: Sequence = (), deliveries: int = 3) -> DataFrame:
     recorded = {
@@ -31,7 +34,12 @@ def _rehearse(data: MarketData, service: type[Service], arguments: Sequence = ()
         if feed in service.feeds
     }
     folder = scratch_folder(data.spark, "service")
-    return replay(lambda: service(data.spark, folder, *arguments), parts).result()
+    return replay(lambda: service(data.spark, folder, *arguments), parts, _max_failures(data.spark)).result()
+
+
+def _max_failures(spark: SparkSession) -> int | None:
+    limit = spark.conf.get(MAX_FAILURES_SETTING, None)
+    return int(limit) if limit else None
 
 
 def _refreshed(bars: str) -> str:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.times import from_micros
+from barloom.streaming.footprint import Footprint
 from barloom.streaming.service import Service
 
 
@@ -20,19 +20,21 @@ class OnceOnlyService(Service):
 
     Attributes:
         message_number: the column whose equal values mark copies.
-        event_time: the column that says how far back in the job's tables a message reaches.
     """
 
     message_number: str
-    event_time: str
 
     def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
         super().__init__(spark, folder, **settings)
         self._ledger = self.log_table("ledger", "word long, bits long", sorted_by="word")
 
     @abstractmethod
-    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
-        """Apply a batch's ``fresh`` messages, none of them older than ``since``. Pass ``batch`` to every write."""
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """The part of the job's tables that these messages can change."""
+
+    @abstractmethod
+    def take(self, fresh: DataFrame, touched: Footprint, batch: int) -> None:
+        """Apply a batch's ``fresh`` messages. Pass ``batch`` to every write."""
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
         # The ledger is written last. Until then, a repeated cycle finds the same messages fresh.
@@ -40,11 +42,11 @@ class OnceOnlyService(Service):
             return
         bit = F.expr(f"shiftleft(1L, int({self.message_number} & 63))")
         located = rows.withColumn("word", F.shiftright(self.message_number, 6))
-        first, last, oldest = located.agg(F.min("word"), F.max("word"), F.unix_micros(F.min(self.event_time))).first()
+        first, last = located.agg(F.min("word"), F.max("word")).first()
 
         in_range = self._ledger.read().where(F.col("word").between(first, last))
         seen = in_range.groupBy("word").agg(F.bit_or("bits").alias("bits"))
         is_fresh = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
         fresh = located.distinct().join(seen, "word", "left").where(is_fresh)
-        self.take(fresh.select(*rows.columns), from_micros(oldest), batch)
+        self.take(fresh.select(*rows.columns), self.footprint(rows), batch)
         self._ledger.append(located.groupBy("word").agg(F.bit_or(bit).alias("bits")), batch)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import CCI_EXTREME, zone
@@ -14,8 +14,9 @@ from barloom.operators.joins import asof_join
 from barloom.operators.totals import Total, add_earlier, total_by
 from barloom.settings import BAR_KEY, SIX_HOURS
 from barloom.sources import schemas
+from barloom.streaming.footprint import Footprint
 from barloom.streaming.ledger import OnceOnlyService
-from barloom.streaming.service import Service, earliest
+from barloom.streaming.service import Service
 
 _ZONES = ("overbought", "oversold")
 
@@ -29,7 +30,6 @@ class ZoneAlertService(OnceOnlyService):
 
     feeds = {"indicator_writes": schemas.INDICATOR_WRITES}
     message_number = "write_id"
-    event_time = "date_time"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -45,13 +45,16 @@ class ZoneAlertService(OnceOnlyService):
         by_both = F.when(by_slowd == by_index, by_slowd)
         return writes.select("write_id", *BAR_KEY, "updated_at", by_both.alias("zone_name"))
 
-    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
+    def footprint(self, rows: DataFrame) -> Footprint:
+        return Footprint.of(rows, "date_time")
+
+    def take(self, fresh: DataFrame, touched: Footprint, batch: int) -> None:
         totals = {"newest": Total.max(F.struct("write_id", "zone_name"))}
         for name in _ZONES:
             hit = F.col("zone_name") == name
             totals[f"first_{name}"] = Total.min(F.when(hit, F.struct("write_id", "updated_at")))
             totals[f"hits_{name}"] = Total.count(hit)
-        stored = self.watched.read().where(F.col("date_time") >= since)
+        stored = self.watched.read(touched.same_days("date_time"))
         bars = add_earlier(total_by(fresh, BAR_KEY, totals), stored, BAR_KEY, totals)
 
         alerts = [
@@ -86,7 +89,7 @@ class PublishLagService(Service):
         self.max_lag = max_lag
         event = "symbol string, date_time timestamp, kind string, number long, at timestamp, batch long"
         match = "seq long, symbol string, date_time timestamp, revision long, lag_micros long"
-        self.events = self.log_table("events", event, sorted_by="at")
+        self.events = self.log_table("events", event, sorted_by="date_time")
         self.matches = self.keyed_table("matches", match, ["seq"])
 
     def stream(self, ticks: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -99,9 +102,8 @@ class PublishLagService(Service):
     def cycle(self, rows: DataFrame, batch: int) -> None:
         self.events.append(rows.withColumn("batch", F.lit(batch)), batch)
         bar, at, is_new = ["symbol", "date_time"], F.col("at"), F.col("batch") == batch
-        since = shift(earliest(self.events.read().where(is_new), at), -self.max_lag)
-        recent = self.events.read().where(at >= since)
-        quotes, publications = recent.where("kind = 'quote'"), recent.where("kind = 'publication'")
+        touched = self.events.read(Footprint.of(rows, "date_time").same_days("date_time"))
+        quotes, publications = touched.where("kind = 'quote'"), touched.where("kind = 'publication'")
 
         # An earlier quote is matched again only if a new publication of its bar could be its first.
         span = F.min(at).alias("_first"), F.max(at).alias("_last")

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import time
 from datetime import timedelta
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.plans.refresh import refresh_database
 from barloom.settings import STANDARD, Periods
 from barloom.sources.database import Database
-from barloom.storage import scratch_folder
-from barloom.streaming.service import DEFAULT_PAUSE, triggered
+from barloom.storage import scratch_folder, shared_folder
+from barloom.streaming.lease import Lease
+from barloom.streaming.service import DEFAULT_PAUSE, FAILURES, start_cycles
 
 _LOG = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def poll_database(
     periods: Periods = STANDARD,
     pause: timedelta = DEFAULT_PAUSE,
 ) -> StreamingQuery:
-    """Run :func:`barloom.plans.refresh.refresh_database` every ``pause``, until the returned query is stopped.
+    """Run :func:`barloom.plans.refresh.refresh_database` with a ``pause`` after each, until the query is stopped.
 
     A cycle that the database refuses is rolled back and logged. The next one reads the same bars again,
     so it makes up for it.
@@ -35,9 +36,30 @@ def poll_database(
     def cycle(_: DataFrame, number: int) -> None:
         try:
             refresh_database(database, catalog, table, periods=periods)
-        except (Py4JJavaError, PySparkException):
+        except FAILURES:
             _LOG.exception("refresh cycle %d failed and changed nothing", number)
 
     clock = database.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     writer = clock.writeStream.option("checkpointLocation", scratch_folder(database.spark, "polling"))
-    return triggered(writer, pause).foreachBatch(cycle).start()
+    return start_cycles(writer, cycle, pause)
+
+
+def keep_polling(
+    database: Database,
+    catalog: DataFrame,
+    table: str | None = None,
+    periods: Periods = STANDARD,
+    pause: timedelta = DEFAULT_PAUSE,
+) -> None:
+    """Run :func:`poll_database` until it is stopped, waiting as a standby while another instance runs it.
+
+    Instances take turns if they have the same shared folder, database address and ``table``.
+    """
+    target = hashlib.sha256(repr((database.options["url"], table)).encode()).hexdigest()
+    lease = Lease(database.spark, f"{shared_folder(database.spark)}/lease-{target}")
+    while True:
+        try:
+            return lease.run(lambda: poll_database(database, catalog, table, periods, pause))
+        except FAILURES:
+            _LOG.exception("polling stopped and will be started again")
+            time.sleep(pause.total_seconds())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.times import time_bucket
+from barloom.functions.times import DAWN_OF_TIME, bucket_number, time_bucket
 from barloom.operators.bars import is_complete
-from barloom.operators.history import from_oldest_revised, heal_tail, latest_per_key, lookback_from, near_newest
-from barloom.operators.indicators import add_indicators, indicator_rows
+from barloom.operators.history import heal_tail, latest_per_key, lookback_from, near_newest
+from barloom.operators.indicators import add_indicators, indicator_rows, resume_indicators
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import GROWING_BAR_COLUMNS, add_open_and_close, price_totals
 from barloom.operators.series import BAR_SERIES, Series
@@ -19,13 +21,19 @@ from barloom.plans.store import indicator_table
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
 from barloom.sources import schemas
 from barloom.sources.keyed_table import REMOVED
-from barloom.streaming.service import Service, earliest
+from barloom.storage import stage
+from barloom.streaming.footprint import Footprint
+from barloom.streaming.service import Service
 
 _LOOKBACK_BAR = ["date_time", "high", "low", "close", "revision"]
 _LOOKBACKS = """
     symbol string, timeframe string,
     bars array<struct<date_time: timestamp, high: double, low: double, close: double, revision: long>>
 """
+_RESUME_POINTS = """
+    symbol string, timeframe string, points array<struct<date_time: timestamp, slowd: double, first_needed: timestamp>>
+"""
+_RESUME_SPACING = timedelta(weeks=1)
 # Two computations of an index from the same bars differ by no more than this.
 _INDEX_NOISE = 1e-6
 
@@ -100,7 +108,8 @@ class LoggedRefreshService(RefreshService):
         the share of its range that the refresh's short lookback allows.
         """
         present = add_indicators(self.bars.read().join(self.log.read(), SERIES_KEY, "left_semi"), self.periods)
-        healed = BAR_SERIES.next("date_time", self.periods.healed_bars).isNull()
+        in_lookback = F.col("date_time") >= lookback_from(F.max("date_time").over(BAR_SERIES.whole), self.periods)
+        healed = in_lookback & BAR_SERIES.next("date_time", self.periods.healed_bars).isNull()
         present = present.select(*BAR_KEY, healed.alias("_healed"), F.struct(*INDICATORS).alias("_now"))
         allowed = {"slowd": 100 * self.periods.tolerance, "cci3": _INDEX_NOISE, "cci9": _INDEX_NOISE}
         status = F.when(F.isnotnull("replaced_in_cycle"), "overwritten").when(F.col("_healed"), "current")
@@ -119,7 +128,8 @@ class RepairService(Service):
     """Keeps the whole indicator history equal to a backfill, whatever the age of a corrected bar.
 
     A correction changes Slow %D from its bar on, so a cycle rewrites each touched series from its oldest
-    revised bar. A bar that has turned incomplete loses its row.
+    revised bar. A bar that has turned incomplete loses its row. The job notes each series' average once a
+    week, and resumes from the last such point before the correction, so older bars are not read.
     """
 
     feeds = {"bar_revisions": schemas.REVISIONS}
@@ -129,20 +139,38 @@ class RepairService(Service):
         self.periods = periods
         self.bars = self.keep(current_bar_table(spark, folder))
         self.indicators = self.keep(indicator_table(spark, folder))
+        self.resume_points = self.keyed_table("resume_points", _RESUME_POINTS, SERIES_KEY)
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
         merge_revisions(self.bars, rows, batch)
-        revised = self.bars.last_written()
-        # A semi join moves down to the scan, so the other series are dropped before any shuffle.
-        bars = self.bars.read().join(revised, SERIES_KEY, "left_semi").withColumn(REMOVED, ~is_complete())
+        starts = stage(self._starts(self.bars.last_written()))
+        first_needed = F.coalesce("_resume.first_needed", F.timestamp_seconds(F.lit(DAWN_OF_TIME)))
+        bars = (
+            self.bars.read(Footprint.of(starts, first_needed).onward("date_time"))
+            .join(starts.drop("points"), SERIES_KEY)
+            .where(F.col("date_time") >= first_needed)
+            .withColumn(REMOVED, ~is_complete())
+        )
         # Incomplete bars form a series of their own, which keeps them out of the others' windows.
-        computed = add_indicators(bars, self.periods, BAR_SERIES.within(REMOVED))
-        affected = from_oldest_revised(computed, revised)
+        series = BAR_SERIES.within(REMOVED)
+        reaching = bars.withColumn("first_needed", series.previous("date_time", self.periods.longest_window - 1))
+        computed = stage(resume_indicators(reaching, F.col("_resume"), self.periods, series))
+        affected = computed.where(F.col("date_time") >= F.col("_oldest"))
         self.indicators.upsert(affected.withColumn("updated_at", F.current_timestamp()), batch)
+        # The points go last, because a repeated cycle must start from them as they stood before this batch.
+        self.resume_points.upsert(_extend_points(starts, computed), batch)
 
     def result(self) -> DataFrame:
         return self.indicators.read().select(*BAR_KEY, *INDICATORS)
 
+    def _starts(self, revised: DataFrame) -> DataFrame:
+        """Each revised series' ``_oldest`` revised bar, the ``points`` before it, and the last one as ``_resume``."""
+        oldest = revised.groupBy(*SERIES_KEY).agg(F.min("date_time").alias("_oldest"))
+        known = self.resume_points.read(lambda stored: stored.join(oldest, SERIES_KEY, "left_semi"))
+        unaffected = F.filter(F.coalesce("points", F.array()), lambda point: point["date_time"] < F.col("_oldest"))
+        starts = oldest.join(known, SERIES_KEY, "left").withColumn("points", unaffected)
+        return starts.withColumn("_resume", F.try_element_at("points", F.lit(-1)))
+
 
 class TickIndicatorService(Service):
     """The whole live chain: quotes grow 6-hour bars, and the symbols that they touch are refreshed.
@@ -163,20 +191,36 @@ class TickIndicatorService(Service):
         return usable_ticks(ticks).withColumns(bar)
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
-        totals, since = price_totals(), earliest(rows, "date_time")
-        stored = self.bars.read().where(F.col("date_time") >= since)
+        totals = price_totals()
+        stored = self.bars.read(Footprint.of(rows, "date_time").same_days("date_time"))
         grown = add_earlier(total_by(rows, BAR_KEY, totals), stored, BAR_KEY, totals)
         self.bars.upsert(add_open_and_close(grown), batch)
 
-        # No touched symbol's newest bar is older than the batch, so no lookback starts before this.
-        recent = self.bars.read().where(F.col("date_time") >= lookback_from(since, self.periods, SIX_HOURS))
-        touched = recent.join(self.bars.last_written(), "symbol", "left_semi")
+        # A symbol's lookback starts no earlier than it would from the newest bar that this batch touched.
+        newest = self.bars.last_written().groupBy("symbol").agg(F.max("date_time").alias("date_time"))
+        lookbacks = Footprint.of(newest, lookback_from("date_time", self.periods, SIX_HOURS))
+        touched = self.bars.read(lookbacks.onward("date_time")).join(newest, "symbol", "left_semi")
         self.indicators.upsert(refresh_rows_from_newest(touched, self.periods), batch)
 
     def result(self) -> DataFrame:
         return _live_rows(self.indicators.read(), self.periods).select("symbol", "date_time", *INDICATORS)
 
 
+def _extend_points(starts: DataFrame, computed: DataFrame) -> DataFrame:
+    """Each series' unaffected resume points, and the first bar with a Fast %K in each later week."""
+    week = bucket_number("date_time", _RESUME_SPACING)
+    is_later = F.isnull("_resume") | (week > bucket_number("_resume.date_time", _RESUME_SPACING))
+    added = (
+        computed.where(is_later & F.isnotnull("fastk") & ~F.col(REMOVED))
+        .groupBy(*SERIES_KEY, week)
+        .agg(F.min(F.struct("date_time", "slowd", "first_needed")).alias("point"))
+        .groupBy(*SERIES_KEY)
+        .agg(F.sort_array(F.collect_list("point")).alias("_added"))
+    )
+    extended = F.concat("points", F.coalesce("_added", F.array()))
+    return starts.join(added, SERIES_KEY, "left").withColumn("points", extended)
+
+
 def _unpack(lookbacks: DataFrame) -> DataFrame:
     return lookbacks.select(*SERIES_KEY, F.inline("bars"))
 

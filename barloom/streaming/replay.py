@@ -19,10 +19,13 @@ def cut_deliveries(feed: DataFrame, number: str, count: int) -> list[DataFrame]:
     return [feed.where(F.col(number).between(low, high - 1)) for low, high in zip(edges, edges[1:]) if low < high]
 
 
-def replay(make_service: Callable[[], Service], deliveries: Mapping[str, Sequence[DataFrame]]) -> Service:
+def replay(
+    make_service: Callable[[], Service], deliveries: Mapping[str, Sequence[DataFrame]], max_failures: int | None = None
+) -> Service:
     """Drop each feed's deliveries into the service's inbox in turn, and let it catch up after each.
 
     The service is stopped and made anew every time, so it resumes from nothing but its folder.
+    Failed cycles are tried again, without limit unless ``max_failures`` sets one.
     """
     service = make_service()
     inbox = f"{service.folder}/inbox"
@@ -30,5 +33,5 @@ def replay(make_service: Callable[[], Service], deliveries: Mapping[str, Sequenc
         for feed, parts in deliveries.items():
             for part in parts[turn : turn + 1]:
                 part.write.parquet(f"{inbox}/{feed}", mode="append")
-        service = keep_running(make_service, inbox, pause=None, max_failures=3)
+        service = keep_running(make_service, inbox, pause=None, max_failures=max_failures)
     return service

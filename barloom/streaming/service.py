@@ -8,21 +8,24 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from barloom.functions.times import from_micros
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.versioned_table import ConcurrentWriteError, LogTable, VersionedTable
-from barloom.storage import Folder
+from barloom.storage import Folder, staging_scope
+from barloom.streaming.lease import Lease
 
 DEFAULT_PAUSE = timedelta(seconds=5)
+# What an outage of the cluster, the storage or a database looks like to a job.
+FAILURES = (PySparkException, Py4JJavaError, OSError, ConcurrentWriteError)
 
 _LOG = logging.getLogger(__name__)
 _SETTINGS_FILE = "settings.txt"
+_LEAST_RETRY_PAUSE = timedelta(milliseconds=200)
 
 
 def read_feed(spark: SparkSession, inbox: str, schema: StructType, files_per_cycle: int = 10_000) -> DataFrame:
@@ -31,16 +34,21 @@ def read_feed(spark: SparkSession, inbox: str, schema: StructType, files_per_cyc
     return reader.parquet(inbox)
 
 
-def triggered(writer: DataStreamWriter, pause: timedelta | None) -> DataStreamWriter:
-    """Start a cycle every ``pause``. Without a pause, work off what has arrived and then stop."""
-    if pause is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{pause // timedelta(milliseconds=1)} milliseconds")
+def start_cycles(
+    writer: DataStreamWriter, cycle: Callable[[DataFrame, int], None], pause: timedelta | None
+) -> StreamingQuery:
+    """Run ``cycle`` on each batch, and rest for ``pause`` after it. Without a pause, stop once caught up."""
 
+    def cycle_and_rest(rows: DataFrame, batch: int) -> None:
+        with staging_scope():
+            cycle(rows, batch)
+        if pause:
+            time.sleep(pause.total_seconds())
 
-def earliest(rows: DataFrame, moment: Column | str) -> Column:
-    """The least ``moment`` as a constant, so that a filter on it reaches the scan of a stored table."""
-    return from_micros(rows.agg(F.unix_micros(F.min(moment))).first()[0])
+    writer = writer.foreachBatch(cycle_and_rest)
+    if pause is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{pause // timedelta(milliseconds=1)} milliseconds").start()
 
 
 class Service(ABC):
@@ -51,9 +59,11 @@ class Service(ABC):
 
     Attributes:
         feeds: the declared schema of each input stream, by the name of its inbox.
+        cycles_per_compaction: how often the job folds each of its keyed tables into one set of files.
     """
 
     feeds: dict[str, StructType]
+    cycles_per_compaction = 10_000
 
     def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
         """Open the job's folder. Its tables were built under the first run's ``settings``, so others are refused."""
@@ -80,16 +90,16 @@ class Service(ABC):
         return feeds[0]
 
     def start(self, inbox: str, pause: timedelta | None = DEFAULT_PAUSE) -> StreamingQuery:
-        """Follow ``<inbox>/<feed>/`` with a cycle every ``pause``. Without a pause, stop once caught up.
+        """Follow ``<inbox>/<feed>/`` with a ``pause`` after each cycle. Without a pause, stop once caught up.
 
         Starting claims the job's tables, so an instance that is still running elsewhere stops at its
-        next write and there is only ever one writer.
+        next write and there is only ever one writer. :func:`keep_running` waits for its turn instead.
         """
         for table in self._tables:
             table.claim()
         feeds = [read_feed(self.spark, f"{inbox}/{name}", schema) for name, schema in self.feeds.items()]
         writer = self.stream(*feeds).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return triggered(writer, pause).foreachBatch(self.cycle).start()
+        return start_cycles(writer, self._cycle_and_compact, pause)
 
     def keep[Table: VersionedTable](self, table: Table) -> Table:
         """Count a table among those that this job alone may write."""
@@ -104,24 +114,44 @@ class Service(ABC):
         """Open a table in the job's folder that only grows."""
         return self.keep(LogTable(self.spark, f"{self.folder}/{name}", schema, sorted_by))
 
+    def _cycle_and_compact(self, rows: DataFrame, batch: int) -> None:
+        self.cycle(rows, batch)
+        if (batch + 1) % self.cycles_per_compaction == 0:
+            for table in self._tables:
+                if isinstance(table, KeyedTable):
+                    table.compact()
+
 
 def keep_running(
-    make_service: Callable[[], Service], inbox: str, pause: timedelta | None = DEFAULT_PAUSE, max_failures: int = 10
+    make_service: Callable[[], Service],
+    inbox: str,
+    pause: timedelta | None = DEFAULT_PAUSE,
+    max_failures: int | None = None,
 ) -> Service:
-    """Run a service until it is stopped, trying a failed cycle again after the pause, and return it.
+    """Run a service until it is stopped, and return it. While another instance runs it, wait as a standby.
+
+    A failed cycle or start is logged and tried again after the pause, for as long as it takes.
 
-    It gives up after ``max_failures`` in a row, or at once if another instance has taken over.
+    Args:
+        max_failures: give up after so many failures in a row, and raise the last.
     """
+    service = lease = query = None
     failures = 0
-    while True:
-        service = make_service()
+
+    def start() -> StreamingQuery:
+        nonlocal query
         query = service.start(inbox, pause)
+        return query
+
+    while True:
         try:
-            query.awaitTermination()
+            service = service or make_service()
+            lease = lease or Lease(service.spark, f"{service.folder}/lease")
+            lease.run(start)
             return service
-        except StreamingQueryException as error:
-            failures = 1 if query.lastProgress else failures + 1
-            if failures >= max_failures or ConcurrentWriteError.__name__ in str(error):
+        except FAILURES as error:
+            failures, query = 1 if query and query.lastProgress else failures + 1, None
+            if max_failures is not None and failures >= max_failures:
                 raise
             _LOG.warning("a cycle failed and will be tried again: %s", error)
-            time.sleep((pause or timedelta(0)).total_seconds())
+            time.sleep((pause or _LEAST_RETRY_PAUSE).total_seconds())

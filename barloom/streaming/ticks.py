@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import fast_k
@@ -17,6 +17,7 @@ from barloom.operators.totals import add_earlier, merge_by, total_by
 from barloom.settings import BAR_KEY, STANDARD, TIMEFRAMES, Periods
 from barloom.sources import schemas
 from barloom.sources.keyed_table import REMOVED
+from barloom.streaming.footprint import Footprint
 from barloom.streaming.ledger import OnceOnlyService
 
 
@@ -29,7 +30,6 @@ class TickBarService(OnceOnlyService):
 
     feeds = {"price_ticks": schemas.TICKS}
     message_number = "seq"
-    event_time = "received_at"
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods = STANDARD) -> None:
         super().__init__(spark, folder, periods=periods)
@@ -46,12 +46,14 @@ class TickBarService(OnceOnlyService):
         self.late_ticks.upsert(self._in_every_timeframe(rows).where("late").distinct(), batch)
         super().cycle(rows, batch)
 
-    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
+    def footprint(self, rows: DataFrame) -> Footprint:
+        return Footprint.of(rows, "ts")
+
+    def take(self, fresh: DataFrame, touched: Footprint, batch: int) -> None:
         totals = bar_totals()
-        longest_wait = self.periods.healed_bars * max(frame.width for frame in TIMEFRAMES)
-        still_open = self.bars.read().where(F.col("date_time") > shift(since, -longest_wait))
+        stored = self.bars.read(touched.same_days("date_time"))
         added = total_by(self._in_every_timeframe(fresh).where(~F.col("late")), BAR_KEY, totals)
-        self.bars.upsert(add_open_and_close(add_earlier(added, still_open, BAR_KEY, totals)), batch)
+        self.bars.upsert(add_open_and_close(add_earlier(added, stored, BAR_KEY, totals)), batch)
 
     def result(self) -> DataFrame:
         return self.bars.read().select(*BAR_KEY, *BAR_VALUES)
@@ -70,7 +72,6 @@ class SlidingRangeService(OnceOnlyService):
 
     feeds = {"price_ticks": schemas.TICKS}
     message_number = "seq"
-    event_time = "ts"
 
     def __init__(
         self,
@@ -89,13 +90,16 @@ class SlidingRangeService(OnceOnlyService):
     def stream(self, ticks: DataFrame) -> DataFrame:
         return usable_ticks(ticks).drop("received_at")
 
-    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
+    def footprint(self, rows: DataFrame) -> Footprint:
+        return Footprint.of(rows, "ts", back=self.length)
+
+    def take(self, fresh: DataFrame, touched: Footprint, batch: int) -> None:
         totals, key = bar_totals(), self.windows.key
         # Ticks are totalled per slide first, so that the totals and not the ticks are copied to each window.
         panes = total_by(fresh, ["symbol", time_bucket("ts", self.slide).alias("_pane")], totals)
         starts = [shift("_pane", -back * self.slide) for back in range(self.length // self.slide)]
         added = merge_by(panes.withColumn("window_start", F.explode(F.array(*starts))), key, totals)
-        stored = self.windows.read().where(F.col("window_start") > shift(since, -self.length))
+        stored = self.windows.read(touched.same_days("window_start"))
         grown = add_open_and_close(add_earlier(added, stored, key, totals))
         self.windows.upsert(grown.withColumn("fastk", fast_k("close", "high", "low")), batch)
 
@@ -111,7 +115,6 @@ class SessionService(OnceOnlyService):
 
     feeds = {"price_ticks": schemas.TICKS}
     message_number = "seq"
-    event_time = "ts"
 
     def __init__(self, spark: SparkSession, folder: str, max_silence: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder, max_silence=max_silence)
@@ -122,7 +125,10 @@ class SessionService(OnceOnlyService):
     def stream(self, ticks: DataFrame) -> DataFrame:
         return ticks.select("seq", "symbol", "ts", (~is_usable_price("price")).alias("bad"))
 
-    def take(self, fresh: DataFrame, since: Column, batch: int) -> None:
+    def footprint(self, rows: DataFrame) -> Footprint:
+        return Footprint.of(rows, "ts", back=self.max_silence)
+
+    def take(self, fresh: DataFrame, touched: Footprint, batch: int) -> None:
         # Ticks within one bucket of that length always share a session, so the window below sees at most
         # one new row per bucket however busy the symbol is.
         spells = fresh.groupBy("symbol", bucket_number("ts", self.max_silence)).agg(
@@ -131,7 +137,7 @@ class SessionService(OnceOnlyService):
             F.count("*").alias("tick_count"),
             F.count_if("bad").alias("bad_ticks"),
         )
-        stored = self.sessions.read().where(F.col("last_ts") >= shift(since, -self.max_silence))
+        stored = self.sessions.read(touched.onward("last_ts"))
         parts = stored.withColumn("_stored_key", F.col("last_ts")).unionByName(
             spells.select(*stored.columns), allowMissingColumns=True
         )

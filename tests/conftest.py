@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from barloom.operators.joins import BROADCAST_BYTES_SETTING
 from barloom.operators.segments import SEGMENT_ROWS_SETTING
+from barloom.queries.streams import MAX_FAILURES_SETTING
 from barloom.session import build_session
 from barloom.sources.market_data import MarketData
 from tests.awkward_data import awkward_market, write_market
@@ -22,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
+        MAX_FAILURES_SETTING: "1",
         # Hundreds of tiny queries never repay the JVM's optimizing compiler, nor a class loader per session.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",

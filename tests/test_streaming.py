@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -16,12 +16,24 @@ from barloom.queries import streams
 from barloom.sources import schemas
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.versioned_table import VersionedTable
+from barloom.streaming.lease import LEASE_SECONDS_SETTING
 from barloom.streaming.monitors import PublishLagService, ZoneAlertService
 from barloom.streaming.refresh import LoggedRefreshService, RefreshService, RepairService, TickIndicatorService
 from barloom.streaming.replay import replay
-from barloom.streaming.service import keep_running
+from barloom.streaming.service import Service, keep_running
 from barloom.streaming.ticks import SessionService, SlidingRangeService, TickBarService
-from tests.builders import START, WORKED_PRICES, WORKED_SLOWD, bucket, column, make_bars, make_ticks, tuples
+from tests.builders import (
+    START,
+    WORKED_PRICES,
+    WORKED_SLOWD,
+    bucket,
+    column,
+    make_bars,
+    make_revisions,
+    make_ticks,
+    tuples,
+    wait_until,
+)
 from tests.compare import assert_same_rows, run_sql
 
 MINUTE = timedelta(minutes=1)
@@ -37,9 +49,30 @@ FINAL_TABLES = {
 }
 
 
-def make_revisions(spark, revisions):
-    rows = [(number, "A", "6h", bucket(bar), *map(Decimal, prices), START) for number, bar, prices in revisions]
-    return spark.createDataFrame(rows, schemas.REVISIONS)
+class Probe(Service):
+    """Notes when its cycles run, and fails the first few."""
+
+    feeds = {"price_ticks": schemas.TICKS}
+
+    def __init__(self, spark, folder, failures=0):
+        super().__init__(spark, str(folder))
+        self.inbox, self.failures, self.times, self.query = f"{folder}/inbox", failures, [], None
+
+    def deliver(self):
+        make_ticks(self.spark, [(1, MINUTE, 1.0)]).coalesce(1).write.parquet(f"{self.inbox}/price_ticks", "append")
+        return self
+
+    def start(self, inbox, pause):
+        self.query = super().start(inbox, pause)
+        return self.query
+
+    def cycle(self, rows, batch):
+        self.times.append(time.monotonic())
+        if len(self.times) <= self.failures:
+            raise RuntimeError("outage")
+
+    def result(self):
+        raise NotImplementedError
 
 
 def crash_after_each_write(service, in_batch, crashed):
@@ -69,7 +102,7 @@ def run_roughly(data, kind, folder):
     for turn in range(3):
         for name, rows in shuffled.items():
             rows.where(F.col("_turn") == turn).write.parquet(f"{folder}/inbox/{name}", mode="append")
-        keep_running(partial(make_service, crashes=turn == 1), f"{folder}/inbox", None)
+        keep_running(partial(make_service, crashes=turn == 1), f"{folder}/inbox", None, max_failures=5)
     assert len(crashed) >= 2
     return kind(data.spark, folder).result().toArrow()
 
@@ -121,7 +154,7 @@ def test_a_folder_is_not_resumed_under_other_periods(spark, tmp_path):
         RefreshService(spark, str(tmp_path), periods=Periods(k_period=40))
 
 
-def test_a_cycle_that_keeps_failing_ends_the_service(spark, tmp_path):
+def test_a_caller_can_limit_the_failures_in_a_row(spark, tmp_path):
     attempts = []
 
     class Broken(SessionService):
@@ -135,10 +168,67 @@ def test_a_cycle_that_keeps_failing_ends_the_service(spark, tmp_path):
     assert attempts == [0, 0, 0]
 
 
+def test_a_service_outlasts_a_long_outage(spark, tmp_path):
+    probe = Probe(spark, tmp_path, failures=12).deliver()
+    keep_running(lambda: probe, probe.inbox, None)
+    assert len(probe.times) == 13
+    assert len(list(tmp_path.glob("lease/[0-9]*"))) == 1
+
+
+def test_the_pause_follows_a_cycle_however_long_that_took(spark, tmp_path):
+    class Slow(Probe):
+        def cycle(self, rows, batch):
+            if batch == 0:
+                self.deliver()
+                time.sleep(2)
+            super().cycle(rows, batch)
+
+    probe = Slow(spark, tmp_path).deliver()
+    probe.start(probe.inbox, timedelta(seconds=2))
+    wait_until(lambda: len(probe.times) == 2)
+    probe.query.stop()
+    assert probe.times[1] - probe.times[0] >= 2
+
+
+def test_a_standby_waits_until_the_running_instance_stops(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "barloom")
+    running, standby = Probe(spark, tmp_path).deliver(), Probe(spark, tmp_path)
+    with ThreadPoolExecutor() as pool:
+        pool.submit(keep_running, lambda: running, running.inbox, timedelta(milliseconds=100))
+        try:
+            wait_until(lambda: running.times)
+            waiting = pool.submit(keep_running, lambda: standby, standby.inbox, None)
+            wait_until(lambda: "waiting as a standby" in caplog.text)
+            running.deliver()
+            wait_until(lambda: len(running.times) == 2)
+            assert standby.query is None
+        finally:
+            running.query.stop()
+        assert waiting.result().query is not None
+
+
+def test_a_standby_takes_over_from_an_instance_that_died(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(LEASE_SECONDS_SETTING, 3)
+    probe = Probe(session, tmp_path).deliver()
+    (tmp_path / "lease").mkdir()
+    (tmp_path / "lease" / "7").write_text("held")
+    began = time.monotonic()
+    assert keep_running(lambda: probe, probe.inbox, None).times[0] - began >= 3
+
+
+def test_a_service_compacts_its_tables_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SessionService, "cycles_per_compaction", 2)
+    deliveries = {"price_ticks": [make_ticks(spark, [(number, number * MINUTE, 1.0)]) for number in (1, 2)]}
+    sessions = replay(lambda: SessionService(spark, str(tmp_path)), deliveries, 1).result()
+    assert len({name.rpartition("/")[0] for name in sessions.inputFiles()}) == 1
+    assert tuples(sessions, "tick_count") == [(2,)]
+
+
 def test_a_late_tick_joins_two_sessions(spark, tmp_path):
     apart, between = [(1, 0 * MINUTE, 1.0), (2, 60 * MINUTE, 1.0), (3, 91 * MINUTE, 1.0)], [(4, 30 * MINUTE, None)]
     deliveries = {"price_ticks": [make_ticks(spark, apart), make_ticks(spark, between + apart)]}
-    assert tuples(replay(lambda: SessionService(spark, str(tmp_path)), deliveries).result()) == [
+    assert tuples(replay(lambda: SessionService(spark, str(tmp_path)), deliveries, 1).result()) == [
         ("A", START, START + 60 * MINUTE, 3, 1),
         ("A", START + 91 * MINUTE, START + 91 * MINUTE, 1, 0),
     ]
@@ -146,7 +236,7 @@ def test_a_late_tick_joins_two_sessions(spark, tmp_path):
 
 def test_a_tick_too_late_for_its_6_hour_bar_still_reaches_the_daily_one(spark, tmp_path):
     late = make_ticks(spark, [(1, MINUTE, 2.0)]).withColumn("received_at", F.lit(bucket(3)))
-    service = replay(lambda: TickBarService(spark, str(tmp_path)), {"price_ticks": [late, late]})
+    service = replay(lambda: TickBarService(spark, str(tmp_path)), {"price_ticks": [late, late]}, 1)
     assert tuples(service.result(), "timeframe", "tick_count") == [("1d", 1)]
     assert tuples(service.late_ticks.read(), "timeframe", "seq") == [("6h", 1)]
 
@@ -156,7 +246,7 @@ def test_the_log_tells_overwritten_and_stale_values_from_current_ones(spark, tmp
     first = [(1, 9, WORKED_PRICES[9])]
     second = [(2, 10, WORKED_PRICES[10]), (3, 11, WORKED_PRICES[11]), (4, 8, (16, 18, 14, 17))]
     deliveries = {"bar_revisions": [make_revisions(spark, first), make_revisions(spark, second)]}
-    log = replay(lambda: LoggedRefreshService(spark, str(tmp_path), history), deliveries).result()
+    log = replay(lambda: LoggedRefreshService(spark, str(tmp_path), history), deliveries, 1).result()
     assert tuples(log, "cycle", "date_time", "replaced_in_cycle", "status") == [
         (0, bucket(7), None, "current"),
         (0, bucket(8), None, "stale"),
@@ -165,3 +255,12 @@ def test_the_log_tells_overwritten_and_stale_values_from_current_ones(spark, tmp
         (1, bucket(10), None, "current"),
         (1, bucket(11), None, "current"),
     ]
+
+
+def test_a_corrected_bar_that_drops_out_of_the_lookback_is_stale(spark, tmp_path):
+    history = make_bars(spark, WORKED_PRICES[:11])
+    first, second = [(1, 11, WORKED_PRICES[11])], [(2, 11, (50, 90, 40, 88)), (3, 60, WORKED_PRICES[0])]
+    deliveries = {"bar_revisions": [make_revisions(spark, first), make_revisions(spark, second)]}
+    log = replay(lambda: LoggedRefreshService(spark, str(tmp_path), history), deliveries, 1).result()
+    expected = {bucket(9): "current", bucket(10): "current", bucket(11): "stale", bucket(60): "current"}
+    assert dict(tuples(log, "date_time", "status")) == expected
