@@ -93,9 +93,6 @@ class _Scanner:
         self._automaton = SuffixAutomaton(wordings)
         self._sizes = [len(words) for words in wordings]
         self._needed = [max(min_words, min_coverage * size) for size in self._sizes]
-        self._completed = [
-            [number for number, end in ends if end == self._sizes[number]] for ends in self._automaton.ends
-        ]
         self._min_stretch, self._max_gap = min_stretch, max_gap
 
     def scan(self, text: bytes) -> tuple[int, list[dict]]:
@@ -103,7 +100,7 @@ class _Scanner:
         stretches: dict[int, set[_Stretch]] = defaultdict(set)
         statistics = self._automaton.matching_statistics(words, min([self._min_stretch, *self._sizes]))
         for (end, length, state), (next_end, next_length, _) in pairwise(chain(statistics, [(0, 0, 0)])):
-            for number in self._completed[state]:
+            for number in self._automaton.completes[state]:
                 if length >= self._sizes[number]:
                     stretches[number].add(_Stretch(end, self._sizes[number], self._sizes[number]))
             if length >= self._min_stretch and (next_end, next_length) != (end + 1, length + 1):

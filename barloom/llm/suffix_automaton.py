@@ -12,6 +12,7 @@ class SuffixAutomaton:
 
     Attributes:
         ends: for each state those places, as the number of a sequence and the index after the stretch's last word.
+        completes: for each state the numbers of the sequences with which its longest stretch ends.
     """
 
     def __init__(self, sequences: Sequence[Sequence[bytes]]) -> None:
@@ -27,6 +28,10 @@ class SuffixAutomaton:
                 while state != _START:
                     self.ends[state].append((number, end))
                     state = self._link[state]
+        self.completes: list[list[int]] = [[] for _ in self._moves]
+        for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
+            own = [number for number, end in self.ends[state] if end == self._longest[state] == len(sequences[number])]
+            self.completes[state] = own + self.completes[self._link[state]]
 
     def matching_statistics(self, words: Iterable[bytes], min_length: int = 1) -> Iterator[tuple[int, int, int]]:
         """Stream ``words``, and yield where a known stretch ends, the length of the longest one, and its state."""
