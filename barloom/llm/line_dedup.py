@@ -126,8 +126,8 @@ class _Units:
         if len(staying) == len(starts):
             return []
         words = [word.span() for word in re.finditer(r"\S+", text)]
-        repeats = zip(*merge_spans(np.delete(starts, staying), np.delete(ends, staying)))
-        spans = np.array([_with_spacing(text, words, first, end) for first, end in repeats])
+        repeats = zip(*merge_spans(np.delete(starts, staying), np.delete(ends, staying) - 1))
+        spans = np.array([_with_spacing(text, words, first, last + 1) for first, last in repeats])
         return list(zip(*(edges.tolist() for edges in merge_spans(*spans.T))))
 
 
