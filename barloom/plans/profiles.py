@@ -22,7 +22,10 @@ from barloom.settings import BAR_KEY, STANDARD, Periods
 _LOG = logging.getLogger(__name__)
 _PROFILE_SERIES = BAR_SERIES.within("profile")
 # Periods become window frames in a plan, so the profiles are taken in groups that keep each plan small.
-_PROFILES_PER_GROUP = 64
+_PERIODS_PER_GROUP = 64
+
+# Distinct periods, each with the names of the profiles that have them.
+_Group = Mapping[Periods, list[str]]
 
 
 def load_profiles(settings: DataFrame, *, for_refresh: bool) -> dict[str, Periods]:
@@ -51,22 +54,25 @@ def refresh_profiles(bars: DataFrame, profiles: Mapping[str, Periods], as_of: da
     return _group_by_group(profiles, lambda group: _refresh_group(bars, group, as_of))
 
 
-def _group_by_group(profiles: Mapping[str, Periods], run: Callable[[Mapping[str, Periods]], DataFrame]) -> DataFrame:
+def _group_by_group(profiles: Mapping[str, Periods], run: Callable[[_Group], DataFrame]) -> DataFrame:
     if not profiles:
-        return run({"": STANDARD}).where(F.lit(False))
-    results = (run(dict(group)) for group in batched(profiles.items(), _PROFILES_PER_GROUP))
+        return run({STANDARD: [""]}).where(F.lit(False))
+    names = defaultdict(list)
+    for name, periods in profiles.items():
+        names[periods].append(name)
+    results = (run(dict(group)) for group in batched(names.items(), _PERIODS_PER_GROUP))
     return reduce(lambda earlier, result: earlier.union(result), results)
 
 
-def _sweep_group(bars: DataFrame, profiles: Mapping[str, Periods]) -> DataFrame:
-    rows = _row_per_profile(clean_bars(bars), profiles, lambda periods: F.lit(True))
+def _sweep_group(bars: DataFrame, group: _Group) -> DataFrame:
+    rows = _row_per_profile(clean_bars(bars), group, lambda periods: F.lit(True))
     smoothed = add_ema(rows, "fastk", {"slowd": F.col("d_period")}, _PROFILE_SERIES)
     return smoothed.select("profile", *BAR_KEY, "slowd", "short_cci", "long_cci")
 
 
-def _refresh_group(bars: DataFrame, profiles: Mapping[str, Periods], as_of: datetime) -> DataFrame:
-    longest = max(profiles.values(), key=lambda periods: periods.lookback_buckets)
-    rows = _row_per_profile(bars.where(in_lookback(as_of, longest)), profiles, lambda p: in_lookback(as_of, p))
+def _refresh_group(bars: DataFrame, group: _Group, as_of: datetime) -> DataFrame:
+    longest = max(group, key=lambda periods: periods.lookback_buckets)
+    rows = _row_per_profile(bars.where(in_lookback(as_of, longest)), group, lambda p: in_lookback(as_of, p))
     place = F.col("_place")
     # A window that reaches out of the profile's own lookback is incomplete for that profile.
     windows = {"fastk": "k_period", "short_cci": "cci_short", "long_cci": "cci_long"}
@@ -80,25 +86,22 @@ def _refresh_group(bars: DataFrame, profiles: Mapping[str, Periods], as_of: date
     )
 
 
-def _row_per_profile(bars: DataFrame, profiles: Mapping[str, Periods], reads: Callable[[Periods], Column]) -> DataFrame:
+def _row_per_profile(bars: DataFrame, group: _Group, reads: Callable[[Periods], Column]) -> DataFrame:
     """Compute each distinct window once, then give a bar a row for every profile that ``reads`` it."""
-    lengths = {n for periods in profiles.values() for n in (periods.cci_short, periods.cci_long)}
-    k_periods = {periods.k_period for periods in profiles.values()}
+    lengths = {n for periods in group for n in (periods.cci_short, periods.cci_long)}
+    k_periods = {periods.k_period for periods in group}
     measured = add_cci(add_fast_ks(spread(bars, "symbol"), k_periods), lengths)
     numbers = ["k_period", "d_period", "cci_short", "cci_long", "heal_buckets"]
-    names = defaultdict(list)
-    for name, periods in profiles.items():
-        names[periods].append(name)
     variants = [
         F.struct(
-            F.lit(alike).alias("_names"),
+            F.lit(names).alias("_names"),
             *[F.expr(f"{getattr(periods, number)} AS {number}") for number in numbers],
             F.expr(f"fastk{periods.k_period} AS fastk"),
             F.expr(f"cci{periods.cci_short} AS short_cci"),
             F.expr(f"cci{periods.cci_long} AS long_cci"),
             reads(periods).alias("_read"),
         )
-        for periods, alike in names.items()
+        for periods, names in group.items()
     ]
     rows = measured.select(*BAR_KEY, F.inline(F.array(*variants))).where("_read")
     return rows.withColumn("profile", F.explode("_names"))

@@ -71,7 +71,8 @@ def test_rejected_profiles_are_reported_with_the_reason(awkward, caplog):
     assert "rejected profile 'zero': k_period must be" in caplog.text
 
 
-def test_any_number_of_profiles_is_worked_through(spark):
+def test_any_number_of_profiles_is_worked_through(spark, monkeypatch):
+    monkeypatch.setattr("barloom.plans.profiles._PERIODS_PER_GROUP", 1)
     listed = [(f"{number:04}", 9, 3 if number % 2 else 1, 3, 9, 0) for number in range(1_010)]
     profiles = load_profiles(spark.createDataFrame(listed, schemas.PROFILES), for_refresh=True)
     bars = make_bars(spark, WORKED_PRICES).coalesce(1).cache()
