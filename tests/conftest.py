@@ -18,11 +18,12 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         MAX_FAILURES_SETTING: "1",
         # Hundreds of tiny queries never repay the JVM's optimizing compiler, nor a class loader per session.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

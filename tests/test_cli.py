@@ -23,13 +23,17 @@ def test_backfill_takes_periods_run_time_and_folder(sample, tmp_path):
     assert_same_rows(read_export(sample.spark, tmp_path).select(*expected.columns).toArrow(), expected.toArrow())
 
 
-def test_refresh_takes_the_heal_count_and_survives_compaction(sample, tmp_path):
+def test_refresh_takes_the_heal_count_and_survives_compaction(sample, tmp_path, capsys):
     main(["refresh", "--data", sample.folder, "--output", str(tmp_path), *AS_OF, "--heal-buckets", "0"], sample.spark)
     main(["compact", "--output", str(tmp_path)], sample.spark)
     stored = indicator_table(sample.spark, tmp_path).read()
     written = stored.where(stored.updated_at == SNAPSHOT_TIME)
     assert set(tuples(written.groupBy("symbol", "timeframe").count(), "count")) == {(1,)}
 
+    main(["list-unused", "--output", str(tmp_path), "--keep", "1"], sample.spark)
+    unused = capsys.readouterr().out.split()
+    assert len(unused) == 4 and not any(path in file for path in unused for file in stored.inputFiles())
+
 
 def test_a_service_works_off_its_inbox(sample, tmp_path):
     sample.indicator_writes().write.parquet(f"{tmp_path}/in/indicator_writes")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 from datetime import datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,18 @@ def test_export_has_a_header_time_order_and_empty_fields(spark, tmp_path):
     assert lines[0] == ["2024-01-01 00:00:00+00:00", "2024-01-04 00:00:00+00:00", "", "", ""]
 
 
+def test_a_shared_export_file_names_each_series_and_keeps_it_whole_and_in_order(spark, tmp_path):
+    bars = make_bars(spark, WORKED_PRICES).union(make_bars(spark, WORKED_PRICES, "B")).orderBy(F.rand(0))
+    write_export(backfill_rows(bars, bucket(12)), tmp_path)
+    runs = []
+    for file in tmp_path.glob("indicators.csv/*.csv"):
+        header, *lines = csv.reader(file.read_text().splitlines())
+        assert header == ["symbol", "timeframe", "date_time", "updated_at", "slowd", "cci3", "cci9"]
+        for series, own in groupby(lines, key=lambda line: line[:2]):
+            runs.append((series, [datetime.fromisoformat(line[2]) for line in own]))
+    assert sorted(runs) == [([symbol, "6h"], [bucket(number) for number in range(12)]) for symbol in "AB"]
+
+
 def test_awkward_symbols_survive_an_export_with_a_file_per_series(awkward, tmp_path):
     stored = awkward.stored_indicators().withColumn("updated_at", F.lit(START + timedelta(microseconds=120)))
     write_export(stored, tmp_path, file_per_series=True)
