@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from barloom.operators.totals import add_earlier, total_by
 from barloom.plans.bar_tables import current_bar_table, merge_revisions
 from barloom.plans.refresh import refresh_rows_from_newest
 from barloom.plans.store import indicator_table
-from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
+from barloom.settings import BAR_KEY, INDICATORS, PRICES, SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
 from barloom.sources import schemas
 from barloom.sources.keyed_table import REMOVED
 from barloom.storage import stage
@@ -66,13 +67,12 @@ class RefreshService(Service):
         return revisions.where(F.col("timeframe").isin([frame.label for frame in TIMEFRAMES]))
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
-        merge_revisions(self.bars, rows, batch)
-        revised = self.bars.last_written().select(*SERIES_KEY, *_LOOKBACK_BAR)
-        known = _unpack(self.lookbacks.read().join(revised, SERIES_KEY, "left_semi"))
-        merged = latest_per_key(revised.unionByName(known).repartition(*SERIES_KEY), BAR_KEY, "revision")
-        self.lookbacks.upsert(self._pack(merged), batch)
-
-        computed = add_indicators(_unpack(self.lookbacks.last_written()), self.periods)
+        # The refresh does not read the bar table, so it need not wait for that write.
+        with ThreadPoolExecutor(1) as beside:
+            merging = beside.submit(merge_revisions, self.bars, rows, batch)
+            self._update_lookbacks(rows, batch)
+            computed = add_indicators(_unpack(self.lookbacks.last_written()), self.periods)
+            merging.result()
         self.publish(indicator_rows(heal_tail(computed, self.periods)), batch)
 
     def publish(self, refreshed: DataFrame, batch: int) -> None:
@@ -82,6 +82,14 @@ class RefreshService(Service):
     def result(self) -> DataFrame:
         return _live_rows(self.indicators.read(), self.periods).select(*BAR_KEY, *INDICATORS)
 
+    def _update_lookbacks(self, rows: DataFrame, batch: int) -> None:
+        prices = {name: F.col(name).cast("double") for name in PRICES}
+        revised = latest_per_key(rows.withColumns(prices).select(*SERIES_KEY, *_LOOKBACK_BAR), BAR_KEY, "revision")
+        touched = rows.select(*SERIES_KEY).distinct()
+        known = _unpack(self.lookbacks.read(lambda stored: stored.join(touched, SERIES_KEY, "left_semi")))
+        merged = latest_per_key(revised.unionByName(known).repartition(*SERIES_KEY), BAR_KEY, "revision")
+        self.lookbacks.upsert(self._pack(merged), batch)
+
     def _pack(self, bars: DataFrame) -> DataFrame:
         in_lookback = near_newest(bars, self.periods)
         return in_lookback.groupBy(*SERIES_KEY).agg(F.collect_list(F.struct(*_LOOKBACK_BAR)).alias("bars"))

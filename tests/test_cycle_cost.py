@@ -92,7 +92,8 @@ def test_a_repair_resumes_shortly_before_each_correction(spark, tmp_path, monkey
     service = RepairService(spark, str(tmp_path))
     service.cycle(make_revisions(spark, [(number, number, bar) for number, bar in bars.items()]), 0)
     seen = watch_reads(service.bars, "date_time", monkeypatch)
-    for batch, (number, bar, reach) in enumerate([(258, new_bar(), 100), (300, (0, 0, 0, 0), 40), (400, new_bar(), 40)]):
+    corrections = [(258, new_bar(), 100), (300, (0, 0, 0, 0), 40), (400, new_bar(), 40)]
+    for batch, (number, bar, reach) in enumerate(corrections):
         seen.clear()
         bars[number] = bar
         service.cycle(make_revisions(spark, [(1_000 + batch, number, bar)]), batch + 1)
