@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import materialize
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """For links in two columns of one orderable type, give each ``node`` the least node it can reach, as ``root``.
 
-    Roots get no row. The links are rewired by alternating large-star and small-star steps (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) until only stars are left. Links always point from
-    the larger node to the smaller, so the centre of a huge class is a frequent ``root``: it is aggregated on
-    the map side, and joined only between two written tables, where adaptive execution splits it.
+    Roots get no row. Every task first reduces a bounded share of the links to stars, which takes out most links of
+    a dense group. What spans several shares is joined by alternating large-star and small-star steps (Kiveris et
+    al., "Connected Components in MapReduce and Beyond", 2014). Links always point from the larger node to the
+    smaller, so the centre of a huge class is a frequent ``root``. That is joined only between two written tables,
+    where adaptive execution splits it.
     """
-    ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    downward = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    links = materialize(downward.distinct())
-    while True:
+    links = materialize(links.toDF("node", "root"))
+    shares = max(math.ceil(links.count() / links_per_task), 1)
+    links = materialize(links.repartition(shares).mapInArrow(_reduce_to_stars, links.schema))
+    while shares > 1:
         least = materialize(links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("links")))
         onward = least.select(F.col("node").alias("root"), F.col("least").alias("onward"))
-        forks = least.where(F.col("links") > 1).select("node")
-        if forks.isEmpty() and links.join(onward, "root", "left_semi").isEmpty():
-            return links
+        if least.where(F.col("links") > 1).isEmpty() and links.join(onward, "root", "left_semi").isEmpty():
+            break
         shortened = links.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root"))
         links = materialize(_small_star(shortened.distinct()))
+    return links
+
+
+def local_roots(nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and links between them, the least number that each can reach.
+
+    A task reports one such link per node instead of all the pairs that it found, and the components stay the same.
+    """
+    roots = np.arange(nodes)
+    while len(ones):
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ones, others = roots[ones], roots[others]
+        ones, others = ones[ones != others], others[ones != others]
+    return roots
+
+
+def _reduce_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if share := list(batches):
+        ends = pa.concat_arrays(pa.concat_batches(share).columns)
+        nodes = ends.unique().sort()
+        roots = local_roots(len(nodes), *pc.index_in(ends, nodes).to_numpy().astype(np.int64).reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)}).filter(roots != np.arange(len(nodes)))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -35,18 +64,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def local_roots(linked: np.ndarray) -> np.ndarray:
-    """The least index that each row of a symmetric link matrix can reach.
-
-    A task reports one such link per member instead of all the pairs that it found, and the components stay the same.
-    """
-    roots = np.arange(len(linked), dtype=np.int32)
-    while True:
-        nearest = np.where(linked, roots, roots[:, None]).min(axis=1)
-        if (nearest >= roots).all():
-            return roots
-        np.minimum.at(roots, roots.copy(), nearest)
-        while (roots[roots] != roots).any():
-            roots = roots[roots]

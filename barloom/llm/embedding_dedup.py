@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barloom.llm.batches import group_slices, whole_groups
 from barloom.llm.components import components, local_roots
 from barloom.llm.corpus import digest, materialize
-from barloom.llm.skew import TILE, deal_into_tiles, salted_join
+from barloom.llm.skew import TILE, deal_into_tiles, salted_lookup, with_group_totals
 
 _BUCKET = ("space", "table", "key")
 _TILE = (*_BUCKET, *TILE)
@@ -58,7 +58,7 @@ def near_duplicate_vectors(
     bits, tables = table_shape(largest_space, threshold, miss_rate)
     findings = materialize(_compare(_hashed(distinct, bits, tables, seed), threshold, block_rows))
 
-    roots = components(findings.select("node", "root"))
+    roots = components(findings.select("node", "root").where(F.col("node") != F.col("root")))
     linked = findings.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = materialize(
         distinct.join(linked, "node", "left")
@@ -70,9 +70,9 @@ def near_duplicate_vectors(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    named = salted_join(nodes, nodes.groupBy("root").agg(F.min("least_id").alias("component_id")), ["root"], "node")
+    named = with_group_totals(nodes, ["root"], "node", {"component_id": F.min("least_id")})
     component_id = F.coalesce("component_id", "vec_id")
-    return salted_join(rows.select("vec_id", "node"), named, ["node"], "vec_id", "left").select(
+    return salted_lookup(rows.select("vec_id", "node"), named, ["node"], "vec_id").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -137,8 +137,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             linked &= one_block[rows.start] | (blocks[rows, None] != blocks[rows])
             for keys in batch["earlier"][rows].flatten().to_numpy().reshape(len(linked), -1).T:
                 linked &= keys[:, None] != keys
-            linked |= linked.T
-            roots[rows], links[rows] = rows.start + local_roots(linked), linked @ copies[rows]
+            roots[rows] = rows.start + local_roots(len(linked), *linked.nonzero())
+            links[rows] = (linked | linked.T) @ copies[rows]
         findings = pa.record_batch({"node": batch["node"], "root": batch["node"].take(roots), "links": links})
         yield findings.filter(links > 0)
 

@@ -20,18 +20,19 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.bag_minhash import shingle_bag, signatures, similarities
 from barloom.llm.batches import group_slices, portions, scramble, whole_groups
 from barloom.llm.components import components, local_roots
 from barloom.llm.corpus import RANK, digest, doc_id, materialize, rank_columns, text_bytes
-from barloom.llm.skew import salted_join
+from barloom.llm.skew import salted_lookup, with_group_totals
 
 _BAGS_PER_DRAW = 1024
 # Short texts count as this long, which bounds the number of texts in a block as well as their bytes.
 _MIN_WEIGHT = 4096
+_NO_CLASS = b""
 
 
 @dataclass(frozen=True)
@@ -77,36 +78,45 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(doc_id(), *rank_columns(), digest(text_bytes()).alias("node"), text_bytes().alias("text"))
     banded = "doc_id long, id_rank long, text_rank long, node binary, weight long, buckets array<long>"
     rows = materialize(texts.mapInArrow(partial(_band, similarity=similarity), banded))
-    roots = _link_nodes(rows.select("node", "weight", "buckets").dropDuplicates(["node"]), texts, similarity)
+    roots = _link_nodes(materialize(_candidates(rows, texts, similarity.block_bytes)), similarity)
 
-    rooted = salted_join(rows.select("doc_id", *RANK, "node"), roots, ["node"], "doc_id", "left")
+    rooted = salted_lookup(rows.select("doc_id", *RANK, "node"), roots, ["node"], "doc_id")
     members = materialize(rooted.select("doc_id", *RANK, F.coalesce("root", "node").alias("root")))
     place = F.struct(*RANK, "doc_id")
-    classes = members.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("class_size"))
-    kept = F.col("first") == place
-    named = salted_join(members, classes, ["root"], "doc_id")
-    return named.select("doc_id", *RANK, F.col("first.doc_id").alias("class_id"), "class_size", kept.alias("kept"))
+    named = with_group_totals(members, ["root"], "doc_id", {"first": F.min(place), "class_size": F.count("*")})
+    kept = (F.col("first") == place).alias("kept")
+    return named.select("doc_id", *RANK, F.col("first.doc_id").alias("class_id"), "class_size", kept)
 
 
-def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(rows: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``node`` that shares ``buckets`` with others, with its text. The buckets come largest first."""
+    entries = rows.select("doc_id", "node", "weight", F.explode("buckets").alias("bucket"))
+    totals = {"total": F.sum("weight"), "leader": F.min("node"), "last": F.max("node")}
+    members = with_group_totals(entries, ["bucket"], "doc_id", totals, having=F.col("leader") != F.col("last"))
+    bucket = F.struct("total", "bucket", "leader", _block("bucket", "total", block_bytes).alias("block"))
+    nodes = members.groupBy("node").agg(
+        F.max("weight").alias("weight"), F.sort_array(F.collect_set(bucket), asc=False).alias("buckets")
+    )
+    return nodes.join(texts.select("node", "text").dropDuplicates(["node"]), "node")
+
+
+def _link_nodes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that is not the least of its class."""
-    entries = materialize(nodes).select("node", "weight", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(salted_join(entries, shared, ["bucket"], "node"))
-    candidates = texts.select("node", "text").dropDuplicates(["node"]).join(members, "node", "left_semi")
-    verify = partial(_verify, texts=materialize(candidates), similarity=similarity)
+    roots = components(_verify(_tiles_around_leaders(candidates), candidates, similarity))
+    nodes = candidates.select("node", "weight", F.col("buckets.bucket").alias("buckets"))
+    classed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    further = _verify(_tiles_between_classes(classed, similarity.block_bytes), candidates, similarity)
+    return components(roots.union(further))
+
 
-    roots = components(verify(_tiles_around_leaders(members, similarity.block_bytes)))
-    classed = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    return components(roots.union(verify(_tiles_between_classes(classed, similarity.block_bytes))))
+def _tiles_around_leaders(candidates: DataFrame) -> DataFrame:
+    """Tiles in which each node meets the least node of each of its buckets, once, in the largest bucket of the two."""
 
+    def is_first(bucket: Column, index: Column) -> Column:
+        return F.array_position("buckets.leader", bucket["leader"]) == index + 1
 
-def _tiles_around_leaders(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which each node meets the least node of each of its buckets."""
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("home"))
-    led = salted_join(members, leaders, ["bucket"], "node").where(F.col("node") != F.col("home"))
-    followers = _in_blocks(materialize(led.select("node", "weight", "home").distinct()), block_bytes)
-    return followers.select(F.col("block").alias("tile"), F.explode(F.array("node", "home")).alias("node")).distinct()
+    led = candidates.select("node", F.inline(F.filter("buckets", is_first))).where(F.col("node") != F.col("leader"))
+    return led.select(F.col("block").alias("tile"), F.explode(F.array("node", "leader")).alias("node"))
 
 
 def _tiles_between_classes(classed: DataFrame, block_bytes: int) -> DataFrame:
@@ -116,35 +126,41 @@ def _tiles_between_classes(classed: DataFrame, block_bytes: int) -> DataFrame:
     themselves, which need not meet each other. All others live by their largest bucket, so that a bucket's members
     are spread over few blocks.
     """
-    mixed = classed.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-    unsettled = materialize(salted_join(classed, mixed.select("bucket"), ["bucket"], "node"))
-    largest = F.max(F.struct("size", "bucket"))["bucket"].alias("largest")
-    buckets = F.collect_set("bucket").alias("buckets")
-    nodes = materialize(unsettled.groupBy("node", "weight", "root").agg(largest, buckets))
-    large = nodes.groupBy("root").agg(F.sum("weight").alias("total")).where(F.col("total") >= block_bytes)
-    marked = salted_join(nodes, large.select("root", F.col("root").alias("large_class")), ["root"], "node", "left")
-    home = F.when(F.col("large_class").isNull(), F.col("largest").cast("string")).otherwise(F.hex("large_class"))
-    housed = _in_blocks(materialize(marked.withColumn("home", home)), block_bytes)
-
-    entries = materialize(housed.select("node", "block", "large_class", F.explode("buckets").alias("bucket")))
-    present = entries.select("bucket", "block", "large_class").distinct()
-    apart = F.coalesce(F.col("large_class") != F.col("other_class"), F.lit(True))
-    meetings = present.join(present.toDF("bucket", "other", "other_class"), "bucket").where(apart)
+    weighed = materialize(with_group_totals(classed, ["root"], "node", {"class_total": F.sum("weight")}))
+    is_large = F.col("class_total") >= block_bytes
+    totals = {"mixed": F.min("root") != F.max("root"), "total": F.sum(F.when(~is_large, F.col("weight")))}
+    entries = weighed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    unsettled = with_group_totals(entries, ["bucket"], "node", totals, having=F.col("mixed"))
+    by_class, by_bucket = _block("root", "class_total", block_bytes), _block("home.bucket", "home.total", block_bytes)
+    housed = materialize(
+        unsettled.groupBy("node", "root", "class_total")
+        .agg(F.max(F.struct("total", "bucket")).alias("home"), F.collect_set("bucket").alias("buckets"))
+        .select(
+            "node",
+            F.when(is_large, F.col("root")).otherwise(_NO_CLASS).alias("large_class"),
+            F.when(is_large, by_class).otherwise(by_bucket).alias("block"),
+            F.explode("buckets").alias("bucket"),
+        )
+    )
+
+    blocks = housed.select("bucket", F.col("block").alias("other"), F.col("large_class").alias("other_class"))
+    apart = (F.col("large_class") != F.col("other_class")) | (F.col("large_class") == F.lit(_NO_CLASS))
+    meetings = housed.select("bucket", "large_class").distinct().join(blocks.distinct(), "bucket").where(apart)
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return entries.join(meetings, ["bucket", "block"]).select(tile.alias("tile"), "node").distinct()
+    return housed.join(meetings, ["bucket", "large_class"]).select(tile.alias("tile"), "node")
 
 
-def _in_blocks(nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """Add ``block``, which divides the nodes of each ``home`` into parts of about ``block_bytes``."""
-    homes = nodes.groupBy("home").agg(F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*")).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.hash("node"), F.col("blocks")))
-    return salted_join(nodes, homes, ["home"], "node").withColumn("block", block)
+def _block(group: str, total_weight: str, block_bytes: int) -> Column:
+    """The block of a node, when its group is divided into blocks of about ``block_bytes``."""
+    return F.xxhash64(group, F.pmod(F.hash("node"), F.ceil(F.col(total_weight) / block_bytes)))
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the same nodes as all similar pairs within the tiles do."""
-    filled = tiles.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "node")
-    return filled.mapInArrow(partial(_link_tiles, similarity=similarity), "node binary, root binary")
+    routed = tiles.groupBy("node").agg(F.collect_set("tile").alias("tiles")).join(candidates, "node")
+    filled = routed.select(F.explode("tiles").alias("tile"), "node", "text")
+    in_order = filled.repartition("tile").sortWithinPartitions("tile", "node")
+    return in_order.mapInArrow(partial(_link_tiles, similarity=similarity), "node binary, root binary")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -152,7 +168,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         bags = [shingle_bag(text, similarity.shingle_words) for text in batch["text"].to_pylist()]
         roots = np.arange(len(batch))
         for rows in group_slices(batch, ["tile"]):
-            roots[rows] = rows.start + local_roots(similarities(bags[rows]) >= similarity.threshold)
+            similar = similarities(bags[rows]) >= similarity.threshold
+            roots[rows] = rows.start + local_roots(len(similar), *similar.nonzero())
         linked = np.flatnonzero(roots != np.arange(len(batch)))
         yield pa.record_batch({"node": batch["node"].take(linked), "root": batch["node"].take(roots[linked])})
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import doc_id, materialize, text_or_empty
-from barloom.llm.skew import TILE, deal_into_tiles, salted_join
+from barloom.llm.skew import TILE, deal_into_tiles, salted_lookup
 
 BITS = 64
 
@@ -91,7 +91,7 @@ def with_neighbours(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6,
     summary = distinct.unionByName(others).groupBy("fingerprint")
     summary = summary.agg((F.sum("rows") - 1).alias("n_near"), F.min("least_id").alias("first_near"))
     rows = fingerprinted.drop("n_near", "first_near").select(F.struct("*").alias("row"), "fingerprint", doc_id())
-    return salted_join(rows, summary, ["fingerprint"], "doc_id", "left").select(
+    return salted_lookup(rows, summary, ["fingerprint"], "doc_id").select(
         "row.*", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.coalesce("first_near", "doc_id").alias("first_near")
     )
 

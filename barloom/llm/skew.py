@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,24 @@ def salt(rows: DataFrame, *spread_by: str | Column) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, totals: Mapping[str, Column], having: Column | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key. ``rows`` is read twice, so it should be cheap to read.
+    """Add aggregates over each row's group, like a window would, and keep the groups ``having`` some property.
 
-    Every key is salted by ``spread_by``, and a row of the table is copied only to the salts that occur with
-    its key. A rare key thus costs one copy and a hot key reaches all tasks, with no sample or broadcast.
+    No group has to fit in one task. Every key is salted by ``spread_by``, and a group's totals are copied only to
+    the salts that occur in it. A rare key thus costs one copy and a hot key reaches all tasks, with no sample or
+    broadcast. ``rows`` is read twice, so it should be cheap to read.
     """
     salted = rows.withColumn("_salt", salt(rows, spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    groups = _groups(salted, keys, totals).where(F.lit(True) if having is None else having)
+    return _join_by_salt(salted, groups, keys, "inner")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join of ``rows`` to a ``table`` with one row per key, balanced as in :func:`with_group_totals`."""
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    return _join_by_salt(salted, _groups(salted, keys, {}).join(table, list(keys)), keys, "left")
 
 
 def deal_into_tiles(members: DataFrame, bucket: Sequence[str], item: str, block_rows: int) -> DataFrame:
@@ -36,12 +43,20 @@ def deal_into_tiles(members: DataFrame, bucket: Sequence[str], item: str, block_
     meet in a tile if their ``block`` differs, or if the tile pairs a block with itself. Nearly all buckets are
     one block and one tile. A member that is alone in its bucket meets nobody and gets no row.
     """
-    sizes = members.groupBy(*bucket).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
     blocks = F.ceil(F.col("_size") / block_rows)
-    placed = salted_join(members, sizes, bucket, item).select(
+    placed = with_group_totals(members, bucket, item, {"_size": F.count("*")}, having=F.col("_size") > 1).select(
         *members.columns,
         F.pmod(F.hash(item), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
     pair = {TILE[0]: F.least("block", "_other"), TILE[1]: F.greatest("block", "_other")}
     return placed.withColumns(pair).drop("_other")
+
+
+def _groups(salted: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    named = [total.alias(name) for name, total in totals.items()]
+    return salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *named)
+
+
+def _join_by_salt(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"], how).drop("_salt")

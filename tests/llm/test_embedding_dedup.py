@@ -75,17 +75,15 @@ def test_the_miss_rate_holds_at_every_size(vectors):
     assert vectors / 2**bits <= 64
 
 
-def test_components_of_long_paths_and_hubs(spark):
+@pytest.mark.parametrize("links_per_task", [1000, 40])
+def test_components_of_long_paths_and_hubs(spark, links_per_task):
     rng = random.Random(6)
     nodes = rng.sample(range(1000), 400)
     links = [*zip(nodes[:100], nodes[1:101]), *((nodes[101], node) for node in nodes[102:200]), (nodes[0], nodes[0])]
     links += [tuple(rng.sample(nodes[200:], 2)) for _ in range(100)]
     expected = least_reachable(range(1000), links)
-    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect()
     assert ordered(found) == ordered((node, root) for node, root in expected.items() if node != root)
-    matrix = np.zeros((1000, 1000), bool)
-    matrix[tuple(zip(*links))] = True
-    assert local_roots(matrix | matrix.T).tolist() == list(expected.values())
 
 
 def test_query_equals_brute_force(spark, corpus_dir):
