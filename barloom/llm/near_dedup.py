@@ -146,8 +146,12 @@ def _tiles_between_classes(classed: DataFrame, block_bytes: int) -> DataFrame:
     blocks = housed.select("bucket", F.col("block").alias("other"), F.col("large_class").alias("other_class"))
     apart = (F.col("large_class") != F.col("other_class")) | (F.col("large_class") == F.lit(_NO_CLASS))
     meetings = housed.select("bucket", "large_class").distinct().join(blocks.distinct(), "bucket").where(apart)
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return housed.join(meetings, ["bucket", "large_class"]).select(tile.alias("tile"), "node")
+    to_meet = meetings.groupBy("bucket", "large_class").agg(F.collect_list("other").alias("others"))
+    # A node's buckets mostly hold the same blocks, so their lists are united before any pair becomes a row.
+    others = F.array_distinct(F.flatten(F.collect_list("others")))
+    partners = housed.join(to_meet, ["bucket", "large_class"]).groupBy("node")
+    pairs = partners.agg(F.max("block").alias("block"), F.explode(others).alias("other"))
+    return pairs.select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "node")
 
 
 def _block(group: str, total_weight: str, block_bytes: int) -> Column:
