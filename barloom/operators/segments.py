@@ -81,8 +81,8 @@ class Segments:
             segments = cls(series, series, size, copies, crowded=(most_draws or 0) >= _CROWD_DRAWS)
             if not drawn:
                 return segments
-            marks = places.join(per_series.where(is_long), list(series.keys), "left_semi")
-            long = _list_marks(marks.sample(min(1.0, 0.9 * _MAX_MARKS / drawn), seed=1), series, stride)
+            candidates = places.join(per_series.where(is_long), list(series.keys))
+            long = _list_marks(candidates, series, _MAX_MARKS / drawn, stride)
         finally:
             sample.unpersist()
         if not long.num_rows:
@@ -236,7 +236,10 @@ def owned(rows: DataFrame) -> DataFrame:
     return rows.where(_OWNED).drop(_OWNED)
 
 
-def _list_marks(places: DataFrame, series: Series, at_least: int) -> pa.Table:
-    """The sorted marks of each series that has enough of them."""
-    listed = places.groupBy(*series.keys).agg(F.sort_array(F.collect_list(F.struct(*series.order))).alias("_marks"))
+def _list_marks(places: DataFrame, series: Series, share: float, at_least: int) -> pa.Table:
+    """The sorted marks of each series that has enough. They are at most that ``share`` of its ``_places``."""
+    in_order = F.sort_array(F.collect_list(F.struct(*series.order)))
+    # Drawing a little less than the share keeps the series within their quotas, but for the rare lucky one.
+    drawn = places.sample(min(1.0, 0.9 * share), seed=1).groupBy(*series.keys)
+    listed = drawn.agg(F.slice(in_order, 1, (F.max("_places") * share).cast("int")).alias("_marks"))
     return listed.where(F.size("_marks") >= at_least).withColumn("_hash", F.xxhash64(*series.keys)).toArrow()
