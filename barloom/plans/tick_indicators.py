@@ -76,14 +76,22 @@ def forming_bars(ticks: DataFrame, width: timedelta, periods: Periods = STANDARD
     length = max(periods.cci_short, periods.cci_long)
     usable, segments = split_quotes(ticks)
     bucketed, segments = usable.withColumn("date_time", time_bucket("ts", width)), segments.within("date_time")
-    forming = segments.running(bucketed, {"high": Total.max("price"), "low": Total.min("price")})
-
+    totals, bar, extremes = price_totals(), ["symbol", "date_time"], ("high", "low")
+    so_far = {name: totals[name].aggregate.over(segments.pieces.ordered) for name in extremes}
+    forming = segments.assign(bucketed).withColumns(so_far).withColumnRenamed("price", "close")
+
+    # The quotes are totalled once, by bar and segment. That gives both the bars and what each segment inherits.
+    parts = total_by(segments.assign(bucketed, copies_matter=False), [*bar, SEGMENT], totals).repartition("symbol")
+    before = [totals[name].merge(name).over(segments.across.before).alias(f"_{name}_before") for name in extremes]
+    bars = (
+        parts.withColumn("_part", F.struct(SEGMENT, *before))
+        .groupBy(*bar)
+        .agg(F.collect_list("_part").alias("_parts"), *[own.merge(name).alias(name) for name, own in totals.items()])
+    )
+    earlier = _earlier_bars(add_open_and_close(bars), periods, length).select("*", F.inline("_parts"))
     # Joined segment by segment, the quotes stay where the window left them, and a busy bar stays split.
-    totals = {**price_totals(), "_first_segment": Total.min(SEGMENT), "_last_segment": Total.max(SEGMENT)}
-    bars = total_by(segments.assign(bucketed, copies_matter=False), ["symbol", "date_time"], totals)
-    earlier = _earlier_bars(add_open_and_close(bars), periods, length)
-    per_segment = earlier.withColumn(SEGMENT, F.explode(F.sequence("_first_segment", "_last_segment")))
-    joined = forming.withColumnRenamed("price", "close").join(per_segment, list(segments.pieces.keys))
+    whole_bar = {name: totals[name].combine(F.col(name), F.col(f"_{name}_before")) for name in extremes}
+    joined = forming.join(earlier, list(segments.pieces.keys)).withColumns(whole_bar)
 
     in_range = fast_k("close", F.greatest("high", "_earlier_high"), F.least("low", "_earlier_low"))
     fastk = F.when(F.col("_place") >= periods.k_period, in_range)
@@ -132,7 +140,7 @@ def _earlier_bars(bars: DataFrame, periods: Periods, length: int) -> DataFrame:
     else:
         high = low = F.lit(None).cast("double")
     return finished.select(
-        *["symbol", "date_time", "_first_segment", "_last_segment", place],
+        *["symbol", "date_time", "_parts", place],
         high.alias("_earlier_high"),
         low.alias("_earlier_low"),
         SYMBOL_BARS.previous("slowd").alias("_slowd"),
