@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import pytest
 
 from barloom.queries import all_queries
+from barloom.queries.snapshot import SNAPSHOT_TIME
 from tests.awkward_data import write_market
 from tests.builders import START, WORKED_PRICES, bucket, tuples
 
@@ -188,6 +189,20 @@ CASES = {
             ("B", date(2024, 1, 1), "UTC", 5, 5, 5, 5, 1, START + 15 * HOUR, START + 15 * HOUR),
         ],
     ),
+    # Closes that alternate make every period foretell the next move perfectly. January ends with bar 123.
+    "walk_forward_tuning": ({"ohlc_6h": flat_bars([10, 20] * 65)}, [("A", date(2024, 2, 1), 103, 5, -1.0, -1.0)]),
+    "targeted_repair": (
+        {
+            "ohlc_6h": [*bars([*WORKED_PRICES[:10], SOUND, WORKED_PRICES[11]]), *bars(WORKED_PRICES, "B")],
+            "bar_revisions": revisions((2, 10, WORKED_PRICES[10], 0), (1, 10, SOUND, 1)),
+            "stored_indicators": stored({9: 1, 10: 1}),
+        },
+        [
+            *stored({9: 1}),
+            ("A", "6h", bucket(10), 65.416667, -60.0, 55.230126, SNAPSHOT_TIME),
+            ("A", "6h", bucket(11), 45.208333, -100.0, -40.316206, SNAPSHOT_TIME),
+        ],
+    ),
     "local_currency_bars": (
         {
             "instruments": [instrument(fx_symbol="FX")],
