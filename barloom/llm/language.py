@@ -25,7 +25,7 @@ MIN_MARGIN = 0.02
 _LEVEL = 6
 # A long text would soon serve as its own dictionary, so all of it is compressed in frames of this size.
 _FRAME_BYTES = 1024
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
+_PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 _Compressors = dict[str, zstandard.ZstdCompressor]
 
@@ -68,22 +68,22 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     null or has no letter is ``und``, scores 0 and is rejected. With fewer than two dictionaries there is no margin:
     other texts score 0, are not rejected, and get the one language or ``und``. Columns of these names are replaced.
     """
-    verdict = _verdict(docs.sparkSession, dictionaries, min_margin)
-    return docs.drop(*_VERDICT.names).select("*", fields_of(verdict))
+    prediction = _prediction(docs.sparkSession, dictionaries, min_margin)
+    return docs.drop(*_PREDICTION.names).select("*", fields_of(prediction))
 
 
 def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """The rows that ``identify_language`` does not reject, unchanged."""
-    return docs.where(~_verdict(docs.sparkSession, dictionaries, min_margin)["rejected"])
+    return docs.where(~_prediction(docs.sparkSession, dictionaries, min_margin)["rejected"])
 
 
-def _verdict(spark: SparkSession, dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
+def _prediction(spark: SparkSession, dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     compressors = per_worker(spark, _compressors, dict(dictionaries))
 
-    def judge_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([_judge(text.as_py(), compressors(), min_margin) for text in texts], _VERDICT)
+    def predict_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([_predict(text.as_py(), compressors(), min_margin) for text in texts], _PREDICTION)
 
-    return F.arrow_udf(judge_batch, "lang_pred string, score double, rejected boolean")(text_bytes())
+    return F.arrow_udf(predict_batch, "lang_pred string, score double, rejected boolean")(text_bytes())
 
 
 def _compressors(dictionaries: Mapping[str, bytes]) -> _Compressors:
@@ -102,7 +102,7 @@ def _compressors(dictionaries: Mapping[str, bytes]) -> _Compressors:
     return compressors
 
 
-def _judge(raw: bytes, compressors: _Compressors, min_margin: float) -> tuple[str, float, bool]:
+def _predict(raw: bytes, compressors: _Compressors, min_margin: float) -> tuple[str, float, bool]:
     text = raw.decode(errors="replace")
     if not _has_letter(text):
         return UNDETERMINED, 0.0, True

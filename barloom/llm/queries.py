@@ -121,7 +121,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language. A quarter of them is ``held_out`` of training, so that accuracy can be judged."""
+    """Each document's language. A quarter of them is ``held_out`` of training, so that accuracy can be measured."""
     held_out = (F.crc32(doc_id().cast("string").cast("binary")) % 4).eqNullSafe(2)
     docs = read_documents(spark, data_dir).select(doc_id(), held_out.alias("held_out"), "text", "lang")
     dictionaries = train_dictionaries(docs.where(~F.col("held_out")))

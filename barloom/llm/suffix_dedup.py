@@ -42,7 +42,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_contexts
     """Cut from each text, read as UTF-8, every byte covered by a string of ``min_bytes`` that also starts earlier.
 
     Earlier means in a document of lower rank, or further left in the same one. Strings never cross documents, may
-    overlap, and are judged on the input. Returns for every row its ``doc_id``, ``n_bytes``, the maximal ``removed``
+    overlap, and are taken from the input. Returns for every row its ``doc_id``, ``n_bytes``, the maximal ``removed``
     spans of bytes, and the ``kept`` bytes, which stay binary because a cut can fall inside a character.
     Null, empty and short texts lose nothing. Rows with the same id and text do not count as repeats of each other.
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.llm import queries
-from barloom.llm.components import components, local_roots
+from barloom.llm.components import components
 from barloom.llm.embedding_dedup import near_duplicate_vectors, table_shape
 from tests.llm.corpora import least_reachable, ordered, with_clashing
 
