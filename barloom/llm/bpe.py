@@ -37,6 +37,10 @@ _BARE_WORD_SPLIT = {
     "invert": True,
 }
 
+# Neither kind of word pattern, nor any normalizer, looks across the end of this.
+_WORD_END = re.compile(rb"[!-~](?=[ \n])")
+_SECTION_BYTES = 2**20
+
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and the ``ids`` of every row's whole text, as the tokenizers library gives them. Nothing is shuffled.
@@ -95,12 +99,14 @@ class Vocabulary:
             self._is_forced = ~np.isin(np.arange(256 * 256), [first << 8 | second for first, second in pairs])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each binary text. The parts around special tokens are encoded as texts of their own."""
-        parts = [self._specials.split(text.decode(errors="replace")) for text in texts.to_pylist()]
-        ordinary = iter(self._fragments.encode(*self.cut([part for own in parts for part in own[::2]])).to_pylist())
-        for own in parts:
-            own[::2], own[1::2] = islice(ordinary, len(own[::2])), map(self._special_ids.get, own[1::2])
-        return pa.array(map(b"".join, parts), pa.binary())
+        """The packed ids of each binary text. A very long one is taken in sections, so that memory stays bounded."""
+        data, offsets = flat_bytes(texts)
+        word_ends = (_WORD_END.search(data, start) for start in range(_SECTION_BYTES, len(data), _SECTION_BYTES))
+        bounds = np.unique([*offsets, *(found.end() for found in word_ends if found)])
+        sections = portions([pa.record_batch({"text": binary_array(data, bounds)})], "text")
+        encoded = [ids for some in sections for ids in self._encode_sections(some["text"].to_pylist())]
+        ids, id_offsets = flat_bytes(pa.array(encoded, pa.binary()))
+        return binary_array(ids, id_offsets[bounds.searchsorted(offsets)])
 
     def cut(self, texts: list[str]) -> Words:
         """Fragments start at every forced boundary, and wherever the tokenizer's word pattern forbids a merge."""
@@ -108,6 +114,14 @@ class Vocabulary:
         is_start[1:] |= self._is_forced.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return Words(data, offsets, is_start)
 
+    def _encode_sections(self, sections: list[bytes]) -> Iterator[bytes]:
+        """The parts around special tokens are encoded as texts of their own."""
+        parts = [self._specials.split(section.decode(errors="replace")) for section in sections]
+        ordinary = iter(self._fragments.encode(*self.cut([part for own in parts for part in own[::2]])).to_pylist())
+        for own in parts:
+            own[::2], own[1::2] = islice(ordinary, len(own[::2])), map(self._special_ids.get, own[1::2])
+            yield b"".join(own)
+
 
 def _read_definition(tokenizer_file: str) -> str:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -133,6 +147,7 @@ def _is_byte_level(parsed: Mapping, splitter: Mapping, use_regex: bool) -> bool:
         splitter.get("add_prefix_space"),
         splitter.get("use_regex", True) != use_regex,
         *(parsed["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")),
+        *(_WORD_END.search(added["content"].encode()) for added in parsed["added_tokens"]),
         *(added[name] for added in parsed["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     ]
     return parsed["model"]["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(unusual)

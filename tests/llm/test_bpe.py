@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +49,14 @@ def both_readings(request):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map("".join), max_size=5))
-def test_any_texts_encode_as_in_the_tokenizers_library(both_readings, texts):
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map("".join), max_size=5),
+    st.sampled_from([1, 2**20]),
+)
+def test_any_texts_encode_as_in_the_tokenizers_library(both_readings, texts, section_bytes):
     vocabulary, library = both_readings
-    found = vocabulary.encode(pa.array([text.encode() for text in texts], pa.binary()))
+    with patch.object(bpe, "_SECTION_BYTES", section_bytes):
+        found = vocabulary.encode(pa.array([text.encode() for text in texts], pa.binary()))
     assert found.to_pylist() == [packed_ids(library, text) for text in texts]
 
 
