@@ -6,7 +6,9 @@ that share a bucket and prove similar, but those pairs are never listed:
 1. Exact copies become one node.
 2. Each node is compared with the least node of each of its buckets. That joins most of any group of near copies,
    however large, with work in proportion to its size.
-3. In buckets that still hold several classes, each node is compared with all nodes of the other classes.
+3. Boilerplate crowds buckets with texts that are not alike. A node leaves such buckets if so many of its shingles are
+   its own that no other node in them can reach the threshold with it.
+4. In buckets that still hold several classes, each node is compared with all nodes of the other classes.
 
 Both comparisons run in tiles of bounded size, and a text travels to a tile once, however many buckets lead there.
 """
@@ -33,6 +35,8 @@ _BAGS_PER_DRAW = 1024
 # Short texts count as this long, which bounds the number of texts in a block as well as their bytes.
 _MIN_WEIGHT = 4096
 _NO_CLASS = b""
+# From so many blocks on, counting a bucket's shingles costs less than comparing all its blocks.
+_CROWD_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,7 @@ def _candidates(rows: DataFrame, texts: DataFrame, block_bytes: int) -> DataFram
 def _link_nodes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that is not the least of its class."""
     roots = components(_verify(_tiles_around_leaders(candidates), candidates, similarity))
-    nodes = candidates.select("node", "weight", F.col("buckets.bucket").alias("buckets"))
+    nodes = _with_open_buckets(candidates, similarity)
     classed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     further = _verify(_tiles_between_classes(classed, similarity.block_bytes), candidates, similarity)
     return components(roots.union(further))
@@ -119,6 +123,22 @@ def _tiles_around_leaders(candidates: DataFrame) -> DataFrame:
     return led.select(F.col("block").alias("tile"), F.explode(F.array("node", "leader")).alias("node"))
 
 
+def _with_open_buckets(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its ``weight`` and the ``buckets`` in which it could have a partner."""
+
+    def is_crowded(bucket: Column) -> Column:
+        return bucket["total"] > _CROWD_BLOCKS * similarity.block_bytes
+
+    in_crowds = candidates.where(F.exists("buckets", is_crowded)).select("node", "text")
+    listed = partial(_list_shingles, shingle_words=similarity.shingle_words)
+    shingles = in_crowds.mapInArrow(listed, "node binary, size long, shingle long, count long").groupBy("shingle")
+    holders = shingles.agg(F.count("*").alias("holders"), F.first(F.struct("node", "size", "count")).alias("only"))
+    own = holders.where(F.col("holders") == 1).select("only.*").groupBy("node", "size").agg(F.sum("count").alias("own"))
+    loners = materialize(own.where((F.col("size") - F.col("own")) / F.col("size") < similarity.threshold))
+    still_open = F.filter("buckets", lambda bucket: F.isnull("own") | ~is_crowded(bucket))["bucket"]
+    return candidates.join(loners, "node", "left").select("node", "weight", still_open.alias("buckets"))
+
+
 def _tiles_between_classes(classed: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which any two nodes meet that share a bucket but not a class.
 
@@ -178,6 +198,20 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         yield pa.record_batch({"node": batch["node"].take(linked), "root": batch["node"].take(roots[linked])})
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, "text"):
+        shingles, counts = zip(*(shingle_bag(text, shingle_words) for text in batch["text"].to_pylist()))
+        rows = np.repeat(np.arange(len(batch)), list(map(len, counts)))
+        yield pa.record_batch(
+            {
+                "node": batch["node"].take(rows),
+                "size": np.array([own.sum() for own in counts])[rows],
+                "shingle": np.concatenate(shingles).view(np.int64),
+                "count": np.concatenate(counts),
+            }
+        )
+
+
 def _band(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """In place of each text, its weight in a block and the bucket of each band of its signature."""
     shape = (similarity.bands, similarity.band_rows)

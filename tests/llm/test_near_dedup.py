@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barloom.llm import queries
+from barloom.llm import near_dedup, queries
 from barloom.llm.bag_minhash import Bag, shingle_bag, signatures, similarities
 from barloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import frame, in_rank_order, least_reachable, odd_documents, ordered, prose, with_edits
@@ -84,6 +84,22 @@ def test_classes_equal_brute_force(spark, block_bytes):
     assert ordered(near_duplicate_classes(docs, Similarity(block_bytes=block_bytes)).collect()) == ordered(expected)
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_all_with_all(spark, monkeypatch):
+    rng, sent, verify = random.Random(16), [], near_dedup._verify
+    boilerplate = prose(rng, 150)
+    texts = [f"{boilerplate} {prose(rng, 50)}" for _ in range(1_500)]
+
+    def count_and_verify(tiles, *arguments):
+        sent.append(tiles.distinct().count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", count_and_verify)
+    docs = frame(spark, list(enumerate([*texts, with_edits(rng, texts[7], 3)])))
+    dropped = near_duplicate_classes(docs, Similarity(block_bytes=40_000)).where("NOT kept")
+    assert [row[:2] for row in dropped.collect()] == [(1_500, 7)]
+    assert sum(sent) < 10 * len(texts)
+
+
 def test_exactly_one_unchanged_row_of_each_class_stays(spark):
     docs = frame(spark, odd_documents())
     kept = drop_near_duplicates(docs)
