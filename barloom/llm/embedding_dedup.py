@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by random-hyperplane hashing.
 
 The signs of a vector's projections on random directions are its key in a hash table, and the closer two vectors are,
-the likelier they share it. Vectors that share a bucket in any of several tables are compared by their exact cosine,
-in tiles of bounded size. A tile reports counts and a spanning forest, never its pairs, so a dense cluster costs
+the likelier they share it. Vectors that share a bucket in any of several tables meet in tiles of bounded size, at
+first with nothing but their signs. Only those that have a partner with mostly equal signs are fetched, and compared
+by their exact cosine. A tile reports counts and a spanning forest, never its pairs, so a dense cluster costs
 arithmetic but no quadratic output.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import group_slices, whole_groups
+from barloom.llm.batches import binary_array, flat_bytes, group_slices, whole_groups
 from barloom.llm.components import components, local_roots
 from barloom.llm.corpus import digest, materialize
 from barloom.llm.skew import TILE, deal_into_tiles, salted_lookup, with_group_totals
@@ -29,6 +31,60 @@ _MIN_BITS = 8
 _ROWS_PER_PRODUCT = 1024
 
 
+@dataclass(frozen=True)
+class HashTables:
+    """A vector's *sketch* holds its key of so many ``bits`` for each of ``count`` tables, each padded to whole bytes.
+
+    Two vectors are candidates if they share a key, and their sketches differ in at most ``max_distance`` bits.
+    """
+
+    bits: int
+    count: int
+    max_distance: int
+    seed: int
+
+    @classmethod
+    def for_size(cls, vectors: int, threshold: float, miss_rate: float, seed: int = 0) -> HashTables:
+        """Keys that keep the buckets small. The tables and the distance then each get half of the miss rate."""
+        bits = max(_MIN_BITS, math.ceil(math.log2(vectors / _STRANGERS_PER_BUCKET)))
+        flip = math.acos(threshold) / math.pi
+        count = math.ceil(math.log(miss_rate / 2) / math.log1p(-((1 - flip) ** bits)))
+        flips = np.arange(bits * count)
+        log_steps = np.log((bits * count - flips) / (flips + 1) * flip / (1 - flip))
+        binomial = np.exp(bits * count * math.log1p(-flip) + np.append(0, log_steps.cumsum()))
+        return cls(bits, count, int(binomial.cumsum().searchsorted(1 - miss_rate / 2)), seed)
+
+    @property
+    def key_bytes(self) -> int:
+        return math.ceil(self.bits / 8)
+
+    def sketch(self, vectors: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().to_numpy()
+        keys = np.empty((len(vectors), self.count, self.key_bytes), np.uint8)
+        for length in np.unique(lengths):
+            directions = np.random.default_rng([self.seed, length]).standard_normal((length, self.count * self.bits))
+            same_length = np.flatnonzero(lengths == length)
+            for rows in np.array_split(same_length, math.ceil(len(same_length) / _ROWS_PER_PRODUCT)):
+                signs = _matrix(vectors.take(rows)) @ directions > 0
+                keys[rows] = np.packbits(signs.reshape(len(rows), self.count, self.bits), axis=2)
+        return binary_array(keys.ravel(), np.arange(len(vectors) + 1) * self.count * self.key_bytes)
+
+    def candidates(self, tiles: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+        """The rows of each tile that has candidates, and which pairs they are. A pair shows only in its first table."""
+        sketches = flat_bytes(tiles["sketch"])[0].reshape(len(tiles), -1)
+        table, block, low_block, high_block = (tiles[name].to_numpy() for name in ("table", "block", *TILE))
+        for rows in group_slices(tiles, _TILE):
+            signs = np.unpackbits(sketches[rows], axis=1).astype(np.float32) * 2 - 1
+            close = signs @ signs.T >= signs.shape[1] - 2 * self.max_distance
+            np.fill_diagonal(close, False)
+            if close.any():
+                close &= (low_block[rows] == high_block[rows]) | (block[rows, None] != block[rows])
+                keys = sketches[rows].reshape(len(close), self.count, -1) @ 256 ** np.arange(self.key_bytes)
+                for earlier in keys.T[: table[rows.start]]:
+                    close &= earlier[:, None] != earlier
+                yield rows, close
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.93, miss_rate: float = 1e-4, block_rows: int = 1024, seed: int = 0
 ) -> DataFrame:
@@ -55,8 +111,8 @@ def near_duplicate_vectors(
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     )
     largest_space = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    bits, tables = table_shape(largest_space, threshold, miss_rate)
-    findings = materialize(_compare(_hashed(distinct, bits, tables, seed), threshold, block_rows))
+    tables = HashTables.for_size(largest_space, threshold, miss_rate, seed)
+    findings = materialize(_compare(distinct, tables, threshold, block_rows))
 
     roots = components(findings.select("node", "root").where(F.col("node") != F.col("root")))
     linked = findings.groupBy("node").agg(F.sum("links").alias("links"))
@@ -80,13 +136,6 @@ def near_duplicate_vectors(
     )
 
 
-def table_shape(vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The bits per key that keep buckets small, and the number of tables that then keeps the miss rate."""
-    bits = max(_MIN_BITS, math.ceil(math.log2(vectors / _STRANGERS_PER_BUCKET)))
-    same_key = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(miss_rate) / math.log1p(-same_key))
-
-
 def _identified(vectors: DataFrame) -> DataFrame:
     """Vectors are compared within a ``space``, which is a label and a length. Exact copies are one ``node``."""
     vector = F.col("embedding")
@@ -101,44 +150,38 @@ def _identified(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(distinct: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
-    """A row for each vector and table. It carries the keys of the earlier tables, so that no pair counts twice."""
+def _compare(distinct: DataFrame, tables: HashTables, threshold: float, block_rows: int) -> DataFrame:
+    """For each node and each tile in which it has ``links``: their number, and its ``root`` in that tile."""
+    sketch = F.arrow_udf(lambda vectors: tables.sketch(vectors), "binary")("vector")
+    sketched = materialize(distinct.select("space", "node", sketch.alias("sketch")))
+    key = F.xxhash64(F.substring("sketch", F.col("table") * tables.key_bytes + 1, tables.key_bytes))
+    members = sketched.withColumn("table", F.explode(F.lit(list(range(tables.count))))).withColumn("key", key)
+    tiles = _tile_by_tile(deal_into_tiles(members, _BUCKET, "node", block_rows))
+    wanted = tiles.mapInArrow(partial(_keep_candidates, tables=tables), tiles.schema)
+    fetched = _tile_by_tile(wanted.join(distinct.select("node", "copies", "vector"), "node"))
+    link = partial(_link_tiles, tables=tables, threshold=threshold)
+    return fetched.mapInArrow(link, "node binary, root binary, links long")
 
-    def keys_of(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        keys = np.empty((len(vectors), tables), np.int64)
-        for length in np.unique(lengths):
-            directions = np.random.default_rng([seed, length]).standard_normal((length, tables * bits))
-            same_length = np.flatnonzero(lengths == length)
-            for rows in np.array_split(same_length, math.ceil(len(same_length) / _ROWS_PER_PRODUCT)):
-                signs = _matrix(vectors.take(rows)) @ directions > 0
-                keys[rows] = signs.reshape(len(rows), tables, bits) @ (1 << np.arange(bits))
-        return pa.FixedSizeListArray.from_arrays(keys.ravel(), tables).cast(pa.list_(pa.int64()))
 
-    keyed = materialize(distinct.withColumn("keys", F.arrow_udf(keys_of, "array<long>")("vector")))
-    spread = keyed.select("*", F.posexplode("keys").alias("table", "key"))
-    return spread.select(*_BUCKET, "node", "copies", "vector", F.slice("keys", 1, F.col("table")).alias("earlier"))
+def _tile_by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
-def _compare(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    tiles = deal_into_tiles(members, _BUCKET, "node", block_rows).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return tiles.mapInArrow(partial(_link_tiles, threshold=threshold), "node binary, root binary, links long")
+def _keep_candidates(batches: Iterator[pa.RecordBatch], tables: HashTables) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, _TILE):
+        has_partner = np.zeros(len(batch), bool)
+        for rows, close in tables.candidates(batch):
+            has_partner[rows] = close.any(axis=1)
+        yield batch.filter(has_partner)
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _link_tiles(batches: Iterator[pa.RecordBatch], tables: HashTables, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, _TILE):
-        blocks, copies = batch["block"].to_numpy(), batch["copies"].to_numpy()
-        one_block = batch[TILE[0]].to_numpy() == batch[TILE[1]].to_numpy()
         roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        for rows in group_slices(batch, _TILE):
-            linked = np.triu(_cosines(_matrix(batch["vector"][rows])) >= threshold, 1)
-            if not linked.any():
-                continue
-            linked &= one_block[rows.start] | (blocks[rows, None] != blocks[rows])
-            for keys in batch["earlier"][rows].flatten().to_numpy().reshape(len(linked), -1).T:
-                linked &= keys[:, None] != keys
+        for rows, close in tables.candidates(batch):
+            linked = np.triu(close & (_cosines(_matrix(batch["vector"][rows])) >= threshold))
             roots[rows] = rows.start + local_roots(len(linked), *linked.nonzero())
-            links[rows] = (linked | linked.T) @ copies[rows]
+            links[rows] = (linked | linked.T) @ batch["copies"][rows].to_numpy()
         findings = pa.record_batch({"node": batch["node"], "root": batch["node"].take(roots), "links": links})
         yield findings.filter(links > 0)
 

@@ -10,7 +10,7 @@ import pytest
 
 from barloom.llm import queries
 from barloom.llm.components import components
-from barloom.llm.embedding_dedup import near_duplicate_vectors, table_shape
+from barloom.llm.embedding_dedup import HashTables, near_duplicate_vectors
 from tests.llm.corpora import least_reachable, ordered, with_clashing
 
 
@@ -70,9 +70,10 @@ def test_no_vectors(spark):
 
 @pytest.mark.parametrize("vectors", [1, 10**4, 10**7, 10**10])
 def test_the_miss_rate_holds_at_every_size(vectors):
-    bits, tables = table_shape(vectors, 0.93, 1e-4)
-    assert (1 - (1 - math.acos(0.93) / math.pi) ** bits) ** tables <= 1e-4
-    assert vectors / 2**bits <= 64
+    tables, flip = HashTables.for_size(vectors, 0.93, 1e-4), math.acos(0.93) / math.pi
+    too_far = np.random.default_rng(0).binomial(tables.bits * tables.count, flip, 4_000_000) > tables.max_distance
+    assert (1 - (1 - flip) ** tables.bits) ** tables.count + too_far.mean() <= 1e-4
+    assert vectors / 2**tables.bits <= 64
 
 
 @pytest.mark.parametrize("links_per_task", [1000, 40])
