@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import per_worker, portions
-from barloom.llm.corpus import fields_of, text_bytes
+from barloom.llm.batches import per_worker
+from barloom.llm.corpus import fields_of, text_bytes, text_or_empty
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -35,27 +35,22 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from a bounded sample of the rows that have a label and a letter.
 
-    The sample holds the ``rows_per_language`` distinct texts with the least hashes, so it depends on nothing but
-    texts and labels, and copies count once. Each gives an excerpt from its middle. With very many labels all
-    languages get fewer rows, so that the model never exceeds ``max_rows * excerpt_bytes`` (32 MB by default).
+    A language's texts are hashed into ``rows_per_language`` places, and each place takes the text with the least
+    hash. So the sample is an aggregate, depends on nothing but texts and labels, and counts copies once. Each text
+    gives an excerpt from its middle. With very many labels all languages get fewer places, so that the model never
+    exceeds ``max_rows * excerpt_bytes`` (32 MB by default).
     """
-
-    def sample_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn: dict[str, dict[int, bytes]] = defaultdict(dict)
-        for batch in portions(batches, "text"):
-            for lang, text in zip(*batch.to_pydict().values()):
-                if _has_letter(text.decode(errors="replace")):
-                    start = max(0, len(text) - excerpt_bytes) // 2
-                    drawn[lang][xxhash.xxh3_64_intdigest(text) >> 1] = text[start : start + excerpt_bytes]
-            drawn.update({lang: dict(heapq.nsmallest(rows_per_language, own.items())) for lang, own in drawn.items()})
-        for lang, own in drawn.items():
-            yield pa.record_batch({"lang": [lang] * len(own), "draw": list(own), "excerpt": list(own.values())})
-
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_bytes().alias("text")).dropna()
-    candidates = rows.mapInArrow(sample_partition, "lang string, draw long, excerpt binary").distinct()
-    ranked = candidates.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
+    text = text_bytes()
+    start = (F.greatest(F.length(text) - excerpt_bytes, F.lit(0)) / 2).cast("int") + 1
+    sample = (
+        labelled.where(F.col("lang").isNotNull() & text_or_empty().rlike(r"\p{L}"))
+        .select(F.col("lang").cast("string"), F.xxhash64(text), F.substring(text, start, excerpt_bytes))
+        .toDF("lang", "draw", "excerpt")
+        .groupBy("lang", F.pmod("draw", F.lit(rows_per_language)).alias("place"))
+        .agg(F.min_by("excerpt", "draw").alias("excerpt"))
+    )
     excerpts = defaultdict(list)
-    for row in ranked.where(F.col("turn") <= rows_per_language).orderBy("turn", "lang").take(max_rows):
+    for row in sample.orderBy("place", "lang").take(max_rows):
         excerpts[row.lang].append(_normalize(row.excerpt.decode(errors="ignore")))
     return {lang: b" ".join(own) for lang, own in excerpts.items()}
 
