@@ -59,4 +59,6 @@ def _groups(salted: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
 
 
 def _join_by_salt(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"], how).drop("_salt")
+    # Spark's size estimates ignore exploded arrays, so it might broadcast a side a hundred times larger than it thinks.
+    copies = groups.withColumn("_salt", F.explode("_salt")).hint("merge")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
