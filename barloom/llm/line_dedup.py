@@ -27,7 +27,7 @@ from barloom.llm.anchors import sliding_argmin
 from barloom.llm.batches import merge_spans, portions, run_heads, scramble
 from barloom.llm.corpus import RANK, fields_of, materialize, rank_columns, text_bytes
 
-_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
+_BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[^\S\n]*\n")}
 # Among any so many consecutive words, one starts a stretch.
 _STRETCH_SPACING = 8
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -43,13 +43,13 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Every row, with all but the earliest occurrence of each repeated unit cut from its ``text``.
 
-    Units compare by their words after NFC and case folding, so spacing does not matter. Earliest means in the
+    Units compare by their words after NFC and case folding, so ASCII spacing does not matter. Earliest means in the
     document of lowest rank, and there furthest left. A text without repeats stays exactly as it is, null and empty
     ones included; one of nothing but repeats becomes blank. Rows with the same id and text do not count as repeats
     of each other. Other columns are carried along unchanged.
 
     Args:
-        min_words: shorter lines or paragraphs always stay, since they repeat by chance.
+        min_words: shorter lines or paragraphs repeat by chance, so they go only as part of a repeated passage.
         passage_words: a repeated passage of so many words is cut wherever it stands, but for at most seven words at
             either end. Nothing shorter by over seven words is cut from within a unit. ``None`` cuts whole units only.
         spans_column: where to put the ``start`` and ``end`` of each cut, in code points of the original text.
@@ -73,7 +73,10 @@ def remove_repeated_units(
 
 @dataclass(frozen=True)
 class _Units:
-    """How a text is divided. A unit is a range of words, and is known within its text by its number."""
+    """How a text is divided. A unit is a range of words, and is known within its text by its number.
+
+    The number of a text's last unit is negated. So a text whose units all stay shows that without being divided again.
+    """
 
     breaks: re.Pattern[str]
     min_words: int
@@ -103,10 +106,10 @@ class _Units:
 
     def _divide(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes of the normalised words, and where among them each unit starts and ends, from left to right."""
-        lines = [line.split() for line in self.breaks.split(unicodedata.normalize("NFC", text).casefold())]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, chain.from_iterable(lines))), np.uint64)
+        lines = [line.split() for line in self.breaks.split(unicodedata.normalize("NFC", text).casefold().encode())]
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, chain.from_iterable(lines))), "<u8")
         lengths = np.array([len(words) for words in lines])
-        units = (np.cumsum(lengths) - lengths << 32 | lengths)[lengths >= self.min_words]
+        units = ((np.cumsum(lengths) - lengths) << 32 | lengths)[lengths >= self.min_words]
         if self.passage_words is not None and len(hashes) >= self.passage_words:
             length = self.passage_words - _STRETCH_SPACING + 1
             picks = sliding_argmin(scramble(hashes[: 1 - length] + 3 * hashes[length - 1 :]), _STRETCH_SPACING)
@@ -119,19 +122,26 @@ class _Units:
         hashes, starts, ends = self._divide(text)
         words = hashes.data
         digests = [xxhash.xxh3_128_digest(words[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-        return dict(zip(reversed(digests), reversed(range(len(digests)))))
+        return dict(zip(reversed(digests), [-len(digests), *reversed(range(1, len(digests)))]))
 
     def _repeated_spans(self, text: str, staying: np.ndarray) -> list[tuple[int, int]]:
-        _, starts, ends = self._divide(text)
-        if len(staying) == len(starts):
+        if -len(staying) in staying:
+            return []
+        starts, ends = (np.delete(edges, abs(staying) - 1) for edges in self._divide(text)[1:])
+        if not len(starts):
             return []
-        words = [word.span() for word in re.finditer(r"\S+", text)]
-        repeats = zip(*merge_spans(np.delete(starts, staying), np.delete(ends, staying) - 1))
+        words, repeats = _word_spans(text), zip(*merge_spans(starts, ends - 1))
         spans = np.array([_with_spacing(text, words, first, last + 1) for first, last in repeats])
         return list(zip(*(edges.tolist() for edges in merge_spans(*spans.T))))
 
 
-def _with_spacing(text: str, words: list[tuple[int, int]], first: int, end: int) -> tuple[int, int]:
+def _word_spans(text: str) -> np.ndarray:
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    is_space = (points == ord(" ")) | ((points >= ord("\t")) & (points <= ord("\r")))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+
+
+def _with_spacing(text: str, words: np.ndarray, first: int, end: int) -> tuple[int, int]:
     """The span of a range of words, with the white space that must go too for the lines around it to stay intact."""
     start, stop = words[first][0], words[end - 1][1]
     previous_stop = words[first - 1][1] if first else 0
