@@ -11,7 +11,10 @@ from barloom.storage import stage
 RANK = ("id_rank", "text_rank")
 
 _LAST_RANK = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def text_or_empty() -> Column:
@@ -48,9 +51,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps needs the local disk of its largest step rather than that of all together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STAGING}
     try:
+        for name, value in _WHILE_STAGING.items():
+            settings.set(name, value)
         return stage(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
