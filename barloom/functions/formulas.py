@@ -12,6 +12,8 @@ CCI_SCALE = 0.015
 # The customary levels beyond which Slow %D and the commodity channel index count as extreme.
 OVERBOUGHT, OVERSOLD = 80, 20
 CCI_EXTREME = 100
+# Computed readings are compared to this many decimals, so that float noise never makes a signal.
+READING_DECIMALS = 6
 
 
 def typical_price(high: Column | str = "high", low: Column | str = "low", close: Column | str = "close") -> Column:
@@ -54,3 +56,8 @@ def zone(slowd: Column | str) -> Column:
     """'overbought', 'oversold', or null for a reading that is neither or is not finite."""
     reading = finite(slowd)
     return F.when(reading > OVERBOUGHT, "overbought").when(reading < OVERSOLD, "oversold")
+
+
+def computed_zone(slowd: Column | str) -> Column:
+    """The :func:`zone` of a reading that was just computed, and may miss a level by rounding alone."""
+    return zone(F.rint(as_column(slowd) * 10**READING_DECIMALS) / 10**READING_DECIMALS)

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.formulas import CCI_EXTREME, OVERBOUGHT, OVERSOLD, zone
+from barloom.functions.formulas import CCI_EXTREME, OVERBOUGHT, OVERSOLD, READING_DECIMALS, computed_zone, zone
 from barloom.functions.numbers import finite
 from barloom.operators.bars import clean_bars, positive_bars
 from barloom.operators.indicators import add_stochastic, add_stored_cci
@@ -20,8 +20,6 @@ from barloom.settings import BAR_KEY, SERIES_KEY, STANDARD, Periods
 from barloom.storage import stage
 
 CUSTOMARY_LEVELS = {"slowd": (OVERSOLD, OVERBOUGHT), "cci3": (0,), "cci9": (-CCI_EXTREME, CCI_EXTREME)}
-# Computed readings are compared to this many decimals, so that float noise never makes a signal.
-_DECIMALS = 6
 
 
 def level_crossings(stored: DataFrame, levels: Mapping[str, Sequence[int]] = CUSTOMARY_LEVELS) -> DataFrame:
@@ -116,7 +114,7 @@ def divergences(bars: DataFrame, reach: int, periods: Periods = STANDARD) -> Dat
         .select(*BAR_KEY, "cci9", F.inline("_turns"))
         .where(F.isnotnull("kind"))
         .withColumns({name: turns.previous(source) for name, source in earlier.items()})
-        .where((F.col("_height") > F.col("_previous_height")) & (weakening > 10**-_DECIMALS))
+        .where((F.col("_height") > F.col("_previous_height")) & (weakening > 10**-READING_DECIMALS))
         .select(*BAR_KEY, "kind", "cci9", "previous_time", "previous_cci9")
     )
 
@@ -124,7 +122,7 @@ def divergences(bars: DataFrame, reach: int, periods: Periods = STANDARD) -> Dat
 def forward_returns(bars: DataFrame, horizons: Sequence[int], periods: Periods = STANDARD) -> DataFrame:
     """The gains over each horizon, in bars, that followed overbought, oversold and neutral readings."""
     later = {f"gain{n}": BAR_SERIES.next("close", n) / F.col("close") - 1 for n in horizons}
-    zone_name = F.coalesce(zone(F.rint(F.col("slowd") * 10**_DECIMALS) / 10**_DECIMALS), F.lit("neutral"))
+    zone_name = F.coalesce(computed_zone("slowd"), F.lit("neutral"))
     readings = stage(
         add_stochastic(positive_bars(bars).withColumns(later), periods)
         .where(F.isnotnull("slowd"))

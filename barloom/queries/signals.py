@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans import signals
+from barloom.plans.backtest import backtest
 from barloom.queries import sql_parts as sql
 from barloom.settings import STANDARD
 from barloom.sources.market_data import MarketData
@@ -147,3 +148,34 @@ SELECT {sql.KEY}, zone_name, entry_price, coalesce(touch, 'none') AS outcome,
     if(touch IS NULL, NULL, ts) AS touch_ts, if(touch IS NULL, NULL, price) AS touch_price
 FROM paths QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY touch IS NULL, ts, seq) = 1
 """
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade from buying when Slow %D is below 20 and selling when it is above 80, over all history.
+
+    It shows what following the zones would have earned in each series, and how deep the losses on the way were.
+    Orders are filled at the next bar's open, so no trade uses a price from before its signal.
+    """
+    return backtest(MarketData(spark, data_dir).bars())
+
+
+# The sell signals cut a series into spells. The first buy signal of a spell enters, and the spell's end exits.
+SIGNAL_BACKTEST_SQL = f"""
+WITH readings AS MATERIALIZED (
+    SELECT {sql.KEY}, {sql.zone("round(slowd, 6)")} AS zone_name,
+        lead(date_time) OVER w AS fill_time, lead(open::DOUBLE) OVER w AS fill_price,
+        first(close::DOUBLE) OVER ({sql.IN_TIME} DESC) AS last_close,
+        count(*) FILTER (round(slowd, 6) > 80) OVER ({sql.IN_TIME} DESC) AS spell
+    FROM {sql.with_slowd(f"(FROM {sql.BARS} WHERE {sql.POSITIVE})")} WINDOW w AS ({sql.IN_TIME})
+), trades AS (
+    SELECT symbol, timeframe, min(fill_time) FILTER (zone_name = 'oversold') AS entry_time,
+        arg_min(fill_price, fill_time) FILTER (zone_name = 'oversold') AS entry_price,
+        min(fill_time) FILTER (zone_name = 'overbought') AS exit_time,
+        coalesce(min(fill_price) FILTER (zone_name = 'overbought'), min(last_close)) AS exit_price
+    FROM readings GROUP BY symbol, timeframe, spell HAVING entry_time IS NOT NULL)
+SELECT *, 1 - equity / greatest(max(equity) OVER (PARTITION BY symbol, timeframe ORDER BY entry_time), 1) AS drawdown
+FROM (
+    SELECT *, exit_price / entry_price - 1 AS gain,
+        product(exit_price / entry_price) OVER (PARTITION BY symbol, timeframe ORDER BY entry_time) AS equity
+    FROM trades)
+"""
