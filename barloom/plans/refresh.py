@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import as_utc
-from barloom.operators.bars import clean_bars
-from barloom.operators.history import heal_tail, in_lookback, lookback_from, near_newest, newest_rows
+from barloom.operators.bars import clean_bars, union_series
+from barloom.operators.history import heal_tail, in_lookback, latest_per_key, lookback_from, near_newest, newest_rows
 from barloom.operators.indicators import add_indicators, add_stochastic, indicator_rows
-from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
+from barloom.settings import BAR_KEY, INDICATORS, PRICES, SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
 from barloom.sources.catalog import listed_timeframes
 from barloom.sources.database import Database
 from barloom.sources.database_tables import publish_indicators, publish_to_listed_tables, read_listed_bars
@@ -66,6 +66,16 @@ def run_refresh(
     store.upsert(refresh_rows(listed, as_of, periods, timeframes))
 
 
+def listed_bars_as_of(data: MarketData, as_of: datetime, timeframes: Sequence[Timeframe] = TIMEFRAMES) -> DataFrame:
+    """The catalog's bars of these timeframes, each at its highest revision that was published by ``as_of``, if any."""
+    bars = data.bars(*timeframes)
+    if data.has("bar_revisions"):
+        wanted = F.col("timeframe").isin([frame.label for frame in timeframes])
+        revisions = data.revisions().where(wanted & (F.col("published_at") <= as_utc(as_of)))
+        bars = latest_per_key(union_series([bars, revisions]), BAR_KEY, "revision").select(*BAR_KEY, *PRICES)
+    return bars.join(data.catalog(), SERIES_KEY, "left_semi")
+
+
 def refresh_database(
     database: Database,
     catalog: DataFrame,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +22,7 @@ LEASE_SECONDS_SETTING = "spark.barloom.leaseSeconds"
 _LOG = logging.getLogger(__name__)
 _DEFAULT_TERM = timedelta(minutes=1)
 _RENEWALS_PER_TERM = 12
+_STANDBY_LOOKS_PER_TERM = 60
 _HELD, _FREE = "held", "free"
 
 
@@ -37,18 +40,40 @@ class Lease:
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         """Wait for the lease, and hold it until the started query ends. The query is stopped if the lease is lost."""
-        self._acquire()
-        try:
+        with self.held() as confirm:
             query = start()
             try:
                 while not query.awaitTermination(self._term / _RENEWALS_PER_TERM):
-                    self._write(after=self._own, state=_HELD)
+                    confirm()
             finally:
                 query.stop()
+
+    @contextmanager
+    def held(self) -> Iterator[Callable[[], None]]:
+        """Wait for the lease, and keep renewing it however long the block takes.
+
+        The block gets a function that raises the error if a renewal has failed.
+        """
+        self._acquire()
+        ended, renewer = threading.Event(), ThreadPoolExecutor(1)
+        renewals = renewer.submit(self._renew_until, ended)
+
+        def confirm() -> None:
+            if renewals.done():
+                renewals.result()
+
+        try:
+            yield confirm
         finally:
+            ended.set()
+            renewer.shutdown()
             with suppress(ConcurrentWriteError, Py4JJavaError, OSError):
                 self._write(after=self._own, state=_FREE)
 
+    def _renew_until(self, ended: threading.Event) -> None:
+        while not ended.wait(self._term / _RENEWALS_PER_TERM):
+            self._write(after=self._own, state=_HELD)
+
     def _acquire(self) -> None:
         seen, since = None, time.monotonic()
         while True:
@@ -62,7 +87,7 @@ class Lease:
             if seen is None:
                 _LOG.info("another instance holds %s; waiting as a standby", self._folder.path)
             seen = newest
-            time.sleep(self._term / _RENEWALS_PER_TERM)
+            time.sleep(self._term / _STANDBY_LOOKS_PER_TERM)
 
     def _newest(self) -> int:
         return max((int(name) for name in self._folder.names() if name.isdigit()), default=0)
