@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import argparse
 import logging
+import socket
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans import backfill, bar_tables, feed, refresh, store
+from barloom.plans import backfill, bar_tables, catalog_refresh, feed, refresh, store
 from barloom.queries import all_queries
 from barloom.session import build_session
 from barloom.settings import Periods
 from barloom.sources.catalog import listed_timeframes
-from barloom.sources.database import Database, session_options
+from barloom.sources.database import Database, configured_database, session_options
 from barloom.sources.market_data import MarketData
 from barloom.sources.versioned_table import unused_paths
 from barloom.storage import Folder, write_table
 from barloom.streaming.monitors import PublishLagService, ZoneAlertService
+from barloom.streaming.polled_refresh import PolledRefresh
 from barloom.streaming.polling import keep_polling
 from barloom.streaming.refresh import LoggedRefreshService, RefreshService, RepairService, TickIndicatorService
 from barloom.streaming.service import DEFAULT_PAUSE, Service, keep_running
@@ -85,6 +88,24 @@ def run_refresh(run: Run) -> None:
     refresh.run_refresh(run.market, store.open_store(run.market, run.output), run.as_of, run.periods, timeframes)
 
 
+def run_refresh_targets(run: Run) -> None:
+    """Refresh each listed series into a table of its own, in the configured database or else in the output folder."""
+    catalog_refresh.refresh_targets(run.market, configured_database(run.spark) or run.output, run.as_of, run.periods)
+
+
+def run_refresh_ticks(run: Run) -> None:
+    """Refresh each listed symbol at each of its bucket widths, straight from the quotes."""
+    table = store.indicator_table(run.spark, run.output)
+    catalog_refresh.refresh_from_ticks(run.market.ticks(), run.market.catalog(), table, run.as_of, run.periods)
+
+
+def run_poll(run: Run) -> None:
+    """Refresh from the data folder again and again, waiting as a standby while another instance does so."""
+    timeframes = listed_timeframes(run.market.catalog())
+    read_bars = partial(refresh.listed_bars_as_of, run.market, timeframes=timeframes)
+    PolledRefresh(run.spark, run.output, run.instance, read_bars, run.periods, timeframes).run(run.interval)
+
+
 def run_catch_up(run: Run) -> None:
     """Write every bar from each series' last stored row on."""
     refresh.run_catch_up(run.market, store.open_store(run.market, run.output), run.as_of, run.periods)
@@ -204,6 +225,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("repair-revised", run_repair_revised, data, output, clock, periods)
     command("ticks-to-indicators", run_ticks_to_indicators, data, output, clock, periods)
     command("refresh", run_refresh, data, output, clock, periods)
+    command("refresh-targets", run_refresh_targets, data, output, clock, periods)
+    command("refresh-ticks", run_refresh_ticks, data, output, clock, periods)
+    poll = command("poll", run_poll, data, output, pause, periods)
+    poll.add_argument("--instance", default=socket.gethostname(), help="stored with each row (default: the host name)")
     command("catch-up", run_catch_up, data, output, clock, periods)
     command("refresh-database", run_refresh_database, data, table, clock, periods)
     command("poll-database", run_poll_database, data, table, pause, periods)

@@ -13,6 +13,8 @@ from barloom.settings import TIMEFRAMES
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 FIRST_MONDAY = datetime(1970, 1, 5, tzinfo=timezone.utc)
+# Buckets of a width from the catalog are counted from here. It is a Monday, so that weeks start on one.
+BUCKET_ORIGIN = datetime(2000, 1, 3, tzinfo=timezone.utc)
 # In seconds: before any calendar begins, yet within the range of a timestamp.
 DAWN_OF_TIME = -(10**11)
 
@@ -39,9 +41,9 @@ def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def bucket_number(moment: Column | str, width: timedelta | Column) -> Column:
-    """How many whole widths lie between 1970 and ``moment``."""
-    return floor_divide(F.unix_micros(moment), micros(width))
+def bucket_number(moment: Column | str, width: timedelta | Column, origin: datetime = EPOCH) -> Column:
+    """How many whole widths lie between ``origin`` and ``moment``."""
+    return floor_divide(F.unix_micros(moment) - micros(origin - EPOCH), micros(width))
 
 
 def time_bucket(moment: Column | str, width: timedelta | Column, origin: datetime = EPOCH) -> Column:

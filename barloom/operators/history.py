@@ -10,15 +10,22 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import DAWN_OF_TIME, EPOCH, as_utc, micros, shift, timeframe_width
+from barloom.functions.times import BUCKET_ORIGIN, DAWN_OF_TIME, as_utc, bucket_number, micros, shift, timeframe_width
 from barloom.operators.series import BAR_SERIES, Series
 from barloom.settings import SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
 
 
-def lookback_start(as_of: datetime, timeframe: Timeframe, periods: Periods = STANDARD) -> Column:
-    """The oldest bucket that a refresh at ``as_of`` reads, as a constant that reaches the scan."""
-    number = (as_utc(as_of) - EPOCH) // timeframe.width - periods.lookback_buckets
-    return F.timestamp_seconds(F.lit(max(number * (timeframe.width // timedelta(seconds=1)), DAWN_OF_TIME)))
+def lookback_start(as_of: datetime, widths: Sequence[timedelta], periods: Periods = STANDARD) -> Column:
+    """The oldest bucket of any of these widths that a refresh at ``as_of`` reads, as a constant for the scan."""
+    elapsed, second = as_utc(as_of) - BUCKET_ORIGIN, timedelta(seconds=1)
+    oldest = min((elapsed // width - periods.lookback_buckets) * (width // second) for width in widths)
+    return F.timestamp_seconds(F.lit(max(int(BUCKET_ORIGIN.timestamp()) + oldest, DAWN_OF_TIME)))
+
+
+def in_lookback_of_width(as_of: datetime, width: Column, periods: Periods = STANDARD) -> Column:
+    """Like :func:`in_lookback`, for bars that carry their own ``width`` in microseconds."""
+    current = bucket_number(F.lit(as_utc(as_of)), width, BUCKET_ORIGIN)
+    return bucket_number("date_time", width, BUCKET_ORIGIN) >= current - periods.lookback_buckets
 
 
 def in_lookback(as_of: datetime, periods: Periods = STANDARD, timeframes: Sequence[Timeframe] = TIMEFRAMES) -> Column:
@@ -27,7 +34,7 @@ def in_lookback(as_of: datetime, periods: Periods = STANDARD, timeframes: Sequen
     A bar of any other than these ``timeframes`` stops the job, since its width is not known.
     """
     per_timeframe = [
-        (F.col("timeframe") == frame.label) & (F.col("date_time") >= lookback_start(as_of, frame, periods))
+        (F.col("timeframe") == frame.label) & (F.col("date_time") >= lookback_start(as_of, [frame.width], periods))
         for frame in timeframes
     ]
     unknown = F.raise_error(F.concat(F.lit("no bucket width is known for the timeframe "), "timeframe"))

@@ -97,6 +97,20 @@ def add_long_indicators(bars: DataFrame, periods: Periods = STANDARD, series: Se
     return add_long_ema(unsmoothed, "_fastk", {"slowd": periods.d_period}, segments).select(*bars.columns, *INDICATORS)
 
 
+def without_flat_indexes(rows: DataFrame, periods: Periods = STANDARD, tolerance: float = 1e-12) -> DataFrame:
+    """Null each index whose window's typical prices agree within a relative ``tolerance``.
+
+    An index is blind to scale, so it would blow the noise in computed quotes up to a full reading.
+    """
+
+    def unless_flat(name: str, length: int) -> Column:
+        highest, lowest = (extreme(typical_price()).over(BAR_SERIES.trailing(length)) for extreme in (F.max, F.min))
+        return F.when(highest - lowest > tolerance * F.abs(highest), F.col(name))
+
+    lengths = {"cci3": periods.cci_short, "cci9": periods.cci_long}
+    return rows.withColumns({name: unless_flat(name, length) for name, length in lengths.items()})
+
+
 def indicator_rows(rows: DataFrame, updated_at: datetime | None = None) -> DataFrame:
     """Keep what the indicator table stores, stamped with one time for the whole run (now by default)."""
     return rows.select(*BAR_KEY, *INDICATORS, F.lit(as_utc(updated_at)).alias("updated_at"))

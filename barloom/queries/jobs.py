@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans.backfill import backfill_from_ticks, backfill_rows, export_backfill, repair_revised, repair_store
+from barloom.plans.catalog_refresh import refresh_targets
 from barloom.plans.profiles import load_profiles, refresh_profiles
 from barloom.plans.refresh import (
     compare_with_backfill,
@@ -19,7 +20,7 @@ from barloom.queries import sql_parts as sql
 from barloom.queries.snapshot import SNAPSHOT_TIME
 from barloom.settings import SIX_HOURS
 from barloom.sources.csv_export import read_export, write_export
-from barloom.sources.database import configured_or_embedded
+from barloom.sources.database import configured_database, configured_or_embedded
 from barloom.sources.market_data import MarketData
 from barloom.storage import scratch_folder, stage
 
@@ -143,6 +144,35 @@ WITH written AS MATERIALIZED (FROM {sql.REFRESH} SEMI JOIN series_catalog USING
 """
 
 
+def refresh_to_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the catalog's target tables, after each was refreshed from the bar table that its row names.
+
+    It serves readers who expect a table per series. The targets lie in the session's database if it names one, and
+    otherwise in a folder; either way they change together. A target that differing rows name is logged and left out.
+    """
+    place = configured_database(spark) or scratch_folder(spark, "targets")
+    return refresh_targets(MarketData(spark, data_dir), place, SNAPSHOT_TIME).read()
+
+
+_TARGET = "schema_name, target_table"
+REFRESH_TO_TARGET_TABLES_SQL = f"""
+WITH targets AS MATERIALIZED (
+    FROM (SELECT DISTINCT * FROM series_catalog) QUALIFY count(*) OVER (PARTITION BY {_TARGET}) = 1
+), recent AS MATERIALIZED (
+    SELECT {_TARGET}, date_time, high, low, close, {sql.width_of("bucket_width")} AS width
+    FROM targets t JOIN {sql.BARS} b
+        ON b.symbol = t.symbol AND t.source_table = if(b.timeframe = '6h', 'ohlc_6h', 'ohlc_daily')
+    WHERE date_time >= {sql.shifted(sql.aligned_bucket(sql.NOW, "width"), "-31 * width")}
+), written AS MATERIALIZED (
+    SELECT {_TARGET}, date_time, slowd, cci3, cci9, {sql.NOW} AS updated_at
+    FROM {sql.with_indicators("recent", _TARGET)}
+    QUALIFY row_number() OVER (PARTITION BY {_TARGET} ORDER BY date_time DESC) <= 3)
+SELECT {_TARGET}, date_time, {sql.FINITE_READINGS}, updated_at
+FROM targets JOIN stored_indicators USING (symbol, timeframe) ANTI JOIN written USING ({_TARGET}, date_time)
+UNION ALL FROM written
+"""
+
+
 def refresh_by_bar_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a refresh that looks back 32 bars instead of 32 buckets.
 

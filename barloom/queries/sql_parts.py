@@ -34,6 +34,17 @@ def bucket(moment: str, width: int | str) -> str:
     return f"make_timestamptz(epoch_us({moment}) - (epoch_us({moment}) % {width} + {width}) % {width})"
 
 
+def aligned_bucket(moment: str, width: str) -> str:
+    """Like :func:`bucket`, for any width: buckets are counted from Monday, 3 January 2000."""
+    elapsed = f"(epoch_us({moment}) - epoch_us(TIMESTAMP '2000-01-03'))"
+    return f"make_timestamptz(epoch_us({moment}) - ({elapsed} % {width} + {width}) % {width})"
+
+
+def width_of(text: str) -> str:
+    """A width that is written like '6 hours', in microseconds."""
+    return f"(epoch({text}::INTERVAL)::BIGINT * 1000000)"
+
+
 def shifted(moment: str, micros: int | str) -> str:
     """``moment`` plus an exact duration."""
     return f"make_timestamptz(epoch_us({moment}) + ({micros}))"

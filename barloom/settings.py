@@ -8,6 +8,7 @@ from datetime import timedelta
 
 SERIES_KEY = ["symbol", "timeframe"]
 BAR_KEY = [*SERIES_KEY, "date_time"]
+TARGET_KEY = ["schema_name", "target_table"]
 PRICES = ["open", "high", "low", "close"]
 # The stored names stay the same whatever periods are configured.
 INDICATORS = ["slowd", "cci3", "cci9"]

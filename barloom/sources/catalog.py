@@ -1,17 +1,23 @@
-"""The timeframes that the catalog of series declares."""
+"""The timeframes, bucket widths and tables that the catalog of series declares."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from datetime import timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barloom.settings import TIMEFRAMES, Timeframe
+from barloom.functions.times import micros
+from barloom.operators.bars import union_series
+from barloom.settings import TARGET_KEY, TIMEFRAMES, Timeframe
 from barloom.sources.schemas import SchemaError
 
-_WIDTH = re.compile(r"\s*([1-9]\d*)\s*(second|minute|hour|day|week)s?\s*")
+_WIDTH = re.compile(r"\s*0*([1-9]\d*)\s*(second|minute|hour|day|week)s?\s*")
+# Each listed table is a branch of a plan, so the catalog is read in pages that keep the plans small.
+_TABLES_PER_PAGE = 64
 
 
 def listed_timeframes(catalog: DataFrame) -> list[Timeframe]:
@@ -33,9 +39,28 @@ def listed_timeframes(catalog: DataFrame) -> list[Timeframe]:
     return frames
 
 
-def parse_width(text: str) -> timedelta:
+def with_width(catalog: DataFrame) -> DataFrame:
+    """Add each row's ``bucket_width`` in microseconds, as ``width``. One that cannot be read is an error."""
+    spellings = [text for (text,) in catalog.select("bucket_width").distinct().collect()]
+    widths = [F.when(F.col("bucket_width") == text, micros(parse_width(text))) for text in spellings]
+    return catalog.withColumn("width", F.coalesce(*widths, F.lit(None).cast("long")))
+
+
+def split_contested(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that have a target to themselves, and each other target with the ``count`` of its rows."""
+    rows = catalog.distinct()
+    contested = rows.groupBy(*TARGET_KEY).count().where(F.col("count") > 1)
+    return rows.join(contested, TARGET_KEY, "left_anti"), contested
+
+
+def in_pages(tables: DataFrame, read: Callable[[Row], DataFrame]) -> Iterator[DataFrame]:
+    """``read`` each of any number of listed tables, and unite them a page at a time."""
+    return (union_series(map(read, page)) for page in batched(tables.toLocalIterator(), _TABLES_PER_PAGE))
+
+
+def parse_width(text: str | None) -> timedelta:
     """A bucket width that is written like '15 minutes', '6 hours' or '1 day'."""
-    match = _WIDTH.fullmatch(text.lower())
+    match = _WIDTH.fullmatch((text or "").lower())
     if not match:
         raise SchemaError(f"cannot read the bucket width {text!r}; write it like '15 minutes', '6 hours' or '1 day'")
     return timedelta(**{f"{match[2]}s": int(match[1])})

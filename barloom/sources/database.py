@@ -118,6 +118,12 @@ def session_options(spark: SparkSession) -> dict[str, str]:
     return {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
 
 
+def configured_database(spark: SparkSession) -> Database | None:
+    """The session's database, if it has any JDBC option set."""
+    options = session_options(spark)
+    return Database(spark, options) if options else None
+
+
 @contextmanager
 def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
     """The session's database or, for a local trial without one, an in-memory Derby that ends with the block.

@@ -30,7 +30,8 @@ def _table(**columns: DataType) -> StructType:
 
 
 _BAR_KEY = {"symbol": _TEXT, "timeframe": _TEXT, "date_time": _TIME}
-_READING = {**_BAR_KEY, **dict.fromkeys(INDICATORS, _DOUBLE), "updated_at": _TIME}
+_STORED_VALUES = {**dict.fromkeys(INDICATORS, _DOUBLE), "updated_at": _TIME}
+_READING = {**_BAR_KEY, **_STORED_VALUES}
 
 BAR_KEY_COLUMNS = "symbol string, timeframe string, date_time timestamp"
 TICKS = _table(seq=_LONG, symbol=_TEXT, ts=_TIME, price=_DOUBLE, received_at=_TIME)
@@ -38,6 +39,7 @@ REVISIONS = _table(revision=_LONG, **_BAR_KEY, **dict.fromkeys(PRICES, EXACT_PRI
 CURRENT_BARS = _table(**_BAR_KEY, **dict.fromkeys(PRICES, _DOUBLE), revision=_LONG)
 INDICATOR_ROWS = _table(**_READING)
 INDICATOR_WRITES = _table(write_id=_LONG, **_READING)
+TARGET_ROWS = _table(schema_name=_TEXT, target_table=_TEXT, date_time=_TIME, **_STORED_VALUES)
 BAR_FILES = _table(file_id=_LONG, symbol=_TEXT, timeframe=_TEXT, content=_TEXT)
 INSTRUMENTS = _table(symbol=_TEXT, asset_class=_TEXT, sector=_TEXT, market=_TEXT, time_zone=_TEXT, fx_symbol=_TEXT)
 CATALOG = _table(

@@ -18,7 +18,7 @@ from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,7 +101,7 @@ class VersionedTable(ABC):
     def _scan(self, folders: Collection[str], schema: StructType, only: Selection | None = None) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], schema).where(F.lit(False))
-        rows = self._spark.read.schema(schema).parquet(*map(self._data.child, folders))
+        rows = self._spark.read.schema(schema).parquet(*map(self._data.child, folders), recursiveFileLookup=True)
         return only(rows) if only else rows
 
     def _add_changes(self, rows: DataFrame, batch: int | None) -> None:
@@ -116,10 +116,13 @@ class VersionedTable(ABC):
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        rows.sortWithinPartitions(self._sorted_by).write.parquet(self._data.child(folder))
+        self._laid_out(rows).parquet(self._data.child(folder))
         self._own_folders.add(folder)
         return folder
 
+    def _laid_out(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(self._sorted_by).write
+
     def _newest_version(self) -> _Version:
         newest = self._newest_file()
         return _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()

@@ -75,7 +75,8 @@ def awkward_market(seed: int = 0, crowds: bool = True) -> dict[str, list[tuple]]
             (symbol, timeframe, "desk", "bars", target, "6 hours", "bucket")
             for symbol in [*SYMBOLS[::2], "HOT", "NO_BARS"]
             for timeframe, target in [("6h", "b"), ("6h", "a"), ("1d", "c"), ("1D", "d")]
-        ],
+        ]
+        + _UNCONTESTED_TARGETS,
         "market_closures": [
             (market, date(2025, 3, 15) - timedelta(days=back))
             for market, every in [("east", 7), ("east", 14), ("West", 3)]
@@ -178,6 +179,14 @@ def _readings(draw: random.Random, count: int, first_bar: int, last_bar: int) ->
         yield symbol, timeframe, bar, *values, bar + draw.randint(0, 20) * HOUR
 
 
+_UNCONTESTED_TARGETS = [
+    ("HOT", "6h", "desk", "ohlc_6h", "own", "6 hours", "bucket_6h"),
+    ("HOT", "6h", "desk", "ohlc_6h", "own", "6 hours", "bucket_6h"),
+    ("HOT", "6h", "desk", "ohlc_daily", "Own", "1 week", "bucket_daily"),
+    ("HOT", "1d", "", "ohlc_daily", "x/y.z %", "1 day", "bucket_daily"),
+    ("NO_BARS", "6h", "desk", "ohlc_6h", "idle", "6 hours", "bucket_6h"),
+]
+
 _INSTRUMENTS = [
     ("HOT", "metal", "one", "east", "America/New_York", "FX"),
     ("hot", "Metal", "one", "West", "Asia/Kathmandu", "HOT"),

@@ -111,7 +111,7 @@ def test_the_listed_target_tables_change_together_or_not_at_all(database):
 
 
 def test_the_catalog_is_read_in_pages_and_gives_the_bucket_width(database, monkeypatch):
-    monkeypatch.setattr(database_tables, "_TABLES_PER_PAGE", 2)
+    monkeypatch.setattr("barloom.sources.catalog._TABLES_PER_PAGE", 2)
     # With bars of one hour, the first of these lies just outside the lookback and the second just inside.
     prices, hours = [(1, 900, 1, 900), *WORKED_PRICES], [-21, -20, *range(1, 12)]
     catalog = list_instruments(database, "hourly", dict.fromkeys("abc", prices), [hour / 6 for hour in hours])
