@@ -45,11 +45,11 @@ class KeyedTable(VersionedTable):
         base, changes = self._current.base, self._current.changes
         if not changes:
             return self._scan([base] if base else [], self.schema, only)
-        changed = self._present(self._combine(changes, only))
+        written = self._scan_changes(changes, only)
+        changed = self._present(self._winners(written, changes))
         if not base:
             return changed
-        overridden = self._scan(changes, self.schema, only)
-        return changed.unionByName(self._scan([base], self.schema, only).join(overridden, self.key, "left_anti"))
+        return changed.unionByName(self._scan([base], self.schema, only).join(written, self.key, "left_anti"))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest upsert, read back, so that a job need not compute them twice."""
@@ -86,8 +86,13 @@ class KeyedTable(VersionedTable):
         else:
             self._publish(base=self._write(self.read().repartitionByRange(*layout)), changes={})
 
-    def _combine(self, folders: Collection[str], only: Selection | None = None) -> DataFrame:
-        changes = self._scan(folders, StructType(list(self.schema)).add(REMOVED, "boolean").add(_RANK, "long"), only)
+    def _combine(self, folders: Collection[str]) -> DataFrame:
+        return self._winners(self._scan_changes(folders), folders)
+
+    def _scan_changes(self, folders: Collection[str], only: Selection | None = None) -> DataFrame:
+        return self._scan(folders, StructType(list(self.schema)).add(REMOVED, "boolean").add(_RANK, "long"), only)
+
+    def _winners(self, changes: DataFrame, folders: Collection[str]) -> DataFrame:
         return latest_per_key(changes, self.key, _RANK) if len(folders) > 1 else changes
 
     def _present(self, changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.operators.series import spread
 from barloom.settings import TARGET_KEY
 from barloom.sources.catalog import in_pages
 from barloom.sources.database import Database
@@ -24,7 +25,7 @@ class FolderTargets(KeyedTable):
         super().__init__(spark, f"{folder}/targets", TARGET_ROWS, [*TARGET_KEY, "date_time"])
 
     def _laid_out(self, rows: DataFrame) -> DataFrameWriter:
-        by_table = rows.withColumn("table", _folder_name()).repartition("table")
+        by_table = spread(rows.withColumn("table", _folder_name()), "table")
         return by_table.sortWithinPartitions("table", "date_time").write.partitionBy("table")
 
 
