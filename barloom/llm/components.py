@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import materialize
+from barloom.llm.skew import salted_lookup
 
 
 def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
@@ -20,8 +21,7 @@ def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     Roots get no row. Every task first reduces a bounded share of the links to stars, which takes out most links of
     a dense group. What spans several shares is joined by alternating large-star and small-star steps (Kiveris et
     al., "Connected Components in MapReduce and Beyond", 2014). Links always point from the larger node to the
-    smaller, so the centre of a huge class is a frequent ``root``. That is joined only between two written tables,
-    where adaptive execution splits it.
+    smaller, so the centre of a huge class is a frequent ``root``. The one join on it is salted.
     """
     links = materialize(links.toDF("node", "root"))
     shares = max(math.ceil(links.count() / links_per_task), 1)
@@ -29,9 +29,11 @@ def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     while shares > 1:
         least = materialize(links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("links")))
         onward = least.select(F.col("node").alias("root"), F.col("least").alias("onward"))
-        if least.where(F.col("links") > 1).isEmpty() and links.join(onward, "root", "left_semi").isEmpty():
+        centres = links.select("root").distinct()
+        if least.where(F.col("links") > 1).isEmpty() and centres.join(onward, "root", "left_semi").isEmpty():
             break
-        shortened = links.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root"))
+        followed = salted_lookup(links, onward, ["root"], "node")
+        shortened = followed.select("node", F.coalesce("onward", "root").alias("root"))
         links = materialize(_small_star(shortened.distinct()))
     return links
 
