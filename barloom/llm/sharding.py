@@ -1,8 +1,11 @@
 """Sharding through fixed virtual slots.
 
-A record's slot never changes. A small map, stored in numbered versions, says which shard holds each slot.
+A record's id and text fix its slot. A small map, stored in numbered versions, says which shard holds each slot.
 When the corpus grows unevenly or the number of shards changes, the map is edited, and only the records of the
 slots that moved have to move.
+
+No edit of the map could balance a slot that holds a third of the corpus. So a *crowd*, a record that is repeated
+until it outweighs the mean slot in rows or in bytes, has its copies dealt over the slots in turn.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.corpus import RANK, rank_columns, text_bytes
+from barloom.llm.corpus import RANK, materialize, rank_columns, text_bytes
 from barloom.storage import Folder
 
 VIRTUAL_SLOTS = 8192
@@ -86,24 +89,27 @@ def shard_documents(docs: DataFrame, store: SlotMapStore, shards: int, slots: in
 
     The store's latest map is rebalanced for these documents, and published if it changes; ``slots`` counts only for
     a new store. Id and text together decide the slot, so copies of a text spread out, and so do rows with a null or
-    shared id. Wholly repeated rows share a slot and get positions of their own. A null text takes only its header.
-    Input columns with the three new names are replaced.
+    shared id. Repeated rows get positions of their own, and share a slot unless they are a crowd. A null text takes
+    only its header. Input columns with the three new names are replaced.
     """
     current = store.latest() or SlotMap.blank(slots)
     slots = len(current.shard_of_slot)
-    slot = F.pmod(F.xxhash64(*rank_columns()), F.lit(slots)).cast("int").alias("virtual_slot")
+    carried = docs.drop("virtual_slot", "shard", "position")
+    records = carried.select(F.struct("*").alias("row"), *rank_columns(), record_size().alias("size"))
+    lots, weights = _deal_into_slots(records, slots)
+
     slot_rows, slot_bytes = np.zeros((2, slots), np.int64)
-    for number, rows, size in docs.groupBy(slot).agg(F.count("*"), F.sum(record_size())).collect():
+    for number, rows, size in weights.groupBy("virtual_slot").agg(F.sum("copies"), F.sum(_lot_bytes())).collect():
         slot_rows[number], slot_bytes[number] = rows, size
     balanced = current.rebalanced(slot_bytes, shards)
     if balanced is not current:
         store.publish(balanced)
 
     layout = F.broadcast(docs.sparkSession.createDataFrame(_layout(balanced, slot_rows)))
-    slotted = docs.drop("virtual_slot", "shard", "position").select(F.struct("*").alias("row"), slot, *rank_columns())
-    within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*RANK)) - 1
-    position = (F.col("first_position") + within).alias("position")
-    return slotted.join(layout, "virtual_slot").select("row.*", "virtual_slot", "shard", position)
+    so_far = Window.partitionBy("virtual_slot").orderBy(*RANK).rowsBetween(Window.unboundedPreceding, 0)
+    placed = lots.join(layout, "virtual_slot").withColumn("end", F.col("first_position") + F.sum("copies").over(so_far))
+    position = F.explode(F.sequence(F.col("end") - F.col("copies"), F.col("end") - 1)).alias("position")
+    return placed.select("row.*", "virtual_slot", "shard", position)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -112,6 +118,36 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     by_slot.write.partitionBy("shard").parquet(path)
 
 
+def _deal_into_slots(records: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
+    """The records as lots of ``copies`` with a ``virtual_slot``, and a narrow table that weighs each slot the same."""
+    home = F.pmod(F.xxhash64(*RANK), F.lit(slots)).cast("int")
+    singles = records.withColumns({"virtual_slot": home, "copies": F.lit(1)})
+    tallies = materialize(singles.groupBy(*RANK, "size", "virtual_slot").agg(F.count("*").alias("copies")))
+    rows, size = (total or 0 for total in tallies.agg(F.sum("copies"), F.sum(_lot_bytes())).first())
+    is_crowd = (F.col("copies") > 1) & ((F.col("copies") > rows / slots) | (_lot_bytes() > size / slots))
+    if tallies.where(is_crowd).isEmpty():
+        return singles, tallies
+
+    # Fewer records than there are slots can outweigh the mean slot in rows, and as few in bytes.
+    crowds = F.broadcast(tallies.where(is_crowd).select(*RANK))
+    dealt = materialize(_deal_in_turn(records.join(crowds, list(RANK), "left_semi"), slots))
+    lots = singles.join(crowds, list(RANK), "left_anti").unionByName(dealt)
+    return lots, tallies.where(~is_crowd).unionByName(dealt.drop("row"))
+
+
+def _deal_in_turn(records: DataFrame, slots: int) -> DataFrame:
+    """Count equal rows on the map side, and give each slot its share of them as one lot."""
+    counted = records.groupBy("row", *RANK, "size").agg(F.count("*").alias("total"))
+    turns = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("total", F.lit(slots)) - 1)))
+    slot = F.pmod(F.hash(F.to_json("row", {"timeZone": "UTC"})) + F.col("turn"), F.lit(slots)).cast("int")
+    copies = F.ceil((F.col("total") - F.col("turn")) / slots)
+    return turns.withColumns({"virtual_slot": slot, "copies": copies}).drop("total", "turn")
+
+
+def _lot_bytes() -> Column:
+    return F.col("copies") * F.col("size")
+
+
 def _layout(slot_map: SlotMap, slot_rows: np.ndarray) -> pa.Table:
     """Each slot's shard, and the position there of its first record."""
     filled, first_positions = [0] * slot_map.shards, []

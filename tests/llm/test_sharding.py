@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm import queries
 from barloom.llm.sharding import SlotMap, SlotMapStore, shard_documents, write_shards
@@ -50,6 +51,27 @@ def test_odd_rows_are_written_to_their_shards(spark, tmp_path):
     assert_gapless([(row.shard, row.position) for row in rows])
 
 
+@pytest.mark.parametrize("crowd", [[(None, None)] * 1000, [(5, "one row")] * 1000, [(5, "long " * 40)] * 30])
+def test_a_crowd_of_repeated_rows_is_dealt_over_the_slots(spark, tmp_path, crowd):
+    documents = [*((number, "x") for number in range(2000)), *crowd]
+    docs = frame(spark, documents).withColumn("tags", F.create_map(F.lit("kind"), F.lit("any")))
+    store = SlotMapStore(spark, str(tmp_path))
+    rows = shard_documents(docs, store, 4, slots=64).collect()
+    assert ordered((row.doc_id, row.text) for row in rows) == ordered(documents)
+    assert_gapless([(row.shard, row.position) for row in rows])
+    assert max(Counter(row.virtual_slot for row in rows).values()) < 2 * len(documents) / 64
+    loads = np.bincount([row.shard for row in rows], [len(row.text or "") + 8 for row in rows])
+    assert np.ptp(loads) < 0.05 * loads.mean()
+    assert ordered(shard_documents(docs.repartition(5), store, 4).collect()) == ordered(rows)
+
+
+def test_rows_of_a_crowd_keep_their_own_other_columns(spark, tmp_path):
+    docs = spark.range(300).selectExpr("bigint(NULL) AS doc_id", "'' AS text", "id AS copies", "id % 7 AS `end`")
+    rows = shard_documents(docs, SlotMapStore(spark, str(tmp_path)), 3).collect()
+    assert sorted((row.copies, row.end) for row in rows) == [(number, number % 7) for number in range(300)]
+    assert set(Counter(row.shard for row in rows).values()) == {100}
+
+
 def test_no_documents_still_give_every_shard_its_slots(spark, tmp_path):
     store = SlotMapStore(spark, str(tmp_path))
     assert shard_documents(frame(spark, []), store, 4).collect() == []
