@@ -10,12 +10,12 @@ from dataclasses import fields
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from barloom.plans import backfill, bar_tables, catalog_refresh, feed, refresh, store
 from barloom.queries import all_queries
 from barloom.session import build_session
-from barloom.settings import Periods
+from barloom.settings import TIMEFRAMES, Periods
 from barloom.sources.catalog import listed_timeframes
 from barloom.sources.database import Database, configured_database, session_options
 from barloom.sources.market_data import MarketData
@@ -38,10 +38,6 @@ class Run(argparse.Namespace):
     def market(self) -> MarketData:
         return MarketData(self.spark, self.data)
 
-    @property
-    def history(self) -> DataFrame | None:
-        return self.market.bars() if self.data else None
-
     @property
     def periods(self) -> Periods:
         return Periods(**{field.name: getattr(self, field.name) for field in fields(Periods)})
@@ -184,9 +180,17 @@ def run_query(run: Run) -> None:
         result.show(truncate=False)
 
 
+def _refresh_service(kind: type[RefreshService], run: Run) -> RefreshService:
+    """A service that starts from the data folder's bars, if there is one, and serves the timeframes of its catalog."""
+    if not run.data:
+        return kind(run.spark, run.output, periods=run.periods)
+    timeframes = listed_timeframes(run.market.catalog()) if run.market.has("series_catalog") else TIMEFRAMES
+    return kind(run.spark, run.output, run.market.bars(*timeframes), run.periods, timeframes)
+
+
 _SERVICES: dict[str, Callable[[Run], Service]] = {
-    "refresh": lambda run: RefreshService(run.spark, run.output, run.history, run.periods),
-    "logged-refresh": lambda run: LoggedRefreshService(run.spark, run.output, run.history, run.periods),
+    "refresh": partial(_refresh_service, RefreshService),
+    "logged-refresh": partial(_refresh_service, LoggedRefreshService),
     "repair": lambda run: RepairService(run.spark, run.output, run.periods),
     "tick-indicators": lambda run: TickIndicatorService(run.spark, run.output, run.periods),
     "tick-bars": lambda run: TickBarService(run.spark, run.output, run.periods),
@@ -248,7 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     serve = command("serve", run_serve, output, pause, periods)
     serve.add_argument("service", choices=_SERVICES)
     serve.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files for each feed")
-    serve.add_argument("--data", help="folder with the bar history from which a refresh service starts")
+    serve.add_argument("--data", help="folder with the bar history and catalog from which a refresh service starts")
     serve.add_argument("--once", action="store_true", help="stop as soon as the inbox is worked off")
     serve.add_argument("--max-failures", type=int, help="give up after so many failures in a row (default: never)")
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import as_column, floor_divide
-from barloom.settings import TIMEFRAMES
+from barloom.settings import TIMEFRAMES, Timeframe
 
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -68,9 +69,9 @@ def utc_text(moment: Column | str) -> Column:
     return F.concat(on_utc_clock.cast("string"), F.lit("+00:00"))
 
 
-def timeframe_width(label: Column | str = "timeframe") -> Column:
+def timeframe_width(label: Column | str = "timeframe", timeframes: Sequence[Timeframe] = TIMEFRAMES) -> Column:
     """The bucket width of a timeframe in microseconds, or null for an unknown label."""
-    return F.coalesce(*[F.when(as_column(label) == frame.label, micros(frame.width)) for frame in TIMEFRAMES])
+    return F.coalesce(*[F.when(as_column(label) == frame.label, micros(frame.width)) for frame in timeframes])
 
 
 def as_utc(moment: datetime | None) -> datetime:

@@ -42,16 +42,15 @@ def in_lookback(as_of: datetime, periods: Periods = STANDARD, timeframes: Sequen
     return F.when(is_known, reduce(or_, per_timeframe)).otherwise(unknown)
 
 
-def lookback_from(anchor: Column | str, periods: Periods = STANDARD, timeframe: Timeframe | None = None) -> Column:
+def lookback_from(anchor: Column | str, periods: Periods = STANDARD, width: timedelta | Column | None = None) -> Column:
     """The start of a lookback that is measured from the bar ``anchor``, by default in each row's own timeframe."""
-    width = micros(timeframe.width) if timeframe else timeframe_width()
-    return shift(anchor, -periods.lookback_buckets * width)
+    return shift(anchor, -periods.lookback_buckets * (timeframe_width() if width is None else micros(width)))
 
 
-def near_newest(rows: DataFrame, periods: Periods = STANDARD) -> DataFrame:
+def near_newest(rows: DataFrame, periods: Periods = STANDARD, width: Column | None = None) -> DataFrame:
     """The rows within the lookback, measured from each series' own newest row instead of the clock."""
     anchored = rows.withColumn("_newest", F.max("date_time").over(BAR_SERIES.whole))
-    return anchored.where(F.col("date_time") >= lookback_from("_newest", periods)).drop("_newest")
+    return anchored.where(F.col("date_time") >= lookback_from("_newest", periods, width)).drop("_newest")
 
 
 def from_oldest_revised(rows: DataFrame, revisions: DataFrame) -> DataFrame:

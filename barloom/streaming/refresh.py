@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.times import DAWN_OF_TIME, bucket_number, time_bucket
+from barloom.functions.times import DAWN_OF_TIME, bucket_number, time_bucket, timeframe_width
 from barloom.operators.bars import is_complete
 from barloom.operators.history import heal_tail, latest_per_key, lookback_from, near_newest
 from barloom.operators.indicators import add_indicators, indicator_rows, resume_indicators
@@ -19,7 +20,17 @@ from barloom.operators.totals import add_earlier, total_by
 from barloom.plans.bar_tables import current_bar_table, merge_revisions
 from barloom.plans.refresh import refresh_rows_from_newest
 from barloom.plans.store import indicator_table
-from barloom.settings import BAR_KEY, INDICATORS, PRICES, SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
+from barloom.settings import (
+    BAR_KEY,
+    INDICATORS,
+    PRICES,
+    SERIES_KEY,
+    SIX_HOURS,
+    STANDARD,
+    TIMEFRAMES,
+    Periods,
+    Timeframe,
+)
 from barloom.sources import schemas
 from barloom.sources.keyed_table import REMOVED
 from barloom.storage import stage
@@ -48,15 +59,23 @@ class RefreshService(Service):
 
     Args:
         history: the bars from which to start. They are read on the job's first run only.
+        timeframes: those to serve, each with the width by which it looks back. Revisions of others are skipped.
     """
 
     feeds = {"bar_revisions": schemas.REVISIONS}
 
     def __init__(
-        self, spark: SparkSession, folder: str, history: DataFrame | None = None, periods: Periods = STANDARD
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame | None = None,
+        periods: Periods = STANDARD,
+        timeframes: Sequence[Timeframe] = TIMEFRAMES,
     ) -> None:
-        super().__init__(spark, folder, periods=periods)
+        widths = sorted((frame.label, frame.width) for frame in timeframes)
+        super().__init__(spark, folder, periods=periods, widths=widths)
         self.periods = periods
+        self.width = timeframe_width(timeframes=timeframes)
         self.bars = self.keep(current_bar_table(spark, folder, history))
         self.lookbacks = self.keyed_table("lookbacks", _LOOKBACKS, SERIES_KEY)
         self.indicators = self.keep(indicator_table(spark, folder))
@@ -64,7 +83,7 @@ class RefreshService(Service):
             self.lookbacks.start_from(self._pack(self.bars.read()))
 
     def stream(self, revisions: DataFrame) -> DataFrame:
-        return revisions.where(F.col("timeframe").isin([frame.label for frame in TIMEFRAMES]))
+        return revisions.where(self.width.isNotNull())
 
     def cycle(self, rows: DataFrame, batch: int) -> None:
         # The refresh does not read the bar table, so it need not wait for that write.
@@ -80,7 +99,7 @@ class RefreshService(Service):
         self.indicators.upsert(refreshed, batch)
 
     def result(self) -> DataFrame:
-        return _live_rows(self.indicators.read(), self.periods).select(*BAR_KEY, *INDICATORS)
+        return _live_rows(self.indicators.read(), self.periods, self.width).select(*BAR_KEY, *INDICATORS)
 
     def _update_lookbacks(self, rows: DataFrame, batch: int) -> None:
         prices = {name: F.col(name).cast("double") for name in PRICES}
@@ -91,7 +110,7 @@ class RefreshService(Service):
         self.lookbacks.upsert(self._pack(merged), batch)
 
     def _pack(self, bars: DataFrame) -> DataFrame:
-        in_lookback = near_newest(bars, self.periods)
+        in_lookback = near_newest(bars, self.periods, self.width)
         return in_lookback.groupBy(*SERIES_KEY).agg(F.collect_list(F.struct(*_LOOKBACK_BAR)).alias("bars"))
 
 
@@ -99,9 +118,14 @@ class LoggedRefreshService(RefreshService):
     """The refresh service, with a log of every value that it publishes."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, history: DataFrame | None = None, periods: Periods = STANDARD
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame | None = None,
+        periods: Periods = STANDARD,
+        timeframes: Sequence[Timeframe] = TIMEFRAMES,
     ) -> None:
-        super().__init__(spark, folder, history, periods)
+        super().__init__(spark, folder, history, periods, timeframes)
         self.log = self.log_table("log", f"cycle long, {schemas.INDICATOR_ROWS.toDDL()}", sorted_by="cycle")
 
     def publish(self, refreshed: DataFrame, batch: int) -> None:
@@ -116,7 +140,8 @@ class LoggedRefreshService(RefreshService):
         the share of its range that the refresh's short lookback allows.
         """
         present = add_indicators(self.bars.read().join(self.log.read(), SERIES_KEY, "left_semi"), self.periods)
-        in_lookback = F.col("date_time") >= lookback_from(F.max("date_time").over(BAR_SERIES.whole), self.periods)
+        newest = F.max("date_time").over(BAR_SERIES.whole)
+        in_lookback = F.col("date_time") >= lookback_from(newest, self.periods, self.width)
         healed = in_lookback & BAR_SERIES.next("date_time", self.periods.healed_bars).isNull()
         present = present.select(*BAR_KEY, healed.alias("_healed"), F.struct(*INDICATORS).alias("_now"))
         allowed = {"slowd": 100 * self.periods.tolerance, "cci3": _INDEX_NOISE, "cci9": _INDEX_NOISE}
@@ -206,7 +231,7 @@ class TickIndicatorService(Service):
 
         # A symbol's lookback starts no earlier than it would from the newest bar that this batch touched.
         newest = self.bars.last_written().groupBy("symbol").agg(F.max("date_time").alias("date_time"))
-        lookbacks = Footprint.of(newest, lookback_from("date_time", self.periods, SIX_HOURS))
+        lookbacks = Footprint.of(newest, lookback_from("date_time", self.periods, SIX_HOURS.width))
         touched = self.bars.read(lookbacks.onward("date_time")).join(newest, "symbol", "left_semi")
         self.indicators.upsert(refresh_rows_from_newest(touched, self.periods), batch)
 
@@ -233,6 +258,6 @@ def _unpack(lookbacks: DataFrame) -> DataFrame:
     return lookbacks.select(*SERIES_KEY, F.inline("bars"))
 
 
-def _live_rows(published: DataFrame, periods: Periods) -> DataFrame:
+def _live_rows(published: DataFrame, periods: Periods, width: Column | None = None) -> DataFrame:
     """The rows that a refresh keeps right. Older ones stay as they were when they left the heal window."""
-    return heal_tail(near_newest(published, periods), periods)
+    return heal_tail(near_newest(published, periods, width), periods)
