@@ -37,11 +37,10 @@ _OUTCOME = pa.struct([("shortened", pa.string()), ("removed", _SPANS)])
 def remove_repeated_units(
     docs: DataFrame,
     unit: Literal["line", "paragraph"] = "line",
-    min_words: int = 5,
     passage_words: int | None = 50,
     spans_column: str | None = "removed",
 ) -> DataFrame:
-    """Every row, with all but the earliest occurrence of each repeated unit cut from its ``text``.
+    """Every row, with all but the earliest occurrence of each repeated unit, however short, cut from its ``text``.
 
     Units compare by their words after NFC and case folding, so ASCII spacing does not matter. Earliest means in the
     document of lowest rank, and there furthest left. A text without repeats stays exactly as it is, null and empty
@@ -49,13 +48,12 @@ def remove_repeated_units(
     of each other. Other columns are carried along unchanged.
 
     Args:
-        min_words: shorter lines or paragraphs repeat by chance, so they go only as part of a repeated passage.
         passage_words: a repeated passage of so many words is cut wherever it stands, but for at most seven words at
             either end. Nothing shorter by over seven words is cut from within a unit. ``None`` cuts whole units only.
         spans_column: where to put the ``start`` and ``end`` of each cut, in code points of the original text.
             It replaces a column of that name.
     """
-    units = _Units(_BREAKS[unit], max(min_words, 1), passage_words)
+    units = _Units(_BREAKS[unit], passage_words)
     texts = docs.select(*rank_columns(), text_bytes().alias("text"))
     occurrences = texts.mapInArrow(units.list_digests, "id_rank long, text_rank long, digest binary, number int")
     earliest = occurrences.groupBy("digest").agg(F.min(F.struct(*RANK, "number")).alias("place")).select("place.*")
@@ -79,7 +77,6 @@ class _Units:
     """
 
     breaks: re.Pattern[str]
-    min_words: int
     passage_words: int | None
 
     def __post_init__(self) -> None:
@@ -109,7 +106,7 @@ class _Units:
         lines = [line.split() for line in self.breaks.split(unicodedata.normalize("NFC", text).casefold().encode())]
         hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, chain.from_iterable(lines))), "<u8")
         lengths = np.array([len(words) for words in lines])
-        units = ((np.cumsum(lengths) - lengths) << 32 | lengths)[lengths >= self.min_words]
+        units = ((np.cumsum(lengths) - lengths) << 32 | lengths)[lengths > 0]
         if self.passage_words is not None and len(hashes) >= self.passage_words:
             length = self.passage_words - _STRETCH_SPACING + 1
             picks = sliding_argmin(scramble(hashes[: 1 - length] + 3 * hashes[length - 1 :]), _STRETCH_SPACING)

@@ -23,7 +23,7 @@ def test_whole_lines_equal_brute_force(spark):
         kept = []
         for place, line in enumerate((text or "").split("\n")):
             words = tuple(unicodedata.normalize("NFC", line).casefold().split())
-            if len(words) < 5 or words not in seen:
+            if not words or words not in seen:
                 kept.append(line + "\n" * (place < (text or "").count("\n")))
             seen.add(words)
         expected[number, text] = text and "".join(kept)
@@ -31,6 +31,14 @@ def test_whole_lines_equal_brute_force(spark):
     assert ordered(found) == ordered((document[0], expected[document]) for document in documents)
 
 
+def test_short_lines_go_from_their_second_occurrence_and_blank_lines_stay(spark):
+    # The texts are made up for the test.
+    texts = ["All rights reserved.\n\nHome", "one\n\nall  rights reserved.\ntwo", "HOME\nthree\nthree\nfour"]
+    result = remove_repeated_units(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [texts[0], "one\n\ntwo", "three\nfour"]
+    assert [list(map(tuple, row.removed)) for row in result] == [[], [(5, 27)], [(0, 5), (11, 17)]]
+
+
 def test_passages_go_from_within_lines_and_shorter_repeats_stay(spark):
     rng = random.Random(3)
     passages = [prose(rng, words) for words in (*[50] * 20, 51, 300, *[42] * 5)]
