@@ -4,7 +4,8 @@ Every unit is digested, equal digests are grouped over the whole corpus, and onl
 stays. The grouping is an aggregate, so a line that a third of all documents share is reduced on the map side.
 
 A passage that is pasted into the middle of a line changes that line's digest and would slip through. So stretches
-of words that start at content-chosen places count as units too, and take the same path as the lines.
+of words that start at content-chosen places count as units too, and take the same path as the lines. The cut of a
+repeated stretch is then widened over the words on either side, as far as they agree with any earlier occurrence.
 """
 
 from __future__ import annotations
@@ -13,23 +14,28 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from barloom.llm.anchors import sliding_argmin
-from barloom.llm.batches import merge_spans, portions, run_heads, scramble
+from barloom.llm.batches import binary_array, merge_spans, portions, run_heads, scramble
 from barloom.llm.corpus import RANK, fields_of, materialize, rank_columns, text_bytes
+from barloom.llm.skew import with_group_totals
 
 _BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[^\S\n]*\n")}
 # Among any so many consecutive words, one starts a stretch.
 _STRETCH_SPACING = 8
+# So a passage reaches at most this many words beyond its outermost stretches.
+_MARGIN = _STRETCH_SPACING - 1
+_HASH_BYTES = 8
+_OCCURRENCE = "id_rank long, text_rank long, digest binary, number int"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _OUTCOME = pa.struct([("shortened", pa.string()), ("removed", _SPANS)])
 
@@ -48,27 +54,61 @@ def remove_repeated_units(
     of each other. Other columns are carried along unchanged.
 
     Args:
-        passage_words: a repeated passage of so many words is cut wherever it stands, but for at most seven words at
-            either end. Nothing shorter by over seven words is cut from within a unit. ``None`` cuts whole units only.
+        passage_words: a repeated passage of so many words is cut wherever it stands, from its first word to its last.
+            Nothing shorter by over seven words is cut from within a unit. ``None`` cuts whole units only.
         spans_column: where to put the ``start`` and ``end`` of each cut, in code points of the original text.
             It replaces a column of that name.
     """
     units = _Units(_BREAKS[unit], passage_words)
     texts = docs.select(*rank_columns(), text_bytes().alias("text"))
-    occurrences = texts.mapInArrow(units.list_digests, "id_rank long, text_rank long, digest binary, number int")
-    earliest = occurrences.groupBy("digest").agg(F.min(F.struct(*RANK, "number")).alias("place")).select("place.*")
-    staying = materialize(earliest.groupBy(*RANK).agg(F.collect_list("number").alias("staying")))
+    occurrences = texts.mapInArrow(units.list_digests, _OCCURRENCE)
+    earliest = occurrences.groupBy("digest").agg(_earliest(), F.count("*").alias("texts")).select("place.*", "texts")
+    copied = F.collect_list(F.when(F.col("texts") > 1, F.col("number"))).alias("copied")
+    staying = materialize(earliest.groupBy(*RANK).agg(F.collect_list("number").alias("staying"), copied))
+    unmatched = materialize(_unmatched_margins(texts.join(staying, list(RANK), "left"), units))
 
     carried = docs.drop(spans_column) if spans_column else docs
     rows = carried.select(F.struct("*").alias("row"), *rank_columns()).join(staying, list(RANK), "left")
+    rows = rows.join(unmatched, list(RANK), "left")
     original = F.col("row.text").cast("string")
-    cut = F.arrow_udf(lambda texts, numbers: units.cut(texts, numbers), from_arrow_type(_OUTCOME))
-    outcome = cut(F.coalesce(original, F.lit("")).cast("binary"), F.coalesce("staying", F.array()))
+    cut = F.arrow_udf(lambda texts, numbers, margins: units.cut(texts, numbers, margins), from_arrow_type(_OUTCOME))
+    outcome = cut(F.coalesce(original, F.lit("")).cast("binary"), _or_empty("staying"), _or_empty("unmatched"))
     edited = F.col("row").withField("text", F.coalesce("shortened", original)).alias("row")
     spans = [F.col("removed").alias(spans_column)] if spans_column else []
     return rows.select("row", fields_of(outcome)).select(edited, "removed").select("row.*", *spans)
 
 
+def _unmatched_margins(texts: DataFrame, units: _Units) -> DataFrame:
+    """For each text, the margin words of its repeated stretches to which no earlier occurrence reaches.
+
+    ``unmatched`` holds a stretch's number once for each such word after it, and negated for each one before it.
+    """
+    staying, copied = _or_empty("staying"), _or_empty("copied")
+    has_repeats = ~F.array_contains(staying, -F.size(staying)) | (F.size(copied) > 0)
+    involved = texts.where(has_repeats & F.lit(units.passage_words is not None))
+    involved = involved.withColumns({"staying": staying, "copied": copied})
+    occurrences = involved.mapInArrow(units.list_margins, f"{_OCCURRENCE}, margins binary")
+    # Of the occurrences with equal margins only the earliest can have unmatched words, and only if others differ.
+    variants = materialize(occurrences.groupBy("digest", "margins").agg(_earliest()))
+    rivals = with_group_totals(variants, ["digest"], "margins", {"count": F.count("*")}, having=F.col("count") > 1)
+    reaches = [
+        F.struct(F.lit(side).alias("side"), F.substring("margins", offset + 1, words * _HASH_BYTES).alias("words"))
+        for side, offset in ((-1, 0), (1, _MARGIN * _HASH_BYTES))
+        for words in range(1, _MARGIN + 1)
+    ]
+    widened = rivals.select("digest", "place.*", F.inline(F.array(*reaches)))
+    earliest = widened.groupBy("digest", "side", "words").agg(_earliest()).select("place.*", "side")
+    return earliest.groupBy(*RANK).agg(F.collect_list(F.col("side") * F.col("number")).alias("unmatched"))
+
+
+def _earliest() -> Column:
+    return F.min(F.struct(*RANK, "number")).alias("place")
+
+
+def _or_empty(numbers: str) -> Column:
+    return F.coalesce(numbers, F.array())
+
+
 @dataclass(frozen=True)
 class _Units:
     """How a text is divided. A unit is a range of words, and is known within its text by its number.
@@ -83,6 +123,10 @@ class _Units:
         if self.passage_words is not None and self.passage_words < 2 * _STRETCH_SPACING:
             raise ValueError(f"passage_words must be at least {2 * _STRETCH_SPACING}")
 
+    @property
+    def stretch_words(self) -> int:
+        return self.passage_words - _MARGIN if self.passage_words else 0
+
     def list_digests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
             firsts = [self._first_numbers(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
@@ -91,11 +135,24 @@ class _Units:
             numbers = pa.array([number for own in firsts for number in own.values()], pa.int32())
             yield owners.append_column("digest", digests).append_column("number", numbers)
 
-    def cut(self, texts: pa.Array, staying: pa.Array) -> pa.Array:
+    def list_margins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "text"):
+            found = [
+                self._margins(raw.as_py().decode(errors="replace"), staying.values.to_numpy(), copied.values.to_numpy())
+                for raw, staying, copied in zip(batch["text"], batch["staying"], batch["copied"])
+            ]
+            digests, numbers, margins = zip(*found)
+            rows = batch.select(RANK).take(np.repeat(np.arange(len(batch)), [len(own) for own in numbers]))
+            rows = rows.append_column("digest", pa.array(list(chain.from_iterable(digests)), pa.binary()))
+            rows = rows.append_column("number", pa.array(np.concatenate(numbers), pa.int32()))
+            offsets = np.arange(len(rows) + 1) * 2 * _MARGIN * _HASH_BYTES
+            yield rows.append_column("margins", binary_array(np.concatenate(margins).view(np.uint8), offsets))
+
+    def cut(self, texts: pa.Array, staying: pa.Array, unmatched: pa.Array) -> pa.Array:
         outcomes = []
-        for raw, numbers in zip(texts, staying):
+        for raw, numbers, margins in zip(texts, staying, unmatched):
             text = raw.as_py().decode(errors="replace")
-            spans = self._repeated_spans(text, numbers.values.to_numpy())
+            spans = self._repeated_spans(text, numbers.values.to_numpy(), margins.values.to_numpy())
             edges = [0, *chain.from_iterable(spans), len(text)]
             shortened = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])) if spans else None
             outcomes.append((shortened, spans))
@@ -108,7 +165,7 @@ class _Units:
         lengths = np.array([len(words) for words in lines])
         units = ((np.cumsum(lengths) - lengths) << 32 | lengths)[lengths > 0]
         if self.passage_words is not None and len(hashes) >= self.passage_words:
-            length = self.passage_words - _STRETCH_SPACING + 1
+            length = self.stretch_words
             picks = sliding_argmin(scramble(hashes[: 1 - length] + 3 * hashes[length - 1 :]), _STRETCH_SPACING)
             units = np.sort(np.append(units, picks << 32 | length))
         starts, lengths = np.divmod(units[run_heads(units)], 2**32)
@@ -116,15 +173,35 @@ class _Units:
 
     def _first_numbers(self, text: str) -> dict[bytes, int]:
         """Each distinct digest of a text, with the number of its leftmost unit."""
-        hashes, starts, ends = self._divide(text)
-        words = hashes.data
-        digests = [xxhash.xxh3_128_digest(words[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        digests = _digests(*self._divide(text))
         return dict(zip(reversed(digests), [-len(digests), *reversed(range(1, len(digests)))]))
 
-    def _repeated_spans(self, text: str, staying: np.ndarray) -> list[tuple[int, int]]:
+    def _margins(self, text: str, staying: np.ndarray, copied: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+        """The digests and numbers of the stretches that occur more than once, and the word hashes of their margins.
+
+        The words before a stretch come first, and both sides are read outwards.
+        """
+        hashes, starts, ends = self._divide(text)
+        is_repeated = np.ones(len(starts), bool)
+        is_repeated[abs(staying) - 1] = False
+        is_repeated[abs(copied) - 1] = True
+        stretches = np.flatnonzero(ends - starts == self.stretch_words)
+        digests = _digests(hashes, starts[stretches], ends[stretches])
+        # A stretch that recurs only within this text is not among the copied ones, so it is found by its digest.
+        repeated = set(compress(digests, is_repeated[stretches].tolist()))
+        chosen = [digest in repeated for digest in digests]
+        stretches, steps = stretches[chosen], np.arange(_MARGIN)
+        places = np.hstack([starts[stretches, None] - 1 - steps, ends[stretches, None] + steps])
+        return list(compress(digests, chosen)), stretches + 1, np.pad(hashes, _MARGIN)[places.ravel() + _MARGIN]
+
+    def _repeated_spans(self, text: str, staying: np.ndarray, unmatched: np.ndarray) -> list[tuple[int, int]]:
         if -len(staying) in staying:
             return []
-        starts, ends = (np.delete(edges, abs(staying) - 1) for edges in self._divide(text)[1:])
+        hashes, starts, ends = self._divide(text)
+        margins = _MARGIN * (ends - starts == self.stretch_words)
+        starts = starts - margins + np.bincount(-unmatched[unmatched < 0] - 1, minlength=len(starts))
+        ends = ends + margins - np.bincount(unmatched[unmatched > 0] - 1, minlength=len(ends))
+        starts, ends = (np.delete(edges, abs(staying) - 1).clip(0, len(hashes)) for edges in (starts, ends))
         if not len(starts):
             return []
         words, repeats = _word_spans(text), zip(*merge_spans(starts, ends - 1))
@@ -132,6 +209,11 @@ class _Units:
         return list(zip(*(edges.tolist() for edges in merge_spans(*spans.T))))
 
 
+def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    words = hashes.data
+    return [xxhash.xxh3_128_digest(words[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+
+
 def _word_spans(text: str) -> np.ndarray:
     points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
     is_space = (points == ord(" ")) | ((points >= ord("\t")) & (points <= ord("\r")))

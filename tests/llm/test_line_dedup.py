@@ -51,8 +51,19 @@ def test_passages_go_from_within_lines_and_shorter_repeats_stay(spark):
             assert row.removed == []
         else:
             ((start, end),) = row.removed
-            assert original[start:end].strip() in passage
-            assert len(original[start:end].split()) >= max(43, len(passage.split()) - 14)
+            assert original[start:end].strip() == passage
+
+
+def test_a_cut_reaches_as_far_as_any_earlier_copy_agrees(spark):
+    rng = random.Random(4)
+    texts, expected = [], []
+    for margin in [*range(1, 9)] * 3:
+        before, core, after, own = (prose(rng, words) for words in (margin, 50, margin, 57))
+        longer = f"{before} {core} {after}"
+        texts += [f"1 {core} 2", f"3 {longer} 4", f"5 {longer} 6", longer, f"{own} 7 {own} 8 {own}"]
+        expected += [f"1 {core} 2", f"3 {before} {after} 4", "5 6", "", f"{own} 7 8"]
+    result = remove_repeated_units(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == expected
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):
