@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.segments import SEQUENCE, Segments, segment_rows
@@ -19,15 +19,19 @@ _MAX_SALTS = 4_096
 _SAMPLES_PER_SALT = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may send to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, which may itself be large.
 
     The table is measured first and broadcast if it is small. Otherwise the join shuffles, and the
     busiest keys of ``rows`` are salted by ``spread_by``, a column that varies within a key.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit:
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
     hot = F.broadcast(_hot_keys(rows, key))

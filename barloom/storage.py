@@ -108,19 +108,19 @@ def write_small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str
     write_table(spark.createDataFrame(table).coalesce(1), path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, which cuts lineage and outlives any executor."""
-    return stage_together(rows.sparkSession, [rows])
+    return stage_together(rows.sparkSession, [rows], compression)
 
 
-def stage_together(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+def stage_together(spark: SparkSession, parts: Iterable[DataFrame], compression: str | None = None) -> DataFrame:
     """Stage the union of at least one part. They are computed in turn, so their number does not weigh on any plan."""
     parent, _, name = scratch_folder(spark, "stage").rpartition("/")
     scratch, scope = Folder(spark, parent), _SCOPE.get()
     if scope:
         scope.callback(scratch.remove, name)
     for part in parts:
-        part.write.parquet(scratch.child(name), mode="append")
+        part.write.parquet(scratch.child(name), mode="append", compression=compression)
     if not scope:
         scratch.remove_at_exit(name)
     return spark.read.schema(part.schema).parquet(scratch.child(name))
