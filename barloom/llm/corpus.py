@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,7 @@ from barloom.storage import stage
 RANK = ("id_rank", "text_rank")
 
 _LAST_RANK = 2**63 - 1
-_WHILE_STAGING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_or_empty() -> Column:
@@ -49,13 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps read the written table, so they survive the loss of any executor, and a job of several
     steps needs the local disk of its largest step rather than that of all together.
+
+    Freeing those files is a setting of the session, not of a write. Unless it is on anyway, it is switched on for the
+    length of the write; a query that starts beside it then frees its own files too, and gives the same result.
     """
     settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STAGING}
-    try:
-        for name, value in _WHILE_STAGING.items():
-            settings.set(name, value)
-        return stage(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
+    with ExitStack() as afterwards:
+        if settings.get(_FREE_SHUFFLE_FILES) != "true":
+            settings.set(_FREE_SHUFFLE_FILES, "true")
+            afterwards.callback(settings.set, _FREE_SHUFFLE_FILES, "false")
+        return stage(rows, compression="zstd")

@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Mapping
 
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
