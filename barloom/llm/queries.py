@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe
+from barloom.llm.boilerplate import drop_frequent_lines
+from barloom.llm.clustering import cluster_vectors
 from barloom.llm.corpus import doc_id, text_bytes, text_or_empty
 from barloom.llm.embedding_dedup import near_duplicate_vectors
 from barloom.llm.fragments import ID_BYTES
 from barloom.llm.language import identify_language, train_dictionaries
 from barloom.llm.licenses import scan_licenses
 from barloom.llm.line_dedup import remove_repeated_units
+from barloom.llm.line_index import LineIndex
+from barloom.llm.manifest import Manifest
 from barloom.llm.near_dedup import near_duplicate_classes
 from barloom.llm.packing import pack_pieces, tokenize_into_pieces
 from barloom.llm.sharding import SlotMapStore, record_size, shard_documents
@@ -34,6 +38,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -117,7 +125,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of embeddings of one label that a cosine of 0.93 or more links, and the one to keep of each."""
-    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +172,57 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_documents(spark, data_dir))
 
 
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's cluster, of 16 after three rounds, with its distance and a digest of the centroid."""
+    centroids, assigned = cluster_vectors(read_embeddings(spark, data_dir))
+    digests = F.lit(centroids.digests()).cast("array<string>")
+    return assigned.withColumn("centroid_sha256", digests[F.col("cluster")])
+
+
+def frequent_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses when those found in ten documents or more go everywhere, and what is left."""
+    docs = read_documents(spark, data_dir).select(doc_id(), "text")
+    index = LineIndex(spark, scratch_folder(spark, "line-index"))
+    index.insert(docs)
+    return drop_frequent_lines(docs, index).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2(text_bytes(), 256).alias("kept_sha256"),
+    )
+
+
+FREQUENT_LINE_DEDUP_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, dense_rank() OVER (ORDER BY doc_id, text) AS document,
+        string_split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents
+), lines AS MATERIALIZED (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM (SELECT row_id, doc_id, document, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts)
+), line_keys AS (
+    SELECT line_key, line_key <> '' AND count(DISTINCT document) >= 10 AS frequent FROM lines GROUP BY line_key
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (frequent) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT frequent), '')) AS kept_sha256
+FROM lines JOIN line_keys USING (line_key) GROUP BY row_id, doc_id
+"""
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, copy: DataFrame | None = None) -> DataFrame:
+    """Each document's place in a Merkle manifest with a tree per language, and whether ``copy`` holds it unchanged.
+
+    Without a copy, the documents are read once more and checked against their own manifest.
+    """
+    docs = read_documents(spark, data_dir)
+    manifest = Manifest.build(docs, scratch_folder(spark, "manifest"))
+    siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["left"], step["right"])))
+    return manifest.verify(docs if copy is None else copy).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 

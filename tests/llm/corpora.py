@@ -13,7 +13,8 @@ Document = tuple[int | None, str | None]
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row id_rank text_rank node root _salt weight buckets runs staying shortened removed kept score rejected n_words "
-    "ids length piece shard position first_position fingerprint content terms key0 vector space links"
+    "ids length piece shard position first_position fingerprint content terms key0 vector space links planes cluster "
+    "distance high low salt lines numbers part filter n_lines dropped leaf group tree size proof sequences _number"
 ).split()
 
 
