@@ -21,14 +21,22 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     before, and ``dropped`` holds the ``number`` and the ``line`` of each that went. They replace columns of those
     names; all others are carried along. A null or empty text is one empty line and stays as it is, and a text that
     loses all its lines becomes empty. Repeated rows each get the same result.
+
+    The documents need not be in the index. While its filters are small enough to broadcast, no text is shuffled;
+    beyond that, the texts are joined once to the numbers of their frequent lines. The result is the same.
     """
+    rule, outcome = index.rule, from_arrow_type(_OUTCOME)
     rows = docs.drop("n_lines", "dropped").select(F.struct("*").alias("row"), *rank_columns())
-    marked = rows.join(materialize(index.frequent_lines(docs)), list(RANK), "left")
     original = F.col("row.text").cast("string")
-    cut = F.arrow_udf(_cut, from_arrow_type(_OUTCOME))(F.coalesce(original, F.lit("")).cast("binary"), "numbers")
+    text = F.coalesce(original, F.lit("")).cast("binary")
+    if is_frequent := index.broadcast_test(docs):
+        cut = F.arrow_udf(lambda texts: _cut(texts, _numbers(rule.hash_lines(texts, is_frequent))), outcome)(text)
+    else:
+        rows = rows.join(materialize(index.frequent_lines(docs)).hint("merge"), list(RANK), "left")
+        cut = F.arrow_udf(_cut, outcome)(text, "numbers")
     edited = F.col("row").withField("text", _unless_null(original, F.col("kept"))).alias("row")
     dropped = F.col("dropped").cast("array<struct<number int, line string>>")
-    return marked.select("row", fields_of(cut)).select(edited, "n_lines", "dropped").select("row.*", "n_lines", dropped)
+    return rows.select("row", fields_of(cut)).select(edited, "n_lines", "dropped").select("row.*", "n_lines", dropped)
 
 
 def restore_lines(shortened: DataFrame) -> DataFrame:
@@ -44,6 +52,10 @@ def _unless_null(text: Column, replacement: Column) -> Column:
     return F.when(text.isNotNull(), replacement.cast("string"))
 
 
+def _numbers(lines: pa.ListArray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(lines.offsets, lines.values.field("number"))
+
+
 def _cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
     outcomes = []
     for text, frequent in zip(texts, numbers):

@@ -8,6 +8,7 @@ About one stranger in 10,000 is mistaken for a member; a member is never missed.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 
@@ -36,7 +37,7 @@ class CuckooFilter:
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> CuckooFilter:
-        return cls(np.frombuffer(stored, "<u2").reshape(-1, _BUCKET_SLOTS).copy())
+        return cls(_as_table(stored).copy())
 
     def to_bytes(self) -> bytes:
         return self._table.tobytes()
@@ -45,13 +46,11 @@ class CuckooFilter:
         return np.count_nonzero(self._table)
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
-        buckets, prints = self._locate(keys)
-        both = np.hstack([self._table[buckets], self._table[self._other(buckets, prints)]])
-        return (both == prints[:, None]).any(axis=1)
+        return _probe(self._table, keys, 0, len(self._table))
 
     def insert(self, keys: np.ndarray) -> bool:
         """Add an entry for each key. False means that the filter is too full, has lost entries, and must be rebuilt."""
-        buckets, prints = self._locate(keys)
+        buckets, prints = _locate(keys, len(self._table))
         dice = np.random.default_rng(0)
         for _ in range(_MAX_EVICTIONS):
             if not len(prints):
@@ -61,16 +60,16 @@ class CuckooFilter:
             slots = np.where(free.any(axis=1), free.argmax(axis=1), dice.integers(_BUCKET_SLOTS, size=len(served)))
             places = buckets[served], slots
             self._table[places], prints[served] = prints[served], self._table[places]
-            buckets[served] = self._other(buckets[served], prints[served])
+            buckets[served] = _other(buckets[served], prints[served], len(self._table))
             buckets, prints = buckets[prints != _EMPTY], prints[prints != _EMPTY]
         return not len(prints)
 
     def delete(self, keys: np.ndarray) -> None:
         """Take out one entry for each key. Only keys that were inserted may be deleted, or another's entry could go."""
-        buckets, prints = self._locate(keys)
+        buckets, prints = _locate(keys, len(self._table))
         while len(prints):
             is_here = (self._table[buckets] == prints[:, None]).any(axis=1)
-            buckets = np.where(is_here, buckets, self._other(buckets, prints))
+            buckets = np.where(is_here, buckets, _other(buckets, prints, len(self._table)))
             served = np.unique(buckets, return_index=True)[1]
             matches = self._table[buckets[served]] == prints[served, None]
             if not matches.any(axis=1).all():
@@ -78,9 +77,34 @@ class CuckooFilter:
             self._table[buckets[served], matches.argmax(axis=1)] = _EMPTY
             buckets, prints = np.delete(buckets, served), np.delete(prints, served)
 
-    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = keys.view(np.uint64)
-        return keys % len(self._table), np.maximum(keys >> 48, 1).astype(np.uint16)
 
-    def _other(self, buckets: np.ndarray, prints: np.ndarray) -> np.ndarray:
-        return buckets ^ ((scramble(prints.astype(np.uint64)) | 1) % len(self._table))
+class FilterBank:
+    """The stored filters of some ``shards`` in one array, so that keys of any shards can be looked up together."""
+
+    def __init__(self, stored: Mapping[int, bytes], shards: int) -> None:
+        empty = CuckooFilter.holding(np.empty(0, np.int64)).to_bytes()
+        tables = [_as_table(stored.get(shard, empty)) for shard in range(shards)]
+        self._table, self._sizes = np.concatenate(tables), np.array(list(map(len, tables)), np.uint64)
+        self._starts = self._sizes.cumsum() - self._sizes
+
+    def may_contain(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        return _probe(self._table, keys, self._starts[shards], self._sizes[shards])
+
+
+def _as_table(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, "<u2").reshape(-1, _BUCKET_SLOTS)
+
+
+def _probe(table: np.ndarray, keys: np.ndarray, start: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
+    buckets, prints = _locate(keys, size)
+    both = np.hstack([table[start + buckets], table[start + _other(buckets, prints, size)]])
+    return (both == prints[:, None]).any(axis=1)
+
+
+def _locate(keys: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    keys = keys.view(np.uint64)
+    return keys % size, np.maximum(keys >> 48, 1).astype(np.uint16)
+
+
+def _other(buckets: np.ndarray, prints: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    return buckets ^ ((scramble(prints.astype(np.uint64)) | 1) % size)

@@ -14,7 +14,7 @@ upwards or downwards. The parts are rows of one table, so an update takes effect
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import group_slices, per_worker, portions
 from barloom.llm.corpus import RANK, materialize, rank_columns, text_bytes
-from barloom.llm.cuckoo import CuckooFilter
+from barloom.llm.cuckoo import CuckooFilter, FilterBank
 from barloom.llm.skew import salt
 from barloom.operators.joins import broadcast_limit
 from barloom.sources.keyed_table import REMOVED, KeyedTable
@@ -34,7 +34,10 @@ from barloom.storage import Folder, staging_scope
 
 # The two halves of a key's hash. The first picks the shard, and the second the place in that shard's filter.
 KEY = ("high", "low")
+# Says for arrays of these halves which of the keys have some property.
+KeyTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_KEY_BYTES = 16
 _LINES = "lines array<struct<high long, low long, number int>>"
 _ROWS = "part string, high long, low long, keys array<struct<high long, low long>>, documents long, filter binary"
 _RULE_FILE = "rule.json"
@@ -58,26 +61,32 @@ class LineRule:
         if min(self.min_documents, self.shards) < 1 or self.min_length < 0:
             raise ValueError("min_documents and shards must be at least 1, and min_length at least 0")
 
-    def keyed_lines(self, docs: DataFrame) -> DataFrame:
-        """Each row's rank and its ``lines`` that are long enough, each as its key and its ``number`` from 0."""
-        texts = docs.select(*rank_columns(), text_bytes().alias("text"))
-        return texts.mapInArrow(self._hash_lines, f"id_rank long, text_rank long, {_LINES}")
-
     def shard(self) -> Column:
         return F.pmod("high", F.lit(self.shards)).alias("shard")
 
-    def _hash_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
-            hashes, numbers, ends = [], [], [0]
-            for text in batch["text"].to_pylist():
-                for number, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
-                    if len(key.decode(errors="replace")) >= self.min_length:
-                        hashes.append(xxhash.xxh3_128_digest(key))
-                        numbers.append(number)
-                ends.append(len(numbers))
-            halves = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
-            lines = pa.StructArray.from_arrays([*halves, np.array(numbers, np.int32)], [*KEY, "number"])
-            yield batch.select(RANK).append_column("lines", pa.ListArray.from_arrays(ends, lines))
+    def keyed_lines(self, docs: DataFrame, only: KeyTest | None = None) -> DataFrame:
+        """Each row's rank, and its ``lines`` as :meth:`hash_lines` gives them."""
+
+        def with_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in portions(batches, "text"):
+                yield batch.select(RANK).append_column("lines", self.hash_lines(batch["text"], only))
+
+        texts = docs.select(*rank_columns(), text_bytes().alias("text"))
+        return texts.mapInArrow(with_lines, f"id_rank long, text_rank long, {_LINES}")
+
+    def hash_lines(self, texts: pa.Array, only: KeyTest | None = None) -> pa.ListArray:
+        """For each text the lines that are long enough, or ``only`` some of them, as key and ``number`` from 0."""
+        hashes, numbers, ends = [], [], [0]
+        for text in texts:
+            for number, key in enumerate(map(bytes.strip, text.as_py().lower().split(b"\n"))):
+                if len(key.decode(errors="replace")) >= self.min_length:
+                    hashes.append(xxhash.xxh3_128_digest(key))
+                    numbers.append(number)
+            ends.append(len(numbers))
+        highs, lows = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
+        lines = pa.StructArray.from_arrays([highs, lows, np.array(numbers, np.int32)], [*KEY, "number"])
+        chosen = np.flatnonzero(only(highs, lows)) if only else np.arange(len(lines))
+        return pa.ListArray.from_arrays(chosen.searchsorted(ends).astype(np.int32), lines.take(chosen))
 
 
 class LineIndex:
@@ -123,27 +132,46 @@ class LineIndex:
         """The stored ``filter`` of each ``shard`` that has ever had a frequent key."""
         return self._part("filters").select(F.col("high").alias("shard"), "filter")
 
+    def broadcast_test(self, docs: DataFrame) -> KeyTest | None:
+        """Tells any task exactly which keys of these documents are frequent; ``None`` if too large to broadcast.
+
+        It consists of the filters and their mistakes. Those are found by looking up in the exact counts just the
+        keys that pass the filters, so rare lines are never shuffled.
+        """
+        stored, shards = materialize(self.filters()), self.rule.shards
+        room = broadcast_limit(self._spark) - (stored.agg(F.sum(F.length("filter"))).first()[0] or 0)
+        if room < 0:
+            return None
+        filters = per_worker(self._spark, partial(FilterBank, shards=shards), dict(stored.collect()))
+
+        def passes(highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
+            return filters().may_contain(lows, highs % shards)
+
+        suspects = self.rule.keyed_lines(docs, passes).select(F.inline("lines")).select(*KEY).distinct()
+        refuted = materialize(suspects.join(self._frequent_keys(), list(KEY), "left_anti"))
+        if refuted.count() * _KEY_BYTES > room:
+            return None
+        mistakes = per_worker(self._spark, frozenset, list(map(tuple, refuted.collect())))
+
+        def is_frequent(highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
+            found = passes(highs, lows)
+            found[found.copy()] = [key not in mistakes() for key in zip(highs[found].tolist(), lows[found].tolist())]
+            return found
+
+        return is_frequent
+
     def frequent_lines(self, docs: DataFrame) -> DataFrame:
-        """The rank of each of the documents that has frequent lines, and their ``numbers``. It need not be indexed.
+        """The rank of each of the documents that has frequent lines, and their ``numbers``, for an index of any size.
 
-        Only the keys that pass their shard's filter are looked up in the exact counts. Filters that together are small
-        enough to broadcast are asked where the texts lie, so rare lines are never shuffled. Otherwise each distinct
-        key goes to its shard once. Either way the occurrences of a key are spread over all tasks.
+        Each distinct key goes to its shard's filter once, and only those that pass are looked up in the exact counts.
+        The occurrences of a key are spread over all tasks.
         """
-        lines = self.rule.keyed_lines(docs).select(*RANK, F.inline("lines")).select("*", self.rule.shard())
-        filters = materialize(self.filters())
-        is_small = (filters.agg(F.sum(F.length("filter"))).first()[0] or 0) <= broadcast_limit(self._spark)
-        if is_small:
-            opened = per_worker(self._spark, _open_filters, {shard: bytes(own) for shard, own in filters.collect()})
-            lines = lines.mapInArrow(partial(_sift_by_all_filters, filters=opened), lines.schema)
+        lines = self.rule.keyed_lines(docs).select(*RANK, F.inline("lines"))
         lines = materialize(lines.withColumn("salt", salt(lines, *RANK)))
-
-        suspects = lines.groupBy("shard", *KEY).agg(F.collect_set("salt").alias("salt"))
-        if not is_small:
-            mixed = suspects.unionByName(filters, allowMissingColumns=True)
-            in_order = mixed.repartition("shard").sortWithinPartitions("shard", F.isnull("filter"))
-            suspects = in_order.mapInArrow(_sift_by_leading_filters, in_order.schema)
-        confirmed = suspects.join(self._frequent(self.counts()), list(KEY), "left_semi")
+        keys = lines.groupBy(*KEY).agg(F.collect_set("salt").alias("salt")).select("*", self.rule.shard())
+        by_shard = keys.unionByName(self.filters(), allowMissingColumns=True).repartition("shard")
+        suspects = by_shard.sortWithinPartitions("shard", F.isnull("filter")).mapInArrow(_sift, by_shard.schema)
+        confirmed = suspects.join(self._frequent_keys(), list(KEY), "left_semi")
         salted = confirmed.select(*KEY, F.explode("salt").alias("salt")).hint("merge")
         found = lines.join(salted, [*KEY, "salt"], "left_semi")
         return found.groupBy(*RANK).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
@@ -176,12 +204,12 @@ class LineIndex:
         overflowed = edited.where(F.isnull("filter")).select("shard")
         if overflowed.isEmpty():
             return edited
-        members = self._frequent(self.counts()).select(self.rule.shard(), "low").union(crossed)
+        members = self._frequent_keys().select(self.rule.shard(), "low").union(crossed)
         rebuilt = members.join(F.broadcast(overflowed), "shard").groupBy("shard").applyInArrow(_build, edited.schema)
         return edited.where(F.isnotnull("filter")).union(rebuilt)
 
-    def _frequent(self, counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("documents") >= self.rule.min_documents)
+    def _frequent_keys(self) -> DataFrame:
+        return self.counts().where(F.col("documents") >= self.rule.min_documents)
 
     def _part(self, name: str) -> DataFrame:
         return self._table.read(lambda rows: rows.where(F.col("part") == name))
@@ -205,29 +233,16 @@ def _edit(keys: pa.Table, old: pa.Table, step: int) -> pa.Table:
     return pa.table({"shard": old["shard"], "filter": pa.array([cuckoo.to_bytes() if fits else None], pa.binary())})
 
 
-def _open_filters(stored: Mapping[int, bytes]) -> dict[int, CuckooFilter]:
-    return {shard: CuckooFilter.from_bytes(own) for shard, own in stored.items()}
-
-
-def _sift_by_all_filters(
-    batches: Iterator[pa.RecordBatch], filters: Callable[[], Mapping[int, CuckooFilter]]
-) -> Iterator[pa.RecordBatch]:
-    return (_sift(batch.sort_by("shard"), filters()) for batch in batches if len(batch))
-
-
-def _sift_by_leading_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows that are sorted by shard, with each shard's filter before its keys."""
-    filters: dict[int, CuckooFilter] = {}
+def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that pass, from rows that are sorted by shard, with each shard's filter before its keys."""
+    current: dict[int, CuckooFilter] = {}
     for batch in filter(len, batches):
-        leading = batch.filter(batch["filter"].is_valid())
-        filters = dict(list(filters.items())[-1:])
-        filters |= _open_filters(dict(zip(leading["shard"].to_pylist(), leading["filter"].to_pylist())))
-        yield _sift(batch.filter(batch["filter"].is_null()), filters)
-
-
-def _sift(keys: pa.RecordBatch, filters: Mapping[int, CuckooFilter]) -> pa.RecordBatch:
-    shards, lows, passes = keys["shard"].to_numpy(), keys["low"].to_numpy(), np.zeros(len(keys), bool)
-    for rows in group_slices(keys, ["shard"]):
-        if (cuckoo := filters.get(shards[rows.start])) is not None:
-            passes[rows] = cuckoo.may_contain(lows[rows])
-    return keys.filter(passes)
+        shards, lows = batch["shard"].to_numpy(), batch["low"].fill_null(0).to_numpy()
+        passes = np.zeros(len(batch), bool)
+        for rows in group_slices(batch, ["shard"]):
+            shard, stored = shards[rows.start], batch["filter"][rows.start].as_py()
+            if stored:
+                current, rows = {shard: CuckooFilter.from_bytes(stored)}, slice(rows.start + 1, rows.stop)
+            if shard in current:
+                passes[rows] = current[shard].may_contain(lows[rows])
+        yield batch.filter(passes)

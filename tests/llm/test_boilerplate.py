@@ -14,6 +14,7 @@ from barloom.llm import queries
 from barloom.llm.boilerplate import drop_frequent_lines, restore_lines
 from barloom.llm.cuckoo import CuckooFilter
 from barloom.llm.line_index import LineIndex, LineRule
+from barloom.operators.joins import BROADCAST_BYTES_SETTING
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import frame, odd_documents, ordered, prose
 
@@ -113,7 +114,10 @@ def test_the_index_follows_insertions_and_deletions(spark, tmp_path):
     assert ordered(index.counts().collect()) == counts_before
 
 
-def test_a_line_that_only_the_filter_takes_for_frequent_stays(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 20])
+def test_a_line_that_only_the_filter_takes_for_frequent_stays(spark, tmp_path, broadcast_bytes):
+    spark = spark.newSession()
+    spark.conf.set(BROADCAST_BYTES_SETTING, broadcast_bytes)
     shared = [(number, "\n".join(f"shared {line}" for line in range(6))) for number in range(2)]
     documents = [*shared, (2, "\n".join(f"rare {line}" for line in range(100_000)))]
     index = LineIndex(spark, str(tmp_path), LineRule(min_documents=2, shards=1))
