@@ -69,6 +69,12 @@ def utc_text(moment: Column | str) -> Column:
     return F.concat(on_utc_clock.cast("string"), F.lit("+00:00"))
 
 
+def is_within(moment: Column | str, since: datetime | None, until: datetime | None) -> Column:
+    """Whether ``moment`` is at or after ``since`` and before ``until``. Either bound may be absent."""
+    started = as_column(moment) >= as_utc(since) if since else F.lit(True)
+    return started & (as_column(moment) < as_utc(until)) if until else started
+
+
 def timeframe_width(label: Column | str = "timeframe", timeframes: Sequence[Timeframe] = TIMEFRAMES) -> Column:
     """The bucket width of a timeframe in microseconds, or null for an unknown label."""
     return F.coalesce(*[F.when(as_column(label) == frame.label, micros(frame.width)) for frame in timeframes])

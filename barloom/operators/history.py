@@ -15,6 +15,14 @@ from barloom.operators.series import BAR_SERIES, Series
 from barloom.settings import SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
 
 
+def lookback_since(as_of: datetime, timeframes: Sequence[Timeframe], periods: Periods = STANDARD) -> datetime | None:
+    """A time that no bar of a refresh at ``as_of`` precedes, or ``None`` if the lookback outruns the calendar."""
+    try:
+        return as_utc(as_of) - (periods.lookback_buckets + 1) * max(frame.width for frame in timeframes)
+    except OverflowError:
+        return None
+
+
 def lookback_start(as_of: datetime, widths: Sequence[timedelta], periods: Periods = STANDARD) -> Column:
     """The oldest bucket of any of these widths that a refresh at ``as_of`` reads, as a constant for the scan."""
     elapsed, second = as_utc(as_of) - BUCKET_ORIGIN, timedelta(seconds=1)
@@ -39,7 +47,8 @@ def in_lookback(as_of: datetime, periods: Periods = STANDARD, timeframes: Sequen
     ]
     unknown = F.raise_error(F.concat(F.lit("no bucket width is known for the timeframe "), "timeframe"))
     is_known = F.col("timeframe").isin([frame.label for frame in timeframes])
-    return F.when(is_known, reduce(or_, per_timeframe)).otherwise(unknown)
+    # A scan takes only plain comparisons, so the cutoffs let an unknown timeframe through to the error beside them.
+    return reduce(or_, per_timeframe, ~is_known) & F.when(is_known, True).otherwise(unknown)
 
 
 def lookback_from(anchor: Column | str, periods: Periods = STANDARD, width: timedelta | Column | None = None) -> Column:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
+from barloom.plans.refresh import listed_bars_as_of, refresh_rows
 from barloom.queries import bars, indicators, jobs, steps, ticks
+from barloom.queries.snapshot import SNAPSHOT_TIME
 
 
 @pytest.fixture
@@ -44,6 +47,22 @@ def test_the_refresh_cutoff_reaches_both_scans_and_unused_prices_are_not_read(pl
     assert not re.search(r"ReadSchema:.*open", plan)
 
 
+def test_the_refresh_cutoffs_reach_the_scan_of_the_revisions(plan_of, sample):
+    plan = plan_of(lambda *_: refresh_rows(listed_bars_as_of(sample, SNAPSHOT_TIME), SNAPSHOT_TIME))
+    (pushed,) = re.findall(r"PushedFilters: .*published_at.*", plan)
+    assert pushed.count("GreaterThanOrEqual(date_time,") == 2
+
+
+def test_the_refresh_cutoffs_reach_a_long_table_and_an_unknown_timeframe_still_stops_it(plan_of, sample, tmp_path):
+    sample.bars().write.parquet(f"{tmp_path}/bars")
+    plan = plan_of(lambda spark, _: refresh_rows(spark.read.parquet(f"{tmp_path}/bars"), SNAPSHOT_TIME))
+    assert re.search(r"PushedFilters: .*", plan)[0].count("GreaterThanOrEqual(date_time,") == 2
+
+    sample.bars().where("year(date_time) = 2023").replace("6h", "2h").write.parquet(f"{tmp_path}/bars", mode="append")
+    with pytest.raises(PySparkException, match="no bucket width is known for the timeframe 2h"):
+        refresh_rows(sample.spark.read.parquet(f"{tmp_path}/bars"), SNAPSHOT_TIME).collect()
+
+
 @pytest.mark.parametrize("query", [ticks.tick_ema, ticks.tick_spike_report, ticks.tick_stochastic])
 def test_no_window_over_ticks_takes_a_whole_hot_symbol(plan_of, awkward, query):
     partitions = re.findall(r"windowspecdefinition\(([^()]*?), ts#\d+ (?:ASC|DESC)", plan_of(query, awkward))
