@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,22 @@ from barloom.operators.series import BAR_SERIES
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY, Timeframe
 
 
+def control_totals(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Figures by which two copies of a history can be reconciled, for each series and each value of ``within``.
+
+    ``price_sum`` covers all four prices. It is exact if they are decimals, and null if all are missing.
+    """
+    missing = reduce(add, [F.count_if(F.isnull(name)) for name in PRICES])
+    total = reduce(add, [F.coalesce(F.sum(name), F.lit(0)) for name in PRICES])
+    return bars.groupBy(*SERIES_KEY, *within).agg(
+        F.count("*").alias("bar_count"),
+        F.min("date_time").alias("first_bar"),
+        F.max("date_time").alias("last_bar"),
+        missing.alias("null_prices"),
+        F.when(missing < len(PRICES) * F.count("*"), total.cast("double")).alias("price_sum"),
+    )
+
+
 def store_coverage(catalog: DataFrame, bars: DataFrame, stored: DataFrame) -> DataFrame:
     """For each listed series, how the indicator table keeps up with the bars.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import zlib
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from barloom.operators import bars
 from barloom.operators.history import head_and_tail
 from barloom.operators.range_bars import cut_range_bars
-from barloom.plans import bar_tables, resampling
+from barloom.plans import audits, bar_tables, resampling
 from barloom.queries import sql_parts as sql
 from barloom.queries.snapshot import SNAPSHOT_TIME
 from barloom.settings import SIX_HOURS
 from barloom.sources.market_data import MarketData
+from barloom.sources.tiered_history import TieredHistory
 from barloom.storage import scratch_folder
 
+LIVE_SINCE = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
 
 def unify_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed instrument and timeframe, written as one long bar table with common names and types.
@@ -33,6 +37,27 @@ FROM {sql.BARS} JOIN series_catalog USING (symbol, timeframe) GROUP BY ALL
 """
 
 
+def tiered_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of each series in each tier, after the bars before 2025 went to CSV and the rest to a table.
+
+    Old bars stay readable with any tool, recent ones are found by name, and the jobs read both as one history. That
+    history is compared with the input before it is published, and the totals are taken from it. Each data folder has
+    a live table of its own, which the next run replaces.
+    """
+    table = f"live_bars_{zlib.crc32(data_dir.encode()):08x}"
+    exact = MarketData(spark, data_dir).bars(exact=True)
+    history = TieredHistory.publish(exact, scratch_folder(spark, "tiers"), table, LIVE_SINCE)
+    return audits.control_totals(history.stored(), ["tier"])
+
+
+TIERED_BAR_HISTORY_SQL = f"""
+SELECT symbol, timeframe, if(date_time < TIMESTAMPTZ '{LIVE_SINCE}', 'archive', 'live') AS tier,
+    count(*) // 4 AS bar_count, min(date_time) AS first_bar, max(date_time) AS last_bar,
+    count(*) - count(price) AS null_prices, sum(price)::DOUBLE AS price_sum
+FROM (SELECT {sql.KEY}, unnest([open, high, low, close]) AS price FROM {sql.BARS}) GROUP BY ALL
+"""
+
+
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar history without the bars that have a null or zero price.
 

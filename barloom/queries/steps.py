@@ -18,7 +18,7 @@ from barloom.sources.market_data import MarketData
 
 def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and column of the 6-hour bar table, as it is stored."""
-    return MarketData(spark, data_dir).scan(SIX_HOURS.table)
+    return MarketData(spark, data_dir).bar_table(SIX_HOURS)
 
 
 SCAN_HISTORY_SQL = "SELECT * FROM ohlc_6h"

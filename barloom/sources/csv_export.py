@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.times import utc_text
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY
+from barloom.sources.csv_tables import csv_reader, csv_writer, with_blank_symbols
 from barloom.sources.schemas import INDICATOR_ROWS
 
 _COLUMNS = [*BAR_KEY, "updated_at", *INDICATORS]
-_FORMAT = {
-    "header": True,
-    "nullValue": "",
-    "escape": '"',
-    # Symbols that differ only by padding are different instruments.
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
 
 def write_export(rows: DataFrame, folder: str, *, file_per_series: bool = False) -> None:
@@ -32,17 +24,15 @@ def write_export(rows: DataFrame, folder: str, *, file_per_series: bool = False)
     if file_per_series:
         lines = lines.withColumn("symbol", F.url_encode("symbol"))
     in_order = lines.repartition(*SERIES_KEY).sortWithinPartitions(*BAR_KEY)
-    times = {name: utc_text(name) for name in ("date_time", "updated_at")}
-    writer = in_order.withColumns(times).write.options(**_FORMAT)
-    writer.partitionBy(SERIES_KEY if file_per_series else []).csv(_export_path(folder), mode="overwrite")
+    csv_writer(in_order).partitionBy(SERIES_KEY if file_per_series else []).csv(_export_path(folder), mode="overwrite")
 
 
 def read_export(spark: SparkSession, folder: str, *, file_per_series: bool = False) -> DataFrame:
     """Read an export back with its schema. A wrong header or a damaged line is an error."""
-    reader = spark.read.schema(StructType([INDICATOR_ROWS[name] for name in _COLUMNS])).options(**_FORMAT)
-    lines = reader.csv(_export_path(folder), mode="FAILFAST", enforceSchema=False, multiLine=True)
-    symbol = F.url_decode("symbol") if file_per_series else F.col("symbol")
-    return lines.withColumn("symbol", F.coalesce(symbol, F.lit(""))).select(*_COLUMNS)
+    lines = csv_reader(spark).schema(StructType([INDICATOR_ROWS[name] for name in _COLUMNS])).csv(_export_path(folder))
+    if file_per_series:
+        lines = lines.withColumn("symbol", F.url_decode("symbol"))
+    return with_blank_symbols(lines).select(*_COLUMNS)
 
 
 def _export_path(folder: str) -> str:

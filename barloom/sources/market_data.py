@@ -1,34 +1,57 @@
-"""The input tables of a data folder."""
+"""The input tables of the jobs, wherever they are kept."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barloom.functions.times import is_within
 from barloom.operators.bars import union_series
 from barloom.settings import TIMEFRAMES, Timeframe
 from barloom.sources import schemas
+from barloom.sources.bar_history import BarHistory
+from barloom.sources.csv_tables import read_by_header
 from barloom.storage import Folder
 
 
 @dataclass(frozen=True)
 class MarketData:
-    """A folder with a Parquet file or folder ``<table>.parquet`` for each table that a job reads.
+    """The tables that a job reads. Each is taken from the first of these places that has it:
+
+    1. the table ``<namespace>.<table>`` of Spark's catalog;
+    2. the Parquet file or folder ``<folder>/<table>.parquet``;
+    3. the CSV file or folder ``<folder>/<table>.csv``, with headers.
 
     Every table is checked against its declared schema when it is opened, so a missing column stops
     the job at once instead of turning into nulls.
+
+    Attributes:
+        history: the bars of all timeframes, in place of a table for each.
     """
 
     spark: SparkSession
-    folder: str
-
-    def bars(self, *timeframes: Timeframe, exact: bool = False) -> DataFrame:
-        """The uncleaned bar history of some timeframes, or of all, as one long table."""
-        return union_series(
-            schemas.normalize_bars(self.scan(frame.table), frame, exact=exact) for frame in timeframes or TIMEFRAMES
+    folder: str | None = None
+    namespace: str | None = None
+    history: BarHistory | None = None
+
+    def bars(
+        self, *timeframes: Timeframe, exact: bool = False, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """The uncleaned bars of some timeframes, or of all, as one long table; from ``since`` to before ``until``."""
+        if self.history:
+            return self.history.bars(*timeframes, exact=exact, since=since, until=until)
+        bars = union_series(
+            schemas.normalize_bars(self.bar_table(frame), frame, exact=exact) for frame in timeframes or TIMEFRAMES
         )
+        return bars.where(is_within("date_time", since, until)) if since or until else bars
+
+    def bar_table(self, timeframe: Timeframe) -> DataFrame:
+        """Every row and column of one timeframe's own table."""
+        return self.scan(timeframe.table, schemas.bar_table(timeframe))
 
     def ticks(self) -> DataFrame:
         """The raw quote feed, with its copies and bad prices."""
@@ -65,15 +88,25 @@ class MarketData:
         """Named sets of periods, not all of them valid."""
         return self._read("indicator_settings", schemas.PROFILES)
 
-    def scan(self, table: str) -> DataFrame:
-        """Every row and column of a table, as it is stored."""
-        return self.spark.read.parquet(self.path(table))
+    def scan(self, table: str, declared: StructType = StructType()) -> DataFrame:
+        """Every row and column of a table, as it is stored. CSV stores no types, so there ``declared`` gives them."""
+        if not (read := self._reader_of(table)):
+            places = " or ".join(filter(None, [self.namespace, self.folder])) or "any place that was given"
+            raise FileNotFoundError(f"the table {table!r} is not in {places}")
+        return read(declared)
 
     def has(self, table: str) -> bool:
-        return Folder(self.spark, self.folder).has(f"{table}.parquet")
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self._reader_of(table) is not None
+
+    def _reader_of(self, table: str) -> Callable[[StructType], DataFrame] | None:
+        if self.namespace and self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
+            return lambda _: self.spark.read.table(f"{self.namespace}.{table}")
+        files = self.folder and Folder(self.spark, self.folder)
+        if files and files.has(f"{table}.parquet"):
+            return lambda _: self.spark.read.parquet(files.child(f"{table}.parquet"))
+        if files and files.has(f"{table}.csv"):
+            return lambda declared: read_by_header(self.spark, files.child(f"{table}.csv"), declared)
+        return None
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return schemas.conform(self.scan(table), schema, table)
+        return schemas.conform(self.scan(table, schema), schema, table)

@@ -35,6 +35,7 @@ _READING = {**_BAR_KEY, **_STORED_VALUES}
 
 BAR_KEY_COLUMNS = "symbol string, timeframe string, date_time timestamp"
 TICKS = _table(seq=_LONG, symbol=_TEXT, ts=_TIME, price=_DOUBLE, received_at=_TIME)
+EXACT_BARS = _table(**_BAR_KEY, **dict.fromkeys(PRICES, EXACT_PRICE))
 REVISIONS = _table(revision=_LONG, **_BAR_KEY, **dict.fromkeys(PRICES, EXACT_PRICE), published_at=_TIME)
 CURRENT_BARS = _table(**_BAR_KEY, **dict.fromkeys(PRICES, _DOUBLE), revision=_LONG)
 INDICATOR_ROWS = _table(**_READING)
@@ -70,6 +71,16 @@ def conform(source: DataFrame, schema: StructType, name: str = "the source") ->
     return source.selectExpr(*columns)
 
 
+def bar_table(timeframe: Timeframe) -> StructType:
+    """The declared columns of the table that holds one timeframe."""
+    return _table(**{"symbol": _TEXT, timeframe.bucket_column: _TIME}, **dict.fromkeys(PRICES, EXACT_PRICE))
+
+
+def conform_bars(source: DataFrame, name: str, *, exact: bool = False) -> DataFrame:
+    """Like :func:`normalize_bars`, for a source that is in the long form already."""
+    return _with_prices(source, _BAR_KEY, PRICES, name, exact)
+
+
 def normalize_bars(
     source: DataFrame,
     timeframe: Timeframe,
@@ -88,14 +99,17 @@ def normalize_bars(
     if symbol is not None:
         source = source.withColumn("symbol", F.lit(symbol))
     keys = {"symbol": _TEXT, timeframe.bucket_column: _TIME}
-    kinds = {field.name.lower(): field.dataType for field in source.schema}
-    values = PRICES + [name for name in kinds if keep_other_columns and name not in [*keys, *PRICES]]
-    declared = _table(**keys, **dict.fromkeys(values, EXACT_PRICE if exact else _DOUBLE))
-    bars = conform(source, declared, timeframe.table)
-
-    changed = {name: finite(name) for name in values if not exact and not isinstance(kinds[name], DecimalType)}
-    changed |= {"timeframe": F.lit(timeframe.label), "date_time": F.col(timeframe.bucket_column)}
-    return bars.withColumns(changed).select(*BAR_KEY, *values)
+    others = [name for name in map(str.lower, source.columns) if keep_other_columns and name not in [*keys, *PRICES]]
+    bars = _with_prices(source, keys, PRICES + others, timeframe.table, exact)
+    labelled = bars.withColumns({"timeframe": F.lit(timeframe.label), "date_time": F.col(timeframe.bucket_column)})
+    return labelled.select(*BAR_KEY, *PRICES, *others)
+
+
+def _with_prices(source: DataFrame, keys: dict[str, DataType], prices: list[str], name: str, exact: bool) -> DataFrame:
+    bars = conform(source, _table(**keys, **dict.fromkeys(prices, EXACT_PRICE if exact else _DOUBLE)), name)
+    decimals = {field.name.lower() for field in source.schema if isinstance(field.dataType, DecimalType)}
+    unchecked = {price: finite(price) for price in prices if not exact and price not in decimals}
+    return bars.withColumns(unchecked) if unchecked else bars
 
 
 def _convert(field: StructField, kind: DataType) -> str:

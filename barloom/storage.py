@@ -7,9 +7,9 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 import pyarrow as pa
@@ -29,6 +29,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -108,30 +113,36 @@ def write_small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str
     write_table(spark.createDataFrame(table).coalesce(1), path)
 
 
-def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, which cuts lineage and outlives any executor."""
-    return stage_together(rows.sparkSession, [rows], compression)
+    return stage_together(rows.sparkSession, [rows], compression, partition_by)
 
 
-def stage_together(spark: SparkSession, parts: Iterable[DataFrame], compression: str | None = None) -> DataFrame:
+def stage_together(
+    spark: SparkSession, parts: Iterable[DataFrame], compression: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Stage the union of at least one part. They are computed in turn, so their number does not weigh on any plan."""
     parent, _, name = scratch_folder(spark, "stage").rpartition("/")
     scratch, scope = Folder(spark, parent), _SCOPE.get()
     if scope:
         scope.callback(scratch.remove, name)
     for part in parts:
-        part.write.parquet(scratch.child(name), mode="append", compression=compression)
+        part.write.parquet(scratch.child(name), "append", list(partition_by) or None, compression)
     if not scope:
         scratch.remove_at_exit(name)
     return spark.read.schema(part.schema).parquet(scratch.child(name))
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
-    """Remove what is staged within the block at its end, where it would otherwise stay until the process ends."""
+def staging_scope() -> Iterator[Callable]:
+    """Remove what is staged within the block at its end, where it would otherwise stay until the process ends.
+
+    The block gets a function ``outside``, so that ``outside(stage, rows)`` can stage a result that is to outlast it.
+    """
+    outside = copy_context()
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
-        yield
+        yield outside.run
 
 
 @cache
