@@ -16,11 +16,11 @@ from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import price_bars, widen_bars
 from barloom.operators.series import SYMBOL_BARS
 from barloom.plans.resampling import minute_bars
+from barloom.plans.store import IndicatorStore
 from barloom.settings import BAR_KEY, SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
 from barloom.sources.csv_export import read_export, write_export
 from barloom.sources.database import Database
 from barloom.sources.database_tables import read_listed_bars
-from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.storage import stage
 
@@ -60,14 +60,14 @@ def export_database_backfill(
 
 
 def repair_store(
-    data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
+    data: MarketData, store: IndicatorStore, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> None:
     """Upsert the whole history, which fills the holes and corrects the stale rows that refreshes leave."""
     store.upsert(backfill_rows(data.bars(), run_time, periods))
 
 
 def repair_revised(
-    data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
+    data: MarketData, store: IndicatorStore, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> None:
     """Upsert only the part of the backfill that the bar revisions affect, with those revisions applied."""
     history, revisions = data.bars(), data.revisions()
@@ -77,7 +77,7 @@ def repair_revised(
 
 
 def backfill_from_ticks(
-    data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
+    data: MarketData, store: IndicatorStore, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> None:
     """Go from raw quotes to the indicators of both timeframes, reading the quotes once."""
     narrow = price_bars(usable_ticks(data.ticks()), SIX_HOURS.width)

@@ -12,15 +12,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import as_utc
+from barloom.functions.times import as_utc, is_within
 from barloom.operators.bars import clean_bars, union_series
-from barloom.operators.history import heal_tail, in_lookback, latest_per_key, lookback_from, near_newest, newest_rows
+from barloom.operators.history import (
+    heal_tail,
+    in_lookback,
+    latest_per_key,
+    lookback_from,
+    lookback_since,
+    near_newest,
+    newest_rows,
+)
 from barloom.operators.indicators import add_indicators, add_stochastic, indicator_rows
+from barloom.plans.store import IndicatorStore
 from barloom.settings import BAR_KEY, INDICATORS, PRICES, SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
 from barloom.sources.catalog import listed_timeframes
 from barloom.sources.database import Database
 from barloom.sources.database_tables import publish_indicators, publish_to_listed_tables, read_listed_bars
-from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.storage import stage
 
@@ -56,21 +64,29 @@ def refresh_rows_by_count(bars: DataFrame, run_time: datetime | None = None, per
 
 def run_refresh(
     data: MarketData,
-    store: KeyedTable,
+    store: IndicatorStore,
     as_of: datetime | None = None,
     periods: Periods = STANDARD,
     timeframes: Sequence[Timeframe] = TIMEFRAMES,
 ) -> None:
     """Refresh every series of these timeframes in the catalog. All of them take effect together or not at all."""
-    listed = data.bars(*timeframes).join(data.catalog(), SERIES_KEY, "left_semi")
-    store.upsert(refresh_rows(listed, as_of, periods, timeframes))
+    as_of = as_utc(as_of)
+    recent = data.bars(*timeframes, since=lookback_since(as_of, timeframes, periods))
+    store.upsert(refresh_rows(recent.join(data.catalog(), SERIES_KEY, "left_semi"), as_of, periods, timeframes))
+
 
+def listed_bars_as_of(
+    data: MarketData, as_of: datetime, timeframes: Sequence[Timeframe] = TIMEFRAMES, periods: Periods | None = None
+) -> DataFrame:
+    """The catalog's bars of these timeframes, each at its highest revision that was published by ``as_of``, if any.
 
-def listed_bars_as_of(data: MarketData, as_of: datetime, timeframes: Sequence[Timeframe] = TIMEFRAMES) -> DataFrame:
-    """The catalog's bars of these timeframes, each at its highest revision that was published by ``as_of``, if any."""
-    bars = data.bars(*timeframes)
+    Args:
+        periods: leave out the bars that are too old for a refresh with these, so that older months are not opened.
+    """
+    since = periods and lookback_since(as_of, timeframes, periods)
+    bars = data.bars(*timeframes, since=since)
     if data.has("bar_revisions"):
-        wanted = F.col("timeframe").isin([frame.label for frame in timeframes])
+        wanted = F.col("timeframe").isin([frame.label for frame in timeframes]) & is_within("date_time", since, None)
         revisions = data.revisions().where(wanted & (F.col("published_at") <= as_utc(as_of)))
         bars = latest_per_key(union_series([bars, revisions]), BAR_KEY, "revision").select(*BAR_KEY, *PRICES)
     return bars.join(data.catalog(), SERIES_KEY, "left_semi")
@@ -100,7 +116,7 @@ def refresh_database(
 
 
 def run_catch_up(
-    data: MarketData, store: KeyedTable, run_time: datetime | None = None, periods: Periods = STANDARD
+    data: MarketData, store: IndicatorStore, run_time: datetime | None = None, periods: Periods = STANDARD
 ) -> DataFrame:
     """After an outage, write every bar from each series' newest stored row on, and return these rows.
 

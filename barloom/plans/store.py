@@ -7,27 +7,35 @@ from pyspark.sql import functions as F
 
 from barloom.operators.history import latest_per_key
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY
+from barloom.sources.daily_table import DailyTable
 from barloom.sources.database import Database
 from barloom.sources.database_tables import publish_indicators, read_indicators
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.sources.schemas import INDICATOR_ROWS
 
+IndicatorStore = KeyedTable | DailyTable
+
 
 def indicator_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The indicator table kept under ``folder``."""
     return KeyedTable(spark, f"{folder}/indicators", INDICATOR_ROWS, BAR_KEY)
 
 
-def open_store(data: MarketData, folder: str) -> KeyedTable:
-    """The indicator table under ``folder``. On first use it takes over the data's stored indicators, if any."""
-    store = indicator_table(data.spark, folder)
+def daily_indicator_table(spark: SparkSession, folder: str) -> DailyTable:
+    """The indicator table under ``folder`` that is divided by the bars' days."""
+    return DailyTable(spark, f"{folder}/daily_indicators", INDICATOR_ROWS, BAR_KEY, compared=INDICATORS)
+
+
+def open_store(data: MarketData, folder: str, *, by_day: bool = False) -> IndicatorStore:
+    """One of the two indicator tables under ``folder``. On first use it takes over the stored indicators, if any."""
+    store = (daily_indicator_table if by_day else indicator_table)(data.spark, folder)
     if not store.exists and data.has("stored_indicators"):
         store.start_from(data.stored_indicators())
     return store
 
 
-def apply_writes(store: KeyedTable, writes: DataFrame) -> None:
+def apply_writes(store: IndicatorStore, writes: DataFrame) -> None:
     """Upsert each bar's newest write. It wins unconditionally, even with nulls or an older ``updated_at``."""
     store.upsert(latest_per_key(writes, BAR_KEY, "write_id"))
 

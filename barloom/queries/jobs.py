@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans.backfill import backfill_from_ticks, backfill_rows, export_backfill, repair_revised, repair_store
 from barloom.plans.catalog_refresh import refresh_targets
+from barloom.plans.daily_loads import apply_daily_loads, load_ledger
 from barloom.plans.profiles import load_profiles, refresh_profiles
 from barloom.plans.refresh import (
     compare_with_backfill,
@@ -277,6 +278,40 @@ def upsert_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_INDICATORS_SQL = _upserted(sql.latest("indicator_writes", "write_id"))
 
 
+def indicator_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily load of writes inserted, changed and left unchanged on each day of the indicator table.
+
+    The table is divided by the bars' days, and a load opens and rewrites only the days that it writes to. So one late
+    write costs one day, however long the history is. The ledger changes together with the table, and is read back.
+    """
+    data = MarketData(spark, data_dir)
+    table = open_store(data, scratch_folder(spark, "store"), by_day=True)
+    apply_daily_loads(table, data.indicator_writes())
+    return load_ledger(table)
+
+
+# Every state of every bar stands in one list, the stored one first, with the day of its load.
+INDICATOR_LOAD_LEDGER_SQL = f"""
+WITH loaded AS (
+    SELECT {sql.READINGS}, {sql.utc_date("updated_at")} AS load_date FROM indicator_writes
+    QUALIFY row_number() OVER (PARTITION BY {sql.KEY}, load_date ORDER BY write_id DESC) = 1
+), states AS MATERIALIZED (
+    SELECT load_date, {sql.utc_date("date_time")} AS bar_date, row_number() OVER w = 1 AS is_first,
+        (slowd IS DISTINCT FROM lag(slowd) OVER w) OR (cci3 IS DISTINCT FROM lag(cci3) OVER w)
+            OR (cci9 IS DISTINCT FROM lag(cci9) OVER w) AS differs
+    FROM (FROM loaded UNION ALL BY NAME SELECT {sql.READINGS} FROM stored_indicators)
+    WINDOW w AS (PARTITION BY {sql.KEY} ORDER BY load_date NULLS FIRST)
+), counted AS (
+    SELECT load_date, bar_date, count(*) FILTER (is_first) AS inserted,
+        count(*) FILTER (NOT is_first AND differs) AS changed, count(*) FILTER (NOT (is_first OR differs)) AS unchanged
+    FROM states WHERE load_date IS NOT NULL GROUP BY ALL)
+SELECT *, (
+    SELECT count(*) FROM states s
+    WHERE is_first AND s.bar_date = c.bar_date AND (s.load_date IS NULL OR s.load_date <= c.load_date)) AS rows_after
+FROM counted c
+"""
+
+
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same upsert into a relational database, summarized per series as read back from it.
 

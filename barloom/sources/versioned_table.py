@@ -170,7 +170,7 @@ def unused_paths(spark: SparkSession, path: str, kept_versions: int = _KEPT_VERS
     def folders_of(versions: list[str]) -> set[str]:
         return {folder for name in versions for folder in _Version(**json.loads(files.read_text(name))).folders}
 
-    unused = folders_of(older).intersection(data.names()) - folders_of(kept)
+    unused = filter(data.has, folders_of(older) - folders_of(kept))
     return [*map(data.child, sorted(unused)), *map(files.child, older)]
 
 
