@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans import signals
 from barloom.plans.backtest import backtest
+from barloom.plans.portfolios import weekly_portfolios
 from barloom.queries import sql_parts as sql
-from barloom.settings import STANDARD
+from barloom.settings import DAILY, STANDARD
 from barloom.sources.market_data import MarketData
 
 
@@ -179,3 +180,33 @@ FROM (
         product(exit_price / entry_price) OVER (PARTITION BY symbol, timeframe ORDER BY entry_time) AS equity
     FROM trades)
 """
+
+
+def ranked_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five equally weighted portfolios, into which the daily Slow %D sorts the whole market anew each week.
+
+    If the reading says anything about the coming week, the gains of the first and the fifth drift apart. The turnover
+    shows how much trading it would take to follow them.
+    """
+    return weekly_portfolios(MarketData(spark, data_dir).bars(DAILY)).withColumnRenamed("portfolio", "quintile")
+
+
+RANKED_PORTFOLIOS_SQL = f"""
+WITH week_ends AS MATERIALIZED (
+    SELECT symbol, date_trunc('week', {sql.utc_date("date_time")})::DATE AS week_start, slowd, close::DOUBLE AS price
+    FROM {sql.with_slowd(f"(FROM {sql.BARS_1D} WHERE {sql.POSITIVE})")}
+    QUALIFY row_number() OVER (PARTITION BY symbol, week_start ORDER BY date_time DESC) = 1
+), ranked AS (
+    SELECT *, (1 + 5 * (row_number() OVER (w ORDER BY round(slowd, 6), symbol) - 1) // count(*) OVER w)::INT AS quintile
+    FROM week_ends WHERE slowd IS NOT NULL WINDOW w AS (PARTITION BY week_start) QUALIFY count(*) OVER w >= 5
+), held AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY week_start) AS turn FROM ranked
+), weeks AS (
+    SELECT h.week_start, h.quintile, count(*) AS members, avg(coalesce(n.price / h.price - 1, 0)) AS gain,
+        avg(if(h.turn > 1, (p.symbol IS NULL)::INT, NULL)) AS turnover
+    FROM held h
+    LEFT JOIN week_ends n ON n.symbol = h.symbol AND n.week_start = h.week_start + 7
+    LEFT JOIN held p ON p.symbol = h.symbol AND p.quintile = h.quintile AND p.turn = h.turn - 1
+    GROUP BY ALL)
+SELECT *, product(1 + gain) OVER (PARTITION BY quintile ORDER BY week_start) AS equity FROM weeks
+"""
