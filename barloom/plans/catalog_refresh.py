@@ -17,8 +17,9 @@ from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import price_bars, widen_bars
 from barloom.operators.series import Series
 from barloom.settings import INDICATORS, SERIES_KEY, STANDARD, TARGET_KEY, Periods, Timeframe
-from barloom.sources.catalog import in_pages, split_contested, with_width
+from barloom.sources.catalog import in_pages, only_symbol, split_contested, with_width
 from barloom.sources.database import Database, checked_name
+from barloom.sources.database_tables import read_bar_table
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.market_data import MarketData
 from barloom.sources.schemas import SchemaError, normalize_bars
@@ -27,7 +28,7 @@ from barloom.storage import stage, stage_together
 
 _LOG = logging.getLogger(__name__)
 _MICROSECOND = timedelta(microseconds=1)
-_SOURCE = ["source_table", "bucket_column"]
+_SOURCE = ["origin", "source_table", "bucket_column"]
 _TARGET_BARS = Series(TARGET_KEY, ["date_time"])
 
 
@@ -41,18 +42,19 @@ def refresh_targets(
     table, bucket column or width that cannot be used stops the job before it writes.
 
     Args:
-        place: the database, or else the folder, in which the targets are kept.
+        place: the database, or else the folder, in which the targets are kept. A bar table that this database holds,
+            as ``<schema_name>.<source_table>``, is read from there and not from ``data``.
     """
-    as_of = as_utc(as_of)
+    as_of, database = as_utc(as_of), place if isinstance(place, Database) else None
     listed, contested = split_contested(data.catalog())
     for schema_name, table, rows in contested.toLocalIterator():
         _LOG.warning("%s.%s is left out, because %d differing catalog rows name it", schema_name, table, rows)
-    listed = stage(with_width(listed))
-    tables = DatabaseTargets(place, listed) if isinstance(place, Database) else FolderTargets(data.spark, place)
+    listed = stage(_with_origin(with_width(listed), database))
+    tables = DatabaseTargets(database, listed) if database else FolderTargets(data.spark, place)
     if listed.isEmpty():
         return tables
 
-    computed = add_indicators(_recent_bars(data, listed, as_of, periods), periods, _TARGET_BARS)
+    computed = add_indicators(_recent_bars(data, database, listed, as_of, periods), periods, _TARGET_BARS)
     newest = heal_tail(computed, periods, _TARGET_BARS)
     if data.has("stored_indicators"):
         tables.start_from(finite_indicators(data.stored_indicators()).join(listed, SERIES_KEY))
@@ -83,24 +85,37 @@ def refresh_from_ticks(
     store.upsert(indicator_rows(heal_tail(without_flat_indexes(computed, periods), periods), as_of))
 
 
-def _recent_bars(data: MarketData, listed: DataFrame, as_of: datetime, periods: Periods) -> DataFrame:
+def _with_origin(listed: DataFrame, database: Database | None) -> DataFrame:
+    """Add each row's ``origin``: the name of its bar table in the database, or empty text if there is none."""
+    if not database:
+        return listed.withColumn("origin", F.lit(""))
+    qualified = F.concat_ws(".", "schema_name", "source_table")
+    held = [(name,) for (name,) in listed.select(qualified).distinct().toLocalIterator() if database.has_table(name)]
+    origins = listed.sparkSession.createDataFrame(held, "origin string")
+    return listed.join(origins, qualified == F.col("origin"), "left").fillna("", ["origin"])
+
+
+def _recent_bars(
+    data: MarketData, database: Database | None, listed: DataFrame, as_of: datetime, periods: Periods
+) -> DataFrame:
     """Each target's bars in its own lookback. A source is scanned once, however many targets it feeds."""
 
     def read(source: Row) -> DataFrame:
-        table, widths = source.source_table, [width * _MICROSECOND for width in source.widths]
-        bars = _source_bars(data, Timeframe(table, max(widths), table, source.bucket_column.lower()))
+        table, widths = source.origin or source.source_table, [width * _MICROSECOND for width in source.widths]
+        frame = Timeframe(table, max(widths), checked_name(table), source.bucket_column.lower())
+        bars = read_bar_table(database, frame, source.only_symbol) if source.origin else _source_bars(data, frame)
         recent = bars.where(F.col("date_time") >= lookback_start(as_of, widths, periods))
         return recent.drop("timeframe").withColumns({name: F.lit(source[name]) for name in _SOURCE})
 
-    sources = listed.groupBy(*_SOURCE).agg(F.collect_set("width").alias("widths"))
+    sources = listed.groupBy(*_SOURCE).agg(F.collect_set("width").alias("widths"), only_symbol())
     bars = stage_together(data.spark, in_pages(sources, read)).join(listed, ["symbol", *_SOURCE])
     return bars.where(in_lookback_of_width(as_of, F.col("width"), periods))
 
 
 def _source_bars(data: MarketData, frame: Timeframe) -> DataFrame:
-    if not data.has(checked_name(frame.table)):
-        raise SchemaError(f"the catalog names the source table {frame.table!r}, which is not in {data.folder}")
-    source, time_types = data.scan(frame.table), (TimestampType, TimestampNTZType, DateType)
+    if not data.has(frame.table):
+        raise SchemaError(f"the catalog names the source table {frame.table!r}, which is not among the input tables")
+    source, time_types = data.bar_table(frame), (TimestampType, TimestampNTZType, DateType)
     times = [column.name.lower() for column in source.schema if isinstance(column.dataType, time_types)]
     if frame.bucket_column not in times:
         raise SchemaError(f"the bucket column {frame.bucket_column!r} is not among the times {times} of {frame.table}")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from datetime import timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.functions.times import micros
@@ -53,6 +53,11 @@ def split_contested(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(contested, TARGET_KEY, "left_anti"), contested
 
 
+def only_symbol() -> Column:
+    """An aggregate over catalog rows: their symbol if all have the same, and otherwise null."""
+    return F.when(F.min("symbol") == F.max("symbol"), F.min("symbol")).alias("only_symbol")
+
+
 def in_pages(tables: DataFrame, read: Callable[[Row], DataFrame]) -> Iterator[DataFrame]:
     """``read`` each of any number of listed tables, and unite them a page at a time."""
     return (union_series(map(read, page)) for page in batched(tables.toLocalIterator(), _TABLES_PER_PAGE))

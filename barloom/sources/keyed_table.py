@@ -42,14 +42,7 @@ class KeyedTable(VersionedTable):
         self._ranked_by = ranked_by
 
     def read(self, only: Selection | None = None) -> DataFrame:
-        base, changes = self._current.base, self._current.changes
-        if not changes:
-            return self._scan([base] if base else [], self.schema, only)
-        written = self._scan_changes(changes, only)
-        changed = self._present(self._winners(written, changes))
-        if not base:
-            return changed
-        return changed.unionByName(self._scan([base], self.schema, only).join(written, self.key, "left_anti"))
+        return self._overlay(self._current.base, only)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest upsert, read back, so that a job need not compute them twice."""
@@ -86,6 +79,17 @@ class KeyedTable(VersionedTable):
         else:
             self._publish(base=self._write(self.read().repartitionByRange(*layout)), changes={})
 
+    def _overlay(self, base: str | None, only: Selection | None) -> DataFrame:
+        """The rows of the folder ``base``, if any, with all changes laid over them."""
+        changes = self._current.changes
+        if not changes:
+            return self._scan([base] if base else [], self.schema, only)
+        written = self._scan_changes(changes, only)
+        changed = self._present(self._winners(written, changes))
+        if not base:
+            return changed
+        return changed.unionByName(self._scan([base], self.schema, only).join(written, self.key, "left_anti"))
+
     def _combine(self, folders: Collection[str]) -> DataFrame:
         return self._winners(self._scan_changes(folders), folders)
 

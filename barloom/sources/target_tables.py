@@ -13,19 +13,35 @@ from barloom.settings import TARGET_KEY
 from barloom.sources.catalog import in_pages
 from barloom.sources.database import Database
 from barloom.sources.database_tables import publish_to_listed_tables
-from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.keyed_table import REMOVED, KeyedTable
 from barloom.sources.schemas import TARGET_ROWS, conform
 from barloom.storage import stage_together
 
 
 class FolderTargets(KeyedTable):
-    """Each write gives every target a Parquet folder of its own, and one version file publishes them all."""
+    """Every target has a Parquet folder of its own, and one version file publishes them all.
+
+    A cycle has only three rows for each target. It writes them to a few shared files, sorted by target, which readers
+    lay over the folders; :meth:`compact` moves them in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, f"{folder}/targets", TARGET_ROWS, [*TARGET_KEY, "date_time"])
 
+    def read_target(self, schema_name: str, target_table: str) -> DataFrame:
+        """The rows of one target. Its folder is found by name, so those of the others are not even listed."""
+
+        def own_rows(rows: DataFrame) -> DataFrame:
+            return rows.where((F.col("schema_name") == schema_name) & (F.col("target_table") == target_table))
+
+        (name,) = self._spark.range(1).select(_folder_name(F.lit(schema_name), F.lit(target_table))).first()
+        folder = f"{self._current.base}/table={name}"
+        return self._overlay(folder if self._data.has(folder) else None, own_rows)
+
     def _laid_out(self, rows: DataFrame) -> DataFrameWriter:
-        by_table = spread(rows.withColumn("table", _folder_name()), "table")
+        if REMOVED in rows.columns:
+            return rows.sortWithinPartitions(*self.key).write
+        by_table = spread(rows.withColumn("table", _folder_name(*TARGET_KEY)), "table")
         return by_table.sortWithinPartitions("table", "date_time").write.partitionBy("table")
 
 
@@ -57,7 +73,7 @@ class DatabaseTargets:
 TargetTables = FolderTargets | DatabaseTargets
 
 
-def _folder_name() -> Column:
+def _folder_name(*target: Column | str) -> Column:
     """``<schema_name>.<target_table>``, or a digest of the two where a file system might refuse that."""
-    name = F.concat_ws(".", *TARGET_KEY)
-    return F.when(name.rlike(r"\A\w{1,100}\.\w{1,100}\z"), name).otherwise(F.sha1(F.to_json(F.array(*TARGET_KEY))))
+    name = F.concat_ws(".", *target)
+    return F.when(name.rlike(r"\A\w{1,100}\.\w{1,100}\z"), name).otherwise(F.sha1(F.to_json(F.array(*target))))

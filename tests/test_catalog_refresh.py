@@ -56,6 +56,7 @@ def test_targets_keep_old_rows_and_a_second_run_changes_nothing(spark, tmp_path,
 def test_each_target_has_its_own_files_and_a_failed_write_changes_none(spark, tmp_path):
     data = market(spark, tmp_path, [listing("one"), listing("two")])
     tables = refresh_targets(data, str(tmp_path), bucket(11))
+    tables.compact()
     before = tables.read()
     assert {Path(file).parent.name for file in before.inputFiles()} == {"table=desk.one", "table=desk.two"}
 
@@ -65,6 +66,30 @@ def test_each_target_has_its_own_files_and_a_failed_write_changes_none(spark, tm
     assert tuples(FolderTargets(spark, str(tmp_path)).read()) == tuples(before)
 
 
+def test_a_cycle_adds_no_file_per_target_and_one_target_is_read_by_its_path(spark, tmp_path):
+    names = [*(f"t{number}" for number in range(20)), "odd/name"]
+    data = market(spark, tmp_path, [*map(listing, names), listing("idle", "B")])
+    refresh_targets(data, str(tmp_path), bucket(10))
+    files = set(tmp_path.glob("targets/**/*.parquet"))
+    tables = refresh_targets(data, str(tmp_path), bucket(11))
+    assert len(set(tmp_path.glob("targets/**/*.parquet")) - files) == 1
+
+    for name in ("t7", "odd/name"):
+        own = tables.read_target("desk", name)
+        assert column(own, "updated_at") == [START, *[bucket(11)] * 3] and set(column(own, "target_table")) == {name}
+        assert sum("table=" in file for file in own.inputFiles()) == 1
+    assert tables.read_target("desk", "idle").isEmpty()
+
+
+def test_bar_tables_that_the_database_holds_are_read_from_there(spark, tmp_path):
+    data = market(spark, tmp_path, [listing("filed"), listing("held", "B", source="own_bars")])
+    own_bars = data.scan("ohlc_6h").where(F.col("bucket_6h") < bucket(11)).drop("symbol")
+    with configured_or_embedded(spark) as database:
+        database.load(own_bars, "desk.own_bars")
+        written = refresh_targets(data, database, bucket(11)).read().where("target_table = 'held'")
+        assert column(written, "slowd") == pytest.approx(WORKED_SLOWD[-4:-1], abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("fault", "message"),
     [
