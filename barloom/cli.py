@@ -7,18 +7,22 @@ import logging
 import socket
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from barloom.plans import backfill, bar_tables, catalog_refresh, feed, refresh, store
+from barloom.functions.times import as_utc
+from barloom.plans import backfill, bar_tables, catalog_refresh, daily_loads, feed, refresh, store
 from barloom.queries import all_queries
 from barloom.session import build_session
 from barloom.settings import TIMEFRAMES, Periods
+from barloom.sources.bar_history import BarHistory, CsvHistory, TableHistory
 from barloom.sources.catalog import listed_timeframes
 from barloom.sources.database import Database, configured_database, session_options
 from barloom.sources.market_data import MarketData
+from barloom.sources.target_tables import FolderTargets
+from barloom.sources.tiered_history import TieredHistory, replaced_runs
 from barloom.sources.versioned_table import unused_paths
 from barloom.storage import Folder, write_table
 from barloom.streaming.monitors import PublishLagService, ZoneAlertService
@@ -36,7 +40,19 @@ class Run(argparse.Namespace):
 
     @property
     def market(self) -> MarketData:
-        return MarketData(self.spark, self.data)
+        return MarketData(self.spark, self.data, self.namespace, self.history)
+
+    @property
+    def history(self) -> BarHistory | None:
+        if self.bars_tiers:
+            return TieredHistory.open(self.spark, self.bars_tiers)
+        if self.bars_csv:
+            return CsvHistory(self.spark, self.bars_csv)
+        return TableHistory(self.spark, self.bars_table) if self.bars_table else None
+
+    @property
+    def indicators(self) -> store.IndicatorStore:
+        return store.open_store(self.market, self.output, by_day=self.by_day)
 
     @property
     def periods(self) -> Periods:
@@ -65,12 +81,12 @@ def run_backfill_database(run: Run) -> None:
 
 def run_repair(run: Run) -> None:
     """Compute all indicator history and upsert it into the indicator table."""
-    backfill.repair_store(run.market, store.open_store(run.market, run.output), run.as_of, run.periods)
+    backfill.repair_store(run.market, run.indicators, run.as_of, run.periods)
 
 
 def run_repair_revised(run: Run) -> None:
     """Upsert the indicator history of each revised series, from its oldest revised bar on."""
-    backfill.repair_revised(run.market, store.open_store(run.market, run.output), run.as_of, run.periods)
+    backfill.repair_revised(run.market, run.indicators, run.as_of, run.periods)
 
 
 def run_ticks_to_indicators(run: Run) -> None:
@@ -81,7 +97,7 @@ def run_ticks_to_indicators(run: Run) -> None:
 def run_refresh(run: Run) -> None:
     """Upsert the forming bar and the heal window of every listed series."""
     timeframes = listed_timeframes(run.market.catalog())
-    refresh.run_refresh(run.market, store.open_store(run.market, run.output), run.as_of, run.periods, timeframes)
+    refresh.run_refresh(run.market, run.indicators, run.as_of, run.periods, timeframes)
 
 
 def run_refresh_targets(run: Run) -> None:
@@ -98,13 +114,13 @@ def run_refresh_ticks(run: Run) -> None:
 def run_poll(run: Run) -> None:
     """Refresh from the data folder again and again, waiting as a standby while another instance does so."""
     timeframes = listed_timeframes(run.market.catalog())
-    read_bars = partial(refresh.listed_bars_as_of, run.market, timeframes=timeframes)
+    read_bars = partial(refresh.listed_bars_as_of, run.market, timeframes=timeframes, periods=run.periods)
     PolledRefresh(run.spark, run.output, run.instance, read_bars, run.periods, timeframes).run(run.interval)
 
 
 def run_catch_up(run: Run) -> None:
     """Write every bar from each series' last stored row on."""
-    refresh.run_catch_up(run.market, store.open_store(run.market, run.output), run.as_of, run.periods)
+    refresh.run_catch_up(run.market, run.indicators, run.as_of, run.periods)
 
 
 def run_refresh_database(run: Run) -> None:
@@ -119,7 +135,19 @@ def run_poll_database(run: Run) -> None:
 
 def run_upsert(run: Run) -> None:
     """Apply the pending indicator writes to the indicator table."""
-    store.apply_writes(store.open_store(run.market, run.output), run.market.indicator_writes())
+    store.apply_writes(run.indicators, run.market.indicator_writes())
+
+
+def run_load_days(run: Run) -> None:
+    """Load the writes of each finished day into the indicator table that is divided by day, and show the ledger."""
+    table, today = store.open_store(run.market, run.output, by_day=True), as_utc(run.as_of).astimezone(timezone.utc)
+    daily_loads.apply_daily_loads(table, run.market.indicator_writes(), before=today.date())
+    daily_loads.load_ledger(table).orderBy("load_date", "bar_date", ascending=False).show()
+
+
+def run_tier(run: Run) -> None:
+    """Store the older bars as CSV folders and the recent ones as a named table, and check that nothing is lost."""
+    TieredHistory.publish(run.market.bars(exact=True), run.output, run.table, run.boundary)
 
 
 def run_publish(run: Run) -> None:
@@ -128,8 +156,10 @@ def run_publish(run: Run) -> None:
 
 
 def run_compact(run: Run) -> None:
-    """Fold the indicator table's upserts into one set of files."""
-    store.indicator_table(run.spark, run.output).compact()
+    """Fold the upserts of the indicator table, and of the target tables, into one set of files."""
+    for table in (store.indicator_table(run.spark, run.output), FolderTargets(run.spark, run.output)):
+        if table.exists:
+            table.compact()
 
 
 def run_list_unused(run: Run) -> None:
@@ -138,6 +168,8 @@ def run_list_unused(run: Run) -> None:
     for table in sorted(output.names()):
         for path in unused_paths(run.spark, output.child(table), run.keep):
             print(path)
+    for path in replaced_runs(run.spark, run.output):
+        print(path)
 
 
 def run_roll_up(run: Run) -> None:
@@ -181,8 +213,8 @@ def run_query(run: Run) -> None:
 
 
 def _refresh_service(kind: type[RefreshService], run: Run) -> RefreshService:
-    """A service that starts from the data folder's bars, if there is one, and serves the timeframes of its catalog."""
-    if not run.data:
+    """A service that starts from the given bars, if there are any, and serves the timeframes of their catalog."""
+    if run.market == MarketData(run.spark):
         return kind(run.spark, run.output, periods=run.periods)
     timeframes = listed_timeframes(run.market.catalog()) if run.market.has("series_catalog") else TIMEFRAMES
     return kind(run.spark, run.output, run.market.bars(*timeframes), run.periods, timeframes)
@@ -203,8 +235,14 @@ _SERVICES: dict[str, Callable[[Run], Service]] = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a command for each job. The commands share their groups of options."""
-    data, output, table, clock, pause, periods = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    data.add_argument("--data", required=True, help="folder of input tables")
+    data, output, layout, table, clock, pause, periods = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    data.add_argument("--data", help="folder of input tables, as <table>.parquet or <table>.csv")
+    data.add_argument("--namespace", help="database of Spark's catalog in which input tables are looked for first")
+    history = data.add_mutually_exclusive_group()
+    history.add_argument("--bars-table", metavar="NAME", help="take the bars of all timeframes from a named table")
+    history.add_argument("--bars-csv", metavar="FOLDER", help="take them from CSV folders by timeframe and month")
+    history.add_argument("--bars-tiers", metavar="FOLDER", help="take them from the output of the command 'tier'")
+    layout.add_argument("--by-day", action="store_true", help="use the indicator table that is divided by day")
     output.add_argument("--output", required=True, help="folder in which the job keeps its tables")
     table.add_argument("--table", help="one table for all series (default: the catalog's target tables)")
     pause.add_argument("--pause", type=float, default=DEFAULT_PAUSE.total_seconds(), help="seconds between cycles")
@@ -225,18 +263,22 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in {"backfill": run_backfill, "backfill-database": run_backfill_database}.items():
         export = command(name, job, data, output, clock, periods)
         export.add_argument("--file-per-series", action="store_true", help="give each series a file of its own")
-    command("repair", run_repair, data, output, clock, periods)
-    command("repair-revised", run_repair_revised, data, output, clock, periods)
+    command("repair", run_repair, data, output, layout, clock, periods)
+    command("repair-revised", run_repair_revised, data, output, layout, clock, periods)
     command("ticks-to-indicators", run_ticks_to_indicators, data, output, clock, periods)
-    command("refresh", run_refresh, data, output, clock, periods)
+    command("refresh", run_refresh, data, output, layout, clock, periods)
     command("refresh-targets", run_refresh_targets, data, output, clock, periods)
     command("refresh-ticks", run_refresh_ticks, data, output, clock, periods)
     poll = command("poll", run_poll, data, output, pause, periods)
     poll.add_argument("--instance", default=socket.gethostname(), help="stored with each row (default: the host name)")
-    command("catch-up", run_catch_up, data, output, clock, periods)
+    command("catch-up", run_catch_up, data, output, layout, clock, periods)
     command("refresh-database", run_refresh_database, data, table, clock, periods)
     command("poll-database", run_poll_database, data, table, pause, periods)
-    command("upsert", run_upsert, data, output)
+    command("upsert", run_upsert, data, output, layout)
+    command("load-days", run_load_days, data, output, clock)
+    tier = command("tier", run_tier, data, output)
+    tier.add_argument("--boundary", type=datetime.fromisoformat, required=True, help="the time at which 'live' begins")
+    tier.add_argument("--table", default="live_bars", help="name of the live tier (default: %(default)s)")
     publish = command("publish", run_publish, data)
     publish.add_argument("--table", default="indicators", help="(default: %(default)s)")
     command("compact", run_compact, output)
@@ -249,14 +291,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", run_ingest, data, output)
     command("archive", run_archive, data, output)
 
-    serve = command("serve", run_serve, output, pause, periods)
+    serve = command("serve", run_serve, data, output, pause, periods)
     serve.add_argument("service", choices=_SERVICES)
     serve.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files for each feed")
-    serve.add_argument("--data", help="folder with the bar history and catalog from which a refresh service starts")
     serve.add_argument("--once", action="store_true", help="stop as soon as the inbox is worked off")
     serve.add_argument("--max-failures", type=int, help="give up after so many failures in a row (default: never)")
 
-    query = command("query", run_query, data)
+    query = command("query", run_query)
+    query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--save-to", help="folder in which to write NAME.parquet")
     return parser
