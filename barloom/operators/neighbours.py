@@ -16,37 +16,43 @@ from barloom.storage import stage
 # The pivots go to every task; with 16 dimensions, this many take 8 MB.
 _MAX_PIVOTS = 65_536
 _MAX_DISTANCES_AT_ONCE = 4_000_000
+_VISITOR = "symbol string, shape array<double>, shape_id string, copy int, cells array<long>"
+_FINDING = "shape_id string, neighbour string, distance double"
 
 
-def nearest_neighbours(shapes: DataFrame, count: int, probes: int = 24, min_cell: int = 64) -> DataFrame:
+def nearest_neighbours(
+    shapes: DataFrame, count: int, probes: int = 24, min_cell: int = 64, sigmas: float = 1.8
+) -> DataFrame:
     """For each ``symbol`` and ``shape`` (an array of doubles), the ``count`` nearest others found.
 
-    Randomly drawn shapes serve as pivots and divide the space into cells, which are of similar size
-    wherever the shapes crowd. A shape is compared with those in the cells of its ``probes`` nearest
-    pivots. Equal shapes are searched for once, and take part as no more copies than a result can hold.
-    Returns ``symbol``, ``place``, ``neighbour`` and their true Euclidean ``distance``.
+    Randomly drawn shapes serve as pivots and divide the space into cells, which are of similar size wherever the
+    shapes crowd. A shape is first compared with those in the cells of its ``probes`` nearest pivots, which shows how
+    far off its neighbours can be. It then visits every other cell whose border is near enough, however many there are,
+    so the recall does not fall as the market grows. Equal shapes are searched for once, and take part as no more copies
+    than a result can hold. Returns ``symbol``, ``place``, ``neighbour`` and their true Euclidean ``distance``.
+
+    Args:
+        sigmas: a neighbour at distance ``r`` lies typically ``r / sqrt(dimensions)`` off in any one direction, and
+            borders are crossed up to so many times that. From ``sqrt(dimensions)`` on the search is exact.
     """
-    wanted = count + 1
+    wanted, by_distance = count + 1, ["distance", "neighbour"]
     labelled = stage(shapes.select("symbol", "shape", F.sha1(F.to_json("shape")).alias("shape_id")))
     points = _first(labelled, Series(["shape_id"], ["symbol"]), wanted, "copy")
 
     total = labelled.count()
     cells = min(math.ceil(total / min_cell), math.ceil(4 * math.sqrt(total)), _MAX_PIVOTS)
-    pivots = points.where(F.col("copy") == 1).orderBy("shape_id").limit(cells).toArrow()["shape"]
+    pivots = points.where(F.col("copy") == 1).orderBy("shape_id").limit(cells).toArrow()["shape"].combine_chunks()
     # Every cell holds its own pivot, so this many cells always hold enough neighbours.
     probes = max(probes, wanted)
 
-    located = points.mapInArrow(
-        lambda batches: _locate(batches, pivots, probes),
-        "symbol string, shape array<double>, shape_id string, copy int, cells array<long>",
-    )
-    found = (
-        located.select(*points.columns, F.posexplode("cells").alias("probe", "cell"))
-        .groupBy("cell")
-        .applyInArrow(lambda cell: _search_cell(cell, wanted), "shape_id string, neighbour string, distance double")
-    )
-    by_distance = ["distance", "neighbour"]
-    nearest = _first(found, Series(["shape_id"], by_distance), wanted, "place")
+    located = stage(points.mapInArrow(lambda batches: _locate(batches, pivots, probes), _VISITOR))
+    nearest = _first(_search(located, wanted), Series(["shape_id"], by_distance), wanted, "place").drop("place")
+    if len(pivots) > probes:
+        nearest = stage(nearest)
+        bounded = located.join(nearest.groupBy("shape_id").agg(F.max("distance").alias("radius")), "shape_id")
+        onward = bounded.mapInArrow(lambda batches: _look_further(batches, pivots, sigmas), _VISITOR)
+        found = nearest.union(_search(onward, wanted, searched=1))
+        nearest = _first(found, Series(["shape_id"], by_distance), wanted, "place")
     others = labelled.join(nearest, "shape_id").where(F.col("neighbour") != F.col("symbol"))
     placed = _first(others, Series(["symbol"], by_distance), count, "place")
     return placed.select("symbol", "place", "neighbour", "distance")
@@ -56,15 +62,37 @@ def _first(rows: DataFrame, series: Series, count: int, place: str) -> DataFrame
     return rows.withColumn(place, F.row_number().over(series.ordered)).where(F.col(place) <= count)
 
 
-def _locate(batches: Iterator[pa.RecordBatch], pivots: pa.ChunkedArray, probes: int) -> Iterator[pa.RecordBatch]:
+def _locate(batches: Iterator[pa.RecordBatch], pivots: pa.Array, probes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = _closest(_as_matrix(batch["shape"]), _as_matrix(pivots.combine_chunks()), probes)
+        cells = _closest(_as_matrix(batch["shape"]), _as_matrix(pivots), probes)
         yield batch.append_column("cells", pa.array(list(cells)))
 
 
+def _look_further(batches: Iterator[pa.RecordBatch], pivots: pa.Array, sigmas: float) -> Iterator[pa.RecordBatch]:
+    """Each point's own cell, and the cells not yet among its ``cells`` whose border with its own is within reach."""
+    centres, step = _as_matrix(pivots), max(1, _MAX_DISTANCES_AT_ONCE // len(pivots))
+    for batch in batches:
+        for rows in (batch[start : start + step] for start in range(0, len(batch), step)):
+            probed, squares = _as_matrix(rows["cells"]), _squared_distances(_as_matrix(rows["shape"]), centres)
+            spacing = np.sqrt(_squared_distances(centres[probed[:, 0]], centres).clip(0))
+            reach = rows["radius"].to_numpy()[:, None] * min(1, sigmas / math.sqrt(centres.shape[1]))
+            is_near = squares - squares.min(axis=1, keepdims=True) <= 2 * spacing * reach
+            np.put_along_axis(is_near, probed, False, axis=1)
+            cells = [np.append(own, near.nonzero()) for own, near in zip(probed[:, 0], is_near)]
+            yield rows.select(["symbol", "shape", "shape_id", "copy"]).append_column("cells", pa.array(cells))
+
+
+def _search(visitors: DataFrame, count: int, searched: int = 0) -> DataFrame:
+    """A point lives in the first of its ``cells``, and looks for neighbours in all but those already ``searched``."""
+    visits = visitors.select("*", F.posexplode("cells").alias("probe", "cell")).drop("cells")
+    roles = {"resides": F.col("probe") == 0, "asks": (F.col("copy") == 1) & (F.col("probe") >= searched)}
+    by_cell = visits.withColumns(roles).where("resides OR asks").groupBy("cell")
+    return by_cell.applyInArrow(lambda cell: _search_cell(cell, count), _FINDING)
+
+
 def _search_cell(cell: pa.Table, count: int) -> pa.Table:
     shapes = _as_matrix(cell["shape"].combine_chunks())
-    asking, residents = np.flatnonzero(cell["copy"].to_numpy() == 1), np.flatnonzero(cell["probe"].to_numpy() == 0)
+    asking, residents = np.flatnonzero(cell["asks"].to_numpy()), np.flatnonzero(cell["resides"].to_numpy())
     closest = residents[_closest(shapes[asking], shapes[residents], count)]
     asker, neighbour = np.repeat(asking, closest.shape[1]), closest.ravel()
     return pa.table(
@@ -76,6 +104,10 @@ def _search_cell(cell: pa.Table, count: int) -> pa.Table:
     )
 
 
+def _squared_distances(points: np.ndarray, among: np.ndarray) -> np.ndarray:
+    return (points**2).sum(axis=1, keepdims=True) - 2 * points @ among.T + (among**2).sum(axis=1)
+
+
 def _closest(points: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     """For each point, the row numbers of up to ``count`` nearest in ``among``, nearest first."""
     count = min(count, len(among))

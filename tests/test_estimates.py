@@ -91,3 +91,11 @@ def test_a_large_market_with_a_crowd_of_equal_shapes_keeps_its_recall(spark):
     listed = [(name, shape.tolist()) for name, shape in shapes.items()]
     rows = spark.createDataFrame(listed, "symbol string, shape array<double>")
     assert share_among_true_nearest(nearest_neighbours(rows, 5).toPandas(), shapes, 5) > 0.9
+
+
+@pytest.mark.parametrize(("sigmas", "recall"), [(1.8, 0.95), (4, 1)])
+def test_the_search_goes_on_beyond_any_number_of_first_probes(spark, sigmas, recall):
+    shapes = {f"S{number:04}": shape for number, shape in enumerate(np.random.default_rng(6).uniform(size=(2_000, 16)))}
+    rows = spark.createDataFrame([(name, shape.tolist()) for name, shape in shapes.items()], ["symbol", "shape"])
+    found = nearest_neighbours(rows, 5, probes=1, min_cell=8, sigmas=sigmas)
+    assert share_among_true_nearest(found.toPandas(), shapes, 5) >= recall
