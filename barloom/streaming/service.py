@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -26,6 +27,8 @@ FAILURES = (PySparkException, Py4JJavaError, OSError, ConcurrentWriteError)
 _LOG = logging.getLogger(__name__)
 _SETTINGS_FILE = "settings.txt"
 _LEAST_RETRY_PAUSE = timedelta(milliseconds=200)
+# Spark's names for faults in a plan or in a file's types. A stream reports its cycle's error only as text.
+_WRONG_SCHEMA = re.compile(r"AnalysisException: (?!\[PATH_NOT_FOUND)|PARQUET_COLUMN_DATA_TYPE_MISMATCH")
 
 
 def read_feed(spark: SparkSession, inbox: str, schema: StructType, files_per_cycle: int = 10_000) -> DataFrame:
@@ -130,7 +133,8 @@ def keep_running(
 ) -> Service:
     """Run a service until it is stopped, and return it. While another instance runs it, wait as a standby.
 
-    A failed cycle or start is logged and tried again after the pause, for as long as it takes.
+    A failed cycle or start is logged and tried again after the pause, for as long as it takes. Only a run without a
+    pause, for whose end somebody waits, gives up at once on a wrong schema, which no waiting will cure.
 
     Args:
         max_failures: give up after so many failures in a row, and raise the last.
@@ -151,7 +155,8 @@ def keep_running(
             return service
         except FAILURES as error:
             failures, query = 1 if query and query.lastProgress else failures + 1, None
-            if max_failures is not None and failures >= max_failures:
+            is_hopeless = pause is None and _WRONG_SCHEMA.search(f"{type(error).__name__}: {error}")
+            if is_hopeless or (max_failures is not None and failures >= max_failures):
                 raise
             _LOG.warning("a cycle failed and will be tried again: %s", error)
             time.sleep((pause or _LEAST_RETRY_PAUSE).total_seconds())

@@ -168,6 +168,22 @@ def test_a_caller_can_limit_the_failures_in_a_row(spark, tmp_path):
     assert attempts == [0, 0, 0]
 
 
+@pytest.mark.parametrize("fault", ["UNRESOLVED_COLUMN", "PARQUET_COLUMN_DATA_TYPE_MISMATCH"])
+def test_a_run_that_is_to_end_gives_up_at_once_on_a_wrong_schema(spark, tmp_path, fault):
+    attempts = []
+
+    class Mistaken(SessionService):
+        def cycle(self, rows, batch):
+            attempts.append(batch)
+            rows.select("bid" if fault == "UNRESOLVED_COLUMN" else "*").collect()
+
+    ticks = make_ticks(spark, [(1, MINUTE, 1.0)]).withColumn("price", F.lit("high"))
+    ticks.write.parquet(f"{tmp_path}/inbox/price_ticks")
+    with pytest.raises(StreamingQueryException, match=fault):
+        keep_running(lambda: Mistaken(spark, str(tmp_path)), f"{tmp_path}/inbox", None, max_failures=3)
+    assert attempts == [0]
+
+
 def test_a_service_outlasts_a_long_outage(spark, tmp_path):
     probe = Probe(spark, tmp_path, failures=12).deliver()
     keep_running(lambda: probe, probe.inbox, None)
