@@ -130,6 +130,7 @@ def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path, monkeypat
 
 def test_a_scope_removes_only_what_was_staged_within_it(spark):
     outside = stage(spark.range(1))
-    with staging_scope():
+    with staging_scope() as beyond:
         inside = stage(spark.range(1))
-    assert [Folder(spark, rows.inputFiles()[0]).has("") for rows in (outside, inside)] == [True, False]
+        result = beyond(stage, inside)
+    assert [Folder(spark, rows.inputFiles()[0]).has("") for rows in (outside, inside, result)] == [True, False, True]
