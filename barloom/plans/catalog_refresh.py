@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from barloom.functions.times import BUCKET_ORIGIN, DAY, as_utc
-from barloom.operators.history import heal_tail, in_lookback_of_width, lookback_start
+from barloom.operators.history import heal_tail, in_lookback_of_width, lookback_since, lookback_start
 from barloom.operators.indicators import add_indicators, finite_indicators, indicator_rows, without_flat_indexes
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import price_bars, widen_bars
 from barloom.operators.series import Series
-from barloom.settings import INDICATORS, SERIES_KEY, STANDARD, TARGET_KEY, Periods, Timeframe
+from barloom.settings import INDICATORS, SERIES_KEY, STANDARD, TARGET_KEY, TIMEFRAMES, Periods, Timeframe
 from barloom.sources.catalog import in_pages, only_symbol, split_contested, with_width
 from barloom.sources.database import Database, checked_name
 from barloom.sources.database_tables import read_bar_table
@@ -103,7 +103,10 @@ def _recent_bars(
     def read(source: Row) -> DataFrame:
         table, widths = source.origin or source.source_table, [width * _MICROSECOND for width in source.widths]
         frame = Timeframe(table, max(widths), checked_name(table), source.bucket_column.lower())
-        bars = read_bar_table(database, frame, source.only_symbol) if source.origin else _source_bars(data, frame)
+        if source.origin:
+            bars = read_bar_table(database, frame, source.only_symbol)
+        else:
+            bars = _source_bars(data, frame, lookback_since(as_of, [frame], periods))
         recent = bars.where(F.col("date_time") >= lookback_start(as_of, widths, periods))
         return recent.drop("timeframe").withColumns({name: F.lit(source[name]) for name in _SOURCE})
 
@@ -112,7 +115,10 @@ def _recent_bars(
     return bars.where(in_lookback_of_width(as_of, F.col("width"), periods))
 
 
-def _source_bars(data: MarketData, frame: Timeframe) -> DataFrame:
+def _source_bars(data: MarketData, frame: Timeframe, since: datetime | None) -> DataFrame:
+    for usual in TIMEFRAMES:
+        if data.history and (usual.table, usual.bucket_column) == (frame.table, frame.bucket_column):
+            return data.bars(usual, since=since)
     if not data.has(frame.table):
         raise SchemaError(f"the catalog names the source table {frame.table!r}, which is not among the input tables")
     source, time_types = data.bar_table(frame), (TimestampType, TimestampNTZType, DateType)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.plans.catalog_refresh import refresh_from_ticks, refresh_targets
 from barloom.plans.store import indicator_table
+from barloom.sources.bar_history import CsvHistory
 from barloom.sources.database import configured_or_embedded
 from barloom.sources.market_data import MarketData
 from barloom.sources.schemas import SchemaError
@@ -81,6 +83,13 @@ def test_a_cycle_adds_no_file_per_target_and_one_target_is_read_by_its_path(spar
     assert tables.read_target("desk", "idle").isEmpty()
 
 
+def test_a_long_history_stands_in_for_the_usual_bar_tables(spark, tmp_path):
+    data = market(spark, tmp_path, [listing("own")])
+    history = CsvHistory.create(data.bars(exact=True, until=bucket(11)), f"{tmp_path}/csv")
+    written = refresh_targets(replace(data, history=history), str(tmp_path), bucket(11)).read().dropna(subset="slowd")
+    assert column(written, "slowd") == pytest.approx(WORKED_SLOWD[-4:-1], abs=1e-6)
+
+
 def test_bar_tables_that_the_database_holds_are_read_from_there(spark, tmp_path):
     data = market(spark, tmp_path, [listing("filed"), listing("held", "B", source="own_bars")])
     own_bars = data.scan("ohlc_6h").where(F.col("bucket_6h") < bucket(11)).drop("symbol")
