@@ -98,12 +98,16 @@ class MarketData:
     def has(self, table: str) -> bool:
         return self._reader_of(table) is not None
 
+    def path(self, table: str) -> str:
+        """Where the folder keeps a table as Parquet."""
+        return f"{self.folder}/{table}.parquet"
+
     def _reader_of(self, table: str) -> Callable[[StructType], DataFrame] | None:
         if self.namespace and self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
             return lambda _: self.spark.read.table(f"{self.namespace}.{table}")
         files = self.folder and Folder(self.spark, self.folder)
         if files and files.has(f"{table}.parquet"):
-            return lambda _: self.spark.read.parquet(files.child(f"{table}.parquet"))
+            return lambda _: self.spark.read.parquet(self.path(table))
         if files and files.has(f"{table}.csv"):
             return lambda declared: read_by_header(self.spark, files.child(f"{table}.csv"), declared)
         return None
