@@ -5,7 +5,8 @@ When the corpus grows unevenly or the number of shards changes, the map is edite
 slots that moved have to move.
 
 No edit of the map could balance a slot that holds a third of the corpus. So a *crowd*, a record that is repeated
-until it outweighs the mean slot in rows or in bytes, has its copies dealt over the slots in turn.
+until it outweighs the mean slot in rows or in bytes, has its copies dealt over the slots in turn. The map names
+the crowds, and a record stays one in all later versions. So under one version nothing moves, whatever is added.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,12 @@ _UNPLACED = -1
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the assignment of virtual slots to shards."""
+    """One version of the assignment of virtual slots to shards, with the hashes of the records that are crowds."""
 
     version: int
     shards: int
     shard_of_slot: list[int]
+    crowds: list[int] = field(default_factory=list)
 
     @classmethod
     def blank(cls, slots: int = VIRTUAL_SLOTS) -> SlotMap:
@@ -54,7 +56,7 @@ class SlotMap:
         _place_on_lightest(owner, slot_bytes, shards)
         _even_out(owner, slot_bytes, shards, tolerance * slot_bytes.sum() / shards)
         unchanged = shards == self.shards and owner.tolist() == self.shard_of_slot
-        return self if unchanged else SlotMap(self.version + 1, shards, owner.tolist())
+        return self if unchanged else SlotMap(self.version + 1, shards, owner.tolist(), self.crowds)
 
 
 class SlotMapStore:
@@ -93,23 +95,21 @@ def shard_documents(docs: DataFrame, store: SlotMapStore, shards: int, slots: in
     only its header. Input columns with the three new names are replaced.
     """
     current = store.latest() or SlotMap.blank(slots)
-    slots = len(current.shard_of_slot)
-    carried = docs.drop("virtual_slot", "shard", "position")
-    records = carried.select(F.struct("*").alias("row"), *rank_columns(), record_size().alias("size"))
-    lots, weights = _deal_into_slots(records, slots)
+    records, slots = _records(docs), len(current.shard_of_slot)
+    tallies = _tallies(records)
+    crowds = sorted({*current.crowds, *_crowds(tallies, slots)})
+    lots, slot_rows, slot_bytes = _deal_into_slots(records, tallies, crowds, slots)
+    balanced = replace(current.rebalanced(slot_bytes, shards), crowds=crowds)
+    if balanced != current:
+        store.publish(replace(balanced, version=current.version + 1))
+    return _seat(lots, balanced, slot_rows)
 
-    slot_rows, slot_bytes = np.zeros((2, slots), np.int64)
-    for number, rows, size in weights.groupBy("virtual_slot").agg(F.sum("copies"), F.sum(_lot_bytes())).collect():
-        slot_rows[number], slot_bytes[number] = rows, size
-    balanced = current.rebalanced(slot_bytes, shards)
-    if balanced is not current:
-        store.publish(balanced)
 
-    layout = F.broadcast(docs.sparkSession.createDataFrame(_layout(balanced, slot_rows)))
-    so_far = Window.partitionBy("virtual_slot").orderBy(*RANK).rowsBetween(Window.unboundedPreceding, 0)
-    placed = lots.join(layout, "virtual_slot").withColumn("end", F.col("first_position") + F.sum("copies").over(so_far))
-    position = F.explode(F.sequence(F.col("end") - F.col("copies"), F.col("end") - 1)).alias("position")
-    return placed.select("row.*", "virtual_slot", "shard", position)
+def locate_documents(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
+    """The columns of :func:`shard_documents` under a given version of the map, which is left as it is."""
+    records = _records(docs)
+    lots, slot_rows, _ = _deal_into_slots(records, _tallies(records), slot_map.crowds, len(slot_map.shard_of_slot))
+    return _seat(lots, slot_map, slot_rows)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -118,21 +118,46 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     by_slot.write.partitionBy("shard").parquet(path)
 
 
-def _deal_into_slots(records: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
-    """The records as lots of ``copies`` with a ``virtual_slot``, and a narrow table that weighs each slot the same."""
-    home = F.pmod(F.xxhash64(*RANK), F.lit(slots)).cast("int")
-    singles = records.withColumns({"virtual_slot": home, "copies": F.lit(1)})
-    tallies = materialize(singles.groupBy(*RANK, "size", "virtual_slot").agg(F.count("*").alias("copies")))
+def _records(docs: DataFrame) -> DataFrame:
+    carried = docs.drop("virtual_slot", "shard", "position")
+    return carried.select(F.struct("*").alias("row"), *rank_columns(), record_size().alias("size"))
+
+
+def _tallies(records: DataFrame) -> DataFrame:
+    return materialize(records.groupBy(*RANK, "size").agg(F.count("*").alias("copies")))
+
+
+def _crowds(tallies: DataFrame, slots: int) -> list[int]:
+    """Fewer records than there are slots can outweigh the mean slot in rows, and as few in bytes."""
     rows, size = (total or 0 for total in tallies.agg(F.sum("copies"), F.sum(_lot_bytes())).first())
     is_crowd = (F.col("copies") > 1) & ((F.col("copies") > rows / slots) | (_lot_bytes() > size / slots))
-    if tallies.where(is_crowd).isEmpty():
-        return singles, tallies
-
-    # Fewer records than there are slots can outweigh the mean slot in rows, and as few in bytes.
-    crowds = F.broadcast(tallies.where(is_crowd).select(*RANK))
-    dealt = materialize(_deal_in_turn(records.join(crowds, list(RANK), "left_semi"), slots))
-    lots = singles.join(crowds, list(RANK), "left_anti").unionByName(dealt)
-    return lots, tallies.where(~is_crowd).unionByName(dealt.drop("row"))
+    return [record for (record,) in tallies.where(is_crowd).select(F.xxhash64(*RANK)).collect()]
+
+
+def _deal_into_slots(
+    records: DataFrame, tallies: DataFrame, crowds: list[int], slots: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The records as lots of ``copies`` with a ``virtual_slot``, and the rows and the bytes in each slot."""
+    home = F.pmod(F.xxhash64(*RANK), F.lit(slots)).cast("int")
+    lots = records.withColumns({"virtual_slot": home, "copies": F.lit(1)})
+    weights = tallies.withColumn("virtual_slot", home)
+    if crowds:
+        is_crowd = F.xxhash64(*RANK).isin(crowds)
+        dealt = materialize(_deal_in_turn(records.where(is_crowd), slots))
+        lots = lots.where(~is_crowd).unionByName(dealt)
+        weights = weights.where(~is_crowd).unionByName(dealt.drop("row"))
+    slot_rows, slot_bytes = np.zeros((2, slots), np.int64)
+    for number, rows, size in weights.groupBy("virtual_slot").agg(F.sum("copies"), F.sum(_lot_bytes())).collect():
+        slot_rows[number], slot_bytes[number] = rows, size
+    return lots, slot_rows, slot_bytes
+
+
+def _seat(lots: DataFrame, slot_map: SlotMap, slot_rows: np.ndarray) -> DataFrame:
+    layout = F.broadcast(lots.sparkSession.createDataFrame(_layout(slot_map, slot_rows)))
+    so_far = Window.partitionBy("virtual_slot").orderBy(*RANK).rowsBetween(Window.unboundedPreceding, 0)
+    placed = lots.join(layout, "virtual_slot").withColumn("end", F.col("first_position") + F.sum("copies").over(so_far))
+    position = F.explode(F.sequence(F.col("end") - F.col("copies"), F.col("end") - 1)).alias("position")
+    return placed.select("row.*", "virtual_slot", "shard", position)
 
 
 def _deal_in_turn(records: DataFrame, slots: int) -> DataFrame:

@@ -5,10 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from barloom.llm import queries
-from barloom.llm.sharding import SlotMap, SlotMapStore, shard_documents, write_shards
+from barloom.llm.sharding import SlotMap, SlotMapStore, locate_documents, shard_documents, write_shards
 from tests.llm.corpora import frame, odd_documents, ordered
 
 
@@ -65,6 +66,22 @@ def test_a_crowd_of_repeated_rows_is_dealt_over_the_slots(spark, tmp_path, crowd
     assert ordered(shard_documents(docs.repartition(5), store, 4).collect()) == ordered(rows)
 
 
+def test_no_record_moves_without_a_new_version(spark, tmp_path):
+    def seats(rows):
+        return sorted((row.virtual_slot, row.shard) for row in rows.where("doc_id = 5").collect())
+
+    store, repeated = SlotMapStore(spark, str(tmp_path)), [(5, "one row")] * 20
+    alone, diluted = frame(spark, repeated), frame(spark, repeated + [(number, "x") for number in range(10, 3_000)])
+    together = seats(shard_documents(diluted, store, 4, slots=64))
+    dealt = seats(shard_documents(alone, store, 4))
+    assert (len(set(together)), len(set(dealt))) == (1, 20)
+    assert [len(store.read(version).crowds) for version in store.versions()] == [0, 1]
+
+    assert seats(locate_documents(alone, store.read(1))) == together
+    assert seats(locate_documents(diluted, store.read(2))) == dealt
+    assert dict(seats(shard_documents(diluted, store, 4))).keys() == dict(dealt).keys()
+
+
 def test_rows_of_a_crowd_keep_their_own_other_columns(spark, tmp_path):
     docs = spark.range(300).selectExpr("bigint(NULL) AS doc_id", "'' AS text", "id AS copies", "id % 7 AS `end`")
     rows = shard_documents(docs, SlotMapStore(spark, str(tmp_path)), 3).collect()
@@ -78,6 +95,31 @@ def test_no_documents_still_give_every_shard_its_slots(spark, tmp_path):
     assert set(Counter(store.latest().shard_of_slot).values()) == {2048}
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of some longs and texts."""
+    state = 42
+    for value in values:
+        content = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(content, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def test_query_equals_a_replay_of_slots_shards_and_positions(spark, corpus_dir, corpus_texts):
+    records = sorted((spark_hash(n, spark_hash(text)) % 8192, n, text) for n, text in corpus_texts.items())
+    slot_bytes, loads, owners = Counter(), [0] * 24, {}
+    for slot, _, text in records:
+        slot_bytes[slot] += len(text.encode()) + 8
+    for slot, size in slot_bytes.most_common():
+        owners[slot] = loads.index(min(loads))
+        loads[owners[slot]] += size
+    filled, expected = Counter(), []
+    for slot, number, text in records:
+        raw, shard = text.encode(), owners[slot]
+        expected.append((number, len(raw) + 8, zlib.crc32(raw), "bytes", shard, filled[shard], None, slot))
+        filled[shard] += 1
+    assert ordered(queries.slot_sharding(spark, corpus_dir).collect()) == ordered(expected)
+
+
 def test_query_balances_bytes(spark, corpus_dir, corpus_texts):
     rows = queries.slot_sharding(spark, corpus_dir).collect()
     expected = [(number, len(text.encode()) + 8, zlib.crc32(text.encode())) for number, text in corpus_texts.items()]
