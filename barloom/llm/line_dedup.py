@@ -4,8 +4,9 @@ Every unit is digested, equal digests are grouped over the whole corpus, and onl
 stays. The grouping is an aggregate, so a line that a third of all documents share is reduced on the map side.
 
 A passage that is pasted into the middle of a line changes that line's digest and would slip through. So stretches
-of words that start at content-chosen places count as units too, and take the same path as the lines. The cut of a
-repeated stretch is then widened over the words on either side, as far as they agree with any earlier occurrence.
+of words that start at content-chosen places count as units too, and take the same path as the lines. Every passage
+holds a stretch, so only the passages around repeated stretches can repeat. Those are grouped in turn, by the words in
+their margins, and all but the earliest of each go.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from barloom.llm.skew import with_group_totals
 _BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[^\S\n]*\n")}
 # Among any so many consecutive words, one starts a stretch.
 _STRETCH_SPACING = 8
-# So a passage reaches at most this many words beyond its outermost stretches.
+# So a passage is a stretch with this many more words, of which any number may stand before it.
 _MARGIN = _STRETCH_SPACING - 1
 _HASH_BYTES = 8
 _OCCURRENCE = "id_rank long, text_rank long, digest binary, number int"
@@ -48,14 +49,16 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Every row, with all but the earliest occurrence of each repeated unit, however short, cut from its ``text``.
 
+    That goes for a lone ``}`` or ``Yes.`` too, so for code or dialogue take paragraphs as the unit.
+
     Units compare by their words after NFC and case folding, so ASCII spacing does not matter. Earliest means in the
     document of lowest rank, and there furthest left. A text without repeats stays exactly as it is, null and empty
     ones included; one of nothing but repeats becomes blank. Rows with the same id and text do not count as repeats
     of each other. Other columns are carried along unchanged.
 
     Args:
-        passage_words: a repeated passage of so many words is cut wherever it stands, from its first word to its last.
-            Nothing shorter by over seven words is cut from within a unit. ``None`` cuts whole units only.
+        passage_words: a word also goes if it lies within so many consecutive words that start earlier too, in the
+            original texts and across any line breaks. Nothing else is cut. ``None`` cuts whole units only.
         spans_column: where to put the ``start`` and ``end`` of each cut, in code points of the original text.
             It replaces a column of that name.
     """
@@ -65,7 +68,7 @@ def remove_repeated_units(
     earliest = occurrences.groupBy("digest").agg(_earliest(), F.count("*").alias("texts")).select("place.*", "texts")
     copied = F.collect_list(F.when(F.col("texts") > 1, F.col("number"))).alias("copied")
     staying = materialize(earliest.groupBy(*RANK).agg(F.collect_list("number").alias("staying"), copied))
-    unmatched = materialize(_unmatched_margins(texts.join(staying, list(RANK), "left"), units))
+    unmatched = materialize(_first_passages(texts.join(staying, list(RANK), "left"), units))
 
     carried = docs.drop(spans_column) if spans_column else docs
     rows = carried.select(F.struct("*").alias("row"), *rank_columns()).join(staying, list(RANK), "left")
@@ -78,27 +81,30 @@ def remove_repeated_units(
     return rows.select("row", fields_of(outcome)).select(edited, "removed").select("row.*", *spans)
 
 
-def _unmatched_margins(texts: DataFrame, units: _Units) -> DataFrame:
-    """For each text, the margin words of its repeated stretches to which no earlier occurrence reaches.
+def _first_passages(texts: DataFrame, units: _Units) -> DataFrame:
+    """For each text, the passages around its repeated stretches that no earlier occurrence of the stretch has.
 
-    ``unmatched`` holds a stretch's number once for each such word after it, and negated for each one before it.
+    ``unmatched`` holds each as its stretch's number times the spacing of stretches, plus its words before the stretch.
     """
     staying, copied = _or_empty("staying"), _or_empty("copied")
     has_repeats = ~F.array_contains(staying, -F.size(staying)) | (F.size(copied) > 0)
     involved = texts.where(has_repeats & F.lit(units.passage_words is not None))
     involved = involved.withColumns({"staying": staying, "copied": copied})
     occurrences = involved.mapInArrow(units.list_margins, f"{_OCCURRENCE}, margins binary")
-    # Of the occurrences with equal margins only the earliest can have unmatched words, and only if others differ.
+    # Of the occurrences with equal margins only the earliest can have unmatched passages, and only if others differ.
     variants = materialize(occurrences.groupBy("digest", "margins").agg(_earliest()))
     rivals = with_group_totals(variants, ["digest"], "margins", {"count": F.count("*")}, having=F.col("count") > 1)
-    reaches = [
-        F.struct(F.lit(side).alias("side"), F.substring("margins", offset + 1, words * _HASH_BYTES).alias("words"))
-        for side, offset in ((-1, 0), (1, _MARGIN * _HASH_BYTES))
-        for words in range(1, _MARGIN + 1)
+    passages = [
+        F.concat(_margin_words(0, before), _margin_words(_MARGIN, _MARGIN - before)) for before in range(_MARGIN + 1)
     ]
-    widened = rivals.select("digest", "place.*", F.inline(F.array(*reaches)))
-    earliest = widened.groupBy("digest", "side", "words").agg(_earliest()).select("place.*", "side")
-    return earliest.groupBy(*RANK).agg(F.collect_list(F.col("side") * F.col("number")).alias("unmatched"))
+    widened = rivals.select("digest", "place.*", F.posexplode(F.array(*passages)).alias("before", "words"))
+    earliest = widened.groupBy("digest", "before", "words").agg(_earliest()).select("place.*", "before")
+    passage = F.col("number").cast("long") * _STRETCH_SPACING + F.col("before")
+    return earliest.groupBy(*RANK).agg(F.collect_list(passage).alias("unmatched"))
+
+
+def _margin_words(first: int, count: int) -> Column:
+    return F.substring("margins", first * _HASH_BYTES + 1, count * _HASH_BYTES)
 
 
 def _earliest() -> Column:
@@ -158,8 +164,8 @@ class _Units:
             outcomes.append((shortened, spans))
         return pa.array(outcomes, _OUTCOME)
 
-    def _divide(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of the normalised words, and where among them each unit starts and ends, from left to right."""
+    def _divide(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of the normalised words; and from left to right each unit's start, end, and if it is a stretch."""
         lines = [line.split() for line in self.breaks.split(unicodedata.normalize("NFC", text).casefold().encode())]
         hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, chain.from_iterable(lines))), "<u8")
         lengths = np.array([len(words) for words in lines])
@@ -167,9 +173,10 @@ class _Units:
         if self.passage_words is not None and len(hashes) >= self.passage_words:
             length = self.stretch_words
             picks = sliding_argmin(scramble(hashes[: 1 - length] + 3 * hashes[length - 1 :]), _STRETCH_SPACING)
-            units = np.sort(np.append(units, picks << 32 | length))
+            units = np.sort(np.append(units, picks << 32))
         starts, lengths = np.divmod(units[run_heads(units)], 2**32)
-        return hashes, starts, starts + lengths
+        is_stretch = lengths == 0
+        return hashes, starts, starts + np.where(is_stretch, self.stretch_words, lengths), is_stretch
 
     def _first_numbers(self, text: str) -> dict[bytes, int]:
         """Each distinct digest of a text, with the number of its leftmost unit."""
@@ -181,12 +188,12 @@ class _Units:
 
         The words before a stretch come first, and both sides are read outwards.
         """
-        hashes, starts, ends = self._divide(text)
+        hashes, starts, ends, is_stretch = self._divide(text)
         is_repeated = np.ones(len(starts), bool)
         is_repeated[abs(staying) - 1] = False
         is_repeated[abs(copied) - 1] = True
-        stretches = np.flatnonzero(ends - starts == self.stretch_words)
-        digests = _digests(hashes, starts[stretches], ends[stretches])
+        stretches = np.flatnonzero(is_stretch)
+        digests = _digests(hashes, starts[stretches], ends[stretches], is_stretch[stretches])
         # A stretch that recurs only within this text is not among the copied ones, so it is found by its digest.
         repeated = set(compress(digests, is_repeated[stretches].tolist()))
         chosen = [digest in repeated for digest in digests]
@@ -197,11 +204,14 @@ class _Units:
     def _repeated_spans(self, text: str, staying: np.ndarray, unmatched: np.ndarray) -> list[tuple[int, int]]:
         if -len(staying) in staying:
             return []
-        hashes, starts, ends = self._divide(text)
-        margins = _MARGIN * (ends - starts == self.stretch_words)
-        starts = starts - margins + np.bincount(-unmatched[unmatched < 0] - 1, minlength=len(starts))
-        ends = ends + margins - np.bincount(unmatched[unmatched > 0] - 1, minlength=len(ends))
-        starts, ends = (np.delete(edges, abs(staying) - 1).clip(0, len(hashes)) for edges in (starts, ends))
+        hashes, starts, ends, is_stretch = self._divide(text)
+        repeated = np.delete(np.arange(len(starts)), abs(staying) - 1)
+        lines, stretches = repeated[~is_stretch[repeated]], repeated[is_stretch[repeated]]
+        around = (stretches[:, None] + 1) * _STRETCH_SPACING + np.arange(_STRETCH_SPACING)
+        numbers, before = np.divmod(around[~np.isin(around, unmatched)], _STRETCH_SPACING)
+        passages, length = starts[numbers - 1] - before, self.passage_words or 0
+        passages = passages[(passages >= 0) & (passages + length <= len(hashes))]
+        starts, ends = np.append(starts[lines], passages), np.append(ends[lines], passages + length)
         if not len(starts):
             return []
         words, repeats = _word_spans(text), zip(*merge_spans(starts, ends - 1))
@@ -209,9 +219,9 @@ class _Units:
         return list(zip(*(edges.tolist() for edges in merge_spans(*spans.T))))
 
 
-def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    words = hashes.data
-    return [xxhash.xxh3_128_digest(words[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_stretch: np.ndarray) -> list[bytes]:
+    words, units = hashes.data, zip(starts.tolist(), ends.tolist(), is_stretch.tolist())
+    return [xxhash.xxh3_128_digest(words[start:end], kind) for start, end, kind in units]
 
 
 def _word_spans(text: str) -> np.ndarray:

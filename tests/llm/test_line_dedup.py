@@ -1,17 +1,51 @@
 from __future__ import annotations
 
 import random
+import re
 import unicodedata
+from itertools import accumulate, pairwise
 
 from barloom.llm import queries
 from barloom.llm.line_dedup import remove_repeated_units
-from tests.llm.corpora import frame, in_rank_order, odd_documents, ordered, prose
+from tests.llm.corpora import frame, in_rank_order, odd_documents, ordered, prose, with_edits
 
 
 def without(text, spans):
     return "".join(letter for place, letter in enumerate(text) if not any(start <= place < end for start, end in spans))
 
 
+def repeated_words(texts):
+    """For each of the texts, which come earliest first, the offsets of its words in repeated lines and passages."""
+    seen = set()
+    for text in texts:
+        found = list(re.finditer(r"\S+", text, re.ASCII))
+        words = [unicodedata.normalize("NFC", word[0]).casefold() for word in found]
+        ends = [0, *accumulate(len(re.findall(r"\S+", line, re.ASCII)) for line in text.split("\n"))]
+        units = [("line", *edges) for edges in pairwise(ends)]
+        units += [("passage", start, start + 50) for start in range(len(words) - 49)]
+        repeated = set()
+        for kind, start, end in units:
+            if (content := hash((kind, *words[start:end]))) in seen:
+                repeated.update(range(start, end))
+            seen.add(content)
+        yield [found[place].span() for place in sorted(repeated)]
+
+
+def words_in(text, spans):
+    return [word.span() for start, end in spans for word in re.compile(r"\S+", re.ASCII).finditer(text, start, end)]
+
+
+def test_lines_and_passages_together_equal_brute_force(spark):
+    rng = random.Random(5)
+    source, texts = f"{prose(rng, 900)} {'la le lu ' * 40}".split(), []
+    for _ in range(150):
+        starts = [rng.randrange(len(source)) for _ in range(rng.randint(1, 3))]
+        excerpts = [" ".join(source[start : start + rng.choice([5, 43, 43, 49, 50, 58, 120])]) for start in starts]
+        texts.append(rng.choice(" \n").join(with_edits(rng, excerpt, rng.randint(0, 1)) for excerpt in excerpts))
+    rows = remove_repeated_units(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [words_in(text, row.removed) for text, row in zip(texts, rows)] == list(repeated_words(texts))
+
+
 def test_whole_lines_equal_brute_force(spark):
     rng = random.Random(2)
     lines = [prose(rng, rng.randint(0, 9)) for _ in range(60)]
@@ -41,13 +75,13 @@ def test_short_lines_go_from_their_second_occurrence_and_blank_lines_stay(spark)
 
 def test_passages_go_from_within_lines_and_shorter_repeats_stay(spark):
     rng = random.Random(3)
-    passages = [prose(rng, words) for words in (*[50] * 20, 51, 300, *[42] * 5)]
+    passages = [prose(rng, words) for words in (*[50] * 20, 51, 300, *range(42, 50), *[49] * 5)]
     texts = [f"{prose(rng, 40)} {passage} {prose(rng, 40)}" for passage in passages * 3]
     result = remove_repeated_units(frame(spark, list(enumerate(texts))))
     for row in result.collect():
         original, passage = texts[row.doc_id], passages[row.doc_id % len(passages)]
         assert row.text == without(original, row.removed)
-        if row.doc_id < len(passages) or len(passage.split()) < 43:
+        if row.doc_id < len(passages) or len(passage.split()) < 50:
             assert row.removed == []
         else:
             ((start, end),) = row.removed
@@ -90,15 +124,11 @@ def test_no_documents(spark):
     assert remove_repeated_units(frame(spark, [])).collect() == []
 
 
-def test_query_leaves_no_long_repeat_and_reports_original_offsets(spark, corpus_dir, corpus_texts):
-    first_seen = {}
-    rows = queries.substring_dedup(spark, corpus_dir).collect()
-    assert sorted(row.doc_id for row in rows) == list(corpus_texts)
-    for row in rows:
-        original = corpus_texts[row.doc_id]
+def test_query_equals_brute_force_and_reports_original_offsets(spark, corpus_dir, corpus_texts):
+    rows = queries.substring_dedup(spark, corpus_dir).orderBy("doc_id").collect()
+    assert [row.doc_id for row in rows] == list(corpus_texts)
+    for row, original, repeated in zip(rows, corpus_texts.values(), repeated_words(corpus_texts.values())):
+        assert words_in(original, row.removed) == repeated
         edges = [0, *(edge for span in row.removed for edge in span), len(original)]
-        parts = [original[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        assert (row.text, row.n_chars_before) == ("".join(parts), len(original))
-        for words in map(str.split, parts):
-            for start in range(len(words) - 49):
-                assert first_seen.setdefault(hash(tuple(words[start : start + 50])), row.doc_id) == row.doc_id
+        kept = "".join(original[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        assert row[1:5] == (kept, len(original), len(original) - len(kept), len(row.removed))
