@@ -70,8 +70,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Every row gets a seat of its own, repeated rows too, and each sequence is filled without gaps from offset 0.
     The result does not depend on how the input is partitioned. The rows are shuffled once, with each length salted.
+    Columns with the two new names are replaced, and all others are carried along.
     """
-    salted = materialize(pieces.withColumn("_salt", salt(pieces, "doc_id", "piece", "ids_crc32")))
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
+    identity = ["row.doc_id", "row.piece", "row.ids_crc32"]
+    salted = materialize(rows.withColumn("_salt", salt(rows, *identity)))
     cells = materialize(salted.groupBy("length", "_salt").agg(F.count("*").alias("_pieces")))
     histogram = dict(cells.groupBy("length").agg(F.sum("_pieces")).collect())
     if not all(length and 0 < length <= capacity for length in histogram):
@@ -79,14 +82,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     earlier = F.sum("_pieces").over(Window.partitionBy("length").orderBy("_salt")) - F.col("_pieces")
     starts = cells.select("length", "_salt", earlier.alias("_earlier")).hint("shuffle_hash")
-    within = F.row_number().over(Window.partitionBy("length", "_salt").orderBy("doc_id", "piece", "ids_crc32")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "_salt").orderBy(*identity)) - 1
     numbered = salted.join(starts, ["length", "_salt"]).withColumn("_number", F.col("_earlier") + within)
 
     seats = F.broadcast(pieces.sparkSession.createDataFrame(_seat_table(histogram, capacity)))
     turn = F.col("_number") - F.col("first_number")
     in_turn = turn.between(0, F.col("sequences") * F.col("per_sequence") - 1)
     return numbered.join(seats, (F.col("length") == F.col("seat_length")) & in_turn).select(
-        *pieces.columns,
+        "row.*",
         (F.col("first_sequence") + turn % F.col("sequences")).alias("sequence_id"),
         (F.col("first_offset") + F.floor(turn / F.col("sequences")) * F.col("length")).alias("offset"),
     )
