@@ -3,19 +3,20 @@
 Every unit is digested, equal digests are grouped over the whole corpus, and only the earliest occurrence of each
 stays. The grouping is an aggregate, so a line that a third of all documents share is reduced on the map side.
 
-A passage that is pasted into the middle of a line changes that line's digest and would slip through. So stretches
-of words that start at content-chosen places count as units too, and take the same path as the lines. Every passage
-holds a stretch, so only the passages around repeated stretches can repeat. Those are grouped in turn, by the words in
-their margins, and all but the earliest of each go.
+A passage that is pasted into the middle of a line changes that line's digest and would slip through. So each passage
+is represented by a shorter *stretch* inside it, which its content chooses, and stretches take the same path as lines.
+Some fifteen neighbouring passages choose the same one. A passage can repeat only if its stretch does, so only the
+passages of repeated stretches are digested and grouped in turn.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, compress
+from functools import partial
+from itertools import accumulate, chain, pairwise
 from typing import Literal
 
 import numpy as np
@@ -26,17 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from barloom.llm.anchors import sliding_argmin
-from barloom.llm.batches import binary_array, merge_spans, portions, run_heads, scramble
+from barloom.llm.batches import merge_spans, portions, scramble
 from barloom.llm.corpus import RANK, fields_of, materialize, rank_columns, text_bytes
 from barloom.llm.skew import with_group_totals
 
 _BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[^\S\n]*\n")}
-# Among any so many consecutive words, one starts a stretch.
-_STRETCH_SPACING = 8
-# So a passage is a stretch with this many more words, of which any number may stand before it.
-_MARGIN = _STRETCH_SPACING - 1
+_STRETCH_SHARE = 0.4
+# Within a text, a run of passages has its first start times this, plus its length, as its number. Lines count from -1.
+_RUN = 2**32
 _HASH_BYTES = 8
-_OCCURRENCE = "id_rank long, text_rank long, digest binary, number int"
+_OCCURRENCE = "id_rank long, text_rank long, digest binary, number long"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _OUTCOME = pa.struct([("shortened", pa.string()), ("removed", _SPANS)])
 
@@ -64,47 +64,43 @@ def remove_repeated_units(
     """
     units = _Units(_BREAKS[unit], passage_words)
     texts = docs.select(*rank_columns(), text_bytes().alias("text"))
-    occurrences = texts.mapInArrow(units.list_digests, _OCCURRENCE)
+    occurrences = texts.mapInArrow(partial(_rows_of_each, find=units.first_occurrences), _OCCURRENCE)
     earliest = occurrences.groupBy("digest").agg(_earliest(), F.count("*").alias("texts")).select("place.*", "texts")
-    copied = F.collect_list(F.when(F.col("texts") > 1, F.col("number"))).alias("copied")
+    copied = F.collect_list(F.when((F.col("texts") > 1) & (F.col("number") > 0), F.col("number"))).alias("copied")
     staying = materialize(earliest.groupBy(*RANK).agg(F.collect_list("number").alias("staying"), copied))
-    unmatched = materialize(_first_passages(texts.join(staying, list(RANK), "left"), units))
 
     carried = docs.drop(spans_column) if spans_column else docs
-    rows = carried.select(F.struct("*").alias("row"), *rank_columns()).join(staying, list(RANK), "left")
-    rows = rows.join(unmatched, list(RANK), "left")
+    rows = carried.select(F.struct("*").alias("row"), *rank_columns()).join(staying.hint("merge"), list(RANK), "left")
+    numbers = _or_empty("staying")
+    if passage_words:
+        marked = texts.join(staying.hint("merge"), list(RANK), "left")
+        rows = rows.join(materialize(_first_passages(marked, units)).hint("merge"), list(RANK), "left")
+        numbers = F.concat(numbers, _or_empty("firsts"))
     original = F.col("row.text").cast("string")
-    cut = F.arrow_udf(lambda texts, numbers, margins: units.cut(texts, numbers, margins), from_arrow_type(_OUTCOME))
-    outcome = cut(F.coalesce(original, F.lit("")).cast("binary"), _or_empty("staying"), _or_empty("unmatched"))
+    cut = F.arrow_udf(lambda raw, own: units.cut(raw, own), from_arrow_type(_OUTCOME))
+    outcome = cut(F.coalesce(original, F.lit("")).cast("binary"), numbers)
     edited = F.col("row").withField("text", F.coalesce("shortened", original)).alias("row")
     spans = [F.col("removed").alias(spans_column)] if spans_column else []
     return rows.select("row", fields_of(outcome)).select(edited, "removed").select("row.*", *spans)
 
 
 def _first_passages(texts: DataFrame, units: _Units) -> DataFrame:
-    """For each text, the passages around its repeated stretches that no earlier occurrence of the stretch has.
-
-    ``unmatched`` holds each as its stretch's number times the spacing of stretches, plus its words before the stretch.
-    """
-    staying, copied = _or_empty("staying"), _or_empty("copied")
-    has_repeats = ~F.array_contains(staying, -F.size(staying)) | (F.size(copied) > 0)
-    involved = texts.where(has_repeats & F.lit(units.passage_words is not None))
-    involved = involved.withColumns({"staying": staying, "copied": copied})
-    occurrences = involved.mapInArrow(units.list_margins, f"{_OCCURRENCE}, margins binary")
-    # Of the occurrences with equal margins only the earliest can have unmatched passages, and only if others differ.
-    variants = materialize(occurrences.groupBy("digest", "margins").agg(_earliest()))
-    rivals = with_group_totals(variants, ["digest"], "margins", {"count": F.count("*")}, having=F.col("count") > 1)
-    passages = [
-        F.concat(_margin_words(0, before), _margin_words(_MARGIN, _MARGIN - before)) for before in range(_MARGIN + 1)
-    ]
-    widened = rivals.select("digest", "place.*", F.posexplode(F.array(*passages)).alias("before", "words"))
-    earliest = widened.groupBy("digest", "before", "words").agg(_earliest()).select("place.*", "before")
-    passage = F.col("number").cast("long") * _STRETCH_SPACING + F.col("before")
-    return earliest.groupBy(*RANK).agg(F.collect_list(passage).alias("unmatched"))
-
-
-def _margin_words(first: int, count: int) -> Column:
-    return F.substring("margins", first * _HASH_BYTES + 1, count * _HASH_BYTES)
+    """For each text, as ``firsts``, the passages of repeated stretches that occur nowhere earlier."""
+    listed = texts.select(*RANK, "text", *(_or_empty(name).alias(name) for name in ("staying", "copied")))
+    find = partial(_rows_of_each, find=units.repeated_stretches)
+    occurrences = listed.mapInArrow(find, f"{_OCCURRENCE}, passages binary")
+    # Of the occurrences with equal passages only the earliest can be first with one, and only if others differ.
+    variants = materialize(occurrences.groupBy("digest", "passages").agg(_earliest()))
+    rivals = with_group_totals(variants, ["digest"], "passages", {"count": F.count("*")}, having=F.col("count") > 1)
+    number, step = F.col("place.number"), F.col("step")
+    single = rivals.withColumn("step", F.explode(F.sequence(F.lit(0), number % _RUN - 1))).select(
+        "digest",
+        F.substring("passages", (step * _HASH_BYTES + 1).cast("int"), F.lit(_HASH_BYTES)).alias("passage"),
+        *(f"place.{name}" for name in RANK),
+        (number - number % _RUN + step * _RUN + 1).alias("number"),
+    )
+    earliest = single.groupBy("digest", "passage").agg(_earliest()).select("place.*")
+    return earliest.groupBy(*RANK).agg(F.collect_list("number").alias("firsts"))
 
 
 def _earliest() -> Column:
@@ -115,113 +111,106 @@ def _or_empty(numbers: str) -> Column:
     return F.coalesce(numbers, F.array())
 
 
+def _rows_of_each(batches: Iterator[pa.RecordBatch], find: Callable[..., Collection]) -> Iterator[pa.RecordBatch]:
+    """The rows that ``find`` makes of each text and its further columns, behind the text's rank."""
+    for batch in portions(batches, "text"):
+        texts, *lists = batch.drop_columns(RANK).columns
+        found = list(map(find, texts.to_pylist(), *map(_as_sets, lists)))
+        if columns := list(zip(*chain.from_iterable(found))):
+            owners = batch.select(RANK).take(np.repeat(np.arange(len(batch)), list(map(len, found))))
+            yield pa.record_batch(dict(zip([*RANK, "digest", "number", "passages"], [*owners.columns, *columns])))
+
+
+def _as_sets(lists: pa.ListArray) -> Iterator[set[int]]:
+    return (set(numbers.values.to_numpy().tolist()) for numbers in lists)
+
+
 @dataclass(frozen=True)
 class _Units:
-    """How a text is divided. A unit is a range of words, and is known within its text by its number.
-
-    The number of a text's last unit is negated. So a text whose units all stay shows that without being divided again.
-    """
+    """How a text is divided into lines and passages. A stretch has the number of the run of passages that choose it."""
 
-    breaks: re.Pattern[str]
+    breaks: re.Pattern[bytes]
     passage_words: int | None
 
     def __post_init__(self) -> None:
-        if self.passage_words is not None and self.passage_words < 2 * _STRETCH_SPACING:
-            raise ValueError(f"passage_words must be at least {2 * _STRETCH_SPACING}")
-
-    @property
-    def stretch_words(self) -> int:
-        return self.passage_words - _MARGIN if self.passage_words else 0
-
-    def list_digests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
-            firsts = [self._first_numbers(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
-            owners = batch.select(RANK).take(np.repeat(np.arange(len(batch)), [len(own) for own in firsts]))
-            digests = pa.array(list(chain.from_iterable(firsts)), pa.binary())
-            numbers = pa.array([number for own in firsts for number in own.values()], pa.int32())
-            yield owners.append_column("digest", digests).append_column("number", numbers)
-
-    def list_margins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
-            found = [
-                self._margins(raw.as_py().decode(errors="replace"), staying.values.to_numpy(), copied.values.to_numpy())
-                for raw, staying, copied in zip(batch["text"], batch["staying"], batch["copied"])
-            ]
-            digests, numbers, margins = zip(*found)
-            rows = batch.select(RANK).take(np.repeat(np.arange(len(batch)), [len(own) for own in numbers]))
-            rows = rows.append_column("digest", pa.array(list(chain.from_iterable(digests)), pa.binary()))
-            rows = rows.append_column("number", pa.array(np.concatenate(numbers), pa.int32()))
-            offsets = np.arange(len(rows) + 1) * 2 * _MARGIN * _HASH_BYTES
-            yield rows.append_column("margins", binary_array(np.concatenate(margins).view(np.uint8), offsets))
-
-    def cut(self, texts: pa.Array, staying: pa.Array, unmatched: pa.Array) -> pa.Array:
-        outcomes = []
-        for raw, numbers, margins in zip(texts, staying, unmatched):
-            text = raw.as_py().decode(errors="replace")
-            spans = self._repeated_spans(text, numbers.values.to_numpy(), margins.values.to_numpy())
-            edges = [0, *chain.from_iterable(spans), len(text)]
-            shortened = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])) if spans else None
-            outcomes.append((shortened, spans))
-        return pa.array(outcomes, _OUTCOME)
-
-    def _divide(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of the normalised words; and from left to right each unit's start, end, and if it is a stretch."""
-        lines = [line.split() for line in self.breaks.split(unicodedata.normalize("NFC", text).casefold().encode())]
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, chain.from_iterable(lines))), "<u8")
-        lengths = np.array([len(words) for words in lines])
-        units = ((np.cumsum(lengths) - lengths) << 32 | lengths)[lengths > 0]
-        if self.passage_words is not None and len(hashes) >= self.passage_words:
-            length = self.stretch_words
-            picks = sliding_argmin(scramble(hashes[: 1 - length] + 3 * hashes[length - 1 :]), _STRETCH_SPACING)
-            units = np.sort(np.append(units, picks << 32))
-        starts, lengths = np.divmod(units[run_heads(units)], 2**32)
-        is_stretch = lengths == 0
-        return hashes, starts, starts + np.where(is_stretch, self.stretch_words, lengths), is_stretch
-
-    def _first_numbers(self, text: str) -> dict[bytes, int]:
-        """Each distinct digest of a text, with the number of its leftmost unit."""
-        digests = _digests(*self._divide(text))
-        return dict(zip(reversed(digests), [-len(digests), *reversed(range(1, len(digests)))]))
-
-    def _margins(self, text: str, staying: np.ndarray, copied: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
-        """The digests and numbers of the stretches that occur more than once, and the word hashes of their margins.
-
-        The words before a stretch come first, and both sides are read outwards.
-        """
-        hashes, starts, ends, is_stretch = self._divide(text)
-        is_repeated = np.ones(len(starts), bool)
-        is_repeated[abs(staying) - 1] = False
-        is_repeated[abs(copied) - 1] = True
-        stretches = np.flatnonzero(is_stretch)
-        digests = _digests(hashes, starts[stretches], ends[stretches], is_stretch[stretches])
-        # A stretch that recurs only within this text is not among the copied ones, so it is found by its digest.
-        repeated = set(compress(digests, is_repeated[stretches].tolist()))
-        chosen = [digest in repeated for digest in digests]
-        stretches, steps = stretches[chosen], np.arange(_MARGIN)
-        places = np.hstack([starts[stretches, None] - 1 - steps, ends[stretches, None] + steps])
-        return list(compress(digests, chosen)), stretches + 1, np.pad(hashes, _MARGIN)[places.ravel() + _MARGIN]
-
-    def _repeated_spans(self, text: str, staying: np.ndarray, unmatched: np.ndarray) -> list[tuple[int, int]]:
-        if -len(staying) in staying:
+        if self.passage_words is not None and self.passage_words * _STRETCH_SHARE < 2:
+            raise ValueError(f"passage_words must be at least {2 / _STRETCH_SHARE:.0f}")
+
+    def first_occurrences(self, raw: bytes) -> Collection[tuple[bytes, int]]:
+        """Each distinct digest of a text's lines and stretches, with the number of its leftmost occurrence."""
+        hashes, lines = self._hash_words(raw)
+        words = hashes.data
+        whole = [(xxhash.xxh3_128_digest(words[start:end]), number) for number, start, end in lines]
+        return dict(reversed([*whole, *self._stretches(hashes)])).items()
+
+    def repeated_stretches(self, raw: bytes, staying: set[int], copied: set[int]) -> list[tuple[bytes, int, bytes]]:
+        """The digest and number of each stretch that occurs more than once, and the hashes of its passages."""
+        if not copied and not self._repeated_passages(len(raw.split()), staying):
             return []
-        hashes, starts, ends, is_stretch = self._divide(text)
-        repeated = np.delete(np.arange(len(starts)), abs(staying) - 1)
-        lines, stretches = repeated[~is_stretch[repeated]], repeated[is_stretch[repeated]]
-        around = (stretches[:, None] + 1) * _STRETCH_SPACING + np.arange(_STRETCH_SPACING)
-        numbers, before = np.divmod(around[~np.isin(around, unmatched)], _STRETCH_SPACING)
-        passages, length = starts[numbers - 1] - before, self.passage_words or 0
-        passages = passages[(passages >= 0) & (passages + length <= len(hashes))]
-        starts, ends = np.append(starts[lines], passages), np.append(ends[lines], passages + length)
-        if not len(starts):
-            return []
-        words, repeats = _word_spans(text), zip(*merge_spans(starts, ends - 1))
-        spans = np.array([_with_spacing(text, words, first, last + 1) for first, last in repeats])
-        return list(zip(*(edges.tolist() for edges in merge_spans(*spans.T))))
+        hashes, _ = self._hash_words(raw)
+        words, stretches = hashes.data, self._stretches(hashes)
 
+        def passages(number: int) -> bytes:
+            first, count = divmod(number, _RUN)
+            each = (words[start : start + self.passage_words] for start in range(first, first + count))
+            return b"".join(map(xxhash.xxh3_64_digest, each))
 
-def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_stretch: np.ndarray) -> list[bytes]:
-    words, units = hashes.data, zip(starts.tolist(), ends.tolist(), is_stretch.tolist())
-    return [xxhash.xxh3_128_digest(words[start:end], kind) for start, end, kind in units]
+        # A stretch that recurs only within this text is not among the copied ones, so it is found by its digest.
+        repeated = {digest for digest, number in stretches if number in copied or number not in staying}
+        return [(digest, number, passages(number)) for digest, number in stretches if digest in repeated]
+
+    def cut(self, texts: pa.Array, staying: pa.Array) -> pa.Array:
+        return pa.array([self._cut_one(raw.as_py(), own) for raw, own in zip(texts, _as_sets(staying))], _OUTCOME)
+
+    def _cut_one(self, raw: bytes, staying: set[int]) -> tuple[str | None, list[tuple[int, int]]]:
+        lengths = [len(line.split()) for line in self.breaks.split(raw)]
+        repeats = [(start, end) for number, start, end in _numbered_lines(lengths) if number not in staying]
+        repeats += self._repeated_passages(sum(lengths), staying)
+        if not repeats:
+            return None, []
+        text, (starts, ends) = raw.decode(errors="replace"), np.array(repeats).T
+        words, apart = _word_spans(text), zip(*merge_spans(starts, ends - 1))
+        spaced = np.array([_with_spacing(text, words, first, last + 1) for first, last in apart])
+        spans = list(zip(*(edges.tolist() for edges in merge_spans(*spaced.T))))
+        edges = [0, *chain.from_iterable(spans), len(text)]
+        return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), spans
+
+    def _hash_words(self, raw: bytes) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+        """The hashes of the normalised words, and the lines among them."""
+        normalised = unicodedata.normalize("NFC", raw.decode(errors="replace")).casefold().encode()
+        lines = [line.split() for line in self.breaks.split(normalised)]
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, chain.from_iterable(lines))), "<u8")
+        return hashes, _numbered_lines(map(len, lines))
+
+    def _stretches(self, hashes: np.ndarray) -> list[tuple[bytes, int]]:
+        """The digest and number of each stretch, from left to right. The seed keeps them apart from equal lines."""
+        if not self.passage_words or len(hashes) < self.passage_words:
+            return []
+        words, length = hashes.data, int(self.passage_words * _STRETCH_SHARE)
+        draws = scramble(hashes[: 1 - length] + 3 * hashes[length - 1 :])
+        picks = sliding_argmin(draws, self.passage_words - length + 1)
+        firsts = [0, *(np.flatnonzero(picks[1:] != picks[:-1]) + 1).tolist()]
+        return [
+            (xxhash.xxh3_128_digest(words[start : start + length], seed=1), first * _RUN + end - first)
+            for start, (first, end) in zip(picks[firsts].tolist(), pairwise([*firsts, len(picks)]))
+        ]
+
+    def _repeated_passages(self, words: int, staying: set[int]) -> list[tuple[int, int]]:
+        """The ranges of words that are covered by the passages between the ``staying`` runs."""
+        passages = words - self.passage_words + 1 if self.passage_words else 0
+        ranges, reached = [], 0
+        for number in [*sorted(number for number in staying if number > 0), passages * _RUN]:
+            first, count = divmod(number, _RUN)
+            if first > reached:
+                ranges.append((reached, first - 1 + self.passage_words))
+            reached = max(reached, first + count)
+        return ranges
+
+
+def _numbered_lines(lengths: Iterable[int]) -> list[tuple[int, int, int]]:
+    """The number of each line that is not blank, and the range of its words."""
+    edges = enumerate(pairwise(accumulate(lengths, initial=0)), start=1)
+    return [(-place, start, end) for place, (start, end) in edges if start < end]
 
 
 def _word_spans(text: str) -> np.ndarray:
