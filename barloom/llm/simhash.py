@@ -7,19 +7,21 @@ blocks that must agree, keyed by those blocks, and fingerprints are compared onl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import doc_id, materialize, text_or_empty
-from barloom.llm.skew import TILE, deal_into_tiles, salted_lookup
+from barloom.llm.skew import salted_lookup, with_group_totals
 
 BITS = 64
 
 # A term is its hash with the length of its word in the lowest bits; longer words count as this long.
 _MAX_LENGTH = 15
+_BUCKET = ("table", "key")
 
 
 def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -61,17 +63,17 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - distance(one, other) / BITS
 
 
-def near_pairs(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6, block_rows: int = 512) -> DataFrame:
+def near_pairs(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6, bucket_rows: int = 128) -> DataFrame:
     """Each pair of fingerprints within ``radius``, once: ``fingerprint``, a larger ``other``, and ``distance``.
 
     Documents with equal fingerprints are not expanded into pairs. Null fingerprints are near nothing.
     """
-    found = _neighbourhoods(_distinct(fingerprinted), radius, blocks, block_rows)
+    found = _neighbourhoods(_distinct(fingerprinted), radius, blocks, bucket_rows)
     pairs = found.select("fingerprint", F.explode("near.fingerprint").alias("other")).where("fingerprint < other")
     return pairs.withColumn("distance", distance(F.col("fingerprint"), F.col("other")))
 
 
-def with_neighbours(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6, block_rows: int = 512) -> DataFrame:
+def with_neighbours(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6, bucket_rows: int = 128) -> DataFrame:
     """Add ``n_near``, the exact number of other rows whose ``fingerprint`` is within ``radius``, and ``first_near``.
 
     ``first_near`` is the least ``doc_id`` among those rows and the row itself. A null fingerprint is near nothing.
@@ -80,10 +82,10 @@ def with_neighbours(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6,
     Args:
         blocks: more blocks mean longer keys and smaller buckets, but more tables. The defaults make 20 tables with
             keys of about 32 bits, which suits some billions of fingerprints. The result does not depend on it.
-        block_rows: a tile compares about so many fingerprints with as many others. Nor does it depend on this.
+        bucket_rows: a larger bucket is split again, by the bits outside its key. Nor does it depend on this.
     """
     distinct = _distinct(fingerprinted)
-    others = _neighbourhoods(distinct, radius, blocks, block_rows).select(
+    others = _neighbourhoods(distinct, radius, blocks, bucket_rows).select(
         "fingerprint",
         F.aggregate("near.rows", F.lit(0).cast("long"), lambda total, rows: total + rows).alias("rows"),
         F.array_min("near.least_id").alias("least_id"),
@@ -130,18 +132,55 @@ def _distinct(fingerprinted: DataFrame) -> DataFrame:
     return materialize(groups.agg(F.count("*").alias("rows"), F.min(doc_id()).alias("least_id")))
 
 
-def _neighbourhoods(distinct: DataFrame, radius: int, blocks: int, block_rows: int) -> DataFrame:
-    """Each ``fingerprint`` with those ``near`` it in one tile. A pair shows only in the first table that has it."""
-    masks = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius, blocks)))
-    keyed = distinct.select("*", F.posexplode(masks).alias("table", "key"))
+def _neighbourhoods(distinct: DataFrame, radius: int, blocks: int, bucket_rows: int) -> DataFrame:
+    """Each ``fingerprint`` with some of those ``near`` it. A pair shows only in the first table that has it."""
+    masks = [F.lit(mask).cast("long") for mask in table_masks(radius, blocks)]
+    keyed = distinct.select("*", F.posexplode(F.array(*masks)).alias(*_BUCKET))
     keyed = keyed.withColumn("key", F.col("key").bitwiseAND(F.col("fingerprint")))
-    tiles = deal_into_tiles(keyed, ["table", "key"], "fingerprint", block_rows).groupBy("table", "key", *TILE)
-    tiles = tiles.agg(F.collect_list(F.struct(*distinct.columns, "block")).alias("members"))
+    size, member = F.col("size"), F.struct(*distinct.columns)
+    sized = materialize(with_group_totals(keyed, _BUCKET, "fingerprint", {"size": F.count("*")}, having=size > 1))
 
     def is_near(other: Column) -> Column:
         differing = other["fingerprint"].bitwiseXOR(F.col("fingerprint"))
-        first_table = F.array_position(F.transform(masks, lambda mask: mask.bitwiseAND(differing)), 0) - 1
-        meet_here = (F.col(TILE[0]) == F.col(TILE[1])) | (other["block"] != F.col("block"))
-        return meet_here & F.bit_count(differing).between(1, radius) & (first_table == F.col("table"))
+        sharing = (F.when(mask.bitwiseAND(differing) == 0, table) for table, mask in enumerate(masks))
+        return F.bit_count(differing).between(1, radius) & (F.coalesce(*sharing) == F.col("table"))
 
-    return tiles.select("*", F.inline("members")).select("fingerprint", F.filter("members", is_near).alias("near"))
+    small = sized.where(size <= bucket_rows).groupBy(*_BUCKET).agg(F.collect_list(member).alias("members"))
+    found = small.select("*", F.inline("members")).select("fingerprint", F.filter("members", is_near).alias("near"))
+    crowded = sized.where(size > bucket_rows)
+    return found if crowded.isEmpty() else found.union(_meet_halfway(crowded, member, radius, is_near))
+
+
+def _meet_halfway(crowded: DataFrame, member: Column, radius: int, is_near: Callable[[Column], Column]) -> DataFrame:
+    """The neighbourhoods within crowded buckets, at a bounded cost for each fingerprint however large its bucket is.
+
+    A crowd lies close around its bitwise majority. Two fingerprints arrive at the same ``point`` if each undoes the
+    bits in which it alone departs from that centre. They undo at most ``radius`` together, so one of them, the host,
+    undoes at most half as many, and a point can have only few hosts: 65 at a radius of 3.
+    """
+    majority = (f"shiftleft(CAST(2 * sum(getbit(fingerprint, {n})) > count(*) AS LONG), {n})" for n in range(BITS))
+    centred = with_group_totals(crowded, _BUCKET, "fingerprint", {"centre": F.expr(" | ".join(majority))})
+    departures = F.col("fingerprint").bitwiseXOR(F.col("centre"))
+    walks = materialize(centred).withColumn("undone", F.explode(_subsets(departures, radius)))
+    walks = walks.withColumn("point", F.col("fingerprint").bitwiseXOR(F.col("undone")))
+
+    steps = F.bit_count("undone")
+    walk = F.struct(steps.alias("steps"), "undone", member.alias("member"))
+    hosts = {"hosts": F.collect_list(F.when(steps <= radius // 2, walk))}
+    met = with_group_totals(walks, ["table", "point"], "fingerprint", hosts, having=F.size("hosts") > 0)
+    host, other = F.col("host"), F.col("host.member")
+    is_shortest_way = F.col("undone").bitwiseAND(host["undone"]) == 0
+    links = met.withColumn("host", F.explode("hosts")).where(is_shortest_way & (host < walk) & is_near(other))
+    both_ways = F.stack(F.lit(2), F.col("fingerprint"), F.array(other), other["fingerprint"], F.array(member))
+    return links.select(both_ways.alias("fingerprint", "near"))
+
+
+def _subsets(bits: Column, most: int) -> Column:
+    """All masks of at most so many of the set ``bits``."""
+
+    def extended(masks: Column, bit: Column) -> Column:
+        roomy = F.filter(masks, lambda mask: F.bit_count(mask) < most)
+        return F.concat(masks, F.transform(roomy, lambda mask: mask.bitwiseOR(bit)))
+
+    singles = F.filter(F.lit(np.int64(1) << np.arange(BITS)), lambda bit: bit.bitwiseAND(bits) != 0)
+    return F.aggregate(singles, F.array(F.lit(0).cast("long")), extended)

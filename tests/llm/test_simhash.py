@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -8,9 +9,11 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from barloom.llm.fingerprint_report import compare_fingerprints, with_next_document
 from barloom.llm.simhash import near_pairs, simhash, with_neighbours
-from tests.llm.corpora import frame, odd_documents, ordered, prose, with_clashing, with_edits
+from tests.llm.corpora import frame, in_rank_order, odd_documents, ordered, prose, with_clashing, with_edits
 
 
 def signed(number):
@@ -51,8 +54,8 @@ def test_distance_grows_with_the_edits(spark):
     assert apart(prints[0], prints[2]) <= 3 < apart(prints[0], prints[200]) < 22 < apart(prints[0], prints[1000])
 
 
-@pytest.mark.parametrize(("radius", "blocks", "block_rows"), [(3, 6, 512), (3, 4, 5), (5, 7, 20)])
-def test_the_block_tables_find_everything_within_the_radius(spark, radius, blocks, block_rows):
+@pytest.mark.parametrize(("radius", "blocks", "bucket_rows"), [(3, 6, 512), (3, 6, 1), (3, 4, 5), (5, 7, 20)])
+def test_the_block_tables_find_everything_within_the_radius(spark, radius, blocks, bucket_rows):
     rng = random.Random(14)
     centres = [0, 2**64 - 1, rng.getrandbits(64)]
     flips = (sum(2**bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(240))
@@ -62,15 +65,31 @@ def test_the_block_tables_find_everything_within_the_radius(spark, radius, block
 
     distinct = sorted({own for _, own in rows if own is not None})
     pairs = [(*pair, apart(*pair)) for pair in combinations(distinct, 2) if apart(*pair) <= radius]
-    assert ordered(near_pairs(table, radius, blocks, block_rows).collect()) == ordered(pairs)
+    assert ordered(near_pairs(table, radius, blocks, bucket_rows).collect()) == ordered(pairs)
 
     expected = []
     for number, own in rows:
         near = [other for other, theirs in rows if None not in (own, theirs) and apart(own, theirs) <= radius]
         expected.append((number, max(len(near) - 1, 0), min({number, *near} - {None})))
-    found = with_neighbours(table, radius, blocks, block_rows).select("doc_id", "n_near", "first_near")
+    found = with_neighbours(table, radius, blocks, bucket_rows).select("doc_id", "n_near", "first_near")
     assert ordered(found.collect()) == ordered(expected)
 
 
+def test_every_column_of_the_report_equals_brute_force(spark):
+    documents = [*((number * 7, f"téxt {number % 40} " * (number % 9)) for number in range(150)), *odd_documents(3000)]
+    docs = frame(spark, documents)
+    ascending, prints, expected = in_rank_order(docs), {own: brute_force(own[1]) for own in documents}, []
+    for document in documents:
+        text, own, following = document[1] or "", prints[document], ascending[ascending.index(document) - 1]
+        edited = brute_force(text[3:])
+        near = [other[0] for other in documents if apart(own, prints[other]) <= 3]
+        digests = hashlib.sha256(text[3:].encode()).hexdigest(), f"{own % 2**64:016x}", f"{edited % 2**64:016x}"
+        likeness = [1 - apart(own, other) / 64 for other in (edited, prints[following])]
+        first = min(set(near) - {None}, default=None)
+        expected.append((document[0], len(text), *digests, *likeness, len(near) - 1, first))
+    report = compare_fingerprints(with_next_document(docs).withColumn("edited", F.substr("text", F.lit(4))))
+    assert ordered(report.collect()) == ordered(expected)
+
+
 def test_no_documents(spark):
     assert with_neighbours(simhash(frame(spark, []))).collect() == []
