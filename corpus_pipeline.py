@@ -15,6 +15,7 @@ from barloom.llm.line_dedup import remove_repeated_units
 from barloom.llm.near_dedup import drop_near_duplicates
 from barloom.llm.packing import pack_pieces, tokenize_into_pieces
 from barloom.llm.queries import WORD_TOKENIZER, read_documents, tokenizer_file
+from barloom.storage import staging_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +29,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines and passages that occur earlier, and count ``n_chars`` anew. Rows left without any text go."""
-    cut = remove_repeated_units(docs, spans_column=None)
-    return cut.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut the lines and passages that occur earlier, and count any ``n_chars`` anew. Rows left without text go."""
+    cut = remove_repeated_units(docs, spans_column=None).where(F.col("text").rlike(r"\S"))
+    counted = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return cut.withColumns(counted)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads its input from a Parquet table in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for number, (_, apply) in enumerate(STAGES):
-        docs = apply(spark, materialize(docs) if number else docs, sf_dir)
-    return docs
+    """Apply all stages to the folder's documents. Each reads its input from a Parquet table in the shared folder.
+
+    The tables between a stage's own steps are removed as soon as its result is written.
+    """
+    docs, (*filters, pack) = read_documents(spark, sf_dir), (apply for _, apply in STAGES)
+    for apply in filters:
+        with staging_scope() as outside:
+            docs = outside(materialize, apply(spark, docs, sf_dir))
+    return pack(spark, docs, sf_dir)
