@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+import zstandard
 
 from barloom.llm import queries
 from barloom.llm.language import drop_unidentified, identify_language, train_dictionaries
@@ -81,6 +84,34 @@ def test_no_documents(spark):
     assert identify_language(frame(spark, []), {}).collect() == []
 
 
+def plain_compressor(texts):
+    """For each of 512 places, the middle of the text with the least signed hash, as one raw dictionary."""
+    draws = {(xxhash.xxh64_intdigest(raw, 42) + 2**63) % 2**64 - 2**63: raw for raw in map(str.encode, texts)}
+    places = {draw % 512: raw for draw, raw in sorted(draws.items(), reverse=True)}
+    middles = (raw[max(len(raw) - 512, 0) // 2 :][:512] for _, raw in sorted(places.items()))
+    content = b" ".join(middle.decode(errors="ignore").lower().replace("\n", " ").encode() for middle in middles)
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        6, source_size=1024, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
+def test_query_equals_compressing_each_text_with_each_dictionary(spark, corpus_dir):
+    docs = pq.read_table(f"{corpus_dir}/documents.parquet").to_pandas()
+    docs["held_out"] = [zlib.crc32(str(number).encode()) % 4 == 2 for number in docs.doc_id]
+    docs["has_letter"] = [any(map(str.isalpha, text)) for text in docs.text]
+    taught = docs[docs.has_letter & ~docs.held_out].groupby("lang").text
+    compressors, expected = {lang: plain_compressor(texts) for lang, texts in taught}, []
+    for doc in docs.itertuples():
+        frames = list(map(bytes, batched(doc.text.lower().replace("\n", " ").encode(), 1024)))
+        sizes = sorted((sum(len(own.compress(frame)) for frame in frames), lang) for lang, own in compressors.items())
+        lang, score = (sizes[0][1], 1 - sizes[0][0] / sizes[1][0]) if doc.has_letter else ("und", 0.0)
+        expected.append((doc.doc_id, doc.held_out, lang, score, score < 0.02))
+    assert ordered(queries.language_id(spark, corpus_dir).collect()) == ordered(expected)
+
+
 def test_query_is_accurate_on_documents_that_it_never_learns_from(spark, corpus_dir, tmp_path):
     table = pq.read_table(f"{corpus_dir}/documents.parquet")
     truth = dict(zip(table["doc_id"].to_pylist(), table["lang"].to_pylist()))

@@ -1,17 +1,20 @@
 from __future__ import annotations
 
 import random
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from barloom.llm import queries
 from barloom.llm.fragments import ID_TYPE
 from barloom.storage import stage
-from tests.llm.corpora import frame, odd_documents, with_edits
+from tests.llm.corpora import frame, odd_documents, ordered, with_edits
 from tests.llm.test_language import say
 
 
@@ -50,6 +53,30 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pat
         assert ids.tolist() == [*tokenizer.encode(text).ids, 0]
 
 
+@pytest.mark.parametrize("counted", [False, True])
+def test_every_stage_gives_odd_rows_their_stated_result(spark, tmp_path, counted):
+    documents = odd_documents()
+    more = {"n_chars": pa.nulls(len(documents), pa.int32())} if counted else {}
+    given = frame(spark, documents, lang=pa.array(["xa"] * len(documents)), **more)
+    identify, deduplicate, cut, pack = (partial(own, spark, sf_dir=str(tmp_path)) for _, own in corpus_pipeline.STAGES)
+
+    def checked(docs, expected):
+        docs = stage(docs)
+        assert docs.dtypes == given.dtypes and ordered(docs.select("doc_id", "text").collect()) == ordered(expected)
+        return docs
+
+    lettered = [row for row in documents if any(map(str.isalpha, row[1] or ""))]
+    distinct = set(lettered) - {(None, dict(documents)[9010])}
+    shortened = [(number, "ha " if number == 9008 else text) for number, text in distinct]
+    docs = checked(cut(checked(deduplicate(checked(identify(given), lettered)), distinct)), shortened)
+
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER))
+    encoded = [(number, [*tokenizer.encode(text).ids, 0]) for number, text in shortened]
+    expected = [(number, *piece) for number, ids in encoded for piece in enumerate(batched(ids, 2048))]
+    pieces = [(row.doc_id, row.piece, tuple(np.frombuffer(row.ids, ID_TYPE).tolist())) for row in pack(docs).collect()]
+    assert ordered(pieces) == ordered(expected)
+
+
 def test_no_documents(spark, corpus_dir, tmp_path):
     pq.write_table(pq.read_table(f"{corpus_dir}/documents.parquet")[:0], tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
