@@ -73,7 +73,7 @@ def conform(source: DataFrame, schema: StructType, name: str = "the source") ->
 
 def bar_table(timeframe: Timeframe) -> StructType:
     """The declared columns of the table that holds one timeframe."""
-    return _table(**{"symbol": _TEXT, timeframe.bucket_column: _TIME}, **dict.fromkeys(PRICES, EXACT_PRICE))
+    return _table(**{"symbol": _TEXT, timeframe.bucket_column: _TIME, **dict.fromkeys(PRICES, EXACT_PRICE)})
 
 
 def conform_bars(source: DataFrame, name: str, *, exact: bool = False) -> DataFrame:
