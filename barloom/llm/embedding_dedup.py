@@ -2,9 +2,11 @@
 
 The signs of a vector's projections on random directions are its key in a hash table, and the closer two vectors are,
 the likelier they share it. Vectors that share a bucket in any of several tables meet in tiles of bounded size, at
-first with nothing but their signs. Only those that have a partner with mostly equal signs are fetched, and compared
-by their exact cosine. A tile reports counts and a spanning forest, never its pairs, so a dense cluster costs
-arithmetic but no quadratic output.
+first with nothing but a short sketch of further signs. Only those that have a partner with a like sketch are fetched,
+and compared by their exact cosine. A tile reports counts and a spanning forest, never its pairs.
+
+A dense cluster would crowd a bucket in every table. Its vectors leave the tables and form a ball, in which most pairs
+are settled by their angles to the centre (``barloom.llm.balls``).
 """
 
 from __future__ import annotations
@@ -16,24 +18,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import binary_array, flat_bytes, group_slices, whole_groups
-from barloom.llm.components import components, local_roots
-from barloom.llm.corpus import digest, materialize
+from barloom.llm.balls import centres_of, link_with_balls
+from barloom.llm.batches import group_slices, whole_groups
+from barloom.llm.components import components
+from barloom.llm.corpus import digest, fields_of, materialize
 from barloom.llm.skew import TILE, deal_into_tiles, salted_lookup, with_group_totals
+from barloom.llm.vector_tiles import FINDINGS, as_matrix, by_length, link_tile, meetings
+from barloom.operators.joins import lookup
+
+SKETCH_BITS = 256
 
 _BUCKET = ("space", "table", "key")
 _TILE = (*_BUCKET, *TILE)
 _STRANGERS_PER_BUCKET = 64
 _MIN_BITS = 8
-_ROWS_PER_PRODUCT = 1024
+_MIN_BALL = 128
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """A vector's *sketch* holds its key of so many ``bits`` for each of ``count`` tables, each padded to whole bytes.
+    """A vector has a key of so many ``bits`` in each of ``count`` tables, and a sketch of ``SKETCH_BITS`` more signs.
 
     Two vectors are candidates if they share a key, and their sketches differ in at most ``max_distance`` bits.
     """
@@ -49,39 +56,35 @@ class HashTables:
         bits = max(_MIN_BITS, math.ceil(math.log2(vectors / _STRANGERS_PER_BUCKET)))
         flip = math.acos(threshold) / math.pi
         count = math.ceil(math.log(miss_rate / 2) / math.log1p(-((1 - flip) ** bits)))
-        flips = np.arange(bits * count)
-        log_steps = np.log((bits * count - flips) / (flips + 1) * flip / (1 - flip))
-        binomial = np.exp(bits * count * math.log1p(-flip) + np.append(0, log_steps.cumsum()))
+        flips = np.arange(SKETCH_BITS)
+        log_steps = np.log((SKETCH_BITS - flips) / (flips + 1) * flip / (1 - flip))
+        binomial = np.exp(SKETCH_BITS * math.log1p(-flip) + np.append(0, log_steps.cumsum()))
         return cls(bits, count, int(binomial.cumsum().searchsorted(1 - miss_rate / 2)), seed)
 
-    @property
-    def key_bytes(self) -> int:
-        return math.ceil(self.bits / 8)
-
-    def sketch(self, vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        keys = np.empty((len(vectors), self.count, self.key_bytes), np.uint8)
-        for length in np.unique(lengths):
-            directions = np.random.default_rng([self.seed, length]).standard_normal((length, self.count * self.bits))
-            same_length = np.flatnonzero(lengths == length)
-            for rows in np.array_split(same_length, math.ceil(len(same_length) / _ROWS_PER_PRODUCT)):
-                signs = _matrix(vectors.take(rows)) @ directions > 0
-                keys[rows] = np.packbits(signs.reshape(len(rows), self.count, self.bits), axis=2)
-        return binary_array(keys.ravel(), np.arange(len(vectors) + 1) * self.count * self.key_bytes)
+    def hash(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's ``sketch`` and ``keys``, as arrays of longs."""
+        sketches, keys = (np.empty((len(vectors), width), np.int64) for width in (SKETCH_BITS // 64, self.count))
+        for rows in by_length(vectors):
+            matrix = as_matrix(vectors.take(rows))
+            length, signs_wanted = matrix.shape[1], SKETCH_BITS + self.count * self.bits
+            signs = matrix @ np.random.default_rng([self.seed, length]).standard_normal((length, signs_wanted)) > 0
+            sketches[rows] = np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.int64)
+            keys[rows] = signs[:, SKETCH_BITS:].reshape(len(rows), self.count, self.bits) @ 2 ** np.arange(self.bits)
+        lists = [pa.array(list(numbers), pa.list_(pa.int64())) for numbers in (sketches, keys)]
+        return pa.StructArray.from_arrays(lists, ["sketch", "keys"])
+
+    def are_alike(self, sketch: Column, other: Column) -> Column:
+        differing = (F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(SKETCH_BITS // 64))
+        return sum(differing) <= self.max_distance
 
     def candidates(self, tiles: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
-        """The rows of each tile that has candidates, and which pairs they are. A pair shows only in its first table."""
-        sketches = flat_bytes(tiles["sketch"])[0].reshape(len(tiles), -1)
-        table, block, low_block, high_block = (tiles[name].to_numpy() for name in ("table", "block", *TILE))
+        """The rows of each tile that has candidates, and which pairs they are."""
+        sketches = tiles["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(tiles), -1)
+        places = [tiles[name].to_numpy() for name in ("block", *TILE)]
         for rows in group_slices(tiles, _TILE):
-            signs = np.unpackbits(sketches[rows], axis=1).astype(np.float32) * 2 - 1
-            close = signs @ signs.T >= signs.shape[1] - 2 * self.max_distance
-            np.fill_diagonal(close, False)
+            distances = sum(np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in sketches[rows].T)
+            close = (distances <= self.max_distance) & meetings(*(place[rows] for place in places))
             if close.any():
-                close &= (low_block[rows] == high_block[rows]) | (block[rows, None] != block[rows])
-                keys = sketches[rows].reshape(len(close), self.count, -1) @ 256 ** np.arange(self.key_bytes)
-                for earlier in keys.T[: table[rows.start]]:
-                    close &= earlier[:, None] != earlier
                 yield rows, close
 
 
@@ -151,16 +154,54 @@ def _identified(vectors: DataFrame) -> DataFrame:
 
 
 def _compare(distinct: DataFrame, tables: HashTables, threshold: float, block_rows: int) -> DataFrame:
-    """For each node and each tile in which it has ``links``: their number, and its ``root`` in that tile."""
-    sketch = F.arrow_udf(lambda vectors: tables.sketch(vectors), "binary")("vector")
-    sketched = materialize(distinct.select("space", "node", sketch.alias("sketch")))
-    key = F.xxhash64(F.substring("sketch", F.col("table") * tables.key_bytes + 1, tables.key_bytes))
-    members = sketched.withColumn("table", F.explode(F.lit(list(range(tables.count))))).withColumn("key", key)
-    tiles = _tile_by_tile(deal_into_tiles(members, _BUCKET, "node", block_rows))
+    """The ``FINDINGS`` of all nodes, in which each linked pair counts once."""
+    hashes = F.arrow_udf(lambda vectors: tables.hash(vectors), "sketch array<long>, keys array<long>")("vector")
+    nodes = materialize(distinct.select("space", "node", "copies", "vector", fields_of(hashes)))
+    members, centres = _form_balls(nodes, tables, min(_MIN_BALL, block_rows))
+    if centres.isEmpty():
+        return _link_in_tables(nodes, tables, threshold, block_rows)
+    nodes = materialize(nodes.join(lookup(members, centres.select("ball"), "ball", "node", "inner"), "node", "left"))
+    outside = _link_in_tables(nodes.where(F.isnull("ball")), tables, threshold, block_rows)
+    return outside.union(link_with_balls(_guests(nodes), centres, threshold, block_rows))
+
+
+def _entries(nodes: DataFrame, *carried: str) -> DataFrame:
+    return nodes.select("space", *carried, F.posexplode("keys").alias("table", "key"))
+
+
+def _buckets(nodes: DataFrame, *carried: str) -> DataFrame:
+    return _entries(nodes, *carried).select(*carried, F.struct(*_BUCKET).alias("bucket"))
+
+
+def _form_balls(nodes: DataFrame, tables: HashTables, min_ball: int) -> tuple[DataFrame, DataFrame]:
+    """The ``ball`` of each ``node`` that resembles the least node of a crowded bucket, and the large balls' centres.
+
+    Nearly every vector of a cluster shares some bucket with the cluster's least one, and so joins the same ball.
+    """
+    sizes = _entries(nodes).groupBy(*_BUCKET).count()
+    crowded = materialize(sizes.where(F.col("count") >= 2 * min_ball).select(F.struct(*_BUCKET).alias("bucket")))
+    crowding = materialize(lookup(_buckets(nodes, "node", "sketch"), crowded, "bucket", "node", "inner"))
+    led = with_group_totals(crowding, ["bucket"], "node", {"leader": F.min(F.struct("node", "sketch"))})
+    followers = led.where(tables.are_alike(F.col("sketch"), F.col("leader.sketch"))).groupBy("node")
+    members = materialize(followers.agg(F.xxhash64(F.min("leader.node")).alias("ball")))
+    return members, materialize(centres_of(members.join(nodes, "node"), min_ball))
+
+
+def _guests(nodes: DataFrame) -> DataFrame:
+    """Each ball's members, and the nodes that share a bucket with one. Of two balls, the greater is the host."""
+    entries = _buckets(nodes.withColumnRenamed("ball", "home"), "node", "home")
+    hosts = materialize(entries.where(F.isnotnull("home")).groupBy("bucket").agg(F.collect_set("home").alias("hosts")))
+    visits = lookup(entries, hosts, "bucket", "node", "inner").select("node", "home", F.explode("hosts").alias("ball"))
+    visits = visits.where(F.isnull("home") | (F.col("home") <= F.col("ball"))).distinct()
+    visits = visits.select("ball", "node", F.col("home").eqNullSafe(F.col("ball")).alias("is_member"))
+    return visits.join(nodes.select("node", "copies", "vector"), "node")
+
+
+def _link_in_tables(nodes: DataFrame, tables: HashTables, threshold: float, block_rows: int) -> DataFrame:
+    tiles = _tile_by_tile(deal_into_tiles(_entries(nodes, "node", "sketch"), _BUCKET, "node", block_rows))
     wanted = tiles.mapInArrow(partial(_keep_candidates, tables=tables), tiles.schema)
-    fetched = _tile_by_tile(wanted.join(distinct.select("node", "copies", "vector"), "node"))
-    link = partial(_link_tiles, tables=tables, threshold=threshold)
-    return fetched.mapInArrow(link, "node binary, root binary, links long")
+    fetched = _tile_by_tile(wanted.join(nodes.select("node", "copies", "vector", "keys"), "node"))
+    return fetched.mapInArrow(partial(_link_tiles, tables=tables, threshold=threshold), FINDINGS)
 
 
 def _tile_by_tile(rows: DataFrame) -> DataFrame:
@@ -176,23 +217,13 @@ def _keep_candidates(batches: Iterator[pa.RecordBatch], tables: HashTables) -> I
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], tables: HashTables, threshold: float) -> Iterator[pa.RecordBatch]:
+    """A pair counts only in the first table in which it shares a key."""
     for batch in whole_groups(batches, _TILE):
-        roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+        keys, findings = batch["keys"].flatten().to_numpy().reshape(len(batch), -1), []
         for rows, close in tables.candidates(batch):
-            linked = np.triu(close & (_cosines(_matrix(batch["vector"][rows])) >= threshold))
-            roots[rows] = rows.start + local_roots(len(linked), *linked.nonzero())
-            links[rows] = (linked | linked.T) @ batch["copies"][rows].to_numpy()
-        findings = pa.record_batch({"node": batch["node"], "root": batch["node"].take(roots), "links": links})
-        yield findings.filter(links > 0)
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows of doubles, each scaled by a power of two so that its square cannot overflow."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _cosines(matrix: np.ndarray) -> np.ndarray:
-    products = matrix @ matrix.T
-    norms = np.sqrt(products.diagonal())
-    return products / np.outer(norms, norms)
+            for earlier in keys[rows].T[: batch["table"][rows.start].as_py()]:
+                close &= earlier[:, None] != earlier
+            if close.any():
+                findings.append(link_tile(batch[rows], close, threshold))
+        if findings:
+            yield pa.concat_batches(findings)

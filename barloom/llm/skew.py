@@ -36,19 +36,40 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     return _join_by_salt(salted, _groups(salted, keys, {}).join(table, list(keys)), keys, "left")
 
 
-def deal_into_tiles(members: DataFrame, bucket: Sequence[str], item: str, block_rows: int) -> DataFrame:
+def sample_groups(rows: DataFrame, key: str, item: str, value: str, places: int) -> DataFrame:
+    """Hash each group's items into so many places, and keep one ``value`` of each, with the ``count`` it stands for."""
+    placed = rows.groupBy(key, F.pmod(F.xxhash64(item), F.lit(places)).alias("_place"))
+    return placed.agg(F.min_by(value, item).alias(value), F.count("*").alias("count")).drop("_place")
+
+
+def block_of(item: str, group: str, total_weight: str, block_weight: int) -> Column:
+    """The block of an item, when its group is divided into blocks of about ``block_weight``."""
+    return F.xxhash64(group, F.pmod(F.hash(item), F.ceil(F.col(total_weight) / block_weight)))
+
+
+def deal_into_tiles(
+    members: DataFrame, bucket: Sequence[str], item: str, block_rows: int, settled: Column | None = None
+) -> DataFrame:
     """Copy the members of each bucket into tiles of bounded size, so that any two meet in exactly one tile.
 
     A bucket is cut into blocks of about ``block_rows`` members, and each pair of blocks is a tile. Two members
     meet in a tile if their ``block`` differs, or if the tile pairs a block with itself. Nearly all buckets are
-    one block and one tile. A member that is alone in its bucket meets nobody and gets no row.
+    one block and one tile. A member that has nobody to meet gets no row.
+
+    Args:
+        settled: marks members that need not meet each other. They get blocks of their own, after those of the rest.
     """
-    blocks = F.ceil(F.col("_size") / block_rows)
-    placed = with_group_totals(members, bucket, item, {"_size": F.count("*")}, having=F.col("_size") > 1).select(
-        *members.columns,
-        F.pmod(F.hash(item), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
-    )
+    settled = F.lit(False) if settled is None else settled
+    open_blocks, all_blocks = F.col("_open"), F.col("_open") + F.col("_settled")
+    totals = {
+        "_size": F.count("*"),
+        "_open": F.ceil(F.count_if(~settled) / block_rows),
+        "_settled": F.ceil(F.count_if(settled) / block_rows),
+    }
+    own = F.when(settled, open_blocks + F.pmod(F.hash(item), "_settled")).otherwise(F.pmod(F.hash(item), open_blocks))
+    others = F.sequence(F.lit(0), F.when(settled, open_blocks).otherwise(all_blocks) - 1)
+    sized = with_group_totals(members, bucket, item, totals, having=(F.col("_size") > 1) & (open_blocks > 0))
+    placed = sized.select(*members.columns, own.alias("block"), F.explode(others).alias("_other"))
     pair = {TILE[0]: F.least("block", "_other"), TILE[1]: F.greatest("block", "_other")}
     return placed.withColumns(pair).drop("_other")
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.llm import queries
-from barloom.llm.components import components
-from barloom.llm.embedding_dedup import HashTables, near_duplicate_vectors
+from barloom.llm import balls, embedding_dedup, queries
+from barloom.llm.components import components, local_roots
+from barloom.llm.embedding_dedup import SKETCH_BITS, HashTables, near_duplicate_vectors
+from barloom.llm.skew import deal_into_tiles
 from tests.llm.corpora import least_reachable, ordered, with_clashing
 
 
@@ -64,6 +65,41 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     assert ordered(found.collect()) == ordered(brute_force(rows))
 
 
+def around(rng, centre, spread, count):
+    return centre + spread * rng.standard_normal((count, len(centre)))
+
+
+def assert_equals_all_pairs(spark, matrix, block_rows):
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.93
+    rows = vectors_frame(spark, [(number, vector, 0) for number, vector in enumerate(matrix.tolist())])
+    found = near_duplicate_vectors(rows, miss_rate=1e-7, block_rows=block_rows).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == (linked.sum(axis=1) - 1).tolist()
+    assert found["component_id"].to_pylist() == local_roots(len(matrix), *linked.nonzero()).tolist()
+
+
+def test_overlapping_clusters_with_cores_rims_and_strays_equal_all_pairs(spark):
+    rng = np.random.default_rng(1)
+    first = rng.standard_normal(32)
+    centres = [first, *around(rng, first, 0.4, 1), *around(rng, first, 0.9, 2)]
+    clouds = [around(rng, centre, spread, 100) for centre in centres for spread in (0.05, 0.2, 0.3, 0.5)]
+    assert_equals_all_pairs(spark, np.vstack(clouds), block_rows=50)
+
+
+def test_a_tight_cluster_is_counted_without_tiles_of_its_own(spark, monkeypatch):
+    def count_tiles(*arguments, **options):
+        tiles = deal_into_tiles(*arguments, **options)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    rng, tile_rows = np.random.default_rng(2), []
+    for module in (balls, embedding_dedup):
+        monkeypatch.setattr(module, "deal_into_tiles", count_tiles)
+    strangers = rng.standard_normal((50, 64))
+    assert_equals_all_pairs(spark, np.vstack([around(rng, strangers[0], 0.1, 3_000), strangers]), block_rows=128)
+    assert sum(tile_rows) < 2 * 3_000
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(vectors_frame(spark, [])).collect() == []
 
@@ -71,7 +107,7 @@ def test_no_vectors(spark):
 @pytest.mark.parametrize("vectors", [1, 10**4, 10**7, 10**10])
 def test_the_miss_rate_holds_at_every_size(vectors):
     tables, flip = HashTables.for_size(vectors, 0.93, 1e-4), math.acos(0.93) / math.pi
-    too_far = np.random.default_rng(0).binomial(tables.bits * tables.count, flip, 4_000_000) > tables.max_distance
+    too_far = np.random.default_rng(0).binomial(SKETCH_BITS, flip, 4_000_000) > tables.max_distance
     assert (1 - (1 - flip) ** tables.bits) ** tables.count + too_far.mean() <= 1e-4
     assert vectors / 2**tables.bits <= 64
 
