@@ -110,15 +110,18 @@ class LineIndex:
         """Count these documents. One that is already counted, with the same id and text, changes nothing."""
         keys = F.array_distinct(F.arrays_zip("lines.high", "lines.low")).alias("keys")
         offered = self.rule.keyed_lines(docs).select(*RANK, keys).toDF(*KEY, "keys").dropDuplicates(KEY)
-        self._update(offered.join(self._part("documents"), list(KEY), "left_anti"), 1)
+        with staging_scope():
+            offered = materialize(offered)
+            self._update(offered.join(self._part("documents", among=offered), list(KEY), "left_anti"), 1)
 
     def delete(self, ids: DataFrame) -> None:
         """Forget every document whose ``doc_id`` is among ``ids``, as if it had never been inserted.
 
         Unknown and repeated ids do no harm, and a null id stands for all documents without one.
         """
-        unwanted = ids.select(rank_columns()[0].alias("high")).distinct()
-        self._update(self._part("documents").select(*KEY, "keys").join(unwanted, "high", "left_semi"), -1)
+        with staging_scope():
+            unwanted = materialize(ids.select(rank_columns()[0].alias("high")).distinct())
+            self._update(materialize(self._part("documents", among=unwanted).select(*KEY, "keys")), -1)
 
     def compact(self) -> None:
         """Fold all updates into one set of files. Run it now and then to keep reads cheap."""
@@ -177,21 +180,20 @@ class LineIndex:
         return found.groupBy(*RANK).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
     def _update(self, documents: DataFrame, step: int) -> None:
-        with staging_scope():
-            documents = materialize(documents)
-            changes = documents.select(F.inline("keys")).groupBy(*KEY).agg((step * F.count("*")).alias("change"))
-            before = F.coalesce("documents", F.lit(0))
-            after, threshold = before + F.col("change"), self.rule.min_documents
-            crossed = ((before >= threshold) != (after >= threshold)).alias("crossed")
-            known = changes.join(self.counts(), list(KEY), "left")
-            counts = materialize(known.select(*KEY, after.alias("documents"), crossed))
-            filters = self._edited_filters(counts, step).withColumnRenamed("shard", "high")
-            parts = [
-                documents.withColumns({"part": F.lit("documents"), REMOVED: F.lit(step < 0)}),
-                counts.withColumns({"part": F.lit("counts"), REMOVED: F.col("documents") == 0}),
-                filters.withColumns({"part": F.lit("filters"), "low": F.lit(0), REMOVED: F.lit(False)}),
-            ]
-            self._table.upsert(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
+        """Add the keys of ``documents`` to the counts, or with a ``step`` of -1 take them off."""
+        referred = materialize(documents.select(F.inline("keys")).groupBy(*KEY).count())
+        before, threshold = F.coalesce("documents", F.lit(0)), self.rule.min_documents
+        after = before + step * F.col("count")
+        crossed = ((before >= threshold) != (after >= threshold)).alias("crossed")
+        known = referred.join(self._part("counts", among=referred), list(KEY), "left")
+        counts = known.select(*KEY, after.alias("documents"), crossed)
+        filters = self._edited_filters(counts, step).withColumnRenamed("shard", "high")
+        parts = [
+            documents.withColumns({"part": F.lit("documents"), REMOVED: F.lit(step < 0)}),
+            counts.withColumns({"part": F.lit("counts"), REMOVED: F.col("documents") == 0}),
+            filters.withColumns({"part": F.lit("filters"), "low": F.lit(0), REMOVED: F.lit(False)}),
+        ]
+        self._table.upsert(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
 
     def _edited_filters(self, counts: DataFrame, step: int) -> DataFrame:
         """The new filters of the shards in which ``counts`` have crossed the threshold.
@@ -211,8 +213,14 @@ class LineIndex:
     def _frequent_keys(self) -> DataFrame:
         return self.counts().where(F.col("documents") >= self.rule.min_documents)
 
-    def _part(self, name: str) -> DataFrame:
-        return self._table.read(lambda rows: rows.where(F.col("part") == name))
+    def _part(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """Keys that are not ``among`` some stored rows go right after the scan, so a small update shuffles little."""
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            own = rows.where(F.col("part") == name)
+            return own if among is None else own.join(among, [half for half in KEY if half in among.columns], "semi")
+
+        return self._table.read(chosen)
 
 
 def _build(keys: pa.Table) -> pa.Table:
