@@ -5,16 +5,17 @@ With ``a = 2 / (span + 1)``, a value that comes ``g`` rows after the previous on
 
 A window function cannot read its own previous result, but the recursion has a closed form. Let a row's
 *fade* be minus the logarithm of all kept shares up to it. A value's weight in a later average is then
-its own share times ``exp(its fade - the later fade)``, so the average is a ratio of two running sums
-of terms scaled by ``exp(fade)``. That costs the same per row for any span, and needs no Python.
+its own share times ``exp(its fade - the later fade)``, so the average is a running sum of terms
+scaled by ``exp(fade)``, scaled back. That costs the same per row for any span, and needs no Python.
 
 ``exp(fade)`` would overflow on a long series. The sums are therefore taken in stretches of fade, each
-on its own scale, and every stretch hands its closing average on to the next.
+on its own scale, and every stretch hands its closing sum on to the later ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from barloom.operators.series import BAR_SERIES, POSITION, Series
 _STRETCH = 500
 # So much fade turns even the largest 64-bit float into exactly zero.
 _VANISHED = 1500
+# The stretches take turns in so many slots. By the time that one is overwritten, it has vanished.
+_SLOTS = _VANISHED // _STRETCH + 1
 # Values below 1 are summed with this factor, or their products with small weights could underflow.
 _LIFT = 2.0**800
 _POSITION_OF_VALUE = f"if(_value IS NULL, NULL, {POSITION})"
@@ -44,8 +47,7 @@ def add_ema(
     Args:
         gaps: whether values can be missing. Saying that they cannot saves two passes.
     """
-    smoothed = _smooth(rows, value, spans, series, gaps).withColumns(_within_range(spans))
-    return smoothed.select(*dict.fromkeys([*rows.columns, *spans]))
+    return _within_range(_smooth(rows, value, spans, series, gaps), rows.columns, spans)
 
 
 def add_long_ema(
@@ -62,12 +64,13 @@ def add_long_ema(
         corrected = {name: _continue(F.col(f"_inherited_{name}"), _fresh_start(name)) for name in spans}
         corrected |= {"_least": F.least("_least", "_least_before"), "_most": F.greatest("_most", "_most_before")}
         local = local.join(openings, list(segments.pieces.keys), "left").withColumns(corrected)
-    return local.withColumns(_within_range(spans)).select(*dict.fromkeys([*rows.columns, *spans]))
+    return _within_range(local, rows.columns, spans)
 
 
-def _within_range(names: Iterable[str]) -> dict[str, Column]:
+def _within_range(smoothed: DataFrame, columns: Sequence[str], averages: Collection[str]) -> DataFrame:
     """Takes back the rounding that would put an average outside its values, so that a constant stays itself."""
-    return {name: F.least(F.greatest(name, "_least"), "_most") for name in names}
+    bounded = {name: f"least(greatest({name}, _least), _most) AS {name}" for name in averages}
+    return smoothed.selectExpr(*({name: f"`{name}`" for name in columns} | bounded).values())
 
 
 def _smooth(rows: DataFrame, value: str, spans: Mapping[str, int | Column], series: Series, gaps: bool) -> DataFrame:
@@ -75,50 +78,73 @@ def _smooth(rows: DataFrame, value: str, spans: Mapping[str, int | Column], seri
     for span in spans.values():
         if not isinstance(span, Column) and span < 1:
             raise ValueError(f"a span must be at least 1, not {span}")
-    if gaps:
-        gap = F.col(POSITION) - F.max(F.expr(_POSITION_OF_VALUE)).over(series.before)
-    else:
-        gap = F.expr(f"if({POSITION} = 1, NULL, 1)")
-    running = {"_least": F.min("_value").over(series.so_far), "_most": F.max("_value").over(series.so_far)}
-    steps, fades = {}, {}
+    so_far = _so_far(series)
+    last_value = f"max({_POSITION_OF_VALUE}) OVER ({series.sql} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    running = {
+        "_gap": f"{POSITION} - {last_value}" if gaps else f"if({POSITION} = 1, NULL, 1)",
+        "_least": f"min(_value) {so_far}",
+        "_most": f"max(_value) {so_far}",
+    }
+    kept = {f"_kept_{name}": kept_share(span, F.col("_gap")) for name, span in spans.items()}
+    # This is the order of the series, said in a way that shows Spark that the last span's sums leave the rows in it.
+    last_stretch = [] if series.descending else [f"_stretch_{name}" for name in spans][-1:]
+    as_sorted = replace(series, order=[*last_stretch, *series.order])
+    fades, stretches, sums, closings = {}, {}, {}, {}
     for name in spans:
-        step = f"_step_{name}"
-        steps[step] = F.expr(f"if(_value IS NULL OR _gap IS NULL, 0, coalesce(-ln(_kept_{name}), {_VANISHED}))")
-        fades[f"_fade_{name}"] = F.sum(step).over(series.so_far) if gaps else F.col(step) * (F.col(POSITION) - 1)
-    smoothed = (
-        series.with_position(rows.withColumn("_value", finite(value)))
-        .withColumns({"_gap": gap, **running})
-        .withColumns({f"_kept_{name}": kept_share(span, F.col("_gap")) for name, span in spans.items()})
-        .withColumns(steps)
-        .withColumns(fades)
-    )
-    for name in spans:
-        smoothed = _add_average(smoothed, name, series)
+        step = f"if(_value IS NULL OR _gap IS NULL, 0D, coalesce(-ln(_kept_{name}), {_VANISHED}D))"
+        fades[f"_fade_{name}"] = f"sum({step}) {so_far}" if gaps else f"{step} * ({POSITION} - 1)"
+        stretch = f"floor(_fade_{name} / {_STRETCH}D)"
+        stretches |= {f"_stretch_{name}": stretch, f"_scale_{name}": f"exp(_fade_{name} - {_end_of(stretch)})"}
+        sums |= _stretch_sums(name, series)
+        closings |= _closing_sums(name, as_sorted)
+
+    smoothed = _with_sql(series.with_position(rows.withColumn("_value", finite(value))), running).withColumns(kept)
+    for columns in (fades, stretches, sums, closings, {name: _average(name) for name in spans}):
+        smoothed = _with_sql(smoothed, columns)
     return smoothed
 
 
-def _add_average(rows: DataFrame, name: str, series: Series) -> DataFrame:
-    """Average each stretch by itself, and blend in what the closing rows of the stretches before it hand on."""
-    fade, stretch = f"_fade_{name}", series.within("_stretch").sql
-    so_far = f"OVER ({stretch} ROWS UNBOUNDED PRECEDING)"
-    weight = f"(1 - coalesce(_kept_{name}, 0)) * exp({fade} - (_stretch + 1) * {_STRETCH})"
-    large = f"sum(if(abs(_value) >= 1, _weight * _value, 0)) {so_far} / sum(_weight) {so_far}"
-    small = f"sum(if(abs(_value) < 1, _weight * {_LIFT} * _value, 0)) {so_far} / (sum(_weight) {so_far} * {_LIFT})"
-    own = f"named_struct('average', {large} + {small}, 'fade', {fade} - first({fade} - _step_{name}) {so_far})"
-    unfaded = Series(series.keys, ["_stretch"]).ordered.rangeBetween(-_VANISHED // _STRETCH, -1)
+def _stretch_sums(name: str, series: Series) -> dict[str, str]:
+    """What will be left of the large and of the small values so far in a row's stretch, when that stretch ends."""
+    weight, so_far = f"(1D - coalesce(_kept_{name}, 0D)) * _scale_{name}", _so_far(series.within(f"_stretch_{name}"))
+    return {
+        f"_large_{name}": f"sum({weight} * if(abs(_value) < 1D, 0D, _value)) {so_far}",
+        f"_small_{name}": f"sum({weight} * {_LIFT} * if(abs(_value) < 1D, _value, 0D)) {so_far}",
+    }
 
-    def blend(earlier: str, part: str) -> str:
-        left = f"{earlier} * exp(-{part}.fade / 2) * exp(-{part}.fade / 2)"
-        return f"coalesce({left} - {part}.average * expm1(-{part}.fade), {part}.average)"
 
-    inherited = f"aggregate(_closings, double(NULL), (earlier, closing) -> {blend('earlier', 'closing')})"
-    return (
-        rows.withColumn("_stretch", F.expr(f"floor({fade} / {_STRETCH})"))
-        .withColumn("_weight", F.expr(f"if(_value IS NULL, NULL, {weight})"))
-        .withColumns({"_own": F.expr(own), "_closes": F.expr(f"lead(_stretch) OVER ({stretch}) IS NULL")})
-        .withColumn("_closings", F.collect_list(F.expr("if(_closes, _own, NULL)")).over(unfaded))
-        .withColumn(name, F.expr(blend(inherited, "_own")))
-    )
+def _closing_sums(name: str, series: Series) -> dict[str, str]:
+    """The sum of the latest stretch in each slot. All spans get these in the same pass.
+
+    A sum is handed on as its signed *horizon*, the fade at which it will have shrunk to ``exp(-_VANISHED)``. That one
+    number says how large it is and how old.
+    """
+    stretch, total = f"_stretch_{name}", f"_large_{name} + _small_{name} / {_LIFT}"
+    horizon = f"sign({total}) * (ln(abs({total})) + {_end_of(stretch)} + {_VANISHED}D)"
+    held = [f"CASE WHEN {stretch} % {_SLOTS}L = {slot}L THEN {horizon} END" for slot in range(_SLOTS)]
+    return {f"_horizon{slot}_{name}": f"last({own}, true) {_so_far(series)}" for slot, own in enumerate(held)}
+
+
+def _average(name: str) -> str:
+    """The sums of a row's own stretch, and what has not faded of the earlier ones."""
+    terms = [f"_large_{name} / _scale_{name}", f"_small_{name} / (_scale_{name} * {_LIFT})"]
+    for slot in range(_SLOTS):
+        horizon = f"_horizon{slot}_{name}"
+        left = f"sign({horizon}) * exp(abs({horizon}) - _fade_{name} - {_VANISHED}D)"
+        terms.append(f"if({horizon} IS NULL OR _stretch_{name} % {_SLOTS}L = {slot}L, 0D, {left})")
+    return " + ".join(terms)
+
+
+def _end_of(stretch: str) -> str:
+    return f"({stretch} + 1D) * {_STRETCH}D"
+
+
+def _so_far(series: Series) -> str:
+    return f"OVER ({series.sql} ROWS UNBOUNDED PRECEDING)"
+
+
+def _with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(statement) for name, statement in columns.items()})
 
 
 def _segment_openings(smoothed: DataFrame, spans: Mapping[str, int], segments: Segments) -> DataFrame:

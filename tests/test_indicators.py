@@ -90,6 +90,16 @@ def test_tick_averages_keep_their_whole_history_and_range_at_any_magnitude(reque
             assert own[f"ema{span}"].between(own.price.cummin(), own.price.cummax()).all()
 
 
+def test_long_series_of_either_sign_keep_their_history_across_gaps_and_zeros(spark):
+    noise = np.random.default_rng(3).normal(size=(3, 1_500))
+    closes = np.r_[noise[0] - 9, [np.nan] * 900, noise[1], [-1e200], [0.0] * 1_600, [np.nan] * 1_200, noise[2]]
+    spans = {f"ema{span}": span for span in (1, 2, 5, 50)}
+    result = add_ema(make_closes(spark, closes), "close", spans).toArrow().sort_by("date_time")
+    for name, span in spans.items():
+        expected = pd.Series(closes).ewm(span=span, adjust=False).mean()
+        np.testing.assert_allclose(result[name].to_numpy(), expected, rtol=1e-7, atol=1e-300)
+
+
 def test_short_and_long_index_windows_equal_numpy(spark):
     closes = 50 + np.random.default_rng(2).normal(size=300).cumsum()
     closes[100] = np.nan
