@@ -42,6 +42,11 @@ def shingle_bag(text: bytes, shingle_words: int) -> Bag:
     return Bag(*np.unique(shingles, return_counts=True))
 
 
+def as_set(bag: Bag) -> np.ndarray:
+    """The shingles with each repeat told apart by its level. Two such sets overlap exactly as their bags do."""
+    return np.repeat(bag.shingles, bag.counts) + count_up(bag.counts).astype(np.uint64)
+
+
 def signatures(bags: Sequence[Bag], size: int) -> np.ndarray:
     """A row of ``size`` components for each bag. It does not depend on the other bags."""
     shingles, counts = map(np.concatenate, zip(*bags))
@@ -71,9 +76,8 @@ def similarities(bags: Sequence[Bag]) -> np.ndarray:
 
     With each repeat of a shingle told apart by its level, bags become sets, and their overlaps a matrix product.
     """
-    shingles, counts = map(np.concatenate, zip(*bags))
     sizes = np.array([bag.counts.sum() for bag in bags])
-    elements = np.repeat(shingles, counts) + count_up(counts).astype(np.uint64)
+    elements = as_set(Bag(*map(np.concatenate, zip(*bags))))
     order = elements.argsort()
     heads = run_heads(elements[order])
     shared = ~(heads & np.append(heads[1:], True))

@@ -1,20 +1,17 @@
 """Near-duplicate documents by banded BagMinHash signatures, verified by their exact multiset overlap.
 
-Texts that agree on a band of their signatures share a bucket. The classes are the connected components of all pairs
-that share a bucket and prove similar, but those pairs are never listed:
+Texts that agree on a band of their signatures share a bucket, and buckets that overlap form a *family*. The classes are
+the connected components of all similar pairs within the families, but those pairs are never listed:
 
 1. Exact copies become one node.
-2. Each node is compared with the least node of each of its buckets. That joins most of any group of near copies,
-   however large, with work in proportion to its size.
-3. Boilerplate crowds buckets with texts that are not alike. A node leaves such buckets if so many of its shingles are
-   its own that no other node in them can reach the threshold with it.
-4. In buckets that still hold several classes, each node is compared with all nodes of the other classes.
-
-Both comparisons run in tiles of bounded size, and a text travels to a tile once, however many buckets lead there.
+2. Each text travels to one tile. A small family is a tile, and is settled there. In a large one, a tile holds a block
+   of a bucket and that bucket's least node, which joins most of any group of near copies at a cost in proportion to it.
+3. A large family that still holds several classes is a crowd, which ``barloom.llm.crowds`` settles without its texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,21 +19,20 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.bag_minhash import shingle_bag, signatures, similarities
 from barloom.llm.batches import group_slices, portions, scramble, whole_groups
 from barloom.llm.components import components, local_roots
 from barloom.llm.corpus import RANK, digest, doc_id, materialize, rank_columns, text_bytes
-from barloom.llm.skew import salted_lookup, with_group_totals
+from barloom.llm.crowds import link_crowds
+from barloom.llm.skew import block_of, salted_lookup, with_group_totals
 
 _BAGS_PER_DRAW = 1024
 # Short texts count as this long, which bounds the number of texts in a block as well as their bytes.
 _MIN_WEIGHT = 4096
-_NO_CLASS = b""
-# From so many blocks on, counting a bucket's shingles costs less than comparing all its blocks.
-_CROWD_BLOCKS = 4
+_SIGNATURE_BUDGET = 128
 
 
 @dataclass(frozen=True)
@@ -45,20 +41,31 @@ class Similarity:
 
     Attributes:
         threshold: the least weighted Jaccard similarity of two bags of shingles.
-        bands: with ``band_rows``, decides how often a pair shares no bucket: by default 1 in 20,000 at a similarity
-            of 0.8, and 1 in 2,000,000 at 0.85.
-        block_bytes: a tile compares about so much text with as much other text.
+        miss_rate: how often a pair exactly at the threshold may share no bucket. Closer pairs do so far less.
+        block_bytes: a task compares about so many bytes at a time. The result does not depend on it.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 25
-    band_rows: int = 5
-    block_bytes: int = 2 * 2**20
+    miss_rate: float = 5e-5
+    block_bytes: int = 2**20
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows, self.block_bytes) < 1:
-            raise ValueError("threshold must be above 0 and at most 1, and the sizes at least 1")
+        if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1) or min(self.shingle_words, self.block_bytes) < 1:
+            raise ValueError("threshold and miss_rate must lie between 0 and 1, and the sizes be at least 1")
+
+    @property
+    def banding(self) -> tuple[int, int]:
+        """The number of bands and their rows: the longest bands that keep the miss rate with 128 components, if any."""
+
+        def bands(rows: int) -> int:
+            agreeing = self.threshold**rows
+            return math.ceil(math.log(self.miss_rate) / math.log1p(-agreeing)) if agreeing < 1 else 1
+
+        rows = 1
+        while (rows + 1) * bands(rows + 1) <= _SIGNATURE_BUDGET:
+            rows += 1
+        return bands(rows), rows
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -93,92 +100,39 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``node`` that shares ``buckets`` with others, with its text. The buckets come largest first."""
+    """Each ``node`` that shares buckets with others: its text, their ``leaders``, and the largest as its ``home``."""
     entries = rows.select("doc_id", "node", "weight", F.explode("buckets").alias("bucket"))
     totals = {"total": F.sum("weight"), "leader": F.min("node"), "last": F.max("node")}
     members = with_group_totals(entries, ["bucket"], "doc_id", totals, having=F.col("leader") != F.col("last"))
-    bucket = F.struct("total", "bucket", "leader", _block("bucket", "total", block_bytes).alias("block"))
+    bucket = F.struct("total", "bucket", "leader", block_of("node", "bucket", "total", block_bytes).alias("block"))
     nodes = members.groupBy("node").agg(
-        F.max("weight").alias("weight"), F.sort_array(F.collect_set(bucket), asc=False).alias("buckets")
+        F.max("weight").alias("weight"), F.collect_set("leader").alias("leaders"), F.max(bucket).alias("home")
     )
     return nodes.join(texts.select("node", "text").dropDuplicates(["node"]), "node")
 
 
 def _link_nodes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that is not the least of its class."""
-    roots = components(_verify(_tiles_around_leaders(candidates), candidates, similarity))
-    nodes = _with_open_buckets(candidates, similarity)
-    classed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    further = _verify(_tiles_between_classes(classed, similarity.block_bytes), candidates, similarity)
+    families = components(candidates.select("node", F.explode("leaders"))).toDF("node", "family")
+    nodes = candidates.select("node", "weight", "home").join(families, "node", "left")
+    nodes = nodes.withColumn("family", F.coalesce("family", "node"))
+    is_large = F.sum("weight") > similarity.block_bytes
+    nodes = materialize(with_group_totals(nodes, ["family"], "node", {"large": is_large}))
+
+    tile = F.when(F.col("large"), F.col("home.block")).otherwise(F.xxhash64("family")).alias("tile")
+    sent = F.when(F.col("large"), F.array("node", "home.leader")).otherwise(F.array("node"))
+    roots = components(_verify(nodes.select(tile, F.explode(sent).alias("node")), candidates, similarity))
+
+    classed = nodes.where("large").join(roots, "node", "left")
+    classed = classed.select(F.col("family").alias("crowd"), "node", F.coalesce("root", "node").alias("root"))
+    mixed = with_group_totals(classed, ["crowd"], "node", {"mixed": F.min("root") != F.max("root")}, F.col("mixed"))
+    members = materialize(mixed.join(candidates, "node").select(*classed.columns, "text"))
+    if members.isEmpty():
+        return roots
+    further = link_crowds(members, similarity.threshold, similarity.shingle_words, similarity.block_bytes)
     return components(roots.union(further))
 
 
-def _tiles_around_leaders(candidates: DataFrame) -> DataFrame:
-    """Tiles in which each node meets the least node of each of its buckets, once, in the largest bucket of the two."""
-
-    def is_first(bucket: Column, index: Column) -> Column:
-        return F.array_position("buckets.leader", bucket["leader"]) == index + 1
-
-    led = candidates.select("node", F.inline(F.filter("buckets", is_first))).where(F.col("node") != F.col("leader"))
-    return led.select(F.col("block").alias("tile"), F.explode(F.array("node", "leader")).alias("node"))
-
-
-def _with_open_buckets(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with its ``weight`` and the ``buckets`` in which it could have a partner."""
-
-    def is_crowded(bucket: Column) -> Column:
-        return bucket["total"] > _CROWD_BLOCKS * similarity.block_bytes
-
-    in_crowds = candidates.where(F.exists("buckets", is_crowded)).select("node", "text")
-    listed = partial(_list_shingles, shingle_words=similarity.shingle_words)
-    shingles = in_crowds.mapInArrow(listed, "node binary, size long, shingle long, count long").groupBy("shingle")
-    holders = shingles.agg(F.count("*").alias("holders"), F.first(F.struct("node", "size", "count")).alias("only"))
-    own = holders.where(F.col("holders") == 1).select("only.*").groupBy("node", "size").agg(F.sum("count").alias("own"))
-    loners = materialize(own.where((F.col("size") - F.col("own")) / F.col("size") < similarity.threshold))
-    still_open = F.filter("buckets", lambda bucket: F.isnull("own") | ~is_crowded(bucket))["bucket"]
-    return candidates.join(loners, "node", "left").select("node", "weight", still_open.alias("buckets"))
-
-
-def _tiles_between_classes(classed: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which any two nodes meet that share a bucket but not a class.
-
-    Every node lives in one block, and a tile is a pair of blocks. The nodes of a large class have blocks to
-    themselves, which need not meet each other. All others live by their largest bucket, so that a bucket's members
-    are spread over few blocks.
-    """
-    weighed = materialize(with_group_totals(classed, ["root"], "node", {"class_total": F.sum("weight")}))
-    is_large = F.col("class_total") >= block_bytes
-    totals = {"mixed": F.min("root") != F.max("root"), "total": F.sum(F.when(~is_large, F.col("weight")))}
-    entries = weighed.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    unsettled = with_group_totals(entries, ["bucket"], "node", totals, having=F.col("mixed"))
-    by_class, by_bucket = _block("root", "class_total", block_bytes), _block("home.bucket", "home.total", block_bytes)
-    housed = materialize(
-        unsettled.groupBy("node", "root", "class_total")
-        .agg(F.max(F.struct("total", "bucket")).alias("home"), F.collect_set("bucket").alias("buckets"))
-        .select(
-            "node",
-            F.when(is_large, F.col("root")).otherwise(_NO_CLASS).alias("large_class"),
-            F.when(is_large, by_class).otherwise(by_bucket).alias("block"),
-            F.explode("buckets").alias("bucket"),
-        )
-    )
-
-    blocks = housed.select("bucket", F.col("block").alias("other"), F.col("large_class").alias("other_class"))
-    apart = (F.col("large_class") != F.col("other_class")) | (F.col("large_class") == F.lit(_NO_CLASS))
-    meetings = housed.select("bucket", "large_class").distinct().join(blocks.distinct(), "bucket").where(apart)
-    to_meet = meetings.groupBy("bucket", "large_class").agg(F.collect_list("other").alias("others"))
-    # A node's buckets mostly hold the same blocks, so their lists are united before any pair becomes a row.
-    others = F.array_distinct(F.flatten(F.collect_list("others")))
-    partners = housed.join(to_meet, ["bucket", "large_class"]).groupBy("node")
-    pairs = partners.agg(F.max("block").alias("block"), F.explode(others).alias("other"))
-    return pairs.select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "node")
-
-
-def _block(group: str, total_weight: str, block_bytes: int) -> Column:
-    """The block of a node, when its group is divided into blocks of about ``block_bytes``."""
-    return F.xxhash64(group, F.pmod(F.hash("node"), F.ceil(F.col(total_weight) / block_bytes)))
-
-
 def _verify(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the same nodes as all similar pairs within the tiles do."""
     routed = tiles.groupBy("node").agg(F.collect_set("tile").alias("tiles")).join(candidates, "node")
@@ -198,23 +152,9 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         yield pa.record_batch({"node": batch["node"].take(linked), "root": batch["node"].take(roots[linked])})
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "text"):
-        shingles, counts = zip(*(shingle_bag(text, shingle_words) for text in batch["text"].to_pylist()))
-        rows = np.repeat(np.arange(len(batch)), list(map(len, counts)))
-        yield pa.record_batch(
-            {
-                "node": batch["node"].take(rows),
-                "size": np.array([own.sum() for own in counts])[rows],
-                "shingle": np.concatenate(shingles).view(np.int64),
-                "count": np.concatenate(counts),
-            }
-        )
-
-
 def _band(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """In place of each text, its weight in a block and the bucket of each band of its signature."""
-    shape = (similarity.bands, similarity.band_rows)
+    shape = similarity.banding
     for batch in portions(batches, "text"):
         texts = batch["text"].to_pylist()
         bags = (shingle_bag(text, similarity.shingle_words) for text in texts)

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from barloom.llm import near_dedup, queries
+from barloom.llm import crowds, near_dedup, queries
 from barloom.llm.bag_minhash import Bag, shingle_bag, signatures, similarities
 from barloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import frame, in_rank_order, least_reachable, odd_documents, ordered, prose, with_edits
@@ -22,14 +23,14 @@ def jaccard(one, other):
     return (one & other).total() / (one | other).total()
 
 
-def brute_force(documents):
+def brute_force(documents, threshold=0.8):
     """For each of the documents, which come earliest first, the one that its class keeps."""
     bags, holders = [bag_of(text) for _, text in documents], defaultdict(list)
     for index, bag in enumerate(bags):
         for shingle in bag:
             holders[shingle].append(index)
     pairs = {pair for indexes in set(map(tuple, holders.values())) for pair in combinations(indexes, 2)}
-    links = [(one, other) for one, other in pairs if jaccard(bags[one], bags[other]) >= 0.8]
+    links = [(one, other) for one, other in pairs if jaccard(bags[one], bags[other]) >= threshold]
     return {documents[index]: documents[root] for index, root in least_reachable(range(len(bags)), links).items()}
 
 
@@ -74,30 +75,61 @@ def test_similarities_are_exact():
     assert found.tolist() == [[jaccard(one, other) for other in bags] for one in bags]
 
 
-@pytest.mark.parametrize("block_bytes", [2**21, 20_000])
-def test_classes_equal_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("threshold", [0.02, 0.3, 0.5, 0.8, 0.95, 1])
+def test_the_bands_keep_the_miss_rate_at_every_threshold(threshold):
+    bands, rows = Similarity(threshold).banding
+    assert (1 - threshold**rows) ** bands <= 5e-5 and (bands * rows <= 128 or rows == 1)
+
+
+@pytest.mark.parametrize(("threshold", "block_bytes"), [(0.8, 2**21), (0.8, 4_000), (0.6, 20_000)])
+def test_classes_equal_brute_force(spark, threshold, block_bytes):
     documents = [*families(), *odd_documents()]
     docs = frame(spark, documents)
-    first = brute_force(in_rank_order(docs))
+    first = brute_force(in_rank_order(docs), threshold)
     sizes = Counter(first[document] for document in documents)
     expected = [(own[0], first[own][0], sizes[first[own]], first[own] == own) for own in documents]
-    assert ordered(near_duplicate_classes(docs, Similarity(block_bytes=block_bytes)).collect()) == ordered(expected)
-
-
-def test_a_crowd_that_only_shares_boilerplate_is_not_compared_all_with_all(spark, monkeypatch):
-    rng, sent, verify = random.Random(16), [], near_dedup._verify
-    boilerplate = prose(rng, 150)
-    texts = [f"{boilerplate} {prose(rng, 50)}" for _ in range(1_500)]
+    found = near_duplicate_classes(docs, Similarity(threshold, block_bytes=block_bytes))
+    assert ordered(found.collect()) == ordered(expected)
 
-    def count_and_verify(tiles, *arguments):
-        sent.append(tiles.distinct().count())
-        return verify(tiles, *arguments)
 
-    monkeypatch.setattr(near_dedup, "_verify", count_and_verify)
-    docs = frame(spark, list(enumerate([*texts, with_edits(rng, texts[7], 3)])))
-    dropped = near_duplicate_classes(docs, Similarity(block_bytes=40_000)).where("NOT kept")
-    assert [row[:2] for row in dropped.collect()] == [(1_500, 7)]
-    assert sum(sent) < 10 * len(texts)
+def test_a_crowd_alone_gives_the_classes_of_brute_force(spark):
+    rng = random.Random(8)
+    base, words = prose(rng, 60), prose(rng, 54).split()
+    on_the_threshold = [" ".join(words), " ".join(words[:44])]
+    trimmed = [" ".join(with_edits(rng, base, 2).split()[rng.randint(0, 9) :]) for _ in range(400)]
+    texts = [*on_the_threshold, *trimmed, *(text for _, text in families())]
+    members = [(b"a" if n < 402 else b"b", n.to_bytes(2), n.to_bytes(2), own.encode()) for n, own in enumerate(texts)]
+    table = spark.createDataFrame(members, "crowd binary, node binary, root binary, text binary")
+    links = [tuple(map(int.from_bytes, link)) for link in crowds.link_crowds(table, 0.8, 5, 30_000).collect()]
+    expected = {own[0]: first[0] for own, first in brute_force(list(enumerate(texts))).items()}
+    assert least_reachable(range(len(texts)), links) == expected
+    assert expected[1] == 0 and 100 < len(set(expected.values())) < len(texts) - 100
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """The number of rows that go to tiles in each comparison."""
+    counts = []
+
+    def count_and_call(compare, tiles, *arguments):
+        counts.append(tiles.distinct().count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", partial(count_and_call, near_dedup._verify))
+    monkeypatch.setattr(crowds, "_compare", partial(count_and_call, crowds._compare))
+    return counts
+
+
+@pytest.mark.parametrize("kind", ["boilerplate", "loose copies"])
+def test_a_crowd_below_the_threshold_is_not_compared_all_with_all(spark, sent, kind):
+    rng = random.Random(16)
+    base = prose(rng, 150)
+    texts = [f"{base} {prose(rng, 50)}" if kind == "boilerplate" else with_edits(rng, base, 6) for _ in range(1_500)]
+    texts.append(with_edits(rng, texts[7], 3))
+    classes = near_duplicate_classes(frame(spark, list(enumerate(texts))), Similarity(block_bytes=40_000))
+    links = np.argwhere(similarities([shingle_bag(text.encode(), 5) for text in texts]) >= 0.8).tolist()
+    assert dict(row[:2] for row in classes.collect()) == least_reachable(range(len(texts)), links)
+    assert [7, 1_500] in links and sum(sent) < 3 * len(texts)
 
 
 def test_exactly_one_unchanged_row_of_each_class_stays(spark):
