@@ -12,6 +12,18 @@ from pyspark.sql import SparkSession
 
 # Array code needs some tens of bytes for each byte of text, so it takes the texts in portions of this size.
 _PORTION_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python one portion at a time, unless the session names a size of its own.
+
+    A batch lies outside the JVM's heap, in Arrow's vectors, in the buffer that sends them and in the Python worker, and
+    the allocators keep what they once needed. At Spark's 64 MB that takes much of an executor's memory overhead.
+    Spark reads the size when a result is computed, so it stays set for the session. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _PORTION_BYTES)
 
 
 def per_worker[S, T](spark: SparkSession, build: Callable[[S], T], source: S) -> Callable[[], T]:
