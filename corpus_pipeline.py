@@ -2,6 +2,7 @@
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last return the columns
 that they were given, and pass on null ids, labels and other columns as they are. An empty table gives an empty result.
+Every stage sends whole texts to Python and may run in a session of its own, so each asks for small batches.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.llm.batches import prefer_small_batches
 from barloom.llm.corpus import materialize
 from barloom.llm.language import drop_unidentified, train_dictionaries
 from barloom.llm.line_dedup import remove_repeated_units
@@ -20,16 +22,19 @@ from barloom.storage import staging_scope
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit none of the labelled rows' languages clearly."""
+    prefer_small_batches(spark)
     return drop_unidentified(docs, train_dictionaries(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies: that with the least id. Repeated rows become one."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines and passages that occur earlier, and count any ``n_chars`` anew. Rows left without text go."""
+    prefer_small_batches(spark)
     cut = remove_repeated_units(docs, spans_column=None).where(F.col("text").rlike(r"\S"))
     counted = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
     return cut.withColumns(counted)
@@ -37,6 +42,7 @@ def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row, with its token ids and its seat in a 2,048-token sequence. A null text is one end id."""
+    prefer_small_batches(spark)
     return pack_pieces(tokenize_into_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
 
 
