@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from barloom.llm import queries
+from barloom.llm.batches import BATCH_BYTES_SETTING
 from barloom.llm.fragments import ID_TYPE
 from barloom.storage import stage
 from tests.llm.corpora import frame, odd_documents, ordered, with_edits
@@ -77,6 +78,20 @@ def test_every_stage_gives_odd_rows_their_stated_result(spark, tmp_path, counted
     assert ordered(pieces) == ordered(expected)
 
 
+@pytest.mark.parametrize(("chosen", "limit"), [(None, 2**20), ("3m", 3 * 2**20)])
+def test_texts_reach_python_in_small_batches_unless_the_session_names_a_size(spark, tmp_path, chosen, limit):
+    session, text_bytes = spark.newSession(), 2**14
+    if chosen:
+        session.conf.set(BATCH_BYTES_SETTING, chosen)
+    docs = session.range(512, numPartitions=1).selectExpr("id doc_id", f"repeat('a', {text_bytes}) text", "'xa' lang")
+
+    kept = corpus_pipeline.keep_identified_languages(session, docs, str(tmp_path))
+    counted = kept.mapInArrow(lambda batches: (pa.record_batch({"n": [len(own)]}) for own in batches), "n long")
+    lengths = [row.n for row in counted.collect()]
+    assert sum(lengths) == 512
+    assert max(lengths) == pytest.approx(limit / text_bytes, abs=1)
+
+
 def test_no_documents(spark, corpus_dir, tmp_path):
     pq.write_table(pq.read_table(f"{corpus_dir}/documents.parquet")[:0], tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
