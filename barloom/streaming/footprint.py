@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 import numpy as np
@@ -12,12 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import DAY, bucket_number, shift
+from barloom.settings import SERIES_KEY
 from barloom.sources.versioned_table import Selection
 
 # Symbols are told apart by a hash with so many values, which bounds the broadcast to about 30 MB for any batch.
 _SLOTS = 2**20
 # The filter for the scan has at most so many ranges of days. Beyond that, the shortest gaps are read along.
 _DAY_RANGES = 32
+# The filter for the scan names at most so many symbols. Beyond that, all pages are read.
+_NAMED_SYMBOLS = 256
+# By a longer list, Parquet skips only what lies below its least value or above its greatest.
+_SYMBOLS_PER_LIST = 10
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,18 @@ class Footprint:
         return [(run[0], run[-1] + 1) for run in np.split(self.days, widest[gaps[widest] > 1] + 1) if len(run)]
 
 
+def same_series(rows: DataFrame) -> Selection:
+    """Selects exactly the stored rows of the series in ``rows``.
+
+    The symbols of a small batch become a filter too, by which Parquet skips most of a table that is laid out by symbol.
+    """
+    touched = rows.select(*SERIES_KEY).distinct()
+    symbols = [row.symbol for row in rows.select("symbol").distinct().take(_NAMED_SYMBOLS + 1)]
+    lists = (F.col("symbol").isin(*some) for some in batched(symbols, _SYMBOLS_PER_LIST))
+    for_scan = reduce(or_, lists, F.lit(False)) if len(symbols) <= _NAMED_SYMBOLS else F.lit(True)
+    return lambda stored: stored.where(for_scan).join(touched, SERIES_KEY, "left_semi")
+
+
 def _slot() -> Column:
     return F.pmod(F.xxhash64("symbol"), F.lit(_SLOTS))
 

@@ -34,7 +34,7 @@ from barloom.settings import (
 from barloom.sources import schemas
 from barloom.sources.keyed_table import REMOVED
 from barloom.storage import stage
-from barloom.streaming.footprint import Footprint
+from barloom.streaming.footprint import Footprint, same_series
 from barloom.streaming.service import Service
 
 _LOOKBACK_BAR = ["date_time", "high", "low", "close", "revision"]
@@ -55,7 +55,8 @@ class RefreshService(Service):
 
     As in the batch refresh, only the forming bar and the heal window are rewritten. A series looks back
     from its own newest bar, so the outcome does not depend on when a cycle runs. The few dozen bars in
-    that lookback are the job's state, one row per series, so a cycle never reads the bar history.
+    that lookback are the job's state, one row per series, so a cycle never reads the bar history. These rows
+    are laid out by symbol, so a cycle that touches few symbols skips the files and pages of the others.
 
     Args:
         history: the bars from which to start. They are read on the job's first run only.
@@ -77,10 +78,10 @@ class RefreshService(Service):
         self.periods = periods
         self.width = timeframe_width(timeframes=timeframes)
         self.bars = self.keep(current_bar_table(spark, folder, history))
-        self.lookbacks = self.keyed_table("lookbacks", _LOOKBACKS, SERIES_KEY)
+        self.lookbacks = self.keyed_table("lookbacks", _LOOKBACKS, ["timeframe", "symbol"])
         self.indicators = self.keep(indicator_table(spark, folder))
         if self.bars.exists and not self.lookbacks.exists:
-            self.lookbacks.start_from(self._pack(self.bars.read()))
+            self.lookbacks.start_from(self._pack(self.bars.read()).repartitionByRange("symbol"))
 
     def stream(self, revisions: DataFrame) -> DataFrame:
         return revisions.where(self.width.isNotNull())
@@ -104,8 +105,7 @@ class RefreshService(Service):
     def _update_lookbacks(self, rows: DataFrame, batch: int) -> None:
         prices = {name: F.col(name).cast("double") for name in PRICES}
         revised = latest_per_key(rows.withColumns(prices).select(*SERIES_KEY, *_LOOKBACK_BAR), BAR_KEY, "revision")
-        touched = rows.select(*SERIES_KEY).distinct()
-        known = _unpack(self.lookbacks.read(lambda stored: stored.join(touched, SERIES_KEY, "left_semi")))
+        known = _unpack(self.lookbacks.read(same_series(rows)))
         merged = latest_per_key(revised.unionByName(known).repartition(*SERIES_KEY), BAR_KEY, "revision")
         self.lookbacks.upsert(self._pack(merged), batch)
 

@@ -13,9 +13,9 @@ from barloom.operators.indicators import add_indicators
 from barloom.settings import BAR_KEY, INDICATORS
 from barloom.sources import schemas
 from barloom.sources.keyed_table import KeyedTable
-from barloom.streaming.footprint import Footprint
+from barloom.streaming.footprint import Footprint, same_series
 from barloom.streaming.monitors import PublishLagService, ZoneAlertService
-from barloom.streaming.refresh import RepairService, TickIndicatorService
+from barloom.streaming.refresh import RefreshService, RepairService, TickIndicatorService
 from barloom.streaming.ticks import SessionService, SlidingRangeService, TickBarService
 from tests.builders import START, bucket, make_bars, make_revisions, make_ticks, tuples
 from tests.compare import assert_same_rows
@@ -43,6 +43,17 @@ def watch_reads(table, moment, monkeypatch):
     return seen
 
 
+def for_symbols(rows, numbers):
+    return rows.withColumn("symbol", F.explode(F.split(F.lit(",".join(f"S{number:04d}" for number in numbers)), ",")))
+
+
+def rows_scanned(rows):
+    """How many rows the first scan in the plan of ``rows`` gets from Parquet, before Spark filters any."""
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan.executeColumnar().count()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.parametrize("kind", STATE)
 def test_one_old_message_pulls_in_no_old_state_of_other_symbols(spark, tmp_path, monkeypatch, kind):
     service = kind(spark, str(tmp_path))
@@ -82,6 +93,20 @@ def test_the_selection_is_applied_to_every_scan_before_any_shuffle(spark, tmp_pa
     assert days >= set(range(0, 400, 10)) and len(days) < 100
 
 
+@pytest.mark.parametrize(("numbers", "most_scanned"), [([7], 500), ([*range(20), 1999], 1000), (range(1500), 2000)])
+def test_a_refresh_skips_the_lookbacks_of_other_symbols(spark, tmp_path, numbers, most_scanned):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    history = for_symbols(make_bars(session, [(2, 3, 1, 2), (3, 4, 2, 3)]), range(2000))
+    service = RefreshService(session, str(tmp_path), history)
+    batch = for_symbols(make_revisions(session, [(1, 2, (4, 5, 3, 4))]), numbers)
+
+    assert len(numbers) <= rows_scanned(service.lookbacks.read(same_series(batch))) <= most_scanned
+    service.cycle(batch, 0)
+    newest = tuples(service.result().where(F.col("date_time") == bucket(2)), "symbol", "cci3")
+    assert sorted(newest) == [(f"S{number:04d}", pytest.approx(100)) for number in numbers]
+
+
 def test_a_repair_resumes_shortly_before_each_correction(spark, tmp_path, monkeypatch):
     draw = random.Random(3)
 
