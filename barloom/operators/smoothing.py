@@ -47,7 +47,7 @@ def add_ema(
     Args:
         gaps: whether values can be missing. Saying that they cannot saves two passes.
     """
-    return _within_range(_smooth(rows, value, spans, series, gaps), rows.columns, spans)
+    return _within_range(_smooth(series.deal(rows), value, spans, series, gaps), rows.columns, spans)
 
 
 def add_long_ema(

@@ -17,10 +17,11 @@ from barloom.operators.history import in_lookback
 from barloom.operators.indicators import add_cci, add_fast_ks
 from barloom.operators.series import BAR_SERIES, spread
 from barloom.operators.smoothing import add_ema
+from barloom.operators.tasks import estimated_rows
 from barloom.settings import BAR_KEY, STANDARD, Periods
 
 _LOG = logging.getLogger(__name__)
-_PROFILE_SERIES = BAR_SERIES.within("profile")
+_PROFILE_SERIES = BAR_SERIES.within("profile").in_place
 # Periods become window frames in a plan, so the profiles are taken in groups that keep each plan small.
 _PERIODS_PER_GROUP = 64
 
@@ -65,7 +66,7 @@ def _group_by_group(profiles: Mapping[str, Periods], run: Callable[[_Group], Dat
 
 
 def _sweep_group(bars: DataFrame, group: _Group) -> DataFrame:
-    rows = _row_per_profile(clean_bars(bars), group, lambda periods: F.lit(True))
+    rows = _row_per_profile(clean_bars(bars), group, lambda periods: F.lit(True), estimated_rows(bars) * len(group))
     smoothed = add_ema(rows, "fastk", {"slowd": F.col("d_period")}, _PROFILE_SERIES)
     return smoothed.select("profile", *BAR_KEY, "slowd", "short_cci", "long_cci")
 
@@ -86,11 +87,13 @@ def _refresh_group(bars: DataFrame, group: _Group, as_of: datetime) -> DataFrame
     )
 
 
-def _row_per_profile(bars: DataFrame, group: _Group, reads: Callable[[Periods], Column]) -> DataFrame:
+def _row_per_profile(
+    bars: DataFrame, group: _Group, reads: Callable[[Periods], Column], row_count: int = 0
+) -> DataFrame:
     """Compute each distinct window once, then give a bar a row for every profile that ``reads`` it."""
     lengths = {n for periods in group for n in (periods.cci_short, periods.cci_long)}
     k_periods = {periods.k_period for periods in group}
-    measured = add_cci(add_fast_ks(spread(bars, "symbol"), k_periods), lengths)
+    measured = add_cci(add_fast_ks(spread(bars, "symbol", row_count=row_count), k_periods), lengths)
     numbers = ["k_period", "d_period", "cci_short", "cci_long", "heal_buckets"]
     variants = [
         F.struct(

@@ -7,8 +7,8 @@ import uuid
 import pytest
 
 from barloom.operators.segments import SEGMENT_ROWS_SETTING
-from barloom.operators.tasks import TASK_ROWS_SETTING
-from barloom.queries import sql_of, ticks
+from barloom.operators.tasks import TASK_ROWS_SETTING, estimated_rows
+from barloom.queries import indicators, sql_of, ticks
 from barloom.sources.market_data import MarketData
 from tests.compare import assert_same_rows, run_sql
 
@@ -68,3 +68,15 @@ def run_checked(query, data):
 def test_moves_are_clipped_in_as_many_tasks_as_the_ticks_need(large):
     tasks, _ = run_checked(ticks.clipped_move_bands, large)
     assert tasks >= 0.9 * ROWS / TASK_ROWS
+
+
+def test_closes_are_smoothed_in_bounded_tasks(large):
+    _, share = run_checked(indicators.close_ema, large)
+    assert share < 0.25
+
+
+def test_joined_tables_add_up_and_a_source_of_unknown_size_counts_as_empty(large):
+    bars, revisions = large.bars(), large.revisions()
+    unknown = large.spark.createDataFrame([("S0",)], "symbol string")
+    joined = bars.join(revisions, "symbol").join(unknown, "symbol")
+    assert 3 * ROWS <= estimated_rows(joined) <= estimated_rows(bars) + estimated_rows(revisions) + 1
