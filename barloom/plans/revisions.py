@@ -17,6 +17,7 @@ from barloom.operators.indicators import add_cci_of_window
 from barloom.operators.joins import asof_join
 from barloom.operators.segments import SEGMENT, Segments, owned
 from barloom.operators.series import BAR_SERIES, Series
+from barloom.operators.tasks import deal, shuffle_by
 from barloom.operators.totals import Total
 from barloom.settings import BAR_KEY, PRICES, SERIES_KEY, STANDARD, Periods
 from barloom.storage import stage
@@ -59,19 +60,20 @@ def indicator_trail(bars: DataFrame, revisions: DataFrame, periods: Periods = ST
     states = changes.union(originals).select("revision", *BAR_KEY, F.struct("revision", *_USED_PRICES).alias("_state"))
 
     segments = Segments.of(revisions, _BY_REVISION).within("date_time")
-    versions = window_versions(in_reach, periods.longest_window).select(
+    by_member = segments.times(periods.longest_window)
+    versions = window_versions(deal(in_reach, *SERIES_KEY), periods.longest_window).select(
         F.col("since").alias("revision"), *BAR_KEY, F.struct("since", "window").alias("_version")
     )
     asking = changes.select("revision", *BAR_KEY).unionByName(versions, allowMissingColumns=True)
-    windowed = segments.running(asking, {"_held": Total.max("_version")}).where(F.isnull("_version"))
-    members = stage(windowed.select("revision", *BAR_KEY, "_held.window")).select(
+    windowed = segments.times(2).running(asking, {"_held": Total.max("_version")}).where(F.isnull("_version"))
+    members = segments.deal(stage(windowed.select("revision", *BAR_KEY, "_held.window")), "revision").select(
         "revision",
         *SERIES_KEY,
         F.col("date_time").alias("_revised"),
         F.posexplode("window").alias("_back", "date_time"),
     )
-    priced = segments.running(members.unionByName(states, allowMissingColumns=True), {"then": Total.max("_state")})
-    return _reduce_windows(priced.where(F.isnotnull("_back")), periods)
+    priced = by_member.running(members.unionByName(states, allowMissingColumns=True), {"then": Total.max("_state")})
+    return _reduce_windows(by_member.deal(priced.where(F.isnotnull("_back")), "revision"), periods)
 
 
 def beyond_heal_window(bars: DataFrame, revisions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
@@ -159,7 +161,7 @@ def _births(bars: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per bar: the revision that it was ``born`` with, whether it was ``revised``, and its first prices."""
     revised = revisions.groupBy(*BAR_KEY).agg(F.min("revision").alias("born"))
     sightings = bars.withColumn("born", F.lit(_FROM_THE_START)).unionByName(revised, allowMissingColumns=True)
-    return sightings.repartition(*SERIES_KEY).groupBy(*BAR_KEY).agg(
+    return shuffle_by(sightings, *SERIES_KEY).groupBy(*BAR_KEY).agg(
         F.min("born").alias("born"),
         (F.max("born") != _FROM_THE_START).alias("revised"),
         *[F.max(name).alias(name) for name in _USED_PRICES],

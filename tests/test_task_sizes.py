@@ -8,7 +8,7 @@ import pytest
 
 from barloom.operators.segments import SEGMENT_ROWS_SETTING
 from barloom.operators.tasks import TASK_ROWS_SETTING, estimated_rows
-from barloom.queries import indicators, sql_of, ticks
+from barloom.queries import indicators, revisions, sql_of, ticks
 from barloom.sources.market_data import MarketData
 from tests.compare import assert_same_rows, run_sql
 
@@ -76,7 +76,12 @@ def test_closes_are_smoothed_in_bounded_tasks(large):
 
 
 def test_joined_tables_add_up_and_a_source_of_unknown_size_counts_as_empty(large):
-    bars, revisions = large.bars(), large.revisions()
+    history, changes = large.bars(), large.revisions()
     unknown = large.spark.createDataFrame([("S0",)], "symbol string")
-    joined = bars.join(revisions, "symbol").join(unknown, "symbol")
-    assert 3 * ROWS <= estimated_rows(joined) <= estimated_rows(bars) + estimated_rows(revisions) + 1
+    joined = history.join(changes, "symbol").join(unknown, "symbol")
+    assert 3 * ROWS <= estimated_rows(joined) <= estimated_rows(history) + estimated_rows(changes) + 1
+
+
+def test_the_indicator_trail_gets_tasks_for_every_bar_of_every_window(large):
+    tasks, share = run_checked(revisions.revision_indicator_trail, large)
+    assert tasks >= 8 * ROWS / TASK_ROWS and share < 0.25
