@@ -48,13 +48,13 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
         return high >= low * ratio
 
     usable, segments = split_quotes(ticks)
-    placed = segments.assign(usable)
+    placed, pieces, row_count = segments.assign(usable), segments.pieces, segments.row_count
     if segments.is_cut:
         long = segments.long_series(placed)
-        outcomes = walk_series(long, segments.pieces, lambda piece: _list_outcomes(piece, reached), _OUTCOMES)
+        outcomes = walk_series(long, pieces, lambda piece: _list_outcomes(piece, reached), _OUTCOMES, row_count)
         placed = placed.join(_openings(outcomes, segments.most_segments, reached), _PIECE, "left")
 
-    parts = walk_series(placed, segments.pieces, lambda piece: _cut_parts(piece, reached), _PARTS)
+    parts = walk_series(placed, pieces, lambda piece: _cut_parts(piece, reached), _PARTS, row_count)
     bars = parts.groupBy("symbol", "bar_number").agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),

@@ -58,7 +58,7 @@ def add_long_ema(
     Each segment is smoothed as if the series began there. The average is linear in its starting point,
     so each row is then put right by what is left of the average that its segment really inherits.
     """
-    local = _smooth(segments.assign(rows), value, spans, segments.pieces, gaps)
+    local = _smooth(segments.for_windows(rows), value, spans, segments.pieces, gaps)
     if segments.is_cut:
         openings = _segment_openings(segments.long_series(local), spans, segments)
         corrected = {name: _continue(F.col(f"_inherited_{name}"), _fresh_start(name)) for name in spans}

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barloom.operators.series import Series
+from barloom.operators.tasks import shuffle_by
 
 # Gets one series as successive stretches of rows, and yields its results.
 Walk = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -20,8 +21,12 @@ _BATCHES_PER_STRETCH = 100
 _SERIES_AT_A_TIME = 256
 
 
-def walk_series(rows: DataFrame, series: Series, walk: Walk, schema: str) -> DataFrame:
-    """Call ``walk`` once for each series. Spark sorts the rows, and only one stretch is in memory at a time."""
+def walk_series(rows: DataFrame, series: Series, walk: Walk, schema: str, row_count: int = 0) -> DataFrame:
+    """Call ``walk`` once for each series. Spark sorts the rows, and only one stretch is in memory at a time.
+
+    Args:
+        row_count: that of the segments which dealt the rows, so that they stay in their tasks.
+    """
     keys, length = series.keys, _BATCHES_PER_STRETCH
 
     def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,7 +34,8 @@ def walk_series(rows: DataFrame, series: Series, walk: Walk, schema: str) -> Dat
         for _, own_runs in groupby(runs, key=lambda run: [run[key][0].as_py() for key in keys]):
             yield from walk(map(pa.concat_batches, batched(own_runs, length)))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *series.order).mapInArrow(walk_partition, schema)
+    in_order = shuffle_by(rows, *keys, row_count=row_count).sortWithinPartitions(*keys, *series.order)
+    return in_order.mapInArrow(walk_partition, schema)
 
 
 def few_series_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

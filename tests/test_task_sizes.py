@@ -85,3 +85,8 @@ def test_joined_tables_add_up_and_a_source_of_unknown_size_counts_as_empty(large
 def test_the_indicator_trail_gets_tasks_for_every_bar_of_every_window(large):
     tasks, share = run_checked(revisions.revision_indicator_trail, large)
     assert tasks >= 8 * ROWS / TASK_ROWS and share < 0.25
+
+
+def test_quotes_are_smoothed_in_bounded_tasks(large):
+    _, share = run_checked(ticks.tick_ema, large)
+    assert share < 0.25
