@@ -20,4 +20,5 @@ def add_next_bar(bars: DataFrame) -> DataFrame:
 
 def indicator_examples(bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """The bars, all of one timeframe, that have positive prices, three indicators and a next bar."""
-    return add_indicators(add_next_bar(positive_bars(bars)), periods, SYMBOL_BARS).dropna(subset=[*INDICATORS, "gain"])
+    followed = add_next_bar(SYMBOL_BARS.deal(positive_bars(bars)))
+    return add_indicators(followed, periods, SYMBOL_BARS.in_place).dropna(subset=[*INDICATORS, "gain"])

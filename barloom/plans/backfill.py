@@ -15,6 +15,7 @@ from barloom.operators.indicators import add_indicators, add_long_indicators, in
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import price_bars, widen_bars
 from barloom.operators.series import SYMBOL_BARS
+from barloom.operators.tasks import shuffle_by
 from barloom.plans.resampling import minute_bars
 from barloom.plans.store import IndicatorStore
 from barloom.settings import BAR_KEY, SERIES_KEY, SIX_HOURS, STANDARD, TIMEFRAMES, Periods
@@ -82,7 +83,7 @@ def backfill_from_ticks(
     """Go from raw quotes to the indicators of both timeframes, reading the quotes once."""
     narrow = price_bars(usable_ticks(data.ticks()), SIX_HOURS.width)
     labelled = narrow.withColumn("timeframe", F.explode(F.lit([frame.label for frame in TIMEFRAMES])))
-    bars = widen_bars(labelled.repartition(*SERIES_KEY), timeframe_width(), SERIES_KEY)
+    bars = widen_bars(shuffle_by(labelled, *SERIES_KEY), timeframe_width(), SERIES_KEY)
     store.upsert(backfill_rows(bars, run_time, periods, clean=False))
 
 
@@ -93,5 +94,5 @@ def intraday_history(ticks: DataFrame, widths: Sequence[int], periods: Periods =
 
 def weekly_history(daily_bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Bars of the weeks that start on Monday 00:00 UTC, with their indicators."""
-    weeks = widen_bars(clean_bars(daily_bars).repartition("symbol"), timedelta(weeks=1), origin=FIRST_MONDAY)
+    weeks = widen_bars(shuffle_by(clean_bars(daily_bars), "symbol"), timedelta(weeks=1), origin=FIRST_MONDAY)
     return add_indicators(weeks, periods, SYMBOL_BARS)

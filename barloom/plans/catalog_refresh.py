@@ -15,7 +15,7 @@ from barloom.operators.history import heal_tail, in_lookback_of_width, lookback_
 from barloom.operators.indicators import add_indicators, finite_indicators, indicator_rows, without_flat_indexes
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import price_bars, widen_bars
-from barloom.operators.series import Series
+from barloom.operators.series import RECENT_BARS, Series
 from barloom.settings import INDICATORS, SERIES_KEY, STANDARD, TARGET_KEY, TIMEFRAMES, Periods, Timeframe
 from barloom.sources.catalog import in_pages, only_symbol, split_contested, with_width
 from barloom.sources.database import Database, checked_name
@@ -54,7 +54,7 @@ def refresh_targets(
     if listed.isEmpty():
         return tables
 
-    computed = add_indicators(_recent_bars(data, database, listed, as_of, periods), periods, _TARGET_BARS)
+    computed = add_indicators(_recent_bars(data, database, listed, as_of, periods), periods, _TARGET_BARS.in_place)
     newest = heal_tail(computed, periods, _TARGET_BARS)
     if data.has("stored_indicators"):
         tables.start_from(finite_indicators(data.stored_indicators()).join(listed, SERIES_KEY))
@@ -81,7 +81,7 @@ def refresh_from_ticks(
 
     narrow = price_bars(usable_ticks(ticks).where(F.col("ts") >= oldest), grain)
     recent = narrow.join(series, "symbol").where(in_lookback_of_width(as_of, width, periods))
-    computed = add_indicators(widen_bars(recent, width, SERIES_KEY, origin=BUCKET_ORIGIN), periods)
+    computed = add_indicators(widen_bars(recent, width, SERIES_KEY, origin=BUCKET_ORIGIN), periods, RECENT_BARS)
     store.upsert(indicator_rows(heal_tail(without_flat_indexes(computed, periods), periods), as_of))
 
 

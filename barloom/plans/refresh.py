@@ -24,6 +24,7 @@ from barloom.operators.history import (
     newest_rows,
 )
 from barloom.operators.indicators import add_indicators, add_stochastic, indicator_rows
+from barloom.operators.series import RECENT_BARS
 from barloom.plans.store import IndicatorStore
 from barloom.settings import BAR_KEY, INDICATORS, PRICES, SERIES_KEY, STANDARD, TIMEFRAMES, Periods, Timeframe
 from barloom.sources.catalog import listed_timeframes
@@ -44,13 +45,13 @@ def refresh_rows(
     """The rows that one refresh writes. A series without a bar in the lookback gets none."""
     as_of = as_utc(as_of)
     recent = bars.where(in_lookback(as_of, periods, timeframes))
-    computed = add_indicators(clean_bars(recent) if clean else recent, periods)
+    computed = add_indicators(clean_bars(recent) if clean else recent, periods, RECENT_BARS)
     return indicator_rows(heal_tail(computed, periods), as_of)
 
 
 def refresh_rows_from_newest(bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Like :func:`refresh_rows`, but each series looks back from its own newest bar instead of the clock."""
-    return indicator_rows(heal_tail(add_indicators(near_newest(bars, periods), periods), periods))
+    return indicator_rows(heal_tail(add_indicators(near_newest(bars, periods), periods, RECENT_BARS), periods))
 
 
 def refresh_rows_by_count(bars: DataFrame, run_time: datetime | None = None, periods: Periods = STANDARD) -> DataFrame:
@@ -59,7 +60,8 @@ def refresh_rows_by_count(bars: DataFrame, run_time: datetime | None = None, per
     The price is that no cutoff by time reaches the scan.
     """
     recent = newest_rows(bars, periods.lookback_buckets + 1)
-    return indicator_rows(add_indicators(recent, periods).where(F.col("recency") <= periods.healed_bars), run_time)
+    computed = add_indicators(recent, periods, RECENT_BARS)
+    return indicator_rows(computed.where(F.col("recency") <= periods.healed_bars), run_time)
 
 
 def run_refresh(

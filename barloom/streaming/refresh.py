@@ -15,7 +15,7 @@ from barloom.operators.history import heal_tail, latest_per_key, lookback_from,
 from barloom.operators.indicators import add_indicators, indicator_rows, resume_indicators
 from barloom.operators.quotes import usable_ticks
 from barloom.operators.rollup import GROWING_BAR_COLUMNS, add_open_and_close, price_totals
-from barloom.operators.series import BAR_SERIES, Series
+from barloom.operators.series import BAR_SERIES, RECENT_BARS, Series
 from barloom.operators.totals import add_earlier, total_by
 from barloom.plans.bar_tables import current_bar_table, merge_revisions
 from barloom.plans.refresh import refresh_rows_from_newest
@@ -91,7 +91,7 @@ class RefreshService(Service):
         with ThreadPoolExecutor(1) as beside:
             merging = beside.submit(merge_revisions, self.bars, rows, batch)
             self._update_lookbacks(rows, batch)
-            computed = add_indicators(_unpack(self.lookbacks.last_written()), self.periods)
+            computed = add_indicators(_unpack(self.lookbacks.last_written()), self.periods, RECENT_BARS)
             merging.result()
         self.publish(indicator_rows(heal_tail(computed, self.periods)), batch)
 

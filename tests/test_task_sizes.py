@@ -8,8 +8,10 @@ import pytest
 
 from barloom.operators.segments import SEGMENT_ROWS_SETTING
 from barloom.operators.tasks import TASK_ROWS_SETTING, estimated_rows
-from barloom.queries import indicators, revisions, sql_of, ticks
+from barloom.plans.refresh import refresh_rows
+from barloom.queries import indicators, jobs, revisions, sql_of, ticks
 from barloom.sources.market_data import MarketData
+from tests.builders import bucket
 from tests.compare import assert_same_rows, run_sql
 
 ROWS = 4_000
@@ -90,3 +92,12 @@ def test_the_indicator_trail_gets_tasks_for_every_bar_of_every_window(large):
 def test_quotes_are_smoothed_in_bounded_tasks(large):
     _, share = run_checked(ticks.tick_ema, large)
     assert share < 0.25
+
+
+def test_the_store_is_repaired_in_as_many_tasks_as_the_bars_need(large):
+    tasks, _ = run_checked(jobs.backfill_into_store, large)
+    assert tasks >= 2 * ROWS / TASK_ROWS
+
+
+def test_a_refresh_is_not_given_tasks_for_the_history_that_it_skips(large):
+    assert 0 < refresh_rows(large.bars(), bucket(39)).rdd.getNumPartitions() <= 2
