@@ -124,7 +124,7 @@ def forward_returns(bars: DataFrame, horizons: Sequence[int], periods: Periods =
     later = {f"gain{n}": BAR_SERIES.next("close", n) / F.col("close") - 1 for n in horizons}
     zone_name = F.coalesce(computed_zone("slowd"), F.lit("neutral"))
     readings = stage(
-        add_stochastic(positive_bars(bars).withColumns(later), periods)
+        add_stochastic(BAR_SERIES.deal(positive_bars(bars)).withColumns(later), periods, BAR_SERIES.in_place)
         .where(F.isnotnull("slowd"))
         .select("timeframe", zone_name.alias("zone_name"), *later)
     )

@@ -131,7 +131,7 @@ def quotes_with_readings(ticks: DataFrame, writes: DataFrame, timeframe: Timefra
 def _earlier_bars(bars: DataFrame, periods: Periods, length: int) -> DataFrame:
     """For each bar, what its indicators take from the bars before it."""
     place = F.col("_place")
-    finished = add_stochastic(bars, periods, SYMBOL_BARS).withColumns(
+    finished = add_stochastic(bars, periods, SYMBOL_BARS.in_place).withColumns(
         {"_place": F.row_number().over(SYMBOL_BARS.ordered), "_typical": typical_price()}
     )
     if periods.k_period > 1:
