@@ -42,6 +42,12 @@ def time_bars(quotes: DataFrame, width: timedelta | Column, keys: Sequence[str]
     return bars_by(bucketed, [*keys, "date_time"]).drop("first_ts", "last_ts")
 
 
+def join_parts(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Put together the bars that :func:`time_bars` built in parts, which follow each other in ``order``."""
+    tick_count = F.sum("tick_count").alias("tick_count")
+    return parts.groupBy(*keys, "date_time").agg(*_prices_in_order(order, PRICES), tick_count)
+
+
 def price_bars(ticks: DataFrame, width: timedelta) -> DataFrame:
     """Each symbol's bars without a tick count, straight from the usable ticks.
 

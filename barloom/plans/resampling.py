@@ -15,14 +15,25 @@ from barloom.operators.bars import clean_bars
 from barloom.operators.calendar import gap_days
 from barloom.operators.joins import asof_join, lookup
 from barloom.operators.quotes import QUOTE_COLUMNS, ordered_quotes, split_quotes, usable_ticks
-from barloom.operators.rollup import BAR_VALUES, bars_by, time_bars
+from barloom.operators.rollup import BAR_VALUES, bars_by, join_parts, time_bars
+from barloom.operators.segments import SEGMENT
 from barloom.settings import PRICES
 
 
 def minute_bars(ticks: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Bars at each of several widths in minutes, all from one shuffle of the ticks."""
-    labelled = ordered_quotes(ticks).withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
-    return time_bars(labelled, F.col("width_minutes") * micros(timedelta(minutes=1)), ["symbol", "width_minutes"])
+    """Bars at each of several widths in minutes, all from one shuffle of the ticks.
+
+    Such bars are about as many as the ticks, so they are built in the task that put the ticks in order. Only those of
+    a symbol that is split between tasks are shuffled again, to join the parts of the bars that span a cut.
+    """
+    usable, segments = split_quotes(ticks)
+    labelled = segments.assign(usable).withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+    width, keys = F.col("width_minutes") * micros(timedelta(minutes=1)), ["symbol", "width_minutes"]
+    if not segments.is_cut:
+        return time_bars(labelled, width, keys)
+    parts = time_bars(labelled, width, [*keys, SEGMENT])
+    joined = join_parts(segments.deal(segments.long_series(parts), *keys, "date_time"), keys, SEGMENT)
+    return segments.short_series(parts).drop(SEGMENT).unionByName(joined)
 
 
 def bars_by_local_day(ticks: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from barloom.operators.segments import SEGMENT_ROWS_SETTING
 from barloom.operators.tasks import TASK_ROWS_SETTING, estimated_rows
 from barloom.plans.refresh import refresh_rows
-from barloom.queries import indicators, jobs, revisions, signals, sql_of, ticks
+from barloom.queries import bars, indicators, jobs, revisions, signals, sql_of, ticks
 from barloom.sources.market_data import MarketData
 from tests.builders import bucket
 from tests.compare import assert_same_rows, run_sql
@@ -106,3 +106,8 @@ def test_a_refresh_is_not_given_tasks_for_the_history_that_it_skips(large):
 def test_trades_are_found_in_bounded_tasks(large):
     _, share = run_checked(signals.signal_backtest, large)
     assert share < 0.25
+
+
+def test_minute_bars_are_built_in_bounded_tasks_and_joined_across_cuts(large):
+    _, share = run_checked(bars.intraday_bars, large)
+    assert share < 0.25
