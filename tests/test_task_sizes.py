@@ -111,3 +111,8 @@ def test_trades_are_found_in_bounded_tasks(large):
 def test_minute_bars_are_built_in_bounded_tasks_and_joined_across_cuts(large):
     _, share = run_checked(bars.intraday_bars, large)
     assert share < 0.25
+
+
+def test_indicators_of_minute_bars_are_computed_in_bounded_tasks(large):
+    _, share = run_checked(indicators.intraday_indicators, large)
+    assert share < 0.25
