@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.operators.tasks import shuffle_by
 from barloom.settings import BAR_KEY, INDICATORS, SERIES_KEY
 from barloom.sources.csv_tables import csv_reader, csv_writer, with_blank_symbols
 from barloom.sources.schemas import INDICATOR_ROWS
@@ -23,7 +24,7 @@ def write_export(rows: DataFrame, folder: str, *, file_per_series: bool = False)
     lines = rows.select(*_COLUMNS)
     if file_per_series:
         lines = lines.withColumn("symbol", F.url_encode("symbol"))
-    in_order = lines.repartition(*SERIES_KEY).sortWithinPartitions(*BAR_KEY)
+    in_order = shuffle_by(lines, *SERIES_KEY).sortWithinPartitions(*BAR_KEY)
     csv_writer(in_order).partitionBy(SERIES_KEY if file_per_series else []).csv(_export_path(folder), mode="overwrite")
 
 

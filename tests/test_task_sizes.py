@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 import pytest
 
 from barloom.operators.segments import SEGMENT_ROWS_SETTING
 from barloom.operators.tasks import TASK_ROWS_SETTING, estimated_rows
+from barloom.plans.backfill import export_backfill
 from barloom.plans.refresh import refresh_rows
 from barloom.queries import bars, indicators, jobs, revisions, signals, sql_of, ticks
+from barloom.queries.snapshot import SNAPSHOT_TIME
 from barloom.sources.market_data import MarketData
 from tests.builders import bucket
 from tests.compare import assert_same_rows, run_sql
@@ -116,3 +119,12 @@ def test_minute_bars_are_built_in_bounded_tasks_and_joined_across_cuts(large):
 def test_indicators_of_minute_bars_are_computed_in_bounded_tasks(large):
     _, share = run_checked(indicators.intraday_indicators, large)
     assert share < 0.25
+
+
+def test_an_export_is_written_by_bounded_tasks_with_each_series_in_order_in_one_file(large, tmp_path):
+    exported = export_backfill(large, str(tmp_path), SNAPSHOT_TIME).toArrow()
+    assert_same_rows(exported, run_sql(sql_of(jobs.backfill_csv_export), large.folder))
+    files = [pd.read_csv(path) for path in tmp_path.glob("indicators.csv/*.csv")]
+    assert max(map(len, files)) < 0.25 * exported.num_rows
+    series = [times for lines in files for _, times in lines.groupby(["symbol", "timeframe"])["date_time"]]
+    assert len(series) == 200 and all(times.is_monotonic_increasing for times in series)
