@@ -88,8 +88,17 @@ def backfill_from_ticks(
 
 
 def intraday_history(ticks: DataFrame, widths: Sequence[int], periods: Periods = STANDARD) -> DataFrame:
-    """Bars of several widths in minutes, with their indicators. A long series is shared between tasks."""
-    return add_long_indicators(stage(minute_bars(ticks, widths)), periods, SYMBOL_BARS.within("width_minutes"))
+    """Bars of several widths in minutes, with their indicators. A long series is shared between tasks.
+
+    Only the bars of busy symbols are staged and shuffled again. A task that reads staged bars into a wide shuffle
+    buffers all that it reads, so the others get their indicators in the task that built them.
+    """
+    return minute_bars(
+        ticks,
+        widths,
+        on_whole=lambda bars, series: add_indicators(bars, periods, series),
+        on_split=lambda bars, series: add_long_indicators(stage(bars), periods, series),
+    )
 
 
 def weekly_history(daily_bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:

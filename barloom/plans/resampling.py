@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from zoneinfo import available_timezones
 
@@ -17,23 +17,39 @@ from barloom.operators.joins import asof_join, lookup
 from barloom.operators.quotes import QUOTE_COLUMNS, ordered_quotes, split_quotes, usable_ticks
 from barloom.operators.rollup import BAR_VALUES, bars_by, join_parts, time_bars
 from barloom.operators.segments import SEGMENT
+from barloom.operators.series import SYMBOL_BARS, Series
 from barloom.settings import PRICES
 
+SeriesWork = Callable[[DataFrame, Series], DataFrame]
 
-def minute_bars(ticks: DataFrame, widths: Sequence[int]) -> DataFrame:
+
+def _unchanged(bars: DataFrame, _: Series) -> DataFrame:
+    return bars
+
+
+def minute_bars(
+    ticks: DataFrame, widths: Sequence[int], *, on_whole: SeriesWork = _unchanged, on_split: SeriesWork = _unchanged
+) -> DataFrame:
     """Bars at each of several widths in minutes, all from one shuffle of the ticks.
 
     Such bars are about as many as the ticks, so they are built in the task that put the ticks in order. Only those of
     a symbol that is split between tasks are shuffled again, to join the parts of the bars that span a cut.
+
+    Args:
+        on_whole: further work on the series that lie whole in one task. Windows over the series that it is given
+            need no shuffle.
+        on_split: the same work on the series of the split symbols, which may be of any length.
     """
     usable, segments = split_quotes(ticks)
     labelled = segments.assign(usable).withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
-    width, keys = F.col("width_minutes") * micros(timedelta(minutes=1)), ["symbol", "width_minutes"]
+    series = SYMBOL_BARS.within("width_minutes")
+    width, keys = F.col("width_minutes") * micros(timedelta(minutes=1)), series.keys
     if not segments.is_cut:
-        return time_bars(labelled, width, keys)
+        return on_whole(time_bars(labelled, width, keys), series.in_place)
     parts = time_bars(labelled, width, [*keys, SEGMENT])
     joined = join_parts(segments.deal(segments.long_series(parts), *keys, "date_time"), keys, SEGMENT)
-    return segments.short_series(parts).drop(SEGMENT).unionByName(joined)
+    whole = on_whole(segments.short_series(parts), series.within(SEGMENT).in_place)
+    return whole.drop(SEGMENT).unionByName(on_split(joined, series))
 
 
 def bars_by_local_day(ticks: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators.segments import SEGMENT_ROWS_SETTING
 from barloom.operators.tasks import TASK_ROWS_SETTING, estimated_rows
@@ -121,6 +122,21 @@ def test_indicators_of_minute_bars_are_computed_in_bounded_tasks(large):
     assert share < 0.25
 
 
+@pytest.mark.parametrize(("condition", "busy"), [("true", {"S0"}), ("symbol != 'S0'", set())])
+def test_only_the_minute_bars_of_busy_symbols_leave_their_task_for_the_indicators(large, tmp_path, condition, busy):
+    data = MarketData(large.spark, str(tmp_path))
+    spaced = large.ticks().withColumn("ts", F.timestamp_seconds(1704067200 + F.col("seq") * 10))
+    spaced.where(condition).write.parquet(data.path("price_ticks"))
+    history = indicators.intraday_indicators(data.spark, data.folder)
+    result = history.selectExpr("*", "spark_partition_id() AS _task").toArrow()
+    assert_same_rows(result.drop_columns("_task"), run_sql(sql_of(indicators.intraday_indicators), data.folder))
+
+    tasks = result.to_pandas().groupby("symbol")["_task"].nunique()
+    assert set(tasks[tasks > 1].index) == busy
+    staged = set(history.inputFiles()) - set(data.ticks().inputFiles())
+    assert {bar.symbol for bar in data.spark.read.schema("symbol string").parquet(*staged).collect()} == busy
+
+
 def test_an_export_is_written_by_bounded_tasks_with_each_series_in_order_in_one_file(large, tmp_path):
     exported = export_backfill(large, str(tmp_path), SNAPSHOT_TIME).toArrow()
     assert_same_rows(exported, run_sql(sql_of(jobs.backfill_csv_export), large.folder))
